@@ -46,6 +46,6 @@ def fit_and_save(stages: Sequence[Estimator], flows: DataFrame, path: str) -> Pi
     if not count:
         return None
     examples = checkpointed(flows.repartition(1 + count // FLOWS_PER_TASK, *FLOW).sortWithinPartitions(*FLOW))
-    model = Pipeline(stages=list(stages)).fit(examples)
-    model.save(path)
-    return model
+    Pipeline(stages=list(stages)).fit(examples).save(path)
+    # Unlike the fitted model, the saved one has no training summary, which would drag the session into every task.
+    return PipelineModel.load(path)

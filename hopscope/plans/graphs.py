@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.plans.lineage import checkpointed, checkpointed_with_count
+from hopscope.plans.lineage import checkpointed
 from hopscope.plans.shaping import union_all
 
 WALK_STEPS_PER_CHECKPOINT = 5
@@ -29,13 +29,11 @@ def breadth_first(first_level: DataFrame, advance: Callable[[DataFrame], DataFra
     A level has one row per ``search`` and ``node``. ``advance`` takes a level one edge further, in the same
     shape, and must not lead a search back to where it began. Nodes that a search has reached are dropped.
     """
-    level, size = checkpointed_with_count(first_level)
-    levels = [level]
-    while size:
+    levels = [checkpointed(first_level)]
+    while not levels[-1].isEmpty():
         # Without direction, an edge can only lead back to the last two levels.
         recent = union_all(levels[-2:]).select("search", "node")
-        level, size = checkpointed_with_count(advance(level).join(recent, ["search", "node"], "left_anti"))
-        levels.append(level)
+        levels.append(checkpointed(advance(levels[-1]).join(recent, ["search", "node"], "left_anti")))
     return union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)])
 
 
@@ -44,13 +42,12 @@ def follow_chains(firsts: DataFrame, steps: DataFrame, keys: Sequence[str]) -> D
 
     The stride doubles in each pass, so a chain of n nodes takes about log2(n) passes. Steps must not loop.
     """
-    reached = firsts
-    steps, size = checkpointed_with_count(steps)
-    while size:
+    reached, steps = firsts, checkpointed(steps)
+    while not steps.isEmpty():
         here_and_there = F.explode(F.array_compact(F.array("node", "neighbour"))).alias("node")
         reached = reached.join(steps, [*keys, "node"], "left").select(*keys, here_and_there)
-        doubled = steps.withColumnRenamed("neighbour", "via").join(steps.withColumnRenamed("node", "via"), [*keys, "via"])
-        steps, size = checkpointed_with_count(doubled.drop("via"))
+        onward = steps.withColumnRenamed("node", "via")
+        steps = checkpointed(steps.withColumnRenamed("neighbour", "via").join(onward, [*keys, "via"]).drop("via"))
     return reached
 
 
@@ -66,14 +63,14 @@ def _contractions(edges: DataFrame) -> Iterator[DataFrame]:
         leaders = edges.groupBy("node").agg(winner).select("node", "winner.leader", "winner.height")
         yield leaders
         rise = F.col("height") + F.col("rise") - F.col("neighbour_height")
-        edges, size = checkpointed_with_count(
+        edges = checkpointed(
             edges.join(leaders, "node")
             .join(leaders.toDF("neighbour", "neighbour_leader", "neighbour_height"), "neighbour")
             .where(F.col("leader") != F.col("neighbour_leader"))
             .groupBy(F.col("leader").alias("node"), F.col("neighbour_leader").alias("neighbour"))
             .agg((F.sum(rise * F.col("weight")) / F.sum("weight")).alias("rise"), F.sum("weight").alias("weight"))
         )
-        if not size:
+        if edges.isEmpty():
             return
         seed += 1
 

@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +36,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass."""
-    observation = Observation()
-    return checkpointed(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]
+    """Checkpoint ``rows`` and count them."""
+    saved = checkpointed(rows)
+    return saved, saved.count()
 
 
 @contextmanager

@@ -12,7 +12,7 @@ readers and leaves every other file's rows untouched. A store takes one writer a
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,14 +103,10 @@ class Store:
             rows = empty_table(self.spark, LOAD_TABLES[name]) if rows is None else conformed(rows, LOAD_TABLES[name])
             rows.write.parquet(f"{self.root}/{name}/load={load}")
 
-        written = Observation()
-        if packets is not None:
-            if "id" not in packets.columns:
-                packets = packets.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
-            packets = packets.observe(written, F.max("id").alias("highest_id"))
+        if packets is not None and "id" not in packets.columns:
+            packets = packets.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
         run_together(self.spark, lambda: write("packets", packets), lambda: write("rejects", rejects))
-        highest_id = None if packets is None else written.get["highest_id"]
-        write("ingest_log", attempts.withColumn("highest_id", F.lit(highest_id)))
+        write("ingest_log", attempts.withColumn("highest_id", self._read("packets", [load]).agg(F.max("id")).scalar()))
 
     def _highest_id(self) -> int:
         return (self.ingest_log().agg(F.max("highest_id")).first()[0] or 0) if self.loads() else 0
