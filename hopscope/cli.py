@@ -89,7 +89,7 @@ def _rejects(spark: SparkSession, store: str) -> DataFrame:
 
 def _list_captures(spark: SparkSession, captures: str) -> DataFrame:
     """Show each capture's container, health, frame count and period."""
-    return capture_listing(list_files(spark, captures, CAPTURE_SUFFIXES).contents())
+    return capture_listing(list_files(spark, captures, CAPTURE_SUFFIXES).locations())
 
 
 def _convert(spark: SparkSession, captures: str, dumps: str) -> DataFrame:

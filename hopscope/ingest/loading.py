@@ -54,7 +54,7 @@ def screen_files(
     if dumps is not None:
         parts.append(screen_dumps(dumps.lines(), *network, full_flags))
     if captures is not None:
-        parts.append(screen_captures(captures.contents(), *network, global_clock))
+        parts.append(screen_captures(captures.locations(), *network, global_clock))
     return union_all(parts)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, capture_point, has_suffix
 from hopscope.functions.packets import is_inbound, is_outbound
-from hopscope.operators.decoding import decode_packets
+from hopscope.operators.connections import decode_captures
 from hopscope.operators.summaries import parse_lines
 from hopscope.plans.shaping import where_computed
 from hopscope.schemas import PACKETS
-from hopscope.sources.captures import unpack_captures, with_global_clock
+from hopscope.sources.captures import with_global_clock
 from hopscope.sources.store import LOADED
 
 PACKET_VALUES = [name for name in PACKETS.names if name not in ("id", "capture_file")]
@@ -40,9 +40,10 @@ def with_capturing_port(rows: DataFrame, ports: DataFrame, switches: DataFrame)
     )
 
 
-def port_attribution(names: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
-    """For each dump or capture among ``names``, where it was captured and whether that port is known."""
-    files = names.select("file_name").where(has_suffix("file_name", [DUMP_SUFFIX, *CAPTURE_SUFFIXES])).distinct()
+def port_attribution(dumps: DataFrame, captures: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
+    """For the ``file_name`` of each dump and capture, where it was captured and whether that port is known."""
+    dump_names = dumps.where(has_suffix("file_name", [DUMP_SUFFIX])).select("file_name").distinct()
+    files = dump_names.union(captures.where(has_suffix("file_name", CAPTURE_SUFFIXES)).select("file_name"))
     return with_capturing_port(files, ports, switches).select(
         "file_name",
         F.coalesce("file_reason", F.lit("ok")).alias("status"),
@@ -72,17 +73,15 @@ def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, glo
 
     Times count from each file's first frame, or with ``global_clock`` from the earliest frame of all ``files``.
     """
-    frames = unpack_captures(files)
+    decoded = decode_captures(files).withColumnRenamed("capture_file", "file_name")
     if global_clock:
-        frames = with_global_clock(frames, files).withColumn("timestamp_seconds", F.col("global_seconds"))
-    frames = frames.withColumn("fingerprint", F.xxhash64("packet_number", "timestamp_seconds", "total_length", "frame"))
-    decoded = decode_packets(frames).withColumnRenamed("capture_file", "file_name")
+        decoded = with_global_clock(decoded, files).withColumn("timestamp_seconds", F.col("global_seconds"))
     file_reason = F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))
     outcome = {
         "file_reason": file_reason,
         "was_read": F.col("packet_number").isNotNull(),
         "is_packet": file_reason.isNull() & F.col("protocol").isNotNull(),
-        "fingerprint": F.xxhash64("fingerprint", "port_id"),
+        "fingerprint": F.xxhash64(*PACKET_VALUES),
         "line_number": F.lit(None).cast("long"),
         "line": F.lit(None).cast("string"),
         "reason": F.lit(None).cast("string"),

@@ -7,8 +7,9 @@ from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.packets import SECOND_US, in_flow, microseconds, summed_volume, volume
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import entering, on_switch
+from hopscope.plans.crowding import lookup_join
 from hopscope.plans.graphs import connected_components, page_rank
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.lineage import checkpointed, checkpointed_with_count
 from hopscope.schemas import FLOW
 
 UNKNOWN_SWITCH = "?"
@@ -66,9 +67,10 @@ def sender_surges(
 def address_components(packets: DataFrame) -> DataFrame:
     """Sets of addresses joined by flows, directly or through others, each named after its smallest address."""
     talks = packets.where(in_flow()).select(F.col("src_ip").alias("node"), F.col("dst_ip").alias("neighbour"))
-    members = checkpointed(connected_components(talks))
+    members, count = checkpointed_with_count(connected_components(talks))
     names = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return members.join(names, "leader").select(F.col("node").alias("address"), "component", "component_size")
+    named = lookup_join(members, names, "leader", count, spread_by="node")
+    return named.select(F.col("node").alias("address"), "component", "component_size")
 
 
 def address_rank(packets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

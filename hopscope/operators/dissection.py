@@ -142,7 +142,8 @@ def dissect_applications(packets: DataFrame) -> DataFrame:
     description = F.when(application.isNotNull(), _application_description()).when(is_decoded, header_description())
     payload_bytes = F.substring("frame", F.col("l7") + 1, F.col("payload_length"))
     return (
-        packets.withColumns({"payload": F.decode(payload_bytes, "ISO-8859-1"), "by_port": by_port})
+        packets.where(F.col("packet_number").isNotNull())
+        .withColumns({"payload": F.decode(payload_bytes, "ISO-8859-1"), "by_port": by_port})
         .withColumn("by_content", by_content)
         .select(
             *FRAME,

@@ -1,7 +1,11 @@
 """Who sends how much, where and when. Packets are aggregated before they meet the network tables."""
 
-import string
+import math
+import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +24,10 @@ from hopscope.functions.packets import (
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import CAPTURE_POINT, on_switch, sent_by_switch
 from hopscope.plans.ordered import SLICE, in_overlapping_slices
-from hopscope.schemas import ENDS
+from hopscope.schemas import FLOW
 
 BURST_WINDOWS_PER_SLICE = 100
+MOST_SPELLINGS = 64
 
 
 def port_counts(packets: DataFrame, direction: str = "out") -> DataFrame:
@@ -99,9 +104,15 @@ def switch_bottlenecks(packets: DataFrame, ports: DataFrame, switches: DataFrame
 
 def protocol_filter(packets: DataFrame, protocols: Iterable[str]) -> DataFrame:
     """Packets whose highest decoded protocol is one of ``protocols``, ignoring ASCII case only."""
-    to_upper = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
-    wanted = sorted({name.translate(to_upper) for name in protocols})
-    return packets.where(F.translate("protocol", string.ascii_lowercase, string.ascii_uppercase).isin(wanted))
+    conditions = []
+    for name in protocols:
+        choices = [sorted({char.lower(), char.upper()}) if char.isascii() else [char] for char in name]
+        if math.prod(map(len, choices)) <= MOST_SPELLINGS:
+            # Unlike a function of the column, a list of spellings can be checked against Parquet's dictionaries.
+            conditions.append(F.col("protocol").isin(["".join(spelling) for spelling in product(*choices)]))
+        else:
+            conditions.append(F.col("protocol").rlike(rf"(?i)\A{re.escape(name)}\z"))
+    return packets.where(reduce(or_, conditions, F.lit(False)))
 
 
 def packet_browse(
@@ -114,16 +125,16 @@ def packet_browse(
 ) -> DataFrame:
     """One page of packets in time order, with the switch and port that captured them.
 
-    ``after`` is the ``(timestamp_seconds, id)`` of the previous page's last row. Unlike an offset, it reaches
-    the scan as a filter, so a late page costs no more than the first.
+    ``after`` is the ``(timestamp_seconds, id)`` of the previous page's last row. The page's last time is found
+    from the time column alone, and both bounds reach the scan, so other columns are only read where the page lies.
     """
-    order = ("timestamp_seconds", "id")
+    order, time = ("timestamp_seconds", "id"), F.col("timestamp_seconds")
     chosen = packets if where is None else packets.where(where)
     if after is not None:
         seconds, last_id = after
-        time = F.col("timestamp_seconds")
         chosen = chosen.where((time > seconds) | ((time == seconds) & (F.col("id") > last_id)))
-    page = chosen.orderBy(*order).limit(page_size).withColumn("port_id", capturing_port())
+    last_time = chosen.select(time).orderBy(time).limit(page_size).agg(F.max(time)).scalar()
+    page = chosen.where(time <= last_time).orderBy(*order).limit(page_size).withColumn("port_id", capturing_port())
     named = on_switch(page, ports, switches, "left")
     return named.select(*packets.columns, "switch_name", "port_number").orderBy(*order)
 
@@ -139,15 +150,17 @@ def traffic_trend(packets: DataFrame, bucket_seconds: float = 1.0, by: Sequence[
 
 def protocol_mix(packets: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
     """Outbound packets, bytes and distinct flows by switch and protocol, with all subtotals; ``*`` stands for all."""
-    flow = F.when(in_flow(), F.struct(*ENDS, "protocol"))
     level = F.lit(["switch_protocol", "switch", "protocol", "total"])[F.grouping_id().cast("int")]
+    # A flow has one row per switch that sent it. Marking one of them turns all distinct counts into plain counts.
+    first_switch = F.min("switch_name").over(Window.partitionBy(*FLOW))
+    flows = F.when(F.grouping("switch_name") == 0, F.count_if("is_flow")).otherwise(F.count_if("is_first"))
     return (
         sent_by_switch(packets, ports, switches)
-        .groupBy("switch_name", "protocol", *ENDS)
+        .groupBy(*FLOW, "switch_name")
         .agg(*volume())
-        .withColumn("flow", flow)
+        .withColumns({"is_flow": in_flow(), "is_first": in_flow() & (F.col("switch_name") == first_switch)})
         .cube("switch_name", "protocol")
-        .agg(level.alias("level"), *summed_volume(), F.count_distinct("flow").alias("flow_count"))
+        .agg(level.alias("level"), *summed_volume(), flows.alias("flow_count"))
         .fillna("*", ["switch_name", "protocol"])
         .select("level", "switch_name", "protocol", "packet_count", "total_bytes", "flow_count")
     )
@@ -170,12 +183,12 @@ def port_microbursts(packets: DataFrame, window_us: int = 10_000) -> DataFrame:
         expired = F.sum(amount).over(in_order.rangeBetween(Window.unboundedPreceding, -window_us))
         return up_to_now - F.coalesce(expired, F.lit(0))
 
-    sharpest_first = Window.partitionBy(*CAPTURE_POINT).orderBy(F.desc("peak_bytes"), "us")
+    burst = F.struct("peak_bytes", (-F.col("us")).alias("earliness"), F.col("us").alias("peak_end_us"), "peak_packets")
     return (
         in_overlapping_slices(instants, "us", BURST_WINDOWS_PER_SLICE * window_us, ahead=window_us)
         .withColumns({"peak_bytes": within_window("total_bytes"), "peak_packets": within_window("packet_count")})
         .where("NOT is_copy")
-        .withColumn("rank", F.row_number().over(sharpest_first))
-        .where("rank = 1")
-        .select(*CAPTURE_POINT, "peak_bytes", F.col("us").alias("peak_end_us"), "peak_packets")
+        .groupBy(*CAPTURE_POINT)
+        .agg(F.max(burst).alias("peak"))
+        .select(*CAPTURE_POINT, "peak.peak_bytes", "peak.peak_end_us", "peak.peak_packets")
     )

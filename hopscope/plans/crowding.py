@@ -1,6 +1,6 @@
 """Size checks that choose between two exact plans."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ CROWDED_ROWS = 10_000
 MOST_CROWDED_KEYS = 1_000
 SIGHTINGS_IN_SAMPLE = 20
 BROADCAST_ROWS = 500_000
+SALTS = 1_024
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -34,3 +35,29 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_ROWS
         .take(MOST_CROWDED_KEYS)
     )
     return key_hash.isin([row.key_hash for row in largest]) if largest else None
+
+
+def lookup_joiner(rows: DataFrame, key: str, most_keys: int, spread_by: str) -> Callable[..., DataFrame]:
+    """A function ``(lookup, how)`` that joins ``rows`` to a table with one row per ``key``, ``most_keys`` at most.
+
+    A small table is broadcast. Against a larger one, the rows of each crowded key are salted by the hash of column
+    ``spread_by``, and the table repeats its row for every salt.
+    """
+    crowded = None if most_keys <= BROADCAST_ROWS else crowded_keys(rows, [key])
+
+    def joined(lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if crowded is None:
+            return rows.join(broadcast_if_small(lookup, most_keys), key, how)
+        salts = F.when(crowded, SALTS).otherwise(1)
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+    return joined
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, most_keys: int, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A single join by :func:`lookup_joiner`."""
+    return lookup_joiner(rows, key, most_keys, spread_by)(lookup, how)

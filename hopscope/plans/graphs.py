@@ -1,18 +1,19 @@
 """Iterative graph algorithms over edge tables with the columns ``node`` and ``neighbour``.
 
-Neighbours are only ever aggregated, never collected, so a hub costs no task more than its share. Every step is
-checkpointed to the shared folder, which keeps plans short and lets a lost executor cost one step at most.
+Neighbours are only ever aggregated, never collected, and the edges of a hub are salted where they are joined.
+Steps are checkpointed to the shared folder, which keeps plans short and bounds what a lost executor can cost.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.crowding import broadcast_if_small, lookup_join, lookup_joiner
+from hopscope.plans.lineage import checkpointed, checkpointed_with_count
 from hopscope.plans.shaping import union_all
 
-WALK_STEPS_PER_CHECKPOINT = 5
+WALK_STEPS_PER_CHECKPOINT = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -29,11 +30,14 @@ def breadth_first(first_level: DataFrame, advance: Callable[[DataFrame], DataFra
     A level has one row per ``search`` and ``node``. ``advance`` takes a level one edge further, in the same
     shape, and must not lead a search back to where it began. Nodes that a search has reached are dropped.
     """
-    levels = [checkpointed(first_level)]
-    while not levels[-1].isEmpty():
+    level, size = checkpointed_with_count(first_level)
+    levels, sizes = [level], [size]
+    while size:
         # Without direction, an edge can only lead back to the last two levels.
-        recent = union_all(levels[-2:]).select("search", "node")
-        levels.append(checkpointed(advance(levels[-1]).join(recent, ["search", "node"], "left_anti")))
+        recent = broadcast_if_small(union_all(levels[-2:]).select("search", "node"), sum(sizes[-2:]))
+        level, size = checkpointed_with_count(advance(level).join(recent, ["search", "node"], "left_anti"))
+        levels.append(level)
+        sizes.append(size)
     return union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)])
 
 
@@ -51,50 +55,56 @@ def follow_chains(firsts: DataFrame, steps: DataFrame, keys: Sequence[str]) -> D
     return reached
 
 
-def _contractions(edges: DataFrame) -> Iterator[DataFrame]:
-    """Shrink a symmetric graph until no edge is left, yielding each pass's (``node``, ``leader``, ``height``)."""
-    seed = 0
-    edges = checkpointed(edges)
-    while True:
-        own_bid = F.struct(F.xxhash64(F.lit(seed), "node"), "node", F.lit(0.0))
-        best_offer = F.min(F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour", -F.col("rise")))
-        bid = "struct<priority: bigint, leader: string, height: double>"
-        winner = F.least(own_bid.cast(bid), best_offer.cast(bid)).alias("winner")
-        leaders = edges.groupBy("node").agg(winner).select("node", "winner.leader", "winner.height")
-        yield leaders
-        rise = F.col("height") + F.col("rise") - F.col("neighbour_height")
-        edges = checkpointed(
-            edges.join(leaders, "node")
-            .join(leaders.toDF("neighbour", "neighbour_leader", "neighbour_height"), "neighbour")
-            .where(F.col("leader") != F.col("neighbour_leader"))
-            .groupBy(F.col("leader").alias("node"), F.col("neighbour_leader").alias("neighbour"))
-            .agg((F.sum(rise * F.col("weight")) / F.sum("weight")).alias("rise"), F.sum("weight").alias("weight"))
-        )
-        if edges.isEmpty():
-            return
-        seed += 1
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``, the one with the lowest hash among itself and its neighbours, and its height above it."""
+    bid = "struct<priority: bigint, leader: string, height: double>"
+    own = F.struct(F.xxhash64(F.lit(str(seed)), "node"), "node", F.lit(0.0))
+    offered = F.min(F.struct(F.xxhash64(F.lit(str(seed)), "neighbour"), "neighbour", -F.col("rise")))
+    winners = edges.groupBy("node").agg(F.least(own.cast(bid), offered.cast(bid)).alias("winner"))
+    return winners.select("node", "winner.leader", "winner.height")
+
+
+def _followed(leaders: DataFrame, higher: DataFrame, most_nodes: int) -> DataFrame:
+    """Replace each leader by its own leader in ``higher``, where it has one."""
+    joined = lookup_join(leaders, higher.toDF("leader", "top", "above_top"), "leader", most_nodes, "node", "left")
+    height = F.col("height") + F.coalesce("above_top", F.lit(0.0))
+    return joined.select("node", F.coalesce("top", "leader").alias("leader"), height.alias("height"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame, most_nodes: int) -> DataFrame:
+    """The edges between different leaders. Parallel ones become one, with their weighted mean rise."""
+    for end, other in (("node", "neighbour"), ("neighbour", "node")):
+        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader", f"{end}_height"), end, most_nodes, other)
+    rise = F.col("node_height") + F.col("rise") - F.col("neighbour_height")
+    return (
+        edges.where(F.col("node_leader") != F.col("neighbour_leader"))
+        .groupBy(F.col("node_leader").alias("node"), F.col("neighbour_leader").alias("neighbour"))
+        .agg((F.sum(rise * F.col("weight")) / F.sum("weight")).alias("rise"), F.sum("weight").alias("weight"))
+    )
 
 
 def levelled_components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph whose edges say how much higher the neighbour lies (``rise``, with ``weight``).
 
-    Every edge must be given both ways. Returns each ``node`` with its component's ``leader`` and its ``height``
-    above that leader. In each pass every node joins the neighbour with the lowest hash, which shrinks any graph,
-    long chains too, by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Nodes are strings and every edge must be given both ways. Returns each ``node`` with its component's ``leader``
+    and its ``height`` above that leader. In each pass every node joins the neighbour with the lowest hash, which
+    shrinks any graph, long chains too, by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    *earlier, resolved = _contractions(edges)
-    for leaders in reversed(earlier):
-        resolved = leaders.join(resolved.toDF("leader", "top", "leader_height"), "leader", "left").select(
-            "node",
-            F.coalesce("top", "leader").alias("leader"),
-            (F.col("height") + F.coalesce("leader_height", F.lit(0.0))).alias("height"),
-        )
+    passes = []
+    edges, size = checkpointed_with_count(edges)
+    while size or not passes:
+        leaders = checkpointed(_lowest_neighbours(edges, seed=len(passes)))
+        passes.append((leaders, size))
+        edges, size = checkpointed_with_count(_contracted(edges, leaders, size))
+    resolved, most_nodes = passes.pop()
+    for leaders, size in reversed(passes):
+        resolved, most_nodes = _followed(leaders, resolved, most_nodes), size
     return resolved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with a ``leader`` that all nodes of its component share."""
-    flat = both_ways(edges).distinct().withColumns({"rise": F.lit(0.0), "weight": F.lit(1)})
+    flat = both_ways(edges.distinct()).withColumns({"rise": F.lit(0.0), "weight": F.lit(1)})
     return levelled_components(flat).drop("height")
 
 
@@ -103,20 +113,24 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Whatever a step hands to all nodes alike (the restart, and the scores of nodes without edges) would need a sum
     over the graph in every step. But the iteration is linear: it is enough to follow one unit per node along the
-    edges, at one shuffle per step, and to weigh the walks of each length afterwards.
+    edges, and to weigh the walks of each length afterwards.
     """
-    edges = checkpointed(edges)
+    edges, edge_count = checkpointed_with_count(edges)
     sent = edges.groupBy("node").agg(F.sum("weight").alias("sent"))
     share = (F.col("weight") / F.col("sent") * damping).alias("share")
-    shares = checkpointed(edges.join(sent, "node").select("node", "neighbour", share))
+    shares = checkpointed(lookup_join(edges, sent, "node", edge_count, "neighbour").select("node", "neighbour", share))
     nodes = edges.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+    start, node_count = checkpointed_with_count(nodes.withColumns({"mass": F.lit(1.0), "length": F.lit(0)}))
+    along_edges = lookup_joiner(shares, "node", node_count, "neighbour")
+    arriving = F.sum(F.col("mass") * F.col("share")).alias("mass")
 
-    walks = [checkpointed(nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("length")))]
+    walks = [start]
     for done in range(0, iterations, WALK_STEPS_PER_CHECKPOINT):
         walk, longer = walks[-1].where(F.col("length") == done), []
         for length in range(done + 1, min(done + WALK_STEPS_PER_CHECKPOINT, iterations) + 1):
-            arriving = F.sum(F.col("mass") * F.col("share")).alias("mass")
-            walk = shares.dropna().join(walk, "node").groupBy(F.col("neighbour").alias("node")).agg(arriving)
+            # The next join would add this filter to its copy of the step alone, and Spark would run both copies.
+            moved = along_edges(walk).where(F.col("neighbour").isNotNull())
+            walk = moved.groupBy(F.col("neighbour").alias("node")).agg(arriving)
             longer.append(walk.withColumn("length", F.lit(length)))
         walks.append(checkpointed(union_all(longer)))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import decoding, dissection
+from hopscope.operators.connections import decode_captures
 from hopscope.schemas import ENDS, FRAME
 from hopscope.sources.captures import frame_dump, read_frames, with_global_clock
 from hopscope.sources.tables import archived_captures
@@ -39,10 +40,10 @@ def decode_tcp_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_tcp_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every TCP segment's numbers relative to the start of its connection, and its scaled window."""
-    segments = decoding.tcp_segments(read_frames(archived_captures(spark, data_dir)))
-    return decoding.with_relative_numbers(segments).select(*FRAME, "seq", "ack", "window_size")
+    segments = decode_captures(archived_captures(spark, data_dir)).where("protocol = 'TCP'")
+    return segments.select(*FRAME, "seq", "ack", "window_size")
 
 
 def dissect_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame's highest protocol, such as HTTP, TLS or DNS, and a description of it."""
-    return dissection.dissect_applications(decoding.decode_packets(read_frames(archived_captures(spark, data_dir))))
+    return dissection.dissect_applications(decode_captures(archived_captures(spark, data_dir)))

@@ -1,21 +1,37 @@
-"""Binary captures as rows. The input has one row per file, with ``file_name`` and ``content``."""
+"""Binary captures as rows.
 
+The input has one row per file: ``file_name``, ``size_bytes``, and either its ``content`` or the ``folder`` it lies
+in. Files in a folder are streamed by the tasks, and so may be of any size.
+"""
+
+import io
 import sys
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
 from hopscope.schemas import BYTES, INT, LONG, TEXT, schema_of
-from hopscope.sources.containers import NO_TIME, NS_PER_SECOND, PCAP_MAGIC, PCAPNG_MAGIC, index_capture
+from hopscope.sources.containers import NS_PER_SECOND, CaptureFile
+from hopscope.sources.folders import TASK_BYTES
+from hopscope.sources.storage import arrow_path
+
+ROWS_PER_BATCH = 2_048
+READ_BUFFER_BYTES = 2**18
+# A file's state is known only at its end. Up to this size its frames are held until then, above it they are read twice.
+HELD_BYTES = 16 * 2**20
+# A capture up to this size is not worth spreading over tasks, even if it is all there is.
+SMALL_CAPTURE_BYTES = 2**20
+FRAMES_PER_RUN = 4_096
 
-FRAMES_PER_BATCH = 4_096
-MAGIC_NUMBERS = {"pcap": list(PCAP_MAGIC), "pcapng": [PCAPNG_MAGIC]}
 LISTING = schema_of(
     capture_file=TEXT, size_bytes=LONG, container=TEXT, state=TEXT, frame_count=LONG, first_ns=LONG, last_ns=LONG
 )
@@ -26,80 +42,100 @@ FRAMES = schema_of(
     packet_number=LONG,
     epoch_ns=LONG,
     link_layer=INT,
-    captured_length=INT,
-    total_length=INT,
+    total_length=LONG,
     frame=BYTES,
 )
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _captures(files: DataFrame) -> DataFrame:
-    return files.where(has_suffix("file_name", CAPTURE_SUFFIXES)).select("file_name", "content")
-
-
-def _files_of(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    return zip(batch["file_name"].to_pylist(), (content.as_py() for content in batch["content"]))
-
-
-def _frame_batches(name: str, content: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    index = index_capture(content)
-    if not len(index.frames):
-        yield pa.RecordBatch.from_pylist([{"capture_file": name, "state": index.state}], schema)
-    for done in range(0, len(index.frames), FRAMES_PER_BATCH):
-        frames = index.frames[done : done + FRAMES_PER_BATCH]
-        count = len(frames)
-        # Seen as one array of frames and the gaps between them, the file gives up its frames in a single take.
-        borders = np.column_stack([frames["offset"], frames["offset"] + frames["captured_length"]]).astype(np.int32)
-        spans = pa.Array.from_buffers(pa.binary(), 2 * count - 1, [None, pa.py_buffer(borders), pa.py_buffer(content)])
-        file_start = np.full(count, index.frames["epoch_ns"][0])
-        columns = [
-            pa.repeat(name, count),
-            pa.repeat(index.state, count),
-            pa.array(file_start, mask=file_start == NO_TIME),
-            pa.array(np.arange(done + 1, done + count + 1)),
-            pa.array(frames["epoch_ns"], mask=frames["epoch_ns"] == NO_TIME),
-            pa.array(frames["link_layer"].astype(np.int32)),
-            pa.array(frames["captured_length"].astype(np.int32)),
-            pa.array(frames["total_length"].astype(np.int32), mask=frames["total_length"] >= 2**31),
-            spans.take(np.arange(0, 2 * count, 2)),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-
-def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the batches of small files, as each one handed to the JVM has a fixed cost."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= FRAMES_PER_BATCH:
-            yield pa.concat_batches(held)
-            held, rows = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def unpack_captures(files: DataFrame) -> DataFrame:
-    """One row per whole frame, with its file's ``state`` and ``timestamp_seconds`` since that file's first frame.
-
-    A capture without frames has a single row with a null ``packet_number``, so that it can still be accounted for.
-    """
-    schema = to_arrow_schema(FRAMES)
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, CaptureFile]]:
+    folders = {}
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if "content" in file:
+            stream = io.BytesIO(file["content"])
+        else:
+            if file["folder"] not in folders:
+                folders[file["folder"]] = arrow_path(file["folder"])
+            filesystem, path = folders[file["folder"]]
+            stream = io.BufferedReader(filesystem.open_input_file(f"{path}/{file['file_name']}"), READ_BUFFER_BYTES)
+        with stream:
+            yield file["file_name"], CaptureFile(stream, file["size_bytes"])
+
+
+def _map_captures(files: DataFrame, rows_of: Callable[[str, CaptureFile], Iterable], schema: StructType) -> DataFrame:
+    """The rows that a function gives for each capture, handed to the JVM in Arrow batches of bounded size."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for name, capture in _opened(batches) for row in rows_of(name, capture))
+        while batch := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays(list(zip(*batch)), schema=arrow_schema)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures = (capture for batch in batches for capture in _files_of(batch))
-        return _joined(frames for capture in captures for frames in _frame_batches(*capture, schema))
+    source = "content" if "content" in files.columns else "folder"
+    captures = files.where(has_suffix("file_name", CAPTURE_SUFFIXES))
+    return captures.select("file_name", "size_bytes", source).mapInArrow(convert, schema)
 
-    frames = _captures(files).mapInArrow(unpack, FRAMES)
-    return frames.withColumn("timestamp_seconds", F.try_subtract("epoch_ns", "file_start_ns") / NS_PER_SECOND)
+
+def capture_listing(files: DataFrame) -> DataFrame:
+    """Each capture's container, number of frames, period and state: ``ok``, ``damaged``, ``foreign`` or ``empty``."""
+
+    def described(name: str, capture: CaptureFile) -> Iterator[tuple]:
+        count, first_ns, last_ns = 0, None, None
+        for count, (epoch_ns, *_) in enumerate(capture, start=1):
+            if epoch_ns is not None:
+                first_ns = epoch_ns if first_ns is None else min(first_ns, epoch_ns)
+                last_ns = epoch_ns if last_ns is None else max(last_ns, epoch_ns)
+        yield name, capture.size, capture.container, capture.state, count, first_ns, last_ns
+
+    return _map_captures(files, described, LISTING)
+
+
+def _unpacked(files: DataFrame, container: str | None) -> DataFrame:
+    def frames_of(name: str, capture: CaptureFile) -> Iterator[tuple]:
+        if container not in (None, capture.container):
+            return
+        is_held = capture.size <= HELD_BYTES
+        seen = deque(capture, maxlen=None if is_held else 1)
+        if not seen:
+            yield name, capture.state, None, None, None, None, None, None
+        for number, frame in enumerate(seen if is_held else capture, start=1):
+            if number == 1:
+                of_file = name, capture.state, frame[0]
+            yield *of_file, number, *frame
+
+    return _map_captures(files, frames_of, FRAMES).withColumns(
+        {
+            "captured_length": F.length("frame"),
+            "total_length": F.col("total_length").try_cast("int"),
+            "timestamp_seconds": F.try_subtract("epoch_ns", "file_start_ns") / NS_PER_SECOND,
+        }
+    )
+
+
+def unpack_captures(files: DataFrame, container: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The frames of the ordinary captures, and those of the outsized ones if there are any.
+
+    A capture is outsized if it exceeds a task's share of all bytes. One task has to cut it into frames, but these
+    are then dealt out in runs, so that the far costlier decoding is shared.
+
+    Each row has its file's ``state`` and its ``timestamp_seconds`` since that file's first frame. A capture without
+    frames has a single row with a null ``packet_number``, so that it can still be accounted for.
+    """
+    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+    share = max(SMALL_CAPTURE_BYTES, min(TASK_BYTES, total // files.sparkSession.sparkContext.defaultParallelism))
+    if largest <= share:
+        return _unpacked(files, container), None
+    is_outsized, run = F.col("size_bytes") > share, floor_div(F.col("packet_number"), FRAMES_PER_RUN)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
+    outsized = _unpacked(files.where(is_outsized), container).repartition(tasks, "capture_file", run)
+    return _unpacked(files.where(~is_outsized), container), outsized
 
 
 def read_frames(files: DataFrame, container: str | None = None) -> DataFrame:
     """The whole frames of all captures, or of those in one ``container``; of a damaged file, up to the damage."""
-    if container is not None:
-        files = files.where(F.substring("content", 1, 4).isin(MAGIC_NUMBERS[container]))
-    return unpack_captures(files).where(F.col("packet_number").isNotNull())
+    ordinary, outsized = unpack_captures(files, container)
+    return (ordinary if outsized is None else ordinary.unionByName(outsized)).where(F.col("packet_number").isNotNull())
 
 
 def frame_dump(frames: DataFrame) -> DataFrame:
@@ -108,23 +144,6 @@ def frame_dump(frames: DataFrame) -> DataFrame:
     return frames.select(*headers, F.lower(F.hex("frame")).alias("frame_hex"))
 
 
-def capture_listing(files: DataFrame) -> DataFrame:
-    """Each capture's container, number of frames, period and state: ``ok``, ``damaged``, ``foreign`` or ``empty``."""
-    schema = to_arrow_schema(LISTING)
-
-    def described(name: str, content: bytes) -> dict:
-        container, state, frames = index_capture(content)
-        times = frames["epoch_ns"][frames["epoch_ns"] != NO_TIME]
-        period = (times.min(), times.max()) if len(times) else (None, None)
-        return dict(zip(schema.names, (name, len(content), container, state, len(frames), *period)))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([described(*capture) for capture in _files_of(batch)], schema)
-
-    return _captures(files).mapInArrow(describe, LISTING)
-
-
 def with_global_clock(frames: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``global_seconds``: the time since the earliest frame of all ``files``."""
     origin_ns = capture_listing(files).agg(F.min("first_ns")).scalar()

@@ -1,15 +1,14 @@
-"""Find the frames in pcap and pcapng files.
+"""Take the frames out of pcap and pcapng files.
 
 Each record's length leads to the next record, which no column expression can follow. This is therefore the one
-step of decoding done in Python, and it only locates frames; their bytes are interpreted by Spark.
+step of decoding done in Python, and it only cuts a file into frames; their bytes are interpreted by Spark.
 """
 
 import struct
 import sys
-from array import array
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO
 
-import numpy as np
 from pyspark import cloudpickle
 
 NS_PER_SECOND = 10**9
@@ -26,75 +25,75 @@ SECTION_BLOCK, INTERFACE_BLOCK, PACKET_BLOCK = 0x0A0D0D0A, 1, 6
 SHORTEST_BLOCK = {SECTION_BLOCK: 28, INTERFACE_BLOCK: 20, PACKET_BLOCK: 32}
 END_OF_OPTIONS, RESOLUTION_OPTION, OFFSET_OPTION = 0, 9, 14
 
-FRAME_FIELDS = np.dtype(
-    [(name, np.int64) for name in ("offset", "captured_length", "total_length", "epoch_ns", "link_layer")]
-)
-# Stands for a time that 64 bits of nanoseconds cannot hold.
-NO_TIME = -(2**63)
+# Nanoseconds since 1970 (None beyond 64 bits), link type, original length and captured bytes.
+Frame = tuple[int | None, int, int, bytes]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class CaptureIndex(NamedTuple):
-    """A file's container, its health, and the ``FRAME_FIELDS`` of each whole frame before any damage."""
-
-    container: str | None
-    state: str
-    frames: np.ndarray
-
-
-def index_capture(content: bytes) -> CaptureIndex:
-    """Locate the frames of a file, whose container is told by its first bytes."""
-    magic, fields = content[:4], array("q")
-    if magic in PCAP_MAGIC:
-        container, state = "pcap", "ok" if _walk_records(content, fields) else "damaged"
-    elif magic == PCAPNG_MAGIC:
-        container, state = "pcapng", "ok" if _walk_blocks(content, fields) else "damaged"
-    else:
-        container, state = None, "foreign" if content else "empty"
-    return CaptureIndex(container, state, np.frombuffer(fields, FRAME_FIELDS))
-
-
-def _walk_records(content: bytes, fields: array) -> bool:
-    """Add the frames of a classic capture to ``fields``; true if the file ends with a whole record."""
-    order, tick_ns = PCAP_MAGIC[content[:4]]
-    size, at = len(content), 24
-    if size < at:
-        return False
-    link_layer = struct.unpack_from(order + "I", content, 20)[0] & 0xFFFF
-    record_header = struct.Struct(order + "4I").unpack_from
-    while at + 16 <= size:
-        seconds, ticks, captured, total = record_header(content, at)
-        if at + 16 + captured > size:
-            break
-        fields.extend((at + 16, captured, total, seconds * NS_PER_SECOND + ticks * tick_ns, link_layer))
-        at += 16 + captured
-    return at == size
-
-
-def _walk_blocks(content: bytes, fields: array) -> bool:
-    """Add the enhanced packet blocks of a pcapng file to ``fields``; true if all its blocks are sound."""
-    size, at, order, interfaces = len(content), 0, None, []
-    while at + 12 <= size:
-        if content.startswith(PCAPNG_MAGIC, at):
-            order, interfaces = BYTE_ORDER_MARKS.get(content[at + 8 : at + 12]), []
-            if order is None:
-                break
-        kind, length = struct.unpack_from(order + "2I", content, at)
-        end = at + length
-        if length < SHORTEST_BLOCK.get(kind, 12) or length % 4 or content[end - 4 : end] != content[at + 4 : at + 8]:
-            break
-        if kind == INTERFACE_BLOCK:
-            interfaces.append(_interface(content[at + 8 : end - 4], order))
-        elif kind == PACKET_BLOCK:
-            interface, high, low, captured, total = struct.unpack_from(order + "5I", content, at + 8)
-            if interface >= len(interfaces) or captured > length - SHORTEST_BLOCK[kind]:
-                break
-            link_layer, ticks_per_second, offset_ns = interfaces[interface]
-            epoch_ns = (high << 32 | low) * NS_PER_SECOND // ticks_per_second + offset_ns
-            fields.extend((at + 28, captured, total, epoch_ns if abs(epoch_ns) < 2**63 else NO_TIME, link_layer))
-        at = end
-    return at == size
+class _Damage(Exception):
+    """The file cannot be read any further."""
+
+
+class CaptureFile:
+    """The whole frames of a seekable stream of ``size`` bytes, up to any damage, read one at a time.
+
+    ``container`` goes by the first bytes. ``state`` is ``empty``, ``foreign`` or ``ok``, and turns to ``damaged``
+    when a pass over the frames runs into a fault.
+    """
+
+    def __init__(self, stream: BinaryIO, size: int):
+        self._stream, self.size, self._magic = stream, size, stream.read(4)
+        self.container = "pcap" if self._magic in PCAP_MAGIC else "pcapng" if self._magic == PCAPNG_MAGIC else None
+        self.state = "ok" if self.container else "foreign" if size else "empty"
+
+    def __iter__(self) -> Iterator[Frame]:
+        if self.container:
+            self._stream.seek(0)
+            try:
+                yield from self._records() if self.container == "pcap" else self._packet_blocks()
+            except _Damage:
+                self.state = "damaged"
+
+    def _take(self, count: int) -> bytes:
+        if count > self.size or len(data := self._stream.read(count)) < count:
+            raise _Damage
+        return data
+
+    def _headers(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes, again and again, until the file ends between two of them."""
+        while len(header := self._stream.read(size)) == size:
+            yield header
+        if header:
+            raise _Damage
+
+    def _records(self) -> Iterator[Frame]:
+        order, tick_ns = PCAP_MAGIC[self._magic]
+        link_layer = struct.unpack(order + "20xI", self._take(24))[0] & 0xFFFF
+        for seconds, ticks, captured, total in map(struct.Struct(order + "4I").unpack, self._headers(16)):
+            yield seconds * NS_PER_SECOND + ticks * tick_ns, link_layer, total, self._take(captured)
+
+    def _packet_blocks(self) -> Iterator[Frame]:
+        for head in self._headers(12):
+            if head.startswith(PCAPNG_MAGIC):
+                if head[8:] not in BYTE_ORDER_MARKS:
+                    raise _Damage
+                order, interfaces = BYTE_ORDER_MARKS[head[8:]], []
+            kind, length = struct.unpack_from(order + "2I", head)
+            if length < SHORTEST_BLOCK.get(kind, 12) or length % 4:
+                raise _Damage
+            block = head + self._take(length - 12)
+            if block[-4:] != head[4:8]:
+                raise _Damage
+            if kind == INTERFACE_BLOCK:
+                interfaces.append(_interface(block[8:-4], order))
+            elif kind == PACKET_BLOCK:
+                interface, high, low, captured, total = struct.unpack_from(order + "5I", block, 8)
+                if interface >= len(interfaces) or captured > length - SHORTEST_BLOCK[kind]:
+                    raise _Damage
+                link_layer, ticks_per_second, offset_ns = interfaces[interface]
+                epoch_ns = (high << 32 | low) * NS_PER_SECOND // ticks_per_second + offset_ns
+                yield epoch_ns if abs(epoch_ns) < 2**63 else None, link_layer, total, block[28 : 28 + captured]
 
 
 def _interface(body: bytes, order: str) -> tuple[int, int, int]:

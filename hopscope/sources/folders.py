@@ -1,7 +1,6 @@
 """Folders of raw files: list them, choose among them by name, and read only what was chosen."""
 
 import io
-import math
 import re
 import sys
 from collections.abc import Iterator, Sequence
@@ -15,20 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from hopscope.plans.lineage import checkpointed
 from hopscope.plans.shaping import union_all
 from hopscope.schemas import BYTES
 from hopscope.sources.storage import arrow_path, qualified
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
-# Spark's file sources hide names that start like this, and Hadoop cannot open those with a colon.
-AWKWARD_NAME = r"^[_.]|:"
+# Spark's file sources hide names that start with _ or a dot, Hadoop cannot open those with a colon, and whether the
+# JVM finds names beyond ASCII depends on its locale.
+AWKWARD_NAME = r"^[_.]|:|[^ -~]"
+SMALL_FILE_BYTES = 2**20
 PIECE_BYTES = 16 * 2**20
 TASK_BYTES = 128 * 2**20
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class FolderSizes:
+    """How many files a folder has, their bytes together, and the bytes of the largest."""
+
+    count: int
+    total: int
+    largest: int
+
+
 @dataclass(frozen=True)
 class FileSet:
     """Some files of one folder. ``listing`` has their ``file_name``, ``size_bytes`` and ``modified_at``.
@@ -39,8 +50,7 @@ class FileSet:
 
     folder: str
     listing: DataFrame
-    tasks: int
-    largest_bytes: int
+    sizes: FolderSizes
     scan: DataFrame | None = None
 
     def only(self, names: DataFrame) -> "FileSet":
@@ -55,6 +65,10 @@ class FileSet:
         """The files of another listing of the same folder."""
         return replace(self, listing=listing, scan=None)
 
+    def locations(self) -> DataFrame:
+        """The listing with the ``folder``, for tasks that stream the files themselves."""
+        return self.over_tasks(checkpointed(self.listing), "file_name").withColumn("folder", F.lit(self.folder))
+
     def contents(self) -> DataFrame:
         """The listing with each file's bytes as ``content``. One value holds up to 2 GiB."""
         return self._contents(F.lit(True))
@@ -67,7 +81,7 @@ class FileSet:
         """
         is_small = F.col("size_bytes") <= piece_bytes
         pieces = self._contents(is_small).select("file_name", F.lit(0).cast("long").alias("lines_before"), "content")
-        if self.largest_bytes > piece_bytes:
+        if self.sizes.largest > piece_bytes:
             starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
             ranges = self.listing.where(~is_small).select("file_name", starts.alias("start"))
             earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,11 +96,16 @@ class FileSet:
             "file_name", (F.col("lines_before") + F.coalesce("index", F.lit(0)) + 1).alias("line_number"), "line"
         )
 
+    def over_tasks(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Deal rows out to as many tasks as the folder's bytes call for."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, self.sizes.total // TASK_BYTES), *keys)
+
     def _contents(self, condition: Column) -> DataFrame:
         return self._fetched(self.listing.where(condition)) if self.scan is None else self.scan.where(condition)
 
     def _fetched(self, rows: DataFrame, piece_bytes: int | None = None) -> DataFrame:
-        return _with_content(rows.repartition(self.tasks, *rows.columns), self.folder, piece_bytes)
+        return _with_content(self.over_tasks(rows, *rows.columns), self.folder, piece_bytes)
 
 
 def _lines_of_content() -> Column:
@@ -136,7 +155,7 @@ def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffixe
     depth = folder.rstrip("/").count("/") + 1
     return (
         files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .where(~F.col("_metadata.file_name").rlike(AWKWARD_NAME))
+        .where(~F.url_decode("_metadata.file_name").rlike(AWKWARD_NAME))
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
@@ -157,12 +176,8 @@ def _passed_over(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> F
         for file in files
         if not file.size or re.search(AWKWARD_NAME, file.base_name)
     ]
-    return FileSet(
-        folder,
-        listing=spark.createDataFrame(pa.Table.from_pylist(unseen, LISTING)),
-        tasks=max(spark.sparkContext.defaultParallelism, math.ceil(sum(file.size for file in files) / TASK_BYTES)),
-        largest_bytes=max((file.size for file in files), default=0),
-    )
+    sizes = FolderSizes(len(files), sum(file.size for file in files), max((file.size for file in files), default=0))
+    return FileSet(folder, spark.createDataFrame(pa.Table.from_pylist(unseen, LISTING)), sizes)
 
 
 def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",)) -> FileSet:
@@ -172,9 +187,10 @@ def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",)
     empty = others.listing.where("size_bytes = 0").withColumn("content", F.lit(b""))
     awkward = others.narrowed_to(others.listing.where("size_bytes > 0"))
     scan = union_all([shown, empty] if awkward.listing.isEmpty() else [shown, empty, awkward.contents()])
-    listing = shown.drop("content").unionByName(others.listing)
-    # Spark gives a task few files however small they are, and each such task would write a file of its own.
-    return replace(others, listing=listing.coalesce(others.tasks), scan=scan.coalesce(others.tasks))
+    if others.sizes.total < (others.sizes.count - spark.sparkContext.defaultParallelism) * SMALL_FILE_BYTES:
+        # Spark gives a task few files however small they are, and each such task would write a file of its own.
+        scan = others.over_tasks(scan, "file_name")
+    return replace(others, listing=shown.drop("content").unionByName(others.listing), scan=scan)
 
 
 def arrived_files(listing: DataFrame, folder: str, suffixes: Sequence[str]) -> FileSet:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hopscope.plans.crowding import broadcast_if_small
 from hopscope.plans.lineage import checkpointed_with_count
-from hopscope.plans.shaping import conformed, empty_table, run_together
+from hopscope.plans.shaping import conformed, empty_table
 from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
 from hopscope.sources.storage import exists, numbered_folders
 
@@ -105,7 +105,8 @@ class Store:
 
         if packets is not None and "id" not in packets.columns:
             packets = packets.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
-        run_together(self.spark, lambda: write("packets", packets), lambda: write("rejects", rejects))
+        write("packets", packets)
+        write("rejects", rejects)
         write("ingest_log", attempts.withColumn("highest_id", self._read("packets", [load]).agg(F.max("id")).scalar()))
 
     def _highest_id(self) -> int:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.schemas import TABLES
+from hopscope.sources.storage import stored_bytes
 from hopscope.sources.store import Store
 
+BYTES_PER_CORE = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, or the table of that name if ``data_dir`` is a store."""
@@ -19,27 +22,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table of few splits. Raw input compresses so well that its size says little of the work it takes."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def _read_raw_input(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
+    """Spread a table too small for Spark to split. Raw input compresses so well that size says little of the work."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``capture_files`` in the shape of a folder's contents: ``file_name`` and ``content``."""
-    files = read_table(spark, data_dir, "capture_files").withColumnRenamed("capture_file", "file_name")
-    return _over_all_cores(files, "file_name")
+    """The table ``capture_files`` as ``file_name``, ``size_bytes`` and ``content``."""
+    files = _read_raw_input(spark, data_dir, "capture_files", "capture_file")
+    return files.selectExpr("capture_file AS file_name", "bigint(length(content)) AS size_bytes", "content")
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``dump_lines`` in the shape of a folder's lines: ``file_name``, ``line_number`` and ``line``."""
-    lines = read_table(spark, data_dir, "dump_lines").withColumnRenamed("dump_file", "file_name")
-    return _over_all_cores(lines, "file_name", "line_number")
+    lines = _read_raw_input(spark, data_dir, "dump_lines", "dump_file", "line_number")
+    return lines.selectExpr("dump_file AS file_name", "line_number", "line")
 
 
 def archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``topology_files``, ready to be parsed."""
-    return _over_all_cores(read_table(spark, data_dir, "topology_files"), "topology_file")
+    return _read_raw_input(spark, data_dir, "topology_files", "topology_file")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

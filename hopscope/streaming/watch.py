@@ -4,7 +4,7 @@ The stream carries file names only; a batch is read and stored like any other lo
 renamed into the folder) and under new names. If a batch is replayed, the store's log keeps it from loading again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
@@ -18,6 +18,16 @@ FILES_PER_BATCH = 100_000
 SUFFIXES = {"dumps": [DUMP_SUFFIX], "captures": CAPTURE_SUFFIXES}
 
 
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks a batch's files up in one task per core rather than one per file."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def watch_folder(
     store: Store,
     kind: str,
@@ -30,7 +40,7 @@ def watch_folder(
 
     A bad file is logged with its reason and does not stop the stream.
     """
-    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_LATE)
+    reader = _listing_session(store.spark).readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_LATE)
     arrivals = scan_folder(reader, qualified(store.spark, folder), SUFFIXES[kind]).drop("content")
 
     def load(listing: DataFrame, _batch_id: int) -> None:

@@ -139,7 +139,8 @@ def _frames(rng):
     ]
 
 
-def _conversation(rng):
+def conversation(rng):
+    """Segments in both directions, with repeated SYNs, wrapping numbers and an end that talks to itself."""
     ends = [("10.0.0.1", 80), ("10.0.0.2", 80), ("10.0.0.2", 7)]
     for _ in range(120):
         (src, sport), (dst, dport) = rng.choice(ends[:2]), rng.choice(ends)
@@ -176,7 +177,7 @@ def _captures(rng):
     return {
         "s1-eth1_in.pcap": wire.pcap(_frames(rng)),
         "s1-eth1_out.pcap": wire.pcap(_frames(rng)),
-        "s1-eth2_out (2) ü%20+.pcapng": wire.pcap(list(_conversation(rng))),
+        "s1-eth2_out (2) ü%20+.pcapng": wire.pcap(list(conversation(rng))),
         "s1-eth2_out_12:00:00.pcap": classic,
         "s2-1_out_initial[1].pcap": sections,
         "s2-eth2_out.pcap": wire.pcap([frame], link_layer=101),

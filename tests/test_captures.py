@@ -1,12 +1,16 @@
+import random
+
 import pytest
 
-from hopscope.operators.decoding import decode_packets
+from hopscope.operators.connections import decode_captures
 from hopscope.operators.dissection import dissect_applications
 from hopscope.queries import captures
-from hopscope.sources.captures import FRAMES_PER_BATCH, capture_listing, read_frames
+from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, unpack_captures
+from hopscope.sources.folders import list_files
 from hopscope.sources.tables import archived_captures
 from tests.support import plain_captures, wire
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.awkward import conversation
+from tests.support.tables import assert_same_rows, rows_of, write_files
 from tests.support.wire import ethernet, ipv4, ipv6, tcp, udp
 
 # A whole capture written out by hand, so that the builders and the readers cannot share a mistake.
@@ -20,8 +24,9 @@ HAND_WRITTEN = bytes.fromhex(
 )
 
 
-def frames_of(spark, content):
-    return read_frames(spark.createDataFrame([("s1-eth1_in.pcap", content)], "file_name string, content binary"))
+def capture_of(spark, content):
+    file = "s1-eth1_in.pcap", len(content), content
+    return spark.createDataFrame([file], "file_name string, size_bytes long, content binary")
 
 
 def test_hand_written_capture(spark):
@@ -45,7 +50,7 @@ def test_hand_written_capture(spark):
         "tsecr": 0,
         "window_scale": 128,
     }
-    assert rows_of(decode_packets(frames_of(spark, HAND_WRITTEN)).select(*expected)) == [expected]
+    assert rows_of(decode_captures(capture_of(spark, HAND_WRITTEN)).select(*expected)) == [expected]
 
 
 def test_listing(spark, data_dir):
@@ -74,14 +79,25 @@ def test_clocks(spark, data_dir):
     assert_same_rows(captures.capture_clock(spark, data_dir), expected)
 
 
-def test_a_capture_of_many_batches_keeps_its_numbering(spark):
-    count = 2 * FRAMES_PER_BATCH + 1
-    content = wire.pcap([number.to_bytes(2, "big") for number in range(count)])
+def test_an_outsized_capture_is_streamed_and_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopscope.sources.captures.HELD_BYTES", 1_000)
+    rng = random.Random(2)
+    steady = [ethernet(ipv4(tcp(80, 80, seq=number))) for number in range(FRAMES_PER_RUN)]
+    one_way = [ethernet(ipv4(tcp(seq=number, ack=9, flags=number and wire.ACK))) for number in range(3)]
+    frames = [frame for last in one_way for frame in (*steady, *conversation(rng), *steady, last, ethernet(wire.arp()))]
+    files = {"large.pcap": wire.pcap(frames), "small.pcap": wire.pcap(steady[:50])[:-1], "empty.pcap": b""}
+    locations = list_files(spark, write_files(tmp_path, files)).locations()
+
+    _, outsized = unpack_captures(locations)
+    assert outsized.selectExpr("spark_partition_id()").distinct().count() > 1
+    decoded = decode_captures(locations).dropna(subset="packet_number")
     expected = [
-        {"packet_number": number + 1, "timestamp_seconds": number / 1e6, "frame": number.to_bytes(2, "big")}
-        for number in range(count)
+        {**frame, "state": capture["state"]}
+        for capture in map(plain_captures.read_capture, files, files.values())
+        for frame in capture["frames"]
     ]
-    assert_same_rows(frames_of(spark, content).select("packet_number", "timestamp_seconds", "frame"), expected)
+    columns = "capture_file", "state", "packet_number", "timestamp_seconds", "protocol", "seq", "ack", "window_size"
+    assert_same_rows(decoded.select(*columns), expected)
 
 
 def test_applications_are_named_and_described(spark):
@@ -105,7 +121,7 @@ def test_applications_are_named_and_described(spark):
         (wire.arp(1), "ARP", "header", "Who has 10.0.0.2? Tell 10.0.0.1"),
         (wire.arp(2), "ARP", "header", "10.0.0.1 is at 02:00:00:00:00:a1"),
     ]
-    packets = decode_packets(frames_of(spark, wire.pcap([ethernet(case[0]) for case in cases])))
+    packets = decode_captures(capture_of(spark, wire.pcap([ethernet(case[0]) for case in cases])))
     named = dissect_applications(packets).orderBy("packet_number").select("protocol", "evidence", "description")
     assert [tuple(row) for row in named.collect()] == [case[1:] for case in cases]
 

@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 
-from hopscope.plans.graphs import connected_components
+import pytest
+
+from hopscope.plans.graphs import both_ways, connected_components, page_rank
 from hopscope.queries import addresses, links
 from hopscope.schemas import FLOW
 from tests.support.tables import assert_same_rows, stored_rows
@@ -85,11 +87,15 @@ def test_address_components(spark, data_dir):
     assert_same_rows(addresses.address_components(spark, data_dir), expected)
 
 
-def test_long_chains_and_hubs_are_components(spark):
-    chain = spark.range(2_000).selectExpr("string(id) AS node", "string(id + 1) AS neighbour")
-    star = spark.range(5_000, 7_000).selectExpr("'hub' AS node", "string(id) AS neighbour")
+def test_long_chains_and_hubs_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("hopscope.plans.crowding.BROADCAST_ROWS", 1_000)
+    chain = spark.range(1_000).selectExpr("string(id) AS node", "string(id + 1) AS neighbour")
+    star = spark.range(5_000, 45_000).selectExpr("'hub' AS node", "string(id) AS neighbour")
     sizes = connected_components(chain.union(star)).groupBy("leader").count()
-    assert [row["count"] for row in sizes.collect()] == [2_001, 2_001]
+    assert sorted(row["count"] for row in sizes.collect()) == [1_001, 40_001]
+
+    scores = dict(page_rank(both_ways(star).selectExpr("*", "1 AS weight"), iterations=1, damping=0.5).collect())
+    assert scores["hub"] == pytest.approx(0.5) and scores["5000"] == pytest.approx(0.5 / 40_000)
 
 
 def test_address_rank(spark, data_dir):
