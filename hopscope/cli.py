@@ -87,6 +87,11 @@ def _rejects(spark: SparkSession, store: str) -> DataFrame:
     return Store(spark, store).rejects()
 
 
+def _compact(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Copy a store of many loads into a new store of one."""
+    return _status(spark, Store(spark, store).compacted(output).root)
+
+
 def _list_captures(spark: SparkSession, captures: str) -> DataFrame:
     """Show each capture's container, health, frame count and period."""
     return capture_listing(list_files(spark, captures, CAPTURE_SUFFIXES).locations())
@@ -169,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_reprocess, "store", "captures", "dumps")
     command(_status, "store")
     command(_rejects, "store")
+    command(_compact, "store", "output")
     command(_list_captures, "captures")
     command(_convert, "captures", "dumps")
     command(_catalogue_topologies, "topology", "output")

@@ -9,6 +9,8 @@ from hopscope.functions.arithmetic import round_half_away, sum_or_zero
 from hopscope.schemas import ENDS
 
 SECOND_US = 1_000_000
+# The column that holds the capturing port, by capture direction.
+PORT_COLUMNS = {"out": "src_port_id", "in": "dst_port_id"}
 
 
 def microseconds(seconds: Column | None = None) -> Column:
@@ -28,7 +30,7 @@ def is_inbound() -> Column:
 
 def capturing_port() -> Column:
     """The id of the switch port at which the packet was seen."""
-    return F.when(is_outbound(), F.col("src_port_id")).when(is_inbound(), F.col("dst_port_id"))
+    return F.when(is_outbound(), F.col(PORT_COLUMNS["out"])).when(is_inbound(), F.col(PORT_COLUMNS["in"]))
 
 
 def all_present(columns: Iterable[str]) -> Column:

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopscope.functions.arithmetic import floor_div, sum_or_zero
+from hopscope.functions.arithmetic import sum_or_zero
 from hopscope.functions.packets import SECOND_US, in_flow, is_outbound, microseconds, summed_volume, volume
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import sent_by_switch
 from hopscope.plans.crowding import CROWDED_ROWS, crowded_keys
-from hopscope.plans.ordered import with_previous
+from hopscope.plans.ordered import SLICE, with_previous
 from hopscope.plans.sessions import cell_of, merge_spans, time_cells
 from hopscope.schemas import FLOW
 
@@ -19,6 +19,7 @@ GAP_SECONDS = 0.05
 GAP_US = 50_000
 SWEEP_GAPS_US = (1_000, 5_000, 10_000, 50_000, 100_000, 500_000, 1_000_000)
 SLICE_SECONDS = 0.25
+CELLS_PER_SLICE = 512
 SWITCH_FLOW = ("switch_name", *FLOW)
 
 
@@ -29,19 +30,25 @@ def _starts_flowlet(time: Column, previous: Column, gap_seconds: float, exact: b
 
 
 def flowlet_marks(
-    packets: DataFrame, gap_seconds: float = GAP_SECONDS, exact: bool = False, crowded_rows: int = CROWDED_ROWS
+    packets: DataFrame,
+    gap_seconds: float = GAP_SECONDS,
+    exact: bool = False,
+    by: Sequence[str] = (),
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Every outbound packet of a flow, with the time of its predecessor and whether it starts a flowlet.
 
-    All ports count together; :func:`switch_flowlets` keeps the switches apart. Gaps are differences of doubles, so
-    a pause of just ``gap_seconds`` can fall either way, unless ``exact`` compares whole microseconds.
+    All ports count together, so copies from other hops can hide a pause, unless further columns ``by`` (such as
+    the ``switch_name`` of :func:`forwarded_packets`) keep them apart. Gaps are differences of doubles, so a pause
+    of just ``gap_seconds`` can fall either way, unless ``exact`` compares whole microseconds.
     """
-    time, instant = F.col("timestamp_seconds"), [*FLOW, "timestamp_seconds"]
+    keys, time = [*by, *FLOW], F.col("timestamp_seconds")
+    instant = [*keys, "timestamp_seconds"]
     rows = packets.where(is_outbound() & in_flow()).select("id", *instant)
 
     def chained(part: DataFrame) -> DataFrame:
         order = ["timestamp_seconds", "id"]
-        return with_previous(part, FLOW, order, F.rint(time / SLICE_SECONDS), "timestamp_seconds", "prev_ts")
+        return with_previous(part, keys, order, F.rint(time / SLICE_SECONDS), "timestamp_seconds", "prev_ts")
 
     piled_up = crowded_keys(rows, instant, crowded_rows)
     if piled_up is None:
@@ -54,20 +61,27 @@ def flowlet_marks(
     return linked.withColumn("is_new_flowlet", _starts_flowlet(time, F.col("prev_ts"), gap_seconds, exact).cast("int"))
 
 
-def flowlet_count(packets: DataFrame, gap_seconds: float = GAP_SECONDS, exact: bool = False) -> DataFrame:
+def flowlet_count(
+    packets: DataFrame, gap_seconds: float = GAP_SECONDS, exact: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
     """The number of packets that :func:`flowlet_marks` marks, found without shuffling any packet.
 
     No flowlet starts inside a time cell that is shorter than the gap, so only each cell's first and last time are
-    needed. Cells are a power of two wide, which doubles divide by without error.
+    needed. Cells are a power of two wide, which doubles divide by without error. A flow's cells are compared in
+    slices, each of which also gets the few cells before it that are near enough to matter.
     """
-    if gap_seconds <= 0:
-        raise ValueError("the gap must be positive")
+    if gap_seconds < 1 / SECOND_US:
+        raise ValueError("the gap must last at least a microsecond")
     cell_seconds = 2.0 ** math.floor(math.log2(gap_seconds / 2 if exact else gap_seconds))
+    reach = math.ceil(2 * gap_seconds / cell_seconds) + 1
+    own_slice, next_slice = (F.floor((F.col("cell") + ahead) / CELLS_PER_SLICE) for ahead in (0, reach))
     cells = (
         packets.where(is_outbound() & in_flow())
-        .groupBy(*FLOW, F.rint(F.col("timestamp_seconds") / cell_seconds))
+        .groupBy(*by, *FLOW, F.rint(F.col("timestamp_seconds") / cell_seconds).alias("cell"))
         .agg(F.min("timestamp_seconds").alias("first_ts"), F.max("timestamp_seconds").alias("last_ts"))
-        .withColumn("prev_ts", F.lag("last_ts").over(Window.partitionBy(*FLOW).orderBy("first_ts")))
+        .withColumn(SLICE, F.explode(F.sequence(own_slice, next_slice)))
+        .withColumn("prev_ts", F.lag("last_ts").over(Window.partitionBy(*by, *FLOW, SLICE).orderBy("cell")))
+        .where(F.col(SLICE) == own_slice)
     )
     starts = _starts_flowlet(F.col("first_ts"), F.col("prev_ts"), gap_seconds, exact)
     return cells.agg(F.count_if(starts).alias("estimated_outbound_flowlet_count"))

@@ -20,6 +20,17 @@ def latest_document(documents: DataFrame) -> DataFrame:
     return documents.orderBy(F.desc("saved_at"), F.desc("topology_file")).limit(1)
 
 
+def topology_edges(documents: DataFrame) -> DataFrame:
+    """Every entry of the link list as it was written, whatever kinds of node it joins."""
+    return documents.select(*DOCUMENT, F.posexplode("links").alias("index", "link")).select(
+        *DOCUMENT,
+        (F.col("index") + 1).cast("long").alias("link_index"),
+        "link.node1",
+        "link.node2",
+        F.col("link.bw").cast("double").alias("bw"),
+    )
+
+
 def topology_switches(documents: DataFrame) -> DataFrame:
     """The declared switches, linked or not, numbered in document order."""
     return documents.select(*DOCUMENT, F.posexplode("switch_names").alias("index", "name")).select(
@@ -49,23 +60,22 @@ def topology_links(documents: DataFrame) -> DataFrame:
         .when(F.col("node1").startswith(HOST_PREFIX) & switch2, "host-switch")
         .when(switch1 & F.col("node2").startswith(HOST_PREFIX), "switch-host")
     )
-    in_document = Window.partitionBy("topology_file").orderBy("index")
+    in_document = Window.partitionBy("topology_file").orderBy("link_index")
     return (
-        documents.select(*DOCUMENT, F.posexplode("links").alias("index", "link"))
-        .select(*DOCUMENT, "index", "link.*")
+        topology_edges(documents)
         # Links to other kinds of node give no row, but they use up ports.
         .withColumn("ports_so_far", F.sum(switch1.cast("int") + switch2.cast("int")).over(in_document))
         .where(link_type.isNotNull())
         .select(
             *DOCUMENT,
             F.row_number().over(in_document).cast("long").alias("link_id"),
-            (F.col("index") + 1).cast("long").alias("link_index"),
+            "link_index",
             "node1",
             "node2",
             link_type.alias("link_type"),
             (F.col("ports_so_far") - (switch1 & switch2).cast("int")).alias("port1_id"),
             F.col("ports_so_far").alias("port2_id"),
-            round_half_away(F.col("bw").cast("double")).cast("int").alias("bandwidth"),
+            round_half_away(F.col("bw")).cast("int").alias("bandwidth"),
         )
     )
 

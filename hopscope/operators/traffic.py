@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.arithmetic import floor_to, rounded_quotient, sum_or_zero
 from hopscope.functions.packets import (
+    PORT_COLUMNS,
     SECOND_US,
     capturing_port,
     in_flow,
@@ -34,7 +35,7 @@ def port_counts(packets: DataFrame, direction: str = "out") -> DataFrame:
     """``packet_count`` per capturing ``port_id`` in one direction. Works on a stream too."""
     return (
         packets.where(F.col("capture_direction") == direction)
-        .groupBy(capturing_port().alias("port_id"))
+        .groupBy(F.col(PORT_COLUMNS[direction]).alias("port_id"))
         .agg(F.count("*").alias("packet_count"))
     )
 

@@ -74,10 +74,11 @@ usable AS (
                THEN try_cast(regexp_extract(x, '^\w+=([+-]?\d+)$', 1) AS INT) IS NULL END)) = 0
 )"""
 
-# dumped: the packet rows of the dumps whose port is known.
-DUMPED = rf"""{ATTRIBUTED}, {USABLE_LINES},
-dumped AS (
-    SELECT try_cast(t[1] AS BIGINT) AS packet_number, try_cast(t[2] AS DOUBLE) AS timestamp_seconds,
+# parsed: the packet values of those lines.
+PARSED_LINES = rf"""{USABLE_LINES},
+parsed AS (
+    SELECT dump_file, line_number,
+           try_cast(t[1] AS BIGINT) AS packet_number, try_cast(t[2] AS DOUBLE) AS timestamp_seconds,
            t[3] AS src_ip, t[5] AS dst_ip, t[6] AS protocol,
            try_cast(regexp_extract(t[7], '^\d+$') AS INT) AS total_length,
            coalesce(list_filter(t, lambda x: x[1] = '[')[-1], '') AS tcp_flags,
@@ -90,13 +91,17 @@ dumped AS (
            try_cast(list_filter(t, lambda x: x ^@ 'TSval=')[-1][7:] AS BIGINT) AS tsval,
            try_cast(list_filter(t, lambda x: x ^@ 'TSecr=')[-1][7:] AS BIGINT) AS tsecr,
            try_cast(list_filter(t, lambda x: x ^@ 'WS=')[-1][4:] AS INT) AS window_scale,
-           capture_direction, src_port_id, dst_port_id,
-           try_cast(t[arrow - 1] AS INT) AS src_l4_port, try_cast(t[arrow + 1] AS INT) AS dst_l4_port,
-           dump_file AS capture_file, line_number
+           try_cast(t[arrow - 1] AS INT) AS src_l4_port, try_cast(t[arrow + 1] AS INT) AS dst_l4_port
     FROM (
         SELECT *, list_filter(range(2, len(t)), lambda i:
                       t[i] = '→' AND regexp_full_match(t[i - 1] || t[i + 1], '\d+'))[1] AS arrow
         FROM usable
     )
-    JOIN attributed ON file_name = dump_file AND status = 'ok'
+)"""
+
+# dumped: the packet rows of the dumps whose port is known.
+DUMPED = f"""{ATTRIBUTED}, {PARSED_LINES},
+dumped AS (
+    SELECT parsed.* EXCLUDE (dump_file), dump_file AS capture_file, capture_direction, src_port_id, dst_port_id
+    FROM parsed JOIN attributed ON file_name = dump_file AND status = 'ok'
 )"""

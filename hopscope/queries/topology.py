@@ -12,6 +12,11 @@ from hopscope.sources.tables import archived_documents, read_table
 from hopscope.sources.topology import valid_documents
 
 
+def topology_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link list of every valid document, with the entries to routers that its link table leaves out."""
+    return topology.topology_edges(valid_documents(archived_documents(spark, data_dir))).drop("saved_at")
+
+
 def topology_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The switches of every valid document."""
     return topology.topology_switches(valid_documents(archived_documents(spark, data_dir))).drop("saved_at")

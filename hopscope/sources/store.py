@@ -109,6 +109,22 @@ class Store:
         write("rejects", rejects)
         write("ingest_log", attempts.withColumn("highest_id", self._read("packets", [load]).agg(F.max("id")).scalar()))
 
+    def compacted(self, root: str) -> "Store":
+        """A copy under the new ``root`` in a single load, without replaced rows and earlier attempts.
+
+        Ids stay as they are. This store is not touched, and can be deleted once its readers have moved.
+        """
+        if exists(self.spark, root):
+            raise FileExistsError(root)
+        copy = Store(self.spark, root)
+        for name in NETWORK_TABLES:
+            copy.append(name, self.table(name))
+        # A file whose last attempt failed still has the rows, and so needs the entry, of its last success.
+        last_stored = Window.partitionBy("file_name").orderBy(F.desc("load"))
+        holdings = self.stored_files().withColumn("age", F.row_number().over(last_stored)).where("age = 1").drop("age")
+        copy.commit(self.statuses().union(holdings).distinct(), self.packets(), self.rejects())
+        return copy
+
     def _highest_id(self) -> int:
         return (self.ingest_log().agg(F.max("highest_id")).first()[0] or 0) if self.loads() else 0
 

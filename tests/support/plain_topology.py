@@ -75,11 +75,15 @@ def _tables(names, entries):
         for host_id, name in enumerate(dict.fromkeys(node for _, node in ends if node[:1] == "h"), start=1)
     ]
     switches = [{"switch_id": switch_id, "name": name} for switch_id, name in enumerate(names, start=1)]
-    return {"switches": switches, "ports": ports, "links": links, "hosts": hosts}
+    edges = [
+        {"link_index": place, "node1": entry[0], "node2": entry[1], "bw": (entry + [{}])[2].get("bw")}
+        for place, entry in enumerate(entries, start=1)
+    ]
+    return {"edges": edges, "switches": switches, "ports": ports, "links": links, "hosts": hosts}
 
 
 def documents(data_dir):
-    """Each document with its status and its four tables, from the earliest to the latest."""
+    """Each document with its status and its tables, from the earliest to the latest."""
     result = []
     for row in stored_rows(data_dir, "topology_files"):
         status, names, links = _validated(row["content"])

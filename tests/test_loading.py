@@ -75,6 +75,23 @@ def test_a_delivery_replaces_only_its_own_files(spark, store, tmp_path):
         loading.import_packets(store, table_of(spark, "packets", stored))
 
 
+def test_a_compacted_store_holds_the_same_and_goes_on_loading(store, tmp_path):
+    first = dict.fromkeys(["s1-eth1_in.pcap", "s1-eth2_in.pcap"], wire.pcap([FRAME]))
+    second = {"s1-eth1_in.pcap": wire.pcap([FRAME] * 2), "s1-eth2_in.pcap": b""}
+    for captures in (first, second):
+        loading.load_captures(store, write_files(tmp_path / "captures", captures), replace=True)
+    copy = store.compacted(str(tmp_path / "copy"))
+    assert copy.loads() == [1] and copy.packets().count() == 3
+    assert_same_rows(copy.packets(), rows_of(store.packets()))
+    assert_same_rows(copy.statuses().drop("load", "highest_id"), rows_of(store.statuses()))
+    assert_same_rows(copy.rejects(), rows_of(store.rejects()))
+
+    loading.load_captures(copy, write_files(tmp_path / "captures", first), replace=True)
+    assert copy.packets().select("id").distinct().count() == copy.packets().count() == 2
+    with pytest.raises(FileExistsError):
+        store.compacted(copy.root)
+
+
 def test_global_clock_counts_from_the_earliest_frame(store, tmp_path):
     captures = {"s1-eth1_in.pcap": wire.pcap([FRAME], times=[300]), "s1-eth2_out.pcap": wire.pcap([FRAME], times=[50])}
     loading.load_captures(store, write_files(tmp_path / "captures", captures), global_clock=True)

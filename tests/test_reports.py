@@ -7,7 +7,7 @@ import pytest
 
 from hopscope.operators import flowlets, flows, links, reports, traffic
 from hopscope.sources.tables import read_table
-from tests.support.tables import packet, write_tables
+from tests.support.tables import packet, table_of, write_tables
 
 REPLY = {"src_ip": "10.0.0.2", "dst_ip": "10.0.0.1", "src_l4_port": 5001, "dst_l4_port": 40000}
 DATAGRAM = {"protocol": "UDP", "src_l4_port": 6000, "dst_l4_port": 6001}
@@ -84,6 +84,20 @@ def test_a_pause_of_just_the_gap_splits_only_in_floating_point(table, exact, sta
     assert flowlets.flowlet_count(table("packets"), exact=exact).first()[0] == len(starts)
 
 
+def test_flowlets_by_switch_are_not_hidden_by_other_hops(spark, table):
+    seen = [packet(port, timestamp_seconds=time) for port, time in ((2, 0.0), (3, 0.04), (2, 0.08))]
+    packets = flowlets.forwarded_packets(table_of(spark, "packets", seen), table("ports"), table("switches"))
+    assert flowlets.flowlet_count(packets).first()[0] == 1
+    assert flowlets.flowlet_count(packets, by=["switch_name"]).first()[0] == 3
+    assert flowlets.flowlet_marks(packets, by=["switch_name"]).where("is_new_flowlet = 1").count() == 3
+
+
+def test_flowlets_are_counted_across_slices_and_at_any_finite_time(spark):
+    times = [-1e300, -0.01, 0.01, 15.97, 16.01, 31.9, 32.0, 1e18, 1e18, 1e300, 2e300]
+    packets = table_of(spark, "packets", [packet(timestamp_seconds=time) for time in times])
+    assert flowlets.flowlet_count(packets).first()[0] == 8
+
+
 def test_pages_visit_every_matching_packet_once(table):
     browse = partial(traffic.packet_browse, *map(table, ["packets", "ports", "switches"]), "protocol = 'TCP'")
     visited, cursor = [], (0.0, 1)
