@@ -210,7 +210,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, json_path, rows_to_show = (options.pop(name) for name in ("run", "json", "show"))
     try:
         result = run(get_session(), **options)
-    except loading.InvalidTopology as error:
+    except (loading.InvalidTopology, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
     if result is not None and json_path:
         reports.write_json(result, json_path)

@@ -16,7 +16,7 @@ def floor_to(value: Column, width: int) -> Column:
 
 
 def floor_div(value: Column, width: int) -> Column:
-    """Integer division that rounds down, where Spark's ``div`` cuts towards zero."""
+    """Integer division towards minus infinity, where Spark's ``div`` cuts towards zero."""
     return F.call_function("div", floor_to(value, width), F.lit(width))
 
 

@@ -22,40 +22,40 @@ TCP_OPTION_VALUES = ("mss", "sack", "stamps", "shift")
 
 # The first run of zero groups in an IPv6 address that no longer run follows.
 LONGEST_ZERO_RUN = r"^(.*?)(?:^|:)(0(?::0)++)(?!.*:\2:0)(?::|$)"
-IPV4_MAPPED_PREFIX = bytes.fromhex("00000000000000000000ffff")
+IPV4_MAPPED_PREFIX = "00000000000000000000FFFF"
 
 
-def octets(header: str, offset: int, size: int) -> Column:
-    """``size`` bytes of a header, or as many of them as were captured."""
-    return F.expr(f"substring(frame, {header} + {offset + 1}, {size})")
+def digits(header: str, offset: int, size: int) -> Column:
+    """``size`` bytes of a header, or as many of them as were captured, in hexadecimal."""
+    return F.expr(f"hex(substring(frame, {header} + {offset + 1}, {size}))")
 
 
-def from_hex(digits: Column) -> Column:
+def from_hex(field: Column) -> Column:
     """Hexadecimal digits as a bigint, null if there are none."""
-    return F.conv(digits, 16, 10).cast("long")
+    return F.conv(field, 16, 10).cast("long")
 
 
 def unsigned(header: str, offset: int, size: int) -> Column:
     """A big-endian field of up to seven bytes as a bigint."""
-    return from_hex(F.hex(octets(header, offset, size)))
+    return from_hex(digits(header, offset, size))
 
 
-def mac_address(header: str, offset: int) -> Column:
-    """Six bytes as lower-case pairs between colons."""
-    return F.lower(F.regexp_replace(F.hex(octets(header, offset, 6)), "..(?!$)", "$0:"))
+def mac_address(field: Column) -> Column:
+    """The digits of six bytes as lower-case pairs between colons."""
+    return F.lower(F.regexp_replace(field, "..(?!$)", "$0:"))
 
 
-def ipv4_address(header: str, offset: int) -> Column:
-    """Four bytes in dotted decimal."""
-    return F.concat_ws(".", *(F.conv(F.hex(octets(header, offset + index, 1)), 16, 10) for index in range(4)))
+def ipv4_address(field: Column) -> Column:
+    """The digits of a field's last four bytes in dotted decimal."""
+    return F.concat_ws(".", *(F.conv(field.substr(start, 2), 16, 10) for start in (-8, -6, -4, -2)))
 
 
-def ipv6_address(header: str, offset: int) -> Column:
-    """Sixteen bytes in the canonical text form of RFC 5952."""
-    groups = F.regexp_replace(F.hex(octets(header, offset, 16)), ".{4}(?!$)", "$0:")
-    shortened = F.regexp_replace(F.regexp_replace(groups, r"\b0{1,3}", ""), LONGEST_ZERO_RUN, "$1::")
-    mapped = F.concat(F.lit("::ffff:"), ipv4_address(header, offset + 12))
-    return F.when(octets(header, offset, 12) == F.lit(IPV4_MAPPED_PREFIX), mapped).otherwise(F.lower(shortened))
+def ipv6_address(field: Column) -> Column:
+    """The digits of sixteen bytes in the canonical text form of RFC 5952."""
+    groups = F.regexp_replace(F.regexp_replace(field, ".{4}(?!$)", "$0:"), r"\b0{1,3}", "")
+    shortened = F.lower(F.regexp_replace(groups, LONGEST_ZERO_RUN, "$1::"))
+    mapped = F.concat(F.lit("::ffff:"), ipv4_address(field))
+    return F.when(field.startswith(IPV4_MAPPED_PREFIX), mapped).otherwise(shortened)
 
 
 def tcp_flag_names(bits: Column) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hopscope.functions.arithmetic import sum_or_zero
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, has_suffix
 from hopscope.operators.connections import decode_captures
-from hopscope.operators.dissection import summary_line
+from hopscope.operators.dissection import summary_line, with_description
 from hopscope.operators.summaries import parse_lines
-from hopscope.plans.lineage import checkpointed
-from hopscope.sources.folders import list_files
+from hopscope.sources.folders import FileSet, list_files
 from hopscope.sources.storage import make_folder, write_named_files
 
 
-def _dump_name(capture: str) -> Column:
+def dump_name(capture: str) -> Column:
+    """The name of the dump of the capture named in column ``capture``."""
     return F.concat(capture, F.lit(DUMP_SUFFIX))
 
 
@@ -31,10 +31,10 @@ def new_captures(listing: DataFrame, dump_names: DataFrame) -> DataFrame:
 
 def write_dumps(files: DataFrame, dump_dir: str) -> None:
     """Write ``<capture>.txt`` for every sound capture, with a line per Ethernet frame. Others leave no dump."""
-    packets = decode_captures(files).where(F.col("state") == "ok")
+    packets = with_description(decode_captures(files).where(F.col("state") == "ok"))
     line = F.when(F.col("protocol").isNotNull(), F.concat(summary_line(), F.lit("\n"))).otherwise("")
     pieces = packets.select(
-        _dump_name("capture_file").alias("file_name"),
+        dump_name("capture_file").alias("file_name"),
         F.col("packet_number").alias("position"),
         line.cast("binary").alias("content"),
     )
@@ -48,10 +48,11 @@ def convert_captures(spark: SparkSession, capture_dir: str, dump_dir: str) -> Da
     """
     make_folder(spark, dump_dir)
     captures = list_files(spark, capture_dir, CAPTURE_SUFFIXES)
-    pending = checkpointed(new_captures(captures.listing, list_files(spark, dump_dir, [DUMP_SUFFIX]).listing))
-    write_dumps(captures.narrowed_to(pending).locations(), dump_dir)
+    dumps = list_files(spark, dump_dir, [DUMP_SUFFIX])
+    pending = FileSet.chosen(captures.folder, new_captures(captures.listing, dumps.listing))
+    write_dumps(pending.locations(), dump_dir)
 
-    expected = pending.select(F.col("file_name").alias("capture_file"), _dump_name("file_name").alias("file_name"))
+    expected = pending.listing.select("file_name", dump_name("file_name")).toDF("capture_file", "file_name")
     written = (
         parse_lines(list_files(spark, dump_dir, [DUMP_SUFFIX]).only(expected).lines())
         .groupBy(F.col("file_name").alias("dump_file"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
-from hopscope.ingest.conversion import dumped_captures
+from hopscope.ingest.conversion import dump_name, dumped_captures
 from hopscope.ingest.network import merge_topology
 from hopscope.ingest.screening import packets_of, rejects_of, screen_captures, screen_dumps, statuses_of
 from hopscope.operators.topology import latest_document
@@ -80,6 +80,7 @@ def load_network(store: Store, topology: str, capture_dir: str, dump_dir: str) -
     """The whole load: the network from ``topology``, then all dumps, and all captures that have no dump.
 
     ``topology`` is a document, or a folder whose latest valid document is taken. It is validated before any write.
+    No traffic is loaded both ways: a dump that appears after its capture has been stored is left alone.
     """
     document, count = checkpointed_with_count(latest_document(valid_documents(read_documents(store.spark, topology))))
     if not count:
@@ -87,7 +88,10 @@ def load_network(store: Store, topology: str, capture_dir: str, dump_dir: str) -
     dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX])
     captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).without(dumped_captures(dumps.listing))
     merge_topology(store, document)
-    store_screened(store, screen_files(store, _not_stored(store, dumps), _not_stored(store, captures)))
+    if store.loads():
+        stored = store.stored_files().select("file_name")
+        dumps, captures = dumps.without(stored.union(stored.select(dump_name("file_name")))), captures.without(stored)
+    store_screened(store, screen_files(store, dumps, captures))
 
 
 def reprocess_failed(store: Store, capture_dir: str, dump_dir: str) -> DataFrame:

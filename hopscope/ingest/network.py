@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopscope.functions.packets import port_label
 from hopscope.operators.network import named_ports
 from hopscope.operators.topology import topology_hosts, topology_links, topology_ports, topology_switches
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.crowding import CROWDED_ROWS
+from hopscope.plans.lineage import checkpointed, checkpointed_with_count
 from hopscope.plans.ordered import with_running_sums
 from hopscope.plans.shaping import conformed, run_together, union_all
 from hopscope.schemas import INT, LONG, NETWORK_TABLES, TEXT, schema_of
@@ -60,17 +61,22 @@ def _insert_absent(store: Store, name: str, incoming: DataFrame, keys: Sequence[
     """Append the earliest incoming row of each key that the table lacks, with consecutive new ids."""
     order = ["saved_at", "topology_file", position]
     values = [column for column in NETWORK_TABLES[name].names if column in incoming.columns and column not in keys]
-    absent = checkpointed(
+    absent, count = checkpointed_with_count(
         incoming.join(store.table(name), list(keys), "left_anti")
         .groupBy(*keys)
         .agg(F.min(F.struct(*order, *values)).alias("first"))
         .select(*keys, "first.*")
     )
+    if not count and store.has_table(name):
+        return
     holders = [(name, "id"), *ID_HOLDERS.get(name, [])]
     used = union_all([store.table(table).select(F.col(column).alias("id")) for table, column in holders])
     highest = used.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    by_document = F.pmod(F.hash("topology_file"), F.lit(NUMBERING_SLICES))
-    numbered = with_running_sums(absent, [], order, by_document, {"rows": F.lit(1)})
+    if count <= CROWDED_ROWS:
+        numbered = absent.withColumn("rows_so_far", F.row_number().over(Window.orderBy(*order)))
+    else:
+        by_document = F.pmod(F.hash("topology_file"), F.lit(NUMBERING_SLICES))
+        numbered = with_running_sums(absent, [], order, by_document, {"rows": F.lit(1)})
     store.append(name, numbered.withColumn("id", highest + F.col("rows_so_far")))
 
 
@@ -83,11 +89,14 @@ def _merge_wiring(store: Store, documents: DataFrame) -> None:
     port_key = ["switch_id", "port_number"]
     _insert_absent(store, "ports", ports, port_key, "port_id")
 
-    merged_ids = ports.join(store.table("ports").groupBy(*port_key).agg(F.min("id").alias("merged_id")), port_key)
-    links, link_key = topology_links(documents), ["port1_id", "port2_id"]
-    for end in link_key:
-        ids = merged_ids.select("topology_file", F.col("port_id").alias(end), "merged_id")
-        links = links.join(ids, ["topology_file", end]).drop(end).withColumnRenamed("merged_id", end)
+    merged_ids = (
+        ports.join(store.table("ports").groupBy(*port_key).agg(F.min("id").alias("merged_id")), port_key)
+        .groupBy("topology_file")
+        .agg(F.sort_array(F.collect_list(F.struct("port_id", "merged_id"))).merged_id.alias("merged_ids"))
+    )
+    link_key = ["port1_id", "port2_id"]
+    links = topology_links(documents).join(merged_ids, "topology_file")
+    links = links.withColumns({end: F.element_at("merged_ids", F.col(end).cast("int")) for end in link_key})
     _insert_absent(store, "links", links, link_key, "link_id")
 
 

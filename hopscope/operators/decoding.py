@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.wire import (
     TCP_FLAGS,
     TCP_OPTION_VALUES,
+    digits,
     from_hex,
     ipv4_address,
     ipv6_address,
@@ -14,7 +15,7 @@ from hopscope.functions.wire import (
     tcp_option_values,
     unsigned,
 )
-from hopscope.plans.shaping import where_computed
+from hopscope.plans.shaping import code_break, where_computed
 
 ETHERNET = 1
 VLAN_TYPES = (0x8100, 0x88A8)
@@ -22,7 +23,9 @@ VLAN_TAGS = "^.{24}((?:(?:8100|88A8).{4})*+)"
 # Protocols by the number that announces them, with the size of their fixed header.
 NETWORK_PROTOCOLS = {"IPv4": (0x0800, 20), "IPv6": (0x86DD, 40), "ARP": (0x0806, 28)}
 TRANSPORT_PROTOCOLS = {"TCP": (6, 20), "UDP": (17, 8), "ICMP": (1, 4), "ICMPv6": (58, 4)}
-HOP_BY_HOP, ROUTING, FRAGMENT, DESTINATION = IPV6_EXTENSIONS = (0, 43, 44, 60)
+FRAGMENT = 44
+# Hop-by-hop options, routing, fragment and destination options.
+IPV6_EXTENSIONS = (0, 43, FRAGMENT, 60)
 MAX_WINDOW_SHIFT = 14
 
 
@@ -85,12 +88,19 @@ def with_layers(frames: DataFrame) -> DataFrame:
     )
 
 
-def _address(ipv4_offset: int, ipv6_offset: int, mac_offset: int) -> Column:
-    return (
-        F.when(F.col("network") == "IPv4", ipv4_address("l3", ipv4_offset))
-        .when(F.col("network") == "IPv6", ipv6_address("l3", ipv6_offset))
-        .otherwise(mac_address("l2", mac_offset))
-    )
+def _with_addresses(layers: DataFrame) -> DataFrame:
+    network = F.col("network")
+
+    def field(ipv4_offset: int, ipv6_offset: int, mac_offset: int) -> Column:
+        of_ip = F.when(network == "IPv4", digits("l3", ipv4_offset, 4))
+        return of_ip.when(network == "IPv6", digits("l3", ipv6_offset, 16)).otherwise(digits("l2", mac_offset, 6))
+
+    def text(address: Column) -> Column:
+        of_ip = F.when(network == "IPv4", ipv4_address(address))
+        return of_ip.when(network == "IPv6", ipv6_address(address)).otherwise(mac_address(address))
+
+    fields = {"src_ip": field(12, 8, 6), "dst_ip": field(16, 24, 0)}
+    return layers.withColumns(fields).withColumns({name: text(F.col(name)) for name in fields})
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -108,13 +118,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         .withColumns({"l7": (F.col("l4") + header_bytes).cast("int"), "declared_end": declared_end.cast("int")})
         .withColumns(
             {
-                "src_ip": _address(12, 8, 6),
-                "dst_ip": _address(16, 24, 0),
                 "src_l4_port": F.when(is_tcp | is_udp, unsigned("l4", 0, 2).cast("int")),
                 "dst_l4_port": F.when(is_tcp | is_udp, unsigned("l4", 2, 2).cast("int")),
                 "payload_length": F.when(payload_length >= 0, payload_length),
             }
         )
+        .transform(code_break)
+        .transform(_with_addresses)
+        .transform(code_break)
     )
 
 

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.wire import ipv4_address, mac_address, octets, unsigned
+from hopscope.functions.wire import digits, ipv4_address, mac_address, unsigned
 from hopscope.operators.summaries import ARROW, LABELLED_FIELDS, SACK_TOKEN
+from hopscope.plans.shaping import code_break
 from hopscope.schemas import FRAME
 
 # Registered ports of common applications.
@@ -54,37 +55,42 @@ def _labelled(label: str, value: Column) -> Column:
 
 
 def _hex_field(label: str, header: str, offset: int) -> Column:
-    return _labelled(f"{label}0x", F.lower(F.hex(octets(header, offset, 2))))
+    return _labelled(f"{label}0x", F.lower(digits(header, offset, 2)))
 
 
-def header_description() -> Column:
-    """What a frame's headers say, in three words or more, with all the values that a dump line has to carry."""
-    protocol = F.col("protocol")
+def _control_description() -> Column:
+    """What a frame without transport ports says."""
+    protocol, kind = F.col("protocol"), F.col("icmp_type")
+    name = F.when(protocol == "ICMP", _named(ICMP_TYPES, kind)).otherwise(_named(ICMPV6_TYPES, kind))
+    numbers = _labelled("type=", kind), _labelled("code=", unsigned("l4", 1, 1))
+    sender, target = ipv4_address(digits("l3", 14, 4)), ipv4_address(digits("l3", 24, 4))
+    arp_reply = _words(sender, "is at", mac_address(digits("l3", 8, 6)))
+    arp_request = _words("Who has", F.concat(target, F.lit("?")), "Tell", sender)
+    return (
+        F.when(kind.isNotNull(), _words(F.coalesce(name, F.lit("Message")), *numbers))
+        .when(protocol == "ARP", F.when(unsigned("l3", 6, 2) == 2, arp_reply).otherwise(arp_request))
+        .when(protocol == "ETH", _words("Ethernet II", _hex_field("type=", "l3", -2)))
+        .when(F.col("ip_protocol").isNotNull(), _words("Undecoded IP protocol", F.col("ip_protocol")))
+        .when(protocol.isNotNull(), "Fragmented IP protocol")
+    )
+
+
+def with_description(packets: DataFrame) -> DataFrame:
+    """Add a ``description`` of each decoded frame's headers: three words or more, with all a dump line has to carry."""
     fields = [_labelled(label, F.col(name)) for name, (label, _) in LABELLED_FIELDS.items()]
     fields.insert(list(LABELLED_FIELDS).index("tsval"), F.when(F.col("sack_perm"), SACK_TOKEN))
     transport = _words(F.col("src_l4_port"), ARROW, F.col("dst_l4_port"), F.nullif("tcp_flags", F.lit("")), *fields)
-
-    def control_message(types: Mapping[int, str]) -> Column:
-        kind = unsigned("l4", 0, 1)
-        name = F.coalesce(_named(types, kind), F.lit("Message"))
-        return _words(name, _labelled("type=", kind), _labelled("code=", unsigned("l4", 1, 1)))
-
-    sender = ipv4_address("l3", 14)
-    arp_reply = _words(sender, "is at", mac_address("l3", 8))
-    arp_request = _words("Who has", F.concat(ipv4_address("l3", 24), F.lit("?")), "Tell", sender)
     return (
-        F.when(protocol.isin("TCP", "UDP"), transport)
-        .when(protocol == "ICMP", control_message(ICMP_TYPES))
-        .when(protocol == "ICMPv6", control_message(ICMPV6_TYPES))
-        .when(protocol == "ARP", F.when(unsigned("l3", 6, 2) == 2, arp_reply).otherwise(arp_request))
-        .when(protocol == "ETH", _words("Ethernet II", _hex_field("type=", "l3", -2)))
-        .when(F.col("ip_protocol").isNull(), "Fragmented IP protocol")
-        .otherwise(_words("Undecoded IP protocol", F.col("ip_protocol")))
+        packets.withColumn("description", F.when(F.col("protocol").isin("TCP", "UDP"), transport))
+        .withColumn("icmp_type", F.when(F.col("protocol").isin("ICMP", "ICMPv6"), unsigned("l4", 0, 1)))
+        .transform(code_break)
+        .withColumn("description", F.coalesce("description", _control_description()))
+        .transform(code_break)
     )
 
 
 def summary_line() -> Column:
-    """The dump line of a decoded frame. Parsing it gives the frame's values back."""
+    """The dump line of a frame :func:`with_description`. Parsing it gives the frame's values back."""
     return _words(
         F.col("packet_number"),
         F.format_string("%.9f", "timestamp_seconds"),
@@ -93,7 +99,7 @@ def summary_line() -> Column:
         F.col("dst_ip"),
         F.col("protocol"),
         F.coalesce(F.col("total_length").cast("string"), F.lit("-")),
-        header_description(),
+        F.col("description"),
     )
 
 
@@ -139,10 +145,10 @@ def dissect_applications(packets: DataFrame) -> DataFrame:
     )
     application = F.coalesce("by_content", "by_port")
     evidence = F.when(F.col("by_content").isNotNull(), "payload").when(F.col("by_port").isNotNull(), "port")
-    description = F.when(application.isNotNull(), _application_description()).when(is_decoded, header_description())
+    description = F.when(application.isNotNull(), _application_description()).otherwise(F.col("description"))
     payload_bytes = F.substring("frame", F.col("l7") + 1, F.col("payload_length"))
     return (
-        packets.where(F.col("packet_number").isNotNull())
+        with_description(packets.where(F.col("packet_number").isNotNull()))
         .withColumns({"payload": F.decode(payload_bytes, "ISO-8859-1"), "by_port": by_port})
         .withColumn("by_content", by_content)
         .select(

@@ -26,7 +26,7 @@ LABELLED_FIELDS = {
     "window_scale": ("WS=", "int"),
 }
 INTEGER_BITS = {"int": 32, "bigint": 64}
-IRREGULAR_SPACE = r"\p{IsWhite_Space}{2,}+|[\p{IsWhite_Space}&&[^ ]]"
+WHITE_SPACE = r"\p{IsWhite_Space}++"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 PORT_PAIR = rf" (\d++ {ARROW} \d++) "
 FLAG_GROUP = r" (\[(?:{0})(?:, (?:{0}))*+\]) ".format("|".join(TCP_FLAGS))
@@ -44,12 +44,15 @@ def integer_pattern(data_type: str) -> str:
 
 
 def _bad_field_pattern() -> str:
-    """Matches any labelled token whose value does not fit its type, be it the label's last token or not."""
+    """Matches any labelled token whose value does not fit its type, be it the label's last token or not.
+
+    Nine digits fit every type, so for most tokens the label need not be looked at.
+    """
     branches = []
     for data_type in INTEGER_BITS:
-        labels = "|".join(label for label, own_type in LABELLED_FIELDS.values() if own_type == data_type)
-        branches.append(f"(?:{labels})(?!{integer_pattern(data_type)} )")
-    return f" (?:{'|'.join(branches)})"
+        labels = "|".join(f" {label}" for label, own_type in LABELLED_FIELDS.values() if own_type == data_type)
+        branches.append(f"(?<={labels})(?!{integer_pattern(data_type)} )")
+    return rf"=(?!\d{{1,9}}+ )(?:{'|'.join(branches)})"
 
 
 def _after_last(prefix: str) -> Column:
@@ -106,7 +109,7 @@ def parse_lines(lines: DataFrame, full_flags: bool = False) -> DataFrame:
         **_flags(full_flags),
     }
     return (
-        lines.withColumn("text", F.regexp_replace(F.concat(F.lit(" "), "line", F.lit(" ")), IRREGULAR_SPACE, " "))
+        lines.withColumn("text", F.regexp_replace(F.concat(F.lit(" "), "line", F.lit(" ")), WHITE_SPACE, " "))
         .withColumns({"head": F.split("text", " ", MIN_TOKENS + 2), "ports": F.regexp_extract("text", PORT_PAIR, 1)})
         .withColumn("timestamp_seconds", F.when(has_header, token(2).try_cast("double")))
         .withColumns(values)

@@ -39,6 +39,15 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
 
 
+def code_break(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever follows generated as a Java method of its own.
+
+    Spark fuses a chain of projections into one method, and the JVM never compiles a method of more than 8 KB,
+    which makes a wide decoder several times slower. Each generator starts a new method.
+    """
+    return where_computed(rows, F.lit(True))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not queue behind each other."""
     with ThreadPoolExecutor() as pool:

@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default cache holds, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes the wide decoding plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,15 +21,14 @@ from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
 from hopscope.schemas import BYTES, INT, LONG, TEXT, schema_of
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile
-from hopscope.sources.folders import TASK_BYTES
+from hopscope.sources.folders import Workload
 from hopscope.sources.storage import arrow_path
 
 ROWS_PER_BATCH = 2_048
 READ_BUFFER_BYTES = 2**18
 # A file's state is known only at its end. Up to this size its frames are held until then, above it they are read twice.
 HELD_BYTES = 16 * 2**20
-# A capture up to this size is not worth spreading over tasks, even if it is all there is.
-SMALL_CAPTURE_BYTES = 2**20
+MOST_BYTES_PER_TASK = 2**30
 FRAMES_PER_RUN = 4_096
 
 LISTING = schema_of(
@@ -116,19 +115,18 @@ def _unpacked(files: DataFrame, container: str | None) -> DataFrame:
 def unpack_captures(files: DataFrame, container: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The frames of the ordinary captures, and those of the outsized ones if there are any.
 
-    A capture is outsized if it exceeds a task's share of all bytes. One task has to cut it into frames, but these
-    are then dealt out in runs, so that the far costlier decoding is shared.
+    A capture is outsized if it exceeds a core's share of all bytes, or 1 GiB. One task has to cut it into frames,
+    but these are then dealt out in runs, so that the far costlier decoding is shared.
 
     Each row has its file's ``state`` and its ``timestamp_seconds`` since that file's first frame. A capture without
     frames has a single row with a null ``packet_number``, so that it can still be accounted for.
     """
-    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-    share = max(SMALL_CAPTURE_BYTES, min(TASK_BYTES, total // files.sparkSession.sparkContext.defaultParallelism))
-    if largest <= share:
+    workload = Workload.of(files)
+    share = workload.fair_share(MOST_BYTES_PER_TASK)
+    if workload.largest_bytes <= share:
         return _unpacked(files, container), None
     is_outsized, run = F.col("size_bytes") > share, floor_div(F.col("packet_number"), FRAMES_PER_RUN)
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES)
-    outsized = _unpacked(files.where(is_outsized), container).repartition(tasks, "capture_file", run)
+    outsized = _unpacked(files.where(is_outsized), container).repartition(workload.tasks, "capture_file", run)
     return _unpacked(files.where(~is_outsized), container), outsized
 
 

@@ -4,7 +4,7 @@ import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hopscope.plans.lineage import checkpointed
-from hopscope.plans.shaping import union_all
 from hopscope.schemas import BYTES
 from hopscope.sources.storage import arrow_path, qualified
 
@@ -32,80 +31,104 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
-class FolderSizes:
-    """How many files a folder has, their bytes together, and the bytes of the largest."""
+class Workload:
+    """How much some files hold, and how to share that among ``cores``."""
 
-    count: int
-    total: int
-    largest: int
+    cores: int
+    files: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Workload":
+        """Measure a table of files by its column ``size_bytes``."""
+        sizes = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+        return cls(files.sparkSession.sparkContext.defaultParallelism, *sizes)
+
+    @property
+    def tasks(self) -> int:
+        """Enough tasks to keep every core busy and every task's output of a handy size."""
+        return max(self.cores, self.total_bytes // TASK_BYTES)
+
+    def fair_share(self, at_most: int) -> int:
+        """The size above which one file would hold up the others."""
+        return min(at_most, max(SMALL_FILE_BYTES, self.total_bytes // self.cores))
 
 
 @dataclass(frozen=True)
 class FileSet:
     """Some files of one folder. ``listing`` has their ``file_name``, ``size_bytes`` and ``modified_at``.
 
-    A whole folder is read by Spark's binary file source (``scan``). That source would read every file before a
-    join could discard it, so once files have been chosen, tasks fetch just those by name instead.
+    A whole folder is read by Spark's binary file source (``scan``), with the few files added that it has
+    ``passed_over``. That source would read every file before a join could discard it, so once files have been
+    chosen, tasks fetch just those by name instead.
     """
 
     folder: str
     listing: DataFrame
-    sizes: FolderSizes
+    workload: Workload
     scan: DataFrame | None = None
+    passed_over: DataFrame | None = None
+
+    @classmethod
+    def chosen(cls, folder: str, listing: DataFrame) -> "FileSet":
+        """The files that a listing of a qualified ``folder`` has at this moment."""
+        listing = checkpointed(listing)
+        return cls(folder, listing, Workload.of(listing))
 
     def only(self, names: DataFrame) -> "FileSet":
         """The files whose ``file_name`` is in ``names``."""
-        return self.narrowed_to(self.listing.join(names, "file_name", "left_semi"))
+        return self.chosen(self.folder, self.listing.join(names, "file_name", "left_semi"))
 
     def without(self, names: DataFrame) -> "FileSet":
         """The files whose ``file_name`` is not in ``names``."""
-        return self.narrowed_to(self.listing.join(names, "file_name", "left_anti"))
-
-    def narrowed_to(self, listing: DataFrame) -> "FileSet":
-        """The files of another listing of the same folder."""
-        return replace(self, listing=listing, scan=None)
+        return self.chosen(self.folder, self.listing.join(names, "file_name", "left_anti"))
 
     def locations(self) -> DataFrame:
-        """The listing with the ``folder``, for tasks that stream the files themselves."""
-        return self.over_tasks(checkpointed(self.listing), "file_name").withColumn("folder", F.lit(self.folder))
+        """The listing with the ``folder``, dealt out to tasks that stream the files themselves."""
+        return self.listing.repartition(self.workload.tasks).withColumn("folder", F.lit(self.folder))
 
     def contents(self) -> DataFrame:
         """The listing with each file's bytes as ``content``. One value holds up to 2 GiB."""
         return self._contents(F.lit(True))
 
-    def lines(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    def lines(self, max_piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """``file_name``, ``line_number`` from 1 and ``line`` of UTF-8 text files; an empty one has a null line.
 
-        Only a line feed ends a line. Spark's text source cannot number lines, so files above ``piece_bytes`` are
-        cut into pieces here: a first pass counts each piece's lines, and then any task can read any piece.
+        Only a line feed ends a line. Spark's text source cannot number lines, so large files are cut into pieces
+        here: a first pass counts each piece's lines, and then any task can read any piece.
         """
+        piece_bytes = self.workload.fair_share(max_piece_bytes)
         is_small = F.col("size_bytes") <= piece_bytes
         pieces = self._contents(is_small).select("file_name", F.lit(0).cast("long").alias("lines_before"), "content")
-        if self.sizes.largest > piece_bytes:
+        if self.workload.largest_bytes > piece_bytes:
             starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
             ranges = self.listing.where(~is_small).select("file_name", starts.alias("start"))
             earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
             numbered = (
                 self._fetched(ranges, piece_bytes)
                 .select("file_name", "start", F.size(_lines_of_content()).alias("lines"))
+                .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
                 .where("lines > 0")
-                .select("file_name", "start", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
             )
-            pieces = pieces.unionByName(self._fetched(numbered, piece_bytes).drop("start"))
+            pieces = pieces.unionByName(self._fetched(numbered, piece_bytes).drop("start", "lines"))
         return pieces.select("*", F.posexplode_outer(_lines_of_content()).alias("index", "line")).select(
             "file_name", (F.col("lines_before") + F.coalesce("index", F.lit(0)) + 1).alias("line_number"), "line"
         )
 
-    def over_tasks(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Deal rows out to as many tasks as the folder's bytes call for."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(max(cores, self.sizes.total // TASK_BYTES), *keys)
-
     def _contents(self, condition: Column) -> DataFrame:
-        return self._fetched(self.listing.where(condition)) if self.scan is None else self.scan.where(condition)
+        if self.scan is None:
+            return self._fetched(self.listing.where(condition))
+        empty = self.passed_over.where("size_bytes = 0").withColumn("content", F.lit(b"")).coalesce(1)
+        files = self.scan.where(condition).unionByName(empty)
+        if not (awkward := self.passed_over.where(condition).where("size_bytes > 0")).isEmpty():
+            files = files.unionByName(_with_content(awkward, self.folder))
+        # Spark gives a task few files however small they are, and each such task would write a file of its own.
+        mostly_small = self.workload.total_bytes < (self.workload.files - self.workload.cores) * SMALL_FILE_BYTES
+        return files.repartition(self.workload.tasks, "file_name") if mostly_small else files
 
     def _fetched(self, rows: DataFrame, piece_bytes: int | None = None) -> DataFrame:
-        return _with_content(self.over_tasks(rows, *rows.columns), self.folder, piece_bytes)
+        return _with_content(rows.repartition(self.workload.tasks), self.folder, piece_bytes)
 
 
 def _lines_of_content() -> Column:
@@ -143,7 +166,7 @@ def _with_content(rows: DataFrame, folder: str, piece_bytes: int | None = None)
 
 
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffixes: Sequence[str]) -> DataFrame:
-    """A batch or stream of the files directly in a qualified ``folder``, as far as Spark's file source shows them."""
+    """A batch or stream of the files directly in a qualified ``folder``, but for empty and awkwardly named ones."""
     files = (
         reader.format("binaryFile")
         .schema(BINARY_FILES)
@@ -165,35 +188,29 @@ def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffixe
     )
 
 
-def _passed_over(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> FileSet:
-    """The files that :func:`scan_folder` does not show, empty or awkwardly named, sized for the whole folder."""
-    folder = qualified(spark, folder)
+def _entries(folder: str, suffixes: Sequence[str]) -> list[fs.FileInfo]:
     filesystem, path = arrow_path(folder)
     entries = filesystem.get_file_info(fs.FileSelector(path))
-    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(tuple(suffixes))]
-    unseen = [
-        dict(zip(LISTING.names, (file.base_name, file.size, file.mtime)))
-        for file in files
-        if not file.size or re.search(AWKWARD_NAME, file.base_name)
-    ]
-    sizes = FolderSizes(len(files), sum(file.size for file in files), max((file.size for file in files), default=0))
-    return FileSet(folder, spark.createDataFrame(pa.Table.from_pylist(unseen, LISTING)), sizes)
+    return [entry for entry in entries if entry.is_file and entry.base_name.endswith(tuple(suffixes))]
+
+
+def _passed_over(spark: SparkSession, entries: Sequence[fs.FileInfo]) -> DataFrame:
+    """A listing of the few files that :func:`scan_folder` does not show."""
+    unseen = (file for file in entries if not file.size or re.search(AWKWARD_NAME, file.base_name))
+    rows = [dict(zip(LISTING.names, (file.base_name, file.size, file.mtime))) for file in unseen]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, LISTING))
 
 
 def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",)) -> FileSet:
     """All files directly in ``folder`` whose name ends in one of ``suffixes``, empty ones included."""
-    others = _passed_over(spark, folder, suffixes)
-    shown = scan_folder(spark.read, others.folder, suffixes)
-    empty = others.listing.where("size_bytes = 0").withColumn("content", F.lit(b""))
-    awkward = others.narrowed_to(others.listing.where("size_bytes > 0"))
-    scan = union_all([shown, empty] if awkward.listing.isEmpty() else [shown, empty, awkward.contents()])
-    if others.sizes.total < (others.sizes.count - spark.sparkContext.defaultParallelism) * SMALL_FILE_BYTES:
-        # Spark gives a task few files however small they are, and each such task would write a file of its own.
-        scan = others.over_tasks(scan, "file_name")
-    return replace(others, listing=shown.drop("content").unionByName(others.listing), scan=scan)
+    folder = qualified(spark, folder)
+    entries = _entries(folder, suffixes)
+    sizes = [entry.size for entry in entries]
+    workload = Workload(spark.sparkContext.defaultParallelism, len(sizes), sum(sizes), max(sizes, default=0))
+    scan, passed_over = scan_folder(spark.read, folder, suffixes), _passed_over(spark, entries)
+    return FileSet(folder, scan.drop("content").unionByName(passed_over), workload, scan, passed_over)
 
 
-def arrived_files(listing: DataFrame, folder: str, suffixes: Sequence[str]) -> FileSet:
-    """The files of one batch of a :func:`scan_folder` stream, and all those that such a stream never shows."""
-    others = _passed_over(listing.sparkSession, folder, suffixes)
-    return others.narrowed_to(listing.unionByName(others.listing))
+def with_passed_over(listing: DataFrame, folder: str, suffixes: Sequence[str]) -> DataFrame:
+    """One batch of a :func:`scan_folder` stream, and all files of the folder that such a stream never shows."""
+    return listing.unionByName(_passed_over(listing.sparkSession, _entries(folder, suffixes)))

@@ -31,9 +31,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and authority that Spark would assume for it."""
+    """An existing ``path`` with the scheme and authority of the file system that really holds it."""
     filesystem, location = hadoop_path(spark, path)
-    return filesystem.makeQualified(location).toString()
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    return filesystem.resolvePath(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,6 +56,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def write_marked(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet with the marker by which :func:`numbered_folders` knows it is whole, whatever the settings."""
+    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
 def numbered_folders(spark: SparkSession, parent: str, label: str, complete: bool = True) -> list[int]:
     """The numbers of the folders ``<parent>/<label>=<number>``, ascending; by default only those written in full."""
     filesystem, pattern = hadoop_path(spark, f"{parent}/{label}=*" + ("/_SUCCESS" if complete else ""))

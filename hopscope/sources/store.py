@@ -20,7 +20,7 @@ from hopscope.plans.crowding import broadcast_if_small
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import conformed, empty_table
 from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
-from hopscope.sources.storage import exists, numbered_folders
+from hopscope.sources.storage import exists, numbered_folders, write_marked
 
 LOADED = "loaded"
 LOAD_TABLES = {
@@ -43,10 +43,13 @@ class Store:
         """One of ``packets``, ``switches``, ``ports``, ``links`` and ``end_hosts``."""
         if name == "packets":
             return self.packets().drop("line_number")
-        path = f"{self.root}/{name}.parquet"
-        if not exists(self.spark, path):
+        if not self.has_table(name):
             return empty_table(self.spark, NETWORK_TABLES[name])
-        return self.spark.read.schema(NETWORK_TABLES[name]).parquet(path)
+        return self.spark.read.schema(NETWORK_TABLES[name]).parquet(f"{self.root}/{name}.parquet")
+
+    def has_table(self, name: str) -> bool:
+        """Whether a network table has been written."""
+        return exists(self.spark, f"{self.root}/{name}.parquet")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a network table, creating it if need be. Columns that ``rows`` lacks stay null."""
@@ -101,7 +104,7 @@ class Store:
 
         def write(name: str, rows: DataFrame | None) -> None:
             rows = empty_table(self.spark, LOAD_TABLES[name]) if rows is None else conformed(rows, LOAD_TABLES[name])
-            rows.write.parquet(f"{self.root}/{name}/load={load}")
+            write_marked(rows, f"{self.root}/{name}/load={load}")
 
         if packets is not None and "id" not in packets.columns:
             packets = packets.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
@@ -115,7 +118,7 @@ class Store:
         Ids stay as they are. This store is not touched, and can be deleted once its readers have moved.
         """
         if exists(self.spark, root):
-            raise FileExistsError(root)
+            raise FileExistsError(f"{root} exists already")
         copy = Store(self.spark, root)
         for name in NETWORK_TABLES:
             copy.append(name, self.table(name))

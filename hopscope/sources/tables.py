@@ -22,28 +22,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _read_raw_input(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
+def _read_raw_input(spark: SparkSession, data_dir: str, name: str, columns: list[str], *keys: str) -> DataFrame:
     """Spread a table too small for Spark to split. Raw input compresses so well that size says little of the work."""
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    rows, cores = read_table(spark, data_dir, name).selectExpr(*columns), spark.sparkContext.defaultParallelism
     is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * BYTES_PER_CORE
     return rows.repartition(cores, *keys) if is_small else rows
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``capture_files`` as ``file_name``, ``size_bytes`` and ``content``."""
-    files = _read_raw_input(spark, data_dir, "capture_files", "capture_file")
-    return files.selectExpr("capture_file AS file_name", "bigint(length(content)) AS size_bytes", "content")
+    columns = ["capture_file AS file_name", "bigint(length(content)) AS size_bytes", "content"]
+    return _read_raw_input(spark, data_dir, "capture_files", columns, "file_name")
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``dump_lines`` in the shape of a folder's lines: ``file_name``, ``line_number`` and ``line``."""
-    lines = _read_raw_input(spark, data_dir, "dump_lines", "dump_file", "line_number")
-    return lines.selectExpr("dump_file AS file_name", "line_number", "line")
+    columns = ["dump_file AS file_name", "line_number", "line"]
+    return _read_raw_input(spark, data_dir, "dump_lines", columns, "file_name", "line_number")
 
 
 def archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``topology_files``, ready to be parsed."""
-    return _read_raw_input(spark, data_dir, "topology_files", "topology_file")
+    return _read_raw_input(spark, data_dir, "topology_files", ["*"], "topology_file")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopscope.plans.shaping import where_computed
 from hopscope.sources.folders import list_files
-from hopscope.sources.storage import hadoop_path
+from hopscope.sources.storage import hadoop_path, qualified
 
 SWITCH_PREFIX, HOST_PREFIX = "s", "h"
 HOST_NAME = r"\Ah[0-9]{1,9}\z"
@@ -30,7 +30,7 @@ NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")({_STRING_REST}
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``topology_file``, ``saved_at`` and ``content`` of the document at ``path``, or of all files in that folder."""
-    filesystem, location = hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, qualified(spark, path))
     if filesystem.getFileStatus(location).isDirectory():
         files = list_files(spark, path).contents()
     else:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hopscope.plans.shaping import conformed, empty_table
 from hopscope.schemas import BOOLEAN, LONG, schema_of
-from hopscope.sources.storage import numbered_folders
+from hopscope.sources.storage import numbered_folders, write_marked
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        self._stamped(rows, batch_id).write.parquet(f"{self.path}/snapshot={batch_id}", mode="overwrite")
+        write_marked(self._stamped(rows, batch_id), f"{self.path}/snapshot={batch_id}", mode="overwrite")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update ``rows``, one per key. A row with ``removed`` set deletes its key instead."""
@@ -47,7 +47,7 @@ class UpsertTable:
         elif len(changes) >= self.max_changes:
             self.replace(self._newest(stamped.unionByName(self._stamped(self.read(batch_id), -1))), batch_id)
         else:
-            stamped.write.parquet(f"{self.path}/changes={batch_id}", mode="overwrite")
+            write_marked(stamped, f"{self.path}/changes={batch_id}", mode="overwrite")
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the changes made since."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
 from hopscope.ingest.loading import screen_files, store_screened
-from hopscope.sources.folders import arrived_files, scan_folder
+from hopscope.sources.folders import FileSet, scan_folder, with_passed_over
 from hopscope.sources.storage import qualified
 from hopscope.sources.store import Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
@@ -40,11 +40,14 @@ def watch_folder(
 
     A bad file is logged with its reason and does not stop the stream.
     """
+    folder, suffixes = qualified(store.spark, folder), SUFFIXES[kind]
     reader = _listing_session(store.spark).readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_LATE)
-    arrivals = scan_folder(reader, qualified(store.spark, folder), SUFFIXES[kind]).drop("content")
+    arrivals = scan_folder(reader, folder, suffixes).drop("content")
 
-    def load(listing: DataFrame, _batch_id: int) -> None:
-        files = arrived_files(listing, folder, SUFFIXES[kind]).without(store.ingest_log())
-        store_screened(store, screen_files(store, **{kind: files}), skip_unchanged=False)
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        untried = with_passed_over(batch, folder, suffixes).join(store.ingest_log(), "file_name", "left_anti")
+        files = FileSet.chosen(folder, untried)
+        if files.workload.files:
+            store_screened(store, screen_files(store, **{kind: files}), skip_unchanged=False)
 
     return start_stream(arrivals, load, checkpoint, interval)

@@ -40,6 +40,7 @@ LINKS = [
     (13, 9, 10, "switch-switch", 3),
 ]
 
+# Two hosts joined by two paths of unequal capacity.
 DIAMOND = {
     "switches": {"s1": {}, "s2": {}, "s3": {}, "s4": {}},
     "links": [

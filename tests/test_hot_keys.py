@@ -27,8 +27,8 @@ def in_order():
 def events(spark):
     rng = random.Random(3)
     rows = [
-        (number, rng.choice([0, 0, 0, 1, number]), rng.randint(-300, 300), rng.choice([None, -1, 5]), rng.random() < 0.2)
-        for number in range(600)
+        (n, rng.choice([0, 0, 0, 1, n]), rng.randint(-300, 300), rng.choice([None, -1, 5]), rng.random() < 0.2)
+        for n in range(600)
     ]
     return spark.createDataFrame(rows, "id long, key long, us long, value long, is_event boolean")
 

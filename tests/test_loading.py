@@ -112,7 +112,8 @@ def test_whole_load_takes_a_capture_only_through_its_dump(spark, site, tmp_path)
     assert sum(port["packets_in"] + port["packets_out"] for port in ports) == len(plain_ingest.packets_of(outcomes))
 
     packets = rows_of(store.packets())
-    loading.load_network(store, topology, site.capture_dir, site.dump_dir)
+    converted_since = write_files(tmp_path / "dumps", {**site.dumps, "s1-eth1_out.pcap.txt": GOOD_LINE})
+    loading.load_network(store, topology, site.capture_dir, converted_since)
     assert_same_rows(store.packets(), packets)
     assert_same_rows(receipts.port_receipt(store), ports)
 
