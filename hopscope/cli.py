@@ -170,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (dumps, captures):
         loader.add_argument("--replace", action="store_true", help="read files again that the store already holds")
     dumps.add_argument("--full-flags", action="store_true", help="keep whole TCP flag groups")
-    captures.add_argument("--global-clock", action="store_true", help="count time from the earliest frame loaded")
+    captures.add_argument("--global-clock", action="store_true", help="count time from the folder's earliest frame")
     command(_reprocess, "store", "captures", "dumps")
     command(_status, "store")
     command(_rejects, "store")
@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge_topology, "store", "topology")
 
     watching, keeping = command(_watch, "store", "folder"), command(_live, "tables", "folder", "output")
-    watching.add_argument("kind", choices=watch.SUFFIXES)
+    watching.add_argument("kind", choices=watch.KINDS)
     keeping.add_argument("name", choices=LIVE_REPORTS)
     for stream in (watching, keeping):
         stream.add_argument("--interval", help="such as '1 minute'; without it, stop when all input is worked off")

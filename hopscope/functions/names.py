@@ -16,15 +16,18 @@ def has_suffix(name: str, suffixes: Sequence[str]) -> Column:
     return reduce(or_, (F.col(name).endswith(suffix) for suffix in suffixes))
 
 
-def capture_point(name: str) -> dict[str, Column]:
-    """``switch_name``, ``port_number`` and ``capture_direction`` from column ``name``, all null if it is malformed.
-
-    ``_in`` anywhere in the name means inbound, so ``s1-eth2_out_initial.pcap`` is.
-    """
-    interface = F.replace(F.regexp_extract(name, "-([^_]*)", 1), F.lit("eth"))
-    well_formed = interface.rlike(r"\A[0-9]{1,9}\z")
-    return {
-        "switch_name": F.when(well_formed, F.substring_index(name, "-", 1)),
-        "port_number": F.when(well_formed, interface.try_cast("int")),
-        "capture_direction": F.when(well_formed, F.when(F.col(name).contains("_in"), "in").otherwise("out")),
-    }
+def named_port(name: str) -> Column:
+    """The port number in column ``name``: up to nine digits between its first ``-`` and the next ``_``, else null."""
+    after_switch = F.substr(name, F.instr(name, "-") + 1)
+    interface = F.replace(F.substring_index(after_switch, "_", 1), F.lit("eth"))
+    return F.when(F.col(name).contains("-"), F.regexp_extract(interface, r"\A[0-9]{1,9}\z", 0).try_cast("int"))
+
+
+def named_switch(name: str) -> Column:
+    """The switch in column ``name``: everything before its first ``-``."""
+    return F.substring_index(name, "-", 1)
+
+
+def named_direction(name: str) -> Column:
+    """``in`` if column ``name`` holds ``_in`` anywhere, as even ``s1-eth2_out_initial.pcap`` does, else ``out``."""
+    return F.when(F.col(name).contains("_in"), "in").otherwise("out")

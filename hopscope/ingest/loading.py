@@ -1,16 +1,21 @@
 """Load captures and dumps into a store. Every job can be repeated, or rerun after a stop, without duplicates."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
 from hopscope.ingest.conversion import dump_name, dumped_captures
 from hopscope.ingest.network import merge_topology
-from hopscope.ingest.screening import packets_of, rejects_of, screen_captures, screen_dumps, statuses_of
+from hopscope.ingest.screening import rejects_of, screen_captures, screen_dumps, statuses_of
 from hopscope.operators.topology import latest_document
-from hopscope.plans.crowding import broadcast_if_small
-from hopscope.plans.lineage import cached, checkpointed_with_count
-from hopscope.plans.shaping import union_all
+from hopscope.plans.crowding import lookup_join
+from hopscope.plans.lineage import checkpointed_with_count
+from hopscope.plans.shaping import empty_table, union_all
+from hopscope.schemas import PACKETS
+from hopscope.sources.captures import earliest_frame
 from hopscope.sources.folders import FileSet, list_files
 from hopscope.sources.store import LOADED, Store
 from hopscope.sources.topology import read_documents, valid_documents
@@ -20,60 +25,90 @@ class InvalidTopology(ValueError):
     """No valid topology document was given, so nothing was written."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Some ``files`` of one kind, and the function that reads and screens any choice of them."""
+
+    files: FileSet
+    screen: Callable[[FileSet], DataFrame]
+
+
+def dump_delivery(store: Store, dumps: FileSet, full_flags: bool = False) -> Delivery:
+    """Text dumps, to be screened against the store's ports."""
+    network = store.table("ports"), store.table("switches")
+    return Delivery(dumps, lambda files: screen_dumps(files.lines(), *network, full_flags))
+
+
+def capture_delivery(store: Store, captures: FileSet, origin_ns: int | None = None) -> Delivery:
+    """Binary captures, to be screened against the store's ports."""
+    network = store.table("ports"), store.table("switches")
+    return Delivery(captures, lambda files: screen_captures(files.locations(), *network, origin_ns))
+
+
 def _attempted_now(attempts: DataFrame) -> DataFrame:
     return attempts.withColumn("attempted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
 
 
-def store_screened(store: Store, screened: DataFrame, skip_unchanged: bool = True) -> None:
-    """Commit screened input as one load, in place of any earlier rows of its files.
+def _store_screened(store: Store, screened: DataFrame) -> None:
+    load = store.stage(screened.withColumnRenamed("file_name", "capture_file"))
+    written = load.rows.withColumnRenamed("capture_file", "file_name")
+    store.commit(load, _attempted_now(statuses_of(written)), rejects_of(written.where(~F.col("is_packet"))))
+
+
+def store_deliveries(store: Store, deliveries: Sequence[Delivery]) -> None:
+    """Store all files of ``deliveries`` as one load, each in place of any earlier rows. No files make no load."""
+    screened = [delivery.screen(delivery.files) for delivery in deliveries if delivery.files.workload.files]
+    if screened:
+        _store_screened(store, union_all(screened))
+
+
+def _unchanged_files(store: Store, screened: DataFrame) -> DataFrame:
+    """The ``file_name`` of each screened file that comes out exactly as at its last attempt."""
+    same = ["file_name", "status", "checksum"]
+    return statuses_of(screened).join(store.statuses(), same, "left_semi").select("file_name")
 
-    With ``skip_unchanged``, a file that comes out exactly as at its last attempt is neither written nor logged
-    again, so its rows keep their ids and a repeated delivery leaves the store as it is.
-    """
-    with cached(screened):
-        attempts, changed = statuses_of(screened), screened
-        if skip_unchanged and store.loads():
-            same = ["file_name", "status", "checksum"]
-            attempts, count = checkpointed_with_count(attempts.join(store.statuses(), same, "left_anti"))
-            if not count:
-                return
-            changed = screened.join(broadcast_if_small(attempts.select("file_name"), count), "file_name", "left_semi")
-        store.commit(_attempted_now(attempts), packets_of(changed), rejects_of(changed))
-
-
-def screen_files(
-    store: Store,
-    dumps: FileSet | None = None,
-    captures: FileSet | None = None,
-    full_flags: bool = False,
-    global_clock: bool = False,
-) -> DataFrame:
-    """Read dumps, captures or both, and screen them against the store's ports."""
-    network = store.table("ports"), store.table("switches")
-    parts = []
-    if dumps is not None:
-        parts.append(screen_dumps(dumps.lines(), *network, full_flags))
-    if captures is not None:
-        parts.append(screen_captures(captures.locations(), *network, global_clock))
-    return union_all(parts)
 
+def _news(store: Store, delivery: Delivery, replace: bool = False) -> Delivery:
+    """The part of a delivery that would change the store. Stored files are only looked at with ``replace``.
 
-def _not_stored(store: Store, files: FileSet) -> FileSet:
-    return files.without(store.stored_files()) if store.loads() else files
+    An unchanged file is neither written nor logged again, so its rows keep their ids.
+    """
+    if not store.loads():
+        return delivery
+    files = delivery.files if replace else delivery.files.without(store.stored_files())
+    tried = files.only(store.ingest_log())
+    if tried.workload.files:
+        files = files.without(_unchanged_files(store, delivery.screen(tried)))
+    return Delivery(files, delivery.screen)
 
 
 def load_dumps(store: Store, dump_dir: str, replace: bool = False, full_flags: bool = False) -> None:
     """Load a folder's text dumps. Files that the store already holds are not even read, unless ``replace`` is set."""
     dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX])
-    chosen = dumps if replace else _not_stored(store, dumps)
-    store_screened(store, screen_files(store, dumps=chosen, full_flags=full_flags))
+    store_deliveries(store, [_news(store, dump_delivery(store, dumps, full_flags), replace)])
 
 
 def load_captures(store: Store, capture_dir: str, replace: bool = False, global_clock: bool = False) -> None:
-    """Decode a folder's binary captures straight into the store; ``replace`` is as for :func:`load_dumps`."""
+    """Decode a folder's binary captures straight into the store; ``replace`` is as for :func:`load_dumps`.
+
+    With ``global_clock``, times count from the earliest frame in the folder. Stored captures are searched for it
+    too, so that later loads stay on the same clock.
+    """
     captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES)
-    chosen = captures if replace else _not_stored(store, captures)
-    store_screened(store, screen_files(store, captures=chosen, global_clock=global_clock))
+    origin_ns = earliest_frame(captures.locations()).first()[0] if global_clock else None
+    store_deliveries(store, [_news(store, capture_delivery(store, captures, origin_ns), replace)])
+
+
+def load_dump_lines(store: Store, lines: DataFrame, ports: DataFrame, switches: DataFrame) -> None:
+    """Load dumps from a table of ``file_name``, ``line_number`` and ``line``. A changed dump replaces its rows."""
+    lines = lines.where(F.col("file_name").endswith(DUMP_SUFFIX))
+    tried, count = checkpointed_with_count(store.statuses().where("checksum IS NOT NULL").select("file_name"))
+    if count:
+        again = lookup_join(lines, tried, "file_name", count, spread_by="line_number", how="left_semi")
+        unchanged, count = checkpointed_with_count(_unchanged_files(store, screen_dumps(again, ports, switches)))
+        lines = lookup_join(lines, unchanged, "file_name", count, spread_by="line_number", how="left_anti")
+    if not (count and lines.isEmpty()):
+        _store_screened(store, screen_dumps(lines, ports, switches))
 
 
 def load_network(store: Store, topology: str, capture_dir: str, dump_dir: str) -> None:
@@ -89,9 +124,9 @@ def load_network(store: Store, topology: str, capture_dir: str, dump_dir: str) -
     captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).without(dumped_captures(dumps.listing))
     merge_topology(store, document)
     if store.loads():
-        stored = store.stored_files().select("file_name")
-        dumps, captures = dumps.without(stored.union(stored.select(dump_name("file_name")))), captures.without(stored)
-    store_screened(store, screen_files(store, dumps, captures))
+        dumps = dumps.without(store.stored_files().select(dump_name("file_name").alias("file_name")))
+    deliveries = dump_delivery(store, dumps), capture_delivery(store, captures)
+    store_deliveries(store, [_news(store, delivery) for delivery in deliveries])
 
 
 def reprocess_failed(store: Store, capture_dir: str, dump_dir: str) -> DataFrame:
@@ -103,9 +138,10 @@ def reprocess_failed(store: Store, capture_dir: str, dump_dir: str) -> DataFrame
     unfinished = unfinished.select("file_name", F.col("status").alias("previous_status"))
     dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX]).only(unfinished)
     captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).only(unfinished)
-    store_screened(store, screen_files(store, dumps, captures), skip_unchanged=False)
+    last_load = max(store.loads(), default=0)
+    store_deliveries(store, [dump_delivery(store, dumps), capture_delivery(store, captures)])
 
-    retried = store.ingest_log().where(F.col("load") == store.loads()[-1]).select("file_name", "status")
+    retried = store.ingest_log().where(F.col("load") > last_load).select("file_name", "status")
     stored = store.packets().groupBy(F.col("capture_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
     return unfinished.join(retried, "file_name").join(stored, "file_name", "left").fillna(0)
 
@@ -115,9 +151,10 @@ def import_packets(store: Store, packets: DataFrame) -> None:
     if store.loads():
         raise ValueError("packets can only be imported into an empty store, where their ids cannot clash")
     files = packets.groupBy(F.col("capture_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
-    store.commit(_attempted_now(files.withColumn("status", F.lit(LOADED))), packets)
+    store.commit(store.stage(packets), _attempted_now(files.withColumn("status", F.lit(LOADED))))
 
 
 def import_log(store: Store, ingest_log: DataFrame) -> None:
     """Take over the attempts of an earlier loader, so that :func:`reprocess_failed` can finish its work."""
-    store.commit(ingest_log.select("file_name", "attempted_at", "status", "detail"))
+    load = store.stage(empty_table(store.spark, PACKETS))
+    store.commit(load, ingest_log.select("file_name", "attempted_at", "status", "detail"))

@@ -7,27 +7,29 @@ which the packets, the rejects and the file statuses of a load are all derived a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, capture_point, has_suffix
+from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, has_suffix, named_direction, named_port, named_switch
 from hopscope.functions.packets import is_inbound, is_outbound
 from hopscope.operators.connections import decode_captures
 from hopscope.operators.summaries import parse_lines
 from hopscope.plans.shaping import where_computed
 from hopscope.schemas import PACKETS
-from hopscope.sources.captures import with_global_clock
+from hopscope.sources.captures import seconds_since
 from hopscope.sources.store import LOADED
 
 PACKET_VALUES = [name for name in PACKETS.names if name not in ("id", "capture_file")]
-SCREENED = ["file_name", "file_reason", "was_read", "is_packet", "fingerprint", "line_number", "line", "reason"]
+SCREENED = ["file_name", "file_reason", "was_read", "is_packet", "line_number", "line", "reason"]
 
 
 def with_capturing_port(rows: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
     """Add the capture point that ``file_name`` names, its port id, and a ``file_reason`` if there is no such port."""
     switch_ids = switches.groupBy(F.col("name").alias("switch_name")).agg(F.min("id").alias("switch_id"))
     port_ids = ports.groupBy("switch_id", "port_number").agg(F.min("id").alias("port_id"))
-    port_id = F.col("port_id")
-    file_reason = F.when(F.col("port_number").isNull(), "bad_file_name").when(port_id.isNull(), "unknown_port")
+    port_id, well_named = F.col("port_id"), F.col("port_number").isNotNull()
+    named = {"switch_name": named_switch("file_name"), "capture_direction": named_direction("file_name")}
+    file_reason = F.when(~well_named, "bad_file_name").when(port_id.isNull(), "unknown_port")
     return (
-        rows.withColumns(capture_point("file_name"))
+        rows.withColumn("port_number", named_port("file_name"))
+        .withColumns({column: F.when(well_named, value) for column, value in named.items()})
         .join(switch_ids, "switch_name", "left")
         .join(port_ids, ["switch_id", "port_number"], "left")
         .withColumns(
@@ -62,26 +64,24 @@ def screen_dumps(lines: DataFrame, ports: DataFrame, switches: DataFrame, full_f
     outcome = {
         "was_read": was_read,
         "is_packet": was_read & F.col("file_reason").isNull() & reason.isNull(),
-        "fingerprint": F.xxhash64("line_number", "line", "port_id", F.lit(full_flags)),
         "line": F.when(reason.isNotNull(), F.col("line")),
     }
     return parse_lines(dumps, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
 
 
-def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, global_clock: bool = False) -> DataFrame:
+def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, origin_ns: int | None = None) -> DataFrame:
     """Screen the frames of captures. A damaged file is rejected whole; frames that are not Ethernet are passed over.
 
-    Times count from each file's first frame, or with ``global_clock`` from the earliest frame of all ``files``.
+    Times count from each file's first frame, unless ``origin_ns`` (since 1970) gives one start for all files.
     """
     decoded = decode_captures(files).withColumnRenamed("capture_file", "file_name")
-    if global_clock:
-        decoded = with_global_clock(decoded, files).withColumn("timestamp_seconds", F.col("global_seconds"))
+    if origin_ns is not None:
+        decoded = decoded.withColumn("timestamp_seconds", seconds_since(F.lit(origin_ns)))
     file_reason = F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))
     outcome = {
         "file_reason": file_reason,
         "was_read": F.col("packet_number").isNotNull(),
         "is_packet": file_reason.isNull() & F.col("protocol").isNotNull(),
-        "fingerprint": F.xxhash64(*PACKET_VALUES),
         "line_number": F.lit(None).cast("long"),
         "line": F.lit(None).cast("string"),
         "reason": F.lit(None).cast("string"),
@@ -89,12 +89,6 @@ def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, glo
     return with_capturing_port(decoded, ports, switches).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
 
 
-def packets_of(screened: DataFrame) -> DataFrame:
-    """The packet rows to store, still without ids."""
-    accepted = where_computed(screened, F.col("is_packet"))
-    return accepted.select(*PACKET_VALUES, F.col("file_name").alias("capture_file"), "line_number")
-
-
 def rejects_of(screened: DataFrame) -> DataFrame:
     """One row per rejected line, and one with line number 0 per rejected file, each with its ``reason``."""
 
@@ -114,12 +108,15 @@ def statuses_of(screened: DataFrame) -> DataFrame:
     """Each file's lines read, rows loaded and ``status``: ``skipped`` for an unknown port, ``failed`` or ``loaded``."""
     detail = F.col("detail")
     status = F.when(detail.isNull(), LOADED).when(detail == "unknown_port", "skipped").otherwise("failed")
+    # A hash passes over nulls, so it is also told where they are.
+    contents = [*PACKET_VALUES, "line_number", "line"]
+    fingerprint = F.expr("xxhash64({})".format(", ".join(f"{name}, isnull({name})" for name in contents)))
     return (
         screened.groupBy("file_name", F.col("file_reason").alias("detail"))
         .agg(
             F.count_if("was_read").alias("lines_read"),
             F.count_if("is_packet").alias("rows_loaded"),
-            F.bit_xor("fingerprint").alias("checksum"),
+            F.bit_xor(fingerprint).alias("checksum"),
         )
         .withColumn("status", status)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hopscope.ingest.loading import load_dumps
-from hopscope.operators.reports import DEFAULT_SOURCE, export_reports, report_digest, run_reports
+from hopscope.operators.reports import DEFAULT_SOURCE, current_export, export_reports, report_digest, run_reports
 from hopscope.sources.store import Store
 
 
@@ -12,5 +12,5 @@ def dumps_to_reports(store: Store, dump_dir: str, output: str, src_ip: str = DEF
     load_dumps(store, dump_dir)
     reports = run_reports(store.table, src_ip=src_ip)
     export_reports(store.spark, reports, output)
-    exported = {name: store.spark.read.json(f"{output}/{name}", rows.schema) for name, rows in reports.items()}
-    return report_digest(exported)
+    folders = {name: current_export(store.spark, output, name) for name in reports}
+    return report_digest({name: store.spark.read.json(folders[name], rows.schema) for name, rows in reports.items()})

@@ -18,6 +18,7 @@ from hopscope.operators.traffic import average_payload, packets_per_port
 from hopscope.plans.shaping import run_together, union_all
 from hopscope.schemas import NETWORK_TABLES
 from hopscope.sources.folders import list_files
+from hopscope.sources.storage import marked_writer, next_number, whole_folders
 
 TableSource = Callable[[str], DataFrame]
 
@@ -41,17 +42,32 @@ def run_reports(
     return {name: reports[name]() for name in names}
 
 
-def write_json(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write any result as one JSON object per line, in its order, with nulls kept and decimals as plain numbers."""
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write any result to a new folder as one JSON object per line, in order, with nulls kept and plain numbers."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     plain = rows.withColumns({name: rows[f"`{name}`"].cast("double") for name in decimals})
-    plain.write.json(path, mode=mode, ignoreNullFields=False, compression="none")
+    marked_writer(plain).json(path, ignoreNullFields=False, compression="none")
 
 
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output: str) -> None:
-    """Write each report to ``<output>/<name>``, in place of its earlier export."""
-    writes = (partial(write_json, rows, f"{output}/{name}", "overwrite") for name, rows in reports.items())
-    run_together(spark, *writes)
+    """Write each report to ``<output>/<name>/export=<n>``, which replaces its earlier export once it is whole.
+
+    Overwriting in place would leave the dashboard without a report while the job runs, and for good if it stops.
+    """
+
+    def export(name: str) -> None:
+        folder = f"{output}/{name}"
+        write_json(reports[name], f"{folder}/export={next_number(spark, folder, 'export')}")
+
+    run_together(spark, *(partial(export, name) for name in reports))
+
+
+def current_export(spark: SparkSession, output: str, name: str) -> str:
+    """The folder that holds a report's records: the highest-numbered one that was written in full."""
+    exports = whole_folders(spark, f"{output}/{name}", "export")
+    if not exports:
+        raise FileNotFoundError(f"no export of {name} in {output}")
+    return exports[max(exports)]
 
 
 def _exported_records(spark: SparkSession, name: str, schema: StructType, output: str) -> DataFrame:
@@ -63,7 +79,7 @@ def _exported_records(spark: SparkSession, name: str, schema: StructType, output
             (value if is_number else F.lit(None)).cast("double").alias("number_value"),
         )
 
-    lines = list_files(spark, f"{output}/{name}", [".json"]).lines().where(F.col("line").isNotNull())
+    lines = list_files(spark, current_export(spark, output, name), [".json"]).lines().where(F.col("line").isNotNull())
     return lines.withColumn("record", F.from_json("line", schema)).select(
         F.lit(name).alias("report"), "file_name", "line_number", F.array(*map(described, schema)).alias("fields")
     )

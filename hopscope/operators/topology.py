@@ -3,7 +3,7 @@
 All functions take the result of :func:`hopscope.sources.topology.valid_documents`, and keep ``saved_at``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopscope.functions.arithmetic import round_half_away
@@ -15,6 +15,19 @@ PORT_DESCRIPTION = "auto"
 HOST_MAC_FORMAT = "00:00:00:00:00:%02x"
 
 
+def _entries(documents: DataFrame, values: Column | str, number: str, name: str, *kept: str) -> DataFrame:
+    """One row per element of the array ``values``, as column ``name``, with its ``number`` from 1.
+
+    From a plain explode Spark infers a filter on the array's size and pastes the whole parse into it, which would
+    parse every document twice. From an outer one it infers nothing.
+    """
+    return (
+        documents.select(*DOCUMENT, *kept, F.posexplode_outer(values).alias(number, name))
+        .where(F.col(number).isNotNull())
+        .withColumn(number, F.col(number).cast("long") + 1)
+    )
+
+
 def latest_document(documents: DataFrame) -> DataFrame:
     """The document saved last; of several, the one with the greatest name."""
     return documents.orderBy(F.desc("saved_at"), F.desc("topology_file")).limit(1)
@@ -22,20 +35,14 @@ def latest_document(documents: DataFrame) -> DataFrame:
 
 def topology_edges(documents: DataFrame) -> DataFrame:
     """Every entry of the link list as it was written, whatever kinds of node it joins."""
-    return documents.select(*DOCUMENT, F.posexplode("links").alias("index", "link")).select(
-        *DOCUMENT,
-        (F.col("index") + 1).cast("long").alias("link_index"),
-        "link.node1",
-        "link.node2",
-        F.col("link.bw").cast("double").alias("bw"),
+    return _entries(documents, "links", "link_index", "link").select(
+        *DOCUMENT, "link_index", "link.node1", "link.node2", F.col("link.bw").cast("double").alias("bw")
     )
 
 
 def topology_switches(documents: DataFrame) -> DataFrame:
     """The declared switches, linked or not, numbered in document order."""
-    return documents.select(*DOCUMENT, F.posexplode("switch_names").alias("index", "name")).select(
-        *DOCUMENT, (F.col("index") + 1).cast("long").alias("switch_id"), "name"
-    )
+    return _entries(documents, "switch_names", "switch_id", "name")
 
 
 def topology_ports(documents: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def topology_ports(documents: DataFrame) -> DataFrame:
     in_document = Window.partitionBy("topology_file").orderBy("end")
     on_switch = Window.partitionBy("topology_file", "switch_name").orderBy("port_id")
     return (
-        documents.select(*DOCUMENT, "switch_names", F.posexplode("nodes").alias("end", "switch_name"))
+        _entries(documents, "nodes", "end", "switch_name", "switch_names")
         .where(F.col("switch_name").startswith(SWITCH_PREFIX))
         .withColumn("switch_id", F.array_position("switch_names", F.col("switch_name")))
         .withColumn("port_id", F.row_number().over(in_document).cast("long"))
@@ -83,9 +90,5 @@ def topology_links(documents: DataFrame) -> DataFrame:
 def topology_hosts(documents: DataFrame) -> DataFrame:
     """The hosts that some link names, with a MAC address made from their number."""
     hosts = F.array_distinct(F.filter("nodes", lambda node: node.startswith(HOST_PREFIX)))
-    return documents.select(*DOCUMENT, F.posexplode(hosts).alias("index", "name")).select(
-        *DOCUMENT,
-        "name",
-        (F.col("index") + 1).cast("long").alias("host_id"),
-        F.format_string(HOST_MAC_FORMAT, F.substr("name", F.lit(2)).cast("int")).alias("mac_address"),
-    )
+    mac_address = F.format_string(HOST_MAC_FORMAT, F.substr("name", F.lit(2)).cast("int")).alias("mac_address")
+    return _entries(documents, hosts, "host_id", "name").select(*DOCUMENT, "name", "host_id", mac_address)

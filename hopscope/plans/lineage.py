@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +37,3 @@ def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them."""
     saved = checkpointed(rows)
     return saved, saved.count()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than the default cache holds, so a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, the compiler looks every name up remotely, and no stream reuses a class.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes the wide decoding plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

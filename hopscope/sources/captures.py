@@ -12,7 +12,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,6 +90,16 @@ def capture_listing(files: DataFrame) -> DataFrame:
     return _map_captures(files, described, LISTING)
 
 
+def earliest_frame(files: DataFrame) -> DataFrame:
+    """A single value: the least ``epoch_ns`` in all captures, null if they have no frames."""
+    return capture_listing(files).agg(F.min("first_ns"))
+
+
+def seconds_since(origin_ns: Column) -> Column:
+    """A frame's time after ``origin_ns``. The difference is taken in whole nanoseconds, and so is exact."""
+    return F.try_subtract("epoch_ns", origin_ns) / NS_PER_SECOND
+
+
 def _unpacked(files: DataFrame, container: str | None) -> DataFrame:
     def frames_of(name: str, capture: CaptureFile) -> Iterator[tuple]:
         if container not in (None, capture.container):
@@ -107,7 +117,7 @@ def _unpacked(files: DataFrame, container: str | None) -> DataFrame:
         {
             "captured_length": F.length("frame"),
             "total_length": F.col("total_length").try_cast("int"),
-            "timestamp_seconds": F.try_subtract("epoch_ns", "file_start_ns") / NS_PER_SECOND,
+            "timestamp_seconds": seconds_since(F.col("file_start_ns")),
         }
     )
 
@@ -144,5 +154,4 @@ def frame_dump(frames: DataFrame) -> DataFrame:
 
 def with_global_clock(frames: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``global_seconds``: the time since the earliest frame of all ``files``."""
-    origin_ns = capture_listing(files).agg(F.min("first_ns")).scalar()
-    return frames.withColumn("global_seconds", F.try_subtract("epoch_ns", origin_ns) / NS_PER_SECOND)
+    return frames.withColumn("global_seconds", seconds_since(earliest_frame(files).scalar()))

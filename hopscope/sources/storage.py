@@ -15,7 +15,7 @@ import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Hadoop's scheme names that Arrow spells differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -56,16 +56,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def write_marked(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write Parquet with the marker by which :func:`numbered_folders` knows it is whole, whatever the settings."""
-    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker which :func:`whole_folders` looks for, whatever the cluster's settings."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def numbered_folders(spark: SparkSession, parent: str, label: str, complete: bool = True) -> list[int]:
-    """The numbers of the folders ``<parent>/<label>=<number>``, ascending; by default only those written in full."""
-    filesystem, pattern = hadoop_path(spark, f"{parent}/{label}=*" + ("/_SUCCESS" if complete else ""))
-    paths = (status.getPath().toString() for status in filesystem.globStatus(pattern) or [])
-    return sorted(int(re.findall(rf"/{label}=(\d+)", path)[-1]) for path in paths)
+def _numbered_paths(spark: SparkSession, parent: str, label: str, ending: str = "") -> dict[int, str]:
+    filesystem, pattern = hadoop_path(spark, f"{parent}/{label}=[0-9]*{ending}")
+    paths = sorted(status.getPath().toString() for status in filesystem.globStatus(pattern) or [])
+    return {int(re.findall(rf"/{label}=(\d+)", path)[-1]): path.removesuffix(ending) for path in paths}
+
+
+def whole_folders(spark: SparkSession, parent: str, label: str) -> dict[int, str]:
+    """The folders ``<parent>/<label>=<number>...`` that were written in full, one for each number."""
+    return _numbered_paths(spark, parent, label, "/_SUCCESS")
+
+
+def next_number(spark: SparkSession, parent: str, label: str) -> int:
+    """A number above those of all such folders, including any that a stopped job left half written."""
+    return 1 + max(_numbered_paths(spark, parent, label), default=0)
 
 
 def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:

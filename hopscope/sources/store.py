@@ -3,7 +3,7 @@
 ::
 
     switches.parquet/  ports.parquet/  links.parquet/  end_hosts.parquet/
-    packets/load=<n>/  rejects/load=<n>/  ingest_log/load=<n>/
+    rows/load=<n>/kind=inbound|outbound|unused/  rejects/load=<n>/  ingest_log/load=<n>/
 
 Loads only add folders. A load writes its log entries last and counts once they are complete, so after a stop its
 files are either all there or not at all, on object storage too. Loading a file anew hides its earlier rows from
@@ -16,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopscope.plans.crowding import broadcast_if_small
+from hopscope.functions.packets import is_outbound
+from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import conformed, empty_table
-from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
-from hopscope.sources.storage import exists, numbered_folders, write_marked
+from hopscope.schemas import BOOLEAN, LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
+from hopscope.sources.storage import exists, marked_writer, next_number, whole_folders
 
 LOADED = "loaded"
+# The kind of the lines and frames that gave no packet.
+UNUSED = "unused"
 LOAD_TABLES = {
-    "packets": StructType([*PACKETS, *schema_of(line_number=LONG)]),
+    "rows": StructType(
+        [*PACKETS, *schema_of(line_number=LONG, was_read=BOOLEAN, file_reason=TEXT, line=TEXT, reason=TEXT, kind=TEXT)]
+    ),
     "rejects": schema_of(file_name=TEXT, line_number=LONG, line=TEXT, reason=TEXT),
     "ingest_log": StructType(
         [*TABLES["ingest_log"], *schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, highest_id=LONG)]
@@ -32,6 +37,14 @@ LOAD_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class StagedLoad:
+    """A load whose ``rows`` are written, and which readers do not see until it is committed."""
+
+    number: int
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Store:
     """The store under ``root``. Tables that have not been written yet read as empty."""
@@ -57,20 +70,20 @@ class Store:
 
     def loads(self) -> list[int]:
         """The numbers of the loads that were completed."""
-        return numbered_folders(self.spark, f"{self.root}/ingest_log", "load")
+        return sorted(whole_folders(self.spark, f"{self.root}/ingest_log", "load"))
 
     def packets(self) -> DataFrame:
         """The current rows of every file, with the ``line_number`` of those that came from a dump."""
         loads = self.loads()
-        rows = self._read("packets", loads)
+        rows = self._read("rows", loads).where(F.col("kind") != UNUSED)
         if len(loads) > 1:
             versions = self._versions(loads).groupBy(F.col("file_name").alias("capture_file"))
             current = versions.agg(F.max("load").alias("current"), F.count("*").alias("count"))
             replaced, count = checkpointed_with_count(current.where("count > 1"))
             if count:
-                rows = rows.join(broadcast_if_small(replaced, count), "capture_file", "left")
+                rows = lookup_join(rows, replaced, "capture_file", count, spread_by="id", how="left")
                 rows = rows.where(F.col("load") == F.coalesce("current", "load"))
-        return rows.select(*LOAD_TABLES["packets"].names)
+        return rows.select(*PACKETS.names, "line_number")
 
     def stored_files(self) -> DataFrame:
         """The log entries of the attempts that stored a file, even one that gave no rows."""
@@ -93,24 +106,28 @@ class Store:
         rejects = self._read("rejects", self.loads())
         return rejects.join(self.statuses(), ["file_name", "load"], "left_semi").drop("load")
 
-    def commit(self, attempts: DataFrame, packets: DataFrame | None = None, rejects: DataFrame | None = None) -> None:
-        """Write one load. Each file that ``attempts`` calls loaded now has just its rows in ``packets``.
+    def stage(self, rows: DataFrame) -> StagedLoad:
+        """Begin a load by writing its packets, along with any rows that have ``is_packet`` set to false.
 
-        Packets without an ``id`` get one above all stored ids. Ids are unique but not consecutive, as every task
-        numbers its rows in a range of its own.
+        One pass writes both, so the input is decoded once and the load's rejects and log come from what was stored.
+        Each direction gets files of its own, which lets a query for one skip the other. Rows without an ``id`` get
+        one above all stored ids; ids are not consecutive, as every task numbers its rows in a range of its own.
         """
-        begun = (numbered_folders(self.spark, f"{self.root}/{name}", "load", complete=False) for name in LOAD_TABLES)
-        load = 1 + max((number for numbers in begun for number in numbers), default=0)
-
-        def write(name: str, rows: DataFrame | None) -> None:
-            rows = empty_table(self.spark, LOAD_TABLES[name]) if rows is None else conformed(rows, LOAD_TABLES[name])
-            write_marked(rows, f"{self.root}/{name}/load={load}")
-
-        if packets is not None and "id" not in packets.columns:
-            packets = packets.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
-        write("packets", packets)
-        write("rejects", rejects)
-        write("ingest_log", attempts.withColumn("highest_id", self._read("packets", [load]).agg(F.max("id")).scalar()))
+        number = next_number(self.spark, f"{self.root}/rows", "load")
+        if "id" not in rows.columns:
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
+        is_packet = F.col("is_packet") if "is_packet" in rows.columns else F.lit(True)
+        kind = F.when(~is_packet, UNUSED).when(is_outbound(), "outbound").otherwise("inbound")
+        writer = marked_writer(conformed(rows.withColumn("kind", kind), LOAD_TABLES["rows"]))
+        writer.partitionBy("kind").parquet(f"{self.root}/rows/load={number}")
+        return StagedLoad(number, self._read("rows", [number]).withColumn("is_packet", F.col("kind") != UNUSED))
+
+    def commit(self, load: StagedLoad, attempts: DataFrame, rejects: DataFrame | None = None) -> None:
+        """Complete a load. Each file that ``attempts`` calls loaded now has just the rows that were staged for it."""
+        rejects = empty_table(self.spark, LOAD_TABLES["rejects"]) if rejects is None else rejects
+        attempts = attempts.withColumn("highest_id", load.rows.agg(F.max("id")).scalar())
+        for name, rows in (("rejects", rejects), ("ingest_log", attempts)):
+            marked_writer(conformed(rows, LOAD_TABLES[name])).parquet(f"{self.root}/{name}/load={load.number}")
 
     def compacted(self, root: str) -> "Store":
         """A copy under the new ``root`` in a single load, without replaced rows and earlier attempts.
@@ -125,7 +142,7 @@ class Store:
         # A file whose last attempt failed still has the rows, and so needs the entry, of its last success.
         last_stored = Window.partitionBy("file_name").orderBy(F.desc("load"))
         holdings = self.stored_files().withColumn("age", F.row_number().over(last_stored)).where("age = 1").drop("age")
-        copy.commit(self.statuses().union(holdings).distinct(), self.packets(), self.rejects())
+        copy.commit(copy.stage(self.packets()), self.statuses().union(holdings).distinct(), self.rejects())
         return copy
 
     def _highest_id(self) -> int:

@@ -1,5 +1,7 @@
 """A keyed Parquet table that a stream can keep current."""
 
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,15 +11,15 @@ from pyspark.sql.types import StructType
 
 from hopscope.plans.shaping import conformed, empty_table
 from hopscope.schemas import BOOLEAN, LONG, schema_of
-from hopscope.sources.storage import numbered_folders, write_marked
+from hopscope.sources.storage import marked_writer, whole_folders
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each micro-batch writes its changed rows to a folder of its own, and readers take every key's newest row.
 
-    A replayed batch writes the same folder again, so nothing counts twice. Every ``max_changes`` batches the
-    changes are folded into a snapshot, after which older folders are no longer read and can be expired.
+    Readers take one whole folder per batch, so a stopped write shows nothing and a replayed batch counts once. Every
+    ``max_changes`` batches the changes are folded into a snapshot; older folders are then unused and can be expired.
     """
 
     spark: SparkSession
@@ -36,7 +38,7 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        write_marked(self._stamped(rows, batch_id), f"{self.path}/snapshot={batch_id}", mode="overwrite")
+        self._write(self._stamped(rows, batch_id), "snapshot", batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update ``rows``, one per key. A row with ``removed`` set deletes its key instead."""
@@ -47,19 +49,19 @@ class UpsertTable:
         elif len(changes) >= self.max_changes:
             self.replace(self._newest(stamped.unionByName(self._stamped(self.read(batch_id), -1))), batch_id)
         else:
-            write_marked(stamped, f"{self.path}/changes={batch_id}", mode="overwrite")
+            self._write(stamped, "changes", batch_id)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        marked_writer(rows).parquet(f"{self.path}/{kind}={batch_id}.{uuid.uuid4().hex}")
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the changes made since."""
-        snapshots, changes = (
-            [batch for batch in numbered_folders(self.spark, self.path, kind) if before is None or batch < before]
-            for kind in ("snapshot", "changes")
-        )
-        since = max(snapshots, default=-1)
-        return (
-            [f"{self.path}/snapshot={batch}" for batch in snapshots[-1:]],
-            [f"{self.path}/changes={batch}" for batch in changes if batch > since],
-        )
+        snapshots, changes = (whole_folders(self.spark, self.path, kind) for kind in ("snapshot", "changes"))
+        end = math.inf if before is None else before
+        since = max((batch for batch in snapshots if batch < end), default=None)
+        if since is None:
+            return [], []
+        return [snapshots[since]], [folder for batch, folder in changes.items() if since < batch < end]
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *schema_of(batch_id=LONG, removed=BOOLEAN)])

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
-from hopscope.ingest.loading import screen_files, store_screened
+from hopscope.ingest.loading import capture_delivery, dump_delivery, store_deliveries
 from hopscope.sources.folders import FileSet, scan_folder, with_passed_over
 from hopscope.sources.storage import qualified
 from hopscope.sources.store import Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
 
 FILES_PER_BATCH = 100_000
-SUFFIXES = {"dumps": [DUMP_SUFFIX], "captures": CAPTURE_SUFFIXES}
+KINDS = {"dumps": ([DUMP_SUFFIX], dump_delivery), "captures": (CAPTURE_SUFFIXES, capture_delivery)}
 
 
 def _listing_session(spark: SparkSession) -> SparkSession:
@@ -40,14 +40,12 @@ def watch_folder(
 
     A bad file is logged with its reason and does not stop the stream.
     """
-    folder, suffixes = qualified(store.spark, folder), SUFFIXES[kind]
+    folder, (suffixes, delivery_of) = qualified(store.spark, folder), KINDS[kind]
     reader = _listing_session(store.spark).readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_LATE)
     arrivals = scan_folder(reader, folder, suffixes).drop("content")
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         untried = with_passed_over(batch, folder, suffixes).join(store.ingest_log(), "file_name", "left_anti")
-        files = FileSet.chosen(folder, untried)
-        if files.workload.files:
-            store_screened(store, screen_files(store, **{kind: files}), skip_unchanged=False)
+        store_deliveries(store, [delivery_of(store, FileSet.chosen(folder, untried))])
 
     return start_stream(arrivals, load, checkpoint, interval)

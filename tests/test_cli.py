@@ -3,6 +3,7 @@ import json
 import pytest
 
 from hopscope.cli import main, ready_queries
+from hopscope.sources.store import Store
 from tests.support import wire
 from tests.support.awkward import DIAMOND, GOOD_LINE
 from tests.support.tables import write_files
@@ -20,7 +21,7 @@ def run(spark, tmp_path_factory):
     return command
 
 
-def test_from_raw_files_to_answers(run, tmp_path):
+def test_from_raw_files_to_answers(spark, run, tmp_path):
     capture = wire.pcap([wire.ethernet(wire.ipv4(wire.udp()))] * 3)
     topology = write_files(tmp_path / "topology", {"lab.json": json.dumps({"topology": DIAMOND})})
     captures = write_files(tmp_path / "captures", {"s1-eth2_out.pcap": capture, "s1-eth3_out.pcap": capture[:-1]})
@@ -46,7 +47,8 @@ def test_from_raw_files_to_answers(run, tmp_path):
     assert {"report": "flowlet_count", "label": "all", "value": 2.0} in digest
     assert len(list(output.iterdir())) == 5
 
-    current = run("live", "packets_per_port", tables=store, folder=store / "packets", output=tmp_path / "live")
+    Store(spark, str(store)).table("packets").write.parquet(str(tmp_path / "arrivals"))
+    current = run("live", "packets_per_port", tables=store, folder=tmp_path / "arrivals", output=tmp_path / "live")
     assert sum(row["packet_count"] for row in current) == 7
 
 

@@ -49,7 +49,7 @@ def test_a_stopped_load_shows_nothing_and_its_rerun_no_duplicates(site, store, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DataFrameWriter, "parquet", stop_at_log)
         loading.load_dumps(store, site.dump_dir)
-    assert list(Path(store.root).glob("packets/*/*.parquet"))
+    assert list(Path(store.root).glob("rows/*/kind=*bound/*.parquet"))
     assert_store_holds(store, {})
     loading.load_dumps(store, site.dump_dir)
     assert_store_holds(store, site.dump_outcomes)
@@ -75,6 +75,21 @@ def test_a_delivery_replaces_only_its_own_files(spark, store, tmp_path):
         loading.import_packets(store, table_of(spark, "packets", stored))
 
 
+def test_a_repeated_delivery_of_lines_stores_only_the_dumps_that_changed(spark, store):
+    def deliver(second_line):
+        lines = [("s1-eth1_in.txt", 1, GOOD_LINE), ("s1-eth2_out.txt", 1, second_line), ("notes", 1, GOOD_LINE)]
+        table = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+        loading.load_dump_lines(store, table, store.table("ports"), store.table("switches"))
+        return {row.capture_file: (row.id, row.seq, row.ack) for row in store.packets().collect()}
+
+    line = "1 0.5 10.0.0.1 → 10.0.0.2 TCP 74 40000 → 5001 Seq=5"
+    first = deliver(line)
+    written = files_under(store)
+    assert deliver(line) == first and files_under(store) == written
+    changed = deliver(line.replace("Seq", "Ack"))
+    assert changed["s1-eth1_in.txt"] == first["s1-eth1_in.txt"] and changed["s1-eth2_out.txt"][1:] == (None, 5)
+
+
 def test_a_compacted_store_holds_the_same_and_goes_on_loading(store, tmp_path):
     first = dict.fromkeys(["s1-eth1_in.pcap", "s1-eth2_in.pcap"], wire.pcap([FRAME]))
     second = {"s1-eth1_in.pcap": wire.pcap([FRAME] * 2), "s1-eth2_in.pcap": b""}
@@ -96,6 +111,9 @@ def test_global_clock_counts_from_the_earliest_frame(store, tmp_path):
     captures = {"s1-eth1_in.pcap": wire.pcap([FRAME], times=[300]), "s1-eth2_out.pcap": wire.pcap([FRAME], times=[50])}
     loading.load_captures(store, write_files(tmp_path / "captures", captures), global_clock=True)
     assert sorted(row.timestamp_seconds for row in store.packets().collect()) == [0.0, 0.00025]
+    later = {"s1-eth3_in.pcap": wire.pcap([FRAME], times=[550])}
+    loading.load_captures(store, write_files(tmp_path / "captures", later), global_clock=True)
+    assert sorted(row.timestamp_seconds for row in store.packets().collect()) == [0.0, 0.00025, 0.0005]
 
 
 def test_whole_load_takes_a_capture_only_through_its_dump(spark, site, tmp_path):

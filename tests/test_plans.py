@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from hopscope.ingest.screening import packets_of, screen_dumps
-from hopscope.queries import addresses, estimates, flows, ingest, links, reports, tcp, traffic
+from hopscope.ingest.screening import screen_dumps
+from hopscope.queries import addresses, estimates, flows, ingest, links, reports, tcp, topology, traffic
 from hopscope.sources.tables import read_table, read_tables
 
 PACKET_QUERIES = [
@@ -61,11 +61,16 @@ def test_filters_and_columns_reach_a_single_packet_scan(spark, sample_dir, plan_
 
 def test_dump_lines_are_parsed_once_and_never_shuffled(spark, sample_dir, plan_of):
     lines = read_table(spark, sample_dir, "dump_lines").withColumnRenamed("dump_file", "file_name")
-    plan = plan_of(packets_of(screen_dumps(lines, *read_tables(spark, sample_dir, "ports", "switches"))))
+    plan = plan_of(screen_dumps(lines, *read_tables(spark, sample_dir, "ports", "switches")))
     assert plan.count("regexp_replace(") == 1
     assert not re.search(r"\) Exchange\nInput .*line", plan)
 
 
+@pytest.mark.parametrize("table", ["scan", "switches", "ports", "links", "hosts"])
+def test_topology_documents_are_parsed_once(spark, sample_dir, plan_of, table):
+    assert plan_of(getattr(topology, f"topology_{table}")(spark, sample_dir)).count("regexp_replace(") == 1
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(traffic.top_talkers(spark, sample_dir))
 

@@ -2,8 +2,11 @@
 
 import json
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hopscope.operators import flowlets, flows, links, reports, traffic
 from hopscope.sources.tables import read_table
@@ -111,11 +114,18 @@ def _records(folder):
     return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_text().splitlines()]
 
 
-def test_export_keeps_order_and_nulls_and_replaces_the_last_one(spark, table, tmp_path):
-    chosen = reports.run_reports(table, ["link_throughput"])
-    for _ in range(2):
-        reports.export_reports(spark, chosen, str(tmp_path))
-    assert _records(tmp_path / "link_throughput") == [row.asDict() for row in chosen["link_throughput"].collect()]
+def test_export_keeps_order_and_nulls_and_replaces_the_last_one_once_whole(spark, table, tmp_path):
+    def current():
+        return _records(Path(urlparse(reports.current_export(spark, str(tmp_path), "links")).path))
+
+    report = reports.run_reports(table, ["link_throughput"])["link_throughput"]
+    records = [row.asDict() for row in report.collect()]
+    reports.export_reports(spark, {"links": report.limit(1)}, str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        reports.export_reports(spark, {"links": report.selectExpr("raise_error('stopped') AS a")}, str(tmp_path))
+    assert current() == records[:1]
+    reports.export_reports(spark, {"links": report}, str(tmp_path))
+    assert current() == records
 
 
 def test_decimals_are_exported_as_plain_numbers(spark, tmp_path):

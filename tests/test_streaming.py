@@ -168,7 +168,7 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
         table.upsert(spark.createDataFrame(rows, "key string, value int, removed boolean"), batch_id)
         state = {key: value for key, value in (state | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(state.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=3", "changes=4"}
+    assert {Path(file).parent.stem for file in table.read().inputFiles()} == {"snapshot=3", "changes=4"}
 
 
 @pytest.mark.parametrize("kind", ["dumps", "captures"])
