@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -41,6 +42,11 @@ PATHS = {
     "folder": "the folder in which new files appear",
     "output": "where to write the result",
 }
+NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
+
+class BadSetting(ValueError):
+    """A query was given a setting that it lacks, or a value that cannot be read."""
 
 
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -138,9 +144,36 @@ def _dumps_to_reports(spark: SparkSession, store: str, dumps: str, output: str,
     return workflow.dumps_to_reports(Store(spark, store), dumps, output, src_ip)
 
 
-def _query(spark: SparkSession, name: str, tables: str) -> DataFrame:
+def _settings_of(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(query).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
+
+
+def _query_help(name: str, query: Callable[..., DataFrame]) -> str:
+    settings = " ".join(f"{key}={json.dumps(parameter.default)}" for key, parameter in _settings_of(query).items())
+    return f"  {name:26}{query.__doc__}\n  {'':26}{settings}".rstrip()
+
+
+def _setting_value(query: Callable[..., DataFrame], key: str, text: str) -> object:
+    """Text is taken as it stands; numbers, lists, booleans and null are written as in JSON."""
+    known = _settings_of(query)
+    if key not in known:
+        raise BadSetting(f"{query.__name__} has no setting {key}; it has: {', '.join(known) or 'none'}")
+    if known[key].annotation in (str, str | None) and text != "null":
+        return text
+    try:
+        value = json.loads(text)
+    except ValueError:
+        value = text
+    if isinstance(value, str):
+        raise BadSetting(f"{key} takes a value like {json.dumps(known[key].default)}, not {text}")
+    return value
+
+
+def _query(spark: SparkSession, name: str, tables: str, settings: list[list[str]]) -> DataFrame:
     """Run a ready-made query."""
-    return ready_queries()[name](spark, tables)
+    query = ready_queries()[name]
+    return query(spark, tables, **{key: _setting_value(query, key, text) for key, text in settings})
 
 
 def _sql(spark: SparkSession, tables: str, text: str | None, file: Path | None, param: list[list[str]]) -> DataFrame:
@@ -193,13 +226,14 @@ def _parser() -> argparse.ArgumentParser:
 
     query, ready = command(_query, "tables"), ready_queries()
     query.add_argument("name", choices=ready, metavar="name")
-    query.epilog = "queries:\n" + "\n".join(f"  {name:25}{ready[name].__doc__}" for name in sorted(ready))
+    query.add_argument("--set", dest="settings", help="change a setting of the query", **NAMED_VALUES)
+    query.epilog = "queries and their settings:\n" + "\n".join(_query_help(name, ready[name]) for name in sorted(ready))
 
     sql = command(_sql, "tables")
     statement = sql.add_mutually_exclusive_group(required=True)
     statement.add_argument("--text", help="the statement")
     statement.add_argument("--file", type=Path, help="a local file that holds the statement")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
+    sql.add_argument("--param", help="binds :NAME", **NAMED_VALUES)
     return parser
 
 
@@ -210,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, json_path, rows_to_show = (options.pop(name) for name in ("run", "json", "show"))
     try:
         result = run(get_session(), **options)
-    except (loading.InvalidTopology, FileNotFoundError, FileExistsError) as error:
+    except (BadSetting, loading.InvalidTopology, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
     if result is not None and json_path:
         reports.write_json(result, json_path)

@@ -10,12 +10,11 @@ from hopscope.functions.packets import port_label
 from hopscope.operators.network import named_ports
 from hopscope.operators.topology import topology_hosts, topology_links, topology_ports, topology_switches
 from hopscope.plans.crowding import CROWDED_ROWS
-from hopscope.plans.lineage import checkpointed, checkpointed_with_count
+from hopscope.plans.lineage import checkpointed, checkpointed_with_count, write_table
 from hopscope.plans.ordered import with_running_sums
 from hopscope.plans.shaping import conformed, run_together, union_all
 from hopscope.schemas import INT, LONG, NETWORK_TABLES, TEXT, schema_of
 from hopscope.sources.store import Store
-from hopscope.sources.tables import write_table
 from hopscope.sources.topology import parse_documents
 
 CATALOGUE_TABLES = {

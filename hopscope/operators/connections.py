@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.wire import SEQUENCE_SPACE
 from hopscope.operators.decoding import decode_frames, with_tcp_headers
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.lineage import scratch_table
 from hopscope.schemas import ENDS
 from hopscope.sources.captures import FRAMES_PER_RUN, unpack_captures
 
@@ -51,7 +51,7 @@ def _with_origins_by_run(segments: DataFrame) -> DataFrame:
     acknowledgement and its last SYN. Those alone are followed through the file, and tell each run where it stands.
     """
     direction_in_run = ["capture_file", "run", *ENDS]
-    segments = checkpointed(segments.withColumn("run", floor_div(F.col("packet_number"), FRAMES_PER_RUN)))
+    segments = scratch_table(segments.withColumn("run", floor_div(F.col("packet_number"), FRAMES_PER_RUN)))
     segment = F.struct("packet_number", "is_syn", "raw_seq", "raw_ack", "window_scale")
     first_ack, last_syn = F.min(F.when(F.col("raw_ack").isNotNull(), segment)), F.max(F.when(F.col("is_syn"), segment))
     landmarks = (

@@ -12,7 +12,7 @@ from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import sent_by_switch
 from hopscope.plans.crowding import CROWDED_ROWS, crowded_keys
 from hopscope.plans.ordered import SLICE, with_previous
-from hopscope.plans.sessions import cell_of, merge_spans, time_cells
+from hopscope.plans.sessions import cell_of, extent, time_cells, with_session_number
 from hopscope.schemas import FLOW
 
 GAP_SECONDS = 0.05
@@ -101,15 +101,19 @@ def switch_flowlets(packets: DataFrame, ports: DataFrame, switches: DataFrame, g
         *volume(),
         F.min(F.struct("us", "id")).alias("first_packet"),
     )
-    flowlets = merge_spans(
-        cells,
-        SWITCH_FLOW,
-        gap_us,
-        *summed_volume(),
-        F.min_by("port_number", "first_packet").alias("port_number"),
-        F.size(F.collect_set("port_number")).cast("long").alias("port_count"),
+    # Both aggregations stay in the window's partitions and hold only numbers, so neither shuffles nor sorts.
+    return (
+        with_session_number(cells, SWITCH_FLOW, gap_us, ties=["first_packet"])
+        .groupBy(*SWITCH_FLOW, "session", "port_number")
+        .agg(*extent(), *summed_volume(), F.bool_or("opens").alias("opens"))
+        .groupBy(*SWITCH_FLOW, F.col("session").alias("flowlet_number"))
+        .agg(
+            *extent(),
+            *summed_volume(),
+            F.max_by("port_number", "opens").alias("port_number"),
+            F.count("*").alias("port_count"),
+        )
     )
-    return flowlets.withColumnRenamed("session", "flowlet_number")
 
 
 def flowlet_gap_sweep(

@@ -8,7 +8,7 @@ from hopscope.functions.packets import SECOND_US, capturing_port, in_flow, micro
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import entering
 from hopscope.plans.graphs import follow_chains
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.lineage import scratch_table
 from hopscope.plans.matching import with_nearest_events
 from hopscope.plans.ordered import SLICE, in_overlapping_slices
 from hopscope.plans.sessions import cell_of, time_cells, with_session_number
@@ -65,7 +65,7 @@ def _record_starts(instants: DataFrame, idle_us: int, active_us: int) -> DataFra
     """Flow and ``start_us`` of every record: each spell of activity, cut again at every active timeout."""
     cell_us = min(idle_us, SECOND_US)
     spell = Window.partitionBy(*FLOW, "session")
-    cells = checkpointed(
+    cells = scratch_table(
         with_session_number(time_cells(instants, FLOW, cell_us), FLOW, idle_us).select(
             *FLOW,
             "cell",
@@ -110,7 +110,7 @@ def flow_records(
     walking through a flow in one task, the cuts are found by pointer doubling.
     """
     payload = sum_or_zero("payload_length").alias("payload_bytes")
-    instants = checkpointed(entering_flows(packets, ports, links).groupBy(*FLOW, "us").agg(*volume(), payload))
+    instants = scratch_table(entering_flows(packets, ports, links).groupBy(*FLOW, "us").agg(*volume(), payload))
     next_start = F.lead("start_us").over(Window.partitionBy(*FLOW).orderBy("start_us"))
     records = _record_starts(instants, idle_us, active_us).withColumn(
         "open_for", F.least(next_start - F.col("start_us") - 1, F.lit(active_us))

@@ -95,8 +95,8 @@ def link_directions(links: DataFrame, points: tuple[tuple[str, str, str, str], .
 def link_endpoints(links: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
     """Both ends of every link as a switch name and port number, null where unknown.
 
-    A host link stores its switch port at both ends, so both name the switch. The hosts' names are in
-    :func:`hopscope.operators.topology.topology_links`.
+    A host link stores its switch port at both ends, so both name the switch until
+    :func:`hopscope.operators.wiring.with_host_names` is applied.
     """
     named = links.select(F.col("id").alias("link_id"), "link_type", "port1_id", "port2_id")
     for end in (1, 2):

@@ -135,7 +135,11 @@ def report_digest(reports: Mapping[str, DataFrame]) -> DataFrame:
 def sql_query(
     spark: SparkSession, table: TableSource, text: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run Spark SQL over the five tables, as views under their names. ``:name`` is bound as a value, never as SQL."""
-    for name in ("packets", *NETWORK_TABLES):
-        table(name).createOrReplaceTempView(name)
+    """Run Spark SQL over the five tables, as views under their names; ``end_hosts`` also goes by ``hosts``.
+
+    ``:name`` is bound as a value, never read as SQL.
+    """
+    views = {name: table(name) for name in ("packets", *NETWORK_TABLES)}
+    for name, rows in {**views, "hosts": views["end_hosts"]}.items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(parameters or {}))

@@ -95,7 +95,7 @@ def tcp_round_trips(packets: DataFrame, ports: DataFrame, links: DataFrame) -> D
     histogram = (
         first_request_and_reply(messages, ["stamp", "port_id", *ENDS])
         .where(F.col("reply").isNotNull())
-        .groupBy(*pair, (F.col("reply.us") - F.col("request.us")).alias("rtt_us"))
+        .groupBy(*pair, (F.col("reply") - F.col("request")).alias("rtt_us"))
         .agg(F.count("*").alias("samples"))
     )
     return (

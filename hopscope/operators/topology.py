@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopscope.functions.arithmetic import round_half_away
+from hopscope.functions.packets import port_label
 from hopscope.sources.topology import HOST_PREFIX, SWITCH_PREFIX
 
 DOCUMENT = ("topology_file", "saved_at")
@@ -28,6 +29,10 @@ def _entries(documents: DataFrame, values: Column | str, number: str, name: str,
     )
 
 
+def _bandwidth() -> Column:
+    return round_half_away(F.col("bw")).cast("int").alias("bandwidth")
+
+
 def latest_document(documents: DataFrame) -> DataFrame:
     """The document saved last; of several, the one with the greatest name."""
     return documents.orderBy(F.desc("saved_at"), F.desc("topology_file")).limit(1)
@@ -82,11 +87,27 @@ def topology_links(documents: DataFrame) -> DataFrame:
             link_type.alias("link_type"),
             (F.col("ports_so_far") - (switch1 & switch2).cast("int")).alias("port1_id"),
             F.col("ports_so_far").alias("port2_id"),
-            round_half_away(F.col("bw")).cast("int").alias("bandwidth"),
+            _bandwidth(),
         )
     )
 
 
+def topology_wiring(documents: DataFrame) -> DataFrame:
+    """Each switch port with its ``bandwidth`` and its ``peer``: a host, a router, or a port such as ``s2-eth1``."""
+    on_switch = Window.partitionBy("topology_file", "switch_name").orderBy("link_index", "side")
+    along_link = Window.partitionBy("topology_file", "link_index").orderBy("side")
+    is_switch = F.col("switch_name").startswith(SWITCH_PREFIX)
+    return (
+        topology_edges(documents)
+        .select("*", F.posexplode(F.array("node1", "node2")).alias("side", "switch_name"))
+        .withColumn("port_number", F.row_number().over(on_switch))
+        .withColumn("label", F.when(is_switch, port_label()).otherwise(F.col("switch_name")))
+        .withColumn("peer", F.coalesce(F.lag("label").over(along_link), F.lead("label").over(along_link)))
+        .where(is_switch)
+        .select(*DOCUMENT, "switch_name", "port_number", "peer", _bandwidth())
+    )
+
+
 def topology_hosts(documents: DataFrame) -> DataFrame:
     """The hosts that some link names, with a MAC address made from their number."""
     hosts = F.array_distinct(F.filter("nodes", lambda node: node.startswith(HOST_PREFIX)))

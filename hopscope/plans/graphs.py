@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge tables with the columns ``node`` and ``neighbour``.
 
 Neighbours are only ever aggregated, never collected, and the edges of a hub are salted where they are joined.
-Steps are checkpointed to the shared folder, which keeps plans short and bounds what a lost executor can cost.
+Steps are saved in the shared folder, which keeps plans short and bounds what a lost executor can cost.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.plans.crowding import broadcast_if_small, lookup_join, lookup_joiner
-from hopscope.plans.lineage import checkpointed, checkpointed_with_count
+from hopscope.plans.lineage import checkpointed, checkpointed_with_count, scratch_table
 from hopscope.plans.shaping import union_all
 
 WALK_STEPS_PER_CHECKPOINT = 4
@@ -46,12 +46,12 @@ def follow_chains(firsts: DataFrame, steps: DataFrame, keys: Sequence[str]) -> D
 
     The stride doubles in each pass, so a chain of n nodes takes about log2(n) passes. Steps must not loop.
     """
-    reached, steps = firsts, checkpointed(steps)
+    reached, steps = firsts, scratch_table(steps)
     while not steps.isEmpty():
         here_and_there = F.explode(F.array_compact(F.array("node", "neighbour"))).alias("node")
         reached = reached.join(steps, [*keys, "node"], "left").select(*keys, here_and_there)
         onward = steps.withColumnRenamed("node", "via")
-        steps = checkpointed(steps.withColumnRenamed("neighbour", "via").join(onward, [*keys, "via"]).drop("via"))
+        steps = scratch_table(steps.withColumnRenamed("neighbour", "via").join(onward, [*keys, "via"]).drop("via"))
     return reached
 
 
@@ -93,7 +93,7 @@ def levelled_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges, size = checkpointed_with_count(edges)
     while size or not passes:
-        leaders = checkpointed(_lowest_neighbours(edges, seed=len(passes)))
+        leaders = scratch_table(_lowest_neighbours(edges, seed=len(passes)))
         passes.append((leaders, size))
         edges, size = checkpointed_with_count(_contracted(edges, leaders, size))
     resolved, most_nodes = passes.pop()

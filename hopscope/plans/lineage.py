@@ -37,3 +37,18 @@ def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them."""
     saved = checkpointed(rows)
     return saved, saved.count()
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table. An existing path is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` with a table in the shared folder, whose readers can skip columns and know its size.
+
+    A checkpoint inherits Spark's estimate of its size instead, and every join multiplies those. In a loop that joins
+    a result with itself, the estimate grows to millions of digits and planning stalls on the arithmetic.
+    """
+    return write_table(rows, fresh_path(rows.sparkSession, "scratch"))

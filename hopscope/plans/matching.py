@@ -36,24 +36,29 @@ def with_nearest_events(rows: DataFrame, keys: Sequence[str], reach_us: int, sli
 def first_request_and_reply(rows: DataFrame, keys: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
     """Per key with a request (``is_request``), its first ``request`` and the first ``reply`` that is not earlier.
 
-    Both are structs of ``us`` and the ``details`` columns, which also break ties. Rows are thinned to one per
-    microsecond, then to one per time slice, before a key is looked at as a whole.
+    Both are times, or with ``details`` structs of ``us`` and those columns, which then also break ties. Rows are
+    thinned to one per microsecond, then to one per time slice, before a key is looked at as a whole.
     """
-    message = F.struct("us", *details)
+
+    def time_of(name: str) -> Column:
+        return F.col(name)["us"] if details else F.col(name)
+
+    # Spark has to sort to aggregate structs, but not numbers.
+    message = F.struct("us", *details) if details else F.col("us")
     instants = rows.groupBy("us", *keys).agg(
         F.min(F.when(F.col("is_request"), message)).alias("request"),
         F.min(F.when(~F.col("is_request"), message)).alias("reply"),
     )
     first_request = F.min("request").alias("request")
-    reply_in_time = F.when(F.col("reply.us") >= F.col("asked_us"), F.col("reply"))
+    reply_in_time = F.when(time_of("reply") >= F.col("asked_us"), F.col("reply"))
     slices = (
         instants.withColumn(SLICE, floor_div(F.col("us"), SLICE_US))
-        .withColumn("asked_us", F.min("request.us").over(Window.partitionBy(*keys, SLICE)))
+        .withColumn("asked_us", F.min(time_of("request")).over(Window.partitionBy(*keys, SLICE)))
         .groupBy(*keys, SLICE)
         .agg(first_request, F.min("reply").alias("reply"), F.min(reply_in_time).alias("reply_within_slice"))
     )
     return (
-        slices.withColumn("asked_us", F.min("request.us").over(Window.partitionBy(*keys)))
+        slices.withColumn("asked_us", F.min(time_of("request")).over(Window.partitionBy(*keys)))
         .where(F.col("asked_us").isNotNull())
         .groupBy(*keys)
         .agg(first_request, F.min(F.coalesce(reply_in_time, "reply_within_slice")).alias("reply"))

@@ -23,15 +23,22 @@ def time_cells(events: DataFrame, keys: Sequence[str], gap_us: int, *measures: C
     return events.groupBy(cell_of(gap_us), *keys).agg(*span, *measures)
 
 
-def with_session_number(spans: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:
-    """Add ``session``, counting from 1 per key in time order. Spans may overlap."""
-    in_order = Window.partitionBy(*keys).orderBy("start_us")
+def with_session_number(spans: DataFrame, keys: Sequence[str], gap_us: int, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``session``, counting from 1 per key in time order, and whether the span ``opens`` it.
+
+    Spans may overlap. Of those that start together, the first by the columns ``ties`` opens the session.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("start_us", *ties)
     silence = F.col("start_us") - F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(silence <= gap_us, 0).otherwise(1)
-    return spans.withColumn("session", opens).withColumn("session", F.sum("session").over(in_order))
+    session = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return spans.withColumn("opens", F.coalesce(silence > gap_us, F.lit(True))).withColumn("session", session)
+
+
+def extent() -> list[Column]:
+    """The aggregates ``start_us`` and ``end_us`` of a group of spans."""
+    return [F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")]
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_us: int, *measures: Column) -> DataFrame:
     """One row per key and ``session``, with ``start_us``, ``end_us`` and ``measures`` aggregated over its spans."""
-    extent = F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
-    return with_session_number(spans, keys, gap_us).groupBy(*keys, "session").agg(*extent, *measures)
+    return with_session_number(spans, keys, gap_us).groupBy(*keys, "session").agg(*extent(), *measures)

@@ -1,6 +1,7 @@
 """Ready-to-run queries over a folder of Parquet tables.
 
 Every query is a function of ``(spark, data_dir)`` that reads ``<data_dir>/<table>.parquet`` and applies one
-operator with its usual settings. Where plain SQL can state the result, a ``*_SQL`` constant beside the function
-does so in DuckDB's dialect, without any regard for scale; the tests hold each query to it.
+operator; further arguments are its settings, which the command line offers too. Where plain SQL can state the
+result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect, for the default settings and without
+any regard for scale; the tests hold each query to it.
 """

@@ -37,9 +37,11 @@ WHERE entered.switch_name IS NOT NULL GROUP BY 1, 2
 """
 
 
-def sender_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_surges(
+    spark: SparkSession, data_dir: str, history_seconds: int = 60, min_senders: int = 10, factor: float = 5
+) -> DataFrame:
     """Senders per address and second, flagged where there are far more than in the minute before."""
-    return addresses.sender_surges(read_table(spark, data_dir, "packets"))
+    return addresses.sender_surges(read_table(spark, data_dir, "packets"), history_seconds, min_senders, factor)
 
 
 SENDER_SURGES_SQL = f"""

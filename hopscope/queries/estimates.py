@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.models import elephants, flow_classes, flowlet_gap, load_forecast, sender_clusters
 from hopscope.operators import sketches
-from hopscope.plans.lineage import fresh_path
+from hopscope.plans.lineage import fresh_path, write_table
 from hopscope.queries.shared_sql import FLOW, IN_FLOW
-from hopscope.sources.tables import read_table, read_tables, write_table
+from hopscope.sources.tables import read_table, read_tables
 
 
 def approx_flow_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,11 +32,13 @@ QUALIFY 500 * sum(total_length) >= sum(sum(total_length)) OVER ()
 """
 
 
-def sampled_switch_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sampled_switch_traffic(
+    spark: SparkSession, data_dir: str, output: str | None = None, one_in: int = 100
+) -> DataFrame:
     """Write a sample of one packet in 100, and estimate each switch's outbound traffic from it."""
     packets, ports, switches = read_tables(spark, data_dir, "packets", "ports", "switches")
-    sample = write_table(sketches.sample_packets(packets), output or fresh_path(spark, "packet-sample"))
-    return sketches.estimated_switch_traffic(sample, ports, switches)
+    sample = write_table(sketches.sample_packets(packets, one_in), output or fresh_path(spark, "packet-sample"))
+    return sketches.estimated_switch_traffic(sample, ports, switches, one_in)
 
 
 def classify_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

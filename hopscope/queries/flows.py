@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import flowlets, flows
-from hopscope.plans.lineage import fresh_path
+from hopscope.plans.lineage import fresh_path, write_table
 from hopscope.queries.shared_sql import FLOW, IN_FLOW, SEEN, VOLUME
-from hopscope.sources.tables import read_table, read_tables, write_table
+from hopscope.sources.tables import read_table, read_tables
 
 # forwarded: the packets that each switch sent of each flow, with the gap and port before them.
 FORWARDED = f"""{SEEN},
@@ -16,9 +16,11 @@ forwarded AS (
 )"""
 
 
-def flowlet_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def flowlet_marks(
+    spark: SparkSession, data_dir: str, gap_seconds: float = flowlets.GAP_SECONDS, exact: bool = False
+) -> DataFrame:
     """Every outbound packet of a flow, marked if it starts a flowlet."""
-    return flowlets.flowlet_marks(read_table(spark, data_dir, "packets"))
+    return flowlets.flowlet_marks(read_table(spark, data_dir, "packets"), gap_seconds, exact)
 
 
 FLOWLET_MARKS_SQL = f"""
@@ -29,9 +31,9 @@ FROM packets WHERE capture_direction = 'out' AND {IN_FLOW}
 """
 
 
-def switch_flowlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def switch_flowlets(spark: SparkSession, data_dir: str, gap_us: int = flowlets.GAP_US) -> DataFrame:
     """Every flowlet as each switch sent it."""
-    return flowlets.switch_flowlets(*read_tables(spark, data_dir, "packets", "ports", "switches"))
+    return flowlets.switch_flowlets(*read_tables(spark, data_dir, "packets", "ports", "switches"), gap_us)
 
 
 SWITCH_FLOWLETS_SQL = f"""
@@ -68,9 +70,9 @@ FROM gaps LEFT JOIN flowlets USING (gap_us) GROUP BY gap_us
 """
 
 
-def flowlet_path_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flowlet_path_changes(spark: SparkSession, data_dir: str, gap_us: int = flowlets.GAP_US) -> DataFrame:
     """How often each switch moves a flow to another port between flowlets, and how often inside one."""
-    return flowlets.flowlet_path_changes(*read_tables(spark, data_dir, "packets", "ports", "switches"))
+    return flowlets.flowlet_path_changes(*read_tables(spark, data_dir, "packets", "ports", "switches"), gap_us)
 
 
 FLOWLET_PATH_CHANGES_SQL = f"""
@@ -84,9 +86,15 @@ FROM forwarded GROUP BY switch_name
 """
 
 
-def flow_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flow_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    idle_us: int = flows.IDLE_TIMEOUT_US,
+    active_us: int = flows.ACTIVE_TIMEOUT_US,
+) -> DataFrame:
     """Write a table of flow records, with an idle timeout of 15 s and an active timeout of 60 s."""
-    records = flows.flow_records(*read_tables(spark, data_dir, "packets", "ports", "links"))
+    records = flows.flow_records(*read_tables(spark, data_dir, "packets", "ports", "links"), idle_us, active_us)
     return write_table(records, output or fresh_path(spark, "flow-records"))
 
 

@@ -10,9 +10,9 @@ from hopscope.queries.shared_sql import FLOW, IN_FLOW, SEEN, VOLUME
 from hopscope.sources.tables import read_table, read_tables
 
 
-def packets_per_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def packets_per_port(spark: SparkSession, data_dir: str, direction: str = "out") -> DataFrame:
     """Outbound packets per switch port, with each port's share of all of them."""
-    return traffic.packets_per_port(*read_tables(spark, data_dir, "packets", "ports", "switches"))
+    return traffic.packets_per_port(*read_tables(spark, data_dir, "packets", "ports", "switches"), direction)
 
 
 PACKETS_PER_PORT_SQL = """
@@ -54,9 +54,15 @@ FROM activity JOIN links ON links.id = link_id
 """
 
 
-def distinct_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows of the dashboard's default sender, with their packets and bytes."""
-    return flows.distinct_flows(read_table(spark, data_dir, "packets"), reports.DEFAULT_SOURCE)
+def distinct_flows(
+    spark: SparkSession,
+    data_dir: str,
+    src_ip: str | None = reports.DEFAULT_SOURCE,
+    port_id: int | None = None,
+    direction: str | None = None,
+) -> DataFrame:
+    """The flows of one sender, with their packets and bytes."""
+    return flows.distinct_flows(read_table(spark, data_dir, "packets"), src_ip, port_id, direction)
 
 
 DISTINCT_FLOWS_SQL = f"""
@@ -65,9 +71,11 @@ WHERE src_ip = '{reports.DEFAULT_SOURCE}' AND {IN_FLOW} AND total_length IS NOT
 """
 
 
-def flowlet_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def flowlet_count(
+    spark: SparkSession, data_dir: str, gap_seconds: float = flowlets.GAP_SECONDS, exact: bool = False
+) -> DataFrame:
     """The number of outbound flowlets in the whole network, at a gap of 50 ms."""
-    return flowlets.flowlet_count(read_table(spark, data_dir, "packets"))
+    return flowlets.flowlet_count(read_table(spark, data_dir, "packets"), gap_seconds, exact)
 
 
 FLOWLET_COUNT_SQL = f"""

@@ -74,9 +74,9 @@ FROM trips GROUP BY src_ip, dst_ip
 """
 
 
-def scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_suspects(spark: SparkSession, data_dir: str, min_targets: int = 20) -> DataFrame:
     """Senders of connection requests, flagged if they try 20 services or more and are seldom answered."""
-    return tcp.scan_suspects(read_table(spark, data_dir, "packets"))
+    return tcp.scan_suspects(read_table(spark, data_dir, "packets"), min_targets)
 
 
 SCAN_SUSPECTS_SQL = f"""

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.ingest import network
-from hopscope.operators import topology
+from hopscope.operators import topology, wiring
 from hopscope.plans.lineage import checkpointed, fresh_path
 from hopscope.sources.store import Store
-from hopscope.sources.tables import archived_documents, read_table
+from hopscope.sources.tables import archived_documents, read_table, read_tables
 from hopscope.sources.topology import valid_documents
 
 
@@ -37,6 +37,12 @@ def topology_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.topology_hosts(valid_documents(archived_documents(spark, data_dir))).drop("saved_at")
 
 
+def topology_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the latest valid document differs from the stored network, port by port."""
+    described = wiring.latest_wiring(archived_documents(spark, data_dir))
+    return wiring.topology_drift(described, *read_tables(spark, data_dir, "links", "ports", "switches"))
+
+
 def merge_topology(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge all valid documents into a copy of the stored network, and list what that then holds."""
     stored = partial(read_table, spark, data_dir)

@@ -1,5 +1,7 @@
 """Volumes of traffic by address, switch, protocol and time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import traffic
@@ -7,9 +9,9 @@ from hopscope.queries.shared_sql import BYTES, FLOW, IN_FLOW, SEEN, VOLUME
 from hopscope.sources.tables import read_table, read_tables
 
 
-def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_talkers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten addresses that sent, and the ten that received, the most packets."""
-    return traffic.top_talkers(read_table(spark, data_dir, "packets"))
+    return traffic.top_talkers(read_table(spark, data_dir, "packets"), k)
 
 
 TOP_TALKERS_SQL = f"""
@@ -44,17 +46,24 @@ FROM (
 """
 
 
-def protocol_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TCP and ICMP packets."""
-    return traffic.protocol_filter(read_table(spark, data_dir, "packets"), ["tcp", "icmp"])
+def protocol_filter(spark: SparkSession, data_dir: str, protocols: Sequence[str] = ("tcp", "icmp")) -> DataFrame:
+    """The packets of the chosen protocols, whatever their case."""
+    return traffic.protocol_filter(read_table(spark, data_dir, "packets"), protocols)
 
 
 PROTOCOL_FILTER_SQL = "SELECT * FROM packets WHERE regexp_full_match(protocol, '[Tt][Cc][Pp]|[Ii][Cc][Mm][Pp]')"
 
 
-def packet_browse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packet browser's page that starts one minute into the capture."""
-    return traffic.packet_browse(*read_tables(spark, data_dir, "packets", "ports", "switches"), after=(60.0, 0))
+def packet_browse(
+    spark: SparkSession,
+    data_dir: str,
+    where: str | None = None,
+    after: tuple[float, int] | None = (60.0, 0),
+    page_size: int = 100,
+) -> DataFrame:
+    """One page of the packet browser: the packets that follow a time and id, with their switch and port."""
+    tables = read_tables(spark, data_dir, "packets", "ports", "switches")
+    return traffic.packet_browse(*tables, where, after, page_size)
 
 
 PACKET_BROWSE_SQL = f"""
@@ -65,9 +74,14 @@ ORDER BY timestamp_seconds, id LIMIT 100
 """
 
 
-def traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_trend(
+    spark: SparkSession,
+    data_dir: str,
+    bucket_seconds: float = 1.0,
+    by: Sequence[str] = ("capture_direction", "protocol"),
+) -> DataFrame:
     """Packets and bytes per second, direction and protocol."""
-    return traffic.traffic_trend(read_table(spark, data_dir, "packets"), by=["capture_direction", "protocol"])
+    return traffic.traffic_trend(read_table(spark, data_dir, "packets"), bucket_seconds, by)
 
 
 TRAFFIC_TREND_SQL = f"""
@@ -93,9 +107,9 @@ FROM counted GROUP BY 1, 2, 3
 """
 
 
-def port_microbursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_microbursts(spark: SparkSession, data_dir: str, window_us: int = 10_000) -> DataFrame:
     """Each port's sharpest burst: the most bytes within any 10 ms."""
-    return traffic.port_microbursts(read_table(spark, data_dir, "packets"))
+    return traffic.port_microbursts(read_table(spark, data_dir, "packets"), window_us)
 
 
 PORT_MICROBURSTS_SQL = f"""

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With a class loader per session, the compiler looks every name up remotely, and no stream reuses a class.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A load writes three kinds of file at once, and need not sort its rows by kind if it may keep all three open.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression makes the wide decoding plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -44,9 +44,3 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``topology_files``, ready to be parsed."""
     return _read_raw_input(spark, data_dir, "topology_files", ["*"], "topology_file")
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table. An existing path is an error."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

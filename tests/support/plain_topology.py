@@ -39,6 +39,10 @@ def _validated(content):
     return "valid", list(names), links
 
 
+def bandwidth(bw):
+    return None if bw is None else int(Decimal(bw).quantize(1, ROUND_HALF_UP))
+
+
 def _tables(names, entries):
     ends = [(place, node) for place, entry in enumerate(entries, start=1) for node in entry[:2]]
     at_switch = [(place, node) for place, node in ends if node[:1] == "s"]
@@ -67,7 +71,7 @@ def _tables(names, entries):
                     "link_type": link_type,
                     "port1_id": own[0],
                     "port2_id": own[-1],
-                    "bandwidth": None if bw is None else int(Decimal(bw).quantize(1, ROUND_HALF_UP)),
+                    "bandwidth": bandwidth(bw),
                 }
             )
     hosts = [

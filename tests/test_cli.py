@@ -58,6 +58,22 @@ def test_an_invalid_topology_ends_the_command(run, tmp_path):
         run("load", store=tmp_path / "store", topology=topology, captures=tmp_path, dumps=tmp_path)
 
 
+def test_settings_reach_the_query(run, sample_dir):
+    assert [row["rank"] for row in run("query", "top_talkers", "--set", "k", "1", tables=sample_dir)] == [1, 1]
+    settings = "--set", "where", "protocol = 'UDP'", "--set", "after", "[9.5, 0]", "--set", "page_size", "3"
+    page = run("query", "packet_browse", *settings, tables=sample_dir)
+    assert [(row["protocol"], row["timestamp_seconds"] >= 9.5) for row in page] == [("UDP", True)] * 3
+    everyone = run("query", "distinct_flows", "--set", "src_ip", "null", tables=sample_dir)
+    assert len({row["src_ip"] for row in everyone}) > 1
+
+
+@pytest.mark.parametrize("setting, complaint", [(["size", "3"], "no setting size"), (["protocols", "udp"], "like [")])
+def test_a_bad_setting_ends_the_command(run, sample_dir, capsys, setting, complaint):
+    with pytest.raises(SystemExit, match="1"):
+        run("query", "protocol_filter", "--set", *setting, tables=sample_dir)
+    assert complaint in capsys.readouterr().err
+
+
 def test_every_ready_query_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

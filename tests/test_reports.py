@@ -133,6 +133,12 @@ def test_decimals_are_exported_as_plain_numbers(spark, tmp_path):
     assert _records(tmp_path / "out") == [{"a.b": 1.5, "text": "→"}]
 
 
+def test_hosts_answer_to_both_their_names(spark, sample_dir):
+    joined = "SELECT count(*) FROM hosts JOIN end_hosts USING (id, name)"
+    count = reports.sql_query(spark, partial(read_table, spark, sample_dir), joined).first()[0]
+    assert count == read_table(spark, sample_dir, "end_hosts").count() > 0
+
+
 def test_a_parameter_is_never_read_as_sql(spark, table):
     count = partial(reports.sql_query, spark, table, "SELECT count(*) FROM packets WHERE protocol = :name")
     assert count({"name": "UDP"}).first()[0] == 1
