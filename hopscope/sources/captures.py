@@ -12,16 +12,17 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
-from hopscope.schemas import BYTES, INT, LONG, TEXT, schema_of
+from hopscope.plans.lineage import checkpointed
+from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile
-from hopscope.sources.folders import Workload
+from hopscope.sources.folders import TASK_BYTES, Workload, piece_starts
 from hopscope.sources.storage import arrow_path
 
 ROWS_PER_BATCH = 2_048
@@ -44,11 +45,13 @@ FRAMES = schema_of(
     total_length=LONG,
     frame=BYTES,
 )
+PIECE_KEY = schema_of(file_name=TEXT, size_bytes=LONG, folder=TEXT, start=LONG)
+PIECES = StructType([*PIECE_KEY, *schema_of(entry=LONG, frame_count=LONG, exit=LONG, same_headers=BOOLEAN, state=TEXT)])
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, CaptureFile]]:
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, CaptureFile]]:
     folders = {}
     for file in (file for batch in batches for file in batch.to_pylist()):
         if "content" in file:
@@ -59,33 +62,31 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, CaptureFil
             filesystem, path = folders[file["folder"]]
             stream = io.BufferedReader(filesystem.open_input_file(f"{path}/{file['file_name']}"), READ_BUFFER_BYTES)
         with stream:
-            yield file["file_name"], CaptureFile(stream, file["size_bytes"])
+            yield file, CaptureFile(stream, file["size_bytes"])
 
 
-def _map_captures(files: DataFrame, rows_of: Callable[[str, CaptureFile], Iterable], schema: StructType) -> DataFrame:
-    """The rows that a function gives for each capture, handed to the JVM in Arrow batches of bounded size."""
+def _map_captures(files: DataFrame, rows_of: Callable[[dict, CaptureFile], Iterable], schema: StructType) -> DataFrame:
+    """What a function gives for each row of ``files`` and its opened capture, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(schema)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for name, capture in _opened(batches) for row in rows_of(name, capture))
+        rows = (row for file, capture in _opened(batches) for row in rows_of(file, capture))
         while batch := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_arrays(list(zip(*batch)), schema=arrow_schema)
 
-    source = "content" if "content" in files.columns else "folder"
-    captures = files.where(has_suffix("file_name", CAPTURE_SUFFIXES))
-    return captures.select("file_name", "size_bytes", source).mapInArrow(convert, schema)
+    return files.where(has_suffix("file_name", CAPTURE_SUFFIXES)).drop("modified_at").mapInArrow(convert, schema)
 
 
 def capture_listing(files: DataFrame) -> DataFrame:
     """Each capture's container, number of frames, period and state: ``ok``, ``damaged``, ``foreign`` or ``empty``."""
 
-    def described(name: str, capture: CaptureFile) -> Iterator[tuple]:
+    def described(file: dict, capture: CaptureFile) -> Iterator[tuple]:
         count, first_ns, last_ns = 0, None, None
         for count, (epoch_ns, *_) in enumerate(capture, start=1):
             if epoch_ns is not None:
                 first_ns = epoch_ns if first_ns is None else min(first_ns, epoch_ns)
                 last_ns = epoch_ns if last_ns is None else max(last_ns, epoch_ns)
-        yield name, capture.size, capture.container, capture.state, count, first_ns, last_ns
+        yield file["file_name"], capture.size, capture.container, capture.state, count, first_ns, last_ns
 
     return _map_captures(files, described, LISTING)
 
@@ -100,33 +101,92 @@ def seconds_since(origin_ns: Column) -> Column:
     return F.try_subtract("epoch_ns", origin_ns) / NS_PER_SECOND
 
 
-def _unpacked(files: DataFrame, container: str | None) -> DataFrame:
-    def frames_of(name: str, capture: CaptureFile) -> Iterator[tuple]:
+def _frames(files: DataFrame, frames_of: Callable[[dict, CaptureFile], Iterable]) -> DataFrame:
+    return _map_captures(files, frames_of, FRAMES).withColumns(
+        {
+            "captured_length": F.length("frame"),
+            "total_length": F.col("total_length").try_cast("int"),
+            "timestamp_seconds": seconds_since(F.col("file_start_ns")),
+        }
+    )
+
+
+def _frames_of_files(files: DataFrame, container: str | None) -> DataFrame:
+    def frames_of(file: dict, capture: CaptureFile) -> Iterator[tuple]:
         if container not in (None, capture.container):
             return
         is_held = capture.size <= HELD_BYTES
         seen = deque(capture, maxlen=None if is_held else 1)
         if not seen:
-            yield name, capture.state, None, None, None, None, None, None
+            yield file["file_name"], capture.state, None, None, None, None, None, None
         for number, frame in enumerate(seen if is_held else capture, start=1):
             if number == 1:
-                of_file = name, capture.state, frame[0]
+                of_file = file["file_name"], capture.state, frame[0]
             yield *of_file, number, *frame
 
-    return _map_captures(files, frames_of, FRAMES).withColumns(
-        {
-            "captured_length": F.length("frame"),
-            "total_length": F.col("total_length").try_cast("int"),
-            "timestamp_seconds": seconds_since(F.col("file_start_ns")),
-        }
+    return _frames(files, frames_of)
+
+
+def _frames_of_pieces(pieces: DataFrame) -> DataFrame:
+    def frames_of(piece: dict, capture: CaptureFile) -> Iterator[tuple]:
+        of_file = piece["file_name"], piece["state"], next(iter(capture))[0]
+        frames = islice(capture.frames_from(piece["entry"]), piece["frame_count"])
+        for number, frame in enumerate(frames, start=piece["frames_before"] + 1):
+            yield *of_file, number, *frame
+
+    return _frames(pieces, frames_of)
+
+
+def capture_pieces(files: DataFrame, piece_bytes: int, tasks: int, container: str | None = None) -> DataFrame:
+    """Cut the captures of a folder into pieces that tasks can read independently.
+
+    Nothing marks the start of a record, so every task guesses one and walks on to the end of its byte range. The
+    first range needs no guess, and so the guesses are proven right if each walk enters where the one before left.
+    A file is left out if that proof fails, if it changes its headers on the way, or if it has no frames.
+    """
+
+    def walked(file: dict, capture: CaptureFile) -> Iterator[tuple]:
+        if container in (None, capture.container):
+            piece = capture.piece(file["start"], file["start"] + piece_bytes)
+            yield *(file[name] for name in PIECE_KEY.names), *piece, capture.state
+
+    in_order = Window.partitionBy("file_name").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows_on = (F.col("start") == 0) | F.col("entry").eqNullSafe(F.lag("exit").over(in_order))
+    of_file = {
+        "proven": F.bool_and("proven").over(whole_file),
+        "state": F.last("state").over(whole_file),
+        "frames_before": F.coalesce(F.sum("frame_count").over(earlier), F.lit(0)),
+    }
+    return checkpointed(
+        _map_captures(files.withColumn("start", piece_starts(piece_bytes)).repartition(tasks), walked, PIECES)
+        .withColumn("past_end", F.count_if(F.col("exit").isNull()).over(earlier) > 0)
+        .where("NOT past_end")
+        .withColumn("proven", F.col("same_headers") & follows_on)
+        .withColumns(of_file)
+        .where("proven AND frame_count > 0")
     )
 
 
+def _frames_of_outsized(files: DataFrame, container: str | None, workload: Workload) -> DataFrame:
+    """Read in pieces where possible. Any other file is cut by one task, which deals its frames out for decoding."""
+
+    def dealt_out(whole: DataFrame) -> DataFrame:
+        run = floor_div(F.col("packet_number"), FRAMES_PER_RUN)
+        return _frames_of_files(whole, container).repartition(workload.tasks, "capture_file", run)
+
+    if "content" in files.columns:
+        return dealt_out(files)
+    pieces = capture_pieces(files, workload.fair_share(TASK_BYTES), workload.tasks, container)
+    uncut = files.join(pieces, "file_name", "left_anti").repartition(workload.tasks)
+    return _frames_of_pieces(pieces.repartition(workload.tasks)).unionByName(dealt_out(uncut))
+
+
 def unpack_captures(files: DataFrame, container: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The frames of the ordinary captures, and those of the outsized ones if there are any.
 
-    A capture is outsized if it exceeds a core's share of all bytes, or 1 GiB. One task has to cut it into frames,
-    but these are then dealt out in runs, so that the far costlier decoding is shared.
+    A capture is outsized if it exceeds a core's share of all bytes, or 1 GiB, and is then shared between tasks.
 
     Each row has its file's ``state`` and its ``timestamp_seconds`` since that file's first frame. A capture without
     frames has a single row with a null ``packet_number``, so that it can still be accounted for.
@@ -134,10 +194,10 @@ def unpack_captures(files: DataFrame, container: str | None = None) -> tuple[Dat
     workload = Workload.of(files)
     share = workload.fair_share(MOST_BYTES_PER_TASK)
     if workload.largest_bytes <= share:
-        return _unpacked(files, container), None
-    is_outsized, run = F.col("size_bytes") > share, floor_div(F.col("packet_number"), FRAMES_PER_RUN)
-    outsized = _unpacked(files.where(is_outsized), container).repartition(workload.tasks, "capture_file", run)
-    return _unpacked(files.where(~is_outsized), container), outsized
+        return _frames_of_files(files, container), None
+    is_outsized = F.col("size_bytes") > share
+    outsized = _frames_of_outsized(files.where(is_outsized), container, workload)
+    return _frames_of_files(files.where(~is_outsized), container), outsized
 
 
 def read_frames(files: DataFrame, container: str | None = None) -> DataFrame:

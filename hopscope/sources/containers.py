@@ -7,7 +7,7 @@ step of decoding done in Python, and it only cuts a file into frames; their byte
 import struct
 import sys
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark import cloudpickle
 
@@ -24,6 +24,10 @@ BYTE_ORDER_MARKS = {bytes.fromhex("1a2b3c4d"): ">", bytes.fromhex("4d3c2b1a"): "
 SECTION_BLOCK, INTERFACE_BLOCK, PACKET_BLOCK = 0x0A0D0D0A, 1, 6
 SHORTEST_BLOCK = {SECTION_BLOCK: 28, INTERFACE_BLOCK: 20, PACKET_BLOCK: 32}
 END_OF_OPTIONS, RESOLUTION_OPTION, OFFSET_OPTION = 0, 9, 14
+# What an everyday record looks like. These only serve to guess where one starts; no frame is refused by them.
+USUAL_FRAME_BYTES = 2**18
+USUAL_SECONDS_APART = 2**25
+RECORDS_IN_A_ROW = 3
 
 # Nanoseconds since 1970 (None beyond 64 bits), link type, original length and captured bytes.
 Frame = tuple[int | None, int, int, bytes]
@@ -35,6 +39,19 @@ class _Damage(Exception):
     """The file cannot be read any further."""
 
 
+class Piece(NamedTuple):
+    """The frames whose records start in a byte range, provided that ``entry`` was guessed right.
+
+    ``entry`` and ``exit`` are the offsets of the first frame from the range's start and from its end on; None if the
+    file ends or breaks off before. ``same_headers`` says that no new section or interface came up on the way.
+    """
+
+    entry: int | None
+    frame_count: int
+    exit: int | None
+    same_headers: bool
+
+
 class CaptureFile:
     """The whole frames of a seekable stream of ``size`` bytes, up to any damage, read one at a time.
 
@@ -46,26 +63,66 @@ class CaptureFile:
         self._stream, self.size, self._magic = stream, size, stream.read(4)
         self.container = "pcap" if self._magic in PCAP_MAGIC else "pcapng" if self._magic == PCAPNG_MAGIC else None
         self.state = "ok" if self.container else "foreign" if size else "empty"
+        self._position = self._record_start = self._last_header = 0
 
     def __iter__(self) -> Iterator[Frame]:
+        return self.frames_from(0)
+
+    def frames_from(self, offset: int) -> Iterator[Frame]:
+        """The frames from the record at ``offset`` on, read by the headers that precede the file's first frame."""
         if self.container:
-            self._stream.seek(0)
+            self._position = self._stream.seek(0)
+            frames = self._records() if self.container == "pcap" else self._packet_blocks()
             try:
-                yield from self._records() if self.container == "pcap" else self._packet_blocks()
+                if offset and next(frames, None):
+                    self._position = self._stream.seek(offset)
+                yield from frames
             except _Damage:
                 self.state = "damaged"
 
+    def piece(self, start: int, end: int) -> Piece:
+        """Walk through a byte range without reading all that lies before it."""
+        guess, entry, count, exit_ = self._likely_record(start), None, 0, None
+        if guess is None or not next(iter(self), None):
+            return Piece(entry, count, exit_, same_headers=False)
+        first_frame = self._record_start
+        for _ in self.frames_from(guess):
+            if entry is None and self._record_start >= start:
+                entry = self._record_start
+            if self._record_start >= end:
+                exit_ = self._record_start
+                break
+            count += entry is not None
+        return Piece(entry, count, exit_, same_headers=self._last_header < first_frame)
+
+    def _likely_record(self, offset: int) -> int | None:
+        """A place shortly before ``offset`` from which several everyday records follow each other."""
+        if offset <= USUAL_FRAME_BYTES or not self.container:
+            return 0
+        length_at = _usual_record_length if self.container == "pcap" else _usual_block_length
+        self._stream.seek(0)
+        head = self._stream.read(28)
+        base = self._stream.seek(offset - USUAL_FRAME_BYTES)
+        window = self._stream.read((RECORDS_IN_A_ROW + 1) * USUAL_FRAME_BYTES)
+        for candidate in range(USUAL_FRAME_BYTES):
+            at, found = candidate, 0
+            while found < RECORDS_IN_A_ROW and at + 16 <= len(window) and (length := length_at(head, window, at)):
+                at, found = at + length, found + 1
+            if found == RECORDS_IN_A_ROW:
+                return base + candidate
+        return None
+
     def _take(self, count: int) -> bytes:
-        if count > self.size or len(data := self._stream.read(count)) < count:
+        self._position += count
+        if self._position > self.size or len(data := self._stream.read(count)) < count:
             raise _Damage
         return data
 
     def _headers(self, size: int) -> Iterator[bytes]:
-        """The next ``size`` bytes, again and again, until the file ends between two of them."""
-        while len(header := self._stream.read(size)) == size:
-            yield header
-        if header:
-            raise _Damage
+        """The first ``size`` bytes of each record, until the file ends between two records."""
+        while self._position < self.size:
+            self._record_start = self._position
+            yield self._take(size)
 
     def _records(self) -> Iterator[Frame]:
         order, tick_ns = PCAP_MAGIC[self._magic]
@@ -85,6 +142,8 @@ class CaptureFile:
             block = head + self._take(length - 12)
             if block[-4:] != head[4:8]:
                 raise _Damage
+            if kind in (SECTION_BLOCK, INTERFACE_BLOCK):
+                self._last_header = self._record_start
             if kind == INTERFACE_BLOCK:
                 interfaces.append(_interface(block[8:-4], order))
             elif kind == PACKET_BLOCK:
@@ -96,6 +155,22 @@ class CaptureFile:
                 yield epoch_ns if abs(epoch_ns) < 2**63 else None, link_layer, total, block[28 : 28 + captured]
 
 
+def _usual_record_length(head: bytes, window: bytes, at: int) -> int | None:
+    """The length of the record ``at`` a place in a classic capture that begins with ``head``, if it looks like one."""
+    order, tick_ns = PCAP_MAGIC[head[:4]]
+    seconds, ticks, captured, total = struct.unpack_from(order + "4I", window, at)
+    is_timely = abs(seconds - struct.unpack_from(order + "I", head, 24)[0]) < USUAL_SECONDS_APART
+    is_usual = is_timely and ticks * tick_ns < NS_PER_SECOND and 0 < captured <= total <= USUAL_FRAME_BYTES
+    return 16 + captured if is_usual else None
+
+
+def _usual_block_length(head: bytes, window: bytes, at: int) -> int | None:
+    """The same for a packet block, which repeats its length at its end."""
+    kind, length = struct.unpack_from(BYTE_ORDER_MARKS.get(head[8:12], "<") + "2I", window, at)
+    is_usual = kind == PACKET_BLOCK and window[at + length - 4 : at + length] == window[at + 4 : at + 8]
+    return length if is_usual and length >= SHORTEST_BLOCK[kind] else None
+
+
 def _interface(body: bytes, order: str) -> tuple[int, int, int]:
     """Link type, clock ticks per second and clock offset in nanoseconds from an interface description."""
     ticks_per_second, offset_seconds, at = 10**6, 0, 8

@@ -102,8 +102,7 @@ class FileSet:
         is_small = F.col("size_bytes") <= piece_bytes
         pieces = self._contents(is_small).select("file_name", F.lit(0).cast("long").alias("lines_before"), "content")
         if self.workload.largest_bytes > piece_bytes:
-            starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
-            ranges = self.listing.where(~is_small).select("file_name", starts.alias("start"))
+            ranges = self.listing.where(~is_small).select("file_name", piece_starts(piece_bytes).alias("start"))
             earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
             numbered = (
                 self._fetched(ranges, piece_bytes)
@@ -131,6 +130,11 @@ class FileSet:
         return _with_content(rows.repartition(self.workload.tasks), self.folder, piece_bytes)
 
 
+def piece_starts(piece_bytes: int) -> Column:
+    """One row for each offset at which a piece of a file of ``size_bytes`` begins."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
+
+
 def _lines_of_content() -> Column:
     size = F.length("content")
     unterminated = F.substring("content", 1, size - F.endswith("content", F.lit(b"\n")).cast("int"))
