@@ -56,10 +56,15 @@ def _store_screened(store: Store, screened: DataFrame) -> None:
 
 
 def store_deliveries(store: Store, deliveries: Sequence[Delivery]) -> None:
-    """Store all files of ``deliveries`` as one load, each in place of any earlier rows. No files make no load."""
+    """Store all files of ``deliveries`` as one load, each in place of any earlier rows.
+
+    Without files nothing is written, except that a store which has no packet table yet gets an empty one.
+    """
     screened = [delivery.screen(delivery.files) for delivery in deliveries if delivery.files.workload.files]
     if screened:
         _store_screened(store, union_all(screened))
+    elif not store.loads():
+        import_packets(store, empty_table(store.spark, PACKETS))
 
 
 def _unchanged_files(store: Store, screened: DataFrame) -> DataFrame:

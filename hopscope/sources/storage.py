@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyarrow import fs
+from pyarrow import compute, fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -101,6 +101,13 @@ def _publish(filesystem: fs.FileSystem, folder: str, name: str, pieces: Iterable
             filesystem.delete_file(draft)
 
 
+def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each file's part of a sorted batch as one piece, so that Python never handles its single lines."""
+    names, contents = compute.run_end_encode(batch["file_name"]), batch["content"]
+    parts = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], contents)
+    return zip(names.values.to_pylist(), compute.binary_join(parts, pa.scalar(b"", contents.type)).to_pylist())
+
+
 def write_named_files(pieces: DataFrame, folder: str) -> None:
     """Write one file per ``file_name`` into ``folder``: its binary ``content`` pieces in order of ``position``.
 
@@ -112,7 +119,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination = arrow_path(uri)
-        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()))
+        rows = (row for batch in batches for row in _joined_by_file(batch))
         for name, own_rows in groupby(rows, key=itemgetter(0)):
             _publish(*destination, name, map(itemgetter(1), own_rows))
         yield from ()

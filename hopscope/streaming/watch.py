@@ -2,6 +2,7 @@
 
 The stream carries file names only; a batch is read and stored like any other load. Files must appear whole (be
 renamed into the folder) and under new names. If a batch is replayed, the store's log keeps it from loading again.
+Spark's file source hides empty files and some names; those are picked up along with the next batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from hopscope.ingest import loading, receipts
 from hopscope.ingest.conversion import convert_captures
 from hopscope.sources.store import Store
+from hopscope.sources.tables import read_table
 from tests.support import plain_ingest, wire
 from tests.support.awkward import DIAMOND, GOOD_LINE, NOON
 from tests.support.site import assert_store_holds
@@ -29,6 +30,12 @@ def test_dumps_load_once(site, store):
     assert files_under(store) == written
 
 
+def test_an_empty_folder_creates_the_packet_table_once(spark, store, tmp_path):
+    for _ in range(2):
+        loading.load_dumps(store, write_files(tmp_path / "dumps", {}))
+    assert store.loads() == [1] and read_table(spark, store.root, "packets").isEmpty()
+
+
 def test_captures_load_once_beside_dumps(site, store):
     loading.load_dumps(store, site.dump_dir)
     loading.load_captures(store, site.capture_dir)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hopscope.ingest.screening import screen_dumps
+from hopscope.plans.lineage import scratch_table
 from hopscope.queries import addresses, estimates, flows, ingest, links, reports, tcp, topology, traffic
 from hopscope.sources.tables import read_table, read_tables
 
@@ -71,6 +72,12 @@ def test_topology_documents_are_parsed_once(spark, sample_dir, plan_of, table):
     assert plan_of(getattr(topology, f"topology_{table}")(spark, sample_dir)).count("regexp_replace(") == 1
 
 
+def test_a_scratch_table_forgets_the_size_estimate_of_its_plan(spark, capsys):
+    rows = spark.range(10_000)
+    scratch_table(rows.join(rows, "id").join(rows, "id")).explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(traffic.top_talkers(spark, sample_dir))
 

@@ -171,6 +171,17 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
     assert {Path(file).parent.stem for file in table.read().inputFiles()} == {"snapshot=3", "changes=4"}
 
 
+def test_a_stopped_upsert_shows_nothing_and_a_replayed_one_counts_once(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"])
+    table.upsert(spark.sql("SELECT 'a' AS key, 1 AS value"), 0)
+    table.upsert(spark.sql("SELECT 'b' AS key, 2 AS value"), 1)
+    next(tmp_path.glob("changes=1*/_SUCCESS")).unlink()
+    assert table.read().collect() == [("a", 1)]
+    for _ in range(2):
+        table.upsert(spark.sql("SELECT 'b' AS key, 2 AS value"), 1)
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
+
+
 @pytest.mark.parametrize("kind", ["dumps", "captures"])
 def test_watched_files_load_exactly_once(site, store, tmp_path, monkeypatch, kind):
     files, outcomes = (site.dumps, site.dump_outcomes) if kind == "dumps" else (site.captures, site.capture_outcomes)
