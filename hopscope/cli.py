@@ -133,10 +133,12 @@ def _live(spark: SparkSession, name: str, tables: str, folder: str, output: str,
     return report.read()
 
 
-def _export(spark: SparkSession, tables: str, output: str, report: list[str] | None, src_ip: str) -> None:
-    """Write the dashboard's reports as JSON records."""
+def _export(spark: SparkSession, tables: str, output: str, report: list[str] | None, src_ip: str) -> DataFrame:
+    """Write the dashboard's reports as JSON records, and show where each one lies."""
     chosen = reports.run_reports(partial(read_table, spark, tables), report or reports.REPORT_NAMES, src_ip)
     reports.export_reports(spark, chosen, output)
+    folders = [(name, reports.current_export(spark, output, name)) for name in chosen]
+    return spark.createDataFrame(folders, "report string, folder string")
 
 
 def _dumps_to_reports(spark: SparkSession, store: str, dumps: str, output: str, src_ip: str) -> DataFrame:

@@ -52,8 +52,9 @@ def catalogue_topologies(documents: DataFrame, output: str) -> DataFrame:
 
 
 def import_network(store: Store, table: Callable[[str], DataFrame], names: Iterable[str] = NETWORK_TABLES) -> None:
-    """Start a new store from copies of existing network tables, which ``table`` gives by name."""
-    run_together(store.spark, *(partial(store.append, name, table(name)) for name in names))
+    """Start a store from copies of the network tables that ``table`` gives by name. Those it has are left alone."""
+    missing = [name for name in names if not store.has_table(name) or store.table(name).isEmpty()]
+    run_together(store.spark, *(partial(store.append, name, table(name)) for name in missing))
 
 
 def _insert_absent(store: Store, name: str, incoming: DataFrame, keys: Sequence[str], position: str) -> None:

@@ -7,7 +7,14 @@ which the packets, the rejects and the file statuses of a load are all derived a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, has_suffix, named_direction, named_port, named_switch
+from hopscope.functions.names import (
+    CAPTURE_SUFFIXES,
+    DUMP_SUFFIX,
+    has_suffix,
+    named_direction,
+    named_port,
+    named_switch,
+)
 from hopscope.functions.packets import is_inbound, is_outbound
 from hopscope.operators.connections import decode_captures
 from hopscope.operators.summaries import parse_lines
@@ -74,7 +81,7 @@ def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, ori
 
     Times count from each file's first frame, unless ``origin_ns`` (since 1970) gives one start for all files.
     """
-    decoded = decode_captures(files).withColumnRenamed("capture_file", "file_name")
+    decoded = decode_captures(files, keep_bytes=False).withColumnRenamed("capture_file", "file_name")
     if origin_ns is not None:
         decoded = decoded.withColumn("timestamp_seconds", seconds_since(F.lit(origin_ns)))
     file_reason = F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))

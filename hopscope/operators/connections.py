@@ -71,15 +71,21 @@ def _with_origins_by_run(segments: DataFrame) -> DataFrame:
     )
 
 
-def decode_captures(files: DataFrame) -> DataFrame:
+def decode_captures(files: DataFrame, keep_bytes: bool = True) -> DataFrame:
     """The frames of captures with every value that the packet table holds; see :func:`unpack_captures` for the rows.
 
     ``seq`` and ``ack`` are relative to each direction's start within the file, and ``window_size`` is scaled.
+    Outsized captures pass through the shared folder, so turn ``keep_bytes`` off unless the ``frame`` is needed.
     """
+
+    def headers(frames: DataFrame) -> DataFrame:
+        rows = with_tcp_headers(decode_frames(frames))
+        return rows if keep_bytes else rows.drop("frame")
+
     ordinary, outsized = unpack_captures(files)
-    decoded = _with_origins(with_tcp_headers(decode_frames(ordinary)), "capture_file")
+    decoded = _with_origins(headers(ordinary), "capture_file")
     if outsized is not None:
-        decoded = decoded.unionByName(_with_origins_by_run(with_tcp_headers(decode_frames(outsized))))
+        decoded = decoded.unionByName(_with_origins_by_run(headers(outsized)))
     scale = F.when(F.col("is_syn"), 1).otherwise(F.coalesce("scale", F.lit(1)))
     relative = {
         "seq": F.pmod(F.col("raw_seq") - F.col("seq_start"), F.lit(SEQUENCE_SPACE)),

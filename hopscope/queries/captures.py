@@ -40,7 +40,7 @@ def decode_tcp_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_tcp_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every TCP segment's numbers relative to the start of its connection, and its scaled window."""
-    segments = decode_captures(archived_captures(spark, data_dir)).where("protocol = 'TCP'")
+    segments = decode_captures(archived_captures(spark, data_dir), keep_bytes=False).where("protocol = 'TCP'")
     return segments.select(*FRAME, "seq", "ack", "window_size")
 
 

@@ -41,7 +41,8 @@ def test_from_raw_files_to_answers(spark, run, tmp_path):
 
     (tmp_path / "count.sql").write_text("SELECT count(*) AS n FROM packets WHERE protocol = :protocol")
     assert run("sql", "--param", "protocol", "UDP", tables=store, file=tmp_path / "count.sql") == [{"n": 6}]
-    run("export", "--report=flowlet_count", tables=store, output=output)
+    [exported] = run("export", "--report=flowlet_count", tables=store, output=output)
+    assert exported["folder"].endswith("/reports/flowlet_count/export=1")
     assert [path.name for path in output.iterdir()] == ["flowlet_count"]
     digest = run("dumps-to-reports", store=store, dumps=dumps, output=output)
     assert {"report": "flowlet_count", "label": "all", "value": 2.0} in digest
