@@ -86,7 +86,7 @@ def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
-def _publish(filesystem: fs.FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
+def publish(filesystem: fs.FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
     """Write a file under a hidden name and rename it when whole, unless the name has been taken meanwhile."""
     if "/" in name:
         raise ValueError(f"not a file name: {name!r}")
@@ -121,7 +121,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
         destination = arrow_path(uri)
         rows = (row for batch in batches for row in _joined_by_file(batch))
         for name, own_rows in groupby(rows, key=itemgetter(0)):
-            _publish(*destination, name, map(itemgetter(1), own_rows))
+            publish(*destination, name, map(itemgetter(1), own_rows))
         yield from ()
 
     (
