@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from hopscope.llm import byte_bpe
 from hopscope.llm.decontamination import find_contamination
 from hopscope.llm.exact_dedup import find_exact_copies
+from hopscope.llm.html_text import extract_text
 from hopscope.llm.lm_scoring import score_documents
 from hopscope.llm.quality import classify_quality
 from hopscope.llm.simhash import find_near_copies
 from hopscope.llm.tables import read_corpus_table, tokenizer_path, trusted_ids
 from hopscope.llm.token_store import write_token_store
+from hopscope.llm.url_filter import ALLOW, BLOCK, apply_rules, judge_urls, train_url_model
 from hopscope.plans.lineage import fresh_path
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
@@ -77,6 +80,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. Those that the rules decide are the labelled examples for all others."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    return extract_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
