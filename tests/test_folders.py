@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyarrow import BufferReader, fs
 
 from hopscope.sources.folders import _lines_starting_in, list_files
-from hopscope.sources.storage import _publish, write_named_files
+from hopscope.sources.storage import publish, write_named_files
 from tests.support.tables import assert_same_rows, write_files
 
 FILES = {"a.txt": b"1", "b ü%20+[1].txt": b"22", "empty.txt": b"", "_first.txt": b"4", "at 12:00.txt": b"5"}
@@ -69,7 +69,7 @@ def test_a_failed_write_leaves_nothing_behind(tmp_path):
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        _publish(fs.LocalFileSystem(), str(tmp_path), "dump.txt", pieces())
+        publish(fs.LocalFileSystem(), str(tmp_path), "dump.txt", pieces())
     with pytest.raises(ValueError):
-        _publish(fs.LocalFileSystem(), str(tmp_path), "../elsewhere", [])
+        publish(fs.LocalFileSystem(), str(tmp_path), "../elsewhere", [])
     assert os.listdir(tmp_path) == []
