@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hopscope.functions.packets import port_label
 from hopscope.operators.network import named_ports
 from hopscope.operators.topology import topology_hosts, topology_links, topology_ports, topology_switches
-from hopscope.plans.crowding import CROWDED_ROWS
 from hopscope.plans.lineage import checkpointed, checkpointed_with_count, write_table
 from hopscope.plans.ordered import with_running_sums
 from hopscope.plans.shaping import conformed, run_together, union_all
@@ -25,7 +24,6 @@ CATALOGUE_TABLES = {
 }
 # The columns of other tables that hold a table's ids. A new row must not take an id that one of them still holds.
 ID_HOLDERS = {"switches": [("ports", "switch_id")], "ports": [("links", "port1_id"), ("links", "port2_id")]}
-NUMBERING_SLICES = 1024
 INVENTORY = schema_of(entity=TEXT, natural_key=TEXT, id=LONG, link_type=TEXT, bandwidth=INT, mac_address=TEXT)
 
 
@@ -58,7 +56,7 @@ def import_network(store: Store, table: Callable[[str], DataFrame], names: Itera
 
 
 def _insert_absent(store: Store, name: str, incoming: DataFrame, keys: Sequence[str], position: str) -> None:
-    """Append the earliest incoming row of each key that the table lacks, with consecutive new ids."""
+    """Append the earliest incoming row of each key that the table lacks, with consecutive ids in document order."""
     order = ["saved_at", "topology_file", position]
     values = [column for column in NETWORK_TABLES[name].names if column in incoming.columns and column not in keys]
     absent, count = checkpointed_with_count(
@@ -72,12 +70,14 @@ def _insert_absent(store: Store, name: str, incoming: DataFrame, keys: Sequence[
     holders = [(name, "id"), *ID_HOLDERS.get(name, [])]
     used = union_all([store.table(table).select(F.col(column).alias("id")) for table, column in holders])
     highest = used.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    if count <= CROWDED_ROWS:
-        numbered = absent.withColumn("rows_so_far", F.row_number().over(Window.orderBy(*order)))
-    else:
-        by_document = F.pmod(F.hash("topology_file"), F.lit(NUMBERING_SLICES))
-        numbered = with_running_sums(absent, [], order, by_document, {"rows": F.lit(1)})
-    store.append(name, numbered.withColumn("id", highest + F.col("rows_so_far")))
+    # Documents are summed up day by day and rows numbered within their document, so no task sees them all.
+    documents = absent.groupBy("saved_at", "topology_file").count()
+    day = F.unix_date(F.col("saved_at").cast("date"))
+    first_ids = with_running_sums(documents, [], order[:2], day, {"rows": F.col("count")}).select(
+        "topology_file", (highest + F.col("rows_so_far") - F.col("count")).alias("id")
+    )
+    place = F.row_number().over(Window.partitionBy("topology_file").orderBy(position))
+    store.append(name, absent.join(first_ids, "topology_file").withColumn("id", F.col("id") + place))
 
 
 def _merge_wiring(store: Store, documents: DataFrame) -> None:
