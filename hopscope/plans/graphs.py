@@ -64,14 +64,14 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return winners.select("node", "winner.leader", "winner.height")
 
 
-def _followed(leaders: DataFrame, higher: DataFrame, most_nodes: int) -> DataFrame:
+def followed(leaders: DataFrame, higher: DataFrame, most_nodes: int) -> DataFrame:
     """Replace each leader by its own leader in ``higher``, where it has one."""
     joined = lookup_join(leaders, higher.toDF("leader", "top", "above_top"), "leader", most_nodes, "node", "left")
     height = F.col("height") + F.coalesce("above_top", F.lit(0.0))
     return joined.select("node", F.coalesce("top", "leader").alias("leader"), height.alias("height"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame, most_nodes: int) -> DataFrame:
+def contracted(edges: DataFrame, leaders: DataFrame, most_nodes: int) -> DataFrame:
     """The edges between different leaders. Parallel ones become one, with their weighted mean rise."""
     for end, other in (("node", "neighbour"), ("neighbour", "node")):
         edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader", f"{end}_height"), end, most_nodes, other)
@@ -95,10 +95,10 @@ def levelled_components(edges: DataFrame) -> DataFrame:
     while size or not passes:
         leaders = scratch_table(_lowest_neighbours(edges, seed=len(passes)))
         passes.append((leaders, size))
-        edges, size = checkpointed_with_count(_contracted(edges, leaders, size))
+        edges, size = checkpointed_with_count(contracted(edges, leaders, size))
     resolved, most_nodes = passes.pop()
     for leaders, size in reversed(passes):
-        resolved, most_nodes = _followed(leaders, resolved, most_nodes), size
+        resolved, most_nodes = followed(leaders, resolved, most_nodes), size
     return resolved
 
 
