@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopscope.functions.arithmetic import sum_or_zero
+from hopscope.functions.arithmetic import floor_div, sum_or_zero
 from hopscope.functions.packets import SECOND_US, in_flow, is_outbound, microseconds, summed_volume, volume
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import sent_by_switch
 from hopscope.plans.crowding import CROWDED_ROWS, crowded_keys
 from hopscope.plans.ordered import SLICE, with_previous
-from hopscope.plans.sessions import cell_of, extent, time_cells, with_session_number
+from hopscope.plans.sessions import cell_of, extent, merge_spans, time_cells, with_session_number
 from hopscope.schemas import FLOW
 
 GAP_SECONDS = 0.05
@@ -20,6 +20,7 @@ GAP_US = 50_000
 SWEEP_GAPS_US = (1_000, 5_000, 10_000, 50_000, 100_000, 500_000, 1_000_000)
 SLICE_SECONDS = 0.25
 CELLS_PER_SLICE = 512
+SWEEP_SLICE_US = 4 * SECOND_US
 SWITCH_FLOW = ("switch_name", *FLOW)
 
 
@@ -117,40 +118,49 @@ def switch_flowlets(packets: DataFrame, ports: DataFrame, switches: DataFrame, g
 
 
 def flowlet_gap_sweep(
-    packets: DataFrame, ports: DataFrame, switches: DataFrame, gaps_us: Sequence[int] = SWEEP_GAPS_US
+    packets: DataFrame,
+    ports: DataFrame,
+    switches: DataFrame,
+    gaps_us: Sequence[int] = SWEEP_GAPS_US,
+    crowded_rows: int = 10 * CROWDED_ROWS,
+    slice_us: int = SWEEP_SLICE_US,
 ) -> DataFrame:
     """Number and size of the flowlets that each of several gaps would give, to choose a timeout.
 
     One sort serves all gaps: a flowlet's size is the difference between the running totals at its end and at the
-    end of the flowlet before it.
+    end of the flowlet before it. A crowded flow is sorted in slices of time, and only the first and last flowlet of
+    each slice are then compared across them.
     """
-    gaps = F.lit(sorted(set(gaps_us))).cast("array<bigint>")
-    in_order = Window.partitionBy(*SWITCH_FLOW).orderBy("start_us")
-    flowlet_ends = (
+    gaps, crowded = F.lit(sorted(set(gaps_us))).cast("array<bigint>"), crowded_keys(packets, FLOW, crowded_rows)
+    time_slice = F.when(F.lit(False) if crowded is None else crowded, floor_div(F.col("start_us"), slice_us))
+    in_order = Window.partitionBy(*SWITCH_FLOW, SLICE).orderBy("start_us")
+    per_gap = Window.partitionBy(*SWITCH_FLOW, SLICE, "gap_us").orderBy("end_us")
+    sizes, is_last = ("packet_count", "total_bytes"), F.col("next_us").isNull()
+    flowlets = (
         time_cells(forwarded_packets(packets, ports, switches), SWITCH_FLOW, min(gaps_us), *volume())
-        .select(
-            *SWITCH_FLOW,
-            "start_us",
-            (F.lead("start_us").over(in_order) - F.col("end_us")).alias("pause_us"),
-            F.sum("packet_count").over(in_order).alias("packets"),
-            F.sum("total_bytes").over(in_order).alias("bytes"),
-        )
+        .withColumn(SLICE, time_slice)
+        .withColumns({"next_us": F.lead("start_us").over(in_order), "first_us": F.min("start_us").over(in_order)})
+        .withColumns({name: F.sum(name).over(in_order) for name in sizes})
         .withColumn("gap_us", F.explode(gaps))
-        .where(F.col("pause_us").isNull() | (F.col("pause_us") > F.col("gap_us")))
+        .where(is_last | (F.col("next_us") - F.col("end_us") > F.col("gap_us")))
+        .withColumn("start_us", F.coalesce(F.lag("next_us").over(per_gap), "first_us"))
+        .withColumns({name: F.col(name) - F.lag(name, default=0).over(per_gap) for name in sizes})
     )
-    per_gap = Window.partitionBy(*SWITCH_FLOW, "gap_us").orderBy("start_us")
-    sizes = [(F.col(name) - F.lag(name, default=0).over(per_gap)).alias(name) for name in ("packets", "bytes")]
+    if crowded is not None:
+        at_border = F.col(SLICE).isNotNull() & (is_last | (F.col("start_us") == F.col("first_us")))
+        joined = merge_spans(flowlets.where(at_border), [*SWITCH_FLOW, "gap_us"], F.col("gap_us"), *summed_volume())
+        flowlets = flowlets.where(~at_border).unionByName(joined, allowMissingColumns=True)
     # One empty row per gap keeps it in the report when there is no traffic.
     every_gap = packets.sparkSession.range(1, numPartitions=1).select(F.explode(gaps).alias("gap_us"))
     return (
-        flowlet_ends.select("gap_us", *sizes)
+        flowlets.select("gap_us", *sizes)
         .unionByName(every_gap, allowMissingColumns=True)
         .groupBy("gap_us")
         .agg(
-            F.count("packets").alias("flowlet_count"),
-            F.count_if(F.col("packets") == 1).alias("single_packet_count"),
-            F.max("packets").alias("max_packets"),
-            F.max("bytes").alias("max_bytes"),
+            F.count("packet_count").alias("flowlet_count"),
+            F.count_if(F.col("packet_count") == 1).alias("single_packet_count"),
+            F.max("packet_count").alias("max_packets"),
+            F.max("total_bytes").alias("max_bytes"),
         )
     )
 

@@ -9,15 +9,37 @@ from hopscope.functions.arithmetic import floor_div
 from hopscope.plans.ordered import SLICE, in_overlapping_slices, with_running_sums
 
 SLICE_US = 250_000
+THIN_SLICES = 512
+
+
+def _in_thin_slices(rows: DataFrame, keys: Sequence[str], reach_us: int, slice_us: int) -> DataFrame:
+    """Equal rows as one with a ``weight``, in their own slice. Other slices in reach get its first and last event."""
+    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    sliced = weighted.withColumn(SLICE, floor_div(F.col("us"), slice_us))
+    outermost = (
+        rows.where("is_event")
+        .groupBy(*keys, floor_div(F.col("us"), slice_us))
+        .agg(F.array(F.min("us"), F.max("us")).alias("times"))
+        .select(*keys, F.explode("times").alias("us"), F.lit(True).alias("is_event"))
+    )
+    copies = in_overlapping_slices(outermost, "us", slice_us, ahead=reach_us, behind=reach_us)
+    return sliced.unionByName(copies, allowMissingColumns=True)
 
 
-def with_nearest_events(rows: DataFrame, keys: Sequence[str], reach_us: int, slice_us: int) -> DataFrame:
+def with_nearest_events(
+    rows: DataFrame, keys: Sequence[str], reach_us: int, slice_us: int, crowded: Column | None = None
+) -> DataFrame:
     """As-of join in both directions between the rows that have ``is_event`` set and those that do not.
 
     Returns the latter with ``earlier_us`` and ``later_us``: the time of the key's nearest event at or before, and
-    at or after the row. Each is null if no event lies within ``reach_us`` on that side.
+    at or after the row. Each is null if no event lies within ``reach_us`` on that side. Keys for which ``crowded``
+    holds are cut into much thinner slices, and a returned row stands for ``weight`` equal ones.
     """
     reach = F.when(F.col("is_event"), reach_us).otherwise(0)
+    ordinary = (rows if crowded is None else rows.where(~crowded)).withColumn("weight", F.lit(1))
+    sliced = in_overlapping_slices(ordinary, "us", slice_us, ahead=reach, behind=reach)
+    if crowded is not None:
+        sliced = sliced.unionByName(_in_thin_slices(rows.where(crowded), keys, reach_us, 1 + slice_us // THIN_SLICES))
     event_us = F.when(F.col("is_event"), F.col("us"))
     neighbourhood = Window.partitionBy(*keys, SLICE)
     nearest = {
@@ -25,8 +47,7 @@ def with_nearest_events(rows: DataFrame, keys: Sequence[str], reach_us: int, sli
         "later_us": F.min(event_us).over(neighbourhood.orderBy(F.desc("us"))),
     }
     return (
-        in_overlapping_slices(rows, "us", slice_us, ahead=reach, behind=reach)
-        .withColumns(nearest)
+        sliced.withColumns(nearest)
         .where("NOT is_event")
         .withColumns({name: F.when(F.abs(F.col(name) - F.col("us")) <= reach_us, F.col(name)) for name in nearest})
         .drop(SLICE, "is_copy", "is_event")

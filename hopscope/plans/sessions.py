@@ -23,7 +23,9 @@ def time_cells(events: DataFrame, keys: Sequence[str], gap_us: int, *measures: C
     return events.groupBy(cell_of(gap_us), *keys).agg(*span, *measures)
 
 
-def with_session_number(spans: DataFrame, keys: Sequence[str], gap_us: int, ties: Sequence[str] = ()) -> DataFrame:
+def with_session_number(
+    spans: DataFrame, keys: Sequence[str], gap_us: Column | int, ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``session``, counting from 1 per key in time order, and whether the span ``opens`` it.
 
     Spans may overlap. Of those that start together, the first by the columns ``ties`` opens the session.
@@ -39,6 +41,6 @@ def extent() -> list[Column]:
     return [F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")]
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap_us: int, *measures: Column) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap_us: Column | int, *measures: Column) -> DataFrame:
     """One row per key and ``session``, with ``start_us``, ``end_us`` and ``measures`` aggregated over its spans."""
     return with_session_number(spans, keys, gap_us).groupBy(*keys, "session").agg(*extent(), *measures)

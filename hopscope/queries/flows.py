@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import flowlets, flows
+from hopscope.operators.network import sent_by_switch
 from hopscope.plans.lineage import fresh_path, write_table
 from hopscope.queries.shared_sql import FLOW, IN_FLOW, SEEN, VOLUME
 from hopscope.sources.tables import read_table, read_tables
@@ -17,10 +18,17 @@ forwarded AS (
 
 
 def flowlet_marks(
-    spark: SparkSession, data_dir: str, gap_seconds: float = flowlets.GAP_SECONDS, exact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: float = flowlets.GAP_SECONDS,
+    exact: bool = False,
+    per_switch: bool = False,
 ) -> DataFrame:
-    """Every outbound packet of a flow, marked if it starts a flowlet."""
-    return flowlets.flowlet_marks(read_table(spark, data_dir, "packets"), gap_seconds, exact)
+    """Every outbound packet of a flow, marked if it starts a flowlet over all hops together or at its own switch."""
+    packets = read_table(spark, data_dir, "packets")
+    if per_switch:
+        packets = sent_by_switch(packets, *read_tables(spark, data_dir, "ports", "switches"))
+    return flowlets.flowlet_marks(packets, gap_seconds, exact, by=["switch_name"] if per_switch else [])
 
 
 FLOWLET_MARKS_SQL = f"""

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import flowlets, flows, links, reports, traffic
+from hopscope.operators.network import sent_by_switch
 from hopscope.plans.lineage import fresh_path
 from hopscope.queries.shared_sql import FLOW, IN_FLOW, SEEN, VOLUME
 from hopscope.sources.tables import read_table, read_tables
@@ -72,10 +73,17 @@ WHERE src_ip = '{reports.DEFAULT_SOURCE}' AND {IN_FLOW} AND total_length IS NOT
 
 
 def flowlet_count(
-    spark: SparkSession, data_dir: str, gap_seconds: float = flowlets.GAP_SECONDS, exact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: float = flowlets.GAP_SECONDS,
+    exact: bool = False,
+    per_switch: bool = False,
 ) -> DataFrame:
-    """The number of outbound flowlets in the whole network, at a gap of 50 ms."""
-    return flowlets.flowlet_count(read_table(spark, data_dir, "packets"), gap_seconds, exact)
+    """The number of outbound flowlets at a gap of 50 ms, formed over all hops together or for each switch apart."""
+    packets = read_table(spark, data_dir, "packets")
+    if per_switch:
+        packets = sent_by_switch(packets, *read_tables(spark, data_dir, "ports", "switches"))
+    return flowlets.flowlet_count(packets, gap_seconds, exact, by=["switch_name"] if per_switch else [])
 
 
 FLOWLET_COUNT_SQL = f"""

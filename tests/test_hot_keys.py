@@ -7,14 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hopscope.functions.arithmetic import floor_div
-from hopscope.operators.flowlets import flowlet_marks
+from hopscope.operators.flowlets import flowlet_gap_sweep, flowlet_marks
 from hopscope.operators.flows import flow_records
-from hopscope.operators.segments import link_loss_and_delay
+from hopscope.operators.segments import link_loss_and_delay, switch_queue_delay
 from hopscope.plans.crowding import crowded_keys
 from hopscope.plans.matching import with_nearest_events
 from hopscope.plans.ordered import with_previous, with_running_sums
-from hopscope.queries.flows import FLOWLET_MARKS_SQL
-from hopscope.queries.tcp import LINK_LOSS_AND_DELAY_SQL
+from hopscope.queries.flows import FLOWLET_GAP_SWEEP_SQL, FLOWLET_MARKS_SQL
+from hopscope.queries.tcp import LINK_LOSS_AND_DELAY_SQL, SWITCH_QUEUE_DELAY_SQL
 from hopscope.sources.tables import read_table, read_tables
 from tests.support.tables import assert_same_rows, packet, rows_of, sql_rows, table_of
 
@@ -47,14 +47,16 @@ def test_running_sums(events, width):
 
 
 @pytest.mark.parametrize("reach, width", [(0, 5), (12, 5), (12, 100)])
-def test_nearest_events(events, reach, width):
+@pytest.mark.parametrize("has_crowd", [False, True])
+def test_nearest_events(events, reach, width, has_crowd):
     by_time, event_us = Window.partitionBy("key").orderBy("us"), F.when(F.col("is_event"), F.col("us"))
     plain = {
         "earlier_us": F.max(event_us).over(by_time.rangeBetween(-reach, 0)),
         "later_us": F.min(event_us).over(by_time.rangeBetween(0, reach)),
     }
-    expected = rows_of(events.withColumns(plain).where("NOT is_event"))
-    assert_same_rows(with_nearest_events(events, ["key"], reach, width), expected)
+    expected = rows_of(events.withColumns(plain).where("NOT is_event").withColumn("weight", F.lit(1)))
+    crowded = F.col("key") == 0 if has_crowd else None
+    assert_same_rows(with_nearest_events(events, ["key"], reach, width, crowded), expected)
 
 
 def test_only_large_keys_count_as_crowded(spark):
@@ -73,6 +75,18 @@ def test_link_pairs_with_crowded_segments(spark, awkward_dir):
     assert_same_rows(result, sql_rows(awkward_dir, LINK_LOSS_AND_DELAY_SQL))
 
 
+def test_queue_delay_with_crowded_segments(spark, awkward_dir):
+    result = switch_queue_delay(*read_tables(spark, awkward_dir, "packets", "ports", "switches"), crowded_rows=10)
+    assert_same_rows(result, sql_rows(awkward_dir, SWITCH_QUEUE_DELAY_SQL), tolerance=1e-12)
+
+
+@pytest.mark.parametrize("slice_us", [700, 300_000])
+def test_gap_sweep_with_crowded_flows(spark, sample_dir, slice_us):
+    tables = read_tables(spark, sample_dir, "packets", "ports", "switches")
+    result = flowlet_gap_sweep(*tables, crowded_rows=20, slice_us=slice_us)
+    assert_same_rows(result, sql_rows(sample_dir, FLOWLET_GAP_SWEEP_SQL))
+
+
 @pytest.mark.parametrize("idle_us, active_us", [(9, 20), (9, 3), (0, 0)])
 def test_flow_records_with_long_chains_of_cuts(spark, awkward_dir, idle_us, active_us):
     times, records = sorted(random.Random(5).choices(range(-500, 500), k=500)), []
