@@ -1,8 +1,12 @@
 """Addresses: where they sit, whom they talk to and who floods them."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import addresses
+from hopscope.operators.pseudonyms import pseudonymized
+from hopscope.plans.lineage import fresh_path, write_table
 from hopscope.queries.shared_sql import SEEN, VOLUME
 from hopscope.sources.tables import read_table, read_tables
 
@@ -66,3 +70,13 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses scored by how much of the network's traffic leads to them."""
     return addresses.address_rank(read_table(spark, data_dir, "packets"))
+
+
+def pseudonymize_packets(
+    spark: SparkSession, data_dir: str, key: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write a copy of the packets for sharing, with keyed pseudonyms that keep flows and subnets intact."""
+    if key is None:
+        warnings.warn("without a secret key, anyone can undo these pseudonyms: do not share the copy", stacklevel=2)
+    copy = pseudonymized(read_table(spark, data_dir, "packets"), b"trial run" if key is None else key.encode())
+    return write_table(copy, output or fresh_path(spark, "pseudonymized-packets"))
