@@ -15,14 +15,15 @@ from hopscope import queries
 from hopscope.functions.names import CAPTURE_SUFFIXES
 from hopscope.ingest import conversion, loading, network, receipts, workflow
 from hopscope.operators import reports
-from hopscope.plans.lineage import checkpointed
+from hopscope.operators.pseudonyms import pseudonymized
+from hopscope.plans.lineage import checkpointed, write_table
 from hopscope.session import get_session
 from hopscope.sources.captures import capture_listing
 from hopscope.sources.folders import list_files
-from hopscope.sources.store import Store
+from hopscope.sources.store import LoadOptions, Store
 from hopscope.sources.tables import read_table, read_tables
 from hopscope.sources.topology import read_documents, valid_documents
-from hopscope.streaming import live, watch
+from hopscope.streaming import dashboard, live, watch
 from hopscope.streaming.running import packet_stream
 
 LIVE_REPORTS = {
@@ -42,6 +43,11 @@ PATHS = {
     "folder": "the folder in which new files appear",
     "output": "where to write the result",
 }
+LOAD_OPTIONS = {
+    "full_flags": "keep whole TCP flag groups of dump lines",
+    "global_clock": "count the times of all captures from one origin",
+    "applications": "name captured frames by their highest protocol",
+}
 NAMED_VALUES = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 
 
@@ -49,6 +55,9 @@ class BadSetting(ValueError):
     """A query was given a setting that it lacks, or a value that cannot be read."""
 
 
+USER_ERRORS = (BadSetting, loading.InvalidTopology, loading.ConflictingOptions, FileNotFoundError, FileExistsError)
+
+
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`hopscope.queries` by name."""
     modules = [import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__)]
@@ -60,32 +69,41 @@ def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _load(spark: SparkSession, store: str, topology: str, captures: str, dumps: str) -> DataFrame:
+def _load(
+    spark: SparkSession, store: str, topology: str, captures: str, dumps: str, options: LoadOptions | None
+) -> DataFrame:
     """Load a topology, all dumps, and the captures that have no dump."""
-    loading.load_network(Store(spark, store), topology, captures, dumps)
+    loading.load_network(Store(spark, store), topology, captures, dumps, options)
     return receipts.port_receipt(Store(spark, store))
 
 
-def _load_dumps(spark: SparkSession, store: str, dumps: str, replace: bool, full_flags: bool) -> DataFrame:
+def _load_dumps(spark: SparkSession, store: str, dumps: str, replace: bool, options: LoadOptions | None) -> DataFrame:
     """Load text dumps into a store that has its network."""
-    loading.load_dumps(Store(spark, store), dumps, replace, full_flags)
+    loading.load_dumps(Store(spark, store), dumps, replace, options)
     return _status(spark, store)
 
 
-def _load_captures(spark: SparkSession, store: str, captures: str, replace: bool, global_clock: bool) -> DataFrame:
+def _load_captures(
+    spark: SparkSession, store: str, captures: str, replace: bool, options: LoadOptions | None
+) -> DataFrame:
     """Load binary captures into a store that has its network."""
-    loading.load_captures(Store(spark, store), captures, replace, global_clock)
+    loading.load_captures(Store(spark, store), captures, replace, options)
     return _status(spark, store)
 
 
-def _reprocess(spark: SparkSession, store: str, captures: str, dumps: str) -> DataFrame:
+def _load_and_convert(spark: SparkSession, store: str, captures: str, dumps: str) -> DataFrame:
+    """Store captures under their highest protocol, and write dumps that agree."""
+    return workflow.load_and_convert(Store(spark, store), captures, dumps)
+
+
+def _reprocess(spark: SparkSession, store: str, captures: str, dumps: str, options: LoadOptions | None) -> DataFrame:
     """Try again the files whose last attempt did not succeed."""
-    return loading.reprocess_failed(Store(spark, store), captures, dumps)
+    return loading.reprocess_failed(Store(spark, store), captures, dumps, options)
 
 
 def _status(spark: SparkSession, store: str) -> DataFrame:
     """Show each file's last load attempt."""
-    return Store(spark, store).statuses().drop("checksum", "highest_id")
+    return Store(spark, store).statuses().drop("checksum")
 
 
 def _rejects(spark: SparkSession, store: str) -> DataFrame:
@@ -103,9 +121,9 @@ def _list_captures(spark: SparkSession, captures: str) -> DataFrame:
     return capture_listing(list_files(spark, captures, CAPTURE_SUFFIXES).locations())
 
 
-def _convert(spark: SparkSession, captures: str, dumps: str) -> DataFrame:
+def _convert(spark: SparkSession, captures: str, dumps: str, applications: bool) -> DataFrame:
     """Write a text dump for every capture that has none."""
-    return conversion.convert_captures(spark, captures, dumps)
+    return conversion.convert_captures(spark, captures, dumps, applications)
 
 
 def _catalogue_topologies(spark: SparkSession, topology: str, output: str) -> DataFrame:
@@ -119,14 +137,26 @@ def _merge_topology(spark: SparkSession, store: str, topology: str) -> DataFrame
     return network.network_inventory(Store(spark, store).table)
 
 
-def _watch(spark: SparkSession, kind: str, store: str, folder: str, interval: str | None) -> DataFrame:
+def _watch(
+    spark: SparkSession, kind: str, store: str, folder: str, interval: str | None, options: LoadOptions | None
+) -> DataFrame:
     """Load each file that appears in a folder exactly once."""
-    watch.watch_folder(Store(spark, store), kind, folder, f"{store}/watch/{kind}", interval).awaitTermination()
+    watching = watch.watch_folders(Store(spark, store), {kind: folder}, f"{store}/watch/{kind}", interval, options)
+    watching.awaitTermination()
     return _status(spark, store)
 
 
+def _watch_reports(
+    spark: SparkSession, store: str, captures: str, dumps: str, output: str, src_ip: str, **settings: object
+) -> DataFrame:
+    """Load each file that appears in two folders, and keep all five reports current."""
+    watching = dashboard.watch_to_reports(Store(spark, store), captures, dumps, output, src_ip=src_ip, **settings)
+    watching.awaitTermination()
+    return reports.report_digest(dashboard.Dashboard(Store(spark, store), output, src_ip).read())
+
+
 def _live(spark: SparkSession, name: str, tables: str, folder: str, output: str, interval: str | None) -> DataFrame:
-    """Keep a report current as packet files appear in a folder."""
+    """Keep a report current as packet files appear in a folder, or loads in a store."""
     build, network_tables = LIVE_REPORTS[name]
     report = build(packet_stream(spark, folder), *read_tables(spark, tables, *network_tables), output)
     report.start(interval).awaitTermination()
@@ -137,8 +167,7 @@ def _export(spark: SparkSession, tables: str, output: str, report: list[str] | N
     """Write the dashboard's reports as JSON records, and show where each one lies."""
     chosen = reports.run_reports(partial(read_table, spark, tables), report or reports.REPORT_NAMES, src_ip)
     reports.export_reports(spark, chosen, output)
-    folders = [(name, reports.current_export(spark, output, name)) for name in chosen]
-    return spark.createDataFrame(folders, "report string, folder string")
+    return spark.createDataFrame([(name, f"{output}/{name}") for name in chosen], "report string, folder string")
 
 
 def _dumps_to_reports(spark: SparkSession, store: str, dumps: str, output: str, src_ip: str) -> DataFrame:
@@ -146,6 +175,11 @@ def _dumps_to_reports(spark: SparkSession, store: str, dumps: str, output: str,
     return workflow.dumps_to_reports(Store(spark, store), dumps, output, src_ip)
 
 
+def _pseudonymize(spark: SparkSession, tables: str, output: str, key_file: Path) -> DataFrame:
+    """Write a copy of the packets with keyed pseudonyms for their addresses."""
+    return write_table(pseudonymized(read_table(spark, tables, "packets"), key_file.read_bytes()), output)
+
+
 def _settings_of(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(query).parameters
     return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
@@ -200,32 +234,41 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command(_load, "store", "topology", "captures", "dumps")
+    whole_load = command(_load, "store", "topology", "captures", "dumps")
     dumps, captures = command(_load_dumps, "store", "dumps"), command(_load_captures, "store", "captures")
     for loader in (dumps, captures):
         loader.add_argument("--replace", action="store_true", help="read files again that the store already holds")
-    dumps.add_argument("--full-flags", action="store_true", help="keep whole TCP flag groups")
-    captures.add_argument("--global-clock", action="store_true", help="count time from the folder's earliest frame")
-    command(_reprocess, "store", "captures", "dumps")
+    command(_load_and_convert, "store", "captures", "dumps")
+    retry = command(_reprocess, "store", "captures", "dumps")
     command(_status, "store")
     command(_rejects, "store")
     command(_compact, "store", "output")
     command(_list_captures, "captures")
-    command(_convert, "captures", "dumps")
+    convert = command(_convert, "captures", "dumps")
+    convert.add_argument("--applications", action="store_true", help=LOAD_OPTIONS["applications"])
     command(_catalogue_topologies, "topology", "output")
     command(_merge_topology, "store", "topology")
 
     watching, keeping = command(_watch, "store", "folder"), command(_live, "tables", "folder", "output")
-    watching.add_argument("kind", choices=watch.KINDS)
+    following = command(_watch_reports, "store", "captures", "dumps", "output")
+    watching.add_argument("kind", choices=loading.SUFFIXES)
     keeping.add_argument("name", choices=LIVE_REPORTS)
-    for stream in (watching, keeping):
+    for stream in (watching, keeping, following):
         stream.add_argument("--interval", help="such as '1 minute'; without it, stop when all input is worked off")
+    for loader in (whole_load, dumps, captures, retry, watching, following):
+        group = loader.add_argument_group("options that a store's first load fixes for all later ones")
+        for name, text in LOAD_OPTIONS.items():
+            flag = f"--{name.replace('_', '-')}"
+            group.add_argument(flag, dest="options", action="append_const", const=name, help=text)
 
     export, one_run = command(_export, "tables", "output"), command(_dumps_to_reports, "store", "dumps", "output")
     export.add_argument("--report", action="append", choices=reports.REPORT_NAMES, help="all five unless given")
-    for reporting in (export, one_run):
+    for reporting in (export, one_run, following):
         reporting.add_argument("--src-ip", default=reports.DEFAULT_SOURCE, help="the sender whose flows are listed")
 
+    sharing = command(_pseudonymize, "tables", "output")
+    sharing.add_argument("--key-file", type=Path, required=True, help="a local file that holds the secret key")
+
     query, ready = command(_query, "tables"), ready_queries()
     query.add_argument("name", choices=ready, metavar="name")
     query.add_argument("--set", dest="settings", help="change a setting of the query", **NAMED_VALUES)
@@ -242,11 +285,13 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print or write its result."""
     parser = _parser()
-    options = vars(parser.parse_args(argv))
-    run, json_path, rows_to_show = (options.pop(name) for name in ("run", "json", "show"))
+    arguments = vars(parser.parse_args(argv))
+    run, json_path, rows_to_show = (arguments.pop(name) for name in ("run", "json", "show"))
+    if arguments.get("options"):
+        arguments["options"] = LoadOptions(**dict.fromkeys(arguments["options"], True))
     try:
-        result = run(get_session(), **options)
-    except (BadSetting, loading.InvalidTopology, FileNotFoundError, FileExistsError) as error:
+        result = run(get_session(), **arguments)
+    except USER_ERRORS as error:
         parser.exit(1, f"{error}\n")
     if result is not None and json_path:
         reports.write_json(result, json_path)

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopscope.functions.arithmetic import sum_or_zero
+from hopscope.functions.arithmetic import floor_div, sum_or_zero
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX, has_suffix
 from hopscope.operators.connections import decode_captures
-from hopscope.operators.dissection import summary_line, with_description
+from hopscope.operators.dissection import highest_protocol, summary_line, with_applications, with_messages
 from hopscope.operators.summaries import parse_lines
+from hopscope.plans.lineage import fresh_path
 from hopscope.sources.folders import FileSet, list_files
 from hopscope.sources.storage import make_folder, write_named_files
 
+LINES_PER_PART = 2**18
+
 
 def dump_name(capture: str) -> Column:
     """The name of the dump of the capture named in column ``capture``."""
@@ -29,29 +32,39 @@ def new_captures(listing: DataFrame, dump_names: DataFrame) -> DataFrame:
     return captures.join(dumped_captures(dump_names), "file_name", "left_anti")
 
 
-def write_dumps(files: DataFrame, dump_dir: str) -> None:
-    """Write ``<capture>.txt`` for every sound capture, with a line per Ethernet frame. Others leave no dump."""
-    packets = with_description(decode_captures(files).where(F.col("state") == "ok"))
-    line = F.when(F.col("protocol").isNotNull(), F.concat(summary_line(), F.lit("\n"))).otherwise("")
-    pieces = packets.select(
+def dump_pieces(captures: FileSet, applications: bool = False) -> DataFrame:
+    """The lines of the sound captures' dumps, in the shape that :func:`write_named_files` takes."""
+    from_bytes = with_applications if applications else with_messages
+    protocol = highest_protocol() if applications else F.col("protocol")
+    packets = decode_captures(captures.locations().withColumn("is_wanted", F.lit(True)), from_bytes, captures.workload)
+    line = F.when(protocol.isNotNull(), F.concat(summary_line(protocol), F.lit("\n"))).otherwise("")
+    return packets.where(F.col("state") == "ok").select(
         dump_name("capture_file").alias("file_name"),
+        F.when(F.col("is_outsized"), floor_div(F.col("packet_number"), LINES_PER_PART)).alias("part"),
         F.col("packet_number").alias("position"),
         line.cast("binary").alias("content"),
     )
-    write_named_files(pieces, dump_dir)
 
 
-def convert_captures(spark: SparkSession, capture_dir: str, dump_dir: str) -> DataFrame:
-    """Convert the captures that have no dump yet. One that fails leaves none, and so is tried again next time.
+def write_new_dumps(captures: FileSet, dump_dir: str, applications: bool = False) -> FileSet:
+    """Write ``<capture>.txt``, with a line per Ethernet frame, for each sound capture that has no dump yet.
 
-    Returns a row per such capture, with the lines and frame bytes found on reading its new ``dump_file`` back.
+    With ``applications``, a frame that carries one is named after it and shows its message instead of its transport
+    header. Returns the captures that had no dump.
     """
+    spark = captures.listing.sparkSession
     make_folder(spark, dump_dir)
-    captures = list_files(spark, capture_dir, CAPTURE_SUFFIXES)
-    dumps = list_files(spark, dump_dir, [DUMP_SUFFIX])
-    pending = FileSet.chosen(captures.folder, new_captures(captures.listing, dumps.listing))
-    write_dumps(pending.locations(), dump_dir)
+    pending = captures.without(dumped_captures(list_files(spark, dump_dir, [DUMP_SUFFIX]).listing))
+    write_named_files(dump_pieces(pending, applications), dump_dir, fresh_path(spark, "dump-parts"))
+    return pending
+
 
+def convert_captures(spark: SparkSession, capture_dir: str, dump_dir: str, applications: bool = False) -> DataFrame:
+    """Convert the captures that have no dump yet. One that fails leaves none, and so is tried again next time.
+
+    Returns a row per such capture, with the lines and frame bytes found on reading its new ``dump_file`` back.
+    """
+    pending = write_new_dumps(list_files(spark, capture_dir, CAPTURE_SUFFIXES), dump_dir, applications)
     expected = pending.listing.select("file_name", dump_name("file_name")).toDF("capture_file", "file_name")
     written = (
         parse_lines(list_files(spark, dump_dir, [DUMP_SUFFIX]).only(expected).lines())

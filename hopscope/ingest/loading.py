@@ -1,153 +1,179 @@
-"""Load captures and dumps into a store. Every job can be repeated, or rerun after a stop, without duplicates."""
+"""Load captures and dumps into a store. Every job can be repeated, or rerun after a stop, without duplicates.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+All jobs take ``options``. The first load fixes them for the store; later ones may repeat them or leave them out.
+"""
+
+from collections.abc import Mapping
+from dataclasses import replace as replaced
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
+from hopscope.ingest import screening
 from hopscope.ingest.conversion import dump_name, dumped_captures
 from hopscope.ingest.network import merge_topology
-from hopscope.ingest.screening import rejects_of, screen_captures, screen_dumps, statuses_of
 from hopscope.operators.topology import latest_document
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import empty_table, union_all
-from hopscope.schemas import PACKETS
-from hopscope.sources.captures import earliest_frame
+from hopscope.schemas import PACKETS, TABLES
 from hopscope.sources.folders import FileSet, list_files
-from hopscope.sources.store import LOADED, Store
+from hopscope.sources.store import LOADED, LoadOptions, Store
 from hopscope.sources.topology import read_documents, valid_documents
 
+SUFFIXES = {"dumps": (DUMP_SUFFIX,), "captures": CAPTURE_SUFFIXES}
+
 
 class InvalidTopology(ValueError):
     """No valid topology document was given, so nothing was written."""
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Some ``files`` of one kind, and the function that reads and screens any choice of them."""
+class ConflictingOptions(ValueError):
+    """A load asked for other options than the store has, so nothing was written."""
+
 
-    files: FileSet
-    screen: Callable[[FileSet], DataFrame]
+def check_options(store: Store, options: LoadOptions | None) -> None:
+    """Refuse ``options`` that differ from those of the store."""
+    stored = store.options()
+    if options and stored and options != stored:
+        raise ConflictingOptions(f"this store is loaded with {stored}, not {options}")
 
 
-def dump_delivery(store: Store, dumps: FileSet, full_flags: bool = False) -> Delivery:
-    """Text dumps, to be screened against the store's ports."""
+def _settled(store: Store, options: LoadOptions | None, captures: FileSet | None = None) -> LoadOptions:
+    """The options for a load. A new shared clock starts at the earliest frame that this load stores, or in 1970."""
+    check_options(store, options)
+    options = store.options() or options or LoadOptions()
+    if not options.global_clock or options.origin_ns is not None:
+        return options
     network = store.table("ports"), store.table("switches")
-    return Delivery(dumps, lambda files: screen_dumps(files.lines(), *network, full_flags))
+    return replaced(options, origin_ns=captures and screening.earliest_packet_ns(captures.locations(), *network) or 0)
 
 
-def capture_delivery(store: Store, captures: FileSet, origin_ns: int | None = None) -> Delivery:
-    """Binary captures, to be screened against the store's ports."""
+def _listed(store: Store, **folders: str) -> dict[str, FileSet]:
+    return {kind: list_files(store.spark, folder, SUFFIXES[kind]) for kind, folder in folders.items()}
+
+
+def _screened(store: Store, kind: str, files: FileSet, options: LoadOptions) -> DataFrame:
     network = store.table("ports"), store.table("switches")
-    return Delivery(captures, lambda files: screen_captures(files.locations(), *network, origin_ns))
+    if kind == "dumps":
+        return screening.screen_dump_files(files, *network, options.full_flags)
+    return screening.screen_captures(files.locations(), *network, options, files.workload)
 
 
-def _attempted_now(attempts: DataFrame) -> DataFrame:
-    return attempts.withColumn("attempted_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
+def _attempted_now(attempts: DataFrame, job: str) -> DataFrame:
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return attempts.withColumns({"attempted_at": now, "loaded_by": F.lit(job)})
 
 
-def _store_screened(store: Store, screened: DataFrame) -> None:
+def _store_screened(store: Store, screened: DataFrame, options: LoadOptions, job: str) -> int:
     load = store.stage(screened.withColumnRenamed("file_name", "capture_file"))
     written = load.rows.withColumnRenamed("capture_file", "file_name")
-    store.commit(load, _attempted_now(statuses_of(written)), rejects_of(written.where(~F.col("is_packet"))))
+    rejects = screening.rejects_of(written.where(~F.col("is_packet")))
+    store.commit(load, _attempted_now(screening.statuses_of(written), job), rejects, options)
+    return load.number
 
 
-def store_deliveries(store: Store, deliveries: Sequence[Delivery]) -> None:
-    """Store all files of ``deliveries`` as one load, each in place of any earlier rows.
+def store_delivery(store: Store, delivery: Mapping[str, FileSet], options: LoadOptions | None, job: str) -> list[int]:
+    """Store some ``dumps`` and ``captures`` as one load, each in place of any earlier rows, and log them under ``job``.
 
-    Without files nothing is written, except that a store which has no packet table yet gets an empty one.
+    Returns the number of that load, if there were files. Otherwise nothing is written, except that a store's first
+    load always creates the packet table and fixes the options.
     """
-    screened = [delivery.screen(delivery.files) for delivery in deliveries if delivery.files.workload.files]
+    options = _settled(store, options, delivery.get("captures"))
+    screened = [_screened(store, kind, files, options) for kind, files in delivery.items() if files.workload.files]
     if screened:
-        _store_screened(store, union_all(screened))
-    elif not store.loads():
-        import_packets(store, empty_table(store.spark, PACKETS))
+        return [_store_screened(store, union_all(screened), options, job)]
+    if not store.options():
+        load = store.stage(empty_table(store.spark, PACKETS))
+        store.commit(load, empty_table(store.spark, TABLES["ingest_log"]), options=options)
+    return []
 
 
 def _unchanged_files(store: Store, screened: DataFrame) -> DataFrame:
     """The ``file_name`` of each screened file that comes out exactly as at its last attempt."""
-    same = ["file_name", "status", "checksum"]
-    return statuses_of(screened).join(store.statuses(), same, "left_semi").select("file_name")
+    same = ["file_name", "status", "lines_read", "checksum"]
+    return screening.statuses_of(screened).join(store.statuses(), same, "left_semi").select("file_name")
 
 
-def _news(store: Store, delivery: Delivery, replace: bool = False) -> Delivery:
-    """The part of a delivery that would change the store. Stored files are only looked at with ``replace``.
+def without_unchanged(store: Store, kind: str, files: FileSet, tried_names: DataFrame) -> FileSet:
+    """``files`` but for those among ``tried_names`` that would change nothing, so that their rows keep their ids."""
+    options = store.options()
+    if not options or not (tried := files.only(tried_names)).workload.files:
+        return files
+    return files.without(_unchanged_files(store, _screened(store, kind, tried, options)))
 
-    An unchanged file is neither written nor logged again, so its rows keep their ids.
-    """
-    if not store.loads():
-        return delivery
-    files = delivery.files if replace else delivery.files.without(store.stored_files())
-    tried = files.only(store.ingest_log())
-    if tried.workload.files:
-        files = files.without(_unchanged_files(store, delivery.screen(tried)))
-    return Delivery(files, delivery.screen)
 
+def _load_news(store: Store, delivery: Mapping[str, FileSet], replace: bool, options: LoadOptions | None) -> None:
+    def news(kind: str, files: FileSet) -> FileSet:
+        candidates = files if replace else files.without(store.stored_files())
+        return without_unchanged(store, kind, candidates, store.ingest_log())
 
-def load_dumps(store: Store, dump_dir: str, replace: bool = False, full_flags: bool = False) -> None:
+    if store.loads():
+        delivery = {kind: news(kind, files) for kind, files in delivery.items()}
+    store_delivery(store, delivery, options, "load")
+
+
+def load_dumps(store: Store, dump_dir: str, replace: bool = False, options: LoadOptions | None = None) -> None:
     """Load a folder's text dumps. Files that the store already holds are not even read, unless ``replace`` is set."""
-    dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX])
-    store_deliveries(store, [_news(store, dump_delivery(store, dumps, full_flags), replace)])
+    _load_news(store, _listed(store, dumps=dump_dir), replace, options)
 
 
-def load_captures(store: Store, capture_dir: str, replace: bool = False, global_clock: bool = False) -> None:
-    """Decode a folder's binary captures straight into the store; ``replace`` is as for :func:`load_dumps`.
+def load_captures(store: Store, capture_dir: str, replace: bool = False, options: LoadOptions | None = None) -> None:
+    """Decode a folder's binary captures straight into the store; ``replace`` is as for :func:`load_dumps`."""
+    _load_news(store, _listed(store, captures=capture_dir), replace, options)
 
-    With ``global_clock``, times count from the earliest frame in the folder. Stored captures are searched for it
-    too, so that later loads stay on the same clock.
-    """
-    captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES)
-    origin_ns = earliest_frame(captures.locations()).first()[0] if global_clock else None
-    store_deliveries(store, [_news(store, capture_delivery(store, captures, origin_ns), replace)])
+
+def load_folders(store: Store, capture_dir: str, dump_dir: str, options: LoadOptions | None = None) -> None:
+    """Load the new captures and dumps together, as separate recordings even where a dump is named after a capture."""
+    _load_news(store, _listed(store, dumps=dump_dir, captures=capture_dir), False, options)
 
 
 def load_dump_lines(store: Store, lines: DataFrame, ports: DataFrame, switches: DataFrame) -> None:
     """Load dumps from a table of ``file_name``, ``line_number`` and ``line``. A changed dump replaces its rows."""
-    lines = lines.where(F.col("file_name").endswith(DUMP_SUFFIX))
+    lines, options = lines.where(F.col("file_name").endswith(DUMP_SUFFIX)), _settled(store, None)
     tried, count = checkpointed_with_count(store.statuses().where("checksum IS NOT NULL").select("file_name"))
     if count:
         again = lookup_join(lines, tried, "file_name", count, spread_by="line_number", how="left_semi")
-        unchanged, count = checkpointed_with_count(_unchanged_files(store, screen_dumps(again, ports, switches)))
+        screened = screening.screen_dumps(again, ports, switches, options.full_flags)
+        unchanged, count = checkpointed_with_count(_unchanged_files(store, screened))
         lines = lookup_join(lines, unchanged, "file_name", count, spread_by="line_number", how="left_anti")
     if not (count and lines.isEmpty()):
-        _store_screened(store, screen_dumps(lines, ports, switches))
+        _store_screened(store, screening.screen_dumps(lines, ports, switches, options.full_flags), options, "load")
 
 
-def load_network(store: Store, topology: str, capture_dir: str, dump_dir: str) -> None:
+def load_network(
+    store: Store, topology: str, capture_dir: str, dump_dir: str, options: LoadOptions | None = None
+) -> None:
     """The whole load: the network from ``topology``, then all dumps, and all captures that have no dump.
 
     ``topology`` is a document, or a folder whose latest valid document is taken. It is validated before any write.
     No traffic is loaded both ways: a dump that appears after its capture has been stored is left alone.
     """
+    check_options(store, options)
     document, count = checkpointed_with_count(latest_document(valid_documents(read_documents(store.spark, topology))))
     if not count:
         raise InvalidTopology(f"no valid topology document at {topology}")
-    dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX])
-    captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).without(dumped_captures(dumps.listing))
+    dumps, captures = _listed(store, dumps=dump_dir, captures=capture_dir).values()
+    captures = captures.without(dumped_captures(dumps.listing))
     merge_topology(store, document)
     if store.loads():
         dumps = dumps.without(store.stored_files().select(dump_name("file_name").alias("file_name")))
-    deliveries = dump_delivery(store, dumps), capture_delivery(store, captures)
-    store_deliveries(store, [_news(store, delivery) for delivery in deliveries])
+    _load_news(store, {"dumps": dumps, "captures": captures}, False, options)
 
 
-def reprocess_failed(store: Store, capture_dir: str, dump_dir: str) -> DataFrame:
+def reprocess_failed(store: Store, capture_dir: str, dump_dir: str, options: LoadOptions | None = None) -> DataFrame:
     """Try again the files whose last logged attempt did not succeed, and read no others.
 
     Returns each retried file with its ``previous_status``, its new ``status`` and its ``rows_loaded``.
     """
     unfinished = store.statuses().where(~F.col("status").eqNullSafe(LOADED))
     unfinished = unfinished.select("file_name", F.col("status").alias("previous_status"))
-    dumps = list_files(store.spark, dump_dir, [DUMP_SUFFIX]).only(unfinished)
-    captures = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).only(unfinished)
-    last_load = max(store.loads(), default=0)
-    store_deliveries(store, [dump_delivery(store, dumps), capture_delivery(store, captures)])
+    listed = _listed(store, dumps=dump_dir, captures=capture_dir)
+    loads = store_delivery(store, {kind: files.only(unfinished) for kind, files in listed.items()}, options, "retry")
 
-    retried = store.ingest_log().where(F.col("load") > last_load).select("file_name", "status")
-    stored = store.packets().groupBy(F.col("capture_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
+    retried = store.ingest_log(loads).select("file_name", "status")
+    stored = store.packets_of(loads).groupBy("capture_file").count().toDF("file_name", "rows_loaded")
     return unfinished.join(retried, "file_name").join(stored, "file_name", "left").fillna(0)
 
 
@@ -156,7 +182,7 @@ def import_packets(store: Store, packets: DataFrame) -> None:
     if store.loads():
         raise ValueError("packets can only be imported into an empty store, where their ids cannot clash")
     files = packets.groupBy(F.col("capture_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
-    store.commit(store.stage(packets), _attempted_now(files.withColumn("status", F.lit(LOADED))))
+    store.commit(store.stage(packets), _attempted_now(files.withColumn("status", F.lit(LOADED)), "import"))
 
 
 def import_log(store: Store, ingest_log: DataFrame) -> None:

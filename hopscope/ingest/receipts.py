@@ -1,14 +1,20 @@
 """What a store holds after a load, counted in its stored rows rather than taken from the loader's word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.arithmetic import sum_or_zero
-from hopscope.functions.packets import capturing_port, is_inbound, is_outbound, volume
+from hopscope.functions.packets import capturing_port, in_flow, is_inbound, is_outbound, volume
+from hopscope.ingest.conversion import dump_name
 from hopscope.operators.network import link_ends, named_ports
+from hopscope.schemas import ENDS
 from hopscope.sources.store import Store
 
 
+def _period() -> list[Column]:
+    return [F.min("timestamp_seconds").alias("first_ts"), F.max("timestamp_seconds").alias("last_ts")]
+
+
 def port_receipt(store: Store) -> DataFrame:
     """Every port, idle ones too, with the type of its link and its stored packets and bytes."""
     link_types = link_ends(store.table("links")).groupBy("port_id").agg(F.min_by("link_type", "id").alias("link_type"))
@@ -32,9 +38,31 @@ def port_receipt(store: Store) -> DataFrame:
 
 def file_receipt(store: Store) -> DataFrame:
     """Every file that has rows, with its capture point, its volume and its period."""
-    period = F.min("timestamp_seconds").alias("first_ts"), F.max("timestamp_seconds").alias("last_ts")
     per_file = store.packets().groupBy("capture_file", "capture_direction", capturing_port().alias("port_id"))
-    return per_file.agg(*volume(), *period)
+    return per_file.agg(*volume(), *_period())
+
+
+def job_receipt(store: Store) -> DataFrame:
+    """Every file that has rows, with the job that stored it and what the load options show in: times and flags."""
+    jobs = store.stored_files().groupBy("file_name").agg(F.max_by("loaded_by", "load"))
+    syn_acks = F.count_if(F.col("tcp_flags") == "[SYN, ACK]").alias("syn_ack_count")
+    sacks = F.count_if("sack_perm").alias("sack_count")
+    per_file = store.packets().groupBy("capture_file")
+    stored = per_file.agg(F.count("*").alias("packet_count"), *_period(), syn_acks, sacks)
+    return jobs.toDF("capture_file", "loaded_by").join(stored, "capture_file")
+
+
+def protocol_receipt(store: Store, dump_lines: DataFrame) -> DataFrame:
+    """The stored volume and flows of every file and protocol, beside the lines that its dump has for that protocol."""
+    flow_count = F.count_distinct(F.when(in_flow(), F.struct(*ENDS))).alias("flow_count")
+    stored = (
+        store.packets()
+        .groupBy("capture_file", "protocol")
+        .agg(*volume(), sum_or_zero("payload_length").alias("payload_bytes"), flow_count)
+    )
+    written = dump_lines.groupBy("file_name", F.split_part("line", F.lit(" "), F.lit(6)).alias("protocol")).count()
+    both = stored.withColumn("file_name", dump_name("capture_file")).join(written, ["file_name", "protocol"], "left")
+    return both.select(*stored.columns, F.coalesce("count", F.lit(0)).alias("lines_written"))
 
 
 def status_receipt(store: Store) -> DataFrame:

@@ -1,9 +1,12 @@
 """Decide what becomes of every dump line and every frame: a packet, a reject, or nothing.
 
-Both kinds of input are brought into one shape, a *screened* row per line or frame (and one per empty file), from
-which the packets, the rejects and the file statuses of a load are all derived and so always agree.
+Both kinds of input are brought into one shape, a *screened* row per line or frame, from which the packets, the
+rejects and the file statuses of a load are all derived and so always agree. An empty or rejected file is only
+counted, and has a row that says how many ``lines_read`` it stands for.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +20,17 @@ from hopscope.functions.names import (
 )
 from hopscope.functions.packets import is_inbound, is_outbound
 from hopscope.operators.connections import decode_captures
+from hopscope.operators.decoding import is_decodable
+from hopscope.operators.dissection import highest_protocol, with_applications
 from hopscope.operators.summaries import parse_lines
 from hopscope.plans.shaping import where_computed
 from hopscope.schemas import PACKETS
-from hopscope.sources.captures import seconds_since
-from hopscope.sources.store import LOADED
+from hopscope.sources.captures import read_frames, seconds_since
+from hopscope.sources.folders import FileSet, Workload
+from hopscope.sources.store import LOADED, LoadOptions
 
 PACKET_VALUES = [name for name in PACKETS.names if name not in ("id", "capture_file")]
-SCREENED = ["file_name", "file_reason", "was_read", "is_packet", "line_number", "line", "reason"]
+SCREENED = ["file_name", "file_reason", "lines_read", "is_packet", "line_number", "line", "reason"]
 
 
 def with_capturing_port(rows: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
@@ -64,36 +70,70 @@ def port_attribution(dumps: DataFrame, captures: DataFrame, ports: DataFrame, sw
     )
 
 
-def screen_dumps(lines: DataFrame, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
-    """Screen dump lines, without a shuffle. A bad line is rejected alone; the rest of its file still loads."""
-    dumps = with_capturing_port(lines.where(has_suffix("file_name", [DUMP_SUFFIX])), ports, switches)
+def _screen_lines(accepted: DataFrame, rejected: DataFrame, full_flags: bool) -> DataFrame:
+    """Screen the lines of accepted dumps, and add the ``lines`` counted in rejected ones. Both know their ports."""
     was_read, reason = F.col("line").isNotNull(), F.col("reason")
     outcome = {
-        "was_read": was_read,
-        "is_packet": was_read & F.col("file_reason").isNull() & reason.isNull(),
+        "lines_read": was_read.cast("long"),
+        "is_packet": was_read & reason.isNull(),
         "line": F.when(reason.isNotNull(), F.col("line")),
     }
-    return parse_lines(dumps, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
+    parsed = parse_lines(accepted, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
+    counted = rejected.selectExpr("file_name", "file_reason", "lines AS lines_read", "false AS is_packet")
+    return parsed.unionByName(counted, allowMissingColumns=True)
 
 
-def screen_captures(files: DataFrame, ports: DataFrame, switches: DataFrame, origin_ns: int | None = None) -> DataFrame:
-    """Screen the frames of captures. A damaged file is rejected whole; frames that are not Ethernet are passed over.
-
-    Times count from each file's first frame, unless ``origin_ns`` (since 1970) gives one start for all files.
-    """
-    decoded = decode_captures(files, keep_bytes=False).withColumnRenamed("capture_file", "file_name")
-    if origin_ns is not None:
-        decoded = decoded.withColumn("timestamp_seconds", seconds_since(F.lit(origin_ns)))
+def screen_dumps(lines: DataFrame, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
+    """Screen a table of dump lines, without shuffling any. A bad line is rejected alone; the rest of its file loads."""
+    dumps = with_capturing_port(lines.where(has_suffix("file_name", [DUMP_SUFFIX])), ports, switches)
+    rejected = dumps.where("file_reason IS NOT NULL").groupBy("file_name", "file_reason")
+    return _screen_lines(dumps.where("file_reason IS NULL"), rejected.agg(F.count("line").alias("lines")), full_flags)
+
+
+def screen_dump_files(files: FileSet, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
+    """The same for dumps in a folder. Names are judged first, so a rejected file's text never leaves its reader."""
+    named = with_capturing_port(files.listing, ports, switches)
+    lines = replace(files, listing=named.where("file_reason IS NULL")).lines()
+    counts = replace(files, listing=named.where("file_reason IS NOT NULL")).line_counts()
+    return _screen_lines(*(with_capturing_port(rows, ports, switches) for rows in (lines, counts)), full_flags)
+
+
+def _with_verdict(files: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
+    """Captures, marked so that their reader only counts the frames of those that will be rejected."""
+    is_wanted = F.isnull("file_reason").alias("is_wanted")
+    return with_capturing_port(files, ports, switches).select(*files.columns, is_wanted)
+
+
+def earliest_packet_ns(files: DataFrame, ports: DataFrame, switches: DataFrame) -> int | None:
+    """The least ``epoch_ns`` among the frames that loading these captures would store."""
+    return read_frames(_with_verdict(files, ports, switches)).where(is_decodable()).agg(F.min("epoch_ns")).first()[0]
+
+
+def screen_captures(
+    files: DataFrame,
+    ports: DataFrame,
+    switches: DataFrame,
+    options: LoadOptions = LoadOptions(),
+    workload: Workload | None = None,
+) -> DataFrame:
+    """Screen the frames of captures. A damaged file is rejected whole; frames that are not Ethernet are passed over."""
+    from_bytes = with_applications if options.applications else None
+    decoded = decode_captures(_with_verdict(files, ports, switches), from_bytes, workload)
+    if options.applications:
+        decoded = decoded.withColumn("protocol", highest_protocol())
+    if options.global_clock:
+        decoded = decoded.withColumn("timestamp_seconds", seconds_since(F.lit(options.origin_ns)))
     file_reason = F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))
     outcome = {
         "file_reason": file_reason,
-        "was_read": F.col("packet_number").isNotNull(),
-        "is_packet": file_reason.isNull() & F.col("protocol").isNotNull(),
+        "lines_read": F.col("frame_count"),
+        "is_packet": F.col("protocol").isNotNull(),
         "line_number": F.lit(None).cast("long"),
         "line": F.lit(None).cast("string"),
         "reason": F.lit(None).cast("string"),
     }
-    return with_capturing_port(decoded, ports, switches).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
+    named = with_capturing_port(decoded.withColumnRenamed("capture_file", "file_name"), ports, switches)
+    return named.withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
 
 
 def rejects_of(screened: DataFrame) -> DataFrame:
@@ -121,9 +161,9 @@ def statuses_of(screened: DataFrame) -> DataFrame:
     return (
         screened.groupBy("file_name", F.col("file_reason").alias("detail"))
         .agg(
-            F.count_if("was_read").alias("lines_read"),
+            F.sum("lines_read").alias("lines_read"),
             F.count_if("is_packet").alias("rows_loaded"),
-            F.bit_xor(fingerprint).alias("checksum"),
+            F.bit_xor(F.when(F.col("file_reason").isNull(), fingerprint).otherwise(0)).alias("checksum"),
         )
         .withColumn("status", status)
     )

@@ -1,16 +1,32 @@
-"""From a folder of dumps to the dashboard's reports in one run."""
+"""Jobs that run several steps in one go."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from hopscope.ingest.loading import load_dumps
-from hopscope.operators.reports import DEFAULT_SOURCE, current_export, export_reports, report_digest, run_reports
-from hopscope.sources.store import Store
+from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
+from hopscope.ingest.conversion import write_new_dumps
+from hopscope.ingest.loading import load_captures, load_dumps
+from hopscope.ingest.receipts import protocol_receipt
+from hopscope.operators.reports import DEFAULT_SOURCE, export_reports, report_digest, run_reports
+from hopscope.sources.folders import list_files
+from hopscope.sources.store import LoadOptions, Store
 
 
 def dumps_to_reports(store: Store, dump_dir: str, output: str, src_ip: str = DEFAULT_SOURCE) -> DataFrame:
     """Load the dumps into a store that has its network, export all five reports, and return a digest of the export."""
     load_dumps(store, dump_dir)
-    reports = run_reports(store.table, src_ip=src_ip)
+    reports, read_json = run_reports(store.table, src_ip=src_ip), store.spark.read.json
     export_reports(store.spark, reports, output)
-    folders = {name: current_export(store.spark, output, name) for name in reports}
-    return report_digest({name: store.spark.read.json(folders[name], rows.schema) for name, rows in reports.items()})
+    return report_digest({name: read_json(f"{output}/{name}", rows.schema) for name, rows in reports.items()})
+
+
+def load_and_convert(store: Store, capture_dir: str, dump_dir: str) -> DataFrame:
+    """Store captures under their highest protocol, and write a dump that agrees for each one that was accepted.
+
+    Stored rows keep their transport values whatever their protocol. Returns the :func:`protocol_receipt`.
+    """
+    load_captures(store, capture_dir, options=replace(store.options() or LoadOptions(), applications=True))
+    accepted = list_files(store.spark, capture_dir, CAPTURE_SUFFIXES).only(store.stored_files())
+    write_new_dumps(accepted, dump_dir, applications=True)
+    return protocol_receipt(store, list_files(store.spark, dump_dir, [DUMP_SUFFIX]).lines())

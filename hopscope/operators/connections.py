@@ -1,5 +1,7 @@
 """The last step of decoding: TCP values that depend on earlier segments of the same connection and file."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from hopscope.operators.decoding import decode_frames, with_tcp_headers
 from hopscope.plans.lineage import scratch_table
 from hopscope.schemas import ENDS
 from hopscope.sources.captures import FRAMES_PER_RUN, unpack_captures
+from hopscope.sources.folders import Workload
 
 ORIGINS = ("seq_start", "ack_start", "scale")
 
@@ -71,21 +74,24 @@ def _with_origins_by_run(segments: DataFrame) -> DataFrame:
     )
 
 
-def decode_captures(files: DataFrame, keep_bytes: bool = True) -> DataFrame:
+def decode_captures(
+    files: DataFrame, from_bytes: Callable[[DataFrame], DataFrame] | None = None, workload: Workload | None = None
+) -> DataFrame:
     """The frames of captures with every value that the packet table holds; see :func:`unpack_captures` for the rows.
 
     ``seq`` and ``ack`` are relative to each direction's start within the file, and ``window_size`` is scaled.
-    Outsized captures pass through the shared folder, so turn ``keep_bytes`` off unless the ``frame`` is needed.
+    That takes a shuffle, before which the ``frame`` is dropped; ``from_bytes`` can add columns from it first. The
+    frames of captures that were shared between tasks have ``is_outsized`` set.
     """
 
-    def headers(frames: DataFrame) -> DataFrame:
-        rows = with_tcp_headers(decode_frames(frames))
-        return rows if keep_bytes else rows.drop("frame")
+    def headers(frames: DataFrame, is_outsized: bool) -> DataFrame:
+        rows = with_tcp_headers(decode_frames(frames)).withColumn("is_outsized", F.lit(is_outsized))
+        return (from_bytes(rows) if from_bytes else rows).drop("frame")
 
-    ordinary, outsized = unpack_captures(files)
-    decoded = _with_origins(headers(ordinary), "capture_file")
+    ordinary, outsized = unpack_captures(files, workload=workload)
+    decoded = _with_origins(headers(ordinary, False), "capture_file")
     if outsized is not None:
-        decoded = decoded.unionByName(_with_origins_by_run(headers(outsized)))
+        decoded = decoded.unionByName(_with_origins_by_run(headers(outsized, True)))
     scale = F.when(F.col("is_syn"), 1).otherwise(F.coalesce("scale", F.lit(1)))
     relative = {
         "seq": F.pmod(F.col("raw_seq") - F.col("seq_start"), F.lit(SEQUENCE_SPACE)),

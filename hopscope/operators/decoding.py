@@ -66,6 +66,16 @@ def _after_ipv6() -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), most_extensions), _carried(first, F.col("l3") + 40), skip_extension)
 
 
+def is_decodable() -> Column:
+    """Whether a frame has a whole Ethernet header, and so gets a protocol."""
+    return (F.col("link_layer") == ETHERNET) & (F.col("captured_length") >= 14)
+
+
+def captured_payload() -> Column:
+    """As much of a decoded frame's TCP or UDP payload as was captured, without padding."""
+    return F.substring("frame", F.col("l7") + 1, F.col("payload_length"))
+
+
 def with_layers(frames: DataFrame) -> DataFrame:
     """Add ``network`` and ``protocol``, the innermost whole header, and the offsets ``l2``, ``l3`` and ``l4``.
 
@@ -74,7 +84,7 @@ def with_layers(frames: DataFrame) -> DataFrame:
     network = F.col("network")
     tag_bytes = F.shiftright(F.length(F.regexp_extract(F.hex("frame"), VLAN_TAGS, 1)), 1)
     return (
-        frames.withColumn("l2", F.when((F.col("link_layer") == ETHERNET) & (F.col("captured_length") >= 14), 0))
+        frames.withColumn("l2", F.when(is_decodable(), 0))
         .withColumn("l3", F.col("l2") + 14 + F.when(unsigned("l2", 12, 2).isin(*VLAN_TYPES), tag_bytes).otherwise(0))
         .withColumn("ether_type", unsigned("l3", -2, 2))
         .withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.functions.wire import digits, ipv4_address, mac_address, unsigned
+from hopscope.operators.decoding import captured_payload
 from hopscope.operators.summaries import ARROW, LABELLED_FIELDS, SACK_TOKEN
 from hopscope.plans.shaping import code_break
 from hopscope.schemas import FRAME
@@ -36,7 +37,8 @@ HTTP_METHODS = "GET|HEAD|POST|PUT|DELETE|CONNECT|OPTIONS|TRACE|PATCH"
 HTTP_START = rf"\A(?:(?:{HTTP_METHODS}) \S++(?: HTTP/|.{{0,5}}\z)|HTTP/\d\.\d \d\d\d)"
 SSH_START = r"\ASSH-\d\.\d+-"
 TLS_START = r"\A[\x14-\x17]\x03[\x00-\x04]"
-DNS_QUESTION = r"(?s)\A.{4}\x00\x01.{6}[\x01-\x3f]([^\x00]++)\x00\x00(.)"
+DNS_LABEL = "|".join(rf"\x{length:02x}.{{{length}}}" for length in range(1, 64))
+DNS_QUESTION = rf"(?s)\A.{{4}}(?!\x00\x00).{{8}}((?:{DNS_LABEL}){{0,127}}+)\x00(?:\x00(.)|..).."
 PRINTABLE_START = r"\A[ -~]*"
 
 
@@ -75,31 +77,40 @@ def _control_description() -> Column:
     )
 
 
-def with_description(packets: DataFrame) -> DataFrame:
-    """Add a ``description`` of each decoded frame's headers: three words or more, with all a dump line has to carry."""
-    fields = [_labelled(label, F.col(name)) for name, (label, _) in LABELLED_FIELDS.items()]
-    fields.insert(list(LABELLED_FIELDS).index("tsval"), F.when(F.col("sack_perm"), SACK_TOKEN))
-    transport = _words(F.col("src_l4_port"), ARROW, F.col("dst_l4_port"), F.nullif("tcp_flags", F.lit("")), *fields)
+def with_messages(decoded: DataFrame) -> DataFrame:
+    """Add the ``message`` of each frame without transport ports: three words or more, read from its bytes."""
     return (
-        packets.withColumn("description", F.when(F.col("protocol").isin("TCP", "UDP"), transport))
-        .withColumn("icmp_type", F.when(F.col("protocol").isin("ICMP", "ICMPv6"), unsigned("l4", 0, 1)))
+        decoded.withColumn("icmp_type", F.when(F.col("protocol").isin("ICMP", "ICMPv6"), unsigned("l4", 0, 1)))
         .transform(code_break)
-        .withColumn("description", F.coalesce("description", _control_description()))
+        .withColumn("message", F.when(~F.col("protocol").isin("TCP", "UDP"), _control_description()))
         .transform(code_break)
     )
 
 
-def summary_line() -> Column:
-    """The dump line of a frame :func:`with_description`. Parsing it gives the frame's values back."""
+def description() -> Column:
+    """A frame's ``message``, or else all that a dump line has to carry of its transport header."""
+    fields = [_labelled(label, F.col(name)) for name, (label, _) in LABELLED_FIELDS.items()]
+    fields.insert(list(LABELLED_FIELDS).index("tsval"), F.when(F.col("sack_perm"), SACK_TOKEN))
+    transport = _words(F.col("src_l4_port"), ARROW, F.col("dst_l4_port"), F.nullif("tcp_flags", F.lit("")), *fields)
+    return F.coalesce("message", F.when(F.col("src_l4_port").isNotNull(), transport))
+
+
+def highest_protocol() -> Column:
+    """The ``application`` that :func:`with_applications` found in a frame, or else its innermost header."""
+    return F.coalesce("application", "protocol")
+
+
+def summary_line(protocol: Column) -> Column:
+    """The dump line of a frame :func:`with_messages`. Parsing it gives the frame's values back."""
     return _words(
         F.col("packet_number"),
         F.format_string("%.9f", "timestamp_seconds"),
         F.col("src_ip"),
         ARROW,
         F.col("dst_ip"),
-        F.col("protocol"),
+        protocol,
         F.coalesce(F.col("total_length").cast("string"), F.lit("-")),
-        F.col("description"),
+        description(),
     )
 
 
@@ -108,12 +119,13 @@ def _application_description() -> Column:
     application, payload = F.col("by_content"), F.col("payload")
     record = unsigned("l7", 0, 1)
     handshake = F.when(record == 22, _named(TLS_HANDSHAKES, unsigned("l7", 5, 1)))
+    name = F.regexp_replace(F.regexp_extract(payload, DNS_QUESTION, 1), "[^!-~]", ".")
     dns = _words(
         "Standard query",
         F.when(unsigned("l7", 2, 1) >= 0x80, "response"),
         _hex_field("", "l7", 0),
         _named(DNS_TYPES, F.ascii(F.regexp_extract(payload, DNS_QUESTION, 2))),
-        F.regexp_replace(F.regexp_extract(payload, DNS_QUESTION, 1), "[^!-~]", "."),
+        F.coalesce(F.nullif(F.substr(name, F.lit(2)), F.lit("")), F.lit("<Root>")),
     )
     return (
         F.when(application.isin("HTTP", "SSH"), F.regexp_extract(payload, PRINTABLE_START, 0))
@@ -123,8 +135,8 @@ def _application_description() -> Column:
     )
 
 
-def dissect_applications(packets: DataFrame) -> DataFrame:
-    """Each decoded frame's highest ``protocol``, its ``transport`` and a ``description``.
+def with_applications(decoded: DataFrame) -> DataFrame:
+    """Add the ``application`` that a frame carries, if any, and its ``message``, both read from its bytes.
 
     ``evidence`` says how the protocol is known: from the ``payload`` (HTTP, TLS and SSH on any port, and DNS
     questions), from a registered ``port`` alone, or from the ``header`` where no application shows. Frames are
@@ -143,22 +155,27 @@ def dissect_applications(packets: DataFrame) -> DataFrame:
         .when(is_tcp & payload.rlike(SSH_START), "SSH")
         .when(~is_tcp & F.col("by_port").isin("DNS", "MDNS") & payload.rlike(DNS_QUESTION), F.col("by_port"))
     )
-    application = F.coalesce("by_content", "by_port")
     evidence = F.when(F.col("by_content").isNotNull(), "payload").when(F.col("by_port").isNotNull(), "port")
-    description = F.when(application.isNotNull(), _application_description()).otherwise(F.col("description"))
-    payload_bytes = F.substring("frame", F.col("l7") + 1, F.col("payload_length"))
+    message = F.when(F.col("application").isNotNull(), _application_description()).otherwise(F.col("message"))
     return (
-        with_description(packets.where(F.col("packet_number").isNotNull()))
-        .withColumns({"payload": F.decode(payload_bytes, "ISO-8859-1"), "by_port": by_port})
+        with_messages(decoded)
+        .withColumns({"payload": F.decode(captured_payload(), "ISO-8859-1"), "by_port": by_port})
         .withColumn("by_content", by_content)
-        .select(
-            *FRAME,
-            "src_ip",
-            "dst_ip",
-            "total_length",
-            F.coalesce(application, "protocol").alias("protocol"),
-            F.when(F.col("protocol").isin("TCP", "UDP"), F.col("protocol")).alias("transport"),
-            evidence.when(is_decoded, "header").alias("evidence"),
-            description.alias("description"),
-        )
+        .withColumn("application", F.coalesce("by_content", "by_port"))
+        .withColumns({"evidence": evidence.when(is_decoded, "header"), "message": message})
+        .drop("payload", "by_port", "by_content")
+    )
+
+
+def dissect_applications(packets: DataFrame) -> DataFrame:
+    """The highest ``protocol``, the ``transport`` and a ``description`` of frames decoded :func:`with_applications`."""
+    return packets.where(F.col("packet_number").isNotNull()).select(
+        *FRAME,
+        "src_ip",
+        "dst_ip",
+        "total_length",
+        highest_protocol().alias("protocol"),
+        F.when(F.col("protocol").isin("TCP", "UDP"), F.col("protocol")).alias("transport"),
+        "evidence",
+        description().alias("description"),
     )

@@ -18,7 +18,7 @@ from hopscope.operators.traffic import average_payload, packets_per_port
 from hopscope.plans.shaping import run_together, union_all
 from hopscope.schemas import NETWORK_TABLES
 from hopscope.sources.folders import list_files
-from hopscope.sources.storage import marked_writer, next_number, whole_folders
+from hopscope.sources.storage import exists, marked_writer, next_number, rename
 
 TableSource = Callable[[str], DataFrame]
 
@@ -50,26 +50,28 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output: str) -> None:
-    """Write each report to ``<output>/<name>/export=<n>``, which replaces its earlier export once it is whole.
+    """Publish each report as the folder ``<output>/<name>``, in place of its earlier export.
 
-    Overwriting in place would leave the dashboard without a report while the job runs, and for good if it stops.
+    A report is written aside and renamed once it is whole, so a run that stops leaves the last good one where it
+    was. Superseded exports are kept under ``<output>/_history``, which Spark's readers pass over.
     """
 
     def export(name: str) -> None:
-        folder = f"{output}/{name}"
-        write_json(reports[name], f"{folder}/export={next_number(spark, folder, 'export')}")
+        published, history = f"{output}/{name}", f"{output}/_history/{name}"
+        aside = f"{history}/export={next_number(spark, history, 'export')}"
+        write_json(reports[name], f"{aside}/draft")
+        supersedes = exists(spark, published)
+        if supersedes:
+            rename(spark, published, f"{aside}/superseded")
+        try:
+            rename(spark, f"{aside}/draft", published)
+        finally:
+            if supersedes and not exists(spark, published):
+                rename(spark, f"{aside}/superseded", published)
 
     run_together(spark, *(partial(export, name) for name in reports))
 
 
-def current_export(spark: SparkSession, output: str, name: str) -> str:
-    """The folder that holds a report's records: the highest-numbered one that was written in full."""
-    exports = whole_folders(spark, f"{output}/{name}", "export")
-    if not exports:
-        raise FileNotFoundError(f"no export of {name} in {output}")
-    return exports[max(exports)]
-
-
 def _exported_records(spark: SparkSession, name: str, schema: StructType, output: str) -> DataFrame:
     def described(column: StructField) -> Column:
         value, is_number = F.col("record")[column.name], isinstance(column.dataType, NumericType)
@@ -79,7 +81,7 @@ def _exported_records(spark: SparkSession, name: str, schema: StructType, output
             (value if is_number else F.lit(None)).cast("double").alias("number_value"),
         )
 
-    lines = list_files(spark, current_export(spark, output, name), [".json"]).lines().where(F.col("line").isNotNull())
+    lines = list_files(spark, f"{output}/{name}", [".json"]).lines().where(F.col("line").isNotNull())
     return lines.withColumn("record", F.from_json("line", schema)).select(
         F.lit(name).alias("report"), "file_name", "line_number", F.array(*map(described, schema)).alias("fields")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopscope.operators import decoding, dissection
 from hopscope.operators.connections import decode_captures
 from hopscope.schemas import ENDS, FRAME
-from hopscope.sources.captures import frame_dump, read_frames, with_global_clock
+from hopscope.sources.captures import frame_dump, frame_times, read_frames
 from hopscope.sources.tables import archived_captures
 
 
@@ -21,8 +21,7 @@ def pcapng_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame's time since the start of its own file, and since the earliest frame of all."""
-    files = archived_captures(spark, data_dir)
-    return with_global_clock(read_frames(files), files).select(*FRAME, "timestamp_seconds", "global_seconds")
+    return frame_times(read_frames(archived_captures(spark, data_dir)))
 
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +39,11 @@ def decode_tcp_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_tcp_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every TCP segment's numbers relative to the start of its connection, and its scaled window."""
-    segments = decode_captures(archived_captures(spark, data_dir), keep_bytes=False).where("protocol = 'TCP'")
+    segments = decode_captures(archived_captures(spark, data_dir)).where("protocol = 'TCP'")
     return segments.select(*FRAME, "seq", "ack", "window_size")
 
 
 def dissect_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame's highest protocol, such as HTTP, TLS or DNS, and a description of it."""
-    return dissection.dissect_applications(decode_captures(archived_captures(spark, data_dir)))
+    packets = decode_captures(archived_captures(spark, data_dir), dissection.with_applications)
+    return dissection.dissect_applications(packets)

@@ -66,6 +66,7 @@ TABLES = {
     "packets": PACKETS,
     **NETWORK_TABLES,
     "capture_files": schema_of(capture_file=TEXT, arrived_at=TIME, content=BYTES),
+    "payload_captures": schema_of(capture_file=TEXT, arrived_at=TIME, content=BYTES),
     "dump_lines": schema_of(dump_file=TEXT, line_number=LONG, line=TEXT, arrived_at=TIME),
     "topology_files": schema_of(topology_file=TEXT, saved_at=TIME, content=TEXT),
     "ingest_log": schema_of(file_name=TEXT, attempted_at=TIME, status=TEXT, detail=TEXT),

@@ -1,7 +1,8 @@
 """Binary captures as rows.
 
 The input has one row per file: ``file_name``, ``size_bytes``, and either its ``content`` or the ``folder`` it lies
-in. Files in a folder are streamed by the tasks, and so may be of any size.
+in. Files in a folder are streamed by the tasks, and so may be of any size. Where the input says whether a file
+``is_wanted``, the frames of unwanted and of damaged files are only counted.
 """
 
 import io
@@ -19,9 +20,9 @@ from pyspark.sql.types import StructType
 
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
-from hopscope.plans.lineage import checkpointed
+from hopscope.plans.lineage import checkpointed, scratch_table
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
-from hopscope.sources.containers import NS_PER_SECOND, CaptureFile
+from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, widened
 from hopscope.sources.folders import TASK_BYTES, Workload, piece_starts
 from hopscope.sources.storage import arrow_path
 
@@ -29,7 +30,7 @@ ROWS_PER_BATCH = 2_048
 READ_BUFFER_BYTES = 2**18
 # A file's state is known only at its end. Up to this size its frames are held until then, above it they are read twice.
 HELD_BYTES = 16 * 2**20
-MOST_BYTES_PER_TASK = 2**30
+MOST_BYTES_PER_TASK = 256 * 2**20
 FRAMES_PER_RUN = 4_096
 
 LISTING = schema_of(
@@ -38,6 +39,7 @@ LISTING = schema_of(
 FRAMES = schema_of(
     capture_file=TEXT,
     state=TEXT,
+    frame_count=LONG,
     file_start_ns=LONG,
     packet_number=LONG,
     epoch_ns=LONG,
@@ -45,8 +47,10 @@ FRAMES = schema_of(
     total_length=LONG,
     frame=BYTES,
 )
-PIECE_KEY = schema_of(file_name=TEXT, size_bytes=LONG, folder=TEXT, start=LONG)
-PIECES = StructType([*PIECE_KEY, *schema_of(entry=LONG, frame_count=LONG, exit=LONG, same_headers=BOOLEAN, state=TEXT)])
+PIECE_KEY = schema_of(file_name=TEXT, size_bytes=LONG, folder=TEXT, is_wanted=BOOLEAN, start=LONG)
+WALK = schema_of(entry=LONG, frame_count=LONG, exit=LONG, same_headers=BOOLEAN, first_ns=LONG, last_ns=LONG)
+PIECES = StructType([*PIECE_KEY, *WALK, *schema_of(container=TEXT, state=TEXT)])
+NO_FRAME = (None,) * 6
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,19 +85,30 @@ def capture_listing(files: DataFrame) -> DataFrame:
     """Each capture's container, number of frames, period and state: ``ok``, ``damaged``, ``foreign`` or ``empty``."""
 
     def described(file: dict, capture: CaptureFile) -> Iterator[tuple]:
-        count, first_ns, last_ns = 0, None, None
+        count, period = 0, (None, None)
         for count, (epoch_ns, *_) in enumerate(capture, start=1):
-            if epoch_ns is not None:
-                first_ns = epoch_ns if first_ns is None else min(first_ns, epoch_ns)
-                last_ns = epoch_ns if last_ns is None else max(last_ns, epoch_ns)
-        yield file["file_name"], capture.size, capture.container, capture.state, count, first_ns, last_ns
+            period = widened(period, epoch_ns)
+        yield file["file_name"], capture.size, capture.container, capture.state, count, *period
+
+    workload = None if "content" in files.columns else Workload.of(files)
+    if workload is None or (is_outsized := _outsized(workload)) is None:
+        return _map_captures(files, described, LISTING)
+    pieces = capture_pieces(files.where(is_outsized), workload.fair_share(TASK_BYTES), workload.tasks)
+    whole = files.join(pieces, "file_name", "left_anti").repartition(workload.tasks)
+    totals = F.sum("frame_count"), F.min("first_ns"), F.max("last_ns")
+    return _map_captures(whole, described, LISTING).union(
+        pieces.groupBy("file_name", "size_bytes", "container", "state").agg(*totals)
+    )
+
 
-    return _map_captures(files, described, LISTING)
+def _outsized(workload: Workload) -> Column | None:
+    """The condition for captures above a core's share of all bytes, or 256 MiB; None if there is no such capture."""
+    share = workload.fair_share(MOST_BYTES_PER_TASK)
+    return F.col("size_bytes") > share if workload.largest_bytes > share else None
 
 
-def earliest_frame(files: DataFrame) -> DataFrame:
-    """A single value: the least ``epoch_ns`` in all captures, null if they have no frames."""
-    return capture_listing(files).agg(F.min("first_ns"))
+def _is_only_counted(file: dict, state: str) -> bool:
+    return file.get("is_wanted") is not None and not (file["is_wanted"] and state == "ok")
 
 
 def seconds_since(origin_ns: Column) -> Column:
@@ -116,12 +131,13 @@ def _frames_of_files(files: DataFrame, container: str | None) -> DataFrame:
         if container not in (None, capture.container):
             return
         is_held = capture.size <= HELD_BYTES
-        seen = deque(capture, maxlen=None if is_held else 1)
-        if not seen:
-            yield file["file_name"], capture.state, None, None, None, None, None, None
-        for number, frame in enumerate(seen if is_held else capture, start=1):
+        seen = deque(enumerate(capture, start=1), maxlen=None if is_held else 1)
+        if not seen or _is_only_counted(file, capture.state):
+            yield file["file_name"], capture.state, seen[-1][0] if seen else 0, *NO_FRAME
+            return
+        for number, frame in seen if is_held else enumerate(capture, start=1):
             if number == 1:
-                of_file = file["file_name"], capture.state, frame[0]
+                of_file = file["file_name"], capture.state, 1, frame[0]
             yield *of_file, number, *frame
 
     return _frames(files, frames_of)
@@ -129,7 +145,10 @@ def _frames_of_files(files: DataFrame, container: str | None) -> DataFrame:
 
 def _frames_of_pieces(pieces: DataFrame) -> DataFrame:
     def frames_of(piece: dict, capture: CaptureFile) -> Iterator[tuple]:
-        of_file = piece["file_name"], piece["state"], next(iter(capture))[0]
+        if _is_only_counted(piece, piece["state"]):
+            yield piece["file_name"], piece["state"], piece["frame_count"], *NO_FRAME
+            return
+        of_file = piece["file_name"], piece["state"], 1, next(iter(capture))[0]
         frames = islice(capture.frames_from(piece["entry"]), piece["frame_count"])
         for number, frame in enumerate(frames, start=piece["frames_before"] + 1):
             yield *of_file, number, *frame
@@ -148,7 +167,7 @@ def capture_pieces(files: DataFrame, piece_bytes: int, tasks: int, container: st
     def walked(file: dict, capture: CaptureFile) -> Iterator[tuple]:
         if container in (None, capture.container):
             piece = capture.piece(file["start"], file["start"] + piece_bytes)
-            yield *(file[name] for name in PIECE_KEY.names), *piece, capture.state
+            yield *map(file.get, PIECE_KEY.names), *piece, capture.container, capture.state
 
     in_order = Window.partitionBy("file_name").orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -179,23 +198,22 @@ def _frames_of_outsized(files: DataFrame, container: str | None, workload: Workl
     if "content" in files.columns:
         return dealt_out(files)
     pieces = capture_pieces(files, workload.fair_share(TASK_BYTES), workload.tasks, container)
-    uncut = files.join(pieces, "file_name", "left_anti").repartition(workload.tasks)
-    return _frames_of_pieces(pieces.repartition(workload.tasks)).unionByName(dealt_out(uncut))
-
+    frames, uncut = _frames_of_pieces(pieces.repartition(workload.tasks)), files.join(pieces, "file_name", "left_anti")
+    return frames if uncut.isEmpty() else frames.unionByName(dealt_out(uncut.repartition(workload.tasks)))
 
-def unpack_captures(files: DataFrame, container: str | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """The frames of the ordinary captures, and those of the outsized ones if there are any.
 
-    A capture is outsized if it exceeds a core's share of all bytes, or 1 GiB, and is then shared between tasks.
+def unpack_captures(
+    files: DataFrame, container: str | None = None, workload: Workload | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The frames of the ordinary captures, and those of the outsized ones, shared between tasks, if there are any.
 
     Each row has its file's ``state`` and its ``timestamp_seconds`` since that file's first frame. A capture without
-    frames has a single row with a null ``packet_number``, so that it can still be accounted for.
+    frames, or one that is only counted, has rows with a null ``packet_number``, so that it can still be accounted
+    for: ``frame_count`` says how many frames a row stands for. ``workload`` saves measuring the files.
     """
-    workload = Workload.of(files)
-    share = workload.fair_share(MOST_BYTES_PER_TASK)
-    if workload.largest_bytes <= share:
+    workload = workload or Workload.of(files)
+    if (is_outsized := _outsized(workload)) is None:
         return _frames_of_files(files, container), None
-    is_outsized = F.col("size_bytes") > share
     outsized = _frames_of_outsized(files.where(is_outsized), container, workload)
     return _frames_of_files(files.where(~is_outsized), container), outsized
 
@@ -212,6 +230,7 @@ def frame_dump(frames: DataFrame) -> DataFrame:
     return frames.select(*headers, F.lower(F.hex("frame")).alias("frame_hex"))
 
 
-def with_global_clock(frames: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``global_seconds``: the time since the earliest frame of all ``files``."""
-    return frames.withColumn("global_seconds", seconds_since(earliest_frame(files).scalar()))
+def frame_times(frames: DataFrame) -> DataFrame:
+    """Each frame's ``timestamp_seconds``, and ``global_seconds`` since the earliest of all. Frames are cut once."""
+    times = scratch_table(frames.select("capture_file", "packet_number", "timestamp_seconds", "epoch_ns"))
+    return times.withColumn("global_seconds", seconds_since(times.agg(F.min("epoch_ns")).scalar())).drop("epoch_ns")

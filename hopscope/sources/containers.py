@@ -44,12 +44,22 @@ class Piece(NamedTuple):
 
     ``entry`` and ``exit`` are the offsets of the first frame from the range's start and from its end on; None if the
     file ends or breaks off before. ``same_headers`` says that no new section or interface came up on the way.
+    The two times are the least and the greatest of the frames.
     """
 
     entry: int | None
     frame_count: int
     exit: int | None
     same_headers: bool
+    first_ns: int | None = None
+    last_ns: int | None = None
+
+
+def widened(period: tuple[int | None, int | None], epoch_ns: int | None) -> tuple[int | None, int | None]:
+    """The least and greatest time of a period, once it takes in one more."""
+    if epoch_ns is None:
+        return period
+    return (epoch_ns, epoch_ns) if period[0] is None else (min(period[0], epoch_ns), max(period[1], epoch_ns))
 
 
 class CaptureFile:
@@ -85,15 +95,16 @@ class CaptureFile:
         guess, entry, count, exit_ = self._likely_record(start), None, 0, None
         if guess is None or not next(iter(self), None):
             return Piece(entry, count, exit_, same_headers=False)
-        first_frame = self._record_start
-        for _ in self.frames_from(guess):
+        first_frame, period = self._record_start, (None, None)
+        for epoch_ns, *_ in self.frames_from(guess):
             if entry is None and self._record_start >= start:
                 entry = self._record_start
             if self._record_start >= end:
                 exit_ = self._record_start
                 break
-            count += entry is not None
-        return Piece(entry, count, exit_, same_headers=self._last_header < first_frame)
+            if entry is not None:
+                count, period = count + 1, widened(period, epoch_ns)
+        return Piece(entry, count, exit_, self._last_header < first_frame, *period)
 
     def _likely_record(self, offset: int) -> int | None:
         """A place shortly before ``offset`` from which several everyday records follow each other."""

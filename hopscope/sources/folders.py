@@ -1,28 +1,29 @@
-"""Folders of raw files: list them, choose among them by name, and read only what was chosen."""
+"""Folders of raw files: list them, choose among them by name, and read only what was chosen.
+
+Spark's file sources hide empty files and some names, and read every file before a join could discard it. So a task
+lists the folder into a table, and tasks fetch the chosen files by name. Only names are ever shuffled.
+"""
 
 import io
-import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
-from hopscope.plans.lineage import checkpointed
-from hopscope.schemas import BYTES
+from hopscope.plans.lineage import scratch_table
+from hopscope.schemas import BYTES, LONG
 from hopscope.sources.storage import arrow_path, qualified
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
-# Spark's file sources hide names that start with _ or a dot, Hadoop cannot open those with a colon, and whether the
-# JVM finds names beyond ASCII depends on its locale.
-AWKWARD_NAME = r"^[_.]|:|[^ -~]"
+NAMES_PER_BATCH = 10_000
 SMALL_FILE_BYTES = 2**20
 PIECE_BYTES = 16 * 2**20
 TASK_BYTES = 128 * 2**20
@@ -57,23 +58,16 @@ class Workload:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Some files of one folder. ``listing`` has their ``file_name``, ``size_bytes`` and ``modified_at``.
-
-    A whole folder is read by Spark's binary file source (``scan``), with the few files added that it has
-    ``passed_over``. That source would read every file before a join could discard it, so once files have been
-    chosen, tasks fetch just those by name instead.
-    """
+    """Some files of one folder. ``listing`` has their ``file_name``, ``size_bytes`` and ``modified_at``."""
 
     folder: str
     listing: DataFrame
     workload: Workload
-    scan: DataFrame | None = None
-    passed_over: DataFrame | None = None
 
     @classmethod
     def chosen(cls, folder: str, listing: DataFrame) -> "FileSet":
         """The files that a listing of a qualified ``folder`` has at this moment."""
-        listing = checkpointed(listing)
+        listing = scratch_table(listing.select(*LISTING.names))
         return cls(folder, listing, Workload.of(listing))
 
     def only(self, names: DataFrame) -> "FileSet":
@@ -90,7 +84,11 @@ class FileSet:
 
     def contents(self) -> DataFrame:
         """The listing with each file's bytes as ``content``. One value holds up to 2 GiB."""
-        return self._contents(F.lit(True))
+        return self._read(self.listing, None, "content", BYTES, bytes)
+
+    def line_counts(self) -> DataFrame:
+        """Rows of ``file_name`` and ``lines`` that add up to each text file's lines; one row at least per file."""
+        return self._counted_pieces(self.listing, self.workload.fair_share(PIECE_BYTES)).drop("start")
 
     def lines(self, max_piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """``file_name``, ``line_number`` from 1 and ``line`` of UTF-8 text files; an empty one has a null line.
@@ -100,39 +98,56 @@ class FileSet:
         """
         piece_bytes = self.workload.fair_share(max_piece_bytes)
         is_small = F.col("size_bytes") <= piece_bytes
-        pieces = self._contents(is_small).select("file_name", F.lit(0).cast("long").alias("lines_before"), "content")
+        pieces = self.listing.where(is_small).selectExpr("file_name", "0L AS start", "0L AS lines_before")
         if self.workload.largest_bytes > piece_bytes:
-            ranges = self.listing.where(~is_small).select("file_name", piece_starts(piece_bytes).alias("start"))
             earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-            numbered = (
-                self._fetched(ranges, piece_bytes)
-                .select("file_name", "start", F.size(_lines_of_content()).alias("lines"))
+            pieces = pieces.unionByName(
+                self._counted_pieces(self.listing.where(~is_small), piece_bytes)
                 .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
                 .where("lines > 0")
+                .drop("lines")
             )
-            pieces = pieces.unionByName(self._fetched(numbered, piece_bytes).drop("start", "lines"))
-        return pieces.select("*", F.posexplode_outer(_lines_of_content()).alias("index", "line")).select(
-            "file_name", (F.col("lines_before") + F.coalesce("index", F.lit(0)) + 1).alias("line_number"), "line"
+        line_number = (F.col("lines_before") + F.coalesce("index", F.lit(0)) + 1).alias("line_number")
+        return (
+            self._read(pieces, piece_bytes, "content", BYTES, bytes)
+            .select("*", F.posexplode_outer(_lines_of_content()).alias("index", "line"))
+            .select("file_name", line_number, "line")
         )
 
-    def _contents(self, condition: Column) -> DataFrame:
-        if self.scan is None:
-            return self._fetched(self.listing.where(condition))
-        empty = self.passed_over.where("size_bytes = 0").withColumn("content", F.lit(b"")).coalesce(1)
-        files = self.scan.where(condition).unionByName(empty)
-        if not (awkward := self.passed_over.where(condition).where("size_bytes > 0")).isEmpty():
-            files = files.unionByName(_with_content(awkward, self.folder))
-        # Spark gives a task few files however small they are, and each such task would write a file of its own.
-        mostly_small = self.workload.total_bytes < (self.workload.files - self.workload.cores) * SMALL_FILE_BYTES
-        return files.repartition(self.workload.tasks, "file_name") if mostly_small else files
+    def _counted_pieces(self, files: DataFrame, piece_bytes: int) -> DataFrame:
+        pieces = files.select("file_name", piece_starts(piece_bytes).alias("start"))
+        return self._read(pieces, piece_bytes, "lines", LONG, _line_count)
+
+    def _read(
+        self, rows: DataFrame, piece_bytes: int | None, name: str, kind: DataType, value_of: Callable[[bytes], object]
+    ) -> DataFrame:
+        """Add a value made from each ``file_name``: from all of it, or the lines that begin in a piece at ``start``."""
+        folder = self.folder
 
-    def _fetched(self, rows: DataFrame, piece_bytes: int | None = None) -> DataFrame:
-        return _with_content(rows.repartition(self.workload.tasks), self.folder, piece_bytes)
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, path = arrow_path(folder)
+            for batch in batches:
+                values, held_bytes = [], 0
+                for done, row in enumerate(batch.to_pylist(), start=1):
+                    with filesystem.open_input_file(f"{path}/{row['file_name']}") as file:
+                        content = _lines_starting_in(file, row["start"], piece_bytes) if piece_bytes else file.read()
+                    values.append(value_of(content))
+                    held_bytes += len(content)
+                    if held_bytes >= PIECE_BYTES or done == len(batch):
+                        yield batch[done - len(values) : done].append_column(name, pa.array(values))
+                        values, held_bytes = [], 0
+
+        return rows.repartition(self.workload.tasks).mapInArrow(fetch, StructType(list(rows.schema)).add(name, kind))
 
 
 def piece_starts(piece_bytes: int) -> Column:
     """One row for each offset at which a piece of a file of ``size_bytes`` begins."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    return F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(piece_bytes)))
+
+
+def _line_count(content: bytes) -> int:
+    return content.count(b"\n") + (content[-1:] not in (b"", b"\n"))
 
 
 def _lines_of_content() -> Column:
@@ -142,79 +157,28 @@ def _lines_of_content() -> Column:
 
 
 def _lines_starting_in(source: pa.NativeFile, start: int, length: int) -> bytes:
-    reader = io.BufferedReader(source)
+    reader, end = io.BufferedReader(source), min(start + length, source.size())
     if start:
         reader.seek(start - 1)
         reader.readline()
-    piece = reader.read(max(start + length - reader.tell(), 0))
+    piece = reader.read(max(end - reader.tell(), 0))
     return piece if not piece or piece.endswith(b"\n") else piece + reader.readline()
 
 
-def _with_content(rows: DataFrame, folder: str, piece_bytes: int | None = None) -> DataFrame:
-    """Add the ``content`` of each ``file_name``: all of it, or the lines that begin in a piece from ``start``."""
+def folder_listing(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
+    """The files directly in a qualified ``folder`` whose name ends in one of ``suffixes``, as a task finds them."""
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = arrow_path(folder)
-        for batch in batches:
-            contents, held_bytes = [], 0
-            for done, row in enumerate(batch.to_pylist(), start=1):
-                with filesystem.open_input_file(f"{path}/{row['file_name']}") as source:
-                    content = _lines_starting_in(source, row["start"], piece_bytes) if piece_bytes else source.read()
-                contents.append(content)
-                held_bytes += len(content)
-                if held_bytes >= PIECE_BYTES or done == len(batch):
-                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                    contents, held_bytes = [], 0
-
-    return rows.mapInArrow(fetch, StructType(list(rows.schema)).add("content", BYTES))
-
-
-def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffixes: Sequence[str]) -> DataFrame:
-    """A batch or stream of the files directly in a qualified ``folder``, but for empty and awkwardly named ones."""
-    files = (
-        reader.format("binaryFile")
-        .schema(BINARY_FILES)
-        .option("pathGlobFilter", "*{" + ",".join(suffixes) + "}")
-        # Without this, a subfolder named like a partition would hide the folder's own files.
-        .option("recursiveFileLookup", True)
-        .load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder))
-    )
-    depth = folder.rstrip("/").count("/") + 1
-    return (
-        files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .where(~F.url_decode("_metadata.file_name").rlike(AWKWARD_NAME))
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-        )
-    )
-
-
-def _entries(folder: str, suffixes: Sequence[str]) -> list[fs.FileInfo]:
-    filesystem, path = arrow_path(folder)
-    entries = filesystem.get_file_info(fs.FileSelector(path))
-    return [entry for entry in entries if entry.is_file and entry.base_name.endswith(tuple(suffixes))]
+        entries = filesystem.get_file_info(fs.FileSelector(path))
+        files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(tuple(suffixes)))
+        while rows := [(file.base_name, file.size, file.mtime) for file in islice(files, NAMES_PER_BATCH)]:
+            yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=LISTING)
 
-
-def _passed_over(spark: SparkSession, entries: Sequence[fs.FileInfo]) -> DataFrame:
-    """A listing of the few files that :func:`scan_folder` does not show."""
-    unseen = (file for file in entries if not file.size or re.search(AWKWARD_NAME, file.base_name))
-    rows = [dict(zip(LISTING.names, (file.base_name, file.size, file.mtime))) for file in unseen]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, LISTING))
+    return spark.range(1, numPartitions=1).mapInArrow(listed, from_arrow_schema(LISTING))
 
 
 def list_files(spark: SparkSession, folder: str, suffixes: Sequence[str] = ("",)) -> FileSet:
     """All files directly in ``folder`` whose name ends in one of ``suffixes``, empty ones included."""
     folder = qualified(spark, folder)
-    entries = _entries(folder, suffixes)
-    sizes = [entry.size for entry in entries]
-    workload = Workload(spark.sparkContext.defaultParallelism, len(sizes), sum(sizes), max(sizes, default=0))
-    scan, passed_over = scan_folder(spark.read, folder, suffixes), _passed_over(spark, entries)
-    return FileSet(folder, scan.drop("content").unionByName(passed_over), workload, scan, passed_over)
-
-
-def with_passed_over(listing: DataFrame, folder: str, suffixes: Sequence[str]) -> DataFrame:
-    """One batch of a :func:`scan_folder` stream, and all files of the folder that such a stream never shows."""
-    return listing.unionByName(_passed_over(listing.sparkSession, _entries(folder, suffixes)))
+    return FileSet.chosen(folder, folder_listing(spark, folder, suffixes))

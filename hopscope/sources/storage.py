@@ -4,10 +4,13 @@ Planning code asks Hadoop, and so sees paths as Spark does. Python tasks have no
 systems on the fully qualified folder.
 """
 
+import json
 import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,9 +19,11 @@ from py4j.java_gateway import JavaObject
 from pyarrow import compute, fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # Hadoop's scheme names that Arrow spells differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+COPY_BYTES = 2**22
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,6 +61,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    filesystem, location = hadoop_path(spark, source)
+    if exists(spark, target) or not filesystem.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
+    """Add the small file ``<folder>/<number>.json``, which appears whole or not at all."""
+    draft = f"{folder}/.{uuid.uuid4().hex}.partial"
+    filesystem, location = hadoop_path(spark, draft)
+    with closing(filesystem.create(location)) as sink:
+        sink.write(json.dumps(record).encode())
+    rename(spark, draft, f"{folder}/{number}.json")
+
+
+def read_record(spark: SparkSession, folder: str, number: int) -> dict:
+    """What :func:`write_record` wrote."""
+    filesystem, location = hadoop_path(spark, f"{folder}/{number}.json")
+    with closing(filesystem.open(location)) as source:
+        return json.loads(source.readAllBytes())
+
+
+def record_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of a folder's records in ascending order. Arrow lists them without a call to the JVM for each."""
+    if not exists(spark, folder):
+        return []
+    filesystem, path = arrow_path(qualified(spark, folder))
+    names = (entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(path)))
+    return sorted(int(name.removesuffix(".json")) for name in names if re.fullmatch(r"[0-9]+\.json", name))
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the marker which :func:`whole_folders` looks for, whatever the cluster's settings."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -108,26 +145,49 @@ def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(names.values.to_pylist(), compute.binary_join(parts, pa.scalar(b"", contents.type)).to_pylist())
 
 
-def write_named_files(pieces: DataFrame, folder: str) -> None:
+def _contents(uris: Iterable[str]) -> Iterator[bytes]:
+    for filesystem, path in map(arrow_path, uris):
+        with filesystem.open_input_file(path) as source:
+            yield from iter(partial(source.read, COPY_BYTES), b"")
+
+
+def write_named_files(pieces: DataFrame, folder: str, scratch: str | None = None) -> None:
     """Write one file per ``file_name`` into ``folder``: its binary ``content`` pieces in order of ``position``.
 
     A file appears whole or not at all and an existing one is left alone, so tasks can be retried. Pieces are
-    streamed, never gathered in memory.
+    streamed, never gathered in memory. Given a ``scratch`` folder, the pieces of a large file may have a ``part``
+    number that grows with their position: its parts are then sorted and written there in parallel, and only joined
+    by one task.
     """
-    make_folder(pieces.sparkSession, folder)
-    uri = qualified(pieces.sparkSession, folder)
+    spark = pieces.sparkSession
+    for path in filter(None, (folder, scratch)):
+        make_folder(spark, path)
+    uri, scratch_uri = qualified(spark, folder), scratch and qualified(spark, scratch)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination = arrow_path(uri)
         rows = (row for batch in batches for row in _joined_by_file(batch))
-        for name, own_rows in groupby(rows, key=itemgetter(0)):
-            publish(*destination, name, map(itemgetter(1), own_rows))
+        for target, own_rows in groupby(rows, key=itemgetter(0)):
+            part, _, name = target.partition("/")
+            filesystem, path = arrow_path(f"{scratch_uri}/{part}") if part else destination
+            if part:
+                filesystem.create_dir(path)
+                yield pa.record_batch({"file_name": [name], "part": [int(part)]})
+            publish(filesystem, path, name, map(itemgetter(1), own_rows))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, parts in (row.values() for batch in batches for row in batch.to_pylist()):
+            publish(*arrow_path(uri), name, _contents(f"{scratch_uri}/{part}/{name}" for part in sorted(parts)))
         yield from ()
 
-    (
-        pieces.repartition("file_name")
+    part = F.coalesce(F.col("part").cast("string"), F.lit("")) if scratch else F.lit("")
+    work = (
+        pieces.withColumn("file_name", F.concat(part, F.lit("/"), "file_name"))
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "position")
         .select("file_name", "content")
-        .mapInArrow(write, "file_name string")
-        .write.save(format="noop", mode="append")
+        .mapInArrow(write, "file_name string, part long")
     )
+    if scratch:
+        work = work.groupBy("file_name").agg(F.collect_list("part")).mapInArrow(join, "file_name string")
+    work.write.save(format="noop", mode="append")

@@ -3,14 +3,16 @@
 ::
 
     switches.parquet/  ports.parquet/  links.parquet/  end_hosts.parquet/
-    rows/load=<n>/kind=inbound|outbound|unused/  rejects/load=<n>/  ingest_log/load=<n>/
+    rows/load=<n>/kind=inbound|outbound|unused/  rejects/load=<n>/  ingest_log/load=<n>/  commits/<n>.json
 
-Loads only add folders. A load writes its log entries last and counts once they are complete, so after a stop its
-files are either all there or not at all, on object storage too. Loading a file anew hides its earlier rows from
+Loads only add folders. A load writes its small commit record last and counts once that is there, so after a stop
+its files are either all there or not at all, on object storage too. Loading a file anew hides its earlier rows from
 readers and leaves every other file's rows untouched. A store takes one writer at a time.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,24 +21,40 @@ from pyspark.sql.types import StructType
 from hopscope.functions.packets import is_outbound
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
-from hopscope.plans.shaping import conformed, empty_table
-from hopscope.schemas import BOOLEAN, LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
-from hopscope.sources.storage import exists, marked_writer, next_number, whole_folders
+from hopscope.plans.shaping import conformed, empty_table, run_together
+from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
+from hopscope.sources.storage import exists, marked_writer, next_number, read_record, record_numbers, write_record
 
 LOADED = "loaded"
 # The kind of the lines and frames that gave no packet.
 UNUSED = "unused"
+INBOUND, OUTBOUND = "inbound", "outbound"
 LOAD_TABLES = {
     "rows": StructType(
-        [*PACKETS, *schema_of(line_number=LONG, was_read=BOOLEAN, file_reason=TEXT, line=TEXT, reason=TEXT, kind=TEXT)]
+        [*PACKETS, *schema_of(line_number=LONG, lines_read=LONG, file_reason=TEXT, line=TEXT, reason=TEXT, kind=TEXT)]
     ),
     "rejects": schema_of(file_name=TEXT, line_number=LONG, line=TEXT, reason=TEXT),
     "ingest_log": StructType(
-        [*TABLES["ingest_log"], *schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, highest_id=LONG)]
+        [*TABLES["ingest_log"], *schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, loaded_by=TEXT)]
     ),
 }
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How files become rows. A store keeps the options of its first load, and all later loads follow them.
+
+    ``full_flags`` keeps a dump line's whole TCP flag group instead of one token. ``applications`` names a captured
+    frame by its highest protocol, such as HTTP, as dumps do. ``global_clock`` counts the times of all captures from
+    one ``origin_ns``, instead of from each file's first frame.
+    """
+
+    full_flags: bool = False
+    global_clock: bool = False
+    applications: bool = False
+    origin_ns: int | None = field(default=None, compare=False)
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """A load whose ``rows`` are written, and which readers do not see until it is committed."""
@@ -68,30 +86,44 @@ class Store:
         """Add rows to a network table, creating it if need be. Columns that ``rows`` lacks stay null."""
         conformed(rows, NETWORK_TABLES[name]).write.mode("append").parquet(f"{self.root}/{name}.parquet")
 
+    @property
+    def commit_folder(self) -> str:
+        """The folder in which a record appears for each completed load."""
+        return f"{self.root}/commits"
+
     def loads(self) -> list[int]:
         """The numbers of the loads that were completed."""
-        return sorted(whole_folders(self.spark, f"{self.root}/ingest_log", "load"))
+        return record_numbers(self.spark, self.commit_folder)
+
+    def options(self) -> LoadOptions | None:
+        """The options that all loads follow, or None before the first load from files."""
+        options = self._last_commit().get("options")
+        return options and LoadOptions(**options)
 
     def packets(self) -> DataFrame:
         """The current rows of every file, with the ``line_number`` of those that came from a dump."""
-        loads = self.loads()
+        return self.packets_of(self.loads()).drop("load")
+
+    def packets_of(self, loads: Sequence[int]) -> DataFrame:
+        """Each file's latest rows among some ``loads``, with the number of their ``load``. No other load is read."""
         rows = self._read("rows", loads).where(F.col("kind") != UNUSED)
         if len(loads) > 1:
-            versions = self._versions(loads).groupBy(F.col("file_name").alias("capture_file"))
+            versions = self.stored_files(loads).groupBy(F.col("file_name").alias("capture_file"))
             current = versions.agg(F.max("load").alias("current"), F.count("*").alias("count"))
             replaced, count = checkpointed_with_count(current.where("count > 1"))
             if count:
                 rows = lookup_join(rows, replaced, "capture_file", count, spread_by="id", how="left")
                 rows = rows.where(F.col("load") == F.coalesce("current", "load"))
-        return rows.select(*PACKETS.names, "line_number")
+        return rows.select(*PACKETS.names, "line_number", "load")
 
-    def stored_files(self) -> DataFrame:
+    def stored_files(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The log entries of the attempts that stored a file, even one that gave no rows."""
-        return self._versions(self.loads())
+        # Entries taken over from another loader's log have no row count, and stored nothing here.
+        return self.ingest_log(loads).where((F.col("status") == LOADED) & F.col("rows_loaded").isNotNull())
 
-    def ingest_log(self) -> DataFrame:
-        """Every attempt to load a file."""
-        return self._read("ingest_log", self.loads())
+    def ingest_log(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """Every attempt to load a file, or those of some ``loads``."""
+        return self._read("ingest_log", self.loads() if loads is None else loads)
 
     def statuses(self) -> DataFrame:
         """Each file's last attempt. Of attempts at the same time a success counts, else the first status by name."""
@@ -115,20 +147,43 @@ class Store:
         """
         number = next_number(self.spark, f"{self.root}/rows", "load")
         if "id" not in rows.columns:
-            rows = rows.withColumn("id", F.monotonically_increasing_id() + self._highest_id() + 1)
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + self._last_commit().get("highest_id", 0) + 1)
         is_packet = F.col("is_packet") if "is_packet" in rows.columns else F.lit(True)
-        kind = F.when(~is_packet, UNUSED).when(is_outbound(), "outbound").otherwise("inbound")
+        kind = F.when(~is_packet, UNUSED).when(is_outbound(), OUTBOUND).otherwise(INBOUND)
         writer = marked_writer(conformed(rows.withColumn("kind", kind), LOAD_TABLES["rows"]))
         writer.partitionBy("kind").parquet(f"{self.root}/rows/load={number}")
         return StagedLoad(number, self._read("rows", [number]).withColumn("is_packet", F.col("kind") != UNUSED))
 
-    def commit(self, load: StagedLoad, attempts: DataFrame, rejects: DataFrame | None = None) -> None:
-        """Complete a load. Each file that ``attempts`` calls loaded now has just the rows that were staged for it."""
-        rejects = empty_table(self.spark, LOAD_TABLES["rejects"]) if rejects is None else rejects
-        attempts = attempts.withColumn("highest_id", load.rows.agg(F.max("id")).scalar())
-        for name, rows in (("rejects", rejects), ("ingest_log", attempts)):
+    def commit(
+        self,
+        load: StagedLoad,
+        attempts: DataFrame,
+        rejects: DataFrame | None = None,
+        options: LoadOptions | None = None,
+    ) -> None:
+        """Complete a load. Each file that ``attempts`` calls loaded now has just the rows that were staged for it.
+
+        The record carries the store's options and highest id forward, so the next load reads no other.
+        """
+
+        def write(name: str, rows: DataFrame) -> None:
             marked_writer(conformed(rows, LOAD_TABLES[name])).parquet(f"{self.root}/{name}/load={load.number}")
 
+        rejects = empty_table(self.spark, LOAD_TABLES["rejects"]) if rejects is None else rejects
+        (own_highest,), *_ = run_together(
+            self.spark,
+            load.rows.agg(F.max("id")).first,
+            partial(write, "rejects", rejects),
+            partial(write, "ingest_log", attempts),
+        )
+        last = self._last_commit()
+        record = {
+            "load": load.number,
+            "highest_id": max(own_highest or 0, last.get("highest_id", 0)),
+            "options": asdict(options) if options else last.get("options"),
+        }
+        write_record(self.spark, self.commit_folder, load.number, record)
+
     def compacted(self, root: str) -> "Store":
         """A copy under the new ``root`` in a single load, without replaced rows and earlier attempts.
 
@@ -142,17 +197,15 @@ class Store:
         # A file whose last attempt failed still has the rows, and so needs the entry, of its last success.
         last_stored = Window.partitionBy("file_name").orderBy(F.desc("load"))
         holdings = self.stored_files().withColumn("age", F.row_number().over(last_stored)).where("age = 1").drop("age")
-        copy.commit(copy.stage(self.packets()), self.statuses().union(holdings).distinct(), self.rejects())
+        attempts = self.statuses().union(holdings).distinct()
+        copy.commit(copy.stage(self.packets()), attempts, self.rejects(), self.options())
         return copy
 
-    def _highest_id(self) -> int:
-        return (self.ingest_log().agg(F.max("highest_id")).first()[0] or 0) if self.loads() else 0
-
-    def _versions(self, loads: list[int]) -> DataFrame:
-        # Entries taken over from another loader's log have no row count, and stored nothing here.
-        return self._read("ingest_log", loads).where((F.col("status") == LOADED) & F.col("rows_loaded").isNotNull())
+    def _last_commit(self) -> dict:
+        loads = self.loads()
+        return read_record(self.spark, self.commit_folder, loads[-1]) if loads else {}
 
-    def _read(self, name: str, loads: list[int]) -> DataFrame:
+    def _read(self, name: str, loads: Sequence[int]) -> DataFrame:
         schema, base = StructType([*LOAD_TABLES[name], *schema_of(load=LONG)]), f"{self.root}/{name}"
         if not loads:
             return empty_table(self.spark, schema)

@@ -29,10 +29,10 @@ def _read_raw_input(spark: SparkSession, data_dir: str, name: str, columns: list
     return rows.repartition(cores, *keys) if is_small else rows
 
 
-def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``capture_files`` as ``file_name``, ``size_bytes`` and ``content``."""
+def archived_captures(spark: SparkSession, data_dir: str, name: str = "capture_files") -> DataFrame:
+    """A table of captures as ``file_name``, ``size_bytes`` and ``content``."""
     columns = ["capture_file AS file_name", "bigint(length(content)) AS size_bytes", "content"]
-    return _read_raw_input(spark, data_dir, "capture_files", columns, "file_name")
+    return _read_raw_input(spark, data_dir, name, columns, "file_name")
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

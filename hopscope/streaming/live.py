@@ -7,7 +7,7 @@ instead of being dropped. Each report keeps its table and its checkpoint under i
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,11 +29,13 @@ from hopscope.operators.flowlets import GAP_US
 from hopscope.operators.links import link_activity, throughput_report
 from hopscope.operators.network import at_edge, link_endpoints
 from hopscope.operators.traffic import busiest, port_counts, port_shares
+from hopscope.plans.lineage import scratch_table
 from hopscope.plans.ordered import SLICE, in_overlapping_slices
-from hopscope.plans.sessions import merge_spans, time_cells
+from hopscope.plans.sessions import time_cells, with_session_number
+from hopscope.plans.shaping import run_together
 from hopscope.schemas import DOUBLE, ENDS, FLOW, FRAME, INT, LONG, PACKETS, TEXT, schema_of
 from hopscope.streaming.running import BatchSink, start_stream
-from hopscope.streaming.upserts import UpsertTable
+from hopscope.streaming.upserts import BUCKETS, UpsertTable
 
 # State with one row per port or link needs few partitions, whatever the size of the cluster.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
@@ -121,49 +123,66 @@ def live_top_talkers(
     return LiveReport(counts, "update", store, table, GROWING_STATE)
 
 
-def live_flowlets(packets: DataFrame, output: str, gap_us: int = GAP_US) -> LiveReport:
+def live_flowlets(packets: DataFrame, output: str, gap_us: int = GAP_US, buckets: int = BUCKETS) -> LiveReport:
     """Every outbound flowlet, open ones included. A late packet can lengthen one or join two.
 
     Spark's session windows would need a watermark, or else emit all sessions in every batch. Here the table is
-    the state: a batch merges its packets with the stored flowlets of its flows and writes only what changed.
+    the state: a batch merges its packets with the stored flowlets of its flows and writes only what changed. It
+    opens only the ``buckets`` of those flows, whose files are sorted by time so that it can skip other periods.
     """
     flow = {name: PACKETS[name].dataType for name in FLOW}
     schema = schema_of(**flow, start_us=LONG, end_us=LONG, packet_count=LONG, total_bytes=LONG)
-    table = UpsertTable(packets.sparkSession, output, schema, ["start_us", *FLOW])
+    table = UpsertTable(packets.sparkSession, output, schema, ["start_us", *FLOW], FLOW, buckets)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        cells = time_cells(arrived, FLOW, gap_us, *volume())
-        stored = table.read(before=batch_id).join(arrived.select(*FLOW).distinct(), list(FLOW), "left_semi")
-        is_new = F.col("cell").isNotNull()
-        merged = merge_spans(
-            cells.unionByName(stored, allowMissingColumns=True),
-            FLOW,
-            gap_us,
-            *summed_volume(),
-            F.bool_or(is_new).alias("changed"),
-            F.collect_list(F.when(~is_new, F.col("start_us"))).alias("stored_starts"),
-        )
+        cells = scratch_table(time_cells(arrived, FLOW, gap_us, *volume()))
+        first_us, last_us = cells.agg(F.min("start_us") - gap_us, F.max("end_us") + gap_us).first()
+        in_reach = (F.col("end_us") >= first_us) & (F.col("start_us") <= last_us)
+        spans = cells.unionByName(table.read(batch_id, like=cells, where=in_reach), allowMissingColumns=True)
+        flowlet, is_new = Window.partitionBy(*FLOW, "session"), F.col("cell").isNotNull()
+        merged = {name: F.sum(name).over(flowlet) for name in ("packet_count", "total_bytes")}
+        # The span that opens a flowlet becomes that flowlet, and the stored ones that it swallows are removed.
         changes = (
-            merged.where("changed")
-            .withColumn("key_us", F.explode(F.array_union(F.array("start_us"), "stored_starts")))
-            .withColumns({"removed": F.col("key_us") != F.col("start_us"), "start_us": F.col("key_us")})
+            with_session_number(spans, FLOW, gap_us, ties=["cell"])
+            .withColumns({**merged, "end_us": F.max("end_us").over(flowlet)})
+            .withColumn("changed", F.bool_or(is_new).over(flowlet))
+            .where(F.col("changed") & (F.col("opens") | ~is_new))
         )
-        table.upsert(changes, batch_id)
+        table.upsert(changes.withColumn("removed", ~F.col("opens")), batch_id)
 
     outbound = packets.where(is_outbound() & in_flow()).select(*FLOW, microseconds().alias("us"), "total_length")
     return LiveReport(outbound, "append", store, table)
 
 
-def live_traffic_trend(packets: DataFrame, output: str) -> LiveReport:
-    """Packets and bytes per second and direction. A frame that is delivered again, however late, counts once."""
-    series = (
-        packets.select(*FRAME, "timestamp_seconds", "capture_direction", "total_length")
-        .dropDuplicates()
-        .groupBy(floor_div(microseconds(), SECOND_US).alias("bucket_start"), "capture_direction")
-        .agg(*volume())
-    )
-    table = UpsertTable(packets.sparkSession, output, series.schema, ["bucket_start", "capture_direction"])
-    return LiveReport(series, "update", table.upsert, table, GROWING_STATE)
+def live_traffic_trend(packets: DataFrame, output: str, buckets: int = BUCKETS) -> LiveReport:
+    """Packets and bytes per second and direction. A frame that is delivered again, however late, counts once.
+
+    The stream holds no state. Counted frames are kept in a table with ``buckets`` by file, which a batch opens only
+    if one of its files has come before.
+    """
+    spark = packets.sparkSession
+    frames = packets.select(*FRAME, "timestamp_seconds", "capture_direction", "total_length")
+    point, file = ["bucket_start", "capture_direction"], ["capture_file"]
+    schema = schema_of(bucket_start=LONG, capture_direction=TEXT, packet_count=LONG, total_bytes=LONG)
+    table = UpsertTable(spark, output, schema, point)
+    seen_frames = UpsertTable(spark, f"{output}/frames", frames.schema, [], file, buckets)
+    seen_files = UpsertTable(spark, f"{output}/files", frames.select(*file).schema, [], file, buckets)
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        known = scratch_table(seen_files.read(batch_id, like=arrived))
+        earlier = arrived.limit(0) if known.isEmpty() else seen_frames.read(batch_id, like=known)
+        new = scratch_table(arrived.subtract(earlier))
+        added = new.withColumn("bucket_start", floor_div(microseconds(), SECOND_US)).groupBy(*point).agg(*volume())
+        touched = F.col("bucket_start").between(*added.agg(F.min("bucket_start"), F.max("bucket_start")).first())
+        totals = added.unionByName(table.read(batch_id, where=touched).join(added, "bucket_start", "left_semi"))
+        run_together(
+            spark,
+            lambda: seen_frames.upsert(new, batch_id),
+            lambda: seen_files.upsert(new.select(*file).subtract(known), batch_id),
+            lambda: table.upsert(totals.groupBy(*point).agg(*summed_volume()), batch_id),
+        )
+
+    return LiveReport(frames, "append", store, table)
 
 
 def live_unanswered_syns(

@@ -1,21 +1,60 @@
 """Start streams, either to run on or to work off what has arrived and stop."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs, parquet
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.schemas import PACKETS
+from hopscope.sources.storage import arrow_path, make_folder, qualified
+from hopscope.sources.store import INBOUND, OUTBOUND, Store
 
 BatchSink = Callable[[DataFrame, int], None]
 
 # By default a file source ignores files that are a week older than the newest it has seen.
 NO_FILE_IS_LATE = {"maxFileAge": "36500d"}
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def store_stream(store: Store) -> DataFrame:
+    """The packets of a store's completed loads as a stream: never a reject, and nothing of a load that stopped.
+
+    The stream follows the commit records. It cannot take rows back, so a file that is loaded anew is delivered again;
+    :class:`~hopscope.streaming.dashboard.Dashboard` replaces it instead.
+    """
+    make_folder(store.spark, store.commit_folder)
+    root, columns = qualified(store.spark, store.root), PACKETS.names
+
+    def packet_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = arrow_path(root)
+        for load in (load for batch in batches for load in batch["load"].to_pylist()):
+            for kind in (INBOUND, OUTBOUND):
+                entries = filesystem.get_file_info(fs.FileSelector(f"{path}/rows/load={load}/kind={kind}", True))
+                paths = [entry.path for entry in entries if entry.extension == "parquet"]
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = arrow_path(root)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with parquet.ParquetFile(path, filesystem=filesystem) as file:
+                yield from file.iter_batches(columns=columns, use_threads=False)
+
+    commits = store.spark.readStream.schema("load long").options(**NO_FILE_IS_LATE).json(store.commit_folder)
+    files = commits.mapInArrow(packet_files, "path string").repartition(store.spark.sparkContext.defaultParallelism)
+    return files.mapInArrow(packets, PACKETS)
+
 
 def packet_stream(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet packet files that appear in ``folder`` or below it, as a stream."""
+    """The Parquet packet files that appear in ``folder`` or below it; for a store, its :func:`store_stream`."""
+    store = Store(spark, folder.rstrip("/").removesuffix("/rows"))
+    if store.loads() or store.has_table("ports"):
+        return store_stream(store)
     reader = spark.readStream.schema(PACKETS).options(recursiveFileLookup=True, **NO_FILE_IS_LATE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

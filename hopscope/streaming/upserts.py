@@ -1,74 +1,116 @@
 """A keyed Parquet table that a stream can keep current."""
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopscope.plans.shaping import conformed, empty_table
-from hopscope.schemas import BOOLEAN, LONG, schema_of
+from hopscope.schemas import BOOLEAN, INT, LONG, schema_of
 from hopscope.sources.storage import marked_writer, whole_folders
 
+BUCKETS = 16
+# The tier of a folder that holds the whole table.
+SNAPSHOT = 99
+
+
+class Layer(NamedTuple):
+    """The folder that a batch wrote. It stands for all earlier folders of a lower ``tier``."""
+
+    batch_id: int
+    tier: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each micro-batch writes its changed rows to a folder of its own, and readers take every key's newest row.
 
-    Readers take one whole folder per batch, so a stopped write shows nothing and a replayed batch counts once. Every
-    ``max_changes`` batches the changes are folded into a snapshot; older folders are then unused and can be expired.
+    Readers take one whole folder per batch, so a stopped write shows nothing and a replayed batch counts once. When
+    a tier has more than ``max_changes`` folders they are folded into one of the next, like the digits of a counter:
+    over n batches a row is rewritten about log n times, and the folded folders can be expired.
+
+    Rows are partitioned into ``buckets`` by a hash of the key columns ``bucket_by``, so that a batch reads only what
+    it touches. That number is fixed for the life of the table. A table without ``keys`` only ever grows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_changes: int = 16
+    bucket_by: Sequence[str] = ()
+    buckets: int = BUCKETS
+    max_changes: int = 7
+
+    def last_batch(self) -> int | None:
+        """The id of the last batch that was written in full."""
+        return max((layer.batch_id for layer in self._layers()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as of the last batch ``before`` the given one."""
-        snapshots, changes = self._folders(before)
-        if not snapshots:
+    def read(self, before: int | None = None, like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those as of the last batch ``before`` the given one.
+
+        With ``like``, only rows that agree with one of its rows in ``bucket_by``; no other bucket is opened. ``where``
+        reaches the scan, and so must hold for all later versions of a row for which it holds.
+        """
+        layers = self._layers(before)
+        if not layers:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self._stored_schema()).parquet(*snapshots, *changes)
-        return (self._newest(rows) if changes else rows).select(*self.schema.names)
+        rows = self._stored(layers).where(F.lit(True) if where is None else where)
+        if like is not None:
+            touched = [bucket for bucket, in like.select(self._bucket()).distinct().take(self.buckets)]
+            wanted = like.select(*self.bucket_by).distinct()
+            rows = rows.where(F.col("bucket").isin(touched)).join(wanted, list(self.bucket_by), "left_semi")
+        return (self._newest(rows) if layers[1:] else rows).where("removed IS NOT TRUE").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._stamped(rows, batch_id), "snapshot", batch_id)
+        self._write(self._stamped(rows, batch_id), batch_id, SNAPSHOT)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update ``rows``, one per key. A row with ``removed`` set deletes its key instead."""
-        snapshots, changes = self._folders(batch_id)
-        stamped = self._stamped(rows, batch_id)
-        if not snapshots:
-            self.replace(stamped.where("removed IS NOT TRUE"), batch_id)
-        elif len(changes) >= self.max_changes:
-            self.replace(self._newest(stamped.unionByName(self._stamped(self.read(batch_id), -1))), batch_id)
-        else:
-            self._write(stamped, "changes", batch_id)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        marked_writer(rows).parquet(f"{self.path}/{kind}={batch_id}.{uuid.uuid4().hex}")
-
-    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshots, changes = (whole_folders(self.spark, self.path, kind) for kind in ("snapshot", "changes"))
-        end = math.inf if before is None else before
-        since = max((batch for batch in snapshots if batch < end), default=None)
-        if since is None:
-            return [], []
-        return [snapshots[since]], [folder for batch, folder in changes.items() if since < batch < end]
+        layers, folded, tier = self._layers(batch_id), [], 0
+        while len(peers := [layer for layer in layers if layer.tier == tier]) >= self.max_changes:
+            folded, tier = folded + peers, tier + 1
+        rows = self._stamped(rows, batch_id)
+        if folded:
+            rows = self._newest(rows.unionByName(self._stored(folded)))
+        self._write(rows if len(folded) < len(layers) else rows.where("removed IS NOT TRUE"), batch_id, tier)
+
+    def _write(self, rows: DataFrame, batch_id: int, tier: int) -> None:
+        writer = marked_writer(rows)
+        if self.bucket_by:
+            ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *(self.keys or self.bucket_by))
+            writer = marked_writer(ordered).partitionBy("bucket")
+        writer.parquet(f"{self.path}/batch={batch_id}.{tier}.{uuid.uuid4().hex}")
+
+    def _layers(self, before: int | None = None) -> list[Layer]:
+        layers = []
+        for batch_id, folder in sorted(whole_folders(self.spark, self.path, "batch").items()):
+            if before is None or batch_id < before:
+                tier = int(folder.rsplit(".", 2)[1])
+                layers = [layer for layer in layers if SNAPSHOT > tier <= layer.tier] + [Layer(batch_id, tier, folder)]
+        return layers
 
     def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, *schema_of(batch_id=LONG, removed=BOOLEAN)])
+        return StructType([*self.schema, *schema_of(batch_id=LONG, removed=BOOLEAN, bucket=INT)])
+
+    def _stored(self, layers: Sequence[Layer]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        return reader.parquet(*(layer.folder for layer in layers)).drop("batch")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.lit(0), *self.bucket_by), F.lit(self.buckets))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return conformed(rows.withColumn("batch_id", F.lit(batch_id)), self._stored_schema())
+        stamped = conformed(rows.withColumn("batch_id", F.lit(batch_id)), self._stored_schema())
+        return stamped.withColumn("bucket", self._bucket())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
         newest = F.max("batch_id").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("newest", newest).where("batch_id = newest AND removed IS NOT TRUE")
+        return rows.withColumn("newest", newest).where("batch_id = newest").drop("newest")

@@ -1,22 +1,33 @@
-"""Watch a folder and load each new file exactly once, across restarts.
+"""Watch folders and load each new file exactly once, across restarts.
 
 The stream carries file names only; a batch is read and stored like any other load. Files must appear whole (be
 renamed into the folder) and under new names. If a batch is replayed, the store's log keeps it from loading again.
-Spark's file source hides empty files and some names; those are picked up along with the next batch.
+Spark's file source hides empty files and some names, so a sweep apart from the batches looks for those.
 """
 
+import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, wait
+from threading import Lock, Thread
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from hopscope.functions.names import CAPTURE_SUFFIXES, DUMP_SUFFIX
-from hopscope.ingest.loading import capture_delivery, dump_delivery, store_deliveries
-from hopscope.sources.folders import FileSet, scan_folder, with_passed_over
+from hopscope.ingest.loading import SUFFIXES, check_options, store_delivery, without_unchanged
+from hopscope.plans.lineage import scratch_table
+from hopscope.plans.shaping import union_all
+from hopscope.sources.folders import FileSet, folder_listing
 from hopscope.sources.storage import qualified
-from hopscope.sources.store import Store
+from hopscope.sources.store import LoadOptions, Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
 
 FILES_PER_BATCH = 100_000
-KINDS = {"dumps": ([DUMP_SUFFIX], dump_delivery), "captures": (CAPTURE_SUFFIXES, capture_delivery)}
+SWEEP_SECONDS = 60
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file sources hide names that start with _ or a dot, Hadoop cannot open those with a colon, and whether the
+# JVM finds names beyond ASCII depends on its locale.
+AWKWARD_NAME = r"^[_.]|:|[^ -~]"
 
 
 def _listing_session(spark: SparkSession) -> SparkSession:
@@ -29,24 +40,124 @@ def _listing_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def watch_folder(
+def _arrivals(reader: DataStreamReader, kind: str, folder: str) -> DataFrame:
+    """A stream of the files directly in a qualified ``folder``, but for empty and awkwardly named ones."""
+    files = (
+        reader.format("binaryFile")
+        .schema(BINARY_FILES)
+        .option("pathGlobFilter", "*{" + ",".join(SUFFIXES[kind]) + "}")
+        # Without this, a subfolder named like a partition would hide the folder's own files.
+        .option("recursiveFileLookup", True)
+        .load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder))
+    )
+    depth = folder.rstrip("/").count("/") + 1
+    return (
+        files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
+        .where(~F.url_decode("_metadata.file_name").rlike(AWKWARD_NAME))
+        .select(
+            F.lit(kind).alias("kind"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    )
+
+
+class Loader:
+    """Stores what the batches and the sweeps find, one load at a time.
+
+    The names in the store's log are folded into one table, which is renewed only after a sweep or another job has
+    loaded something. The stream's own loads need not be in it, as a running stream never repeats a file.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        folders: Mapping[str, str],
+        options: LoadOptions | None,
+        replace: bool,
+        after_load: Callable[[], None],
+    ) -> None:
+        self._store, self._folders, self._options = store, folders, options
+        self._replace, self._after_load = replace, after_load
+        self._turn, self._accounted_loads, self._tried = Lock(), set(), store.ingest_log([])
+
+    def load_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        """Load the files of a micro-batch."""
+        with self._turn:
+            loads = self._load({kind: batch.where(F.col("kind") == kind) for kind in self._folders})
+            self._accounted_loads.update(loads)
+
+    def sweep(self) -> None:
+        """Load the files that no micro-batch will ever show."""
+        hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(AWKWARD_NAME)
+        spark, folders = self._store.spark, self._folders.items()
+        with self._turn:
+            self._load({kind: folder_listing(spark, folder, SUFFIXES[kind]).where(hidden) for kind, folder in folders})
+
+    def _load(self, listings: Mapping[str, DataFrame]) -> list[int]:
+        if (loads := set(self._store.loads())) != self._accounted_loads:
+            names = self._store.ingest_log().select("file_name").distinct()
+            self._accounted_loads, self._tried = loads, scratch_table(names)
+        delivery = {kind: self._news(kind, listing) for kind, listing in listings.items()}
+        has_files = any(files.workload.files for files in delivery.values())
+        loads = store_delivery(self._store, delivery, self._options, "watch") if has_files else []
+        self._after_load()
+        return loads
+
+    def _news(self, kind: str, listing: DataFrame) -> FileSet:
+        if self._replace:
+            return without_unchanged(self._store, kind, FileSet.chosen(self._folders[kind], listing), self._tried)
+        return FileSet.chosen(self._folders[kind], listing.join(self._tried, "file_name", "left_anti"))
+
+
+class Watch:
+    """A running ``query`` with a sweep every ``sweep_seconds`` and one at its end. It is awaited like a query."""
+
+    def __init__(self, query: StreamingQuery, sweep: Callable[[], None], sweep_seconds: float) -> None:
+        self.query, self._outcome = query, Future()
+        Thread(target=self._sweep_until_stopped, args=(sweep, sweep_seconds), daemon=True).start()
+
+    def _sweep_until_stopped(self, sweep: Callable[[], None], sweep_seconds: float) -> None:
+        try:
+            while not self.query.awaitTermination(sweep_seconds):
+                sweep()
+            sweep()
+        except Exception as error:
+            self._outcome.set_exception(error)
+            self.query.stop()
+        else:
+            self._outcome.set_result(True)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait for the stream and its last sweep, and raise what ended either. False if ``timeout`` came first."""
+        return bool(wait([self._outcome], timeout).done) and self._outcome.result()
+
+    def stop(self) -> None:
+        """Stop the stream, and wait for the last sweep."""
+        self.query.stop()
+        self.awaitTermination()
+
+
+def watch_folders(
     store: Store,
-    kind: str,
-    folder: str,
+    folders: Mapping[str, str],
     checkpoint: str,
     interval: str | None = None,
+    options: LoadOptions | None = None,
+    replace: bool = False,
+    after_load: Callable[[], None] = lambda: None,
     files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Load the ``dumps`` or ``captures`` that appear in a folder: every ``interval``, or without one those there now.
+    sweep_seconds: float = SWEEP_SECONDS,
+) -> Watch:
+    """Load what appears in the folders of ``dumps`` and ``captures``: every ``interval``, or else what is there now.
 
-    A bad file is logged with its reason and does not stop the stream.
+    A bad file is logged with its reason and does not stop the stream. A file that the store's log knows is left
+    alone, unless ``replace`` is set and it differs from what is stored. ``after_load`` follows every batch and sweep.
     """
-    folder, (suffixes, delivery_of) = qualified(store.spark, folder), KINDS[kind]
-    reader = _listing_session(store.spark).readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_LATE)
-    arrivals = scan_folder(reader, folder, suffixes).drop("content")
-
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        untried = with_passed_over(batch, folder, suffixes).join(store.ingest_log(), "file_name", "left_anti")
-        store_deliveries(store, [delivery_of(store, FileSet.chosen(folder, untried))])
-
-    return start_stream(arrivals, load, checkpoint, interval)
+    check_options(store, options)
+    folders = {kind: qualified(store.spark, folders[kind]) for kind in sorted(folders)}
+    session, settings = _listing_session(store.spark), {"maxFilesPerTrigger": files_per_batch, **NO_FILE_IS_LATE}
+    arrivals = union_all([_arrivals(session.readStream.options(**settings), *watched) for watched in folders.items()])
+    loader = Loader(store, folders, options, replace, after_load)
+    return Watch(start_stream(arrivals, loader.load_batch, checkpoint, interval), loader.sweep, sweep_seconds)

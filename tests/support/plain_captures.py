@@ -96,9 +96,9 @@ def _transport(number, data, declared):
         return {}
     values = {"protocol": name}
     if size > 4:
-        payload = declared - data[12] // 16 * 4 if name == "TCP" else _number(data, 4, 2) - 8
+        start, end = (data[12] // 16 * 4, declared) if name == "TCP" else (8, _number(data, 4, 2))
         values |= {"src_l4_port": _number(data, 0, 2), "dst_l4_port": _number(data, 2, 2)}
-        values |= {"payload_length": payload if payload >= 0 else None}
+        values |= {"payload_length": end - start if end >= start else None, "payload": data[start : max(end, 0)]}
     return values | (_tcp(data) if name == "TCP" else {})
 
 

@@ -43,3 +43,13 @@ def assert_store_holds(store, outcomes):
     assert_same_rows(store.rejects(), plain_ingest.rejects_of(outcomes))
     statuses = store.statuses().select("file_name", "status", "lines_read", "rows_loaded")
     assert_same_rows(statuses, plain_ingest.statuses_of(outcomes))
+
+
+def stopping_after(function):
+    """``function``, but the job is brought down once it has done its work."""
+
+    def stop(*arguments):
+        function(*arguments)
+        raise InterruptedError
+
+    return stop

@@ -66,10 +66,10 @@ def rows_of(frame):
     return [row.asDict() for row in frame.collect()]
 
 
-def sql_rows(data_dir, statement):
+def sql_rows(data_dir, statement, tables=TABLES):
     """The rows of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         cursor = connection.execute(statement)
         names = [column[0] for column in cursor.description]

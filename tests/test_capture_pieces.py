@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hopscope.sources.captures import capture_pieces, frame_dump, read_frames
+from hopscope.sources.captures import capture_listing, capture_pieces, frame_dump, read_frames
 from hopscope.sources.folders import list_files
 from tests.support import plain_captures, wire
 from tests.support.tables import assert_same_rows, write_files
@@ -60,3 +60,10 @@ def test_frames_are_the_same_however_a_file_is_read(files, locations, monkeypatc
     frames = read_frames(locations, container)
     assert_same_rows(frame_dump(frames), expected)
     assert_same_rows(frames.select("capture_file", "packet_number", "state", "timestamp_seconds"), expected)
+
+
+def test_the_listing_adds_up_the_pieces(files, locations, monkeypatch):
+    for limit in ("MOST_BYTES_PER_TASK", "TASK_BYTES"):
+        monkeypatch.setattr(f"hopscope.sources.captures.{limit}", PIECE_BYTES)
+    expected = [plain_captures.read_capture(name, content) for part in files for name, content in part.items()]
+    assert_same_rows(capture_listing(locations), expected)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from hopscope.operators.connections import decode_captures
-from hopscope.operators.dissection import dissect_applications
+from hopscope.operators.dissection import dissect_applications, with_applications
 from hopscope.queries import captures
 from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, unpack_captures
 from hopscope.sources.folders import list_files
@@ -121,7 +121,7 @@ def test_applications_are_named_and_described(spark):
         (wire.arp(1), "ARP", "header", "Who has 10.0.0.2? Tell 10.0.0.1"),
         (wire.arp(2), "ARP", "header", "10.0.0.1 is at 02:00:00:00:00:a1"),
     ]
-    packets = decode_captures(capture_of(spark, wire.pcap([ethernet(case[0]) for case in cases])))
+    packets = decode_captures(capture_of(spark, wire.pcap([ethernet(case[0]) for case in cases])), with_applications)
     named = dissect_applications(packets).orderBy("packet_number").select("protocol", "evidence", "description")
     assert [tuple(row) for row in named.collect()] == [case[1:] for case in cases]
 

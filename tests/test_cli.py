@@ -42,16 +42,23 @@ def test_from_raw_files_to_answers(spark, run, tmp_path):
     (tmp_path / "count.sql").write_text("SELECT count(*) AS n FROM packets WHERE protocol = :protocol")
     assert run("sql", "--param", "protocol", "UDP", tables=store, file=tmp_path / "count.sql") == [{"n": 6}]
     [exported] = run("export", "--report=flowlet_count", tables=store, output=output)
-    assert exported["folder"].endswith("/reports/flowlet_count/export=1")
-    assert [path.name for path in output.iterdir()] == ["flowlet_count"]
+    assert exported["folder"].endswith("/reports/flowlet_count")
+    assert [path.name for path in output.glob("[!_]*")] == ["flowlet_count"]
     digest = run("dumps-to-reports", store=store, dumps=dumps, output=output)
     assert {"report": "flowlet_count", "label": "all", "value": 2.0} in digest
-    assert len(list(output.iterdir())) == 5
+    assert len(list(output.glob("[!_]*"))) == 5
 
     Store(spark, str(store)).table("packets").write.parquet(str(tmp_path / "arrivals"))
     current = run("live", "packets_per_port", tables=store, folder=tmp_path / "arrivals", output=tmp_path / "live")
     assert sum(row["packet_count"] for row in current) == 7
 
+    followed = run("watch-reports", store=store, captures=captures, dumps=dumps, output=tmp_path / "dashboard")
+    assert sorted(followed, key=repr) == sorted(digest, key=repr)
+    with pytest.raises(SystemExit, match="1"):
+        run("reprocess", "--full-flags", store=store, captures=captures, dumps=dumps)
+    shared = run("pseudonymize", f"--key-file={tmp_path / 'count.sql'}", tables=store, output=tmp_path / "shared")
+    assert len(shared) == 8 and "10.0.0.1" not in {row["src_ip"] for row in shared}
+
 
 def test_an_invalid_topology_ends_the_command(run, tmp_path):
     topology = write_files(tmp_path / "topology", {"cut.json": "{"})

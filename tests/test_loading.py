@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hopscope.ingest import loading, receipts
+from hopscope.ingest import loading, receipts, workflow
 from hopscope.ingest.conversion import convert_captures
-from hopscope.sources.store import Store
+from hopscope.sources.store import LoadOptions, Store
 from hopscope.sources.tables import read_table
 from tests.support import plain_ingest, wire
 from tests.support.awkward import DIAMOND, GOOD_LINE, NOON
@@ -105,7 +105,7 @@ def test_a_compacted_store_holds_the_same_and_goes_on_loading(store, tmp_path):
     copy = store.compacted(str(tmp_path / "copy"))
     assert copy.loads() == [1] and copy.packets().count() == 3
     assert_same_rows(copy.packets(), rows_of(store.packets()))
-    assert_same_rows(copy.statuses().drop("load", "highest_id"), rows_of(store.statuses()))
+    assert_same_rows(copy.statuses().drop("load"), rows_of(store.statuses()))
     assert_same_rows(copy.rejects(), rows_of(store.rejects()))
 
     loading.load_captures(copy, write_files(tmp_path / "captures", first), replace=True)
@@ -116,11 +116,45 @@ def test_a_compacted_store_holds_the_same_and_goes_on_loading(store, tmp_path):
 
 def test_global_clock_counts_from_the_earliest_frame(store, tmp_path):
     captures = {"s1-eth1_in.pcap": wire.pcap([FRAME], times=[300]), "s1-eth2_out.pcap": wire.pcap([FRAME], times=[50])}
-    loading.load_captures(store, write_files(tmp_path / "captures", captures), global_clock=True)
+    loading.load_captures(store, write_files(tmp_path / "captures", captures), options=LoadOptions(global_clock=True))
     assert sorted(row.timestamp_seconds for row in store.packets().collect()) == [0.0, 0.00025]
-    later = {"s1-eth3_in.pcap": wire.pcap([FRAME], times=[550])}
-    loading.load_captures(store, write_files(tmp_path / "captures", later), global_clock=True)
-    assert sorted(row.timestamp_seconds for row in store.packets().collect()) == [0.0, 0.00025, 0.0005]
+    later = {"s1-eth3_in.pcap": wire.pcap([FRAME] * 2, times=[0, 550])}
+    loading.load_captures(store, write_files(tmp_path / "captures", later))
+    assert sorted(row.timestamp_seconds for row in store.packets().collect()) == [-0.00005, 0.0, 0.00025, 0.0005]
+
+
+def test_rejected_files_are_counted_but_not_stored_row_by_row(spark, store, tmp_path):
+    captures = {"s9-eth1_in.pcap": wire.pcap([FRAME] * 50), "s1-eth1_in.pcap": wire.pcap([FRAME] * 41)[:-1]}
+    dumps = {"nameless.txt": f"{GOOD_LINE}\n" * 30}
+    loading.load_folders(store, write_files(tmp_path / "captures", captures), write_files(tmp_path / "dumps", dumps))
+    assert sorted(row.lines_read for row in store.statuses().collect()) == [30, 40, 50]
+    assert spark.read.parquet(f"{store.root}/rows").count() == 3
+
+
+def test_dumps_and_rows_both_name_the_highest_protocol(store, tmp_path):
+    # The request is made up for the test.
+    request = wire.ethernet(wire.ipv4(wire.tcp(payload=b"GET /index HTTP/1.1\r\n")))
+    captures = {"s1-eth1_in.pcap": wire.pcap([request, FRAME, request]), "s9-eth1_in.pcap": wire.pcap([request])}
+    folders = write_files(tmp_path / "captures", captures), str(tmp_path / "dumps")
+    for _ in range(2):
+        assert sorted(workflow.load_and_convert(store, *folders).collect()) == [
+            ("s1-eth1_in.pcap", "HTTP", 2, 150, 42, 1, 2),
+            ("s1-eth1_in.pcap", "UDP", 1, 60, 0, 1, 1),
+        ]
+    [dump] = (tmp_path / "dumps").iterdir()
+    assert dump.read_text().splitlines()[0] == "1 0.000000000 10.0.0.1 → 10.0.0.2 HTTP 75 GET /index HTTP/1.1"
+    assert store.loads() == [1] and store.packets().where("protocol = 'HTTP' AND seq = 1").count() == 2
+
+
+def test_a_large_dump_is_written_in_parts(spark, tmp_path, monkeypatch):
+    captures = write_files(tmp_path / "captures", {"large.pcap": wire.pcap([FRAME] * 120), "small.pcap": wire.pcap([])})
+    convert_captures(spark, captures, str(tmp_path / "whole"))
+    monkeypatch.setattr("hopscope.sources.captures.MOST_BYTES_PER_TASK", 1_000)
+    monkeypatch.setattr("hopscope.ingest.conversion.LINES_PER_PART", 10)
+    monkeypatch.setattr("hopscope.ingest.conversion.fresh_path", lambda *_: str(tmp_path / "parts"))
+    convert_captures(spark, captures, str(tmp_path / "joined"))
+    whole, joined = ({file.name: file.read_text() for file in tmp_path.glob(f"{way}/*")} for way in ("whole", "joined"))
+    assert whole == joined and len(list(tmp_path.glob("parts/*/*"))) == 13
 
 
 def test_whole_load_takes_a_capture_only_through_its_dump(spark, site, tmp_path):

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from hopscope.ingest.screening import screen_dumps
+from hopscope.ingest.conversion import dump_pieces
+from hopscope.ingest.screening import screen_captures, screen_dump_files, screen_dumps
 from hopscope.plans.lineage import scratch_table
-from hopscope.queries import addresses, estimates, flows, ingest, links, reports, tcp, topology, traffic
+from hopscope.queries import addresses, captures, estimates, flows, ingest, links, reports, tcp, topology, traffic
+from hopscope.sources.folders import list_files
+from hopscope.sources.store import LoadOptions
 from hopscope.sources.tables import read_table, read_tables
 
 PACKET_QUERIES = [
@@ -67,6 +70,17 @@ def test_dump_lines_are_parsed_once_and_never_shuffled(spark, sample_dir, plan_o
     assert not re.search(r"\) Exchange\nInput .*line", plan)
 
 
+def test_raw_bytes_are_never_shuffled_when_folders_are_loaded_or_converted(spark, site, plan_of):
+    network, files = read_tables(spark, site.tables, "ports", "switches"), list_files(spark, site.capture_dir)
+    for rows in (
+        screen_dump_files(list_files(spark, site.dump_dir), *network),
+        screen_captures(files.locations(), *network, LoadOptions(applications=True)),
+        dump_pieces(files),
+    ):
+        assert not re.search(r"\) Exchange\nInput .*\b(content|frame|payload|line)#", plan_of(rows))
+    assert not re.search(r"\) Exchange\nInput .*\bframe#", plan_of(captures.dissect_applications(spark, site.tables)))
+
+
 @pytest.mark.parametrize("table", ["scan", "switches", "ports", "links", "hosts"])
 def test_topology_documents_are_parsed_once(spark, sample_dir, plan_of, table):
     assert plan_of(getattr(topology, f"topology_{table}")(spark, sample_dir)).count("regexp_replace(") == 1

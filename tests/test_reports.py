@@ -2,8 +2,6 @@
 
 import json
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -116,7 +114,7 @@ def _records(folder):
 
 def test_export_keeps_order_and_nulls_and_replaces_the_last_one_once_whole(spark, table, tmp_path):
     def current():
-        return _records(Path(urlparse(reports.current_export(spark, str(tmp_path), "links")).path))
+        return _records(tmp_path / "links")
 
     report = reports.run_reports(table, ["link_throughput"])["link_throughput"]
     records = [row.asDict() for row in report.collect()]
@@ -125,7 +123,7 @@ def test_export_keeps_order_and_nulls_and_replaces_the_last_one_once_whole(spark
         reports.export_reports(spark, {"links": report.selectExpr("raise_error('stopped') AS a")}, str(tmp_path))
     assert current() == records[:1]
     reports.export_reports(spark, {"links": report}, str(tmp_path))
-    assert current() == records
+    assert current() == records and spark.read.json(str(tmp_path / "links")).count() == len(records)
 
 
 def test_decimals_are_exported_as_plain_numbers(spark, tmp_path):

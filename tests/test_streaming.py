@@ -1,22 +1,20 @@
-import os
 from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopscope.queries import reports
 from hopscope.schemas import ENDS, FLOW, INT, TEXT, schema_of
-from hopscope.sources.store import Store
 from hopscope.sources.tables import read_tables
 from hopscope.streaming import live
 from hopscope.streaming.running import packet_stream
 from hopscope.streaming.upserts import UpsertTable
-from hopscope.streaming.watch import watch_folder
-from tests.support.site import assert_store_holds
-from tests.support.tables import assert_same_rows, packet, sql_rows, stored_rows, table_of, write_files
+from tests.support.site import stopping_after
+from tests.support.tables import assert_same_rows, packet, sql_rows, stored_rows, table_of
 
 EDGE_PORTS = {1, 4, 8, 13}
 
@@ -36,16 +34,6 @@ def grouped(pairs):
     return groups
 
 
-def stopping_after(function):
-    """``function``, but the stream is brought down once it has done its work."""
-
-    def stop(*arguments):
-        function(*arguments)
-        raise InterruptedError
-
-    return stop
-
-
 @pytest.fixture(scope="module")
 def packets(awkward_dir):
     return stored_rows(awkward_dir, "packets")
@@ -111,6 +99,28 @@ def test_a_late_packet_joins_two_flowlets(streamed):
     assert result.select("start_us", "end_us", "packet_count").collect() == [(60_000, 200_000, 4)]
 
 
+def spoil(files):
+    """Make files unreadable, so that a test fails if a batch opens them."""
+    assert [path.write_bytes(b"spoiled") for path in files]
+
+
+def test_a_batch_of_one_flow_opens_only_its_own_bucket(streamed, tmp_path):
+    streamed(live.live_flowlets, [[packet()]])
+    [own] = [path.name for path in tmp_path.glob("out/batch=*/bucket=*")]
+    streamed(live.live_flowlets, [[packet(src_l4_port=port) for port in range(40)]])
+    spoil(path for path in tmp_path.glob("out/batch=*/*/*.parquet") if path.parent.name != own)
+    streamed(live.live_flowlets, [[packet(timestamp_seconds=0.01)]])
+    [written] = tmp_path.glob("out/batch=2.*/*/*.parquet")
+    assert pq.read_table(written)["packet_count"].to_pylist() == [2]
+
+
+def test_the_trend_keeps_no_state_and_reads_no_frame_for_a_new_file(streamed, tmp_path):
+    streamed(live.live_traffic_trend, [[packet(capture_file=f"old {number}") for number in range(99)]])
+    spoil(tmp_path.glob("out/frames/*/*/*.parquet"))
+    assert streamed(live.live_traffic_trend, [[packet(capture_file="new")]]).collect() == [(0, "out", 100, 10_000)]
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()
+
+
 def test_live_traffic_trend_counts_a_frame_once(streamed, packets):
     identity = ("capture_file", "packet_number", "timestamp_seconds", "capture_direction", "total_length")
     frames = {tuple(row[name] for name in identity): row for row in packets}.values()
@@ -159,47 +169,24 @@ def test_a_stream_leaves_the_session_settings_alone(spark, streamed):
     assert spark.conf.getAll == before
 
 
-def test_upserts_are_folded_into_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"], max_changes=2)
-    batches = [{"a": 1, "b": 1, "x": None}, {"a": 2}, {"b": None, "c": 1}, {"c": None, "d": 1}, {"b": 5}]
+def test_upserts_are_folded_like_the_digits_of_a_counter(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"], ["key"], max_changes=1)
+    batches = [{"a": 1, "b": 1, "x": None}, {"a": 2}, {"b": None, "c": 1}, {"c": None, "d": 1}, {"b": 5}, {"a": None}]
     state = {}
     for batch_id, changes in enumerate(batches):
         rows = [(key, value, value is None) for key, value in changes.items()]
         table.upsert(spark.createDataFrame(rows, "key string, value int, removed boolean"), batch_id)
         state = {key: value for key, value in (state | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(state.items())
-    assert {Path(file).parent.stem for file in table.read().inputFiles()} == {"snapshot=3", "changes=4"}
+    assert {Path(file).parents[1].stem for file in table.read().inputFiles()} == {"batch=3.2", "batch=5.1"}
 
 
 def test_a_stopped_upsert_shows_nothing_and_a_replayed_one_counts_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), schema_of(key=TEXT, value=INT), ["key"])
     table.upsert(spark.sql("SELECT 'a' AS key, 1 AS value"), 0)
     table.upsert(spark.sql("SELECT 'b' AS key, 2 AS value"), 1)
-    next(tmp_path.glob("changes=1*/_SUCCESS")).unlink()
+    next(tmp_path.glob("batch=1*/_SUCCESS")).unlink()
     assert table.read().collect() == [("a", 1)]
     for _ in range(2):
         table.upsert(spark.sql("SELECT 'b' AS key, 2 AS value"), 1)
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
-
-
-@pytest.mark.parametrize("kind", ["dumps", "captures"])
-def test_watched_files_load_exactly_once(site, store, tmp_path, monkeypatch, kind):
-    files, outcomes = (site.dumps, site.dump_outcomes) if kind == "dumps" else (site.captures, site.capture_outcomes)
-    folder = tmp_path / "watched"
-
-    def run():
-        watch_folder(store, kind, str(folder), str(tmp_path / "checkpoint"), files_per_batch=8).awaitTermination()
-
-    first, replayed, late = map(dict, thirds(list(files.items())))
-    write_files(folder, first)
-    run()
-    write_files(folder, replayed)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(Store, "commit", stopping_after(Store.commit))
-        run()
-    write_files(folder, late)
-    for name in late:
-        os.utime(folder / name, (86_400, 86_400))
-    run()
-    assert_store_holds(store, outcomes)
-    assert store.ingest_log().count() == len(outcomes)
