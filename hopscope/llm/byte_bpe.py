@@ -7,7 +7,7 @@ time is linear in the length of the piece.
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -92,36 +92,57 @@ class BacktrackingEncoder:
         return self._cache.encode(pa.concat_arrays(pieces).view(pa.large_binary()), borders_of([*map(len, pieces)]))
 
 
+class Decoder:
+    """Turns ids back into bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        spellings = {rank: token for token, rank in ranks.items()}
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+
+    def decode_texts(self, id_lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, or null if the list or one of its ids is null or unknown."""
+        ids, lengths = id_lists.flatten(), id_lists.value_lengths().fill_null(0)
+        known = compute.and_(compute.greater_equal(ids, 0), compute.less(ids, len(self._spellings)))
+        tokens = self._spellings.take(compute.if_else(known, ids, None))
+        return compute.binary_join(pa.ListArray.from_arrays(borders_of(lengths), tokens, mask=id_lists.is_null()), b"")
+
+
+def _shared_encoder(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> Callable[[], BacktrackingEncoder]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return per_worker(docs.sparkSession, BacktrackingEncoder, dict(ranks), pattern)
+
+
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, every match of ``pattern`` encoded on its own.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
     Rows are encoded one by one, so null and repeated ids pass through. Nothing is shuffled.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    encoder = per_worker(docs.sparkSession, BacktrackingEncoder, dict(ranks), pattern)
+    encoder = _shared_encoder(docs, ranks, pattern)
     return map_texts(docs.select("doc_id", "text"), lambda texts: [encoder().encode_texts(texts)], "ids array<int>")
 
 
-def _spellings_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
-    spellings = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
-
-
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Each row's ``doc_id`` and ``ids`` with the ``decoded`` bytes, which are null if an id is null or unknown."""
-    spellings = per_worker(encoded.sparkSession, _spellings_by_id, dict(ranks))
+    decoder = per_worker(encoded.sparkSession, Decoder, dict(ranks))
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), DECODED_AT_ONCE):
                 rows = batch.slice(start, DECODED_AT_ONCE)
-                ids, lengths = rows["ids"].flatten(), rows["ids"].value_lengths().fill_null(0)
-                known = compute.and_(compute.greater_equal(ids, 0), compute.less(ids, len(spellings())))
-                tokens = spellings().take(compute.if_else(known, ids, None))
-                texts = pa.ListArray.from_arrays(borders_of(lengths), tokens, mask=rows["ids"].is_null())
-                yield rows.append_column("decoded", compute.binary_join(texts, b""))
+                yield rows.append_column("decoded", decoder().decode_texts(rows["ids"]))
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(decode_all, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The :func:`decode` of :func:`encode` in one step, in which the ids do not travel to the JVM and back."""
+    encoder, decoder = _shared_encoder(docs, ranks, pattern), per_worker(docs.sparkSession, Decoder, dict(ranks))
+
+    def both(texts: list[bytes]) -> tuple[pa.ListArray, pa.BinaryArray]:
+        ids = encoder().encode_texts(texts)
+        return ids, decoder().decode_texts(ids)
+
+    return map_texts(docs.select("doc_id", "text"), both, "ids array<int>, decoded binary")

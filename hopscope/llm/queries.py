@@ -53,10 +53,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ``ids``, their number and digest, and the digest of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS_FILE, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    # The JSON writer joins the ids by commas without making a string of each, as a cast would.
+    id_text = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(id_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hopscope.llm import queries
-from hopscope.llm.byte_bpe import SPLIT_PATTERN, BacktrackingEncoder, decode, encode, read_ranks
+from hopscope.llm.byte_bpe import SPLIT_PATTERN, BacktrackingEncoder, decode, encode, encode_and_decode, read_ranks
 from hopscope.llm.tables import tokenizer_path
 from tests.llm.support import documents, odd_rows, same_rows, table
 from tests.support.tables import stored_rows
@@ -64,6 +64,7 @@ def test_work_is_linear_in_the_length_of_a_piece(ranks):
 def test_odd_rows_make_the_round_trip(spark, ranks, by_merging):
     expected = [(doc_id, by_merging(text or ""), (text or "").encode()) for doc_id, text in odd_rows()]
     assert same_rows(decode(encode(documents(spark, odd_rows()), ranks), ranks), expected)
+    assert same_rows(encode_and_decode(documents(spark, odd_rows()), ranks), expected)
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
