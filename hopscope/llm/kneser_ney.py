@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.llm.batches import borders_of, chunks, split_words, utf8_texts
+from hopscope.llm.batches import chunks, split_words, utf8_texts
 from hopscope.llm.documents import ROW_KEY, keyed_texts
 from hopscope.llm.parcels import (
     PARCELS,
@@ -226,26 +226,34 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
             return orders[-1].interpolated(grams, probabilities(coding.shortened(grams), orders[:-1]))
 
         def answer(_: int, request: pa.Table) -> pa.RecordBatch:
-            lists = request["grams"].combine_chunks()
-            grams, places = np.unique(lists.values.to_numpy(), return_inverse=True)
+            doc_ids, text_hashes, steps, owners = (column[0].values for column in request.columns)
+            steps, owners = steps.to_numpy(), owners.to_numpy()
+            is_first = np.append(True, steps[1:] > 0)
+            grams = np.cumsum(steps)[is_first]
             costs = (coding.word_of(grams) == UNKNOWN) * unknown_cost - np.log10(probabilities(grams, orders))
-            sums = np.add.reduceat(np.rint(costs / LOG_UNIT).astype(np.int64)[places], lists.offsets.to_numpy()[:-1])
-            keys = {name: request[name].combine_chunks() for name in ROW_KEY}
-            return pa.record_batch({**keys, "cost": sums, "tokens": lists.value_lengths()})
+            sums = np.zeros(len(doc_ids), np.int64)
+            np.add.at(sums, owners, np.rint(costs / LOG_UNIT).astype(np.int64)[np.cumsum(is_first) - 1])
+            return pa.record_batch([doc_ids, text_hashes, sums, np.bincount(owners)], [*ROW_KEY, "cost", "tokens"])
 
         return answer
 
     lanes = lanes_for({shard: share * text_bytes for shard, share in model.traffic.items()}, TEXT_BYTES_PER_LANE)
     requests = keyed_texts(docs).mapInArrow(ask, PARCELS)
-    answers = join_shards(model.counts, requests, lanes, serve, "doc_id long, text_hash long, cost long, tokens int")
+    answers = join_shards(model.counts, requests, lanes, serve, "doc_id long, text_hash long, cost long, tokens long")
     return answers.groupBy(*ROW_KEY).agg((F.sum("cost") / F.sum("tokens") * LOG_UNIT).alias("log_perplexity"))
 
 
 def _requests(chunk: pa.RecordBatch, coding: Coding) -> Iterator[tuple[int, pa.Table]]:
-    """For each shard, the documents that have n-grams there, with those n-grams."""
+    """For each shard, one row of lists: the keys of its documents, its n-grams, and the document that owns each.
+
+    The n-grams are sorted and given as steps from one to the next, which are small and compress well.
+    """
     grams, lengths = coding.ngrams(utf8_texts(chunk))
-    borders = borders_of(lengths)
+    order = np.argsort(grams)
+    grams, rows = grams[order], np.repeat(np.arange(len(chunk), dtype=np.int32), lengths)[order]
     for shard, own in positions_by_shard(coding.shard_of(grams)):
-        own_borders = np.searchsorted(own, borders)
-        rows = pa.table(chunk.select(ROW_KEY).filter(np.diff(own_borders) > 0))
-        yield shard, rows.append_column("grams", pa.ListArray.from_arrays(np.unique(own_borders), grams[own]))
+        is_present = np.bincount(rows[own], minlength=len(chunk)) > 0
+        lists = {name: chunk[name].filter(is_present) for name in ROW_KEY}
+        lists["steps"] = np.diff(grams[own], prepend=0)
+        lists["owners"] = (np.cumsum(is_present, dtype=np.int32) - 1)[rows[own]]
+        yield shard, pa.table({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
