@@ -59,8 +59,9 @@ def _text_encoder(definition: str, by_word: bool) -> TextEncoder:
         lists = []
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = [word.decode(errors="replace") for word in words[start : start + WORDS_AT_ONCE]]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            borders = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = borders_of([len(word) + 1 for word in some])
+            borders = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
             lists.append(pa.ListArray.from_arrays(borders, pa.array(encoding.ids, pa.int32())))
         return pa.concat_arrays(lists)
 
