@@ -237,7 +237,8 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
 
         return answer
 
-    lanes = lanes_for({shard: share * text_bytes for shard, share in model.traffic.items()}, TEXT_BYTES_PER_LANE)
+    loads = {shard: share * text_bytes for shard, share in model.traffic.items()}
+    lanes = lanes_for(docs.sparkSession, loads, TEXT_BYTES_PER_LANE)
     requests = keyed_texts(docs).mapInArrow(ask, PARCELS)
     answers = join_shards(model.counts, requests, lanes, serve, "doc_id long, text_hash long, cost long, tokens long")
     return answers.groupBy(*ROW_KEY).agg((F.sum("cost") / F.sum("tokens") * LOG_UNIT).alias("log_perplexity"))

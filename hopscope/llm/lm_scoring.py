@@ -107,7 +107,7 @@ class Census:
 
         self._tallies = scratch_table(blocks.mapInArrow(tally, PARCELS).withColumn("size", F.length("parcel")))
         loads = dict(self._tallies.groupBy("shard").sum("size").take(shards))
-        self._lanes = lanes_for(loads, PARCEL_BYTES_PER_LANE)
+        self._lanes = lanes_for(blocks.sparkSession, loads, PARCEL_BYTES_PER_LANE)
         is_busy = max(loads.values(), default=0) > PARCEL_BYTES_PER_LANE
         self.counts = scratch_table(merge_tallies(self._tallies, self._lanes if is_busy else None))
 

@@ -13,11 +13,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow import parquet
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARCELS = "shard long, origin long, parcel binary"
 MERGE_AFTER_ROWS = 500_000
+LANES_PER_PARTITION = 2
 
 Answerer = Callable[[int, pa.Table], pa.RecordBatch]
 
@@ -83,8 +84,13 @@ def summed(tallies: Iterable[pa.Table]) -> pa.Table:
     return total(held).sort_by("key").combine_chunks()
 
 
-def lanes_for(loads: Mapping[int, float], load_per_lane: float) -> Column:
-    """The number of lanes of a row's ``shard``, from the expected load of each shard; one where none is known."""
+def lanes_for(spark: SparkSession, loads: Mapping[int, float], load_per_lane: float) -> Column:
+    """The number of lanes of a row's ``shard``, from the expected load of each shard; one where none is known.
+
+    Every lane costs a copy of its shard, so lanes get longer once there are several for each shuffle partition.
+    """
+    most_lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    load_per_lane = max(load_per_lane, sum(loads.values()) / most_lanes)
     lanes = (max(1, ceil(loads.get(shard, 0) / load_per_lane)) for shard in range(max(loads, default=0) + 1))
     return F.coalesce(F.get(F.split(F.lit(",".join(map(str, lanes))), ",").cast("array<int>"), "shard"), F.lit(1))
 
