@@ -27,9 +27,7 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def format_conversations(
-    messages: DataFrame, paths_per_tree: int | None = 1, trained_role: str = "assistant"
-) -> DataFrame:
+def format_conversations(messages: DataFrame, paths_per_tree: int = 1, trained_role: str = "assistant") -> DataFrame:
     """Each of the :func:`~hopscope.llm.reply_trees.best_paths` through ``messages`` as one training text.
 
     Returns ``conv_id``, ``rank``, ``path_score``, the ``formatted`` text and its ``loss_spans``: for each turn of

@@ -2,11 +2,15 @@
 
 Paths are found by joining the messages with themselves. Every pass doubles the distance that a message has climbed,
 so a tree of depth d takes about log2(d) passes, whose rows hold ids and sums but never texts or lists.
+The many descendants of a popular message are salted in every pass.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.shaping import union_all
 
@@ -26,6 +30,11 @@ def _node(message_id: str) -> Column:
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
 
 
+def _with_ancestor(nodes: DataFrame, ancestors: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the message ``above``. There is no bound on the ancestors, so they are never broadcast."""
+    return lookup_join(nodes, ancestors, "above", most_keys=sys.maxsize, spread_by="node", how=how)
+
+
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``length`` and ``total`` score of the path from a root to each ``node``, and the jump tables.
 
@@ -41,14 +50,14 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return arrived, jumps
         jumps.append(climbing.select("node", "above"))
         ancestors = arrived.union(climbing).toDF("above", "further", "length_above", "total_above")
-        climbed = climbing.join(ancestors, "above").selectExpr(
+        climbed = _with_ancestor(climbing, ancestors).selectExpr(
             "node", "further AS above", "length + length_above AS length", "total + total_above AS total"
         )
         passes.append(scratch_table(climbed))
 
 
-def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
-    """The messages on the best root-to-leaf paths of each conversation, or on all of them for None.
+def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+    """The messages on the best ``paths_per_tree`` root-to-leaf paths of each conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. A path's score is
     the mean of its messages'; ties go to the longer path, then to the smaller leaf id. Returns a row per message of
@@ -67,11 +76,10 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         .agg(F.max(F.struct(score, parent_id, "role", "text")).alias("best"))
         .select("conv_id", "message_id", "best.*")
     ).withColumn("node", _node("message_id"))
-    parents = distinct.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    replies = distinct.select("node", "score", _node("parent_id").alias("above"))
+    linked = _with_ancestor(replies, distinct.selectExpr("node AS above", "true AS has_parent"), "left")
     nodes = scratch_table(
-        distinct.select("node", "score", _node("parent_id").alias("parent"))
-        .join(parents, "parent", "left")
-        .selectExpr("node", "if(has_parent, parent, NULL) AS above", "1L AS length", "score AS total")
+        linked.selectExpr("node", "if(has_parent, above, NULL) AS above", "1L AS length", "score AS total")
     )
     rooted, jumps = _climb(nodes)
 
@@ -81,7 +89,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         rooted.join(answered, "node", "left_anti")
         .select("node", "node.conv_id", "length", (F.col("total") / F.col("length")).alias("path_score"))
         .withColumn("rank", F.row_number().over(best_first))
-        .where(F.lit(True) if paths_per_tree is None else F.col("rank") <= paths_per_tree)
+        .where(F.col("rank") <= paths_per_tree)
         .select("node", F.col("length").alias("position"), "rank", "path_score")
     )
     # Each distance from a leaf is one sum of different powers of two, so every ancestor is reached exactly once.

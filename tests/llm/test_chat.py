@@ -27,7 +27,7 @@ def plain_paths(rows, paths_per_tree):
             yield from ((conv_id, rank, position, abs(cost), step) for position, step in enumerate(path, start=1))
 
 
-@pytest.mark.parametrize("paths_per_tree", [2, None])
+@pytest.mark.parametrize("paths_per_tree", [2, 100])
 def test_paths_equal_those_of_a_walk(spark, paths_per_tree):
     rng = random.Random(6)
     rows = [
@@ -39,6 +39,12 @@ def test_paths_equal_those_of_a_walk(spark, paths_per_tree):
     assert same_rows(result.drop("role", "text"), plain_paths(rows, paths_per_tree))
 
 
+def test_a_message_with_very_many_descendants(spark):
+    rows = [(1, 0, None, 0.0), (1, 1, 0, 0.0), *((1, n, 1, float(n == 777)) for n in range(2, 40_000))]
+    result = best_paths(table(spark, MESSAGES, rows), 2).select("rank", "position", "message_id")
+    assert same_rows(result, [(1, 1, 0), (1, 2, 1), (1, 3, 777), (2, 1, 0), (2, 2, 1), (2, 3, 2)])
+
+
 def test_cycles_repeated_ids_and_missing_scores(spark):
     rows = [
         *((1, *link) for link in [(1, 2), (2, 3), (3, 1), (4, 3), (5, 5), (None, 6)]),
