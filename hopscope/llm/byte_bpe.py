@@ -22,6 +22,7 @@ from hopscope.llm.batches import borders_of, map_texts, per_worker
 from hopscope.llm.piece_cache import ID_LISTS, PieceCache
 
 # The usual cut before byte-level merges: English contractions, letters, digits, other signs and white space.
+# What counts as a letter or digit follows the Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PAIRS = 2**18
 DECODED_AT_ONCE = 256
@@ -118,6 +119,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
     Rows are encoded one by one, so null and repeated ids pass through. Nothing is shuffled.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     encoder = _shared_encoder(docs, ranks, pattern)
     return map_texts(docs.select("doc_id", "text"), lambda texts: [encoder().encode_texts(texts)], "ids array<int>")

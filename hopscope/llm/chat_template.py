@@ -32,7 +32,9 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, trained_r
 
     Returns ``conv_id``, ``rank``, ``path_score``, the ``formatted`` text and its ``loss_spans``: for each turn of
     ``trained_role``, the ``start`` (from 0) and ``length`` of its escaped text in code points. A null role or text
-    is the empty one, and an empty text has a span of length 0. Texts of any length are kept whole.
+    is the empty one, and an empty text has a span of length 0. Texts of any length are kept whole. Ties, repeated
+    rows and null ids are settled by the choice of paths.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(text_or_empty("role")), F.lit("\n"))
     turns = best_paths(messages, paths_per_tree).withColumn("text", escaped(text_or_empty()))

@@ -146,6 +146,7 @@ def find_contamination(
 
     A null text has no words and a null ``item_id`` is the empty string. A text of any length lies whole in one shard.
     Rows are searched one by one, so null and repeated ids pass through. The two sizes change no result.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     windows = _shared_windows(benchmark, window_words, broadcast_bytes)
     rows = docs.select("doc_id", "text")

@@ -82,6 +82,7 @@ def find_exact_copies(
     ``text_hash``. The row with the most code points in its original text stays, then the smallest id, a null id
     last. A null text is the empty one. Repeated rows all count, and at most one of them is kept. Texts of any length
     are compared whole. Texts with about ``crowded_rows`` copies or more are salted, which changes no result.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     rows = keyed_texts(docs).select(*ROW_KEY, F.length("text").alias("length"), normalise(F.col("text")).alias("text"))
     crowded = crowded_keys(rows, ["text"], crowded_rows)

@@ -200,6 +200,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page gives the empty text. Broken markup is repaired and never fails, bytes that are not UTF-8
     are read as U+FFFD, and a page of any length or depth is read whole. Rows are rendered one by one, so null and
     repeated ids pass through. Nothing is shuffled.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     rows = pages.select("page_id", F.col("html").alias("text"))
     return map_texts(rows, lambda pages: [[render(page.decode(errors="replace")) for page in pages]], "text string")

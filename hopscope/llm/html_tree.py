@@ -80,7 +80,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         style = dict(declaration.partition(":")[::2] for declaration in declarations)
         hidden = hidden or style.get("display") == "none"
         visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), visible)
-    return Element(tag, attributes, parent.displayed and not hidden and (not parent.folded or tag == "summary"), visible)
+    hidden = hidden or parent.folded and tag != "summary"
+    return Element(tag, attributes, parent.displayed and not hidden, visible)
 
 
 def _decoded(text: str) -> str:

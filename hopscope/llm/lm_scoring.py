@@ -149,6 +149,7 @@ def score_documents(docs: DataFrame, learn_from: Column, depth: int = 4, block_b
     A null text is only an end, and a null condition is false. Repeated rows are all learned and scored, and ids pass
     through as they are. Without training text every byte costs eight bits. A text of any length lies whole in one
     block, and ``block_bytes`` changes no result.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     if not context_tree.SHARD_DEPTH <= depth <= context_tree.MOST_DEPTH:
         raise ValueError(f"depth must be from {context_tree.SHARD_DEPTH} to {context_tree.MOST_DEPTH} bytes")

@@ -19,7 +19,8 @@ def _training_sample(catalog: DataFrame, most_documents: int, most_bytes: int) -
     """The ``text_hash`` of the texts to train on. Hashes decide, so all copies of a text fall on the same side."""
     eligible = catalog.where(F.col("trusted") & (F.col("text_hash") % 3 != 0) & (F.col("size") <= most_bytes))
     lowest = eligible.select("text_hash", "size").distinct().orderBy("text_hash").take(most_documents)
-    fitting = [row.text_hash for row, total in zip(lowest, accumulate(row.size for row in lowest)) if total <= most_bytes]
+    totals = accumulate(row.size for row in lowest)
+    fitting = [row.text_hash for row, total in zip(lowest, totals) if total <= most_bytes]
     return eligible.where(F.col("text_hash") <= max(fitting, default=None)).select("text_hash").distinct()
 
 
@@ -57,6 +58,7 @@ def classify_quality(
     Returns, for every row, ``doc_id``, ``kept``, ``perplexity``, ``threshold``, ``lang`` and ``text_hash``. A
     perplexity at the threshold is kept. A null text is the empty one, scored by its end alone; a null ``lang`` is the
     language with the empty name; a null id is never trusted. Repeated rows all get the same result.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     rows = keyed_texts(docs, "lang").select(*ROW_KEY, "lang", F.octet_length("text").alias("size"))
     ids = scratch_table(trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct())

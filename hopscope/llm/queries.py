@@ -97,7 +97,8 @@ def stored_tokens(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents into a token store at ``output``, and read each back by its key."""
-    docs, tokenizer = read_corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir)
     store = write_token_store(docs, output or fresh_path(spark, "tokens"), tokenizer, END_OF_DOCUMENT_ID, by_word=True)
     return store.fetch(store.keys()).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -160,6 +160,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     ``component_size``, ``kept`` and ``text_hash``. The row with the smallest id is kept, a null id coming last and
     equal ids going by ``text_hash``. Repeated rows all count and share their verdict. Null and blank texts have
     fingerprint zero and link like any other. Texts of any length are fingerprinted whole.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *ROW_KEY)
     rows = scratch_table(fingerprints(docs, shingle_words))

@@ -210,7 +210,9 @@ def _with_index_part(keys: DataFrame, index_parts: int) -> DataFrame:
     return keys.withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, F.lit(index_parts))})
 
 
-def _write_payload(docs: DataFrame, uri: str, encoder: Callable[[], TextEncoder], end_id: int, id_type: str) -> DataFrame:
+def _write_payload(
+    docs: DataFrame, uri: str, encoder: Callable[[], TextEncoder], end_id: int, id_type: str
+) -> DataFrame:
     """Stream each range of keys into a shard. Returns the catalog, which does the writing when it is computed."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +229,8 @@ def _write_payload(docs: DataFrame, uri: str, encoder: Callable[[], TextEncoder]
         if keys:
             borders = borders_of(np.concatenate(lengths))
             shards = np.full(len(borders) - 1, shard, np.int32)
-            yield pa.record_batch([pa.concat_arrays(keys), shards, borders[:-1], np.diff(borders)], ["doc_id", *ENTRY.names])
+            entries = shards, borders[:-1], np.diff(borders)
+            yield pa.record_batch([pa.concat_arrays(keys), *entries], ["doc_id", *ENTRY.names])
 
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
     return keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, CATALOG)
@@ -254,6 +257,7 @@ def write_token_store(
     A null or empty text is stored as the end id alone. Every row is stored: a null id comes last, and rows that
     share an id follow each other in the order of a hash of their texts. A task's file appears whole or not at all
     and always has the same content, so tasks may be lost or run twice.
+    Further columns are ignored, whatever their names, and no rows give an empty store.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if exists(spark, folder):

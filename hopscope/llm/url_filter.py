@@ -111,6 +111,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], weights: Sequence[flo
     The verdict is that of the rule (see :func:`apply_rules`); without one, the URL is blocked if the probability is
     above one half, so a tie allows. A null or empty URL has an empty host and path, and a URL of any length is read
     whole. Rows are judged one by one, so null and repeated ids pass through. Nothing is shuffled.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     probability = _block_probability(_features(F.col("host"), F.col("path"), len(weights)), weights)
     learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)

@@ -23,7 +23,8 @@ def test_words_and_their_places(texts):
     for number, text in enumerate(texts):
         own, origin = slice(*words.borders[number : number + 2]), words.origins[number]
         assert words.values[own].to_pylist() == text.lower().split()
-        assert [text[start:end] for start, end in zip(words.starts[own] - origin, words.ends[own] - origin)] == text.split()
+        places = zip(words.starts[own] - origin, words.ends[own] - origin)
+        assert [text[start:end] for start, end in places] == text.split()
 
 
 def test_a_full_cache_forgets_all_but_the_last_chunk():

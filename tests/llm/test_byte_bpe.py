@@ -82,7 +82,8 @@ def test_no_rows_and_missing_bytes(spark, ranks):
 def test_the_query_equals_merging(spark, sample_dir, by_merging):
     def digests(doc_id, text, **_):
         ids = by_merging(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        digested = ",".join(map(str, ids)), text
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in digested)
 
     expected = [digests(**row) for row in stored_rows(sample_dir, "documents")]
     assert same_rows(queries.byte_bpe_round_trip(spark, sample_dir), expected)

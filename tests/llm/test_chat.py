@@ -22,7 +22,8 @@ def plain_paths(rows, paths_per_tree):
         for path in paths:
             while tree[path[0]][0] in tree:
                 path.insert(0, tree[path[0]][0])
-        scored = sorted((-sum(tree[step][1] for step in path) / len(path), -len(path), path[-1], path) for path in paths)
+        costs = [-sum(tree[step][1] for step in path) / len(path) for path in paths]
+        scored = sorted((cost, -len(path), path[-1], path) for cost, path in zip(costs, paths))
         for rank, (cost, _, _, path) in enumerate(scored[:paths_per_tree], start=1):
             yield from ((conv_id, rank, position, abs(cost), step) for position, step in enumerate(path, start=1))
 

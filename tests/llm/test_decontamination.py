@@ -96,11 +96,13 @@ def test_spans_are_cut_until_none_is_left_and_clean_rows_stay(spark, benchmark):
 
 def test_no_rows_on_either_side(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
-    assert same_rows(find_contamination(documents(spark, LEAKS), benchmark.limit(0)).drop("spans"), plain_findings(LEAKS, []))
+    result = find_contamination(documents(spark, LEAKS), benchmark.limit(0))
+    assert same_rows(result.drop("spans"), plain_findings(LEAKS, []))
 
 
 def test_the_query_equals_a_scan_of_all_windows(spark, sample_dir):
-    rows, items = ([tuple(row.values())[:2] for row in stored_rows(sample_dir, name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in stored_rows(sample_dir, "benchmark")]
     expected = [
         (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, found in plain_findings(rows, items)

@@ -46,7 +46,8 @@ class PlainTree:
 
     def score(self, text):
         """The sum of what each bit would take off its root's weighted probability."""
-        changes = (list(self.updates(path, bit))[-1][-1] - self.weighted[path[-1]] for path, bit in self.decisions(text))
+        roots = (list(self.updates(path, bit))[-1] for path, bit in self.decisions(text))
+        changes = (weighted - self.weighted[root] for root, *_, weighted in roots)
         return sum(changes) / math.log(10)
 
 

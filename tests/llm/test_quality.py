@@ -84,7 +84,8 @@ def test_sharded_scores_equal_the_definition(spark, order, training, tokens_per_
     assert found == [(doc_id, pytest.approx(value, abs=1e-6)) for doc_id, value in expected]
     assert model.unigrams.sum() == pytest.approx(1)
     context = plain.grams(training[0])[2][:-1]
-    assert sum(plain.probability((*context, word)) for word in [*plain.known, "<s>", "</s>", "<unk>"]) == pytest.approx(1)
+    every_word = [*plain.known, "<s>", "</s>", "<unk>"]
+    assert sum(plain.probability((*context, word)) for word in every_word) == pytest.approx(1)
 
 
 def test_each_language_has_its_threshold_and_only_junk_goes(spark):

@@ -16,7 +16,8 @@ from tests.support.tables import stored_rows
 
 
 def plain_ids(name, texts, end_id):
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
