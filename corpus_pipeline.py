@@ -5,6 +5,8 @@ last return the columns they were given, further ones too. In every stage a null
 id is an id like any other, texts of any length are read whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.llm.decontamination import remove_contamination
@@ -14,6 +16,7 @@ from hopscope.llm.queries import round_trip
 from hopscope.llm.simhash import drop_near_copies
 from hopscope.llm.tables import read_corpus_table, trusted_ids
 from hopscope.plans.lineage import fresh_path, write_table
+from hopscope.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much is left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the table of each stage")
+    paths = parser.parse_args()
+    run(get_session(), paths.tables, paths.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
