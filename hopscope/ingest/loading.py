@@ -99,7 +99,7 @@ def _unchanged_files(store: Store, screened: DataFrame) -> DataFrame:
 def without_unchanged(store: Store, kind: str, files: FileSet, tried_names: DataFrame) -> FileSet:
     """``files`` but for those among ``tried_names`` that would change nothing, so that their rows keep their ids."""
     options = store.options()
-    if not options or not (tried := files.only(tried_names)).workload.files:
+    if not options or not files.workload.files or not (tried := files.only(tried_names)).workload.files:
         return files
     return files.without(_unchanged_files(store, _screened(store, kind, tried, options)))
 

@@ -8,6 +8,7 @@ Spark's file source hides empty files and some names, so a sweep apart from the
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, wait
+from functools import partial
 from threading import Lock, Thread
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hopscope.ingest.loading import SUFFIXES, check_options, store_delivery, without_unchanged
 from hopscope.plans.lineage import scratch_table
-from hopscope.plans.shaping import union_all
+from hopscope.plans.shaping import run_together, union_all
 from hopscope.sources.folders import FileSet, folder_listing
 from hopscope.sources.storage import qualified
 from hopscope.sources.store import LoadOptions, Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
 
+JOB = "watch"
 FILES_PER_BATCH = 100_000
 SWEEP_SECONDS = 60
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -80,7 +82,7 @@ class Loader:
     ) -> None:
         self._store, self._folders, self._options = store, folders, options
         self._replace, self._after_load = replace, after_load
-        self._turn, self._accounted_loads, self._tried = Lock(), set(), store.ingest_log([])
+        self._turn, self._accounted_loads, self._tried = Lock(), set(store.loads()), self._folded_log()
 
     def load_batch(self, batch: DataFrame, _batch_id: int) -> None:
         """Load the files of a micro-batch."""
@@ -97,18 +99,24 @@ class Loader:
 
     def _load(self, listings: Mapping[str, DataFrame]) -> list[int]:
         if (loads := set(self._store.loads())) != self._accounted_loads:
-            names = self._store.ingest_log().select("file_name").distinct()
-            self._accounted_loads, self._tried = loads, scratch_table(names)
-        delivery = {kind: self._news(kind, listing) for kind, listing in listings.items()}
+            self._accounted_loads, self._tried = loads, self._folded_log()
+        news = run_together(self._store.spark, *(partial(self._news, *listed) for listed in listings.items()))
+        delivery = dict(zip(listings, news))
         has_files = any(files.workload.files for files in delivery.values())
-        loads = store_delivery(self._store, delivery, self._options, "watch") if has_files else []
+        loads = store_delivery(self._store, delivery, self._options, JOB) if has_files else []
         self._after_load()
         return loads
 
+    def _folded_log(self) -> DataFrame:
+        """The names that need no second look (``is_settled``), and those whose files can be compared with the store."""
+        is_settled = F.col("loaded_by").eqNullSafe(JOB) | F.lit(not self._replace)
+        entries = self._store.ingest_log().where(is_settled | F.col("checksum").isNotNull())
+        return scratch_table(entries.groupBy("file_name").agg(F.bool_or(is_settled).alias("is_settled")))
+
     def _news(self, kind: str, listing: DataFrame) -> FileSet:
-        if self._replace:
-            return without_unchanged(self._store, kind, FileSet.chosen(self._folders[kind], listing), self._tried)
-        return FileSet.chosen(self._folders[kind], listing.join(self._tried, "file_name", "left_anti"))
+        unsettled = listing.join(self._tried.where("is_settled"), "file_name", "left_anti")
+        files = FileSet.chosen(self._folders[kind], unsettled)
+        return without_unchanged(self._store, kind, files, self._tried) if self._replace else files
 
 
 class Watch:
@@ -153,7 +161,8 @@ def watch_folders(
     """Load what appears in the folders of ``dumps`` and ``captures``: every ``interval``, or else what is there now.
 
     A bad file is logged with its reason and does not stop the stream. A file that the store's log knows is left
-    alone, unless ``replace`` is set and it differs from what is stored. ``after_load`` follows every batch and sweep.
+    alone, but with ``replace`` it takes the place of different rows that another job stored under its name.
+    ``after_load`` follows every batch and sweep.
     """
     check_options(store, options)
     folders = {kind: qualified(store.spark, folders[kind]) for kind in sorted(folders)}
