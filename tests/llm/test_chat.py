@@ -54,7 +54,7 @@ def test_cycles_repeated_ids_and_missing_scores(spark):
         (1, 8, 6, -1.0, "assistant", "earlier rating"),
         (1, 8, 6, 3.0, "assistant", "later rating"),
     ]
-    result = best_paths(table(spark, MESSAGES, rows), None).select("rank", "position", "path_score", "text")
+    result = best_paths(table(spark, MESSAGES, rows), 100).select("rank", "position", "path_score", "text")
     expected = [(1, 1, 1.5, "question"), (1, 2, 1.5, "later rating"), (2, 1, 0.0, "question"), (2, 2, 0.0, "unrated")]
     assert same_rows(result, expected)
 
