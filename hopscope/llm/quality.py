@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopscope.llm import kneser_ney
 from hopscope.llm.documents import ROW_KEY, kept_rows, keyed_texts
+from hopscope.llm.sampling import lowest_hashes
 from hopscope.plans.crowding import broadcast_if_small, lookup_join
 from hopscope.plans.lineage import scratch_table
 
@@ -18,7 +19,7 @@ ENOUGH_DOCUMENTS = 30
 def _training_sample(catalog: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
     """The ``text_hash`` of the texts to train on. Hashes decide, so all copies of a text fall on the same side."""
     eligible = catalog.where(F.col("trusted") & (F.col("text_hash") % 3 != 0) & (F.col("size") <= most_bytes))
-    lowest = eligible.select("text_hash", "size").distinct().orderBy("text_hash").take(most_documents)
+    lowest = lowest_hashes(eligible.select("text_hash", "size"), F.col("text_hash"), most_documents).collect()
     totals = accumulate(row.size for row in lowest)
     fitting = [row.text_hash for row, total in zip(lowest, totals) if total <= most_bytes]
     return eligible.where(F.col("text_hash") <= max(fitting, default=None)).select("text_hash").distinct()

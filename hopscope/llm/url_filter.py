@@ -10,6 +10,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopscope.llm.sampling import lowest_hashes
 from hopscope.plans.lineage import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
@@ -79,14 +80,9 @@ def train_url_model(
     ``most_examples`` distinct rows, chosen by hash. Rows with another verdict than ``allow`` or ``block`` are
     ignored. Without examples all weights are zero.
     """
-    url = F.col("url")
+    url, decided = F.col("url"), labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = checkpointed(
-        labelled.select("url", "verdict")
-        .where(F.col("verdict").isin(ALLOW, BLOCK))
-        .distinct()
-        .orderBy(F.xxhash64("url"), "url", "verdict")
-        .limit(most_examples)
-        .select(
+        lowest_hashes(decided, F.xxhash64(url), most_examples).select(
             _features(host_of(url), path_of(url), buckets).alias("features"),
             (F.col("verdict") == BLOCK).cast("double").alias("target"),
         )
