@@ -29,12 +29,19 @@ def _frame_blocks(packets: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def as_repaired(packets: DataFrame) -> DataFrame:
+    """Vouch that a table has each frame once, such as a stored :func:`without_reloads`, so no operator checks again."""
+    return packets.withMetadata("id", {"repaired": True})
+
+
 def without_reloads(packets: DataFrame) -> DataFrame:
     """One row per captured frame: of rows equal in file and frame number, the one with the lowest id.
 
     Few files are ever loaded twice. A narrow first pass finds them, and only their rows are shuffled; all others
     stream past, with later filters still pushed into their scan.
     """
+    if packets.schema["id"].metadata.get("repaired"):
+        return packets
     file_bucket = F.pmod(F.hash("capture_file"), F.lit(FILE_BUCKETS))
     reloaded = F.broadcast(_frame_blocks(packets).where("repeats > 0").select(file_bucket.alias("bucket")).distinct())
     in_bucket = file_bucket == F.col("bucket")

@@ -1,4 +1,7 @@
-"""The Spark session used by the command line."""
+"""Setting up Spark sessions."""
+
+import tempfile
+import warnings
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -23,3 +26,22 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``settings`` on top of the defaults. No result depends on the defaults."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, from ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave it unset, and is then given a temporary folder. On a cluster,
+    a ``file:`` path is right only for a mount that all machines have, which cannot be told from here.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="hopscope-")
+    elif folder.startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{folder} must be mounted on every machine, or intermediate results will be lost", stacklevel=2)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")

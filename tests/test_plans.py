@@ -6,6 +6,8 @@ import pytest
 
 from hopscope.ingest.conversion import dump_pieces
 from hopscope.ingest.screening import screen_captures, screen_dump_files, screen_dumps
+from hopscope.operators.integrity import as_repaired
+from hopscope.operators.tcp import tcp_retransmissions
 from hopscope.plans.lineage import scratch_table
 from hopscope.queries import addresses, captures, estimates, flows, ingest, links, reports, tcp, topology, traffic
 from hopscope.sources.folders import list_files
@@ -92,6 +94,11 @@ def test_a_scratch_table_forgets_the_size_estimate_of_its_plan(spark, capsys):
     assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
 
 
+def test_a_repaired_table_is_not_searched_for_reloads_again(spark, sample_dir, plan_of):
+    packets = read_table(spark, sample_dir, "packets")
+    assert ["bit_or" in plan_of(tcp_retransmissions(rows)) for rows in (packets, as_repaired(packets))] == [True, False]
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(traffic.top_talkers(spark, sample_dir))
 
