@@ -5,8 +5,6 @@ rejects and the file statuses of a load are all derived and so always agree. An
 counted, and has a row that says how many ``lines_read`` it stands for.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,43 +68,36 @@ def port_attribution(dumps: DataFrame, captures: DataFrame, ports: DataFrame, sw
     )
 
 
-def _screen_lines(accepted: DataFrame, rejected: DataFrame, full_flags: bool) -> DataFrame:
-    """Screen the lines of accepted dumps, and add the ``lines`` counted in rejected ones. Both know their ports."""
-    was_read, reason = F.col("line").isNotNull(), F.col("reason")
-    outcome = {
-        "lines_read": was_read.cast("long"),
-        "is_packet": was_read & reason.isNull(),
-        "line": F.when(reason.isNotNull(), F.col("line")),
-    }
-    parsed = parse_lines(accepted, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
-    counted = rejected.selectExpr("file_name", "file_reason", "lines AS lines_read", "false AS is_packet")
-    return parsed.unionByName(counted, allowMissingColumns=True)
+def _screen_lines(lines: DataFrame, full_flags: bool) -> DataFrame:
+    line, reason = F.col("line"), F.col("reason")
+    outcome = {"is_packet": line.isNotNull() & reason.isNull(), "line": F.when(reason.isNotNull(), line)}
+    return parse_lines(lines, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
+
+
+def _judged(files: DataFrame, ports: DataFrame, switches: DataFrame, *details: str) -> DataFrame:
+    """Files with some ``details`` of their port, marked so that their reader only counts those that are rejected."""
+    is_wanted = F.isnull("file_reason").alias("is_wanted")
+    return with_capturing_port(files, ports, switches).select(*files.columns, is_wanted, *details)
 
 
 def screen_dumps(lines: DataFrame, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
     """Screen a table of dump lines, without shuffling any. A bad line is rejected alone; the rest of its file loads."""
     dumps = with_capturing_port(lines.where(has_suffix("file_name", [DUMP_SUFFIX])), ports, switches)
+    accepted = dumps.where("file_reason IS NULL").withColumn("lines_read", F.isnotnull("line").cast("long"))
     rejected = dumps.where("file_reason IS NOT NULL").groupBy("file_name", "file_reason")
-    return _screen_lines(dumps.where("file_reason IS NULL"), rejected.agg(F.count("line").alias("lines")), full_flags)
+    counted = rejected.agg(F.count("line").alias("lines_read"), F.lit(False).alias("is_packet"))
+    return _screen_lines(accepted, full_flags).unionByName(counted, allowMissingColumns=True)
 
 
 def screen_dump_files(files: FileSet, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
     """The same for dumps in a folder. Names are judged first, so a rejected file's text never leaves its reader."""
-    named = with_capturing_port(files.listing, ports, switches)
-    lines = replace(files, listing=named.where("file_reason IS NULL")).lines()
-    counts = replace(files, listing=named.where("file_reason IS NOT NULL")).line_counts()
-    return _screen_lines(*(with_capturing_port(rows, ports, switches) for rows in (lines, counts)), full_flags)
-
-
-def _with_verdict(files: DataFrame, ports: DataFrame, switches: DataFrame) -> DataFrame:
-    """Captures, marked so that their reader only counts the frames of those that will be rejected."""
-    is_wanted = F.isnull("file_reason").alias("is_wanted")
-    return with_capturing_port(files, ports, switches).select(*files.columns, is_wanted)
+    judged = _judged(files.listing, ports, switches, "file_reason", "capture_direction", "src_port_id", "dst_port_id")
+    return _screen_lines(files.lines_of(judged), full_flags)
 
 
 def earliest_packet_ns(files: DataFrame, ports: DataFrame, switches: DataFrame) -> int | None:
     """The least ``epoch_ns`` among the frames that loading these captures would store."""
-    return read_frames(_with_verdict(files, ports, switches)).where(is_decodable()).agg(F.min("epoch_ns")).first()[0]
+    return read_frames(_judged(files, ports, switches)).where(is_decodable()).agg(F.min("epoch_ns")).first()[0]
 
 
 def screen_captures(
@@ -118,7 +109,7 @@ def screen_captures(
 ) -> DataFrame:
     """Screen the frames of captures. A damaged file is rejected whole; frames that are not Ethernet are passed over."""
     from_bytes = with_applications if options.applications else None
-    decoded = decode_captures(_with_verdict(files, ports, switches), from_bytes, workload)
+    decoded = decode_captures(_judged(files, ports, switches), from_bytes, workload)
     if options.applications:
         decoded = decoded.withColumn("protocol", highest_protocol())
     if options.global_clock:

@@ -6,7 +6,7 @@ lists the folder into a table, and tasks fetch the chosen files by name. Only na
 
 import io
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -16,10 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from hopscope.plans.lineage import scratch_table
-from hopscope.schemas import BYTES, LONG
+from hopscope.schemas import BYTES, LONG, schema_of
 from hopscope.sources.storage import arrow_path, qualified
 
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
@@ -84,66 +84,66 @@ class FileSet:
 
     def contents(self) -> DataFrame:
         """The listing with each file's bytes as ``content``. One value holds up to 2 GiB."""
-        return self._read(self.listing, None, "content", BYTES, bytes)
-
-    def line_counts(self) -> DataFrame:
-        """Rows of ``file_name`` and ``lines`` that add up to each text file's lines; one row at least per file."""
-        return self._counted_pieces(self.listing, self.workload.fair_share(PIECE_BYTES)).drop("start")
+        return self._read(self.listing.withColumn("is_wanted", F.lit(True))).drop("is_wanted", "lines")
 
     def lines(self, max_piece_bytes: int = PIECE_BYTES) -> DataFrame:
-        """``file_name``, ``line_number`` from 1 and ``line`` of UTF-8 text files; an empty one has a null line.
+        """``file_name``, ``line_number`` from 1 and ``line`` of UTF-8 text files; an empty one has a null line."""
+        everything = self.listing.withColumn("is_wanted", F.lit(True))
+        return self.lines_of(everything, max_piece_bytes).select("file_name", "line_number", "line")
+
+    def lines_of(self, files: DataFrame, max_piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """The same for rows of the listing, with their further columns and the ``lines_read`` that a row stands for.
 
+        Unless a file ``is_wanted``, its lines are only counted, and it has rows with a null line.
         Only a line feed ends a line. Spark's text source cannot number lines, so large files are cut into pieces
         here: a first pass counts each piece's lines, and then any task can read any piece.
         """
-        piece_bytes = self.workload.fair_share(max_piece_bytes)
+        piece_bytes, files = self.workload.fair_share(max_piece_bytes), files.drop("modified_at")
         is_small = F.col("size_bytes") <= piece_bytes
-        pieces = self.listing.where(is_small).selectExpr("file_name", "0L AS start", "0L AS lines_before")
+        pieces = files.where(is_small).selectExpr("*", "0L AS start", "0L AS lines_before")
         if self.workload.largest_bytes > piece_bytes:
             earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+            ranges = files.where(~is_small).withColumn("start", piece_starts(piece_bytes))
             pieces = pieces.unionByName(
-                self._counted_pieces(self.listing.where(~is_small), piece_bytes)
+                self._read(ranges, piece_bytes, only_count=True)
                 .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
                 .where("lines > 0")
-                .drop("lines")
+                .drop("lines", "content")
             )
-        line_number = (F.col("lines_before") + F.coalesce("index", F.lit(0)) + 1).alias("line_number")
+        lines_read = F.when(F.col("is_wanted"), F.isnotnull("line").cast("long")).otherwise(F.col("lines"))
         return (
-            self._read(pieces, piece_bytes, "content", BYTES, bytes)
+            self._read(pieces, piece_bytes)
             .select("*", F.posexplode_outer(_lines_of_content()).alias("index", "line"))
-            .select("file_name", line_number, "line")
+            .withColumns({"line_number": F.expr("lines_before + coalesce(index, 0) + 1"), "lines_read": lines_read})
+            .select(*files.columns, "line_number", "line", "lines_read")
         )
 
-    def _counted_pieces(self, files: DataFrame, piece_bytes: int) -> DataFrame:
-        pieces = files.select("file_name", piece_starts(piece_bytes).alias("start"))
-        return self._read(pieces, piece_bytes, "lines", LONG, _line_count)
-
-    def _read(
-        self, rows: DataFrame, piece_bytes: int | None, name: str, kind: DataType, value_of: Callable[[bytes], object]
-    ) -> DataFrame:
-        """Add a value made from each ``file_name``: from all of it, or the lines that begin in a piece at ``start``."""
+    def _read(self, rows: DataFrame, piece_bytes: int | None = None, only_count: bool = False) -> DataFrame:
+        """Add the number of ``lines`` and any wanted ``content`` of each file, or of the lines starting in a piece."""
         folder = self.folder
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, path = arrow_path(folder)
             for batch in batches:
-                values, held_bytes = [], 0
+                counts, contents, held_bytes = [], [], 0
                 for done, row in enumerate(batch.to_pylist(), start=1):
                     with filesystem.open_input_file(f"{path}/{row['file_name']}") as file:
                         content = _lines_starting_in(file, row["start"], piece_bytes) if piece_bytes else file.read()
-                    values.append(value_of(content))
-                    held_bytes += len(content)
+                    counts.append(_line_count(content))
+                    contents.append(content if row["is_wanted"] and not only_count else b"")
+                    held_bytes += len(contents[-1])
                     if held_bytes >= PIECE_BYTES or done == len(batch):
-                        yield batch[done - len(values) : done].append_column(name, pa.array(values))
-                        values, held_bytes = [], 0
+                        counted = batch[done - len(counts) : done].append_column("lines", pa.array(counts))
+                        yield counted.append_column("content", pa.array(contents))
+                        counts, contents, held_bytes = [], [], 0
 
-        return rows.repartition(self.workload.tasks).mapInArrow(fetch, StructType(list(rows.schema)).add(name, kind))
+        schema = StructType([*rows.schema, *schema_of(lines=LONG, content=BYTES)])
+        return rows.repartition(self.workload.tasks).mapInArrow(fetch, schema)
 
 
 def piece_starts(piece_bytes: int) -> Column:
     """One row for each offset at which a piece of a file of ``size_bytes`` begins."""
-    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    return F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(piece_bytes)))
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(piece_bytes)))
 
 
 def _line_count(content: bytes) -> int:
