@@ -92,8 +92,10 @@ def find_exact_copies(
         {"digest": digest(F.col("text")), "salt": salt, "group_size": F.size("members")}
     )
     goes_on = F.col("won") & F.col("salt").isNotNull()
+    # Spark drops a constant from a window's keys but not from a partitioning, and would then shuffle a second time.
+    place = ["digest"] if crowded is None else ["digest", "salt"]
     salted = scratch_table(
-        _contest(local.repartition("digest", "salt"), "digest", "salt")
+        _contest(local.repartition(*place), *place)
         .withColumn("text", F.when(goes_on, F.col("text")))
         .withColumnRenamed("winner", "salt_winner")
     )

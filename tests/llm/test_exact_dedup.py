@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopscope.llm import queries
 from hopscope.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from hopscope.plans.lineage import scratch_table
 from tests.llm.support import documents, odd_rows, same_rows
 
 SPELLINGS = ["hot text", "hottext", "h o t\ttext", "ho t te xt", "Hot text"]
@@ -43,6 +44,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert same_rows(result.select("doc_id", "text"), [(row[0], row[5]) for row in plain_verdicts(ROWS) if row[3]])
 
 
+@pytest.mark.parametrize("crowded_rows", [2, 1_000], ids=["salted", "unsalted"])
+def test_texts_are_shuffled_once_before_the_finals(spark, monkeypatch, capsys, crowded_rows):
+    monkeypatch.setattr("hopscope.llm.exact_dedup.scratch_table", lambda rows: rows.explain() or scratch_table(rows))
+    find_exact_copies(documents(spark, ROWS), crowded_rows=crowded_rows)
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).isEmpty()
 
