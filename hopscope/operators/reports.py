@@ -89,7 +89,8 @@ def _exported_records(spark: SparkSession, name: str, schema: StructType, output
 
 def exported_fields(spark: SparkSession, schemas: Mapping[str, StructType], output: str) -> DataFrame:
     """Read an export back as one row per report, record and field. Records are numbered as they lie in the files."""
-    records = union_all([_exported_records(spark, name, schema, output) for name, schema in schemas.items()])
+    readers = (partial(_exported_records, spark, name, schema, output) for name, schema in schemas.items())
+    records = union_all(run_together(spark, *readers))
     part_order = Window.partitionBy("report").orderBy(F.length("file_name"), "file_name")
     parts = records.groupBy("report", "file_name").count()
     parts = parts.withColumn("records_before", F.sum("count").over(part_order) - F.col("count"))
