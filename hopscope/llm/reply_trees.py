@@ -2,7 +2,8 @@
 
 Paths are found by joining the messages with themselves. Every pass doubles the distance that a message has climbed,
 so a tree of depth d takes about log2(d) passes, whose rows hold ids and sums but never texts or lists.
-The many descendants of a popular message are salted in every pass.
+The many descendants of a popular message are salted in every pass. Texts are read only once the paths are known,
+and go straight to the task that holds their conversation.
 """
 
 import sys
@@ -10,7 +11,7 @@ import sys
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopscope.plans.crowding import lookup_join
+from hopscope.plans.crowding import broadcast_if_small, crowded_keys, lookup_join
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.shaping import union_all
 
@@ -18,11 +19,21 @@ from hopscope.plans.shaping import union_all
 def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the one before.
 
-    Every row becomes a message, repeated ones too. Equal turns go by role, then text, and nulls come last.
+    Every row becomes a message, repeated ones too. Equal turns go by role, then text, and nulls come last. A
+    ``message_id`` is the turn with the row's place among those that tie for it, so only tied texts are sorted.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    rows = turns.select(F.struct("conv_id", "turn").alias("slot"), "conv_id", "turn", "role", "text")
+    ties = scratch_table(rows.groupBy("slot").count().where("count > 1").select("slot"))
+    placed = rows.withColumn("place", F.lit(1))
+    if tie_count := ties.count():
+        ties = broadcast_if_small(ties, tie_count)
+        among_tied = Window.partitionBy("slot").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+        tied = rows.join(ties, "slot", "left_semi").withColumn("place", F.row_number().over(among_tied))
+        placed = placed.join(ties, "slot", "left_anti").union(tied)
+    parent_id = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "place"))
+    return placed.withColumn("message_id", F.struct("turn", "place")).select(
+        "conv_id", "message_id", parent_id.alias("parent_id"), F.lit(0.0).alias("score"), "role", "text"
+    )
 
 
 def _node(message_id: str) -> Column:
@@ -56,24 +67,12 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         passes.append(scratch_table(climbed))
 
 
-def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
-    """The messages on the best ``paths_per_tree`` root-to-leaf paths of each conversation.
-
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. A path's score is
-    the mean of its messages'; ties go to the longer path, then to the smaller leaf id. Returns a row per message of
-    each chosen path: ``conv_id``, ``rank`` and ``position`` (both from 1), ``path_score``, ``message_id``, ``role``
-    and ``text``.
-
-    A null or NaN score counts as 0, and a null ``conv_id`` is a conversation like any other. A message whose parent
-    is null or missing is a root. One without an id, or on or below a cycle, lies on no path. Of rows that share an
-    id, the one with the highest score stands for all, then the greatest by parent, role and text.
-    """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+def _path_members(messages: DataFrame, paths_per_tree: int) -> DataFrame:
+    """Each ``node`` of the chosen paths, with its ``position`` and the path's ``rank`` and ``path_score``."""
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id")
     distinct = scratch_table(
-        messages.where("message_id IS NOT NULL")
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(F.struct(score, parent_id, "role", "text")).alias("best"))
+        messages.groupBy("conv_id", "message_id")
+        .agg(F.max(F.struct("score", parent_id)).alias("best"))
         .select("conv_id", "message_id", "best.*")
     ).withColumn("node", _node("message_id"))
     replies = distinct.select("node", "score", _node("parent_id").alias("above"))
@@ -97,6 +96,46 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         ancestor = F.struct(F.col("above").alias("node"), (F.col("position") - 2**power).alias("position"))
         both = F.inline(F.array(F.struct("node", "position"), ancestor))
         members = members.join(jump, "node", "left").select(both, "rank", "path_score").where("position > 0")
-    return members.join(distinct, "node").select(
-        "conv_id", "rank", "position", "path_score", "message_id", "role", "text"
+    return members
+
+
+def _with_contents(members: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give path members their role and text, in a shuffle by ``conv_id`` that the formatting then reuses.
+
+    A crowded conversation is first reduced to its path members, by tasks that share its messages between them.
+    """
+    key, best = ("conv_id", "message_id"), F.max("content").alias("content")
+    contents = messages.select(*key, F.struct("score", "role", "text").alias("content"))
+    if (crowded := crowded_keys(messages, ["conv_id"])) is not None:
+        members = scratch_table(members)
+        candidates = contents.where(crowded).groupBy(_node("message_id").alias("node")).agg(best)
+        contents = contents.where(~crowded).union(
+            candidates.join(members, "node", "left_semi").select("node.*", "content")
+        )
+    places = members.select("node.*", F.struct("rank", "position", "path_score").alias("place"))
+    # A join would insist on a shuffle by both keys, where an aggregate makes do with one by the first.
+    return (
+        contents.unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .groupBy(*key)
+        .agg(best, F.collect_list("place").alias("places"))
+        .select("conv_id", F.inline("places"), "message_id", "content.role", "content.text")
     )
+
+
+def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+    """The messages on the best ``paths_per_tree`` root-to-leaf paths of each conversation.
+
+    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. A path's score is
+    the mean of its messages'; ties go to the longer path, then to the smaller leaf id. Returns a row per message of
+    each chosen path: ``conv_id``, ``rank`` and ``position`` (both from 1), ``path_score``, ``message_id``, ``role``
+    and ``text``.
+
+    A null or NaN score counts as 0, and a null ``conv_id`` is a conversation like any other. A message whose parent
+    is null or missing is a root. One without an id, or on or below a cycle, lies on no path. Of rows that share an
+    id, the one with the highest score stands for all. If several have that score, the message takes the greatest of
+    their parents, and the greatest of their pairs of role and text.
+    """
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    messages = messages.where("message_id IS NOT NULL").withColumn("score", score)
+    return _with_contents(_path_members(messages, paths_per_tree), messages)

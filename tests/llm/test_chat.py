@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import product
 
 import pytest
@@ -41,9 +42,11 @@ def test_paths_equal_those_of_a_walk(spark, paths_per_tree):
 
 
 def test_a_message_with_very_many_descendants(spark):
-    rows = [(1, 0, None, 0.0), (1, 1, 0, 0.0), *((1, n, 1, float(n == 777)) for n in range(2, 40_000))]
-    result = best_paths(table(spark, MESSAGES, rows), 2).select("rank", "position", "message_id")
-    assert same_rows(result, [(1, 1, 0), (1, 2, 1), (1, 3, 777), (2, 1, 0), (2, 2, 1), (2, 3, 2)])
+    links = [(1, 0, None, 0.0), (1, 1, 0, 0.0), *((1, n, 1, float(n == 777)) for n in range(2, 40_000))]
+    rows = [(*link, "user", f"text {link[1]}") for link in (*links, (1, 777, 1, 1.0), (None, 5, None, 0.0))]
+    result = best_paths(table(spark, MESSAGES, rows), 2).select("conv_id", "rank", "position", "message_id", "text")
+    crowded = [(1, 1, 0), (1, 2, 1), (1, 3, 777), (2, 1, 0), (2, 2, 1), (2, 3, 2)]
+    assert same_rows(result, [*((1, *member, f"text {member[2]}") for member in crowded), (None, 1, 1, 5, "text 5")])
 
 
 def test_cycles_repeated_ids_and_missing_scores(spark):
@@ -82,5 +85,15 @@ def test_any_role_and_text_make_the_round_trip(spark):
     assert {conv_id: (turns, masked) for conv_id, turns, masked in result.collect()} == expected
 
 
+def test_texts_are_shuffled_once_and_not_stored_on_the_way(spark, tmp_path, capsys):
+    rows, folder = [(conv_id, turn, "user", "hello") for conv_id in range(3) for turn in (0, 7)], tmp_path / "turns"
+    table(spark, TURNS, rows).write.parquet(str(folder))
+    conversations = format_conversations(turns_as_replies(spark.read.parquet(str(folder))))
+    conversations.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|content)#", columns)) for columns in shuffled) == 1
+    assert any(str(folder) in file for file in conversations.inputFiles())
+
+
 def test_no_rows(spark):
     assert read_back(format_conversations(turns_as_replies(table(spark, TURNS, [])))).isEmpty()
