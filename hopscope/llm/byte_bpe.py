@@ -22,8 +22,18 @@ from hopscope.llm.batches import borders_of, map_texts, per_worker
 from hopscope.llm.piece_cache import ID_LISTS, PieceCache
 
 # The usual cut before byte-level merges: English contractions, letters, digits, other signs and white space.
-# What counts as a letter or digit follows the Unicode version of the regex package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and digits assigned after Unicode 16. The regex package knows them and tiktoken does
+# not, so they are split as unassigned ones, which keeps the ids of the two equal.
+NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+UNASSIGNED = "\uffff"
 REMEMBERED_PAIRS = 2**18
 DECODED_AT_ONCE = 256
 NO_MERGE = 2**62
@@ -35,6 +45,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, entries)}
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern, with the letters and digits of Unicode 16."""
+
+    def __init__(self, pattern: str) -> None:
+        newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_LETTERS + NEWER_DIGITS)
+        self._pattern, self._newer = regex.compile(pattern), regex.compile(f"[{newer}]")
+
+    def split_texts(self, texts: list[bytes]) -> Iterator[list[str]]:
+        """The pieces of each text in UTF-8."""
+        column = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        for encoded, has_newer in zip(texts, compute.match_substring_regex(column, self._newer.pattern).to_pylist()):
+            text = encoded.decode(errors="replace")
+            if has_newer:
+                matches = self._pattern.finditer(self._newer.sub(UNASSIGNED, text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield self._pattern.findall(text)
+
+
 class BacktrackingEncoder:
     """Encodes with one table of ranks. Bytes are spelled as Latin-1, since the automaton takes strings."""
 
@@ -47,7 +76,7 @@ class BacktrackingEncoder:
             self._matcher.add_word(token, rank)
         self._matcher.make_automaton()
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._split = regex.compile(pattern).findall
+        self._splitter = Splitter(pattern)
         self._cache = PieceCache(lambda pieces: pa.array(map(self.encode_piece, pieces), ID_LISTS))
 
     def _longest_ending(self, text: str) -> int | None:
@@ -89,7 +118,7 @@ class BacktrackingEncoder:
 
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each of one or more texts in UTF-8."""
-        pieces = [pa.array(self._split(text.decode(errors="replace")), pa.large_string()) for text in texts]
+        pieces = [pa.array(own, pa.large_string()) for own in self._splitter.split_texts(texts)]
         return self._cache.encode(pa.concat_arrays(pieces).view(pa.large_binary()), borders_of([*map(len, pieces)]))
 
 

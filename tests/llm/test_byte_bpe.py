@@ -1,7 +1,9 @@
 import hashlib
 import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +54,13 @@ def test_every_kind_of_white_space_is_split_alike(encoder, by_merging):
     assert encoder.encode_texts([text.encode()]).to_pylist() == [by_merging(text)]
 
 
+def test_the_newest_letters_and_digits_are_split_alike(encoder, by_merging):
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    text = " ".join(f"{sign}'s" for sign in signs if unicodedata.category(sign) == "Cn")
+    texts = [b"\xff" + text.encode(), b"it's"]
+    assert encoder.encode_texts(texts).to_pylist() == [by_merging(f"�{text}"), by_merging("it's")]
+
+
 def test_work_is_linear_in_the_length_of_a_piece(ranks):
     encoder, checks = BacktrackingEncoder(ranks), []
     for repeats in (1_000, 100_000):
