@@ -30,6 +30,15 @@ def digits(header: str, offset: int, size: int) -> Column:
     return F.expr(f"hex(substring(frame, {header} + {offset + 1}, {size}))")
 
 
+def lower_hex(field: Column) -> Column:
+    """Hexadecimal digits in lower case.
+
+    The first ``lower()`` in a JVM builds Spark's Unicode case tables, which holds up every task of a new executor
+    for seconds. Six letters need no such table.
+    """
+    return F.translate(field, "ABCDEF", "abcdef")
+
+
 def from_hex(field: Column) -> Column:
     """Hexadecimal digits as a bigint, null if there are none."""
     return F.conv(field, 16, 10).cast("long")
@@ -42,7 +51,7 @@ def unsigned(header: str, offset: int, size: int) -> Column:
 
 def mac_address(field: Column) -> Column:
     """The digits of six bytes as lower-case pairs between colons."""
-    return F.lower(F.regexp_replace(field, "..(?!$)", "$0:"))
+    return lower_hex(F.regexp_replace(field, "..(?!$)", "$0:"))
 
 
 def ipv4_address(field: Column) -> Column:
@@ -53,7 +62,7 @@ def ipv4_address(field: Column) -> Column:
 def ipv6_address(field: Column) -> Column:
     """The digits of sixteen bytes in the canonical text form of RFC 5952."""
     groups = F.regexp_replace(F.regexp_replace(field, ".{4}(?!$)", "$0:"), r"\b0{1,3}", "")
-    shortened = F.lower(F.regexp_replace(groups, LONGEST_ZERO_RUN, "$1::"))
+    shortened = lower_hex(F.regexp_replace(groups, LONGEST_ZERO_RUN, "$1::"))
     mapped = F.concat(F.lit("::ffff:"), ipv4_address(field))
     return F.when(field.startswith(IPV4_MAPPED_PREFIX), mapped).otherwise(shortened)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.functions.wire import digits, ipv4_address, mac_address, unsigned
+from hopscope.functions.wire import digits, ipv4_address, lower_hex, mac_address, unsigned
 from hopscope.operators.decoding import captured_payload
 from hopscope.operators.summaries import ARROW, LABELLED_FIELDS, SACK_TOKEN
 from hopscope.plans.shaping import code_break
@@ -57,7 +57,7 @@ def _labelled(label: str, value: Column) -> Column:
 
 
 def _hex_field(label: str, header: str, offset: int) -> Column:
-    return _labelled(f"{label}0x", F.lower(digits(header, offset, 2)))
+    return _labelled(f"{label}0x", lower_hex(digits(header, offset, 2)))
 
 
 def _control_description() -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
+from hopscope.functions.wire import lower_hex
 from hopscope.plans.lineage import checkpointed, scratch_table
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, widened
@@ -227,7 +228,7 @@ def read_frames(files: DataFrame, container: str | None = None) -> DataFrame:
 def frame_dump(frames: DataFrame) -> DataFrame:
     """Frames with their record headers and their bytes in hexadecimal."""
     headers = ["capture_file", "packet_number", "epoch_ns", "link_layer", "captured_length", "total_length"]
-    return frames.select(*headers, F.lower(F.hex("frame")).alias("frame_hex"))
+    return frames.select(*headers, lower_hex(F.hex("frame")).alias("frame_hex"))
 
 
 def frame_times(frames: DataFrame) -> DataFrame:

@@ -111,3 +111,8 @@ def test_both_levels_of_a_sliced_window_share_one_scan(spark, sample_dir, plan_o
     executed = set(re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0]))
     of_packets = set(re.findall(r"\((\d+)\) Scan parquet \n.*\n.*\nLocation: .*packets.parquet", plan))
     assert len(executed & of_packets) == 1
+
+
+@pytest.mark.parametrize("query", [captures.pcap_scan, captures.decode_frames, captures.dissect_applications])
+def test_decoding_needs_no_unicode_case_tables(spark, sample_dir, plan_of, query):
+    assert not re.search(r"\b(lower|upper|initcap)\(", plan_of(query(spark, sample_dir)))
