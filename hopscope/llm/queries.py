@@ -46,7 +46,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash of three-word shingles, and its group at three differing bits or fewer."""
     groups = find_near_copies(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
-    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id", "kept")
 
 
