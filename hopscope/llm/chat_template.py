@@ -14,17 +14,16 @@ from hopscope.llm.documents import text_or_empty
 from hopscope.llm.reply_trees import best_paths
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-TURN = rf"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}"
 
 
 def escaped(text: Column) -> Column:
     """A text in which ``<|`` no longer occurs."""
-    return F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")
+    return F.when(text.contains("|"), F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")).otherwise(text)
 
 
 def unescaped(text: Column) -> Column:
     """The text that was :func:`escaped`."""
-    return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
+    return F.when(text.contains("|"), F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")).otherwise(text)
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1, trained_role: str = "assistant") -> DataFrame:
@@ -56,10 +55,13 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, trained_r
 
 def parsed_turns(formatted: Column) -> Column:
     """The ``role`` and original ``text`` of each turn of a formatted conversation."""
-    roles, texts = (F.regexp_extract_all(formatted, F.lit(TURN), group) for group in (1, 2))
-    return F.zip_with(
-        roles, texts, lambda role, text: F.struct(F.url_decode(role).alias("role"), unescaped(text).alias("text"))
-    )
+
+    def parsed(turn: Column) -> Column:
+        header = F.substring_index(turn, "\n", 1)
+        role, text = F.substr(header, F.lit(len(TURN_START) + 1)), F.substr(turn, F.length(header) + 2)
+        return F.struct(F.url_decode(role).alias("role"), unescaped(text).alias("text"))
+
+    return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_END)), ""), parsed)
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
