@@ -1,5 +1,7 @@
 """Work on texts inside tasks, in chunks of a bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple, TypeVar
 
@@ -41,6 +43,28 @@ def utf8_texts(rows: pa.RecordBatch | pa.Table) -> list[bytes]:
     return [text or b"" for text in rows["text"].cast(pa.large_binary()).to_pylist()]
 
 
+def _hand_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``rows.mapInArrow``, with the memory that a task has freed handed back to the system when it ends.
+
+    Spark keeps Python workers for later jobs, and their allocators keep what is freed. Without this, every idle
+    worker would go on holding as much as the largest task that it ever ran.
+    """
+
+    def work_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _hand_back_memory()
+
+    return rows.mapInArrow(work_and_tidy, schema)
+
+
 def map_texts(
     rows: DataFrame, derive: Callable[[list[bytes]], Sequence], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -53,7 +77,7 @@ def map_texts(
         for chunk in chunks(batches, chunk_bytes):
             yield pa.record_batch([*(chunk[name] for name in names), *derive(utf8_texts(chunk))], arrow_schema)
 
-    return rows.mapInArrow(derive_all, schema)
+    return map_batches(rows, derive_all, schema)
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Resource], *settings: object) -> Callable[[], Resource]:
@@ -61,7 +85,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Resource], *settings: o
     shared = spark.sparkContext.broadcast({"settings": settings})
 
     def resource() -> Resource:
-        # A worker keeps a broadcast value for as long as its tasks use it.
+        # A worker drops a broadcast value at its first task without it, which frees a resource that has no cycles.
         if "built" not in shared.value:
             shared.value["built"] = build(*shared.value["settings"])
         return shared.value["built"]
