@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from hopscope.llm import byte_bpe
 from hopscope.llm.decontamination import find_contamination
 from hopscope.llm.exact_dedup import find_exact_copies
+from hopscope.llm.hard_negatives import mine_hard_negatives
 from hopscope.llm.html_text import extract_text
 from hopscope.llm.lm_scoring import score_documents
+from hopscope.llm.periodic_runs import find_periodic_runs
 from hopscope.llm.quality import classify_quality
 from hopscope.llm.simhash import find_near_copies
+from hopscope.llm.substring_dedup import remove_repeated_substrings
 from hopscope.llm.tables import read_corpus_table, tokenizer_path, trusted_ids
 from hopscope.llm.token_store import write_token_store
 from hopscope.llm.url_filter import ALLOW, BLOCK, apply_rules, judge_urls, train_url_model
@@ -123,3 +126,38 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bytes",
         "bits_per_byte",
     )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return (
+        find_periodic_runs(docs, shortest=12)
+        .withColumn("longest", F.array_min(ranked)["run"])
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 50 bytes that an earlier one has, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, five positives with ten negatives each, at 30 to 90 percent of the positive's score."""
+    is_anchor = F.col("vec_id") % 100 == 0
+    return mine_hard_negatives(embeddings, is_anchor, positives=5, negatives=10, percent_range=(30, 90))

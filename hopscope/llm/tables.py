@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<float>, label long",
     "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
