@@ -1,8 +1,8 @@
 """A word n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), kept in shards.
 
-An n-gram is one integer: the ids of its context from the nearest word to the farthest, then the id of its own word.
-It belongs to the shard of the nearest word. All that it backs off to, down to the bigram, shares that word, so one
-join answers every order. Only the vocabulary and its unigram probabilities, whose size is fixed, are broadcast.
+An n-gram is the ids of its context from the nearest word to the farthest, then the id of its own word. It belongs to
+the shard of the nearest word. All that it backs off to, down to the bigram, shares that word, so one join answers
+every order. Only the vocabulary and its unigram probabilities are broadcast, and the training text bounds their size.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.llm.batches import chunks, split_words, utf8_texts
+from hopscope.llm.batches import chunks, map_batches, split_words, utf8_texts
 from hopscope.llm.documents import ROW_KEY, keyed_texts
 from hopscope.llm.parcels import (
     PARCELS,
@@ -37,7 +37,7 @@ START, END, UNKNOWN, FIRST_WORD = range(4)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 TOKENS_PER_SHARD = 500_000
 MOST_SHARDS = 4_096
-TEXT_BYTES_PER_LANE = 16 * 2**20
+TEXT_BYTES_PER_LANE = 32 * 2**20
 # Logarithms are added as whole multiples of this, so that sums do not depend on the order in which tasks finish.
 LOG_UNIT = 2.0**-24
 
@@ -47,55 +47,107 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
 
 
 class Coding(NamedTuple):
-    """How texts become n-grams. ``vocabulary`` has the hashes of the known words, most frequent first."""
+    """How texts become n-grams. ``vocabulary`` has the hashes of the known words, most frequent first.
+
+    N-grams travel as *keys*: a matrix with a column for each, whose ids are packed into as few rows as they fit.
+    """
 
     vocabulary: np.ndarray
     order: int
-    id_bits: int
     shards: int
+    stutters_unknown: bool
+
+    @property
+    def id_bits(self) -> int:
+        """The bits that the greatest id takes."""
+        return (len(self.vocabulary) + FIRST_WORD - 1).bit_length()
 
-    def ngrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self) -> list[tuple[int, int]]:
+        """The row of the keys that holds each id of an n-gram, and by how many bits it is shifted there."""
+        ids_per_row = min(63 // self.id_bits, self.order)
+        places = (divmod(number, ids_per_row) for number in range(self.order))
+        return [(row, (ids_per_row - 1 - slot) * self.id_bits) for row, slot in places]
+
+    def keys(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram of every word and of the end of each text, and how many each text has."""
         words = split_words(texts)
         coded = words.values.dictionary_encode()
         padding = [START] * (self.order - 1)
         between = np.repeat(words.borders[1:], self.order), np.tile([END, *padding], len(texts))
         codes = np.concatenate((padding, np.insert(coded.indices.to_numpy() + FIRST_WORD, *between)))
-        stutters = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] != START)
-        codes[2:][stutters] = UNKNOWN
+        if self.stutters_unknown:
+            codes[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (codes[2:] != START)] = UNKNOWN
         ranks = compute.index_in(_word_hashes(coded.dictionary), pa.array(self.vocabulary))
         word_ids = ranks.fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-        ids = np.concatenate(([START, END, UNKNOWN], word_ids))[codes]
-        grams = np.zeros(len(ids) - len(padding), np.int64)
-        for distance in (*range(1, self.order), 0):
-            grams = grams << self.id_bits | ids[len(padding) - distance : len(ids) - distance]
-        return grams[ids[len(padding) :] != START], np.diff(words.borders) + 1
-
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        """The shard of n-grams of the highest order."""
-        return (grams >> self.id_bits * (self.order - 1)) % self.shards
-
-    def word_of(self, grams: np.ndarray) -> np.ndarray:
-        """The id of the word that each n-gram predicts."""
-        return grams & (1 << self.id_bits) - 1
-
-    def shortened(self, grams: np.ndarray) -> np.ndarray:
-        """The n-grams without the farthest word of their context."""
-        return grams >> 2 * self.id_bits << self.id_bits | self.word_of(grams)
-
-    def adjusted_counts(self, shard: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        """A shard's sorted n-grams and their counts for each order, from unigrams up.
-
-        Below the highest order, an n-gram counts the different words seen before it, unless it opens a text.
-        """
-        levels = [(shard["key"].to_numpy(), shard["count"].to_numpy())]
-        for order in reversed(range(1, self.order)):
-            longer, counts = levels[0]
-            shorter = self.shortened(longer)
-            opens_text = (order > 1) & (self.word_of(shorter >> self.id_bits) == START)
-            grams, places = np.unique(shorter, return_inverse=True)
-            levels.insert(0, (grams, np.bincount(places, np.where(opens_text, counts, 1)).astype(np.int64)))
-        return levels
+        ids, places = np.concatenate(([START, END, UNKNOWN], word_ids))[codes], self._places()
+        keys = np.zeros((places[-1][0] + 1, len(ids) - len(padding)), np.int64)
+        for distance, (row, shift) in zip((*range(1, self.order), 0), places):
+            keys[row] |= ids[len(padding) - distance : len(ids) - distance] << shift
+        return keys.compress(ids[len(padding) :] != START, axis=1), np.diff(words.borders) + 1
+
+    def ids_of(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The ids of the nearest words of these n-grams, of the next nearest and so on, and of their own words."""
+        return [keys[row] >> shift & (1 << self.id_bits) - 1 for row, shift in self._places()]
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram."""
+        return (keys[0] >> self._places()[0][1]) % self.shards
+
+
+def _order_of(keys: np.ndarray) -> np.ndarray:
+    return np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+
+
+def _tally(keys: np.ndarray, coding: Coding) -> pa.RecordBatch:
+    """Parcels with the count of each n-gram, whose ``key`` is spelled in bytes so that it can be of any width."""
+    keys = keys[:, _order_of(keys)]
+    edges = np.flatnonzero(np.diff(keys, prepend=-1, append=-1).any(axis=0))
+    distinct = keys[:, edges[:-1]]
+    spelled = pa.py_buffer(distinct.T.astype(">i8").tobytes())
+    column = pa.Array.from_buffers(pa.binary(8 * len(keys)), len(edges) - 1, [None, spelled])
+    return tally_parcels(0, pa.table({"key": column, "count": np.diff(edges)}), coding.shard_of(distinct))
+
+
+def _pairs(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return nodes << 32 | ids
+
+
+def _index_of(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among sorted ``keys``, or -1."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+class ContextTrie:
+    """One shard's contexts, numbered for each length, so that any n-gram is a pair of a context's node and a word.
+
+    ``levels`` has the sorted pairs and their counts for each order, from unigrams up. Below the highest order, an
+    n-gram counts the different words seen before it, unless it opens a text.
+    """
+
+    def __init__(self, shard: pa.Table, coding: Coding) -> None:
+        spelled = shard["key"].combine_chunks()
+        keys = np.frombuffer(spelled.buffers()[1], ">i8", len(spelled) * spelled.type.byte_width // 8)
+        *context, words = coding.ids_of(keys.reshape(len(spelled), -1).T)
+        self._branches, nodes = [], [np.zeros_like(words)]
+        for ids in context:
+            branches, children = np.unique(_pairs(nodes[-1], ids), return_inverse=True)
+            self._branches.append(branches)
+            nodes.append(children)
+        self.levels, rows, counts = [], np.arange(len(words)), shard["count"].to_numpy()
+        for length in reversed(range(coding.order)):
+            pairs = _pairs(nodes[length][rows], words[rows])
+            grams, firsts, places = np.unique(pairs, return_index=True, return_inverse=True)
+            keeps_count = length == len(context) or (length > 0) & (context[length - 1][rows] == START)
+            rows, counts = rows[firsts], np.bincount(places, np.where(keeps_count, counts, 1)).astype(np.int64)
+            self.levels.insert(0, (grams, counts))
+
+    def nodes_of(self, context: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """The nodes of ever longer contexts; -1 where one was never seen."""
+        nodes = np.zeros_like(context[0])
+        for branches, ids in zip(self._branches, context):
+            nodes = _index_of(branches, _pairs(nodes, ids))
+            yield nodes
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -112,24 +164,19 @@ def _discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
 class Order:
     """One order of one shard: each n-gram's discounted share of its context, and what the context leaves over."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, id_bits: int) -> None:
-        self._grams, self._id_bits = grams, id_bits
-        self._contexts, places = np.unique(grams >> id_bits, return_inverse=True)
-        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(places, counts)
-        self._shares, self._leftovers = (counts - taken) / totals[places], np.bincount(places, taken) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
+        self._grams, nodes = grams, grams >> 32
+        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(nodes, counts)
+        # The last entries answer for n-grams and contexts that were never seen.
+        self._shares = np.append((counts - taken) / totals[nodes], 0.0)
+        self._leftovers = np.append(np.bincount(nodes, taken) / totals, 1.0)
 
-    def interpolated(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probabilities of n-grams, given those of the next ``lower`` order."""
-        leftovers = _found(self._contexts, self._leftovers, grams >> self._id_bits, 1.0)
-        return _found(self._grams, self._shares, grams, 0.0) + leftovers * lower
+    def interpolated(self, nodes: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities of words in their contexts, given those of the next ``lower`` order."""
+        return self._shares[_index_of(self._grams, _pairs(nodes, words))] + self._leftovers[nodes] * lower
 
 
 class NgramModel(NamedTuple):
@@ -152,40 +199,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": _word_hashes(words), "count": counts})
 
 
-def train(texts: DataFrame, order: int = 3, id_bits: int = 16, tokens_per_shard: int = TOKENS_PER_SHARD) -> NgramModel:
-    """Count the n-grams of every ``text``.
+def train(
+    texts: DataFrame, order: int = 3, stutters_unknown: bool = False, tokens_per_shard: int = TOKENS_PER_SHARD
+) -> NgramModel:
+    """Count the n-grams of every ``text``. The caller bounds the texts, as their vocabulary passes the driver.
 
-    A-Z is lower-cased and words are parted by ASCII white space. The vocabulary is as many of the words seen twice
-    or more as ``id_bits`` can number, most frequent first; the others share the probability of the unknown word.
-    So does a word that repeats both words before it, or a stutter of common words would pass for likely text.
+    A-Z is lower-cased and words are parted by ASCII white space. The vocabulary is every word seen twice or more; the
+    others share the probability of the unknown word. With ``stutters_unknown``, so does a word that repeats both words
+    before it, in training and in scoring, which keeps a stutter of common words from passing for likely text.
     """
-    if order < 2 or id_bits < 2 or order * id_bits > 63:
-        raise ValueError("order and id_bits must be 2 or more, and their product 63 or less")
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     texts = texts.select("text")
-    words = scratch_table(
-        texts.mapInArrow(_word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    )
+    seen = map_batches(texts, _word_counts, "word long, count long")
+    words = scratch_table(seen.groupBy("word").agg(F.sum("count").alias("count")))
     word_count, token_count = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(1))).first()
-    known = words.where("count > 1").orderBy(F.desc("count"), "word").limit(2**id_bits - FIRST_WORD).toArrow()
-    coding = Coding(known["word"].to_numpy(), order, id_bits, min(ceil(token_count / tokens_per_shard), MOST_SHARDS))
+    known = words.where("count > 1").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    shards = min(ceil(token_count / tokens_per_shard), MOST_SHARDS)
+    coding = Coding(known["word"].to_numpy(), order, shards, stutters_unknown)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(coding))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = Coding(*shared.value)
         for chunk in chunks(batches):
-            grams, counts = np.unique(coding.ngrams(utf8_texts(chunk))[0], return_counts=True)
-            yield tally_parcels(0, pa.table({"key": grams, "count": counts}), coding.shard_of(grams))
+            yield _tally(coding.keys(utf8_texts(chunk))[0], coding)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Order 0 has the tokens by shard, order 1 the counts by word, and higher ones the n-grams by count."""
         for shard, parcel in (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"])):
-            unigrams, *higher = Coding(*shared.value).adjusted_counts(unpack(parcel))
+            unigrams, *higher = ContextTrie(unpack(parcel), Coding(*shared.value)).levels
             rare = [(np.arange(4), _count_of_counts(counts)) for _, counts in higher]
             for level, (items, amounts) in enumerate([([shard], [higher[-1][1].sum()]), unigrams, *rare]):
                 yield pa.record_batch({"order": np.full(len(items), level), "item": items, "amount": amounts})
 
-    counts = scratch_table(merge_tallies(texts.mapInArrow(tally, PARCELS)))
-    summary = counts.mapInArrow(summarise, "order long, item long, amount long")
+    counts = scratch_table(merge_tallies(map_batches(texts, tally, PARCELS)))
+    summary = map_batches(counts, summarise, "order long, item long, amount long")
     levels, items, amounts = (column.to_numpy() for column in summary.groupBy("order", "item").sum("amount").toArrow())
 
     def totals(level: int, size: int) -> np.ndarray:
@@ -194,8 +242,8 @@ def train(texts: DataFrame, order: int = 3, id_bits: int = 16, tokens_per_shard:
     ids = np.arange(len(known) + FIRST_WORD)
     tokens, continuations, unigrams = totals(0, coding.shards), totals(1, len(ids)), np.full(len(ids), 1 / len(ids))
     if continuations.any():
-        lowest = Order(ids, continuations, _discounts(_count_of_counts(continuations)), id_bits)
-        unigrams = lowest.interpolated(ids, unigrams)
+        lowest = Order(ids, continuations, _discounts(_count_of_counts(continuations)))
+        unigrams = lowest.interpolated(np.zeros_like(ids), ids, unigrams)
     traffic = dict(enumerate(tokens / max(tokens.sum(), 1)))
     discounts = [_discounts(totals(level, 4)) for level in range(2, order + 1)]
     return NgramModel(coding, counts, traffic, unigrams, discounts, word_count - len(known) + 1)
@@ -217,20 +265,21 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
 
     def serve(counts: pa.Table | None) -> Answerer:
         coding, unigrams = Coding(*shared.value[0]), shared.value[1]
-        levels = [] if counts is None else coding.adjusted_counts(counts)[1:]
-        orders = [Order(*level, taken, coding.id_bits) for level, taken in zip(levels, discounts)]
+        trie = None if counts is None else ContextTrie(counts, coding)
+        orders = [Order(*level, taken) for level, taken in zip(trie.levels[1:], discounts)] if trie else []
 
-        def probabilities(grams: np.ndarray, orders: list[Order]) -> np.ndarray:
-            if not orders:
-                return unigrams[coding.word_of(grams)]
-            return orders[-1].interpolated(grams, probabilities(coding.shortened(grams), orders[:-1]))
+        def costs_of(keys: np.ndarray) -> np.ndarray:
+            *context, words = coding.ids_of(keys)
+            probabilities = unigrams[words]
+            for order, nodes in zip(orders, trie.nodes_of(context) if trie else ()):
+                probabilities = order.interpolated(nodes, words, probabilities)
+            return (words == UNKNOWN) * unknown_cost - np.log10(probabilities)
 
         def answer(_: int, request: pa.Table) -> pa.RecordBatch:
             doc_ids, text_hashes, steps, owners = (column[0].values for column in request.columns)
-            steps, owners = steps.to_numpy(), owners.to_numpy()
-            is_first = np.append(True, steps[1:] > 0)
-            grams = np.cumsum(steps)[is_first]
-            costs = (coding.word_of(grams) == UNKNOWN) * unknown_cost - np.log10(probabilities(grams, orders))
+            steps, owners = steps.to_numpy().reshape(-1, len(owners)), owners.to_numpy()
+            is_first = np.append(True, steps[:, 1:].any(axis=0))
+            costs = costs_of(np.cumsum(steps, axis=1).compress(is_first, axis=1))
             sums = np.zeros(len(doc_ids), np.int64)
             np.add.at(sums, owners, np.rint(costs / LOG_UNIT).astype(np.int64)[np.cumsum(is_first) - 1])
             return pa.record_batch([doc_ids, text_hashes, sums, np.bincount(owners)], [*ROW_KEY, "cost", "tokens"])
@@ -239,7 +288,7 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
 
     loads = {shard: share * text_bytes for shard, share in model.traffic.items()}
     lanes = lanes_for(docs.sparkSession, loads, TEXT_BYTES_PER_LANE)
-    requests = keyed_texts(docs).mapInArrow(ask, PARCELS)
+    requests = map_batches(keyed_texts(docs), ask, PARCELS)
     answers = join_shards(model.counts, requests, lanes, serve, "doc_id long, text_hash long, cost long, tokens long")
     return answers.groupBy(*ROW_KEY).agg((F.sum("cost") / F.sum("tokens") * LOG_UNIT).alias("log_perplexity"))
 
@@ -249,12 +298,12 @@ def _requests(chunk: pa.RecordBatch, coding: Coding) -> Iterator[tuple[int, pa.T
 
     The n-grams are sorted and given as steps from one to the next, which are small and compress well.
     """
-    grams, lengths = coding.ngrams(utf8_texts(chunk))
-    order = np.argsort(grams)
-    grams, rows = grams[order], np.repeat(np.arange(len(chunk), dtype=np.int32), lengths)[order]
-    for shard, own in positions_by_shard(coding.shard_of(grams)):
+    keys, lengths = coding.keys(utf8_texts(chunk))
+    order = _order_of(keys)
+    keys, rows = keys.take(order, axis=1), np.repeat(np.arange(len(chunk), dtype=np.int32), lengths)[order]
+    for shard, own in positions_by_shard(coding.shard_of(keys)):
         is_present = np.bincount(rows[own], minlength=len(chunk)) > 0
         lists = {name: chunk[name].filter(is_present) for name in ROW_KEY}
-        lists["steps"] = np.diff(grams[own], prepend=0)
+        lists["steps"] = np.diff(keys.take(own, axis=1), prepend=0).ravel()
         lists["owners"] = (np.cumsum(is_present, dtype=np.int32) - 1)[rows[own]]
         yield shard, pa.table({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})

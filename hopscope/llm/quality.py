@@ -3,7 +3,7 @@
 from itertools import accumulate
 from math import log10
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopscope.llm import kneser_ney
@@ -12,9 +12,6 @@ from hopscope.llm.sampling import lowest_hashes
 from hopscope.plans.crowding import broadcast_if_small, lookup_join
 from hopscope.plans.lineage import scratch_table
 
-# With fewer held-out documents than this, a language's own quantile may only raise the one of all languages.
-ENOUGH_DOCUMENTS = 30
-
 
 def _training_sample(catalog: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
     """The ``text_hash`` of the texts to train on. Hashes decide, so all copies of a text fall on the same side."""
@@ -25,19 +22,13 @@ def _training_sample(catalog: DataFrame, most_documents: int, most_bytes: int) -
     return eligible.where(F.col("text_hash") <= max(fitting, default=None)).select("text_hash").distinct()
 
 
-def _limits(scored: DataFrame, quantile: float) -> DataFrame:
-    """Each ``language`` with the ``quantile`` of its log perplexities, as ``limit``."""
-
-    def quantile_among(rows: Column) -> Column:
-        # Rounding bounds the aggregate's histogram at a few thousand values, however many documents there are.
-        return F.percentile(F.when(rows, F.round("log_perplexity", 3)), quantile)
-
-    held_out = F.col("trusted") & ~F.col("trained_on")
-    overall = F.lit(scored.agg(quantile_among(held_out)).first()[0]).cast("double")
-    by_trusted_text = F.when(F.count_if(held_out) >= ENOUGH_DOCUMENTS, quantile_among(held_out)).when(
-        F.bool_or("trusted"), F.greatest(quantile_among(held_out), overall)
-    )
-    return scored.groupBy("language").agg(F.coalesce(by_trusted_text, quantile_among(F.lit(True))).alias("limit"))
+def _limits(held_out: DataFrame, quantile: float, prior_documents: float) -> tuple[DataFrame, float | None]:
+    """The ``limit`` of the log perplexities for each ``language`` of these documents, and that for all languages."""
+    # Rounding bounds the aggregate's histogram at a few thousand values, however many documents there are.
+    own = F.percentile(F.round("log_perplexity", 3), quantile)
+    overall = held_out.agg(own).first()[0]
+    allowance = (F.greatest(own, F.lit(overall)) - own) * prior_documents / (F.count("*") + prior_documents)
+    return scratch_table(held_out.groupBy("language").agg((own + allowance).alias("limit"))), overall
 
 
 def classify_quality(
@@ -45,20 +36,26 @@ def classify_quality(
     trusted: DataFrame,
     quantile: float = 0.99,
     tolerance: float = 2.0,
+    prior_documents: float = 10,
     order: int = 3,
+    stutters_unknown: bool = True,
     training_documents: int = 50_000,
     training_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Judge ``docs`` (``doc_id``, ``text``, ``lang``) by their perplexity under a model of the ``trusted`` ids.
 
-    A Kneser-Ney model of the given ``order`` is fitted on a sample of two thirds of the distinct trusted texts, but
-    at most ``training_documents`` and ``training_bytes``. Every document is scored whole. A language's ``threshold``
-    is ``tolerance`` times the ``quantile`` of the perplexities of all its trusted documents outside the sample, so
-    a clean corpus loses next to nothing. A language without trusted text takes the quantile of all its documents.
+    A model (see :func:`~hopscope.llm.kneser_ney.train` for ``order`` and ``stutters_unknown``) is fitted on a sample
+    of two thirds of the distinct trusted texts, but at most ``training_documents`` and ``training_bytes``. Every
+    document is scored whole. A language's ``threshold`` is ``tolerance`` times the ``quantile`` of the perplexities of
+    all its trusted documents outside the sample, so a clean corpus loses next to nothing.
+
+    Few documents understate a high quantile. So one that lies below the quantile of all languages is averaged with
+    it, in which the latter counts as ``prior_documents``. A language without any such document thus takes the
+    quantile of all, and ``is_calibrated`` is false for it. If no language has one, there is no threshold and all stay.
 
-    Returns, for every row, ``doc_id``, ``kept``, ``perplexity``, ``threshold``, ``lang`` and ``text_hash``. A
-    perplexity at the threshold is kept. A null text is the empty one, scored by its end alone; a null ``lang`` is the
-    language with the empty name; a null id is never trusted. Repeated rows all get the same result.
+    Returns, for every row, ``doc_id``, ``kept``, ``perplexity``, ``threshold``, ``is_calibrated``, ``lang`` and
+    ``text_hash``. A perplexity at the threshold is kept. A null text is the empty one, scored by its end alone; a null
+    ``lang`` is the language with the empty name; a null id is never trusted. Repeated rows all get the same result.
     Further columns are ignored, whatever their names, and no rows give no rows.
     """
     rows = keyed_texts(docs, "lang").select(*ROW_KEY, "lang", F.octet_length("text").alias("size"))
@@ -68,7 +65,7 @@ def classify_quality(
         scratch_table(_training_sample(catalog, training_documents, training_bytes)), training_documents
     )
     texts = scratch_table(keyed_texts(docs).join(sample, "text_hash", "left_semi").select("text").distinct())
-    model = kneser_ney.train(texts, order)
+    model = kneser_ney.train(texts, order, stutters_unknown)
     scores = kneser_ney.log_perplexities(docs, model, catalog.agg(F.sum("size")).first()[0] or 0)
 
     # Unlike a bare column, a struct equals itself where it holds a null id.
@@ -80,13 +77,14 @@ def classify_quality(
         .drop("row_key")
         .fillna(False)
     )
-    limits = scratch_table(_limits(scored, quantile))
-    limit = F.col("limit") + log10(tolerance)
-    return lookup_join(scored, limits, "language", limits.count(), "doc_id").select(
+    limits, overall = _limits(scored.where("trusted AND NOT trained_on"), quantile, prior_documents)
+    limit = F.coalesce("limit", F.lit(overall)) + log10(tolerance)
+    return lookup_join(scored, limits, "language", limits.count(), "doc_id", "left").select(
         "doc_id",
-        (F.round("log_perplexity", 3) <= limit).alias("kept"),
+        F.coalesce(F.round("log_perplexity", 3) <= limit, F.lit(True)).alias("kept"),
         F.pow(10, "log_perplexity").alias("perplexity"),
         F.pow(10, limit).alias("threshold"),
+        F.isnotnull("limit").alias("is_calibrated"),
         "lang",
         "text_hash",
     )

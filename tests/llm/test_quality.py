@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from hopscope.llm import kneser_ney, queries
@@ -14,7 +15,8 @@ OTHER_SYLLABLES = ("ab", "ec", "id", "of", "ug", "yx", "ah", "ek", "il", "om", "
 class PlainModel:
     """Interpolated modified Kneser-Ney with dictionaries, straight from its definition."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, stutters_unknown=False):
+        self.stutters_unknown, self.sums = stutters_unknown, {}
         words = Counter(word for text in texts for word in self.words(text))
         self.order, self.known = order, {word for word, count in words.items() if count > 1}
         self.unknown_words = len(words) - len(self.known) + 1
@@ -43,10 +45,8 @@ class PlainModel:
 
     def grams(self, text):
         words = self.words(text)
-        tokens = [
-            word if word in self.known and words[max(at - 2, 0) : at] != [word, word] else "<unk>"
-            for at, word in enumerate(words)
-        ]
+        stutters = [self.stutters_unknown and words[max(at - 2, 0) : at] == [word] * 2 for at, word in enumerate(words)]
+        tokens = [word if word in self.known and not stutter else "<unk>" for word, stutter in zip(words, stutters)]
         padded = ["<s>"] * (self.order - 1) + tokens + ["</s>"]
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens) + 1)]
 
@@ -55,8 +55,11 @@ class PlainModel:
         followers, discounts = self.followers.get(gram[:-1]), self.discounts[len(gram)]
         if not followers:
             return lower
-        own, taken = followers.get(gram[-1], 0), sum(discounts[min(count, 3)] for count in followers.values())
-        return (own - discounts[min(own, 3)] + taken * lower) / sum(followers.values())
+        if gram[:-1] not in self.sums:
+            counts = followers.values()
+            self.sums[gram[:-1]] = sum(discounts[min(count, 3)] for count in counts), sum(counts)
+        own, (taken, total) = followers.get(gram[-1], 0), self.sums[gram[:-1]]
+        return (own - discounts[min(own, 3)] + taken * lower) / total
 
     def log_perplexity(self, text):
         shares = [self.probability(gram) / self.unknown_words ** (gram[-1] == "<unk>") for gram in self.grams(text)]
@@ -67,18 +70,26 @@ def ids(spark, values):
     return table(spark, "doc_id long", [(value,) for value in values])
 
 
+PROSE = [*(prose(seed, 100) for seed in range(40)), None, "ha ha ha ha"]
+MANY_WORDS = [" ".join(f"w{n % 70_000}" for n in range(start, start + 1_500)) for start in range(0, 150_000, 1_500)]
+
+
 @pytest.mark.parametrize(
-    "order, training, tokens_per_shard, text_bytes",
+    "order, stutters_unknown, training, tokens_per_shard, text_bytes",
     [
-        (3, [*(prose(seed, 100) for seed in range(40)), None, "ha ha ha ha"], 700, 2**28),
-        (4, ["kakaka kakaka lo", "kakaka"], 1, 0),
+        (3, False, PROSE, 700, 2**28),
+        (3, True, PROSE, 700, 2**28),
+        (4, True, ["kakaka kakaka lo", "kakaka"], 1, 0),
+        (5, False, [*MANY_WORDS, *PROSE], 50_000, 0),
     ],
-    ids=["lanes", "empty shards"],
+    ids=["lanes", "stutters", "empty shards", "wide keys"],
 )
-def test_sharded_scores_equal_the_definition(spark, order, training, tokens_per_shard, text_bytes):
+def test_sharded_scores_equal_the_definition(spark, order, stutters_unknown, training, tokens_per_shard, text_bytes):
     rows = [*odd_rows(long_words=500), (1, training[0]), (2, "ha ha ha kakaka kakaka kakaka kakaka")]
-    model = kneser_ney.train(documents(spark, enumerate(training)), order, 12, tokens_per_shard)
-    scores, plain = kneser_ney.log_perplexities(documents(spark, rows), model, text_bytes), PlainModel(training, order)
+    model = kneser_ney.train(documents(spark, enumerate(training)), order, stutters_unknown, tokens_per_shard)
+    plain = PlainModel(training, order, stutters_unknown)
+    assert len(model.coding.vocabulary) == len(plain.known)
+    scores = kneser_ney.log_perplexities(documents(spark, rows), model, text_bytes)
     found = sorted((repr(row.doc_id), row.log_perplexity) for row in scores.collect())
     expected = sorted((repr(doc_id), plain.log_perplexity(text)) for doc_id, text in set(rows))
     assert found == [(doc_id, pytest.approx(value, abs=1e-6)) for doc_id, value in expected]
@@ -92,18 +103,40 @@ def test_each_language_has_its_threshold_and_only_junk_goes(spark):
     clean = [
         *((seed, prose(seed, 200), "ka") for seed in range(150)),
         *((seed, prose(seed, 200, OTHER_SYLLABLES), "ab") for seed in range(150, 300)),
-        *((seed, prose(seed, 50, "qwz"), None) for seed in range(300, 305)),
+        *((seed, prose(seed, 50), None) for seed in range(300, 305)),
         *[(None, prose(1_000, 70_000), "ka")] * 2,
     ]
     # Deliberately corrupted text.
-    junk = [(400, prose(400, 200).replace(" ", "$$$ "), "ka"), (401, "kakaka " * 200, "ka"), (401, "### " * 9, "ab")]
+    junk = [(400, prose(400, 200).replace(" ", "$$$ "), lang) for lang in ("ka", "xx", None)]
+    junk += [(401, "kakaka " * 200, "ka"), (401, "### " * 9, "ab")]
     docs, trusted = documents(spark, clean + junk), ids(spark, [*range(20, 280), 20, None, 999])
-    thresholds = {row.lang: row.threshold for row in classify_quality(docs, trusted).collect()}
-    assert thresholds["ka"] < thresholds["ab"] < thresholds[None]
+    verdicts = {row.lang: row for row in classify_quality(docs, trusted).collect()}
+    assert verdicts["ka"].threshold < verdicts[None].threshold == verdicts["xx"].threshold <= verdicts["ab"].threshold
+    assert {lang for lang, row in verdicts.items() if row.is_calibrated} == {"ka", "ab"}
     kept = drop_low_quality(docs, trusted, training_documents=120)
     assert kept.dtypes == docs.dtypes and same_rows(kept.select("doc_id", "text", "lang"), clean)
 
 
+def test_thresholds_and_verdicts_follow_one_rule_at_every_size(spark):
+    sizes = {"a": 3, "b": 20, "c": 80, "d": 100, "e": 130, "untrusted": 10}
+    languages = [lang for lang, size in sizes.items() for _ in range(size)]
+    rows = [(n, prose(n, 30, OTHER_SYLLABLES[: 9 if lang == "d" else 4]), lang) for n, lang in enumerate(languages)]
+    trusted = [doc_id for doc_id, _, lang in rows if lang != "untrusted"]
+    settings = {"quantile": 0.8, "tolerance": 1.01, "stutters_unknown": False}
+    verdicts = sorted(classify_quality(documents(spark, rows), ids(spark, trusted), **settings).collect())
+
+    held_out = [doc_id for doc_id in trusted if verdicts[doc_id].text_hash % 3 == 0]
+    plain = PlainModel([rows[doc_id][1] for doc_id in trusted if doc_id not in held_out], 3)
+    scores = [round(plain.log_perplexity(text), 3) for _, text, _ in rows]
+    overall = np.quantile([scores[doc_id] for doc_id in held_out], 0.8)
+    for verdict, score in zip(verdicts, scores, strict=True):
+        peers = [scores[doc_id] for doc_id in held_out if languages[doc_id] == verdict.lang]
+        own = np.quantile(peers or [overall], 0.8)
+        threshold = 1.01 * 10 ** max(own, np.average([own, overall], weights=[len(peers), 10]))
+        assert (verdict.threshold, verdict.kept) == (pytest.approx(threshold), 10**score <= threshold)
+    assert {verdict.kept for verdict in verdicts} == {True, False}
+
+
 def test_without_trusted_text_all_rows_tie_and_stay(spark):
     verdicts = classify_quality(documents(spark, odd_rows()), ids(spark, []), tolerance=1)
     assert same_rows(verdicts.select("doc_id", "kept"), [(doc_id, True) for doc_id, _ in odd_rows()])
