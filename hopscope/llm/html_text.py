@@ -2,12 +2,14 @@
 
 Paragraphs and headings are set apart by a blank line and other blocks by a line break. List items get a bullet or
 number with a hanging indent, table cells are aligned in columns, and preformatted text keeps its white space.
+
+Layout only places boxes within boxes, and the text is painted once at the end, so nesting costs no copying.
 """
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,17 +21,31 @@ from hopscope.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, PREFORMATTE
 LINE_BREAK, BLANK_LINE = 1, 2
 OWN_LINE = BLOCKS | {"caption", "option", "textarea"}
 INDENT = COLUMN_GAP = "  "
-# Wider cells and further columns are written in full but not aligned, so that padding cannot swamp a page.
-ALIGNED_WIDTH, ALIGNED_COLUMNS = 80, 32
 SPACE_RUN = re.compile(r"  +")
 
+Nodes = list[Element | str]
+# Laying out some nodes, which yields each inner layout that must be finished before it can go on.
+Layout = Iterator["Layout"]
+
+
+def _width(line: str) -> int:
+    """The columns that a line takes in a fixed-width font."""
+    if line.isascii():
+        return len(line)
+    return sum(1 + (unicodedata.east_asian_width(sign) in "WF") for sign in line if not unicodedata.combining(sign))
+
+
+class Box:
+    """Lines and inner boxes, each at a row and column. Of the gaps asked for between two lines, the widest counts.
 
-class Flow:
-    """Lines that grow from inline text and blocks. Of the gaps asked for between two lines, the widest counts."""
+    ``height`` leaves out blank lines at the end. ``width`` is only kept in a box that ``is_measured``, as cells are.
+    """
 
-    def __init__(self, in_list: bool = False) -> None:
-        self.in_list, self.next_number = in_list, None
-        self._lines, self._inline, self._gap, self._verbatim = [], [], 0, False
+    def __init__(self, is_measured: bool = False, in_list: bool = False) -> None:
+        self.is_measured, self.in_list, self.next_number = is_measured, in_list, None
+        self.parts: list[tuple[int, int, Box | str]] = []
+        self.width = self.height = self._next_row = self._gap = 0
+        self._inline, self._verbatim = [], False
 
     def write(self, text: str, verbatim: bool) -> None:
         """Add inline text. Only ``verbatim`` text keeps its spaces and line feeds."""
@@ -48,8 +64,10 @@ class Flow:
         if not self._verbatim:
             line = SPACE_RUN.sub(" ", line.replace("\n", " ").replace("\t", " ").replace("\f", " ")).strip(" ")
         self._inline, self._verbatim = [], False
-        if line or even_if_empty and self._lines and not self._gap:
-            self.add([line])
+        if line:
+            self.add([(0, line)], 1)
+        elif even_if_empty and self.height and not self._gap:
+            self._next_row += 1
 
     def gap(self, size: int) -> None:
         """End the line, and leave at least this gap before the next."""
@@ -57,20 +75,16 @@ class Flow:
             self.end_line()
         self._gap = max(self._gap, size)
 
-    def add(self, lines: list[str]) -> None:
-        """Add finished lines."""
-        if lines:
-            if self._gap == BLANK_LINE and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._lines += lines
-            self._gap = 0
-
-    def lines(self) -> list[str]:
-        """All lines, without blank ones at the end."""
-        self.gap(LINE_BREAK)
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
+    def add(self, side_by_side: list[tuple[int, "Box | str"]], height: int) -> None:
+        """Add lines or finished boxes at their columns, below all that came before. Without ``height``, nothing."""
+        if not height:
+            return
+        row = max(self._next_row, self.height + (self._gap == BLANK_LINE and self.height > 0))
+        for column, part in side_by_side:
+            self.parts.append((row, column, part))
+            if self.is_measured:
+                self.width = max(self.width, column + (_width(part) if isinstance(part, str) else part.width))
+        self.height, self._next_row, self._gap = row + height, row + height, 0
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -78,129 +92,151 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _lines(nodes: list[Element | str], verbatim: bool, in_list: bool = False) -> list[str]:
-    flow = Flow(in_list)
-    _lay_out(nodes, flow, verbatim)
-    return flow.lines()
-
-
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    return [line and (" " * len(marker) if number else marker) + line for number, line in enumerate(lines)]
+def _fill(box: Box, nodes: Nodes, verbatim: bool) -> Layout:
+    yield _lay_out(nodes, box, verbatim)
+    box.gap(LINE_BREAK)
 
 
-def _lay_out(nodes: list[Element | str], flow: Flow, verbatim: bool) -> None:
+def _lay_out(nodes: Nodes, box: Box, verbatim: bool) -> Layout:
     for node in nodes:
         if isinstance(node, str):
-            flow.write(node, verbatim)
+            box.write(node, verbatim)
         elif node.tag == "br":
-            flow.end_line(even_if_empty=True)
+            box.end_line(even_if_empty=True)
         elif node.tag in OWN_LINE:
-            gap = BLANK_LINE if node.tag in PARAGRAPHS and not (flow.in_list and node.tag in LISTS) else LINE_BREAK
-            flow.gap(gap)
-            _lay_out_block(node, flow, verbatim or node.tag in PREFORMATTED)
-            flow.gap(gap)
+            gap = BLANK_LINE if node.tag in PARAGRAPHS and not (box.in_list and node.tag in LISTS) else LINE_BREAK
+            box.gap(gap)
+            yield _lay_out_block(node, box, verbatim or node.tag in PREFORMATTED)
+            box.gap(gap)
         else:
-            _lay_out(node.children, flow, verbatim)
+            yield _lay_out(node.children, box, verbatim)
 
 
-def _lay_out_block(block: Element, flow: Flow, verbatim: bool) -> None:
+def _lay_out_block(block: Element, box: Box, verbatim: bool) -> Layout:
     if block.tag == "li":
-        marker = "- "
-        if flow.next_number is not None:
-            number = _number(block, "value", flow.next_number)
-            marker, flow.next_number = f"{number}. ", number + 1
-        flow.add(_hanging(marker, _lines(block.children, verbatim, in_list=True)))
+        marker, item = "-", Box(box.is_measured, in_list=True)
+        if box.next_number is not None:
+            number = _number(block, "value", box.next_number)
+            marker, box.next_number = f"{number}.", number + 1
+        yield _fill(item, block.children, verbatim)
+        box.add([(0, marker), (len(marker) + 1, item)], item.height)
     elif block.tag in LISTS:
-        outer_number, flow.next_number = flow.next_number, _number(block, "start", 1) if block.tag == "ol" else None
-        _lay_out(block.children, flow, verbatim)
-        flow.next_number = outer_number
+        outer_number, box.next_number = box.next_number, _number(block, "start", 1) if block.tag == "ol" else None
+        yield _lay_out(block.children, box, verbatim)
+        box.next_number = outer_number
     elif block.tag in ("blockquote", "dd"):
-        flow.add(_hanging(INDENT, _lines(block.children, verbatim)))
+        indented = Box(box.is_measured)
+        yield _fill(indented, block.children, verbatim)
+        box.add([(len(INDENT), indented)], indented.height)
     elif block.tag == "table":
-        flow.add(_table_lines(block, verbatim))
+        yield _lay_out_table(block, box, verbatim)
     else:
-        _lay_out(block.children, flow, verbatim)
+        yield _lay_out(block.children, box, verbatim)
 
 
 class Cell(NamedTuple):
-    """The lines of a table cell, and the columns from ``first`` to before ``end`` that it takes."""
+    """A table cell, which takes the columns from ``first`` to before ``end``, and the rows before ``end_row``."""
 
     first: int
     end: int
-    lines: list[str]
+    end_row: int
+    content: Nodes
+    box: Box
 
 
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    return sum(1 + (unicodedata.east_asian_width(sign) in "WF") for sign in line if not unicodedata.combining(sign))
-
-
-def _take_out(parent: Element, tags: frozenset[str]) -> Iterator[Element]:
+def _take_out(root: Element, tags: frozenset[str]) -> Iterator[Element]:
     """Remove and give the elements with these tags, through any wrappers but not from inner tables."""
-    children, parent.children = parent.children, []
-    for child in children:
-        if isinstance(child, Element) and child.tag in tags:
-            yield child
+    waiting: list[tuple[Nodes, Element | str]] = [([], root)]
+    while waiting:
+        siblings, node = waiting.pop()
+        if isinstance(node, Element) and node.tag in tags:
+            yield node
             continue
-        parent.children.append(child)
-        if isinstance(child, Element) and child.tag != "table":
-            yield from _take_out(child, tags)
+        siblings.append(node)
+        if node is root or isinstance(node, Element) and node.tag != "table":
+            children, node.children = node.children, []
+            waiting += ((node.children, child) for child in reversed(children))
 
 
-def _grid(rows: list[Element], verbatim: bool) -> Iterator[list[Cell]]:
+def _grid(rows: list[Element]) -> Iterator[list[Cell]]:
     """The cells of each row, placed beside those that reach down from rows above."""
-    taken_until = [0] * ALIGNED_COLUMNS
+    placed: list[Cell] = []
     for number, row in enumerate(rows):
-        cells, column = [], 0
-        for cell in _take_out(row, CELLS):
-            while column < ALIGNED_COLUMNS and taken_until[column] > number:
-                column += 1
-            end = min(column + max(_number(cell, "colspan", 1), 1), ALIGNED_COLUMNS)
-            taken_until[column:end] = [number + _number(cell, "rowspan", 1)] * (end - column)
-            cells.append(Cell(column, end, _lines(cell.children, verbatim)))
+        from_above = sorted((cell for cell in placed if cell.end_row > number), key=lambda cell: cell.first)
+        cells, column, passed = [], 0, 0
+        for element in _take_out(row, CELLS):
+            while passed < len(from_above) and from_above[passed].first <= column:
+                column, passed = max(column, from_above[passed].end), passed + 1
+            end, end_row = column + max(_number(element, "colspan", 1), 1), number + _number(element, "rowspan", 1)
+            cells.append(Cell(column, end, end_row, element.children, Box(is_measured=True)))
             column = end
+        placed = from_above + cells
         yield cells
 
 
-def _table_lines(table: Element, verbatim: bool) -> list[str]:
+def _column_starts(cells: list[Cell]) -> dict[int, int]:
+    """Where each column that borders on one of these cells begins, if all are as far left as they can be."""
+    ending_at, starts, reach = defaultdict(list), {}, 0
+    for cell in cells:
+        ending_at[cell.end].append(cell)
+    for column in sorted({border for cell in cells for border in (cell.first, cell.end)}):
+        ends = (starts[cell.first] + cell.box.width + len(COLUMN_GAP) for cell in ending_at[column])
+        starts[column] = reach = max([reach, *ends])
+    return starts
+
+
+def _lay_out_table(table: Element, box: Box, verbatim: bool) -> Layout:
     """The caption and whatever else lies outside the cells, then the rows."""
     rows = list(_take_out(table, frozenset(["tr"])))
-    grid = list(_grid(rows, verbatim))
-    widths = [0] * ALIGNED_COLUMNS
-    for cell in sorted((cell for cells in grid for cell in cells), key=lambda cell: cell.end - cell.first):
-        if cell.lines and cell.first < cell.end:
-            needed = min(max(map(_width, cell.lines)), ALIGNED_WIDTH) + len(COLUMN_GAP)
-            widths[cell.end - 1] += max(needed - sum(widths[cell.first : cell.end]), 0)
-    starts = [0, *accumulate(widths)]
-
-    lines = _lines([*table.children, *(node for row in rows for node in (" ", row))], verbatim)
-    for cells in grid:
-        height = 0
-        while cells := [cell for cell in cells if len(cell.lines) > height]:
-            parts, used = [], 0
-            for cell in cells:
-                if text := cell.lines[height]:
-                    parts += [(COLUMN_GAP if parts else "").ljust(starts[cell.first] - used), text]
-                    used += len(parts[-2]) + _width(text)
-            lines.append("".join(parts))
-            height += 1
-    return lines
-
-
-def render(html: str) -> str:
-    """The visible text of one page."""
-    return "\n".join(_lines(parse(html).children, verbatim=False))
-
-
-def extract_text(pages: DataFrame) -> DataFrame:
+    grid, outside = list(_grid(rows)), Box(box.is_measured)
+    yield _fill(outside, [*table.children, *(node for row in rows for node in (" ", row))], verbatim)
+    box.add([(0, outside)], outside.height)
+    for cell in (cell for cells in grid for cell in cells):
+        yield _fill(cell.box, cell.content, verbatim)
+    grid = [[cell for cell in cells if cell.box.height] for cells in grid]
+    starts = _column_starts([cell for cells in grid for cell in cells])
+    for cells in filter(None, grid):
+        box.add([(starts[cell.first], cell.box) for cell in cells], max(cell.box.height for cell in cells))
+
+
+def _painted(page: Box, most_padding: int | None) -> str:
+    lines, last_columns, waiting = [[] for _ in range(page.height)], [0] * page.height, [(0, 0, page)]
+    while waiting:
+        row, column, part = waiting.pop()
+        if isinstance(part, Box):
+            waiting += ((row + down, column + right, inner) for down, right, inner in reversed(part.parts))
+        else:
+            padding = column - (last_columns[row] + _width(lines[row][-1]) if lines[row] else 0)
+            lines[row] += " " * min(padding, most_padding or padding), part
+            last_columns[row] = column
+    return "\n".join(map("".join, lines))
+
+
+def render(html: str, most_padding: int | None = None) -> str:
+    """The visible text of one page. Unfinished layouts wait on a stack of their own, so any depth will do."""
+    page = Box()
+    unfinished = [_fill(page, parse(html).children, verbatim=False)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return _painted(page, most_padding)
+
+
+def extract_text(pages: DataFrame, most_padding: int | None = None) -> DataFrame:
     """Each row's ``page_id`` and the ``text`` that its ``html`` shows, menus and footers included.
 
+    All columns are aligned and all levels indented. The spaces for that can grow with the square of a hostile page's
+    size, so ``most_padding``, if given, shortens each run of them to that many.
+
     A null or empty page gives the empty text. Broken markup is repaired and never fails, bytes that are not UTF-8
     are read as U+FFFD, and a page of any length or depth is read whole. Rows are rendered one by one, so null and
     repeated ids pass through. Nothing is shuffled.
     Further columns are ignored, whatever their names, and no rows give no rows.
     """
-    rows = pages.select("page_id", F.col("html").alias("text"))
-    return map_texts(rows, lambda pages: [[render(page.decode(errors="replace")) for page in pages]], "text string")
+
+    def rendered(some_pages: list[bytes]) -> list[list[str]]:
+        return [[render(page.decode(errors="replace"), most_padding) for page in some_pages]]
+
+    return map_texts(pages.select("page_id", F.col("html").alias("text")), rendered, "text string")

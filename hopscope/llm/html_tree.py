@@ -19,6 +19,8 @@ NEVER_SHOWN = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+FOREIGN = ("math", "svg")
 CELLS, ROW_GROUPS = frozenset(("td", "th")), frozenset(("tbody", "tfoot", "thead"))
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 PARAGRAPHS = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
@@ -28,10 +30,9 @@ BLOCKS = PARAGRAPHS | frozenset(
 )
 # A tag inside one of these cannot close an element outside it.
 WALLS = CELLS | {"caption", "object", "table", "template"}
-TABLE_WALLS = ("table", "template")
+TABLE_WALLS, INLINE_WALLS = ("table", "template"), BLOCKS | WALLS
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
-    "a": (("a",), BLOCKS | WALLS),
     "li": (("li",), LISTS | WALLS),
     "option": (("option",), ("select", "datalist")),
     "optgroup": (("option", "optgroup"), ("select",)),
@@ -41,8 +42,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, TABLE_WALLS)),
     **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (TABLE_PARTS, TABLE_WALLS)),
 }
-# Deeper elements still hide or show their text, but it joins that of their ancestor at this depth.
-MOST_DEPTH = 100
 
 MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -61,27 +60,33 @@ class Element:
     One that is not ``displayed`` hides all below it, while ``visible`` can be switched on again further down.
     """
 
-    def __init__(self, tag: str, attributes: dict[str, str], displayed: bool = True, visible: bool = True) -> None:
-        self.tag, self.attributes, self.displayed, self.visible = tag, attributes, displayed, visible
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None" = None) -> None:
+        self.tag, self.attributes, self.displayed, self.visible = tag, attributes, True, True
         self.folded = tag == "details" and "open" not in attributes
         self.children: list[Element | str] = []
+        if parent:
+            self.inherit_from(parent)
+
+    def inherit_from(self, parent: "Element") -> None:
+        """Take on the visibility that the element's name, its attributes and this parent give it."""
+        tag, attributes, visible = self.tag, self.attributes, parent.visible
+        hidden = tag in NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        if "style" in attributes:
+            declarations = "".join(attributes["style"].lower().split()).replace("!important", "").split(";")
+            style = dict(declaration.partition(":")[::2] for declaration in declarations)
+            hidden = hidden or style.get("display") == "none"
+            visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), visible)
+        hidden = hidden or parent.folded and tag != "summary"
+        self.displayed, self.visible = parent.displayed and not hidden, visible
 
 
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(source))}
 
 
-def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
-    """A new element, with the visibility that its name, attributes and parent give it."""
-    hidden = tag in NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
-    visible = parent.visible
-    if "style" in attributes:
-        declarations = "".join(attributes["style"].lower().split()).replace("!important", "").split(";")
-        style = dict(declaration.partition(":")[::2] for declaration in declarations)
-        hidden = hidden or style.get("display") == "none"
-        visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), visible)
-    hidden = hidden or parent.folded and tag != "summary"
-    return Element(tag, attributes, parent.displayed and not hidden, visible)
+def _closes_itself(source: str) -> bool:
+    """Whether a tag's attributes are followed by a slash, rather than ending in an unquoted value that has one."""
+    return source.endswith("/") and all(attribute.end() < len(source) for attribute in ATTRIBUTE.finditer(source))
 
 
 def _decoded(text: str) -> str:
@@ -92,9 +97,9 @@ def _decoded(text: str) -> str:
 class TreeBuilder:
     """The stack of open elements. Their depths are also kept by name, so that no tag has to search the stack."""
 
-    def __init__(self) -> None:
-        self.root = Element("body", {})
-        self._stack, self._depths = [self.root], defaultdict(list)
+    def __init__(self, root: Element) -> None:
+        self.page_attributes: dict[str, dict[str, str]] = {"html": {}, "head": {}, "body": {}}
+        self._stack, self._depths = [root], defaultdict(list)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
@@ -103,14 +108,41 @@ class TreeBuilder:
         depth = self._innermost(tags)
         if not depth or depth < len(self._stack) - 1 and depth < self._innermost(walls):
             return False
-        while len(self._stack) > depth:
-            self._depths[self._stack.pop().tag].pop()
+        while len(self._stack) > depth or not self._stack[-1].tag:
+            if tag := self._stack.pop().tag:
+                self._depths[tag].pop()
         return True
 
-    def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
+    def _end_formatting(self, tag: str) -> None:
+        """Close an element such as ``b``. Blocks in it that are still open stay so, but are no longer part of it."""
+        if self._close((tag,), INLINE_WALLS) or self._innermost((tag,)) <= self._innermost(WALLS):
+            return
+        depth = self._depths[tag].pop()
+        # It keeps its place in the stack as a nameless element that hides nothing.
+        self._stack[depth].tag, self._stack[depth].attributes = "", {}
+        for at in range(depth, len(self._stack)):
+            parent, element = self._stack[at - 1 : at + 1]
+            was_displayed, was_visible = element.displayed, element.visible
+            element.inherit_from(parent)
+            if element.displayed and not was_displayed:
+                parent.children.append(element)
+            elif element.visible == was_visible:
+                break
+
+    def is_empty_shape(self, tag: str, source: str) -> bool:
+        """Whether a start tag with these attributes is its own end tag, as only drawings and formulas allow."""
+        return _closes_itself(source) and (tag in FOREIGN or self._innermost(FOREIGN) > 0)
+
+    def start(self, tag: str, attributes: dict[str, str], is_empty: bool = False) -> None:
         """Open an element, after ending and opening what its tag implies."""
-        if tag in ("html", "head", "body") or tag in TABLE_PARTS and not self._depths["table"]:
+        if tag in self.page_attributes:
+            if not self._depths["template"]:
+                self.page_attributes[tag] = attributes | self.page_attributes[tag]
+            return
+        if tag in TABLE_PARTS and not self._depths["table"]:
             return
+        if tag == "a" and self._depths["a"]:
+            self._end_formatting("a")
         while tag in IMPLIED_ENDS and self._close(*IMPLIED_ENDS[tag]):
             pass
         if tag in BLOCKS and self._depths["p"]:
@@ -120,15 +152,10 @@ class TreeBuilder:
         if tag in CELLS and self._innermost(("tr",)) < self._innermost(("table",)):
             self.start("tr", {})
         parent = self._stack[-1]
-        element = _child(parent, tag, attributes)
-        if len(self._stack) > MOST_DEPTH:
-            element.children = parent.children
-            if element.displayed and (tag in BLOCKS or tag in TABLE_PARTS or tag == "br"):
-                parent.children.append(Element("div", {}))
-        elif element.displayed:
+        element = Element(tag, attributes, parent)
+        if element.displayed:
             parent.children.append(element)
-        is_empty_shape = self_closing and (tag in ("svg", "math") or self._innermost(("svg", "math")))
-        if tag not in VOID and not is_empty_shape:
+        if tag not in VOID and not is_empty:
             self._depths[tag].append(len(self._stack))
             self._stack.append(element)
 
@@ -140,8 +167,10 @@ class TreeBuilder:
             self._close((tag,), ())
         elif tag == "table" or tag in TABLE_PARTS:
             self._close((tag,), TABLE_WALLS)
+        elif tag in FORMATTING:
+            self._end_formatting(tag)
         elif tag not in BLOCKS:
-            self._close((tag,), IMPLIED_ENDS["a"][1])
+            self._close((tag,), INLINE_WALLS)
         elif not self._close(HEADINGS if tag in HEADINGS else (tag,), WALLS) and tag == "p":
             self.start("hr", {})
 
@@ -152,10 +181,8 @@ class TreeBuilder:
             parent.children.append(text)
 
 
-def parse(html: str) -> Element:
-    """The visible tree of any string. The time is linear in its length."""
-    html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    builder, position = TreeBuilder(), 0
+def _fill(root: Element, html: str) -> TreeBuilder:
+    builder, position = TreeBuilder(root), 0
     while markup := MARKUP.search(html, position):
         if markup.start() > position:
             builder.text(_decoded(html[position : markup.start()]))
@@ -164,12 +191,24 @@ def parse(html: str) -> Element:
         if closes:
             builder.end(tag)
         elif tag:
-            builder.start(tag, _attributes(rest) if rest else {}, rest.endswith("/"))
-            if tag in RAW_TEXT and not rest.endswith("/"):
+            is_empty = builder.is_empty_shape(tag, rest)
+            builder.start(tag, _attributes(rest) if rest else {}, is_empty)
+            if tag in RAW_TEXT and not is_empty:
                 end = RAW_TEXT_ENDS[tag].search(html, position).start()
                 builder.text(_decoded(html[position:end]) if tag == "textarea" else html[position:end])
                 position = end
-            elif tag in RAW_TEXT:
-                builder.end(tag)
     builder.text(_decoded(html[position:]))
-    return builder.root
+    return builder
+
+
+def parse(html: str) -> Element:
+    """The visible tree of any string, however deep."""
+    html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    plain = Element("body", {})
+    found = _fill(plain, html).page_attributes
+    body = Element("body", found["body"], Element("html", found["html"], plain))
+    if body.displayed and body.visible:
+        return plain
+    # The attributes of these two hold for the whole page, wherever their tags stand.
+    _fill(body, html)
+    return body

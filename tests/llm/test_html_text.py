@@ -1,7 +1,9 @@
 """All pages here, broken ones too, are made up for the tests."""
 
 import html
+import random
 import re
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +45,13 @@ def test_spacing_and_implied_tags(page, text):
         "<p hidden>x<p class=hidden title=hidden aria-hidden=true>a b",
         "<details>x<summary>a b</summary><p>x</details><dialog>x</dialog>",
         "<details open>a b</details><!-- x",
+        "<a style='display:none'><div>x</a></div><p>a b</p>",
+        "<b hidden><i><div>x<section>x</b>a </i>b",
+        "<u style=visibility:hidden><div><s style=visibility:visible>a </s>x</u>b</div>",
+        "<a hidden><div>x<a>a b",
+        "<b hidden><table><td></b>x</table>x</b>a b",
+        "a <script src=/js/>var x=1;</script><style/>x</style><svg><style/>b",
+        "x<body style=visibility:hidden>x<b style=visibility:visible>a b</b>",
         "a <svg><defs/><title>x</title><text>b</text></svg><script>x",
     ],
 )
@@ -50,6 +59,11 @@ def test_hidden_text_is_left_out(page):
     assert render(page) == "a b"
 
 
+@pytest.mark.parametrize("page", ["<body hidden>x", "<html style=display:none><p>x", "x<body><body hidden>"])
+def test_a_hidden_body_shows_nothing(page):
+    assert render(page) == ""
+
+
 def test_lists():
     page = "x<ol start=9><li>a<br>b<li>c<ul><li>d<li><p>e<p>f</ul><li hidden>g<li>h<li value=3>i</ol>y"
     assert render(page) == "x\n\n9. a\n   b\n10. c\n    - d\n    - e\n\n      f\n11. h\n3. i\n\ny"
@@ -83,10 +97,78 @@ def test_no_tangle_of_tags_loses_or_repeats_text(tags):
 
 @pytest.mark.parametrize("part", ["<div>", "<b></i>", "<ul><li>", "<table><td>", "<td rowspan=99999>", "<tr><td>"])
 def test_very_deep_and_very_wide_pages(part):
-    text = render("<table>" + f"{part}x " * 20_000 + "<p hidden>y</p>&#" + "9" * 9_000)
+    text = render("<table>" + f"{part}x " * 20_000 + "<p hidden>y</p>&#" + "9" * 9_000, most_padding=160)
     assert text.count("x") == 20_000 and "y" not in text and len(text) < 200 * 20_000
 
 
+class RandomPage:
+    """Draws markup together with the lines that it should give, without parsing anything."""
+
+    HIDING = ("hidden", "style='display: none'", "style=visibility:hidden")
+
+    def __init__(self, seed):
+        self.draw = random.Random(seed)
+
+    def some(self, make, *arguments):
+        return [make(*arguments) for _ in range(self.draw.randint(1, 3))]
+
+    def end(self, tag):
+        return self.draw.choice(["", f"</{tag}>"])
+
+    def word(self):
+        word, unseen = "w" * self.draw.randint(1, 9), f"<span {self.draw.choice(self.HIDING)}>no<i>no</i></span>"
+        return self.draw.choice([word, f"<b>{word}</b>", unseen + word, f"{word}<script>'</p>'</script>"]), word
+
+    def blocks(self, depth):
+        """Blocks that a blank line sets apart."""
+        kinds = [self.paragraph, self.quote, self.table, self.listing] if depth else [self.paragraph]
+        drawn = self.some(lambda: self.draw.choice(kinds)(depth - 1))
+        unseen = f"<div {self.draw.choice(self.HIDING)}><ol><li>no</ol><table><td>no</table></div>"
+        return unseen.join(markup for markup, _ in drawn), [line for _, lines in drawn for line in ["", *lines]][1:]
+
+    def paragraph(self, _):
+        lines = [list(zip(*words)) for words in self.some(self.some, self.word)]
+        markup = "<br>".join("\n ".join(markups) for markups, _ in lines)
+        return f"<p>{markup}{self.end('p')}", [" ".join(words) for _, words in lines]
+
+    def quote(self, depth):
+        markup, lines = self.blocks(depth)
+        return f"<blockquote>{markup}</blockquote>", [f"  {line}".rstrip() for line in lines]
+
+    def listing(self, depth):
+        items, lines = self.some(self.draw.choice([self.paragraph, self.quote, self.table]), depth), []
+        for number, (_, (first, *others)) in enumerate(items, start=9):
+            lines += [f"{number}. {first}", *((" " * len(f"{number}. ") + line).rstrip() for line in others)]
+        return f"<ol start=9>{''.join('<li>' + markup + self.end('li') for markup, _ in items)}</ol>", lines
+
+    def table(self, depth):
+        rows, markup, lines = self.some(self.some, self.blocks, depth // 2), "", []
+        columns = zip_longest(*rows, fillvalue=("", []))
+        widths = [max(len(line) for _, own in column for line in own) + 2 for column in columns]
+        for cells in rows:
+            markup += "<tr>" + "".join(f"<td hidden>no<td>{own}{self.end('td')}" for own, _ in cells) + self.end("tr")
+            for parts in zip_longest(*(own for _, own in cells), fillvalue=""):
+                lines.append("".join(map(str.ljust, parts, widths)).rstrip())
+        return f"<table>{markup}</table>", lines
+
+
+def test_random_pages_give_the_lines_that_they_were_drawn_with():
+    for markup, lines in (RandomPage(seed).blocks(3) for seed in range(200)):
+        assert render(markup).split("\n") == lines
+
+
+@pytest.mark.parametrize("wrapper", ["<div>", "<b><div></b></div>", "<table><td>", "<span>"])
+def test_a_page_is_laid_out_alike_at_any_depth(wrapper):
+    page = RandomPage(1).blocks(3)[0] + "<pre> a\n\n  b</pre>"
+    assert render(wrapper * 5_000 + page) == render(page)
+
+
+def test_all_levels_are_indented_and_all_columns_aligned():
+    assert render("<ul><li>x" * 2_000).split("\n") == [" " * 2 * level + "- x" for level in range(2_000)]
+    wide, narrow = render("<table>" + f"<td>x{'-' * 99}" * 40 + "<tr>" + "<td>x" * 40).split("\n")
+    assert wide.replace("-", " ").rstrip() == narrow
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (None, "<p>a"), (3, "<p>word " * 50_000)]
     pages = table(spark, "page_id long, html string, text string", rows)
