@@ -31,10 +31,10 @@ def digits(header: str, offset: int, size: int) -> Column:
 
 
 def lower_hex(field: Column) -> Column:
-    """Hexadecimal digits in lower case.
+    """A few hexadecimal digits in lower case.
 
     The first ``lower()`` in a JVM builds Spark's Unicode case tables, which holds up every task of a new executor
-    for seconds. Six letters need no such table.
+    for seconds. Six letters need no such table, but cost five times as much per digit, too much for whole frames.
     """
     return F.translate(field, "ABCDEF", "abcdef")
 

@@ -11,17 +11,17 @@ from hopscope.sources.tables import archived_captures
 
 def pcap_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per frame of the classic captures."""
-    return frame_dump(read_frames(archived_captures(spark, data_dir), "pcap"))
+    return frame_dump(read_frames(archived_captures(spark, data_dir), "pcap", spread=False))
 
 
 def pcapng_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per frame of the block-structured captures."""
-    return frame_dump(read_frames(archived_captures(spark, data_dir), "pcapng"))
+    return frame_dump(read_frames(archived_captures(spark, data_dir), "pcapng", spread=False))
 
 
 def capture_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame's time since the start of its own file, and since the earliest frame of all."""
-    return frame_times(read_frames(archived_captures(spark, data_dir)))
+    return frame_times(read_frames(archived_captures(spark, data_dir), spread=False))
 
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:

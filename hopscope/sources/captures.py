@@ -16,14 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
-from hopscope.functions.wire import lower_hex
 from hopscope.plans.lineage import checkpointed, scratch_table
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
-from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, widened
+from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, Frame, Place, period_of
 from hopscope.sources.folders import TASK_BYTES, Workload, piece_starts
 from hopscope.sources.storage import arrow_path
 
@@ -47,11 +46,15 @@ FRAMES = schema_of(
     link_layer=INT,
     total_length=LONG,
     frame=BYTES,
+    interface_name=TEXT,
 )
 PIECE_KEY = schema_of(file_name=TEXT, size_bytes=LONG, folder=TEXT, is_wanted=BOOLEAN, start=LONG)
-WALK = schema_of(entry=LONG, frame_count=LONG, exit=LONG, same_headers=BOOLEAN, first_ns=LONG, last_ns=LONG)
+PLACE = schema_of(offset=LONG, order=TEXT)
+WALK = schema_of(
+    entry=PLACE, exit=PLACE, frame_count=LONG, opens_section=BOOLEAN, declared=ArrayType(BYTES), borrowed=LONG
+)
 PIECES = StructType([*PIECE_KEY, *WALK, *schema_of(container=TEXT, state=TEXT)])
-NO_FRAME = (None,) * 6
+NO_FRAME = (None,) * 7
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -86,10 +89,8 @@ def capture_listing(files: DataFrame) -> DataFrame:
     """Each capture's container, number of frames, period and state: ``ok``, ``damaged``, ``foreign`` or ``empty``."""
 
     def described(file: dict, capture: CaptureFile) -> Iterator[tuple]:
-        count, period = 0, (None, None)
-        for count, (epoch_ns, *_) in enumerate(capture, start=1):
-            period = widened(period, epoch_ns)
-        yield file["file_name"], capture.size, capture.container, capture.state, count, *period
+        frames = period_of(_frames_in(file, capture) if "entry" in file else capture)
+        yield file["file_name"], capture.size, capture.container, file.get("state", capture.state), *frames
 
     workload = None if "content" in files.columns else Workload.of(files)
     if workload is None or (is_outsized := _outsized(workload)) is None:
@@ -97,9 +98,8 @@ def capture_listing(files: DataFrame) -> DataFrame:
     pieces = capture_pieces(files.where(is_outsized), workload.fair_share(TASK_BYTES), workload.tasks)
     whole = files.join(pieces, "file_name", "left_anti").repartition(workload.tasks)
     totals = F.sum("frame_count"), F.min("first_ns"), F.max("last_ns")
-    return _map_captures(whole, described, LISTING).union(
-        pieces.groupBy("file_name", "size_bytes", "container", "state").agg(*totals)
-    )
+    parts = _map_captures(pieces.repartition(workload.tasks), described, LISTING)
+    return _map_captures(whole, described, LISTING).union(parts.groupBy(*LISTING.names[:4]).agg(*totals))
 
 
 def _outsized(workload: Workload) -> Column | None:
@@ -122,6 +122,7 @@ def _frames(files: DataFrame, frames_of: Callable[[dict, CaptureFile], Iterable]
         {
             "captured_length": F.length("frame"),
             "total_length": F.col("total_length").try_cast("int"),
+            "stated_length": F.col("total_length"),
             "timestamp_seconds": seconds_since(F.col("file_start_ns")),
         }
     )
@@ -144,14 +145,17 @@ def _frames_of_files(files: DataFrame, container: str | None) -> DataFrame:
     return _frames(files, frames_of)
 
 
+def _frames_in(piece: dict, capture: CaptureFile) -> Iterator[Frame]:
+    return islice(capture.frames_from(Place(**piece["entry"]), piece["interfaces"]), piece["frame_count"])
+
+
 def _frames_of_pieces(pieces: DataFrame) -> DataFrame:
     def frames_of(piece: dict, capture: CaptureFile) -> Iterator[tuple]:
         if _is_only_counted(piece, piece["state"]):
             yield piece["file_name"], piece["state"], piece["frame_count"], *NO_FRAME
             return
         of_file = piece["file_name"], piece["state"], 1, next(iter(capture))[0]
-        frames = islice(capture.frames_from(piece["entry"]), piece["frame_count"])
-        for number, frame in enumerate(frames, start=piece["frames_before"] + 1):
+        for number, frame in enumerate(_frames_in(piece, capture), start=piece["frames_before"] + 1):
             yield *of_file, number, *frame
 
     return _frames(pieces, frames_of)
@@ -162,7 +166,9 @@ def capture_pieces(files: DataFrame, piece_bytes: int, tasks: int, container: st
 
     Nothing marks the start of a record, so every task guesses one and walks on to the end of its byte range. The
     first range needs no guess, and so the guesses are proven right if each walk enters where the one before left.
-    A file is left out if that proof fails, if it changes its headers on the way, or if it has no frames.
+    A walk also notes the sections and interfaces that it passes, and a prefix scan over those notes gives each piece
+    the ``interfaces`` that hold at its entry. A file is left out if the proof fails, if a frame turns out to name an
+    interface that no earlier piece declares, or if it has no frames.
     """
 
     def walked(file: dict, capture: CaptureFile) -> Iterator[tuple]:
@@ -174,6 +180,7 @@ def capture_pieces(files: DataFrame, piece_bytes: int, tasks: int, container: st
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     follows_on = (F.col("start") == 0) | F.col("entry").eqNullSafe(F.lag("exit").over(in_order))
+    section_so_far = Window.partitionBy("file_name", "section").orderBy("start")
     of_file = {
         "proven": F.bool_and("proven").over(whole_file),
         "state": F.last("state").over(whole_file),
@@ -183,9 +190,13 @@ def capture_pieces(files: DataFrame, piece_bytes: int, tasks: int, container: st
         _map_captures(files.withColumn("start", piece_starts(piece_bytes)).repartition(tasks), walked, PIECES)
         .withColumn("past_end", F.count_if(F.col("exit").isNull()).over(earlier) > 0)
         .where("NOT past_end")
-        .withColumn("proven", F.col("same_headers") & follows_on)
+        .withColumn("section", F.count_if("opens_section").over(in_order))
+        .withColumn("declared", F.flatten(F.collect_list("declared").over(section_so_far)))
+        .withColumn("interfaces", F.coalesce(F.lag("declared").over(in_order), F.array()))
+        .withColumn("proven", follows_on & (F.col("borrowed") <= F.size("interfaces")))
         .withColumns(of_file)
         .where("proven AND frame_count > 0")
+        .select(*PIECE_KEY.names, "state", "entry", "interfaces", "frame_count", "frames_before")
     )
 
 
@@ -219,16 +230,20 @@ def unpack_captures(
     return _frames_of_files(files.where(~is_outsized), container), outsized
 
 
-def read_frames(files: DataFrame, container: str | None = None) -> DataFrame:
-    """The whole frames of all captures, or of those in one ``container``; of a damaged file, up to the damage."""
-    ordinary, outsized = unpack_captures(files, container)
-    return (ordinary if outsized is None else ordinary.unionByName(outsized)).where(F.col("packet_number").isNotNull())
+def read_frames(files: DataFrame, container: str | None = None, spread: bool = True) -> DataFrame:
+    """The whole frames of all captures, or of those in one ``container``; of a damaged file, up to the damage.
+
+    Without ``spread``, files are not measured and each stays with one task. That suits captures in a table whose
+    frames are not decoded: one task must cut such a file anyway, and its size is only known by reading it.
+    """
+    frames, outsized = unpack_captures(files, container) if spread else (_frames_of_files(files, container), None)
+    return (frames if outsized is None else frames.unionByName(outsized)).where(F.col("packet_number").isNotNull())
 
 
 def frame_dump(frames: DataFrame) -> DataFrame:
     """Frames with their record headers and their bytes in hexadecimal."""
     headers = ["capture_file", "packet_number", "epoch_ns", "link_layer", "captured_length", "total_length"]
-    return frames.select(*headers, lower_hex(F.hex("frame")).alias("frame_hex"))
+    return frames.select(*headers, F.lower(F.hex("frame")).alias("frame_hex"))
 
 
 def frame_times(frames: DataFrame) -> DataFrame:

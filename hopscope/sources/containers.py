@@ -6,7 +6,7 @@ step of decoding done in Python, and it only cuts a file into frames; their byte
 
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
 from pyspark import cloudpickle
@@ -23,14 +23,14 @@ PCAPNG_MAGIC = bytes.fromhex("0a0d0d0a")
 BYTE_ORDER_MARKS = {bytes.fromhex("1a2b3c4d"): ">", bytes.fromhex("4d3c2b1a"): "<"}
 SECTION_BLOCK, INTERFACE_BLOCK, PACKET_BLOCK = 0x0A0D0D0A, 1, 6
 SHORTEST_BLOCK = {SECTION_BLOCK: 28, INTERFACE_BLOCK: 20, PACKET_BLOCK: 32}
-END_OF_OPTIONS, RESOLUTION_OPTION, OFFSET_OPTION = 0, 9, 14
+END_OF_OPTIONS, NAME_OPTION, RESOLUTION_OPTION, OFFSET_OPTION = 0, 2, 9, 14
 # What an everyday record looks like. These only serve to guess where one starts; no frame is refused by them.
 USUAL_FRAME_BYTES = 2**18
 USUAL_SECONDS_APART = 2**25
 RECORDS_IN_A_ROW = 3
 
-# Nanoseconds since 1970 (None beyond 64 bits), link type, original length and captured bytes.
-Frame = tuple[int | None, int, int, bytes]
+# Nanoseconds since 1970 (None beyond 64 bits), link type, original length, captured bytes and interface name.
+Frame = tuple[int | None, int, int, bytes, str | None]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,27 +39,38 @@ class _Damage(Exception):
     """The file cannot be read any further."""
 
 
+class Place(NamedTuple):
+    """The start of a record, and the byte order that holds there."""
+
+    offset: int
+    order: str
+
+
 class Piece(NamedTuple):
-    """The frames whose records start in a byte range, provided that ``entry`` was guessed right.
+    """What the records that start in a byte range hold, provided that ``entry`` was guessed right.
 
-    ``entry`` and ``exit`` are the offsets of the first frame from the range's start and from its end on; None if the
-    file ends or breaks off before. ``same_headers`` says that no new section or interface came up on the way.
-    The two times are the least and the greatest of the frames.
+    ``entry`` and ``exit`` are the first records from the range's start and from its end on; None if the file ends or
+    breaks off before. The rest can be told without knowing what precedes the range: whether it ``opens_section``, the
+    interfaces that it has ``declared`` since, and how many earlier ones its frames have ``borrowed``.
     """
 
-    entry: int | None
-    frame_count: int
-    exit: int | None
-    same_headers: bool
-    first_ns: int | None = None
-    last_ns: int | None = None
+    entry: Place | None = None
+    exit: Place | None = None
+    frame_count: int = 0
+    opens_section: bool = False
+    declared: Sequence[bytes] = ()
+    borrowed: int = 0
 
 
-def widened(period: tuple[int | None, int | None], epoch_ns: int | None) -> tuple[int | None, int | None]:
-    """The least and greatest time of a period, once it takes in one more."""
-    if epoch_ns is None:
-        return period
-    return (epoch_ns, epoch_ns) if period[0] is None else (min(period[0], epoch_ns), max(period[1], epoch_ns))
+def period_of(frames: Iterable[Frame]) -> tuple[int, int | None, int | None]:
+    """The number of some frames, and their least and greatest time."""
+    count, first_ns, last_ns = 0, None, None
+    for count, (epoch_ns, *_) in enumerate(frames, start=1):
+        if first_ns is None:
+            first_ns = last_ns = epoch_ns
+        elif epoch_ns is not None:
+            first_ns, last_ns = min(first_ns, epoch_ns), max(last_ns, epoch_ns)
+    return count, first_ns, last_ns
 
 
 class CaptureFile:
@@ -73,43 +84,46 @@ class CaptureFile:
         self._stream, self.size, self._magic = stream, size, stream.read(4)
         self.container = "pcap" if self._magic in PCAP_MAGIC else "pcapng" if self._magic == PCAPNG_MAGIC else None
         self.state = "ok" if self.container else "foreign" if size else "empty"
-        self._position = self._record_start = self._last_header = 0
+        self._position, self._record_start, self._order = 0, 0, ""
 
     def __iter__(self) -> Iterator[Frame]:
-        return self.frames_from(0)
-
-    def frames_from(self, offset: int) -> Iterator[Frame]:
-        """The frames from the record at ``offset`` on, read by the headers that precede the file's first frame."""
-        if self.container:
-            self._position = self._stream.seek(0)
-            frames = self._records() if self.container == "pcap" else self._packet_blocks()
-            try:
-                if offset and next(frames, None):
-                    self._position = self._stream.seek(offset)
-                yield from frames
-            except _Damage:
-                self.state = "damaged"
+        return self.frames_from(Place(0, ""))
+
+    def frames_from(self, place: Place, interfaces: Sequence[bytes] = ()) -> Iterator[Frame]:
+        """The frames from a record on, given the ``interfaces`` that its section has declared before it."""
+        if self.container == "pcap":
+            return self._until_damage(self._records(place))
+        return self._until_damage(self._packets(self._blocks(place), [*map(_interface, interfaces)]))
 
     def piece(self, start: int, end: int) -> Piece:
         """Walk through a byte range without reading all that lies before it."""
-        guess, entry, count, exit_ = self._likely_record(start), None, 0, None
-        if guess is None or not next(iter(self), None):
-            return Piece(entry, count, exit_, same_headers=False)
-        first_frame, period = self._record_start, (None, None)
-        for epoch_ns, *_ in self.frames_from(guess):
-            if entry is None and self._record_start >= start:
-                entry = self._record_start
+        if (guess := self._likely_record(start)) is None:
+            return Piece()
+        entry, exit_, count, opens_section, declared, borrowed = None, None, 0, False, [], 0
+        records = ((PACKET_BLOCK, b"") for _ in self._records(guess)) if self.container == "pcap" else None
+        for kind, block in self._until_damage(records or self._blocks(guess)):
+            if self._record_start < start:
+                continue
+            entry = entry or Place(self._record_start, self._order)
             if self._record_start >= end:
-                exit_ = self._record_start
+                exit_ = Place(self._record_start, self._order)
                 break
-            if entry is not None:
-                count, period = count + 1, widened(period, epoch_ns)
-        return Piece(entry, count, exit_, self._last_header < first_frame, *period)
-
-    def _likely_record(self, offset: int) -> int | None:
+            if kind == SECTION_BLOCK:
+                opens_section, declared = True, []
+            elif kind == INTERFACE_BLOCK:
+                declared.append(block)
+            elif kind == PACKET_BLOCK:
+                lacking = struct.unpack_from(self._order + "I", block, 8)[0] + 1 - len(declared) if block else 0
+                if lacking > 0 and opens_section:
+                    self.state = "damaged"
+                    break
+                count, borrowed = count + 1, max(borrowed, lacking)
+        return Piece(entry, exit_, count, opens_section, declared, borrowed)
+
+    def _likely_record(self, offset: int) -> Place | None:
         """A place shortly before ``offset`` from which several everyday records follow each other."""
         if offset <= USUAL_FRAME_BYTES or not self.container:
-            return 0
+            return Place(0, "")
         length_at = _usual_record_length if self.container == "pcap" else _usual_block_length
         self._stream.seek(0)
         head = self._stream.read(28)
@@ -120,9 +134,15 @@ class CaptureFile:
             while found < RECORDS_IN_A_ROW and at + 16 <= len(window) and (length := length_at(head, window, at)):
                 at, found = at + length, found + 1
             if found == RECORDS_IN_A_ROW:
-                return base + candidate
+                return Place(base + candidate, _order_of_block(window, candidate))
         return None
 
+    def _until_damage(self, items: Iterator) -> Iterator:
+        try:
+            yield from items if self.container else ()
+        except _Damage:
+            self.state = "damaged"
+
     def _take(self, count: int) -> bytes:
         self._position += count
         if self._position > self.size or len(data := self._stream.read(count)) < count:
@@ -135,35 +155,49 @@ class CaptureFile:
             self._record_start = self._position
             yield self._take(size)
 
-    def _records(self) -> Iterator[Frame]:
-        order, tick_ns = PCAP_MAGIC[self._magic]
-        link_layer = struct.unpack(order + "20xI", self._take(24))[0] & 0xFFFF
-        for seconds, ticks, captured, total in map(struct.Struct(order + "4I").unpack, self._headers(16)):
-            yield seconds * NS_PER_SECOND + ticks * tick_ns, link_layer, total, self._take(captured)
-
-    def _packet_blocks(self) -> Iterator[Frame]:
+    def _records(self, place: Place) -> Iterator[Frame]:
+        self._position, (self._order, tick_ns) = self._stream.seek(0), PCAP_MAGIC[self._magic]
+        link_layer = struct.unpack(self._order + "20xI", self._take(24))[0] & 0xFFFF
+        if place.offset:
+            self._position = self._stream.seek(place.offset)
+        for seconds, ticks, captured, total in map(struct.Struct(self._order + "4I").unpack, self._headers(16)):
+            yield seconds * NS_PER_SECOND + ticks * tick_ns, link_layer, total, self._take(captured), None
+
+    def _blocks(self, place: Place) -> Iterator[tuple[int, bytes]]:
+        """The kind and the bytes of each block whose lengths are sound."""
+        self._position, self._order = self._stream.seek(place.offset), place.order
         for head in self._headers(12):
             if head.startswith(PCAPNG_MAGIC):
                 if head[8:] not in BYTE_ORDER_MARKS:
                     raise _Damage
-                order, interfaces = BYTE_ORDER_MARKS[head[8:]], []
-            kind, length = struct.unpack_from(order + "2I", head)
-            if length < SHORTEST_BLOCK.get(kind, 12) or length % 4:
+                self._order = BYTE_ORDER_MARKS[head[8:]]
+            kind, length = struct.unpack_from(self._order + "2I", head)
+            if (room := length - SHORTEST_BLOCK.get(kind, 12)) < 0 or length % 4:
                 raise _Damage
             block = head + self._take(length - 12)
-            if block[-4:] != head[4:8]:
+            is_overfull = kind == PACKET_BLOCK and struct.unpack_from(self._order + "I", block, 20)[0] > room
+            if is_overfull or block[-4:] != head[4:8]:
                 raise _Damage
-            if kind in (SECTION_BLOCK, INTERFACE_BLOCK):
-                self._last_header = self._record_start
-            if kind == INTERFACE_BLOCK:
-                interfaces.append(_interface(block[8:-4], order))
-            elif kind == PACKET_BLOCK:
-                interface, high, low, captured, total = struct.unpack_from(order + "5I", block, 8)
-                if interface >= len(interfaces) or captured > length - SHORTEST_BLOCK[kind]:
+            yield kind, block
+
+    def _packets(self, blocks: Iterator[tuple[int, bytes]], interfaces: list[tuple]) -> Iterator[Frame]:
+        for kind, block in blocks:
+            if kind == PACKET_BLOCK:
+                interface, high, low, captured, total = struct.unpack_from(self._order + "5I", block, 8)
+                if interface >= len(interfaces):
                     raise _Damage
-                link_layer, ticks_per_second, offset_ns = interfaces[interface]
+                link_layer, ticks_per_second, offset_ns, name = interfaces[interface]
                 epoch_ns = (high << 32 | low) * NS_PER_SECOND // ticks_per_second + offset_ns
-                yield epoch_ns if abs(epoch_ns) < 2**63 else None, link_layer, total, block[28 : 28 + captured]
+                yield epoch_ns if abs(epoch_ns) < 2**63 else None, link_layer, total, block[28 : 28 + captured], name
+            elif kind == INTERFACE_BLOCK:
+                interfaces.append(_interface(block))
+            elif kind == SECTION_BLOCK:
+                interfaces = []
+
+
+def _order_of_block(content: bytes, at: int = 0) -> str:
+    """The byte order of a packet or interface block, whose kind is a small number."""
+    return "<" if content[at] else ">"
 
 
 def _usual_record_length(head: bytes, window: bytes, at: int) -> int | None:
@@ -175,16 +209,17 @@ def _usual_record_length(head: bytes, window: bytes, at: int) -> int | None:
     return 16 + captured if is_usual else None
 
 
-def _usual_block_length(head: bytes, window: bytes, at: int) -> int | None:
+def _usual_block_length(_head: bytes, window: bytes, at: int) -> int | None:
     """The same for a packet block, which repeats its length at its end."""
-    kind, length = struct.unpack_from(BYTE_ORDER_MARKS.get(head[8:12], "<") + "2I", window, at)
+    kind, length = struct.unpack_from(_order_of_block(window, at) + "2I", window, at)
     is_usual = kind == PACKET_BLOCK and window[at + length - 4 : at + length] == window[at + 4 : at + 8]
     return length if is_usual and length >= SHORTEST_BLOCK[kind] else None
 
 
-def _interface(body: bytes, order: str) -> tuple[int, int, int]:
-    """Link type, clock ticks per second and clock offset in nanoseconds from an interface description."""
-    ticks_per_second, offset_seconds, at = 10**6, 0, 8
+def _interface(block: bytes) -> tuple[int, int, int, str | None]:
+    """Link type, clock ticks per second, clock offset in nanoseconds and name from an interface description."""
+    body, order = block[8:-4], _order_of_block(block)
+    ticks_per_second, offset_seconds, name, at = 10**6, 0, None, 8
     while at + 4 <= len(body):
         code, length = struct.unpack_from(order + "2H", body, at)
         value = body[at + 4 : at + 4 + length]
@@ -194,5 +229,7 @@ def _interface(body: bytes, order: str) -> tuple[int, int, int]:
             ticks_per_second = (2 if value[0] & 0x80 else 10) ** (value[0] & 0x7F)
         elif code == OFFSET_OPTION and len(value) == 8:
             (offset_seconds,) = struct.unpack(order + "q", value)
+        elif code == NAME_OPTION:
+            name = value.decode(errors="replace")
         at += 4 + length + -length % 4
-    return struct.unpack_from(order + "H", body)[0], ticks_per_second, offset_seconds * NS_PER_SECOND
+    return struct.unpack_from(order + "H", body)[0], ticks_per_second, offset_seconds * NS_PER_SECOND, name

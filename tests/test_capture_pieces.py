@@ -23,6 +23,14 @@ def files():
         packets = (wire.packet_block(frame, ticks, ticks % 2, order) for ticks, frame in enumerate(own_frames))
         return headers + b"".join(block + wire.block(5, bytes(700), order) * (rng.random() < 0.2) for block in packets)
 
+    def growing(order):
+        """A section that declares an interface with a clock of its own before every fiftieth frame."""
+        return wire.section(order) + b"".join(
+            wire.interface(order, 100 + number, 3 + number % 7, offset=number) * (number % 50 == 0)
+            + wire.packet_block(frame, number, rng.randint(0, number // 50), order)
+            for number, frame in enumerate(frames)
+        )
+
     whole = blocks(">", frames)
     cuttable = {
         "little.pcap": wire.pcap(frames),
@@ -30,9 +38,12 @@ def files():
         "cut_short.pcap": wire.pcap(frames)[:-20_001],
         "blocks.pcapng": whole,
         "broken_midway.pcapng": whole[:700_000] + whole[700_002:],
+        "two_sections.pcapng": blocks("<", frames[:300]) + blocks("<", frames[300:]),
+        "changing_order.pcapng": growing("<") + blocks(">", frames[:9]) + growing(">"),
+        "section_without_interfaces.pcapng": whole + wire.section() + wire.packet_block(b"lost") + whole,
     }
     others = {
-        "two_sections.pcapng": blocks("<", frames[:300]) + blocks("<", frames[300:]),
+        "undeclared.pcapng": whole + wire.packet_block(b"lost", on=2, order=">") + whole,
         "carries_captures.pcap": wire.pcap([wire.pcap(frames[:160])] * 3),
         "one_long_record.pcap": wire.pcap([frames[0], bytes(10**6), frames[1]]),
         "foreign.pcap": rng.randbytes(10**6),
