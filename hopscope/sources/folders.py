@@ -5,6 +5,7 @@ lists the folder into a table, and tasks fetch the chosen files by name. Only na
 """
 
 import io
+import os
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -165,15 +166,30 @@ def _lines_starting_in(source: pa.NativeFile, start: int, length: int) -> bytes:
     return piece if not piece or piece.endswith(b"\n") else piece + reader.readline()
 
 
+def _entries(folder: str, suffixes: tuple[str, ...]) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read a page at a time. Arrow can list other file systems only whole."""
+    filesystem, path = arrow_path(folder)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from (entry for entry in filesystem.get_file_info(fs.FileSelector(path)) if entry.path.endswith(suffixes))
+        return
+    with os.scandir(path) as entries:
+        paths = (entry.path for entry in entries if entry.name.endswith(suffixes))
+        while page := list(islice(paths, NAMES_PER_BATCH)):
+            yield from filesystem.get_file_info(page)
+
+
+def listing_batches(folder: str, suffixes: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`folder_listing`, in batches of a bounded size."""
+    files = (entry for entry in _entries(folder, tuple(suffixes)) if entry.is_file)
+    while rows := [(file.base_name, file.size, file.mtime_ns // 1_000) for file in islice(files, NAMES_PER_BATCH)]:
+        yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=LISTING)
+
+
 def folder_listing(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
     """The files directly in a qualified ``folder`` whose name ends in one of ``suffixes``, as a task finds them."""
 
     def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = arrow_path(folder)
-        entries = filesystem.get_file_info(fs.FileSelector(path))
-        files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(tuple(suffixes)))
-        while rows := [(file.base_name, file.size, file.mtime) for file in islice(files, NAMES_PER_BATCH)]:
-            yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=LISTING)
+        return listing_batches(folder, suffixes)
 
     return spark.range(1, numPartitions=1).mapInArrow(listed, from_arrow_schema(LISTING))
 

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import BufferReader, fs
 
-from hopscope.sources.folders import _lines_starting_in, list_files
+from hopscope.sources.folders import _lines_starting_in, list_files, listing_batches
 from hopscope.sources.storage import publish, write_named_files
 from tests.support.tables import assert_same_rows, write_files
 
@@ -23,6 +23,15 @@ def test_listing_shows_every_matching_file_of_one_folder(spark, tmp_path):
     assert_same_rows(files.contents().drop("modified_at"), expected)
 
 
+def test_a_folder_is_listed_a_page_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr("hopscope.sources.folders.NAMES_PER_BATCH", 10)
+    names = [f"{number}.txt" for number in range(35)]
+    batches = listing_batches("file:" + write_files(tmp_path, dict.fromkeys(names, "a")), [".txt"])
+    assert next(batches)["size_bytes"].to_pylist() == [1] * 10
+    write_files(tmp_path, dict.fromkeys(names, "ab"))
+    assert [batch["size_bytes"].to_pylist() for batch in batches] == [[2] * 10, [2] * 10, [2] * 5]
+
+
 def test_only_chosen_files_are_read(spark, tmp_path):
     files = list_files(spark, write_files(tmp_path, FILES), [".txt"])
     chosen = files.without(spark.createDataFrame([("a.txt",)], "file_name string")).contents()
