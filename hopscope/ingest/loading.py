@@ -1,6 +1,7 @@
 """Load captures and dumps into a store. Every job can be repeated, or rerun after a stop, without duplicates.
 
 All jobs take ``options``. The first load fixes them for the store; later ones may repeat them or leave them out.
+A job that another load overtakes stores nothing and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
 """
 
 from collections.abc import Mapping
@@ -19,7 +20,7 @@ from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import empty_table, union_all
 from hopscope.schemas import PACKETS, TABLES
 from hopscope.sources.folders import FileSet, list_files
-from hopscope.sources.store import LOADED, LoadOptions, Store
+from hopscope.sources.store import EXPIRED, LOADED, LoadOptions, Store
 from hopscope.sources.topology import read_documents, valid_documents
 
 SUFFIXES = {"dumps": (DUMP_SUFFIX,), "captures": CAPTURE_SUFFIXES}
@@ -61,7 +62,13 @@ def _screened(store: Store, kind: str, files: FileSet, options: LoadOptions) ->
     return screening.screen_captures(files.locations(), *network, options, files.workload)
 
 
-def _attempted_now(attempts: DataFrame, job: str) -> DataFrame:
+def expired_files(store: Store) -> DataFrame:
+    """The ``file_name`` of each file that has outlived its retention, and so must never be loaded again."""
+    return store.stored_files().where(F.col("status") == EXPIRED).select("file_name")
+
+
+def attempted_now(attempts: DataFrame, job: str) -> DataFrame:
+    """Log entries, stamped with the time in UTC and the ``job`` that makes them."""
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return attempts.withColumns({"attempted_at": now, "loaded_by": F.lit(job)})
 
@@ -70,7 +77,7 @@ def _store_screened(store: Store, screened: DataFrame, options: LoadOptions, job
     load = store.stage(screened.withColumnRenamed("file_name", "capture_file"))
     written = load.rows.withColumnRenamed("capture_file", "file_name")
     rejects = screening.rejects_of(written.where(~F.col("is_packet")))
-    store.commit(load, _attempted_now(screening.statuses_of(written), job), rejects, options)
+    store.commit(load, attempted_now(screening.statuses_of(written), job), rejects, options)
     return load.number
 
 
@@ -78,8 +85,11 @@ def store_delivery(store: Store, delivery: Mapping[str, FileSet], options: LoadO
     """Store some ``dumps`` and ``captures`` as one load, each in place of any earlier rows, and log them under ``job``.
 
     Returns the number of that load, if there were files. Otherwise nothing is written, except that a store's first
-    load always creates the packet table and fixes the options.
+    load always creates the packet table and fixes the options. Files that have expired are passed over.
     """
+    store = store.snapshot()
+    if store.state().history:
+        delivery = {kind: files.without(expired_files(store)) for kind, files in delivery.items()}
     options = _settled(store, options, delivery.get("captures"))
     screened = [_screened(store, kind, files, options) for kind, files in delivery.items() if files.workload.files]
     if screened:
@@ -105,6 +115,8 @@ def without_unchanged(store: Store, kind: str, files: FileSet, tried_names: Data
 
 
 def _load_news(store: Store, delivery: Mapping[str, FileSet], replace: bool, options: LoadOptions | None) -> None:
+    store = store.snapshot()
+
     def news(kind: str, files: FileSet) -> FileSet:
         candidates = files if replace else files.without(store.stored_files())
         return without_unchanged(store, kind, candidates, store.ingest_log())
@@ -131,7 +143,11 @@ def load_folders(store: Store, capture_dir: str, dump_dir: str, options: LoadOpt
 
 def load_dump_lines(store: Store, lines: DataFrame, ports: DataFrame, switches: DataFrame) -> None:
     """Load dumps from a table of ``file_name``, ``line_number`` and ``line``. A changed dump replaces its rows."""
+    store = store.snapshot()
     lines, options = lines.where(F.col("file_name").endswith(DUMP_SUFFIX)), _settled(store, None)
+    if store.state().history:
+        expired, count = checkpointed_with_count(expired_files(store))
+        lines = lookup_join(lines, expired, "file_name", count, spread_by="line_number", how="left_anti")
     tried, count = checkpointed_with_count(store.statuses().where("checksum IS NOT NULL").select("file_name"))
     if count:
         again = lookup_join(lines, tried, "file_name", count, spread_by="line_number", how="left_semi")
@@ -167,10 +183,11 @@ def reprocess_failed(store: Store, capture_dir: str, dump_dir: str, options: Loa
 
     Returns each retried file with its ``previous_status``, its new ``status`` and its ``rows_loaded``.
     """
-    unfinished = store.statuses().where(~F.col("status").eqNullSafe(LOADED))
+    before = store.snapshot()
+    unfinished = before.statuses().where(~F.col("status").eqNullSafe(LOADED))
     unfinished = unfinished.select("file_name", F.col("status").alias("previous_status"))
     listed = _listed(store, dumps=dump_dir, captures=capture_dir)
-    loads = store_delivery(store, {kind: files.only(unfinished) for kind, files in listed.items()}, options, "retry")
+    loads = store_delivery(before, {kind: files.only(unfinished) for kind, files in listed.items()}, options, "retry")
 
     retried = store.ingest_log(loads).select("file_name", "status")
     stored = store.packets_of(loads).groupBy("capture_file").count().toDF("file_name", "rows_loaded")
@@ -178,11 +195,15 @@ def reprocess_failed(store: Store, capture_dir: str, dump_dir: str, options: Loa
 
 
 def import_packets(store: Store, packets: DataFrame) -> None:
-    """Start a store from an existing packet table, keeping its rows and ids as they are."""
-    if store.loads():
-        raise ValueError("packets can only be imported into an empty store, where their ids cannot clash")
+    """Take over whole files from an existing packet table, keeping their rows and ids as they are.
+
+    A table can come in several parts. One that has an id which the store holds already is refused.
+    """
+    store = store.snapshot()
+    if store.loads() and not packets.join(store.packets().select("id").distinct(), "id", "left_semi").isEmpty():
+        raise ValueError("some of these packets have ids that the store has given out already")
     files = packets.groupBy(F.col("capture_file").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
-    store.commit(store.stage(packets), _attempted_now(files.withColumn("status", F.lit(LOADED)), "import"))
+    store.commit(store.stage(packets), attempted_now(files.withColumn("status", F.lit(LOADED)), "import"))
 
 
 def import_log(store: Store, ingest_log: DataFrame) -> None:

@@ -18,7 +18,7 @@ from hopscope.operators.traffic import average_payload, packets_per_port
 from hopscope.plans.shaping import run_together, union_all
 from hopscope.schemas import NETWORK_TABLES
 from hopscope.sources.folders import list_files
-from hopscope.sources.storage import exists, marked_writer, next_number, rename
+from hopscope.sources.storage import marked_writer, replace_folder
 
 TableSource = Callable[[str], DataFrame]
 
@@ -57,17 +57,7 @@ def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output
     """
 
     def export(name: str) -> None:
-        published, history = f"{output}/{name}", f"{output}/_history/{name}"
-        aside = f"{history}/export={next_number(spark, history, 'export')}"
-        write_json(reports[name], f"{aside}/draft")
-        supersedes = exists(spark, published)
-        if supersedes:
-            rename(spark, published, f"{aside}/superseded")
-        try:
-            rename(spark, f"{aside}/draft", published)
-        finally:
-            if supersedes and not exists(spark, published):
-                rename(spark, f"{aside}/superseded", published)
+        replace_folder(spark, f"{output}/{name}", f"{output}/_history/{name}", partial(write_json, reports[name]))
 
     run_together(spark, *(partial(export, name) for name in reports))
 

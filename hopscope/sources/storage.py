@@ -5,10 +5,11 @@ systems on the fully qualified folder.
 """
 
 import json
+import os
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from functools import partial
 from itertools import groupby
@@ -65,16 +66,51 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is still free."""
     filesystem, location = hadoop_path(spark, source)
     if exists(spark, target) or not filesystem.rename(location, hadoop_path(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+        raise (FileExistsError if exists(spark, target) else OSError)(f"could not rename {source} to {target}")
+
+
+def replace_folder(spark: SparkSession, published: str, history: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, which takes the place of ``published`` only once it is whole.
+
+    A run that stops leaves the last good folder where it was. The superseded one is kept under ``history``.
+    """
+    aside = f"{history}/export={next_number(spark, history, 'export')}"
+    write(f"{aside}/draft")
+    supersedes = exists(spark, published)
+    if supersedes:
+        rename(spark, published, f"{aside}/superseded")
+    try:
+        rename(spark, f"{aside}/draft", published)
+    finally:
+        if supersedes and not exists(spark, published):
+            rename(spark, f"{aside}/superseded", published)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller itself has written in this run."""
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.delete(location, True)
 
 
 def write_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
-    """Add the small file ``<folder>/<number>.json``, which appears whole or not at all."""
-    draft = f"{folder}/.{uuid.uuid4().hex}.partial"
+    """Add the small file ``<folder>/<number>.json``, which appears whole or not at all.
+
+    Of several writers of one number, all but the first get a :class:`FileExistsError`. That is atomic on mounted
+    folders and wherever a rename refuses a name that is taken, as on HDFS. S3 has no such rename.
+    """
+    draft, name = f"{folder}/.{uuid.uuid4().hex}.partial", f"{number}.json"
     filesystem, location = hadoop_path(spark, draft)
-    with closing(filesystem.create(location)) as sink:
-        sink.write(json.dumps(record).encode())
-    rename(spark, draft, f"{folder}/{number}.json")
+    try:
+        with closing(filesystem.create(location)) as sink:
+            sink.write(json.dumps(record).encode())
+        if (uri := qualified(spark, draft)).startswith("file:"):
+            # A local rename would replace the other writer's record.
+            path = arrow_path(uri)[1]
+            os.link(path, os.path.join(os.path.dirname(path), name))
+        else:
+            rename(spark, draft, f"{folder}/{name}")
+    finally:
+        filesystem.delete(location, False)
 
 
 def read_record(spark: SparkSession, folder: str, number: int) -> dict:
@@ -151,14 +187,8 @@ def _contents(uris: Iterable[str]) -> Iterator[bytes]:
             yield from iter(partial(source.read, COPY_BYTES), b"")
 
 
-def write_named_files(pieces: DataFrame, folder: str, scratch: str | None = None) -> None:
-    """Write one file per ``file_name`` into ``folder``: its binary ``content`` pieces in order of ``position``.
-
-    A file appears whole or not at all and an existing one is left alone, so tasks can be retried. Pieces are
-    streamed, never gathered in memory. Given a ``scratch`` folder, the pieces of a large file may have a ``part``
-    number that grows with their position: its parts are then sorted and written there in parallel, and only joined
-    by one task.
-    """
+def _write_in_order(pieces: DataFrame, folder: str, scratch: str | None) -> None:
+    """Write sorted pieces whose ``file_name`` is ``/<name>``, or ``<part>/<name>`` if they are one part of a file."""
     spark = pieces.sparkSession
     for path in filter(None, (folder, scratch)):
         make_folder(spark, path)
@@ -180,14 +210,32 @@ def write_named_files(pieces: DataFrame, folder: str, scratch: str | None = None
             publish(*arrow_path(uri), name, _contents(f"{scratch_uri}/{part}/{name}" for part in sorted(parts)))
         yield from ()
 
-    part = F.coalesce(F.col("part").cast("string"), F.lit("")) if scratch else F.lit("")
-    work = (
-        pieces.withColumn("file_name", F.concat(part, F.lit("/"), "file_name"))
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "position")
-        .select("file_name", "content")
-        .mapInArrow(write, "file_name string, part long")
-    )
+    work = pieces.select("file_name", "content").mapInArrow(write, "file_name string, part long")
     if scratch:
-        work = work.groupBy("file_name").agg(F.collect_list("part")).mapInArrow(join, "file_name string")
+        # Rows that name the parts are tiny, and Spark would hand them all to one task.
+        files = work.repartition(spark.sparkContext.defaultParallelism, "file_name").groupBy("file_name")
+        work = files.agg(F.collect_list("part")).mapInArrow(join, "file_name string")
     work.write.save(format="noop", mode="append")
+
+
+def write_named_files(pieces: DataFrame, folder: str, scratch: str | None = None) -> None:
+    """Write one file per ``file_name`` into ``folder``: its binary ``content`` pieces in order of ``position``.
+
+    A file appears whole or not at all and an existing one is left alone, so tasks can be retried. Pieces are
+    streamed, never gathered in memory. Given a ``scratch`` folder, the pieces of a large file may have a ``part``
+    number that grows with their position: its parts are then sorted and written there in parallel, and only joined
+    by one task.
+    """
+    part = F.coalesce(F.col("part").cast("string"), F.lit("")) if scratch else F.lit("")
+    dealt = pieces.withColumn("file_name", F.concat(part, F.lit("/"), "file_name")).repartition("file_name")
+    _write_in_order(dealt.sortWithinPartitions("file_name", "position"), folder, scratch)
+
+
+def write_files_in_ranges(pieces: DataFrame, folder: str, scratch: str, tasks: int) -> None:
+    """Like :func:`write_named_files`, with parts that are even ranges of all pieces, however those are skewed.
+
+    The pieces are read twice, first for a sample that places the borders.
+    """
+    order = "file_name", "position"
+    ranges = pieces.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    _write_in_order(ranges.withColumn("file_name", F.concat_ws("/", F.spark_partition_id(), order[0])), folder, scratch)

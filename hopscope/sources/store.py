@@ -2,42 +2,47 @@
 
 ::
 
-    switches.parquet/  ports.parquet/  links.parquet/  end_hosts.parquet/
-    rows/load=<n>/kind=inbound|outbound|unused/  rejects/load=<n>/  ingest_log/load=<n>/  commits/<n>.json
+    switches.parquet/  ports.parquet/  links.parquet/  end_hosts.parquet/  commits/<n>.json
+    rows/load=<n>/write=<id>/kind=inbound|outbound|unused/
+    rejects/load=<n>/write=<id>/  ingest_log/load=<n>/write=<id>/  history/load=<n>/write=<id>/
 
-Loads only add folders. A load writes its small commit record last and counts once that is there, so after a stop
-its files are either all there or not at all, on object storage too. Loading a file anew hides its earlier rows from
-readers and leaves every other file's rows untouched. A store takes one writer at a time.
+A load writes folders of its own and counts once a :mod:`commit <hopscope.sources.commits>` names them, so after a
+stop its files are either all there or not at all. Loading a file anew hides its earlier rows from readers and leaves
+every other file's rows untouched. Of two loads that overlap in time, the one that finishes second is refused.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from hopscope.functions.packets import is_outbound
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import conformed, empty_table, run_together
 from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
-from hopscope.sources.storage import exists, marked_writer, next_number, read_record, record_numbers, write_record
+from hopscope.sources.commits import Commit, ConcurrentWrite, add_commit, read_commit
+from hopscope.sources.storage import exists, remove
 
-LOADED = "loaded"
+LOADED, EXPIRED = "loaded", "expired"
 # The kind of the lines and frames that gave no packet.
 UNUSED = "unused"
 INBOUND, OUTBOUND = "inbound", "outbound"
+ATTEMPT = schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, loaded_by=TEXT, first_load=LONG)
 LOAD_TABLES = {
     "rows": StructType(
         [*PACKETS, *schema_of(line_number=LONG, lines_read=LONG, file_reason=TEXT, line=TEXT, reason=TEXT, kind=TEXT)]
     ),
     "rejects": schema_of(file_name=TEXT, line_number=LONG, line=TEXT, reason=TEXT),
-    "ingest_log": StructType(
-        [*TABLES["ingest_log"], *schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, loaded_by=TEXT)]
-    ),
+    "ingest_log": StructType([*TABLES["ingest_log"], *ATTEMPT]),
 }
+HISTORY_KEY = schema_of(arrival_day=DateType(), port_id=LONG, capture_direction=TEXT, protocol=TEXT)
+HISTORY = StructType([*HISTORY_KEY, *schema_of(file_count=LONG, packet_count=LONG, total_bytes=LONG)])
+SCHEMAS = {**LOAD_TABLES, "history": HISTORY}
 
 
 @dataclass(frozen=True)
@@ -57,18 +62,36 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load whose ``rows`` are written, and which readers do not see until it is committed."""
+    """A load whose ``rows`` are written, and which readers do not see until it is committed on top of ``base``."""
 
+    base: Commit
     number: int
+    folder: str
     rows: DataFrame
 
 
+def packet_kind() -> Column:
+    """The folder of a packet. Each direction has files of its own, which lets a query for one skip the other."""
+    return F.when(is_outbound(), OUTBOUND).otherwise(INBOUND)
+
+
+def _last_entries(log: DataFrame) -> DataFrame:
+    """Each file's last entry. Of those at the same time a success counts, else the first status by name."""
+    status = F.col("status")
+    last_first = Window.partitionBy("file_name").orderBy(
+        F.desc("first_load"), F.desc("attempted_at"), status.eqNullSafe(LOADED).desc(), status.asc_nulls_last()
+    )
+    return log.withColumn("age", F.row_number().over(last_first)).where("age = 1").drop("age")
+
+
 @dataclass(frozen=True)
 class Store:
-    """The store under ``root``. Tables that have not been written yet read as empty."""
+    """The store under ``root``, as of its last commit or of a ``pinned`` one. Tables not yet written read as empty."""
 
     spark: SparkSession
     root: str
+    pinned: Commit | None = None
+    _own_folders: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         """One of ``packets``, ``switches``, ``ports``, ``links`` and ``end_hosts``."""
@@ -88,71 +111,95 @@ class Store:
 
     @property
     def commit_folder(self) -> str:
-        """The folder in which a record appears for each completed load."""
+        """The folder in which a record appears for each completed change."""
         return f"{self.root}/commits"
 
+    def state(self) -> Commit:
+        """The record that readers go by."""
+        return self.pinned or read_commit(self.spark, self.commit_folder)
+
+    def snapshot(self, number: int | None = None) -> "Store":
+        """The store as it is now, or as of an earlier commit. A job that reads and then writes works on one."""
+        return replace(self, pinned=read_commit(self.spark, self.commit_folder, number) if number else self.state())
+
     def loads(self) -> list[int]:
-        """The numbers of the loads that were completed."""
-        return record_numbers(self.spark, self.commit_folder)
+        """The numbers of the completed loads. Compacted ones go by the number of the last among them."""
+        return sorted(self.state().loads)
 
     def options(self) -> LoadOptions | None:
         """The options that all loads follow, or None before the first load from files."""
-        options = self._last_commit().get("options")
+        options = self.state().options
         return options and LoadOptions(**options)
 
     def packets(self) -> DataFrame:
         """The current rows of every file, with the ``line_number`` of those that came from a dump."""
-        return self.packets_of(self.loads()).drop("load")
+        now = self.snapshot()
+        return now.packets_of(now.loads()).drop("load")
 
     def packets_of(self, loads: Sequence[int]) -> DataFrame:
         """Each file's latest rows among some ``loads``, with the number of their ``load``. No other load is read."""
-        rows = self._read("rows", loads).where(F.col("kind") != UNUSED)
+        rows = self.packets_in(self.folders(loads))
         if len(loads) > 1:
             versions = self.stored_files(loads).groupBy(F.col("file_name").alias("capture_file"))
             current = versions.agg(F.max("load").alias("current"), F.count("*").alias("count"))
             replaced, count = checkpointed_with_count(current.where("count > 1"))
             if count:
-                rows = lookup_join(rows, replaced, "capture_file", count, spread_by="id", how="left")
-                rows = rows.where(F.col("load") == F.coalesce("current", "load"))
-        return rows.select(*PACKETS.names, "line_number", "load")
+                marked = lookup_join(rows, replaced, "capture_file", count, spread_by="id", how="left")
+                return marked.where(F.col("load") == F.coalesce("current", "load")).select(*rows.columns)
+        return rows
+
+    def packets_in(self, folders: Sequence[str]) -> DataFrame:
+        """A plain scan of all packets that were written to some folders, replaced or not."""
+        return self._read("rows", folders).where(F.col("kind") != UNUSED).select(*PACKETS.names, "line_number", "load")
+
+    def folders(self, loads: Sequence[int] | None = None) -> list[str]:
+        """The folders of all loads or of some, each relative to the folder of any table."""
+        named = self.state().loads
+        return [named[load] for load in (sorted(named) if loads is None else loads)]
 
     def stored_files(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The log entries of the attempts that stored a file, even one that gave no rows."""
+        """The log entries that settled a file's rows, even if there are none, as after its expiry."""
         # Entries taken over from another loader's log have no row count, and stored nothing here.
-        return self.ingest_log(loads).where((F.col("status") == LOADED) & F.col("rows_loaded").isNotNull())
+        return self.ingest_log(loads).where(F.col("status").isin(LOADED, EXPIRED) & F.col("rows_loaded").isNotNull())
+
+    def holdings(self) -> DataFrame:
+        """For each file, the log entry of its current rows."""
+        return _last_entries(self.stored_files())
 
     def ingest_log(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """Every attempt to load a file, or those of some ``loads``."""
-        return self._read("ingest_log", self.loads() if loads is None else loads)
+        """Every attempt to load a file, or those of some ``loads``. Compaction leaves ``first_load`` as it was."""
+        return self._read("ingest_log", self.folders(loads)).withColumn("first_load", F.coalesce("first_load", "load"))
 
     def statuses(self) -> DataFrame:
-        """Each file's last attempt. Of attempts at the same time a success counts, else the first status by name."""
-        status = F.col("status")
-        last_first = Window.partitionBy("file_name").orderBy(
-            F.desc("load"), F.desc("attempted_at"), status.eqNullSafe(LOADED).desc(), status.asc_nulls_last()
-        )
-        return self.ingest_log().withColumn("age", F.row_number().over(last_first)).where("age = 1").drop("age")
-
-    def rejects(self) -> DataFrame:
+        """Each file's last attempt."""
+        return _last_entries(self.ingest_log())
+
+    def rejects(self, up_to_load: int | None = None) -> DataFrame:
         """The files and lines that were rejected at their file's last attempt."""
-        rejects = self._read("rejects", self.loads())
-        return rejects.join(self.statuses(), ["file_name", "load"], "left_semi").drop("load")
+        now = self.snapshot()
+        rejects = now._read("rejects", now.folders()).where(F.col("load") <= (up_to_load or now.state().last_load))
+        return rejects.join(now.statuses(), ["file_name", "load"], "left_semi").drop("load")
+
+    def history(self) -> DataFrame:
+        """The daily traffic of the files that have expired."""
+        sums = (F.sum(name).alias(name) for name in HISTORY.names if name not in HISTORY_KEY.names)
+        return self._read("history", self.state().history).groupBy(*HISTORY_KEY.names).agg(*sums)
 
     def stage(self, rows: DataFrame) -> StagedLoad:
         """Begin a load by writing its packets, along with any rows that have ``is_packet`` set to false.
 
         One pass writes both, so the input is decoded once and the load's rejects and log come from what was stored.
-        Each direction gets files of its own, which lets a query for one skip the other. Rows without an ``id`` get
-        one above all stored ids; ids are not consecutive, as every task numbers its rows in a range of its own.
+        Rows without an ``id`` get one above all stored ids; ids are not consecutive, as every task numbers its rows
+        in a range of its own.
         """
-        number = next_number(self.spark, f"{self.root}/rows", "load")
+        base = self.state()
         if "id" not in rows.columns:
-            rows = rows.withColumn("id", F.monotonically_increasing_id() + self._last_commit().get("highest_id", 0) + 1)
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + base.highest_id + 1)
         is_packet = F.col("is_packet") if "is_packet" in rows.columns else F.lit(True)
-        kind = F.when(~is_packet, UNUSED).when(is_outbound(), OUTBOUND).otherwise(INBOUND)
-        writer = marked_writer(conformed(rows.withColumn("kind", kind), LOAD_TABLES["rows"]))
-        writer.partitionBy("kind").parquet(f"{self.root}/rows/load={number}")
-        return StagedLoad(number, self._read("rows", [number]).withColumn("is_packet", F.col("kind") != UNUSED))
+        folder = self._new_folder(base.last_load + 1)
+        self._write("rows", folder, rows.withColumn("kind", F.when(~is_packet, UNUSED).otherwise(packet_kind())))
+        written = self._read("rows", [folder]).withColumn("is_packet", F.col("kind") != UNUSED)
+        return StagedLoad(base, base.last_load + 1, folder, written)
 
     def commit(
         self,
@@ -160,53 +207,90 @@ class Store:
         attempts: DataFrame,
         rejects: DataFrame | None = None,
         options: LoadOptions | None = None,
+        history: DataFrame | None = None,
     ) -> None:
         """Complete a load. Each file that ``attempts`` calls loaded now has just the rows that were staged for it.
 
-        The record carries the store's options and highest id forward, so the next load reads no other.
+        If another load was completed since this one began, the two may have chosen the same files and ids. This one
+        then removes what it wrote, and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
         """
-
-        def write(name: str, rows: DataFrame) -> None:
-            marked_writer(conformed(rows, LOAD_TABLES[name])).parquet(f"{self.root}/{name}/load={load.number}")
-
         rejects = empty_table(self.spark, LOAD_TABLES["rejects"]) if rejects is None else rejects
-        (own_highest,), *_ = run_together(
-            self.spark,
-            load.rows.agg(F.max("id")).first,
-            partial(write, "rejects", rejects),
-            partial(write, "ingest_log", attempts),
-        )
-        last = self._last_commit()
-        record = {
-            "load": load.number,
-            "highest_id": max(own_highest or 0, last.get("highest_id", 0)),
-            "options": asdict(options) if options else last.get("options"),
-        }
-        write_record(self.spark, self.commit_folder, load.number, record)
-
-    def compacted(self, root: str) -> "Store":
-        """A copy under the new ``root`` in a single load, without replaced rows and earlier attempts.
-
-        Ids stay as they are. This store is not touched, and can be deleted once its readers have moved.
+        tables = {"rejects": rejects, "ingest_log": attempts} | ({} if history is None else {"history": history})
+        writes = (partial(self._write, name, load.folder, rows) for name, rows in tables.items())
+        (own_highest,), *_ = run_together(self.spark, load.rows.agg(F.max("id")).first, *writes)
+
+        def with_load(latest: Commit) -> Commit:
+            if latest.last_load != load.base.last_load:
+                raise ConcurrentWrite(f"another job has meanwhile stored load {load.number} in {self.root}")
+            return replace(
+                latest,
+                loads={**latest.loads, load.number: load.folder},
+                added=load.number,
+                highest_id=max(own_highest or 0, latest.highest_id),
+                options=asdict(options) if options else latest.options,
+                history=latest.history if history is None else [*latest.history, load.folder],
+            )
+
+        self._publish(load.base, load.folder, with_load)
+
+    def merge_loads(self, up_to_load: int, tables: Mapping[str, DataFrame], **parquet_options: object) -> None:
+        """Put one load in the place of all up to that one. ``tables`` hold what this snapshot still reads of them.
+
+        Loads that finish meanwhile stay on top of it. Only another merge of the same loads is a conflict.
+        """
+        base, folder = self.state(), self._new_folder(up_to_load)
+        merged = {load: name for load, name in base.loads.items() if load <= up_to_load}
+        writes = (partial(self._write, name, folder, rows, **parquet_options) for name, rows in tables.items())
+        run_together(self.spark, *writes)
+
+        def with_merge(latest: Commit) -> Commit:
+            if not merged.items() <= latest.loads.items():
+                raise ConcurrentWrite(f"another job has meanwhile compacted {self.root}")
+            return replace(
+                latest,
+                loads={load: name for load, name in latest.loads.items() if load > up_to_load} | {up_to_load: folder},
+                added=None,
+                horizon=base.last_load,
+                superseded=[*filter(self._paths_of, latest.superseded), *merged.values()],
+            )
+
+        self._publish(base, folder, with_merge)
+
+    def remove_superseded(self) -> list[str]:
+        """Delete the superseded folders that were written through this object, and list the others.
+
+        What an earlier run wrote is never deleted here. Its owner can do so once no older reader is at work.
         """
-        if exists(self.spark, root):
-            raise FileExistsError(f"{root} exists already")
-        copy = Store(self.spark, root)
-        for name in NETWORK_TABLES:
-            copy.append(name, self.table(name))
-        # A file whose last attempt failed still has the rows, and so needs the entry, of its last success.
-        last_stored = Window.partitionBy("file_name").orderBy(F.desc("load"))
-        holdings = self.stored_files().withColumn("age", F.row_number().over(last_stored)).where("age = 1").drop("age")
-        attempts = self.statuses().union(holdings).distinct()
-        copy.commit(copy.stage(self.packets()), attempts, self.rejects(), self.options())
-        return copy
-
-    def _last_commit(self) -> dict:
-        loads = self.loads()
-        return read_record(self.spark, self.commit_folder, loads[-1]) if loads else {}
-
-    def _read(self, name: str, loads: Sequence[int]) -> DataFrame:
-        schema, base = StructType([*LOAD_TABLES[name], *schema_of(load=LONG)]), f"{self.root}/{name}"
-        if not loads:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/load={n}" for n in loads))
+        superseded = read_commit(self.spark, self.commit_folder).superseded
+        for folder in superseded:
+            self._discard(folder, LOAD_TABLES)
+        return [path for folder in superseded for path in self._paths_of(folder)]
+
+    def _new_folder(self, load: int) -> str:
+        self._own_folders.add(folder := f"load={load}/write={uuid.uuid4().hex}")
+        return folder
+
+    def _paths_of(self, folder: str) -> list[str]:
+        return [path for name in LOAD_TABLES if exists(self.spark, path := f"{self.root}/{name}/{folder}")]
+
+    def _discard(self, folder: str, tables: Mapping[str, StructType]) -> None:
+        for name in tables if folder in self._own_folders else ():
+            remove(self.spark, f"{self.root}/{name}/{folder}")
+
+    def _publish(self, base: Commit, folder: str, change: Callable[[Commit], Commit]) -> None:
+        try:
+            add_commit(self.spark, self.commit_folder, base, change)
+        except ConcurrentWrite:
+            self._discard(folder, SCHEMAS)
+            raise
+
+    def _write(self, name: str, folder: str, rows: DataFrame, **options: object) -> None:
+        writer = conformed(rows, SCHEMAS[name]).write.options(**options)
+        (writer.partitionBy("kind") if name == "rows" else writer).parquet(f"{self.root}/{name}/{folder}")
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema, base = StructType([*SCHEMAS[name], *schema_of(load=LONG, write=TEXT)]), f"{self.root}/{name}"
+        if not folders:
+            return empty_table(self.spark, schema).drop("write")
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")

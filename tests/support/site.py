@@ -1,6 +1,7 @@
 """The awkward captures and dumps as real folders, with what loading them should give."""
 
 from functools import partial
+from pathlib import Path
 
 from hopscope.ingest.network import import_network
 from hopscope.sources.store import Store
@@ -45,11 +46,16 @@ def assert_store_holds(store, outcomes):
     assert_same_rows(statuses, plain_ingest.statuses_of(outcomes))
 
 
+def files_under(store):
+    """Every file of a store with its time, to tell whether a job wrote anything."""
+    return {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*") if path.is_file()}
+
+
 def stopping_after(function):
     """``function``, but the job is brought down once it has done its work."""
 
-    def stop(*arguments):
-        function(*arguments)
+    def stop(*arguments, **settings):
+        function(*arguments, **settings)
         raise InterruptedError
 
     return stop

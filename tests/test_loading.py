@@ -11,16 +11,12 @@ from hopscope.sources.store import LoadOptions, Store
 from hopscope.sources.tables import read_table
 from tests.support import plain_ingest, wire
 from tests.support.awkward import DIAMOND, GOOD_LINE, NOON
-from tests.support.site import assert_store_holds
+from tests.support.site import assert_store_holds, files_under
 from tests.support.tables import assert_same_rows, packet, rows_of, table_of, write_files
 
 FRAME = wire.ethernet(wire.ipv4(wire.udp()))
 
 
-def files_under(store):
-    return {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*") if path.is_file()}
-
-
 def test_dumps_load_once(site, store):
     loading.load_dumps(store, site.dump_dir)
     assert_store_holds(store, site.dump_outcomes)
@@ -56,7 +52,7 @@ def test_a_stopped_load_shows_nothing_and_its_rerun_no_duplicates(site, store, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DataFrameWriter, "parquet", stop_at_log)
         loading.load_dumps(store, site.dump_dir)
-    assert list(Path(store.root).glob("rows/*/kind=*bound/*.parquet"))
+    assert list(Path(store.root).glob("rows/*/*/kind=*bound/*.parquet"))
     assert_store_holds(store, {})
     loading.load_dumps(store, site.dump_dir)
     assert_store_holds(store, site.dump_outcomes)
@@ -97,23 +93,6 @@ def test_a_repeated_delivery_of_lines_stores_only_the_dumps_that_changed(spark,
     assert changed["s1-eth1_in.txt"] == first["s1-eth1_in.txt"] and changed["s1-eth2_out.txt"][1:] == (None, 5)
 
 
-def test_a_compacted_store_holds_the_same_and_goes_on_loading(store, tmp_path):
-    first = dict.fromkeys(["s1-eth1_in.pcap", "s1-eth2_in.pcap"], wire.pcap([FRAME]))
-    second = {"s1-eth1_in.pcap": wire.pcap([FRAME] * 2), "s1-eth2_in.pcap": b""}
-    for captures in (first, second):
-        loading.load_captures(store, write_files(tmp_path / "captures", captures), replace=True)
-    copy = store.compacted(str(tmp_path / "copy"))
-    assert copy.loads() == [1] and copy.packets().count() == 3
-    assert_same_rows(copy.packets(), rows_of(store.packets()))
-    assert_same_rows(copy.statuses().drop("load"), rows_of(store.statuses()))
-    assert_same_rows(copy.rejects(), rows_of(store.rejects()))
-
-    loading.load_captures(copy, write_files(tmp_path / "captures", first), replace=True)
-    assert copy.packets().select("id").distinct().count() == copy.packets().count() == 2
-    with pytest.raises(FileExistsError):
-        store.compacted(copy.root)
-
-
 def test_global_clock_counts_from_the_earliest_frame(store, tmp_path):
     captures = {"s1-eth1_in.pcap": wire.pcap([FRAME], times=[300]), "s1-eth2_out.pcap": wire.pcap([FRAME], times=[50])}
     loading.load_captures(store, write_files(tmp_path / "captures", captures), options=LoadOptions(global_clock=True))
