@@ -2,9 +2,11 @@
 
 A load can replace a file, which lowers counts, shortens periods and splits flowlets. Streaming aggregations cannot
 take rows back, so the reports are derived from small stored summaries per file instead. An update reads the new
-loads, the replaced rows and those summaries, but no other packet.
+loads, the replaced rows and those summaries, but no other packet. Only where a compaction or an expiry has
+dropped rows that the reports still count are they built anew from the whole store.
 """
 
+from bisect import bisect_left
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,33 +15,42 @@ from pyspark.sql.types import StructType
 
 from hopscope.functions.arithmetic import rounded_quotient
 from hopscope.functions.packets import in_flow, is_outbound, summed_volume
-from hopscope.operators.flowlets import flowlet_count
 from hopscope.operators.links import link_totals, throughput_report
 from hopscope.operators.network import link_endpoints
 from hopscope.operators.reports import DEFAULT_SOURCE, run_reports
 from hopscope.operators.traffic import port_shares
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import scratch_table
-from hopscope.plans.shaping import empty_table, run_together, union_all
+from hopscope.plans.shaping import empty_table, run_together
 from hopscope.schemas import DOUBLE, FLOW, LONG, PACKETS, TABLES, schema_of
+from hopscope.sources.storage import record_numbers, write_record
 from hopscope.sources.store import LoadOptions, Store
+from hopscope.streaming.flowlet_cells import FlowletCells
 from hopscope.streaming.upserts import UpsertTable
 from hopscope.streaming.watch import Watch, watch_folders
 
 FILE_POINT = ("capture_file", "capture_direction", "src_port_id", "dst_port_id")
-FILE_CELL = ("cell", *FLOW, "capture_file")
 TOTALS = schema_of(load=LONG, packet_count=LONG, total_bytes=LONG, payload_count=LONG, payload_bytes=LONG)
 PERIOD = schema_of(first_ts=DOUBLE, last_ts=DOUBLE)
-# A cell is shorter than the flowlet gap, so its first and last packet can stand for all the others.
-CELLS_PER_SECOND = 32
 
 
-def _if_added(value: str, condition: Column | bool = True) -> Column:
-    return F.when(F.col("is_added") & condition, F.col(value))
+def _file_totals(changes: DataFrame) -> DataFrame:
+    """The new summary of each changed file's capture points, or the mark that one is ``removed``."""
 
+    def if_added(value: str, condition: Column | bool = True) -> Column:
+        return F.when(F.col("is_added") & condition, F.col(value))
 
-def _period_unless_gone(time: Column) -> list[Column]:
-    return [F.min(time).alias("first_ts"), F.max(time).alias("last_ts"), (~F.bool_or("is_added")).alias("removed")]
+    time = if_added("timestamp_seconds", F.col("total_length").isNotNull())
+    return changes.groupBy(*FILE_POINT).agg(
+        F.max("load").alias("load"),
+        F.count_if("is_added").alias("packet_count"),
+        F.sum(if_added("total_length")).alias("total_bytes"),
+        F.count(if_added("payload_length")).alias("payload_count"),
+        F.sum(if_added("payload_length")).alias("payload_bytes"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
+        (~F.bool_or("is_added")).alias("removed"),
+    )
 
 
 class Dashboard:
@@ -52,9 +63,8 @@ class Dashboard:
             for name, rows in run_reports(lambda name: empty_table(spark, TABLES[name])).items()
         }
         files = StructType([*(PACKETS[name] for name in FILE_POINT), *TOTALS, *PERIOD])
-        cells = StructType([*schema_of(cell=DOUBLE), *(PACKETS[name] for name in FILE_CELL[1:]), *PERIOD])
         self._files = UpsertTable(spark, f"{output}/summaries/files", files, FILE_POINT)
-        self._cells = UpsertTable(spark, f"{output}/summaries/cells", cells, FILE_CELL, FLOW)
+        self._cells, self._updates = FlowletCells(spark, f"{output}/summaries/cells"), f"{output}/summaries/updates"
 
     def read(self) -> dict[str, DataFrame]:
         """All five reports by name, as of the last update that was finished."""
@@ -62,39 +72,38 @@ class Dashboard:
 
     def refresh(self) -> None:
         """Catch up with the store's completed loads. An update that stopped half way is first repeated as it was."""
-        loads = self._store.loads()
-        while (done := self._last_update()) < max(loads, default=0):
-            begun = self._files.last_batch() or 0
-            self._update([load for load in loads if done < load <= (begun if begun > done else loads[-1])])
+        now = self._store.snapshot()
+        while (done := self._last_update()) < (batch_id := now.state().last_load):
+            anew = done < now.state().horizon
+            if anew:
+                changes = now.packets_of(now.loads()).withColumn("is_added", F.lit(True))
+            else:
+                batch_id = begun if (begun := self._files.last_batch()) > done else batch_id
+                changes = self._changes(now, [load for load in now.loads() if done < load <= batch_id])
+            self._update(changes, batch_id, anew)
+            write_record(now.spark, self._updates, batch_id, {"anew": anew})
 
     def _last_update(self) -> int:
-        return min(table.last_batch() or 0 for table in self._reports.values())
-
-    def _update(self, loads: list[int]) -> None:
-        changes, batch_id = self._changes(loads), loads[-1]
-        totals = changes.groupBy(*FILE_POINT).agg(
-            F.max("load").alias("load"),
-            F.count_if("is_added").alias("packet_count"),
-            F.sum(_if_added("total_length")).alias("total_bytes"),
-            F.count(_if_added("payload_length")).alias("payload_count"),
-            F.sum(_if_added("payload_length")).alias("payload_bytes"),
-            *_period_unless_gone(_if_added("timestamp_seconds", F.col("total_length").isNotNull())),
-        )
-        self._files.upsert(totals, batch_id)
+        return max(record_numbers(self._store.spark, self._updates), default=-1)
+
+    def _update(self, changes: DataFrame, batch_id: int, anew: bool) -> None:
+        (self._files.replace if anew else self._files.upsert)(_file_totals(changes), batch_id)
         steps = [partial(self._reports[name].replace, rows) for name, rows in self._network_reports().items()]
-        steps += [partial(self._update_flows, changes), partial(self._update_flowlets, changes)]
+        steps += [partial(step, changes, anew) for step in (self._update_flows, self._update_flowlets)]
         run_together(self._store.spark, *(partial(step, batch_id) for step in steps))
 
-    def _changes(self, loads: list[int]) -> DataFrame:
+    def _changes(self, now: Store, loads: list[int]) -> DataFrame:
         """The packets that ``loads`` brought (``is_added``), and those that they replaced."""
-        delivered = self._store.stored_files(loads).select(F.col("file_name").alias("capture_file"))
+        delivered = now.stored_files(loads).select(F.col("file_name").alias("capture_file"))
         held = self._files.read(before=loads[-1]).join(delivered, "capture_file", "left_semi")
         replaced = held.select("capture_file", "load").distinct()
         files_by_load = dict(replaced.groupBy("load").count().take(loads[-1]))
-        added = self._store.packets_of(loads).withColumn("is_added", F.lit(True))
+        added = now.packets_of(loads).withColumn("is_added", F.lit(True))
         if not files_by_load:
             return added
-        earlier, names = self._store.packets_of(sorted(files_by_load)), replaced.drop("load")
+        # A load that was compacted since now lies in the next one that the store still has.
+        holders = sorted({now.loads()[bisect_left(now.loads(), load)] for load in files_by_load})
+        earlier, names = now.packets_of(holders), replaced.drop("load")
         removed = lookup_join(earlier, names, "capture_file", sum(files_by_load.values()), "id", "left_semi")
         return added.unionByName(removed.withColumn("is_added", F.lit(False)))
 
@@ -112,48 +121,45 @@ class Dashboard:
             "average_payload": points.where("payload_count > 0").groupBy("capture_direction").agg(mean),
         }
 
-    def _update_flows(self, changes: DataFrame, batch_id: int) -> None:
+    def _update_flows(self, changes: DataFrame, anew: bool, batch_id: int) -> None:
         table, sign = self._reports["distinct_flows"], F.when(F.col("is_added"), 1).otherwise(-1)
         differences = (
             changes.where(in_flow() & F.col("total_length").isNotNull() & (F.col("src_ip") == self._src_ip))
             .groupBy(*FLOW)
             .agg(F.sum(sign).alias("packet_count"), F.sum(sign * F.col("total_length")).alias("total_bytes"))
         )
+        if anew:
+            return table.replace(differences, batch_id)
         flows = differences.unionByName(table.read(batch_id, like=differences)).groupBy(*FLOW).agg(*summed_volume())
         table.upsert(flows.withColumn("removed", F.col("packet_count") == 0), batch_id)
 
-    def _update_flowlets(self, changes: DataFrame, batch_id: int) -> None:
-        """Move the count by what it changed among the touched flows."""
-        touched = scratch_table(
-            changes.where(is_outbound() & in_flow())
-            .withColumn("cell", F.rint(F.col("timestamp_seconds") * CELLS_PER_SECOND))
-            .groupBy(*FILE_CELL)
-            .agg(*_period_unless_gone(_if_added("timestamp_seconds")))
-        )
-        self._cells.upsert(touched, batch_id)
-
-        def count_before(batch: int) -> DataFrame:
-            stand_ins = "'out' AS capture_direction", "explode(array(first_ts, last_ts)) AS timestamp_seconds"
-            return flowlet_count(self._cells.read(batch, like=touched).selectExpr(*FLOW, *stand_ins))
-
+    def _update_flowlets(self, changes: DataFrame, anew: bool, batch_id: int) -> None:
         table = self._reports["flowlet_count"]
+        if anew:
+            return table.replace(self._cells.start_from(changes, batch_id), batch_id)
         [count] = table.schema.names
-        taken_back = count_before(batch_id).withColumn(count, -F.col(count))
-        terms = [table.read(batch_id), taken_back, count_before(batch_id + 1)]
-        table.replace(union_all(terms).agg(F.sum(count).alias(count)), batch_id)
+        terms = table.read(batch_id).union(self._cells.apply(changes, batch_id))
+        table.replace(terms.agg(F.sum(count).alias(count)), batch_id)
 
 
 def watch_to_reports(
     store: Store,
-    capture_dir: str,
-    dump_dir: str,
+    capture_dir: str | None,
+    dump_dir: str | None,
     output: str,
     interval: str | None = None,
     options: LoadOptions | None = None,
     src_ip: str = DEFAULT_SOURCE,
 ) -> Watch:
-    """Load each arriving file in place of any stored under its name, and update the dashboard after every batch."""
-    folders, dashboard = {"captures": capture_dir, "dumps": dump_dir}, Dashboard(store, output, src_ip)
+    """Load each new or changed file in place of any stored under its name, and update the dashboard after every batch.
+
+    The reports start from what the store holds already, whoever loaded it. Either folder may be left out.
+    """
+    folders = {kind: folder for kind, folder in (("captures", capture_dir), ("dumps", dump_dir)) if folder}
+    if not folders:
+        raise ValueError("there must be a folder of captures or of dumps to watch")
+    dashboard = Dashboard(store, output, src_ip)
+    dashboard.refresh()
     return watch_folders(
         store, folders, f"{output}/checkpoint", interval, options, replace=True, after_load=dashboard.refresh
     )
