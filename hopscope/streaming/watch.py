@@ -1,31 +1,36 @@
 """Watch folders and load each new file exactly once, across restarts.
 
 The stream carries file names only; a batch is read and stored like any other load. Files must appear whole (be
-renamed into the folder) and under new names. If a batch is replayed, the store's log keeps it from loading again.
-Spark's file source hides empty files and some names, so a sweep apart from the batches looks for those.
+renamed into the folder). If a batch is replayed, the store's log keeps it from loading again. Spark's file source
+hides empty files and some names, and never shows a name twice, so a sweep apart from the batches looks for those.
 """
 
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, wait
+from contextlib import suppress
 from functools import partial
 from threading import Lock, Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hopscope.ingest.loading import SUFFIXES, check_options, store_delivery, without_unchanged
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.shaping import run_together, union_all
-from hopscope.sources.folders import FileSet, folder_listing
+from hopscope.sources.commits import ConcurrentWrite
+from hopscope.sources.folders import LISTING, FileSet, folder_listing
 from hopscope.sources.storage import qualified
 from hopscope.sources.store import LoadOptions, Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
+from hopscope.streaming.upserts import UpsertTable
 
 JOB = "watch"
 FILES_PER_BATCH = 100_000
 SWEEP_SECONDS = 60
+RETRIES_AFTER_CONFLICT = 10
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file sources hide names that start with _ or a dot, Hadoop cannot open those with a colon, and whether the
 # JVM finds names beyond ASCII depends on its locale.
@@ -65,58 +70,90 @@ def _arrivals(reader: DataStreamReader, kind: str, folder: str) -> DataFrame:
     )
 
 
+def _is_hidden() -> Column:
+    return (F.col("size_bytes") == 0) | F.col("file_name").rlike(AWKWARD_NAME)
+
+
 class Loader:
-    """Stores what the batches and the sweeps find, one load at a time.
+    """Stores the files that the batches and the sweeps find and the store's log lacks, one load at a time.
 
-    The names in the store's log are folded into one table, which is renewed only after a sweep or another job has
-    loaded something. The stream's own loads need not be in it, as a running stream never repeats a file.
+    The names in that log are folded into one table, which is renewed only after a sweep or another job has loaded
+    something. The stream's own loads need not be in it, as a running stream never repeats a file.
     """
 
     def __init__(
-        self,
-        store: Store,
-        folders: Mapping[str, str],
-        options: LoadOptions | None,
-        replace: bool,
-        after_load: Callable[[], None],
+        self, store: Store, folders: Mapping[str, str], options: LoadOptions | None, after_load: Callable[[], None]
     ) -> None:
-        self._store, self._folders, self._options = store, folders, options
-        self._replace, self._after_load = replace, after_load
-        self._turn, self._accounted_loads, self._tried = Lock(), set(store.loads()), self._folded_log()
+        self._store, self._folders, self._options, self._after_load = store, folders, options, after_load
+        self._turn, self._accounted_load, self._tried = Lock(), None, None
 
     def load_batch(self, batch: DataFrame, _batch_id: int) -> None:
         """Load the files of a micro-batch."""
         with self._turn:
             loads = self._load({kind: batch.where(F.col("kind") == kind) for kind in self._folders})
-            self._accounted_loads.update(loads)
+            self._accounted_load = max(loads, default=self._accounted_load)
+            self._after_load()
 
     def sweep(self) -> None:
         """Load the files that no micro-batch will ever show."""
-        hidden = (F.col("size_bytes") == 0) | F.col("file_name").rlike(AWKWARD_NAME)
         spark, folders = self._store.spark, self._folders.items()
         with self._turn:
-            self._load({kind: folder_listing(spark, folder, SUFFIXES[kind]).where(hidden) for kind, folder in folders})
+            self._load({kind: self._missed(folder_listing(spark, folder, SUFFIXES[kind])) for kind, folder in folders})
+            self._after_load()
 
     def _load(self, listings: Mapping[str, DataFrame]) -> list[int]:
-        if (loads := set(self._store.loads())) != self._accounted_loads:
-            self._accounted_loads, self._tried = loads, self._folded_log()
-        news = run_together(self._store.spark, *(partial(self._news, *listed) for listed in listings.items()))
-        delivery = dict(zip(listings, news))
-        has_files = any(files.workload.files for files in delivery.values())
-        loads = store_delivery(self._store, delivery, self._options, JOB) if has_files else []
-        self._after_load()
-        return loads
+        """Where another job's load comes first, the files are chosen anew, as it may have stored some of them."""
+        for _ in range(RETRIES_AFTER_CONFLICT):
+            with suppress(ConcurrentWrite):
+                return self._attempt(self._store.snapshot(), listings)
+        return self._attempt(self._store.snapshot(), listings)
+
+    def _attempt(self, now: Store, listings: Mapping[str, DataFrame]) -> list[int]:
+        if now.state().last_load != self._accounted_load:
+            self._tried = scratch_table(now.ingest_log().select("file_name").distinct())
+            self._accounted_load = now.state().last_load
+        choices = (partial(FileSet.chosen, self._folders[kind], self._unknown(own)) for kind, own in listings.items())
+        chosen = dict(zip(listings, run_together(now.spark, *choices)))
+        return self._store_news(now, chosen) if any(files.workload.files for files in chosen.values()) else []
+
+    def _missed(self, listing: DataFrame) -> DataFrame:
+        return listing.where(_is_hidden())
+
+    def _unknown(self, listing: DataFrame) -> DataFrame:
+        return listing.join(self._tried, "file_name", "left_anti")
 
-    def _folded_log(self) -> DataFrame:
-        """The names that need no second look (``is_settled``), and those whose files can be compared with the store."""
-        is_settled = F.col("loaded_by").eqNullSafe(JOB) | F.lit(not self._replace)
-        entries = self._store.ingest_log().where(is_settled | F.col("checksum").isNotNull())
-        return scratch_table(entries.groupBy("file_name").agg(F.bool_or(is_settled).alias("is_settled")))
+    def _store_news(self, now: Store, chosen: Mapping[str, FileSet]) -> list[int]:
+        return store_delivery(now, chosen, self._options, JOB)
 
-    def _news(self, kind: str, listing: DataFrame) -> FileSet:
-        unsettled = listing.join(self._tried.where("is_settled"), "file_name", "left_anti")
-        files = FileSet.chosen(self._folders[kind], unsettled)
-        return without_unchanged(self._store, kind, files, self._tried) if self._replace else files
+
+class ReplacingLoader(Loader):
+    """Stores every file that comes out differently than at its last attempt, whichever job made that.
+
+    The checksum of its rows decides, so a replayed batch or a touched file changes nothing. To be spared reading all
+    files at every sweep, the loader keeps the size and time that each had when it was last examined.
+    """
+
+    def __init__(self, *settings: object, memory: str) -> None:
+        super().__init__(*settings)
+        self._examined = UpsertTable(self._store.spark, memory, from_arrow_schema(LISTING), ["file_name"])
+
+    def _missed(self, listing: DataFrame) -> DataFrame:
+        names = self._examined.read().select("file_name", F.lit(True).alias("was_shown"))
+        return listing.join(names, "file_name", "left").where(F.col("was_shown") | _is_hidden())
+
+    def _unknown(self, listing: DataFrame) -> DataFrame:
+        # Spark's listing has milliseconds, and a sweep's has microseconds.
+        stamp = {"stamp": F.unix_millis("modified_at")}
+        examined = self._examined.read().withColumns(stamp)
+        return listing.withColumns(stamp).join(examined, ["file_name", "size_bytes", "stamp"], "left_anti")
+
+    def _store_news(self, now: Store, chosen: Mapping[str, FileSet]) -> list[int]:
+        tried = self._tried.union(self._examined.read().select("file_name"))
+        comparisons = (partial(without_unchanged, now, kind, files, tried) for kind, files in chosen.items())
+        loads = super()._store_news(now, dict(zip(chosen, run_together(now.spark, *comparisons))))
+        examined = union_all([files.listing for files in chosen.values()])
+        self._examined.upsert(examined, (self._examined.last_batch() or 0) + 1)
+        return loads
 
 
 class Watch:
@@ -161,12 +198,13 @@ def watch_folders(
     """Load what appears in the folders of ``dumps`` and ``captures``: every ``interval``, or else what is there now.
 
     A bad file is logged with its reason and does not stop the stream. A file that the store's log knows is left
-    alone, but with ``replace`` it takes the place of different rows that another job stored under its name.
-    ``after_load`` follows every batch and sweep.
+    alone, but with ``replace`` it takes the place of different rows that any job stored under its name, and the next
+    sweep finds it again whenever it changes. ``after_load`` follows every batch and sweep.
     """
     check_options(store, options)
     folders = {kind: qualified(store.spark, folders[kind]) for kind in sorted(folders)}
     session, settings = _listing_session(store.spark), {"maxFilesPerTrigger": files_per_batch, **NO_FILE_IS_LATE}
     arrivals = union_all([_arrivals(session.readStream.options(**settings), *watched) for watched in folders.items()])
-    loader = Loader(store, folders, options, replace, after_load)
+    kind_of_loader = partial(ReplacingLoader, memory=f"{checkpoint}/examined") if replace else Loader
+    loader = kind_of_loader(store, folders, options, after_load)
     return Watch(start_stream(arrivals, loader.load_batch, checkpoint, interval), loader.sweep, sweep_seconds)

@@ -1,21 +1,25 @@
 """Watched folders, and the reports that follow a store."""
 
+import json
 import os
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopscope.ingest import loading, receipts
-from hopscope.operators.reports import run_reports
+from hopscope.ingest.compaction import compact_store
+from hopscope.ingest.retention import expire_packets
+from hopscope.operators.reports import report_digest, run_reports
 from hopscope.sources.store import LoadOptions, Store
 from hopscope.streaming import live, watch
 from hopscope.streaming.dashboard import Dashboard, watch_to_reports
 from hopscope.streaming.running import packet_stream
 from tests.support import wire
-from tests.support.awkward import GOOD_LINE
-from tests.support.site import assert_store_holds, stopping_after
+from tests.support.awkward import GOOD_LINE, NOON
+from tests.support.site import assert_store_holds, files_under, stopping_after
 from tests.support.tables import assert_same_rows, packet, rows_of, stored_rows, table_of, write_files
 
 FRAME = wire.ethernet(wire.ipv4(wire.udp()))
@@ -152,10 +156,66 @@ def test_the_dashboard_follows_replaced_files_and_survives_a_stop(spark, awkward
     assert all(before[name] != after[name] for name in ("packets_per_port", "link_throughput", "distinct_flows"))
 
 
+def test_a_replacing_watcher_goes_by_what_a_file_holds_whoever_stored_it(store, tmp_path, monkeypatch):
+    def arrive(lines):
+        watched(store, tmp_path, {"dumps": {name: f"{GOOD_LINE}\n" * lines}}, replace=True).awaitTermination()
+        return store.packets().count()
+
+    name, earlier = "s1-eth1_in.txt", tmp_path / "earlier"
+    earlier.mkdir()
+    watched(store, earlier, {"dumps": {name: GOOD_LINE}}).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Store, "commit", stopping_after(Store.commit))
+        arrive(3)
+    written = files_under(store)
+    assert arrive(3) == 3 and files_under(store) == written
+    assert arrive(2) == 2
+    assert [row.rows_loaded for row in store.ingest_log().orderBy("load").collect()] == [1, 3, 2]
+
+    monkeypatch.setattr(watch, "without_unchanged", lambda *_: pytest.fail("an untouched file was read again"))
+    watched(store, tmp_path, {"dumps": {}}, replace=True).awaitTermination()
+
+
+def test_a_watcher_that_another_job_overtakes_chooses_its_files_anew(store, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        if not store.loads():
+            loading.load_dumps(store, write_files(tmp_path / "by_hand", {"s1-eth1_in.txt": GOOD_LINE}))
+        return loading.store_delivery(*arguments)
+
+    monkeypatch.setattr(watch, "store_delivery", overtaken)
+    dumps = dict.fromkeys(["s1-eth1_in.txt", "s1-eth2_in.txt"], GOOD_LINE)
+    watched(store, tmp_path, {"dumps": dumps}).awaitTermination()
+    assert sorted(store.ingest_log().select("file_name", "loaded_by").collect()) == [*zip(dumps, ["load", "watch"])]
+    assert store.packets().select("id").distinct().count() == 2
+
+
+def test_the_dashboard_outlives_a_compaction_and_is_built_anew_after_an_expiry(spark, store, tmp_path):
+    def deliver(name, lines):
+        loading.load_dumps(store, write_files(tmp_path / name, {name: f"{GOOD_LINE}\n" * lines}), replace=True)
+
+    def assert_current():
+        dashboard.refresh()
+        expected = report_digest(run_reports(store.table))
+        assert_same_rows(report_digest(dashboard.read()), rows_of(expected))
+
+    dashboard = Dashboard(store, str(tmp_path / "reports"))
+    deliver("s1-eth2_out.txt", 3)
+    deliver("s1-eth3_out.txt", 1)
+    dashboard.refresh()
+    compact_store(store)
+    deliver("s1-eth2_out.txt", 2)
+    assert_current()
+    arrivals = spark.createDataFrame([("s1-eth3_out.txt", NOON)], "file_name string, arrived_at timestamp_ntz")
+    expire_packets(store, timedelta(1), arrivals=arrivals)
+    assert_current()
+    updates = {path.stem: json.loads(path.read_text())["anew"] for path in tmp_path.glob("reports/*/updates/*.json")}
+    assert updates == {"2": True, "3": False, "4": True} and store.packets().count() == 2
+
+
 def test_a_retry_reads_back_only_its_own_load(store, tmp_path):
     captures = {"s1-eth1_in.pcap": wire.pcap([FRAME]), "s1-eth2_in.pcap": b""}
     folders = write_files(tmp_path / "captures", captures), write_files(tmp_path / "dumps", {})
     loading.load_folders(store, *folders)
     write_files(tmp_path / "captures", {"s1-eth2_in.pcap": wire.pcap([FRAME])})
     files = loading.reprocess_failed(store, *folders).inputFiles()
-    assert {Path(file).parents[1].name for file in files if "/rows/" in file} == {"load=2"}
+    assert {Path(file).parents[2].name for file in files if "/rows/" in file} == {"load=2"}
