@@ -4,10 +4,11 @@ Files come days late and in any order, so none of these uses a watermark: a late
 instead of being dropped. Each report keeps its table and its checkpoint under its ``output`` folder.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,15 +27,15 @@ from hopscope.functions.packets import (
     volume,
 )
 from hopscope.operators.flowlets import GAP_US
-from hopscope.operators.links import link_activity, throughput_report
+from hopscope.operators.links import ACTIVITY, link_activity, throughput_report
 from hopscope.operators.network import at_edge, link_endpoints
 from hopscope.operators.traffic import busiest, port_counts, port_shares
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.ordered import SLICE, in_overlapping_slices
 from hopscope.plans.sessions import time_cells, with_session_number
-from hopscope.plans.shaping import run_together
+from hopscope.plans.shaping import empty_table, run_together
 from hopscope.schemas import DOUBLE, ENDS, FLOW, FRAME, INT, LONG, PACKETS, TEXT, schema_of
-from hopscope.streaming.running import BatchSink, start_stream
+from hopscope.streaming.running import BatchSink, PacketStream, StoreStream, start_stream
 from hopscope.streaming.upserts import BUCKETS, UpsertTable
 
 # State with one row per port or link needs few partitions, whatever the size of the cluster.
@@ -69,7 +70,50 @@ class LiveReport:
         return self.table.read()
 
 
-def live_packets_per_port(packets: DataFrame, ports: DataFrame, switches: DataFrame, output: str) -> LiveReport:
+@dataclass(frozen=True)
+class Totals:
+    """Running totals per ``keys``: ``of`` aggregates packets, and ``merges`` add up rows that it gave.
+
+    On a stream of packets, Spark keeps them as state under ``settings``. A store's loads are scanned within each
+    batch, out of that state's reach, so there they are kept in a table. A sink gets the totals that a batch changed,
+    or in ``mode`` "complete" all of them.
+    """
+
+    of: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    merges: Sequence[Column]
+    settings: Mapping[str, str]
+    mode: str = "update"
+
+
+def _from_rows(
+    packets: PacketStream, prepare: Callable[[DataFrame], DataFrame], sink: BatchSink, table: UpsertTable
+) -> LiveReport:
+    """A report whose sink gets what ``prepare`` makes of each batch's own packets."""
+    if not isinstance(packets, StoreStream):
+        return LiveReport(prepare(packets), "append", sink, table)
+
+    def scan_and_store(commits: DataFrame, batch_id: int) -> None:
+        sink(prepare(packets.packets(commits, batch_id)), batch_id)
+
+    return LiveReport(packets.commits(), "append", scan_and_store, table)
+
+
+def _from_totals(packets: PacketStream, totals: Totals, sink: BatchSink, table: UpsertTable) -> LiveReport:
+    if not isinstance(packets, StoreStream):
+        return LiveReport(totals.of(packets), totals.mode, sink, table, totals.settings)
+
+    def add_and_store(added: DataFrame, batch_id: int) -> None:
+        added, buckets = scratch_table(added), 1 if totals.settings is SMALL_STATE else BUCKETS
+        kept = UpsertTable(table.spark, f"{table.path}/totals", added.schema, totals.keys, totals.keys, buckets)
+        earlier = kept.read(batch_id, like=None if totals.mode == "complete" else added)
+        merged = scratch_table(added.unionByName(earlier).groupBy(*totals.keys).agg(*totals.merges))
+        run_together(table.spark, partial(kept.upsert, merged, batch_id), partial(sink, merged, batch_id))
+
+    return _from_rows(packets, totals.of, add_and_store, table)
+
+
+def live_packets_per_port(packets: PacketStream, ports: DataFrame, switches: DataFrame, output: str) -> LiveReport:
     """The per-port packet report. Any packet shifts all shares, so each batch stores it whole."""
     schema = schema_of(switch_name=TEXT, port_number=INT, packet_count=LONG, percent_of_total=DOUBLE)
     table = UpsertTable(packets.sparkSession, output, schema, ["switch_name", "port_number"])
@@ -77,24 +121,28 @@ def live_packets_per_port(packets: DataFrame, ports: DataFrame, switches: DataFr
     def store(counts: DataFrame, batch_id: int) -> None:
         table.replace(port_shares(counts, ports, switches), batch_id)
 
-    return LiveReport(port_counts(packets), "complete", store, table, SMALL_STATE)
+    merges = [F.sum("packet_count").alias("packet_count")]
+    return _from_totals(packets, Totals(port_counts, ["port_id"], merges, SMALL_STATE, "complete"), store, table)
 
 
 def live_link_throughput(
-    packets: DataFrame, links: DataFrame, ports: DataFrame, switches: DataFrame, output: str
+    packets: PacketStream, links: DataFrame, ports: DataFrame, switches: DataFrame, output: str
 ) -> LiveReport:
     """The link throughput report. Each batch stores the links whose traffic changed."""
-    activity, endpoints = link_activity(packets, links), link_endpoints(links, ports, switches)
-    table = UpsertTable(packets.sparkSession, output, throughput_report(activity, endpoints).schema, ["link_id"])
+    spark, activity = packets.sparkSession, partial(link_activity, links=links)
+    endpoints = link_endpoints(links, ports, switches)
+    schema = throughput_report(activity(empty_table(spark, PACKETS)), endpoints).schema
+    table = UpsertTable(spark, output, schema, ["link_id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(throughput_report(changed, endpoints), batch_id)
 
-    return LiveReport(activity, "update", store, table, SMALL_STATE)
+    merges = [merge(name).alias(name) for merge, name in zip((F.sum, F.min, F.max), ACTIVITY)]
+    return _from_totals(packets, Totals(activity, ["link_id"], merges, SMALL_STATE), store, table)
 
 
 def live_top_talkers(
-    packets: DataFrame, output: str, k: int = 10, window_seconds: int = 30, slide_seconds: int = 10
+    packets: PacketStream, output: str, k: int = 10, window_seconds: int = 30, slide_seconds: int = 10
 ) -> LiveReport:
     """The ``k`` busiest senders of every sliding window.
 
@@ -104,12 +152,14 @@ def live_top_talkers(
     schema = schema_of(window_start=LONG, rank=INT, src_ip=TEXT, packet_count=LONG, total_bytes=LONG)
     table = UpsertTable(packets.sparkSession, output, schema, ["window_start", "rank"])
     window = F.window(F.timestamp_micros(microseconds()), f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    counts = packets.groupBy(window, "src_ip").agg(*volume())
+
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(window, "src_ip").agg(*volume())
+        return counts.withColumn("window_start", F.unix_seconds("window.start")).drop("window")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         contenders = (
-            changed.withColumn("window_start", F.unix_seconds("window.start"))
-            .unionByName(table.read(before=batch_id), allowMissingColumns=True)
+            changed.unionByName(table.read(before=batch_id), allowMissingColumns=True)
             .groupBy("window_start", "src_ip")
             .agg(
                 F.max("packet_count").alias("packet_count"),
@@ -120,10 +170,11 @@ def live_top_talkers(
         ranking = busiest(contenders, "window_start", "src_ip", k)
         table.upsert(ranking.where(~F.col("rank").eqNullSafe(F.col("rank_if_unchanged"))), batch_id)
 
-    return LiveReport(counts, "update", store, table, GROWING_STATE)
+    totals = Totals(counted, ["window_start", "src_ip"], summed_volume(), GROWING_STATE)
+    return _from_totals(packets, totals, store, table)
 
 
-def live_flowlets(packets: DataFrame, output: str, gap_us: int = GAP_US, buckets: int = BUCKETS) -> LiveReport:
+def live_flowlets(packets: PacketStream, output: str, gap_us: int = GAP_US, buckets: int = BUCKETS) -> LiveReport:
     """Every outbound flowlet, open ones included. A late packet can lengthen one or join two.
 
     Spark's session windows would need a watermark, or else emit all sessions in every batch. Here the table is
@@ -150,18 +201,20 @@ def live_flowlets(packets: DataFrame, output: str, gap_us: int = GAP_US, buckets
         )
         table.upsert(changes.withColumn("removed", ~F.col("opens")), batch_id)
 
-    outbound = packets.where(is_outbound() & in_flow()).select(*FLOW, microseconds().alias("us"), "total_length")
-    return LiveReport(outbound, "append", store, table)
+    def outbound(rows: DataFrame) -> DataFrame:
+        return rows.where(is_outbound() & in_flow()).select(*FLOW, microseconds().alias("us"), "total_length")
+
+    return _from_rows(packets, outbound, store, table)
 
 
-def live_traffic_trend(packets: DataFrame, output: str, buckets: int = BUCKETS) -> LiveReport:
+def live_traffic_trend(packets: PacketStream, output: str, buckets: int = BUCKETS) -> LiveReport:
     """Packets and bytes per second and direction. A frame that is delivered again, however late, counts once.
 
     The stream holds no state. Counted frames are kept in a table with ``buckets`` by file, which a batch opens only
     if one of its files has come before.
     """
     spark = packets.sparkSession
-    frames = packets.select(*FRAME, "timestamp_seconds", "capture_direction", "total_length")
+    frames = empty_table(spark, PACKETS).select(*FRAME, "timestamp_seconds", "capture_direction", "total_length")
     point, file = ["bucket_start", "capture_direction"], ["capture_file"]
     schema = schema_of(bucket_start=LONG, capture_direction=TEXT, packet_count=LONG, total_bytes=LONG)
     table = UpsertTable(spark, output, schema, point)
@@ -182,34 +235,43 @@ def live_traffic_trend(packets: DataFrame, output: str, buckets: int = BUCKETS)
             lambda: table.upsert(totals.groupBy(*point).agg(*summed_volume()), batch_id),
         )
 
-    return LiveReport(frames, "append", store, table)
+    return _from_rows(packets, lambda rows: rows.select(*frames.columns), store, table)
 
 
 def live_unanswered_syns(
-    packets: DataFrame, ports: DataFrame, links: DataFrame, output: str, patience_us: int = SECOND_US
+    packets: PacketStream, ports: DataFrame, links: DataFrame, output: str, patience_us: int = SECOND_US
 ) -> LiveReport:
     """Connection requests that entered at a port and got no answer out of it within ``patience_us``.
 
     An alert is withdrawn if its answer turns up later. State is kept per connection and slice of that length: a
     request is answered by the last answer of its own slice or the first of the next, or by none.
     """
-    connection = ["port_id", *ENDS]
+    connection = {"port_id": LONG} | {name: PACKETS[name].dataType for name in ENDS}
+    table = UpsertTable(packets.sparkSession, output, schema_of(**connection, syn_us=LONG), [*connection, "syn_us"])
     us, syn_us, is_answer = F.col("us"), F.col("syn_us"), is_outbound()
-    handshake = packets.where(in_tcp_flow() & ((is_inbound() & is_syn()) | (is_answer & is_syn_ack())))
-    messages = at_edge(handshake, ports, links).select(
-        "port_id", *requester_ends(is_inbound()), "capture_direction", microseconds().alias("us")
-    )
-    requests = (
-        in_overlapping_slices(messages, "us", patience_us + 1, behind=F.when(is_answer, patience_us).otherwise(0))
-        .groupBy(*connection, SLICE)
-        .agg(
-            F.collect_set(F.when(~is_answer, us)).alias("requests"),
-            F.max(F.when(is_answer & ~F.col("is_copy"), us)).alias("last_answer"),
-            F.min(F.when(F.col("is_copy"), us)).alias("next_answer"),
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        handshake = rows.where(in_tcp_flow() & ((is_inbound() & is_syn()) | (is_answer & is_syn_ack())))
+        messages = at_edge(handshake, ports, links).select(
+            "port_id", *requester_ends(is_inbound()), "capture_direction", microseconds().alias("us")
         )
-        .withColumn("syn_us", F.explode("requests"))
-        .withColumn("removed", (F.col("last_answer") >= syn_us) | (F.col("next_answer") <= syn_us + patience_us))
-    )
-    keys = [*connection, "syn_us"]
-    table = UpsertTable(packets.sparkSession, output, requests.select(*keys).schema, keys)
-    return LiveReport(requests.select(*keys, "removed"), "update", table.upsert, table, GROWING_STATE)
+        return (
+            in_overlapping_slices(messages, "us", patience_us + 1, behind=F.when(is_answer, patience_us).otherwise(0))
+            .groupBy(*connection, SLICE)
+            .agg(
+                F.collect_set(F.when(~is_answer, us)).alias("requests"),
+                F.max(F.when(is_answer & ~F.col("is_copy"), us)).alias("last_answer"),
+                F.min(F.when(F.col("is_copy"), us)).alias("next_answer"),
+            )
+        )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        is_answered = (F.col("last_answer") >= syn_us) | (F.col("next_answer") <= syn_us + patience_us)
+        table.upsert(changed.withColumn("syn_us", F.explode("requests")).withColumn("removed", is_answered), batch_id)
+
+    merges = [
+        F.array_distinct(F.flatten(F.collect_list("requests"))).alias("requests"),
+        F.max("last_answer").alias("last_answer"),
+        F.min("next_answer").alias("next_answer"),
+    ]
+    return _from_totals(packets, Totals(sliced, [*connection, SLICE], merges, GROWING_STATE), store, table)

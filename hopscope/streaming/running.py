@@ -1,81 +1,71 @@
 """Start streams, either to run on or to work off what has arrived and stop."""
 
-import sys
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow import fs, parquet
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.schemas import PACKETS
-from hopscope.sources.storage import arrow_path, make_folder, qualified
-from hopscope.sources.store import INBOUND, OUTBOUND, Store
+from hopscope.session import session_settings
+from hopscope.sources.storage import make_folder
+from hopscope.sources.store import Store
 
 BatchSink = Callable[[DataFrame, int], None]
 
 # By default a file source ignores files that are a week older than the newest it has seen.
 NO_FILE_IS_LATE = {"maxFileAge": "36500d"}
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+@dataclass(frozen=True)
+class StoreStream:
+    """The packets of a store's completed loads, batch by batch: never a reject, and nothing of a load that stopped.
 
-def store_stream(store: Store) -> DataFrame:
-    """The packets of a store's completed loads as a stream: never a reject, and nothing of a load that stopped.
-
-    The stream follows the commit records. It cannot take rows back, so a file that is loaded anew is delivered again;
-    :class:`~hopscope.streaming.dashboard.Dashboard` replaces it instead.
+    What streams is the commit records. Each batch of them becomes an ordinary Parquet scan of their loads, which reads
+    only the columns and directions that a report asks for. Rows cannot be taken back, so a file that is loaded anew
+    is delivered again; :class:`~hopscope.streaming.dashboard.Dashboard` replaces it instead.
     """
-    make_folder(store.spark, store.commit_folder)
-    root, columns = qualified(store.spark, store.root), PACKETS.names
-
-    def packet_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = arrow_path(root)
-        for load in (load for batch in batches for load in batch["load"].to_pylist()):
-            for kind in (INBOUND, OUTBOUND):
-                entries = filesystem.get_file_info(fs.FileSelector(f"{path}/rows/load={load}/kind={kind}", True))
-                paths = [entry.path for entry in entries if entry.extension == "parquet"]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, _ = arrow_path(root)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with parquet.ParquetFile(path, filesystem=filesystem) as file:
-                yield from file.iter_batches(columns=columns, use_threads=False)
-
-    commits = store.spark.readStream.schema("load long").options(**NO_FILE_IS_LATE).json(store.commit_folder)
-    files = commits.mapInArrow(packet_files, "path string").repartition(store.spark.sparkContext.defaultParallelism)
-    return files.mapInArrow(packets, PACKETS)
-
-
-def packet_stream(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet packet files that appear in ``folder`` or below it; for a store, its :func:`store_stream`."""
+
+    store: Store
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        """The session, under the name that a DataFrame has for it."""
+        return self.store.spark
+
+    def commits(self) -> DataFrame:
+        """A stream with the ``number`` of every commit."""
+        spark, folder = self.store.spark, self.store.commit_folder
+        make_folder(spark, folder)
+        return spark.readStream.schema("number long").options(**NO_FILE_IS_LATE).json(folder)
+
+    def packets(self, commits: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch of :meth:`commits` brings: the first all that the store holds, the others their new loads.
+
+        A compaction brings nothing. A stream that lags behind one needs the superseded folders until it has caught up.
+        """
+        numbers = [row.number for row in commits.take(self.store.state().number)]
+        if batch_id == 0:
+            return self.store.snapshot(max(numbers)).table("packets")
+        records = (self.store.snapshot(number).state() for number in numbers)
+        folders = [record.loads[record.added] for record in records if record.added]
+        return self.store.packets_in(folders).select(*PACKETS.names)
+
+
+PacketStream = DataFrame | StoreStream
+
+
+def packet_stream(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> PacketStream:
+    """The Parquet packet files that appear in ``folder`` or below it; for a store, its :class:`StoreStream`."""
     store = Store(spark, folder.rstrip("/").removesuffix("/rows"))
     if store.loads() or store.has_table("ports"):
-        return store_stream(store)
+        return StoreStream(store)
     reader = spark.readStream.schema(PACKETS).options(recursiveFileLookup=True, **NO_FILE_IS_LATE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start_stream(
     rows: DataFrame,
     sink: BatchSink,
@@ -90,5 +80,5 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    with _session_settings(rows.sparkSession, settings or {}):
+    with session_settings(rows.sparkSession, settings or {}):
         return writer.trigger(**trigger).start()

@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hopscope.ingest.compaction import compact_store
+from hopscope.operators.traffic import port_counts
 from hopscope.queries import reports
 from hopscope.schemas import ENDS, FLOW, INT, TEXT, schema_of
+from hopscope.sources.store import Store
 from hopscope.sources.tables import read_tables
 from hopscope.streaming import live
-from hopscope.streaming.running import packet_stream
+from hopscope.streaming.running import StoreStream, packet_stream
 from hopscope.streaming.upserts import UpsertTable
 from tests.support.site import stopping_after
 from tests.support.tables import assert_same_rows, packet, sql_rows, stored_rows, table_of
@@ -39,13 +42,23 @@ def packets(awkward_dir):
     return stored_rows(awkward_dir, "packets")
 
 
+def add_load(store, rows):
+    store.commit(store.stage(table_of(store.spark, "packets", rows)), table_of(store.spark, "ingest_log", []))
+
+
+from_both_sources = pytest.mark.parametrize("streamed", ["folder", "store"], indirect=True)
+
+
 @pytest.fixture
-def streamed(spark, awkward_dir, tmp_path):
+def streamed(spark, awkward_dir, tmp_path, request):
     """Feed a live report some deliveries, restarting it for each and making it replay the second."""
 
     def run(build, deliveries, *tables):
         for number, rows in enumerate(deliveries):
-            table_of(spark, "packets", rows).write.parquet(str(tmp_path / "in"), mode="append")
+            if getattr(request, "param", "folder") == "store":
+                add_load(Store(spark, str(tmp_path / "in")), rows)
+            else:
+                table_of(spark, "packets", rows).write.parquet(str(tmp_path / "in"), mode="append")
             network = read_tables(spark, awkward_dir, *tables)
             report = build(packet_stream(spark, str(tmp_path / "in")), *network, str(tmp_path / "out"))
             if number == 1:
@@ -61,16 +74,19 @@ def thirds(rows):
     return [rows[start::3] for start in range(3)]
 
 
+@from_both_sources
 def test_live_packets_per_port(streamed, packets, awkward_dir):
     result = streamed(live.live_packets_per_port, thirds(packets), "ports", "switches")
     assert_same_rows(result, sql_rows(awkward_dir, reports.PACKETS_PER_PORT_SQL))
 
 
+@from_both_sources
 def test_live_link_throughput(streamed, packets, awkward_dir):
     result = streamed(live.live_link_throughput, thirds(packets), "links", "ports", "switches")
     assert_same_rows(result, sql_rows(awkward_dir, reports.LINK_THROUGHPUT_SQL))
 
 
+@from_both_sources
 def test_live_top_talkers(streamed, packets):
     groups = grouped(((us_of(row) // 10**7 * 10 - back, row["src_ip"]), row) for row in packets for back in (0, 10, 20))
     expected, ranks = [], Counter()
@@ -81,6 +97,7 @@ def test_live_top_talkers(streamed, packets):
     assert_same_rows(streamed(live.live_top_talkers, thirds(packets)), expected)
 
 
+@from_both_sources
 def test_live_flowlets(streamed, packets):
     outbound = (row for row in packets if row["capture_direction"] == "out")
     expected = []
@@ -121,6 +138,7 @@ def test_the_trend_keeps_no_state_and_reads_no_frame_for_a_new_file(streamed, tm
     assert not (tmp_path / "out" / "checkpoint" / "state").exists()
 
 
+@from_both_sources
 def test_live_traffic_trend_counts_a_frame_once(streamed, packets):
     identity = ("capture_file", "packet_number", "timestamp_seconds", "capture_direction", "total_length")
     frames = {tuple(row[name] for name in identity): row for row in packets}.values()
@@ -129,6 +147,7 @@ def test_live_traffic_trend_counts_a_frame_once(streamed, packets):
     assert_same_rows(streamed(live.live_traffic_trend, [packets[::2], packets[::3], packets]), expected)
 
 
+@from_both_sources
 def test_live_unanswered_syns(streamed, packets):
     syns = [row for row in packets if row["protocol"] == "TCP" and row["tcp_flags"].startswith("[SYN")]
     answers = grouped(
@@ -163,6 +182,21 @@ def test_a_late_answer_withdraws_its_alert(streamed):
     assert sorted(row.src_l4_port for row in alerts.collect()) == [3, 4]
 
 
+def test_the_loads_of_a_store_are_scanned_natively_and_a_compaction_brings_none(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    stream, numbers = StoreStream(store), spark.range(9).toDF("number")
+    add_load(store, [packet(1)])
+    compact_store(store)
+    add_load(store, [packet(2), packet(3, "in")])
+    first = port_counts(stream.packets(numbers.where("number IN (1, 2, 3)"), 0))
+    later = port_counts(stream.packets(numbers.where("number IN (2, 3)"), 1).where("total_length > 0"))
+    assert sorted(first.collect()) == [(1, 1), (2, 1)] and later.collect() == [(2, 1)]
+    plan = spark._jvm.PythonSQLUtils.explainString(later._jdf.queryExecution(), "formatted")
+    assert "Arrow" not in plan and "Python" not in plan
+    assert "GreaterThan(total_length,0)" in plan and "EqualTo(capture_direction,out)" in plan
+    assert "ReadSchema: struct<total_length:int,capture_direction:string,src_port_id:bigint>" in plan
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, streamed):
     before = spark.conf.getAll
     streamed(live.live_packets_per_port, [[packet()]], "ports", "switches")
