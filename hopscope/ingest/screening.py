@@ -74,7 +74,7 @@ def _screen_lines(lines: DataFrame, full_flags: bool) -> DataFrame:
     return parse_lines(lines, full_flags).withColumns(outcome).select(*SCREENED, *PACKET_VALUES)
 
 
-def _judged(files: DataFrame, ports: DataFrame, switches: DataFrame, *details: str) -> DataFrame:
+def judged_files(files: DataFrame, ports: DataFrame, switches: DataFrame, *details: str) -> DataFrame:
     """Files with some ``details`` of their port, marked so that their reader only counts those that are rejected."""
     is_wanted = F.isnull("file_reason").alias("is_wanted")
     return with_capturing_port(files, ports, switches).select(*files.columns, is_wanted, *details)
@@ -91,13 +91,18 @@ def screen_dumps(lines: DataFrame, ports: DataFrame, switches: DataFrame, full_f
 
 def screen_dump_files(files: FileSet, ports: DataFrame, switches: DataFrame, full_flags: bool = False) -> DataFrame:
     """The same for dumps in a folder. Names are judged first, so a rejected file's text never leaves its reader."""
-    judged = _judged(files.listing, ports, switches, "file_reason", "capture_direction", "src_port_id", "dst_port_id")
-    return _screen_lines(files.lines_of(judged), full_flags)
+    details = "file_reason", "capture_direction", "src_port_id", "dst_port_id"
+    return _screen_lines(files.lines_of(judged_files(files.listing, ports, switches, *details)), full_flags)
 
 
 def earliest_packet_ns(files: DataFrame, ports: DataFrame, switches: DataFrame) -> int | None:
     """The least ``epoch_ns`` among the frames that loading these captures would store."""
-    return read_frames(_judged(files, ports, switches)).where(is_decodable()).agg(F.min("epoch_ns")).first()[0]
+    return read_frames(judged_files(files, ports, switches)).where(is_decodable()).agg(F.min("epoch_ns")).first()[0]
+
+
+def capture_reason() -> Column:
+    """Why a capture is rejected whole: for its name or port, else for its ``state``. Null if it is accepted."""
+    return F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))
 
 
 def screen_captures(
@@ -109,14 +114,13 @@ def screen_captures(
 ) -> DataFrame:
     """Screen the frames of captures. A damaged file is rejected whole; frames that are not Ethernet are passed over."""
     from_bytes = with_applications if options.applications else None
-    decoded = decode_captures(_judged(files, ports, switches), from_bytes, workload)
+    decoded = decode_captures(judged_files(files, ports, switches), from_bytes, workload)
     if options.applications:
         decoded = decoded.withColumn("protocol", highest_protocol())
     if options.global_clock:
         decoded = decoded.withColumn("timestamp_seconds", seconds_since(F.lit(options.origin_ns)))
-    file_reason = F.coalesce("file_reason", F.when(F.col("state") != "ok", "bad_capture"))
     outcome = {
-        "file_reason": file_reason,
+        "file_reason": capture_reason(),
         "lines_read": F.col("frame_count"),
         "is_packet": F.col("protocol").isNotNull(),
         "line_number": F.lit(None).cast("long"),

@@ -2,7 +2,10 @@
 
 import math
 import re
+import zlib
+from collections import Counter
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from tests.support import plain_captures
 from tests.support.tables import stored_rows
@@ -126,3 +129,22 @@ def statuses_of(outcomes):
         {"file_name": name, "status": each.status, "lines_read": each.lines_read, "rows_loaded": len(each.packets)}
         for name, each in outcomes.items()
     ]
+
+
+def merged_frames(data_dir):
+    """The frames of the accepted captures, numbered in time order within their switch and day."""
+    port_ids, outcomes, numbers = stored_port_ids(data_dir), capture_outcomes(data_dir), Counter()
+    ports = {port_id: port for port, port_id in port_ids.items()}
+    accepted = (frame for frame in plain_captures.frames(data_dir) if outcomes[frame["capture_file"]].status == "loaded")
+    for frame in sorted(accepted, key=lambda frame: (frame["epoch_ns"], frame["capture_file"], frame["packet_number"])):
+        point = _capture_point(frame["capture_file"], port_ids)
+        switch, port_number = ports[point["src_port_id"] or point["dst_port_id"]]
+        day = date(1970, 1, 1) + timedelta(frame["epoch_ns"] // (86_400 * 10**9))
+        numbers[switch, day] += 1
+        yield frame | {
+            "switch_name": switch,
+            "capture_day": day,
+            "frame_number": numbers[switch, day],
+            "interface_name": f"{switch}-eth{port_number}_{point['capture_direction']}",
+            "frame_crc32": zlib.crc32(bytes.fromhex(frame["frame_hex"])),
+        }
