@@ -27,6 +27,7 @@ STREAM = ("capture_file", *ENDS)
 STREAM_FIELDS = "capture_file string, src_ip string, dst_ip string, src_l4_port int, dst_l4_port int"
 PIECES = f"{STREAM_FIELDS}, position long, content binary, frame_offsets array<int>, frame_times array<long>"
 BLOCK_BYTES = 2**18
+STRETCH_BYTES = 2**24
 NO_TIME = -(2**63)
 # The polynomial of CRC-32, and x to the power of 8, both with the lowest power in the highest bit.
 CRC_POLYNOMIAL, ONE_BYTE_ON = 0xEDB88320, 1 << 23
@@ -125,25 +126,68 @@ def _crc_share(crc: pd.Series, bytes_after: pd.Series) -> pd.Series:
     return pd.Series(share)
 
 
-def stream_summary(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each stream's segments with payload, its gaps, its bytes in all and before the first gap, and their CRC-32."""
-    in_order, end = Window.partitionBy(*STREAM).orderBy("position"), F.col("position") + F.col("length")
+def _joined(parts: DataFrame, *keys: str) -> DataFrame:
+    """Describe each key's parts of a stream as one part.
+
+    A part reaches from ``position`` to before ``end`` and has ``length`` bytes with a ``crc``. It has ``gaps`` within,
+    and ``unbroken`` bytes before the first of them.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("position")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, length, so_far = F.col("position"), F.col("length"), F.sum("length").over(in_order)
     layout = {
-        "follows_gap": F.col("position") > F.lag(end, default=1).over(in_order),
-        "is_contiguous": end == F.sum("length").over(in_order) + 1,
-        "bytes_after": F.sum("length").over(Window.partitionBy(*STREAM)) - F.sum("length").over(in_order),
+        "follows_gap": position > F.lag("end").over(in_order),
+        "is_unbroken": position - F.first("position").over(in_order) == so_far - length,
+        "bytes_after": F.sum("length").over(everything) - so_far,
     }
-    streams = (
-        pieces.select(*STREAM, "position", F.length("content").alias("length"), F.crc32("content").alias("crc"))
-        .withColumns(layout)
+    return (
+        parts.withColumns(layout)
         .withColumn("share", F.pandas_udf(_crc_share, "long")("crc", "bytes_after"))
-        .groupBy(*STREAM)
+        .groupBy(*keys)
         .agg(
-            F.count_if("follows_gap").alias("gap_count"),
-            F.sum("length").alias("stream_bytes"),
-            F.sum(F.col("length") * F.col("is_contiguous").cast("int")).alias("contiguous_bytes"),
-            F.bit_xor("share").alias("content_crc32"),
+            F.min("position").alias("position"),
+            F.max("end").alias("end"),
+            F.sum("length").alias("length"),
+            F.bit_xor("share").alias("crc"),
+            (F.sum("gaps") + F.count_if("follows_gap")).alias("gaps"),
+            F.sum(F.when(F.col("is_unbroken"), F.col("unbroken"))).alias("unbroken"),
         )
     )
+
+
+def stream_summary(segments: DataFrame, pieces: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """Each stream's segments with payload, its gaps, its bytes in all and before the first gap, and their CRC-32.
+
+    Pieces are joined within stretches of positions first, so a stream's last task sees one row per stretch.
+    """
+    position, length = F.col("position"), F.length("content")
+    parts = pieces.withColumns(
+        {"end": position + length, "length": length, "crc": F.crc32("content"), "gaps": F.lit(0), "unbroken": length}
+    )
+    stretches = _joined(parts.withColumn("stretch", floor_div(position, stretch_bytes)), *STREAM, "stretch")
+    streams = _joined(stretches, *STREAM).select(
+        *STREAM,
+        (F.col("gaps") + (position > 1).cast("int")).alias("gap_count"),
+        F.col("length").alias("stream_bytes"),
+        F.when(position == 1, F.col("unbroken")).otherwise(0).alias("contiguous_bytes"),
+        F.col("crc").alias("content_crc32"),
+    )
     counts = segments.where("length > 0").groupBy(*STREAM).agg(F.count("*").alias("segment_count"))
     return counts.join(streams, list(STREAM))
+
+
+def as_replies(rows: DataFrame) -> DataFrame:
+    """Rows of streams under the addresses and ports of the opposite direction, with their file as ``reply_file``."""
+    opposite = dict(zip(STREAM, ("reply_file", "dst_ip", "src_ip", "dst_l4_port", "src_l4_port")))
+    return rows.toDF(*(opposite.get(name, name) for name in rows.columns))
+
+
+def with_reply_file(streams: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add the ``reply_file`` that has each stream's opposite direction: its own, else the first by name, else null."""
+    replies = as_replies(pieces.select(*STREAM).distinct())
+    return (
+        streams.join(replies.withColumn("capture_file", F.col("reply_file")), list(STREAM), "left")
+        .join(replies.groupBy(*ENDS).agg(F.min("reply_file").alias("first_file")), list(ENDS), "left")
+        .withColumn("reply_file", F.coalesce("reply_file", "first_file"))
+        .drop("first_file")
+    )

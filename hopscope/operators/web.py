@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.operators.reassembly import STREAM, STREAM_FIELDS
+from hopscope.operators.reassembly import STREAM, STREAM_FIELDS, as_replies, with_reply_file
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.streamed import map_sorted_rows
 from hopscope.schemas import ENDS
@@ -32,10 +32,41 @@ PIECE = ("position", "content", "frame_offsets", "frame_times")
 TRANSACTION = f"{STREAM_FIELDS}, request_number long"
 REQUESTS = f"{TRANSACTION}, method string, target string, host string, request_bytes long, asked_ns long"
 RESPONSES = f"{TRANSACTION}, status int, response_bytes long, answered_ns long"
+# The methods that change how their response is framed.
+FRAMING_METHODS = ("HEAD", "CONNECT")
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _elements(values: list[str]) -> list[str]:
+    """The members of a list-valued field. Empty ones do not count."""
+    return [element for value in values for item in value.split(",") if (element := item.strip(" \t").lower())]
+
+
+def _stated_length(values: list[str]) -> float | None:
+    """The one number that Content-Length gives, in any number of digits, or None if it gives none or several."""
+    numbers = {element.lstrip("0") for element in _elements(values)}
+    if len(numbers) != 1 or not re.fullmatch("[0-9]*", digits := numbers.pop()):
+        return None
+    # No stream has positions of twenty digits, and Python refuses to read thousands of them.
+    return int(digits or 0) if len(digits) < 20 else inf
+
+
+class NumberSet:
+    """Request numbers, at one bit each."""
+
+    def __init__(self) -> None:
+        self._bits = bytearray()
+
+    def add(self, number: int) -> None:
+        """Take a number in."""
+        self._bits += bytes(max(number // 8 + 1 - len(self._bits), 0))
+        self._bits[number // 8] |= 1 << number % 8
+
+    def __contains__(self, number: int) -> bool:
+        return number // 8 < len(self._bits) and bool(self._bits[number // 8] >> number % 8 & 1)
+
+
 class MessageReader:
     """Reads a stream's pieces up to its first gap, or until something malformed has :meth:`stop` called."""
 
@@ -86,14 +117,11 @@ class MessageReader:
 
     def body(self, fields: Mapping[str, list[str]], may_run_to_end: bool) -> int:
         """Pass over a body, and return how many of its bytes are there, without the framing of chunks."""
-        codings, lengths = (
-            [item.strip(" \t").lower() for value in fields.get(name, []) for item in value.split(",")]
-            for name in ("transfer-encoding", "content-length")
-        )
-        if codings[-1:] == ["chunked"]:
+        codings, lengths = (fields.get(name) for name in ("transfer-encoding", "content-length"))
+        if codings and _elements(codings)[-1:] == ["chunked"]:
             return self._chunks()
-        if not codings and len(set(lengths)) == 1 and re.fullmatch("[0-9]{1,99}", lengths[0]):
-            return self._skip(int(lengths[0]))
+        if not codings and lengths and (length := _stated_length(lengths)) is not None:
+            return self._skip(length)
         if may_run_to_end and (codings or not lengths):
             return self._skip(inf)
         if codings or lengths:
@@ -122,43 +150,34 @@ def _requests(pieces: Iterable[tuple]) -> Iterator[tuple]:
             yield *stream, next(numbers), method, target, host, reader.body(fields, may_run_to_end=False), time
 
 
-def _responses(pieces: Iterable[tuple]) -> Iterator[tuple]:
-    """The final responses on each reply stream, whose first piece names the requests that change their framing."""
+def _responses(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """The final responses on each reply stream, whose pieces follow a row for each request with a framing method."""
 
-    def noting_methods(own: Iterable[tuple], methods: dict[int, str]) -> Iterator[tuple]:
-        for *piece, special in own:
-            methods.update(special or ())
-            yield piece[len(STREAM) :]
+    def noting_methods(own: Iterable[tuple], asked: Mapping[str, NumberSet]) -> Iterator[tuple]:
+        for *piece, method, number in own:
+            if method:
+                asked[method].add(number)
+            else:
+                yield piece[len(STREAM) :]
 
-    for stream, own in groupby(pieces, itemgetter(*range(len(STREAM)))):
-        methods, number = {}, 1
-        reader = MessageReader(noting_methods(own, methods))
+    for stream, own in groupby(rows, itemgetter(*range(len(STREAM)))):
+        asked, number = {method: NumberSet() for method in FRAMING_METHODS}, 1
+        reader = MessageReader(noting_methods(own, asked))
         while (head := reader.head(STATUS_LINE)) and (status := int(head[0][0])) != 101:
             if status >= 200:
-                opens_tunnel = methods.get(number) == "CONNECT" and status < 300
-                has_body = not opens_tunnel and methods.get(number) != "HEAD" and status not in (204, 304)
+                opens_tunnel = number in asked["CONNECT"] and status < 300
+                has_body = not opens_tunnel and number not in asked["HEAD"] and status not in (204, 304)
                 yield *stream, number, status, reader.body(head[1], may_run_to_end=True) if has_body else 0, head[2]
                 if opens_tunnel:
                     break
                 number += 1
 
 
-def _reply_pieces(pieces: DataFrame, requests: DataFrame) -> DataFrame:
-    """Under each request stream's key, the pieces of its reply: from the same file, or else the first that has one."""
-    as_seen_by_requester = "reply_file", "dst_ip", "src_ip", "dst_l4_port", "src_l4_port"
-    swapped = pieces.select(*STREAM, *PIECE).toDF(*as_seen_by_requester, *PIECE)
-    replies = swapped.select(*ENDS, "reply_file").distinct()
-    is_special = F.col("method").isin("HEAD", "CONNECT")
-    methods = F.map_from_entries(F.collect_list(F.when(is_special, F.struct("request_number", "method"))))
-    return (
-        requests.groupBy(*STREAM)
-        .agg(methods.alias("methods"))
-        .join(replies.withColumn("capture_file", F.col("reply_file")), list(STREAM), "left")
-        .join(replies.groupBy(*ENDS).agg(F.min("reply_file").alias("first_file")), list(ENDS))
-        .withColumn("reply_file", F.coalesce("reply_file", "first_file"))
-        .join(swapped, [*ENDS, "reply_file"])
-        .withColumn("methods", F.when(F.col("position") == 1, F.col("methods")))
-    )
+def _reply_rows(pieces: DataFrame, requests: DataFrame) -> DataFrame:
+    """Under each request stream's key, the pieces of its reply and, without a position, its framing requests."""
+    asking = with_reply_file(requests.select(*STREAM).distinct(), pieces)
+    framing = requests.where(F.col("method").isin(*FRAMING_METHODS)).select(*STREAM, "method", "request_number")
+    return asking.join(as_replies(pieces), [*ENDS, "reply_file"]).unionByName(framing, allowMissingColumns=True)
 
 
 def http_transactions(pieces: DataFrame) -> DataFrame:
@@ -172,8 +191,8 @@ def http_transactions(pieces: DataFrame) -> DataFrame:
     asking = pieces.where((F.col("position") == 1) & opening.rlike(rf"\A[\r\n]*+(?:{TOKEN}(?: |\z)|\z)"))
     asked = pieces.join(asking, list(STREAM), "left_semi")
     requests = scratch_table(map_sorted_rows(asked, STREAM, "position", PIECE, _requests, REQUESTS))
-    replies = _reply_pieces(pieces, requests)
-    responses = map_sorted_rows(replies, STREAM, "position", [*PIECE, "methods"], _responses, RESPONSES)
+    replies, values = _reply_rows(pieces, requests), [*PIECE, "method", "request_number"]
+    responses = map_sorted_rows(replies, STREAM, F.asc_nulls_first("position"), values, _responses, RESPONSES)
     return (
         requests.join(responses, [*STREAM, "request_number"], "left")
         .withColumn("wait_ns", F.try_subtract("answered_ns", "asked_ns"))

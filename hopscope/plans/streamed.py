@@ -10,20 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Transform = Callable[[Iterable[tuple]], Iterator[tuple]]
+
 ROWS_PER_BATCH = 256
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def map_sorted_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column | str,
-    values: Sequence[str],
-    transform: Callable[[Iterable[tuple]], Iterator[tuple]],
-    schema: str,
-) -> DataFrame:
-    """What ``transform`` makes of tuples of ``keys`` and ``values``. Each key's rows come together, in ``order``."""
+def map_rows(rows: DataFrame, transform: Transform, schema: str) -> DataFrame:
+    """What ``transform`` makes of each partition's rows, as tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,4 +26,12 @@ def map_sorted_rows(
         while some := list(islice(results, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).select(*keys, *values).mapInArrow(convert, schema)
+    return rows.mapInArrow(convert, schema)
+
+
+def map_sorted_rows(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, values: Sequence[str], transform: Transform, schema: str
+) -> DataFrame:
+    """What ``transform`` makes of tuples of ``keys`` and ``values``. Each key's rows come together, in ``order``."""
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, order)
+    return map_rows(ordered.select(*keys, *values), transform, schema)

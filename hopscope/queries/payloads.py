@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopscope.operators import lookups, reassembly, web
+from hopscope.operators import lookups, reassembly, tls, web
 from hopscope.plans.lineage import fresh_path, scratch_table, write_table
 from hopscope.sources.captures import read_frames
 from hopscope.sources.tables import archived_captures
@@ -12,6 +12,10 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_frames(archived_captures(spark, data_dir, "payload_captures"))
 
 
+def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scratch_table(reassembly.stream_pieces(reassembly.payload_segments(_frames(spark, data_dir))))
+
+
 def reassemble_tcp_streams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the bytes that each TCP sender sent, and report each stream's size, gaps and checksum."""
     segments = reassembly.payload_segments(_frames(spark, data_dir))
@@ -21,8 +25,12 @@ def reassemble_tcp_streams(spark: SparkSession, data_dir: str, output: str | Non
 
 def http_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every HTTP request with its response's status, size and waiting time."""
-    segments = reassembly.payload_segments(_frames(spark, data_dir))
-    return web.http_transactions(scratch_table(reassembly.stream_pieces(segments)))
+    return web.http_transactions(_pieces(spark, data_dir))
+
+
+def tls_handshakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every TLS handshake with its server name, and the agreed version and cipher or the alert that refused it."""
+    return tls.tls_handshakes(_pieces(spark, data_dir))
 
 
 def dns_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,17 @@
 
 import random
 import struct
-import zlib
-from collections import defaultdict
 
 import pytest
 
-from hopscope.operators import reassembly, web
+from hopscope.operators import reassembly, tls, web
 from hopscope.plans.lineage import scratch_table
 from hopscope.queries import payloads
 from hopscope.sources.captures import read_frames
 from hopscope.sources.tables import archived_captures
-from tests.support import plain_captures, wire
+from tests.support import plain_payloads, wire
 from tests.support.awkward import NOON
-from tests.support.tables import stored_rows, write_tables
+from tests.support.tables import write_tables
 
 CLIENT, SERVER = "10.0.0.1", "10.0.0.2"
 
@@ -33,30 +31,16 @@ def pieces_of(spark, data_dir, block_bytes):
     return segments, scratch_table(reassembly.stream_pieces(segments, block_bytes))
 
 
-def plain_streams(data_dir):
-    """Every stream's summary, from a dictionary with an entry per byte."""
-    streams = defaultdict(list)
-    for file in stored_rows(data_dir, "payload_captures"):
-        for frame in plain_captures.read_capture(file["capture_file"], file["content"])["frames"]:
-            if frame["protocol"] == "TCP" and file["capture_file"].endswith((".pcap", ".pcapng")):
-                streams[tuple(frame[name] for name in reassembly.STREAM)].append(frame)
-    for stream, frames in streams.items():
-        filled, seq = {}, frames[0]["seq"]
-        for frame in frames:
-            candidates = (frame["seq"] + (seq // 2**32 + laps) * 2**32 for laps in (1, 0, -1))
-            seq = min(candidates, key=lambda candidate: abs(candidate - seq))
-            for position, byte in enumerate(frame["payload"], start=seq + ("SYN" in frame["tcp_flags"])):
-                if position > 0:
-                    filled.setdefault(position, byte)
-        if positions := sorted(filled):
-            gaps = sum(position > 1 and position - 1 not in filled for position in positions)
-            contiguous = sum(position == rank for rank, position in enumerate(positions, start=1))
-            crc = zlib.crc32(bytes(map(filled.get, positions)))
-            yield *stream, sum(bool(frame["payload"]) for frame in frames), gaps, len(filled), contiguous, crc
-
-
-def test_streams_equal_those_built_byte_by_byte(spark, sample_dir):
-    assert sorted(payloads.reassemble_tcp_streams(spark, sample_dir).collect()) == sorted(plain_streams(sample_dir))
+@pytest.mark.parametrize(
+    "query, plain",
+    [
+        (payloads.reassemble_tcp_streams, plain_payloads.summaries),
+        (payloads.http_transactions, plain_payloads.http_transactions),
+        (payloads.tls_handshakes, plain_payloads.tls_handshakes),
+    ],
+)
+def test_results_equal_those_built_byte_by_byte(spark, sample_dir, query, plain):
+    assert sorted(query(spark, sample_dir).collect()) == sorted(plain(sample_dir)) != []
 
 
 def test_overlaps_and_wrapping_numbers_across_runs_and_blocks(spark, tmp_path, monkeypatch):
@@ -65,9 +49,11 @@ def test_overlaps_and_wrapping_numbers_across_runs_and_blocks(spark, tmp_path, m
     tangled = [segment(rng.randint(-90, 200), rng.randbytes(rng.randrange(12))) for _ in range(70)]
     laps = [segment(step * 2**31, b"ab", port=1) for step in range(7)]
     only_early = [segment(50, port=2), segment(40, b"early", port=2)]
-    data_dir = captured(tmp_path, {"a.pcap": [segment(-60, b"syn", flags=wire.SYN), *tangled, *laps, *only_early]})
-    summary = reassembly.stream_summary(*pieces_of(spark, data_dir, 16))
-    assert sorted(summary.collect()) == sorted(plain_streams(data_dir))
+    late_gap = [segment(seq, rng.randbytes(100)) for seq in (0, 101)]
+    files = {"a.pcap": [segment(-60, b"syn", flags=wire.SYN), *tangled, *laps, *only_early], "b.pcap": late_gap}
+    data_dir = captured(tmp_path, files | {"c.pcap": [segment(-1), *late_gap]})
+    summary = reassembly.stream_summary(*pieces_of(spark, data_dir, 16), stretch_bytes=40)
+    assert sorted(summary.collect()) == sorted(plain_payloads.summaries(data_dir))
 
 
 def test_requests_meet_their_responses(spark, tmp_path):
@@ -108,6 +94,62 @@ def test_requests_meet_their_responses(spark, tmp_path):
     ]
 
 
+def test_unusual_framing_loses_no_later_request(spark, tmp_path):
+    framings = [
+        b"Content-Length: " + b"0" * 5_000 + b"3\r\n\r\nabc",
+        b"Content-Length: 3, 03,\r\ncontent-length: 3\r\n\r\nabc",
+        b"Transfer-Encoding: , chunked,\r\nContent-Length: 1\r\n\r\n3\r\nabc\r\n0\r\n\r\n",
+        b"Content-Length: " + b"9" * 5_000 + b"\r\n\r\nabc",
+    ]
+    frames = [segment(0, b"".join(b"PUT / HTTP/1.1\r\n" + framing for framing in framings))]
+    result = web.http_transactions(pieces_of(spark, captured(tmp_path, {"a.pcap": frames}), 999)[1])
+    assert sorted(result.select("request_number", "request_bytes").collect()) == [(1, 3), (2, 3), (3, 3), (4, 3)]
+
+
+def vector(size, *contents):
+    return len(b"".join(contents)).to_bytes(size) + b"".join(contents)
+
+
+def hello(kind, *extensions):
+    choices = vector(2, b"\x13\1") + vector(1, b"\0") if kind == tls.CLIENT_HELLO else b"\xc0\x2f\0"
+    listed = vector(2, *(number.to_bytes(2) + vector(2, content) for number, content in extensions))
+    return bytes([kind]) + vector(3, b"\3\3", bytes(32), vector(1, b"id"), choices, listed if extensions else b"")
+
+
+def records(message, size=999, kind=tls.HANDSHAKE):
+    return b"".join(bytes([kind, 3, 1]) + vector(2, message[at : at + size]) for at in range(0, len(message), size))
+
+
+@pytest.mark.parametrize("block_bytes", [9, 9_999])
+def test_client_hellos_meet_their_answers(spark, tmp_path, block_bytes):
+    names = (0, vector(2, b"\1" + vector(2, b"other"), b"\0" + vector(2, b"Ex\xc9.Test")))
+    protocols, second_names = (16, vector(2, vector(1, b"h2"), vector(1, b"A/1"))), (0, vector(2, b"\0\0\1x"))
+    full, bare, alert = hello(1, names, protocols, second_names), records(hello(1)), records(b"\2\x46", kind=tls.ALERT)
+    exchanges = {
+        1: (records(full + b"next", size=3), records(hello(2, (43, b"\3\4"), (43, b"\3\2")))),
+        2: (bare, records(hello(2), size=20) + alert),
+        3: (bare, alert),
+        4: (bare, records(hello(2) + b"next")[:-1]),
+        5: (bare, records(hello(2)[:9]) + alert),
+        6: (bare, b"HTTP/1.1 400 Bad Request"),
+        7: (bare, b""),
+        8: (bare[:-1], alert),
+        9: (records(hello(1, (0, vector(2, b"\0\0\x09short")))), alert),
+        10: (records(full[:30]) + alert + records(full[30:]), alert),
+    }
+    own = [segment(0, said, port, back) for port, both in exchanges.items() for back, said in enumerate(both)]
+    elsewhere = [segment(0, alert, port, back=True) for port in (6, 7)]
+    data_dir = captured(tmp_path, {"b.pcap": own, "a.pcap": elsewhere})
+    result = sorted(tls.tls_handshakes(pieces_of(spark, data_dir, block_bytes)[1]).collect())
+    assert result == sorted(plain_payloads.tls_handshakes(data_dir))
+    assert {row.src_l4_port: row[5:] for row in result} == {
+        1: ("exÉ.test", "h2,A/1", "accepted", 0x0304, 0xC02F, None),
+        2: (None, None, "accepted", 0x0303, 0xC02F, None),
+        **dict.fromkeys((3, 7), (None, None, "refused", None, None, 70)),
+        **dict.fromkeys((4, 5, 6), (None, None, "unanswered", None, None, None)),
+    }
+
+
 def test_lookups_meet_their_earliest_response(spark, tmp_path):
     def message(number, name, code=None, answers=()):
         header = struct.pack(">6H", number, 0 if code is None else 0x8180 | code, 1, len(answers), 0, 0)
@@ -138,6 +180,6 @@ def test_lookups_meet_their_earliest_response(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("query", [payloads.reassemble_tcp_streams, payloads.http_transactions, payloads.dns_lookups])
+@pytest.mark.parametrize("query", ["reassemble_tcp_streams", "http_transactions", "tls_handshakes", "dns_lookups"])
 def test_no_captures(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+    assert getattr(payloads, query)(spark, empty_dir).isEmpty()
