@@ -25,6 +25,10 @@ REMEMBERED_ADDRESSES = 2**17
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class MissingKey(ValueError):
+    """No secret key was given, and anyone could undo pseudonyms made with a known one."""
+
+
 def _scrambled(address: bytes, keyed_hash: Callable[[bytes], bytes]) -> bytes:
     """One hash serves a whole byte: it has a bit for each of the 255 ways in which a byte can begin."""
     result = bytearray()
@@ -56,7 +60,7 @@ def pseudonym(address: str, key: bytes) -> str:
 def pseudonymized(packets: DataFrame, key: bytes) -> DataFrame:
     """All packets, with the :func:`pseudonym` of their source and destination under a secret ``key``."""
     if not key:
-        raise ValueError("pseudonyms need a key")
+        raise MissingKey("pseudonyms need a secret key")
 
     @F.pandas_udf("string")
     def renamed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -1,7 +1,5 @@
 """Addresses: where they sit, whom they talk to and who floods them."""
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import addresses
@@ -72,11 +70,7 @@ def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.address_rank(read_table(spark, data_dir, "packets"))
 
 
-def pseudonymize_packets(
-    spark: SparkSession, data_dir: str, key: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Write a copy of the packets for sharing, with keyed pseudonyms that keep flows and subnets intact."""
-    if key is None:
-        warnings.warn("without a secret key, anyone can undo these pseudonyms: do not share the copy", stacklevel=2)
-    copy = pseudonymized(read_table(spark, data_dir, "packets"), b"trial run" if key is None else key.encode())
+def pseudonymize_packets(spark: SparkSession, data_dir: str, key: str = "", output: str | None = None) -> DataFrame:
+    """Write a copy of the packets for sharing, with pseudonyms under a secret key that keep flows and subnets."""
+    copy = pseudonymized(read_table(spark, data_dir, "packets"), key.encode())
     return write_table(copy, output or fresh_path(spark, "pseudonymized-packets"))

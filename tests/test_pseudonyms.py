@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hopscope.operators.pseudonyms import pseudonym
+from hopscope.operators.pseudonyms import MissingKey, pseudonym
 from hopscope.queries import addresses
 from tests.support.tables import assert_same_rows, stored_rows
 
@@ -45,6 +45,6 @@ def test_only_the_addresses_change(spark, data_dir):
     assert_same_rows(addresses.pseudonymize_packets(spark, data_dir, KEY.decode()), expected)
 
 
-def test_the_trial_key_is_warned_about(spark, empty_dir):
-    with pytest.warns(UserWarning, match="anyone"):
+def test_no_copy_is_written_without_a_key(spark, empty_dir):
+    with pytest.raises(MissingKey):
         addresses.pseudonymize_packets(spark, empty_dir)
