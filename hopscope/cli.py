@@ -5,6 +5,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 from importlib import import_module
 from pathlib import Path
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopscope import queries
 from hopscope.functions.names import CAPTURE_SUFFIXES
-from hopscope.ingest import conversion, loading, network, receipts, workflow
+from hopscope.ingest import compaction, conversion, loading, merging, network, receipts, retention, workflow
 from hopscope.operators import reports
-from hopscope.operators.pseudonyms import pseudonymized
+from hopscope.operators.pseudonyms import MissingKey, pseudonymized
 from hopscope.plans.lineage import checkpointed, write_table
 from hopscope.session import get_session
 from hopscope.sources.captures import capture_listing
+from hopscope.sources.commits import ConcurrentWrite
 from hopscope.sources.folders import list_files
 from hopscope.sources.store import LoadOptions, Store
 from hopscope.sources.tables import read_table, read_tables
@@ -55,7 +57,15 @@ class BadSetting(ValueError):
     """A query was given a setting that it lacks, or a value that cannot be read."""
 
 
-USER_ERRORS = (BadSetting, loading.InvalidTopology, loading.ConflictingOptions, FileNotFoundError, FileExistsError)
+USER_ERRORS = (
+    BadSetting,
+    ConcurrentWrite,
+    FileExistsError,
+    FileNotFoundError,
+    MissingKey,
+    loading.ConflictingOptions,
+    loading.InvalidTopology,
+)
 
 
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -103,7 +113,7 @@ def _reprocess(spark: SparkSession, store: str, captures: str, dumps: str, optio
 
 def _status(spark: SparkSession, store: str) -> DataFrame:
     """Show each file's last load attempt."""
-    return Store(spark, store).statuses().drop("checksum")
+    return Store(spark, store).statuses().drop("checksum", "first_load")
 
 
 def _rejects(spark: SparkSession, store: str) -> DataFrame:
@@ -111,9 +121,29 @@ def _rejects(spark: SparkSession, store: str) -> DataFrame:
     return Store(spark, store).rejects()
 
 
-def _compact(spark: SparkSession, store: str, output: str) -> DataFrame:
-    """Copy a store of many loads into a new store of one."""
-    return _status(spark, Store(spark, store).compacted(output).root)
+def _folders_to_delete(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.createDataFrame([(folder,) for folder in folders], "superseded_folder string")
+
+
+def _compact(spark: SparkSession, store: str, max_files: int | None) -> DataFrame:
+    """Rewrite a store into a few files clustered by time, and list the folders that you can then delete."""
+    return _folders_to_delete(spark, compaction.compact_store(Store(spark, store), max_files))
+
+
+def _expire(spark: SparkSession, store: str, days: float, present: datetime | None) -> DataFrame:
+    """Fold old files into a daily history, and list the folders that you must delete to be rid of their packets."""
+    return _folders_to_delete(spark, retention.expire_packets(Store(spark, store), timedelta(days), present))
+
+
+def _history(spark: SparkSession, store: str) -> DataFrame:
+    """Show the traffic per day of arrival, port and protocol, both of expired and of stored packets."""
+    return retention.traffic_by_tier(Store(spark, store))
+
+
+def _merge_captures(spark: SparkSession, tables: str, captures: str, output: str) -> DataFrame:
+    """Write one time-ordered capture per switch and day, and show the captures that were left out."""
+    merging.merge_captures(captures, output, *read_tables(spark, tables, "ports", "switches"))
+    return spark.read.parquet(f"{output}/{merging.MERGED_FOLDER}/{merging.REJECTS_TABLE}")
 
 
 def _list_captures(spark: SparkSession, captures: str) -> DataFrame:
@@ -149,7 +179,7 @@ def _watch(
 def _watch_reports(
     spark: SparkSession, store: str, captures: str, dumps: str, output: str, src_ip: str, **settings: object
 ) -> DataFrame:
-    """Load each file that appears in two folders, and keep all five reports current."""
+    """Load each file that appears or changes in two folders, and keep all five reports current."""
     watching = dashboard.watch_to_reports(Store(spark, store), captures, dumps, output, src_ip=src_ip, **settings)
     watching.awaitTermination()
     return reports.report_digest(dashboard.Dashboard(Store(spark, store), output, src_ip).read())
@@ -242,7 +272,12 @@ def _parser() -> argparse.ArgumentParser:
     retry = command(_reprocess, "store", "captures", "dumps")
     command(_status, "store")
     command(_rejects, "store")
-    command(_compact, "store", "output")
+    command(_compact, "store").add_argument("--max-files", type=int, help="by default one per 256 MiB")
+    expiry = command(_expire, "store")
+    expiry.add_argument("--days", type=float, required=True, help="how long a file's packets are kept once stored")
+    expiry.add_argument("--present", type=datetime.fromisoformat, help="the time to count back from, by default now")
+    command(_history, "store")
+    command(_merge_captures, "tables", "captures", "output")
     command(_list_captures, "captures")
     convert = command(_convert, "captures", "dumps")
     convert.add_argument("--applications", action="store_true", help=LOAD_OPTIONS["applications"])

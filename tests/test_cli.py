@@ -60,6 +60,17 @@ def test_from_raw_files_to_answers(spark, run, tmp_path):
     assert len(shared) == 8 and "10.0.0.1" not in {row["src_ip"] for row in shared}
 
 
+def test_upkeep_commands(run, store, tmp_path):
+    files = {"s1-eth2_out.pcap": wire.pcap([wire.ethernet(wire.ipv4(wire.udp()))] * 3), "nameless.pcap": b""}
+    captures = write_files(tmp_path / "captures", files)
+    [left_out] = run("merge-captures", tables=store.root, captures=captures, output=tmp_path / "merged")
+    assert left_out["reason"] == "bad_file_name" and (tmp_path / "merged/captures/s1_2023-11-14.pcapng").exists()
+    run("load-captures", store=store.root, captures=captures)
+    after_compaction, after_expiry = run("compact", store=store.root), run("expire", store=store.root, days=0)
+    assert after_compaction == after_expiry[:3] and len(after_expiry) == 6
+    assert [(row["tier"], row["packet_count"]) for row in run("history", store=store.root)] == [("history", 3)]
+
+
 def test_an_invalid_topology_ends_the_command(run, tmp_path):
     topology = write_files(tmp_path / "topology", {"cut.json": "{"})
     with pytest.raises(SystemExit, match="1"):
