@@ -8,7 +8,7 @@ time is linear in the length of the piece.
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -64,10 +64,22 @@ class Splitter:
                 yield self._pattern.findall(text)
 
 
+def _stay_apart(ranks: Mapping[str, int], spellings: Mapping[int, str], left: int, right: int) -> bool:
+    pair, rank_of = [spellings[left], spellings[right]], ranks.get
+    parts = list("".join(pair))
+    while len(parts) > 1:
+        merges = [rank_of(first + second, NO_MERGE) for first, second in zip(parts, parts[1:])]
+        if (lowest := min(merges)) == NO_MERGE:
+            break
+        at = merges.index(lowest)
+        parts[at] += parts.pop(at + 1)
+    return parts == pair
+
+
 class BacktrackingEncoder:
-    """Encodes with one table of ranks. Bytes are spelled as Latin-1, since the automaton takes strings."""
+    """Encodes pieces with one table of ranks. Bytes are spelled as Latin-1, since the automaton takes strings."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._spellings = {rank: token for token, rank in self._ranks.items()}
         self._next_shorter = {rank: self._longest_ending(token[1:]) for token, rank in self._ranks.items()}
@@ -75,25 +87,12 @@ class BacktrackingEncoder:
         for token, rank in self._ranks.items():
             self._matcher.add_word(token, rank)
         self._matcher.make_automaton()
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._splitter = Splitter(pattern)
-        self._cache = PieceCache(lambda pieces: pa.array(map(self.encode_piece, pieces), ID_LISTS))
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(partial(_stay_apart, self._ranks, self._spellings))
 
     def _longest_ending(self, text: str) -> int | None:
         endings = (text[start:] for start in range(len(text)))
         return next((self._ranks[ending] for ending in endings if ending in self._ranks), None)
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        pair, rank_of = [self._spellings[left], self._spellings[right]], self._ranks.get
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            merges = [rank_of(first + second, NO_MERGE) for first, second in zip(parts, parts[1:])]
-            if (lowest := min(merges)) == NO_MERGE:
-                break
-            at = merges.index(lowest)
-            parts[at] += parts.pop(at + 1)
-        return parts == pair
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         spellings, next_shorter, compatible = self._spellings, self._next_shorter, self._compatible
@@ -116,6 +115,14 @@ class BacktrackingEncoder:
                 token = next_shorter[token]
         return tail[::-1]
 
+
+class TextEncoder:
+    """Splits texts and encodes each new piece. Nothing in it refers back to it, so it is freed as soon as dropped."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        encode_piece, self._splitter = BacktrackingEncoder(ranks).encode_piece, Splitter(pattern)
+        self._cache = PieceCache(lambda pieces: pa.array(map(encode_piece, pieces), ID_LISTS))
+
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each of one or more texts in UTF-8."""
         pieces = [pa.array(own, pa.large_string()) for own in self._splitter.split_texts(texts)]
@@ -137,10 +144,10 @@ class Decoder:
         return compute.binary_join(pa.ListArray.from_arrays(borders_of(lengths), tokens, mask=id_lists.is_null()), b"")
 
 
-def _shared_encoder(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> Callable[[], BacktrackingEncoder]:
+def _shared_encoder(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> Callable[[], TextEncoder]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    return per_worker(docs.sparkSession, BacktrackingEncoder, dict(ranks), pattern)
+    return per_worker(docs.sparkSession, TextEncoder, dict(ranks), pattern)
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopscope.llm.batches import borders_of, chunks
+from hopscope.llm.batches import borders_of, chunks, map_batches
 from hopscope.llm.documents import ROW_KEY, kept_once, keyed_texts
 from hopscope.plans.crowding import broadcast_if_small, crowded_keys
 from hopscope.plans.lineage import scratch_table
@@ -88,7 +88,7 @@ def find_exact_copies(
     crowded = crowded_keys(rows, ["text"], crowded_rows)
     # Salting by input partition sends a row the same way when a lost task is run again with other batch borders.
     salt = F.when(F.lit(False) if crowded is None else crowded, F.col("origin") % SALTS)
-    local = rows.mapInArrow(_combine_locally, LOCAL_GROUPS).withColumns(
+    local = map_batches(rows, _combine_locally, LOCAL_GROUPS).withColumns(
         {"digest": digest(F.col("text")), "salt": salt, "group_size": F.size("members")}
     )
     goes_on = F.col("won") & F.col("salt").isNotNull()

@@ -16,6 +16,8 @@ from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopscope.llm.batches import map_batches
+
 PARCELS = "shard long, origin long, parcel binary"
 MERGE_AFTER_ROWS = 500_000
 LANES_PER_PARTITION = 2
@@ -119,7 +121,7 @@ def merge_tallies(tallies: DataFrame, lanes: Column | None = None) -> DataFrame:
 
     for width in ([] if lanes is None else [lanes]) + [F.lit(1)]:
         dealt = _in_lanes(tallies, width).repartition("shard", "lane")
-        tallies = dealt.sortWithinPartitions("shard", "lane").mapInArrow(merge, PARCELS)
+        tallies = map_batches(dealt.sortWithinPartitions("shard", "lane"), merge, PARCELS)
     return tallies
 
 
@@ -147,5 +149,5 @@ def join_shards(
         .unionByName(copies, allowMissingColumns=True)
         .repartition("shard", "lane")
         .sortWithinPartitions("shard", "lane", F.asc_nulls_first("origin"))
-        .mapInArrow(answer_all, schema)
+        .transform(map_batches, answer_all, schema)
     )

@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import sys
 import unicodedata
@@ -9,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hopscope.llm import queries
-from hopscope.llm.byte_bpe import SPLIT_PATTERN, BacktrackingEncoder, decode, encode, encode_and_decode, read_ranks
+from hopscope.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    BacktrackingEncoder,
+    TextEncoder,
+    decode,
+    encode,
+    encode_and_decode,
+    read_ranks,
+)
 from hopscope.llm.tables import tokenizer_path
 from tests.llm.support import documents, odd_rows, same_rows, table
 from tests.support.tables import stored_rows
@@ -33,7 +42,7 @@ def by_merging(ranks):
 
 @pytest.fixture(scope="module")
 def encoder(ranks):
-    return BacktrackingEncoder(ranks)
+    return TextEncoder(ranks)
 
 
 @settings(deadline=None, max_examples=500)
@@ -96,3 +105,11 @@ def test_the_query_equals_merging(spark, sample_dir, by_merging):
 
     expected = [digests(**row) for row in stored_rows(sample_dir, "documents")]
     assert same_rows(queries.byte_bpe_round_trip(spark, sample_dir), expected)
+
+
+def test_an_encoder_is_freed_without_the_garbage_collector():
+    encoder = TextEncoder({bytes([byte]): byte for byte in range(256)})
+    assert encoder.encode_texts([b"ab"]).to_pylist() == [[97, 98]]
+    gc.collect()
+    del encoder
+    assert gc.collect() == 0
