@@ -1,14 +1,15 @@
 """HTTP/1.x requests and their responses, read from reassembled streams on any port.
 
-Only a message's own framing (RFC 9112) says where the next one starts, so one task walks through a stream, holding
-one piece of it at a time and skipping bodies unread. Streams that do not begin like a request are left out first.
+Only a message's own framing (RFC 9112) says where the next one starts. A task therefore walks through a stream, or
+through one of the :mod:`~hopscope.operators.legs` of a long one, holding a piece at a time and skipping bodies unread.
 """
 
 import re
 import sys
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import count, groupby
+from functools import partial
+from itertools import groupby
 from math import inf
 from operator import itemgetter
 
@@ -16,9 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopscope.operators.reassembly import STREAM, STREAM_FIELDS, as_replies, with_reply_file
+from hopscope.operators.legs import ENDED, LEG, MET, OVERRAN, Walk, walk_in_legs, walk_whole
+from hopscope.operators.reassembly import STREAM, STREAM_FIELDS, STRETCH_BYTES, as_replies, with_reply_file
 from hopscope.plans.lineage import scratch_table
-from hopscope.plans.streamed import map_sorted_rows
+from hopscope.plans.streamed import Transform, map_sorted_rows
 from hopscope.schemas import ENDS
 
 # The grammar of RFC 9112, for bytes read as Latin-1.
@@ -28,24 +30,28 @@ STATUS_LINE = re.compile(r"HTTP/1\.[0-9] ([0-9]{3})(?: [^\r\n]*+)?\r\n")
 FIELD_LINE = re.compile(rf"({TOKEN}):([^\r\n]*+)\r\n")
 CHUNK_LINE = re.compile(r"([0-9A-Fa-f]++)[ \t]*+(?:;[^\r\n]*+)?\r\n")
 LINE_END = "\r\n"
-PIECE = ("position", "content", "frame_offsets", "frame_times")
-TRANSACTION = f"{STREAM_FIELDS}, request_number long"
-REQUESTS = f"{TRANSACTION}, method string, target string, host string, request_bytes long, asked_ns long"
-RESPONSES = f"{TRANSACTION}, status int, response_bytes long, answered_ns long"
+# How everyday messages begin. These only serve to guess where one starts; no message is refused by them.
+LIKELY_REQUEST = r"(?:GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS) [!-~]{1,999}+ HTTP/1\.[01]\r\n"
+LIKELY_RESPONSE = r"HTTP/1\.[01] [1-5][0-9][0-9] "
 # The methods that change how their response is framed.
 FRAMING_METHODS = ("HEAD", "CONNECT")
+PIECE = ("position", "content", "frame_offsets", "frame_times")
+REQUEST = "method string, target string, host string, request_bytes long, asked_ns long"
+RESPONSE = "status int, response_bytes long, answered_ns long, guessed_head boolean"
+
+Fields = Mapping[str, list[str]]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _elements(values: list[str]) -> list[str]:
+def _elements(values: Iterable[str]) -> list[str]:
     """The members of a list-valued field. Empty ones do not count."""
     return [element for value in values for item in value.split(",") if (element := item.strip(" \t").lower())]
 
 
-def _stated_length(values: list[str]) -> float | None:
+def _stated_length(fields: Fields) -> float | None:
     """The one number that Content-Length gives, in any number of digits, or None if it gives none or several."""
-    numbers = {element.lstrip("0") for element in _elements(values)}
+    numbers = {element.lstrip("0") for element in _elements(fields.get("content-length", ()))}
     if len(numbers) != 1 or not re.fullmatch("[0-9]*", digits := numbers.pop()):
         return None
     # No stream has positions of twenty digits, and Python refuses to read thousands of them.
@@ -68,23 +74,27 @@ class NumberSet:
 
 
 class MessageReader:
-    """Reads a stream's pieces up to its first gap, or until something malformed has :meth:`stop` called."""
+    """Reads a leg's pieces up to its ``stop``, a gap or something malformed, and then has the leg's ``outcome``."""
 
-    def __init__(self, pieces: Iterator[tuple]) -> None:
-        self._pieces, self._next_position, self._at = pieces, 1, 0
-        self._content, self._offsets, self._times = b"", [], []
+    def __init__(self, pieces: Iterator[tuple], start: int, stop: int | None) -> None:
+        self._pieces, self._next_position, self._stop, self.outcome = pieces, start, stop, None
+        self._content, self._at, self._offsets, self._times = b"", 0, [], []
 
-    def stop(self) -> None:
-        """Give up on the rest."""
-        self._pieces, self._content = iter(()), b""
+    def _finish(self, outcome: str = ENDED) -> None:
+        self.outcome = self.outcome or outcome
 
     def _has_more(self) -> bool:
-        if self._at >= len(self._content):
-            position, self._content, self._offsets, self._times = next(self._pieces, (None, b"", [], []))
-            if position != self._next_position:
-                self.stop()
-            self._at, self._next_position = 0, self._next_position + len(self._content)
-        return bool(self._content)
+        if not self.outcome and self._at >= len(self._content):
+            position, content, self._offsets, self._times = next(self._pieces, (inf, b"", [], []))
+            if position > self._next_position:
+                self._finish(OVERRAN if self._next_position == self._stop else ENDED)
+            else:
+                self._content = content if self._stop is None else content[: self._stop - position]
+                self._at, self._next_position = self._next_position - position, position + len(self._content)
+        return not self.outcome
+
+    def _is_at_stop(self) -> bool:
+        return self._at >= len(self._content) and self._next_position == self._stop
 
     def _line(self) -> str:
         parts = [b""]
@@ -100,32 +110,34 @@ class MessageReader:
             skipped, self._at = skipped + step, self._at + step
         return skipped
 
-    def _fields(self) -> dict[str, list[str]] | None:
+    def _fields(self) -> Fields | None:
         fields = {}
         while field := FIELD_LINE.fullmatch(line := self._line()):
             fields.setdefault(field[1].lower(), []).append(field[2].strip(" \t"))
         return fields if line == LINE_END else None
 
-    def head(self, start_line: re.Pattern) -> tuple[tuple[str, ...], dict[str, list[str]], int | None] | None:
+    def head(self, start_line: re.Pattern) -> tuple[tuple[str, ...], Fields, int | None] | None:
         """The parts of the next message's first line, its fields and the time of its first byte, if it has all that."""
         line, time = LINE_END, None
-        while line == LINE_END and self._has_more():
+        while line == LINE_END and not self._is_at_stop() and self._has_more():
             time, line = self._times[bisect_right(self._offsets, self._at) - 1], self._line()
+        if line == LINE_END:
+            self._finish(MET)
         start = start_line.fullmatch(line)
         fields = start and self._fields()
         return None if fields is None else (start.groups(), fields, time)
 
-    def body(self, fields: Mapping[str, list[str]], may_run_to_end: bool) -> int:
+    def body(self, fields: Fields, may_run_to_end: bool) -> int:
         """Pass over a body, and return how many of its bytes are there, without the framing of chunks."""
-        codings, lengths = (fields.get(name) for name in ("transfer-encoding", "content-length"))
+        codings, has_length = fields.get("transfer-encoding"), "content-length" in fields
         if codings and _elements(codings)[-1:] == ["chunked"]:
             return self._chunks()
-        if not codings and lengths and (length := _stated_length(lengths)) is not None:
+        if not codings and (length := _stated_length(fields)) is not None:
             return self._skip(length)
-        if may_run_to_end and (codings or not lengths):
+        if may_run_to_end and (codings or not has_length):
             return self._skip(inf)
-        if codings or lengths:
-            self.stop()
+        if codings or has_length:
+            self._finish()
         return 0
 
     def _chunks(self) -> int:
@@ -137,64 +149,105 @@ class MessageReader:
             total += self._skip(size)
             if not size or self._line() != LINE_END:
                 break
-        self.stop()
+        self._finish()
         return total
 
+    def seems_to_answer_head(self, fields: Fields) -> bool:
+        """Whether the next response seems to begin right after this header, rather than after the body it states."""
+        if self._is_at_stop() or not self._has_more():
+            return True
+        behind = self._at + min(_stated_length(fields) or inf, len(self._content))
+        here, there = (self._content[at : at + 7] for at in (self._at, behind))
+        return b"HTTP/1.".startswith(here) and there != b"HTTP/1."
+
 
 def _requests(pieces: Iterable[tuple]) -> Iterator[tuple]:
-    for stream, own in groupby(pieces, itemgetter(*range(len(STREAM)))):
-        reader, numbers = MessageReader(piece[len(STREAM) :] for piece in own), count(1)
+    for leg, own in groupby(pieces, itemgetter(*range(len(LEG)))):
+        reader, number = MessageReader((piece[len(LEG) :] for piece in own), *leg[-2:]), 0
         while head := reader.head(REQUEST_LINE):
-            (method, target), fields, time = head
+            number, ((method, target), fields, time) = number + 1, head
             host = fields["host"][0].encode("latin-1").lower().decode("latin-1") if "host" in fields else None
-            yield *stream, next(numbers), method, target, host, reader.body(fields, may_run_to_end=False), time
+            yield *leg, number, None, method, target, host, reader.body(fields, may_run_to_end=False), time
+        yield *leg, number, reader.outcome or ENDED, *[None] * 5
 
 
-def _responses(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """The final responses on each reply stream, whose pieces follow a row for each request with a framing method."""
+class ReplyLeg:
+    """The final responses on one leg of a reply stream.
 
-    def noting_methods(own: Iterable[tuple], asked: Mapping[str, NumberSet]) -> Iterator[tuple]:
-        for *piece, method, number in own:
+    The first leg gets a row for each request with a framing method ahead of its pieces. A later one does not know
+    the numbers of its responses, so it guesses which of them answer a HEAD request, and says so in ``guessed_head``.
+    """
+
+    def __init__(self, rows: Iterable[tuple], start: int, stop: int | None) -> None:
+        self._asked, self._has_heads = {method: NumberSet() for method in FRAMING_METHODS}, False
+        self._reader, self._is_first = MessageReader(self._pieces(rows), start, stop), start == 1
+
+    def _pieces(self, rows: Iterable[tuple]) -> Iterator[list]:
+        for *piece, has_heads, method, number in rows:
             if method:
-                asked[method].add(number)
+                self._asked[method].add(number)
             else:
-                yield piece[len(STREAM) :]
+                self._has_heads = has_heads
+                yield piece[len(LEG) :]
+
+    def __iter__(self) -> Iterator[tuple]:
+        reader, number, opens_tunnel = self._reader, 0, False
+        while not opens_tunnel and (head := reader.head(STATUS_LINE)) and (status := int(head[0][0])) != 101:
+            if status < 200:
+                continue
+            number, (_, fields, time) = number + 1, head
+            opens_tunnel, guess = number in self._asked["CONNECT"] and status < 300, None
+            is_empty = status in (204, 304) or _stated_length(fields) == 0 and "transfer-encoding" not in fields
+            if not self._is_first and not is_empty:
+                guess = self._has_heads and reader.seems_to_answer_head(fields)
+            has_body = not (opens_tunnel or is_empty or guess or number in self._asked["HEAD"])
+            yield number, None, status, reader.body(fields, may_run_to_end=True) if has_body else 0, time, guess
+        yield number, reader.outcome or ENDED, *[None] * 4
+
+
+def _responses(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for leg, own in groupby(rows, itemgetter(*range(len(LEG)))):
+        yield from ((*leg, *response) for response in ReplyLeg(own, *leg[-2:]))
+
 
-    for stream, own in groupby(rows, itemgetter(*range(len(STREAM)))):
-        asked, number = {method: NumberSet() for method in FRAMING_METHODS}, 1
-        reader = MessageReader(noting_methods(own, asked))
-        while (head := reader.head(STATUS_LINE)) and (status := int(head[0][0])) != 101:
-            if status >= 200:
-                opens_tunnel = number in asked["CONNECT"] and status < 300
-                has_body = not opens_tunnel and number not in asked["HEAD"] and status not in (204, 304)
-                yield *stream, number, status, reader.body(head[1], may_run_to_end=True) if has_body else 0, head[2]
-                if opens_tunnel:
-                    break
-                number += 1
+def _walk(transform: Transform, message: str, *further_values: str) -> Walk:
+    schema = f"{STREAM_FIELDS}, start long, stop long, message_number long, outcome string, {message}"
+    order, values = F.asc_nulls_first("position"), [*PIECE, *further_values]
+    return partial(map_sorted_rows, keys=LEG, order=order, values=values, transform=transform, schema=schema)
 
 
-def _reply_rows(pieces: DataFrame, requests: DataFrame) -> DataFrame:
-    """Under each request stream's key, the pieces of its reply and, without a position, its framing requests."""
-    asking = with_reply_file(requests.select(*STREAM).distinct(), pieces)
-    framing = requests.where(F.col("method").isin(*FRAMING_METHODS)).select(*STREAM, "method", "request_number")
-    return asking.join(as_replies(pieces), [*ENDS, "reply_file"]).unionByName(framing, allowMissingColumns=True)
+def _replies(pieces: DataFrame, requests: DataFrame, leg_bytes: int | None) -> DataFrame:
+    """The responses under the key of their requests' stream. A reply whose legs guessed wrong is walked whole."""
+    method, walk = F.col("method"), _walk(_responses, RESPONSE, "has_heads", "method", "message_number")
+    asking = with_reply_file(requests.groupBy(*STREAM).agg(F.bool_or(method == "HEAD").alias("has_heads")), pieces)
+    framing = requests.where(method.isin(*FRAMING_METHODS)).select(*STREAM, "method", "message_number")
+    rows = asking.join(as_replies(pieces), [*ENDS, "reply_file"]).unionByName(framing, allowMissingColumns=True)
+    if not leg_bytes:
+        return walk_whole(rows, walk)
+    responses = scratch_table(walk_in_legs(rows, walk, LIKELY_RESPONSE, leg_bytes))
+    is_doubtful = (F.col("guessed_head") != method.eqNullSafe("HEAD")) | (method == "CONNECT") & (F.col("status") < 300)
+    doubtful = responses.join(framing, [*STREAM, "message_number"], "left").where(is_doubtful)
+    doubtful = scratch_table(doubtful.select(*STREAM).distinct())
+    again = walk_whole(rows.join(doubtful, list(STREAM), "left_semi"), walk)
+    return responses.join(doubtful, list(STREAM), "left_anti").unionByName(again)
 
 
-def http_transactions(pieces: DataFrame) -> DataFrame:
+def http_transactions(pieces: DataFrame, leg_bytes: int = STRETCH_BYTES) -> DataFrame:
     """Every request in the :func:`~hopscope.operators.reassembly.stream_pieces`, with its response if there is one.
 
     A message counts once its header is whole, and a stream is read up to its first gap or malformed part. The n-th
     final response answers the n-th request. Sizes are the body bytes present, and ``wait_ns`` runs from the request's
-    first byte to the response's.
+    first byte to the response's. Streams longer than ``leg_bytes`` are shared between tasks, which changes no result.
     """
     opening = F.decode(F.substring("content", 1, 64), "ISO-8859-1")
     asking = pieces.where((F.col("position") == 1) & opening.rlike(rf"\A[\r\n]*+(?:{TOKEN}(?: |\z)|\z)"))
-    asked = pieces.join(asking, list(STREAM), "left_semi")
-    requests = scratch_table(map_sorted_rows(asked, STREAM, "position", PIECE, _requests, REQUESTS))
-    replies, values = _reply_rows(pieces, requests), [*PIECE, "method", "request_number"]
-    responses = map_sorted_rows(replies, STREAM, F.asc_nulls_first("position"), values, _responses, RESPONSES)
+    asked, walk = pieces.join(asking, list(STREAM), "left_semi"), _walk(_requests, REQUEST)
+    any_long = not pieces.where(F.col("position") >= leg_bytes).isEmpty()
+    found = walk_in_legs(asked, walk, LIKELY_REQUEST, leg_bytes) if any_long else walk_whole(asked, walk)
+    requests = scratch_table(found)
     return (
-        requests.join(responses, [*STREAM, "request_number"], "left")
+        requests.join(_replies(pieces, requests, leg_bytes if any_long else None), [*STREAM, "message_number"], "left")
+        .withColumnRenamed("message_number", "request_number")
         .withColumn("wait_ns", F.try_subtract("answered_ns", "asked_ns"))
-        .drop("asked_ns", "answered_ns")
+        .drop("asked_ns", "answered_ns", "guessed_head")
     )

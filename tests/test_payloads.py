@@ -5,7 +5,7 @@ import struct
 
 import pytest
 
-from hopscope.operators import reassembly, tls, web
+from hopscope.operators import legs, reassembly, tls, web
 from hopscope.plans.lineage import scratch_table
 from hopscope.queries import payloads
 from hopscope.sources.captures import read_frames
@@ -106,6 +106,34 @@ def test_unusual_framing_loses_no_later_request(spark, tmp_path):
     assert sorted(result.select("request_number", "request_bytes").collect()) == [(1, 3), (2, 3), (3, 3), (4, 3)]
 
 
+def long_conversation(port, exchanges):
+    for back, side in enumerate(map(b"".join, zip(*exchanges))):
+        yield from (segment(start, side[start : start + 300], port, back) for start in range(0, len(side), 300))
+
+
+def test_long_connections_are_shared_between_tasks_whatever_they_hold(spark, tmp_path, monkeypatch):
+    def message(first_line, body):
+        return b"%s\r\nContent-Length: %d\r\n\r\n%s" % (first_line, len(body), body)
+
+    get, ok = b"GET / HTTP/1.1\r\n\r\n", message(b"HTTP/1.1 200 OK", b"x" * 150)
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + b"9\r\n123456789\r\n" * 150 + b"0\r\n\r\n"
+    head = b"HEAD / HTTP/1.1\r\n\r\n", ok[:-150]
+    plain = [(get, ok), (b"\r\n" + get, chunked), (message(b"PUT /a HTTP/1.1", b"y" * 400), b"HTTP/1.1 100 \r\n\r\n" + ok)]
+    decoys = message(b"POST / HTTP/1.1", b"-" * 900 + get), message(b"HTTP/1.1 200 OK", b"-" * 900 + ok)
+    tunnel = b"CONNECT a:1 HTTP/1.1\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n"
+    middles = [head, decoys, (b"broken\r\n", ok), (get, message(b"HTTP/1.1 200 OK", ok * 3)), tunnel]
+    frames = [list(long_conversation(port, [head, *plain * 4, own, *plain * 4])) for port, own in enumerate(middles)]
+    gapped = list(long_conversation(9, plain * 8))
+    data_dir = captured(tmp_path, {"a.pcap": [*sum(frames, []), *gapped[:9], *gapped[10:40], *gapped[41:]]})
+
+    walked_whole, walk_whole = [], legs.walk_whole
+    for module in (legs, web):
+        monkeypatch.setattr(module, "walk_whole", lambda rows, walk: walked_whole.append(rows) or walk_whole(rows, walk))
+    result = web.http_transactions(pieces_of(spark, data_dir, 256)[1], leg_bytes=768)
+    assert sorted(result.collect()) == sorted(plain_payloads.http_transactions(data_dir))
+    assert [{row.src_l4_port for row in rows.collect()} for rows in walked_whole] == [set(), set(), {3, 4}]
+
+
 def vector(size, *contents):
     return len(b"".join(contents)).to_bytes(size) + b"".join(contents)
 
