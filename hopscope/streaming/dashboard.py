@@ -29,7 +29,8 @@ from hopscope.streaming.flowlet_cells import FlowletCells
 from hopscope.streaming.upserts import UpsertTable
 from hopscope.streaming.watch import Watch, watch_folders
 
-FILE_POINT = ("capture_file", "capture_direction", "src_port_id", "dst_port_id")
+POINT = ("capture_direction", "src_port_id", "dst_port_id")
+FILE_POINT = ("capture_file", *POINT)
 TOTALS = schema_of(load=LONG, packet_count=LONG, total_bytes=LONG, payload_count=LONG, payload_bytes=LONG)
 PERIOD = schema_of(first_ts=DOUBLE, last_ts=DOUBLE)
 
@@ -63,7 +64,8 @@ class Dashboard:
             for name, rows in run_reports(lambda name: empty_table(spark, TABLES[name])).items()
         }
         files = StructType([*(PACKETS[name] for name in FILE_POINT), *TOTALS, *PERIOD])
-        self._files = UpsertTable(spark, f"{output}/summaries/files", files, FILE_POINT)
+        self._files = UpsertTable(spark, f"{output}/summaries/files", files, FILE_POINT, ["capture_file"], buckets=1)
+        self._points = UpsertTable(spark, f"{output}/summaries/points", files, POINT)
         self._cells, self._updates = FlowletCells(spark, f"{output}/summaries/cells"), f"{output}/summaries/updates"
 
     def read(self) -> dict[str, DataFrame]:
@@ -87,16 +89,16 @@ class Dashboard:
         return max(record_numbers(self._store.spark, self._updates), default=-1)
 
     def _update(self, changes: DataFrame, batch_id: int, anew: bool) -> None:
-        (self._files.replace if anew else self._files.upsert)(_file_totals(changes), batch_id)
-        steps = [partial(self._reports[name].replace, rows) for name, rows in self._network_reports().items()]
-        steps += [partial(step, changes, anew) for step in (self._update_flows, self._update_flowlets)]
-        run_together(self._store.spark, *(partial(step, batch_id) for step in steps))
+        totals = scratch_table(_file_totals(changes))
+        # This table is written first, so its last batch tells which update was begun.
+        (self._files.replace if anew else self._files.upsert)(totals, batch_id)
+        steps = (self._update_network, totals), (self._update_flows, changes), (self._update_flowlets, changes)
+        run_together(self._store.spark, *(partial(step, rows, anew, batch_id) for step, rows in steps))
 
     def _changes(self, now: Store, loads: list[int]) -> DataFrame:
         """The packets that ``loads`` brought (``is_added``), and those that they replaced."""
         delivered = now.stored_files(loads).select(F.col("file_name").alias("capture_file"))
-        held = self._files.read(before=loads[-1]).join(delivered, "capture_file", "left_semi")
-        replaced = held.select("capture_file", "load").distinct()
+        replaced = self._files.read(loads[-1], like=delivered).select("capture_file", "load").distinct()
         files_by_load = dict(replaced.groupBy("load").count().take(loads[-1]))
         added = now.packets_of(loads).withColumn("is_added", F.lit(True))
         if not files_by_load:
@@ -107,11 +109,22 @@ class Dashboard:
         removed = lookup_join(earlier, names, "capture_file", sum(files_by_load.values()), "id", "left_semi")
         return added.unionByName(removed.withColumn("is_added", F.lit(False)))
 
-    def _network_reports(self) -> dict[str, DataFrame]:
-        links, ports, switches = map(self._store.table, ("links", "ports", "switches"))
+    def _update_network(self, totals: DataFrame, anew: bool, batch_id: int) -> None:
+        """New files are added to their capture points. Only a replaced one, which can shorten a period, needs all."""
+        if anew:
+            parts = totals
+        elif self._files.read(batch_id, like=totals).isEmpty():
+            parts = totals.unionByName(self._points.read(batch_id), allowMissingColumns=True)
+        else:
+            parts = self._files.read(batch_id + 1)
         sums = (F.sum(name).alias(name) for name in TOTALS.names[1:])
         period = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-        points = scratch_table(self._files.read().groupBy(*FILE_POINT[1:]).agg(*sums, *period))
+        self._points.replace(parts.groupBy(*POINT).agg(*sums, *period), batch_id)
+        reports = self._network_reports(self._points.read(batch_id + 1)).items()
+        run_together(self._store.spark, *(partial(self._reports[name].replace, own, batch_id) for name, own in reports))
+
+    def _network_reports(self, points: DataFrame) -> dict[str, DataFrame]:
+        links, ports, switches = map(self._store.table, ("links", "ports", "switches"))
         sent = points.where(is_outbound()).select(F.col("src_port_id").alias("port_id"), "packet_count")
         activity = link_totals(points.where("total_bytes IS NOT NULL"), links)
         mean = rounded_quotient(F.sum("payload_bytes"), F.sum("payload_count"), 4).alias("avg_payload_length")
