@@ -73,11 +73,20 @@ def attempted_now(attempts: DataFrame, job: str) -> DataFrame:
     return attempts.withColumns({"attempted_at": now, "loaded_by": F.lit(job)})
 
 
-def _store_screened(store: Store, screened: DataFrame, options: LoadOptions, job: str) -> int:
+def _arrivals(delivery: Mapping[str, FileSet]) -> DataFrame:
+    """Each file's time in its folder, counted from 1970 so that the session's time zone plays no part."""
+    arrived_at = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(modified_at) AS arrived_at"
+    return union_all([files.listing for files in delivery.values()]).selectExpr("file_name", arrived_at)
+
+
+def _store_screened(
+    store: Store, screened: DataFrame, options: LoadOptions, job: str, arrivals: DataFrame | None = None
+) -> int:
     load = store.stage(screened.withColumnRenamed("file_name", "capture_file"))
     written = load.rows.withColumnRenamed("capture_file", "file_name")
-    rejects = screening.rejects_of(written.where(~F.col("is_packet")))
-    store.commit(load, attempted_now(screening.statuses_of(written), job), rejects, options)
+    attempts = attempted_now(screening.statuses_of(written), job)
+    attempts = attempts if arrivals is None else attempts.join(arrivals, "file_name", "left")
+    store.commit(load, attempts, screening.rejects_of(written.where(~F.col("is_packet"))), options)
     return load.number
 
 
@@ -93,7 +102,7 @@ def store_delivery(store: Store, delivery: Mapping[str, FileSet], options: LoadO
     options = _settled(store, options, delivery.get("captures"))
     screened = [_screened(store, kind, files, options) for kind, files in delivery.items() if files.workload.files]
     if screened:
-        return [_store_screened(store, union_all(screened), options, job)]
+        return [_store_screened(store, union_all(screened), options, job, _arrivals(delivery))]
     if not store.options():
         load = store.stage(empty_table(store.spark, PACKETS))
         store.commit(load, empty_table(store.spark, TABLES["ingest_log"]), options=options)

@@ -20,7 +20,8 @@ from hopscope.sources.store import EXPIRED, HISTORY_KEY, LOADED, Store
 
 def _dated_files(store: Store, arrivals: DataFrame | None) -> DataFrame:
     """Each ``capture_file`` that has not expired, with its ``load``, its ``rows_loaded`` and when it arrived."""
-    files = store.holdings().where(F.col("status") == LOADED).withColumnRenamed("attempted_at", "arrived_at")
+    logged = F.coalesce("arrived_at", "attempted_at")
+    files = store.holdings().where(F.col("status") == LOADED).withColumn("arrived_at", logged)
     if arrivals is not None:
         latest = arrivals.groupBy("file_name").agg(F.max("arrived_at").alias("given"))
         files = files.join(latest, "file_name", "left").withColumn("arrived_at", F.coalesce("given", "arrived_at"))
@@ -62,9 +63,10 @@ def expire_packets(
 ) -> list[str]:
     """Move every file that arrived more than ``retention`` before the ``present`` from the packets to the history.
 
-    A file's arrival is its greatest ``arrived_at`` among ``arrivals``, by ``file_name``, or else when it was stored.
-    Times without a zone are UTC. Other files keep their rows and ids, and no later load brings an expired file back.
-    A run that stopped is finished by the next, and a rerun changes nothing.
+    A file's arrival is its greatest ``arrived_at`` among ``arrivals``, by ``file_name``; else its time in the folder
+    that it was loaded from; else when it was stored. Times without a zone are UTC. Other files keep their rows and
+    ids, and no later load brings an expired file back. A run that stopped is finished by the next, and a rerun
+    changes nothing.
 
     Returns the superseded folders that earlier runs wrote. Expired packets are in them until they are deleted.
     """

@@ -29,6 +29,7 @@ from hopscope.schemas import FLOW
 
 BURST_WINDOWS_PER_SLICE = 100
 MOST_SPELLINGS = 64
+PAGE_PROBE_SECONDS = (0.01, 0.25, 4.0, 64.0, 1_024.0)
 
 
 def port_counts(packets: DataFrame, direction: str = "out") -> DataFrame:
@@ -123,17 +124,22 @@ def packet_browse(
     where: Column | str | None = None,
     after: tuple[float, int] | None = None,
     page_size: int = 100,
+    probe_seconds: Sequence[float] = (),
 ) -> DataFrame:
     """One page of packets in time order, with the switch and port that captured them.
 
     ``after`` is the ``(timestamp_seconds, id)`` of the previous page's last row. The page's last time is found
     from the time column alone, and both bounds reach the scan, so other columns are only read where the page lies.
+    In a table that is clustered by time, not even the later times need be read: the search is confined to the first
+    of the growing periods ``probe_seconds`` after the cursor that holds a whole page.
     """
     order, time = ("timestamp_seconds", "id"), F.col("timestamp_seconds")
     chosen = packets if where is None else packets.where(where)
     if after is not None:
         seconds, last_id = after
         chosen = chosen.where((time > seconds) | ((time == seconds) & (F.col("id") > last_id)))
+        probes = (chosen.where(time <= seconds + period) for period in probe_seconds)
+        chosen = next((near for near in probes if near.limit(page_size).count() == page_size), chosen)
     last_time = chosen.select(time).orderBy(time).limit(page_size).agg(F.max(time)).scalar()
     page = chosen.where(time <= last_time).orderBy(*order).limit(page_size).withColumn("port_id", capturing_port())
     named = on_switch(page, ports, switches, "left")

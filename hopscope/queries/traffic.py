@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopscope.operators import traffic
 from hopscope.queries.shared_sql import BYTES, FLOW, IN_FLOW, SEEN, VOLUME
+from hopscope.sources.store import Store
 from hopscope.sources.tables import read_table, read_tables
 
 
@@ -63,7 +64,8 @@ def packet_browse(
 ) -> DataFrame:
     """One page of the packet browser: the packets that follow a time and id, with their switch and port."""
     tables = read_tables(spark, data_dir, "packets", "ports", "switches")
-    return traffic.packet_browse(*tables, where, after, page_size)
+    is_compacted = Store(spark, data_dir).state().horizon > 0
+    return traffic.packet_browse(*tables, where, after, page_size, traffic.PAGE_PROBE_SECONDS if is_compacted else ())
 
 
 PACKET_BROWSE_SQL = f"""

@@ -24,7 +24,7 @@ from hopscope.functions.packets import is_outbound
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import conformed, empty_table, run_together
-from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, schema_of
+from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, TIME, schema_of
 from hopscope.sources.commits import Commit, ConcurrentWrite, add_commit, read_commit
 from hopscope.sources.storage import exists, remove
 
@@ -32,7 +32,7 @@ LOADED, EXPIRED = "loaded", "expired"
 # The kind of the lines and frames that gave no packet.
 UNUSED = "unused"
 INBOUND, OUTBOUND = "inbound", "outbound"
-ATTEMPT = schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, loaded_by=TEXT, first_load=LONG)
+ATTEMPT = schema_of(lines_read=LONG, rows_loaded=LONG, checksum=LONG, loaded_by=TEXT, arrived_at=TIME, first_load=LONG)
 LOAD_TABLES = {
     "rows": StructType(
         [*PACKETS, *schema_of(line_number=LONG, lines_read=LONG, file_reason=TEXT, line=TEXT, reason=TEXT, kind=TEXT)]
