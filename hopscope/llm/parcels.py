@@ -25,12 +25,14 @@ LANES_PER_PARTITION = 2
 Answerer = Callable[[int, pa.Table], pa.RecordBatch]
 
 
-def pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table, compression_level: int = 1) -> bytes:
     """A table as Parquet in memory. A column ``key`` packs best when it is sorted."""
     encodings = {}
     for name, kind in zip(table.column_names, table.schema.types):
         if name == "key":
             encodings[name] = "DELTA_BINARY_PACKED" if pa.types.is_integer(kind) else "DELTA_BYTE_ARRAY"
+        elif pa.types.is_large_binary(kind):
+            encodings[name] = "DELTA_LENGTH_BYTE_ARRAY"
         elif pa.types.is_list(kind):
             encodings[f"{name}.list.element"] = "BYTE_STREAM_SPLIT"
         elif pa.types.is_integer(kind) or pa.types.is_floating(kind):
@@ -40,6 +42,7 @@ def pack(table: pa.Table) -> bytes:
         table,
         sink,
         compression="zstd",
+        compression_level=compression_level,
         use_dictionary=False,
         column_encoding=encodings,
         write_statistics=False,

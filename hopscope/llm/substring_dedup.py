@@ -28,6 +28,7 @@ from hopscope.llm.fragments import Cutting, laid_end_to_end
 from hopscope.llm.parcels import pack, positions_by_shard, unpack
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import scratch_table
+from hopscope.session import session_settings
 
 TEXT_BYTES_PER_SHARD = 6 * 2**20
 # A shard is searched home by home, so that a suffix array stays small even if every fragment is a suspect.
@@ -37,6 +38,9 @@ SHARDS_PER_TASK = 16
 SIGHTINGS_IN_SAMPLE = 50
 MOST_CROWDED_ANCHORS = 100_000
 GREATEST_ID = 2**63 - 1
+COMPRESSION_LEVEL = 5
+# Frees the executors' disks of the fragments as soon as the spans are stored, and so before the texts are shuffled.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 PARCELS = pa.schema({"shard": pa.int64(), "parcel": pa.binary()})
 SPANS = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "end": pa.int32()})
@@ -94,7 +98,7 @@ def _repeats(fragments: pa.Table, length: int) -> pa.Table:
 
 def _addressed(table: pa.Table, first_shard: int, choices: int) -> dict:
     """A parcel for any one of several consecutive shards."""
-    parcel = pack(table)
+    parcel = pack(table, COMPRESSION_LEVEL)
     return {"shard": first_shard + crc32(parcel) % choices, "parcel": parcel}
 
 
@@ -229,4 +233,6 @@ def remove_repeated_substrings(
     crowded = crowded_anchors(texts, length, limit=max(shard_bytes // (2 * length), 2))
     spans = _repeated_spans(texts, Cutting(length, shards * HOMES_PER_SHARD, crowded), fan_out)
     found = spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        found = scratch_table(found)
     return map_batches(rows.join(found, list(ROW_KEY), "left").drop(*ROW_KEY), _cut_out, from_arrow_schema(RESULT))
