@@ -274,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_rejects, "store")
     command(_compact, "store").add_argument("--max-files", type=int, help="by default one per 256 MiB")
     expiry = command(_expire, "store")
-    expiry.add_argument("--days", type=float, required=True, help="how long a file's packets are kept after its arrival")
+    expiry.add_argument("--days", type=float, required=True, help="how long packets are kept after their file arrived")
     expiry.add_argument("--present", type=datetime.fromisoformat, help="the time to count back from, by default now")
     command(_history, "store")
     command(_merge_captures, "tables", "captures", "output")

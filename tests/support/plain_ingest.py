@@ -135,7 +135,7 @@ def merged_frames(data_dir):
     """The frames of the accepted captures, numbered in time order within their switch and day."""
     port_ids, outcomes, numbers = stored_port_ids(data_dir), capture_outcomes(data_dir), Counter()
     ports = {port_id: port for port, port_id in port_ids.items()}
-    accepted = (frame for frame in plain_captures.frames(data_dir) if outcomes[frame["capture_file"]].status == "loaded")
+    accepted = (row for row in plain_captures.frames(data_dir) if outcomes[row["capture_file"]].status == "loaded")
     for frame in sorted(accepted, key=lambda frame: (frame["epoch_ns"], frame["capture_file"], frame["packet_number"])):
         point = _capture_point(frame["capture_file"], port_ids)
         switch, port_number = ports[point["src_port_id"] or point["dst_port_id"]]

@@ -58,7 +58,8 @@ def test_extreme_times_and_lengths_are_kept_or_reported(spark, merge, tmp_path):
         "s1_1970-01-02.pcapng": (86_400 * 10**9, 101),
     }
     assert b"\xff" * 4 + b"c" in (tmp_path / "captures" / "s1_1970-01-02.pcapng").read_bytes()
-    assert spark.read.parquet(f"{tmp_path}/captures/rejects.parquet").collect() == [("s1-eth1_in.pcapng", 2, "bad_time")]
+    rejects = spark.read.parquet(f"{tmp_path}/captures/rejects.parquet")
+    assert rejects.collect() == [("s1-eth1_in.pcapng", 2, "bad_time")]
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_one_leaves_it(merge, tmp_path, monkeypatch):

@@ -118,7 +118,8 @@ def test_long_connections_are_shared_between_tasks_whatever_they_hold(spark, tmp
     get, ok = b"GET / HTTP/1.1\r\n\r\n", message(b"HTTP/1.1 200 OK", b"x" * 150)
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + b"9\r\n123456789\r\n" * 150 + b"0\r\n\r\n"
     head = b"HEAD / HTTP/1.1\r\n\r\n", ok[:-150]
-    plain = [(get, ok), (b"\r\n" + get, chunked), (message(b"PUT /a HTTP/1.1", b"y" * 400), b"HTTP/1.1 100 \r\n\r\n" + ok)]
+    upload = message(b"PUT /a HTTP/1.1", b"y" * 400), b"HTTP/1.1 100 \r\n\r\n" + ok
+    plain = [(get, ok), (b"\r\n" + get, chunked), upload]
     decoys = message(b"POST / HTTP/1.1", b"-" * 900 + get), message(b"HTTP/1.1 200 OK", b"-" * 900 + ok)
     tunnel = b"CONNECT a:1 HTTP/1.1\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n"
     middles = [head, decoys, (b"broken\r\n", ok), (get, message(b"HTTP/1.1 200 OK", ok * 3)), tunnel]
@@ -126,12 +127,12 @@ def test_long_connections_are_shared_between_tasks_whatever_they_hold(spark, tmp
     gapped = list(long_conversation(9, plain * 8))
     data_dir = captured(tmp_path, {"a.pcap": [*sum(frames, []), *gapped[:9], *gapped[10:40], *gapped[41:]]})
 
-    walked_whole, walk_whole = [], legs.walk_whole
+    unshared, walk_whole = [], legs.walk_whole
     for module in (legs, web):
-        monkeypatch.setattr(module, "walk_whole", lambda rows, walk: walked_whole.append(rows) or walk_whole(rows, walk))
+        monkeypatch.setattr(module, "walk_whole", lambda rows, walk: unshared.append(rows) or walk_whole(rows, walk))
     result = web.http_transactions(pieces_of(spark, data_dir, 256)[1], leg_bytes=768)
     assert sorted(result.collect()) == sorted(plain_payloads.http_transactions(data_dir))
-    assert [{row.src_l4_port for row in rows.collect()} for rows in walked_whole] == [set(), set(), {3, 4}]
+    assert [{row.src_l4_port for row in rows.collect()} for rows in unshared] == [set(), set(), {3, 4}]
 
 
 def vector(size, *contents):
