@@ -252,7 +252,8 @@ def write_token_store(
 
     The folder must be new, and reachable from every executor. No special tokens are added and nothing is truncated.
     ``by_word`` encodes each distinct word once, which is several times faster; it gives the same ids only for
-    tokenizers that drop white space.
+    tokenizers that drop white space. A special token that a text spells out, such as ``<|endoftext|>``, gets that
+    token's id, as the library gives it by default.
 
     A null or empty text is stored as the end id alone. Every row is stored: a null id comes last, and rows that
     share an id follow each other in the order of a hash of their texts. A task's file appears whole or not at all

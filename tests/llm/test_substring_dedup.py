@@ -71,8 +71,8 @@ def test_worked_example(spark):
 
 def test_odd_rows(spark):
     shared = "é" * 30
-    rows = [*odd_rows(), (5, shared), (5, shared + "!"), (6, "è" + shared[:25]), (None, shared), (3_000, "a" * 400_000)]
-    assert_plain(spark, [*rows, (3_001, prose(1, 70_000)[200_000:300_001]), *[(3_002, prose(2, 30))] * 2])
+    ties = [(5, shared), (5, shared + "!"), (6, "è" + shared[:25]), (None, shared), *[(3_002, prose(2, 30))] * 2]
+    assert_plain(spark, [*odd_rows(), *ties, (3_000, "a" * 400_000), (3_001, prose(1, 70_000)[200_000:300_001])])
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
 
