@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A load writes three kinds of file at once, and need not sort its rows by kind if it may keep all three open.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Otherwise the first lower() in each JVM stalls all its tasks while Unicode case tables are built.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression makes the wide decoding plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
