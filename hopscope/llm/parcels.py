@@ -6,9 +6,10 @@ for that shard. Busy shards are copied into several lanes, and a task streams it
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import accumulate, groupby
 from math import ceil
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from hopscope.llm.batches import map_batches
 
 PARCELS = "shard long, origin long, parcel binary"
 MERGE_AFTER_ROWS = 500_000
-LANES_PER_PARTITION = 2
+LANES_PER_CORE = 16
+MOST_STRETCH = 16
+# Beyond this, a task takes several shards or lanes in turn.
+MOST_TASKS = 100_000
 
 Answerer = Callable[[int, pa.Table], pa.RecordBatch]
 
@@ -89,15 +93,28 @@ def summed(tallies: Iterable[pa.Table]) -> pa.Table:
     return total(held).sort_by("key").combine_chunks()
 
 
-def lanes_for(spark: SparkSession, loads: Mapping[int, float], load_per_lane: float) -> Column:
-    """The number of lanes of a row's ``shard``, from the expected load of each shard; one where none is known.
+def _of_shard(values: Iterable[int], default: int) -> Column:
+    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+    return F.coalesce(F.get(listed, "shard"), F.lit(default))
 
-    Every lane costs a copy of its shard, so lanes get longer once there are several for each shuffle partition.
+
+class Lanes(NamedTuple):
+    """The ``count`` of the lanes of a row's ``shard``, how many lanes come ``before`` those, and the ``total``."""
+
+    count: Column
+    before: Column
+    total: int
+
+
+def lanes_for(spark: SparkSession, loads: Mapping[int, float], load_per_lane: float) -> Lanes:
+    """Lanes for the expected load of each shard; one where none is known.
+
+    Every lane costs a copy of its shard, so lanes get longer once there are many for each core, but only so far.
     """
-    most_lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    load_per_lane = max(load_per_lane, sum(loads.values()) / most_lanes)
-    lanes = (max(1, ceil(loads.get(shard, 0) / load_per_lane)) for shard in range(max(loads, default=0) + 1))
-    return F.coalesce(F.get(F.split(F.lit(",".join(map(str, lanes))), ",").cast("array<int>"), "shard"), F.lit(1))
+    plenty = LANES_PER_CORE * spark.sparkContext.defaultParallelism
+    load_per_lane = min(max(load_per_lane, sum(loads.values()) / plenty), MOST_STRETCH * load_per_lane)
+    counts = [max(1, ceil(loads.get(shard, 0) / load_per_lane)) for shard in range(max(loads, default=0) + 1)]
+    return Lanes(_of_shard(counts, 1), _of_shard(accumulate(counts, initial=0), 0), sum(counts))
 
 
 def _by_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, pa.Table]]]]:
@@ -115,21 +132,21 @@ def _in_lanes(rows: DataFrame, lanes: Column) -> DataFrame:
     return rows.select("shard", "origin", "parcel", F.pmod(F.hash("origin", "shard"), lanes).alias("lane"))
 
 
-def merge_tallies(tallies: DataFrame, lanes: Column | None = None) -> DataFrame:
+def merge_tallies(tallies: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """One parcel per shard with the sums of all its ``tallies``, added up within ``lanes`` first if there are any."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, received in _by_lane(batches):
             yield parcels(0, [(shard, summed(table for _, table in received))])
 
-    for width in ([] if lanes is None else [lanes]) + [F.lit(1)]:
+    for width in ([] if lanes is None else [lanes.count]) + [F.lit(1)]:
         dealt = _in_lanes(tallies, width).repartition("shard", "lane")
         tallies = map_batches(dealt.sortWithinPartitions("shard", "lane"), merge, PARCELS)
     return tallies
 
 
 def join_shards(
-    shards: DataFrame, requests: DataFrame, lanes: Column, serve: Callable[[pa.Table | None], Answerer], schema: str
+    shards: DataFrame, requests: DataFrame, lanes: Lanes, serve: Callable[[pa.Table | None], Answerer], schema: str
 ) -> DataFrame:
     """Answer every parcel of ``requests`` from the one parcel that ``shards`` has for its shard.
 
@@ -146,11 +163,11 @@ def join_shards(
                     answer = answer or serve(counts)
                     yield answer(origin, table)
 
-    copies = shards.select("shard", "parcel", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    copies = shards.select("shard", "parcel", F.explode(F.sequence(F.lit(0), lanes.count - 1)).alias("lane"))
     return (
-        _in_lanes(requests, lanes)
+        _in_lanes(requests, lanes.count)
         .unionByName(copies, allowMissingColumns=True)
-        .repartition("shard", "lane")
+        .repartitionById(min(lanes.total, MOST_TASKS), lanes.before + F.col("lane"))
         .sortWithinPartitions("shard", "lane", F.asc_nulls_first("origin"))
         .transform(map_batches, answer_all, schema)
     )
