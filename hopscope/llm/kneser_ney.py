@@ -37,7 +37,7 @@ START, END, UNKNOWN, FIRST_WORD = range(4)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 TOKENS_PER_SHARD = 500_000
 MOST_SHARDS = 4_096
-TEXT_BYTES_PER_LANE = 32 * 2**20
+TEXT_BYTES_PER_LANE = 24 * 2**20
 # Logarithms are added as whole multiples of this, so that sums do not depend on the order in which tasks finish.
 LOG_UNIT = 2.0**-24
 
@@ -98,14 +98,25 @@ def _order_of(keys: np.ndarray) -> np.ndarray:
     return np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
 
 
+def _as_column(keys: np.ndarray) -> pa.Array:
+    """Keys as one value each: a number, or the bytes of several."""
+    if len(keys) == 1:
+        return pa.array(keys[0])
+    spelled = pa.py_buffer(keys.T.astype(">i8").tobytes())
+    return pa.Array.from_buffers(pa.binary(8 * len(keys)), keys.shape[1], [None, spelled])
+
+
+def _as_keys(column: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_integer(column.type):
+        return column.to_numpy()[None]
+    return np.frombuffer(b"".join(column.to_pylist()), ">i8").reshape(len(column), -1).T
+
+
 def _tally(keys: np.ndarray, coding: Coding) -> pa.RecordBatch:
-    """Parcels with the count of each n-gram, whose ``key`` is spelled in bytes so that it can be of any width."""
-    keys = keys[:, _order_of(keys)]
+    keys = keys.take(_order_of(keys), axis=1)
     edges = np.flatnonzero(np.diff(keys, prepend=-1, append=-1).any(axis=0))
-    distinct = keys[:, edges[:-1]]
-    spelled = pa.py_buffer(distinct.T.astype(">i8").tobytes())
-    column = pa.Array.from_buffers(pa.binary(8 * len(keys)), len(edges) - 1, [None, spelled])
-    return tally_parcels(0, pa.table({"key": column, "count": np.diff(edges)}), coding.shard_of(distinct))
+    distinct = keys.take(edges[:-1], axis=1)
+    return tally_parcels(0, pa.table({"key": _as_column(distinct), "count": np.diff(edges)}), coding.shard_of(distinct))
 
 
 def _pairs(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -126,9 +137,7 @@ class ContextTrie:
     """
 
     def __init__(self, shard: pa.Table, coding: Coding) -> None:
-        spelled = shard["key"].combine_chunks()
-        keys = np.frombuffer(spelled.buffers()[1], ">i8", len(spelled) * spelled.type.byte_width // 8)
-        *context, words = coding.ids_of(keys.reshape(len(spelled), -1).T)
+        *context, words = coding.ids_of(_as_keys(shard["key"]))
         self._branches, nodes = [], [np.zeros_like(words)]
         for ids in context:
             branches, children = np.unique(_pairs(nodes[-1], ids), return_inverse=True)
@@ -268,8 +277,8 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
         trie = None if counts is None else ContextTrie(counts, coding)
         orders = [Order(*level, taken) for level, taken in zip(trie.levels[1:], discounts)] if trie else []
 
-        def costs_of(keys: np.ndarray) -> np.ndarray:
-            *context, words = coding.ids_of(keys)
+        def costs_of(steps: np.ndarray) -> np.ndarray:
+            *context, words = _ids_from(steps)
             probabilities = unigrams[words]
             for order, nodes in zip(orders, trie.nodes_of(context) if trie else ()):
                 probabilities = order.interpolated(nodes, words, probabilities)
@@ -279,7 +288,7 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
             doc_ids, text_hashes, steps, owners = (column[0].values for column in request.columns)
             steps, owners = steps.to_numpy().reshape(-1, len(owners)), owners.to_numpy()
             is_first = np.append(True, steps[:, 1:].any(axis=0))
-            costs = costs_of(np.cumsum(steps, axis=1).compress(is_first, axis=1))
+            costs = costs_of(steps.compress(is_first, axis=1))
             sums = np.zeros(len(doc_ids), np.int64)
             np.add.at(sums, owners, np.rint(costs / LOG_UNIT).astype(np.int64)[np.cumsum(is_first) - 1])
             return pa.record_batch([doc_ids, text_hashes, sums, np.bincount(owners)], [*ROW_KEY, "cost", "tokens"])
@@ -293,10 +302,27 @@ def log_perplexities(docs: DataFrame, model: NgramModel, text_bytes: int) -> Dat
     return answers.groupBy(*ROW_KEY).agg((F.sum("cost") / F.sum("tokens") * LOG_UNIT).alias("log_perplexity"))
 
 
+def _steps_to(ids: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Sorted n-grams, place by place. While one agrees with the n-gram before, its ids are given as differences."""
+    agrees = True
+    for own in ids:
+        differences = np.diff(own, prepend=0)
+        yield np.where(agrees, differences, own)
+        agrees &= differences == 0
+
+
+def _ids_from(steps: np.ndarray) -> Iterator[np.ndarray]:
+    agrees = True
+    for own in steps:
+        sums = np.cumsum(own, dtype=np.int64)
+        yield sums - np.maximum.accumulate(np.where(agrees, 0, sums - own))
+        agrees &= own == 0
+
+
 def _requests(chunk: pa.RecordBatch, coding: Coding) -> Iterator[tuple[int, pa.Table]]:
     """For each shard, one row of lists: the keys of its documents, its n-grams, and the document that owns each.
 
-    The n-grams are sorted and given as steps from one to the next, which are small and compress well.
+    The n-grams are sorted and given as :func:`_steps_to` them, which are small and compress well.
     """
     keys, lengths = coding.keys(utf8_texts(chunk))
     order = _order_of(keys)
@@ -304,6 +330,6 @@ def _requests(chunk: pa.RecordBatch, coding: Coding) -> Iterator[tuple[int, pa.T
     for shard, own in positions_by_shard(coding.shard_of(keys)):
         is_present = np.bincount(rows[own], minlength=len(chunk)) > 0
         lists = {name: chunk[name].filter(is_present) for name in ROW_KEY}
-        lists["steps"] = np.diff(keys.take(own, axis=1), prepend=0).ravel()
+        lists["steps"] = np.concatenate([*_steps_to(coding.ids_of(keys.take(own, axis=1)))], dtype=np.int32)
         lists["owners"] = (np.cumsum(is_present, dtype=np.int32) - 1)[rows[own]]
         yield shard, pa.table({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})

@@ -11,6 +11,14 @@ from hopscope.llm.documents import ROW_KEY, kept_rows, keyed_texts
 from hopscope.llm.sampling import lowest_hashes
 from hopscope.plans.crowding import broadcast_if_small, lookup_join
 from hopscope.plans.lineage import scratch_table
+from hopscope.session import releasing_shuffles
+
+
+def _catalog(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Every row's key, ``lang`` and ``size``, and whether it is ``trusted``."""
+    rows = keyed_texts(docs, "lang").select(*ROW_KEY, "lang", F.octet_length("text").alias("size"))
+    ids = scratch_table(trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct())
+    return scratch_table(lookup_join(rows, ids, "doc_id", ids.count(), "text_hash", "left").fillna(False))
 
 
 def _training_sample(catalog: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
@@ -58,14 +66,12 @@ def classify_quality(
     ``lang`` is the language with the empty name; a null id is never trusted. Repeated rows all get the same result.
     Further columns are ignored, whatever their names, and no rows give no rows.
     """
-    rows = keyed_texts(docs, "lang").select(*ROW_KEY, "lang", F.octet_length("text").alias("size"))
-    ids = scratch_table(trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct())
-    catalog = scratch_table(lookup_join(rows, ids, "doc_id", ids.count(), "text_hash", "left").fillna(False))
-    sample = broadcast_if_small(
-        scratch_table(_training_sample(catalog, training_documents, training_bytes)), training_documents
-    )
-    texts = scratch_table(keyed_texts(docs).join(sample, "text_hash", "left_semi").select("text").distinct())
-    model = kneser_ney.train(texts, order, stutters_unknown)
+    with releasing_shuffles(docs.sparkSession):
+        catalog = _catalog(docs, trusted)
+        sample = scratch_table(_training_sample(catalog, training_documents, training_bytes))
+        sample = broadcast_if_small(sample, training_documents)
+        texts = scratch_table(keyed_texts(docs).join(sample, "text_hash", "left_semi").select("text").distinct())
+        model = kneser_ney.train(texts, order, stutters_unknown)
     scores = kneser_ney.log_perplexities(docs, model, catalog.agg(F.sum("size")).first()[0] or 0)
 
     # Unlike a bare column, a struct equals itself where it holds a null id.
