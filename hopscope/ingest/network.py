@@ -51,13 +51,14 @@ def catalogue_topologies(documents: DataFrame, output: str) -> DataFrame:
 
 def import_network(store: Store, table: Callable[[str], DataFrame], names: Iterable[str] = NETWORK_TABLES) -> None:
     """Start a store from copies of the network tables that ``table`` gives by name. Those it has are left alone."""
+    store = store.snapshot()
     missing = [name for name in names if not store.has_table(name) or store.table(name).isEmpty()]
     run_together(store.spark, *(partial(store.append, name, table(name)) for name in missing))
 
 
 def _insert_absent(store: Store, name: str, incoming: DataFrame, keys: Sequence[str], position: str) -> None:
     """Append the earliest incoming row of each key that the table lacks, with consecutive ids in document order."""
-    order = ["saved_at", "topology_file", position]
+    store, order = store.snapshot(), ["saved_at", "topology_file", position]
     values = [column for column in NETWORK_TABLES[name].names if column in incoming.columns and column not in keys]
     absent, count = checkpointed_with_count(
         incoming.join(store.table(name), list(keys), "left_anti")

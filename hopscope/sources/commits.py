@@ -22,12 +22,14 @@ class ConcurrentWrite(RuntimeError):
 class Commit:
     """A store as of one record.
 
-    ``loads`` names the folder of each load, and ``history`` the folders of the traffic history. ``added`` is the load
-    that this commit brought, if any. A compaction has dropped rows that the loads up to ``horizon`` replaced, so
-    whoever has seen fewer loads cannot catch up by differences. ``superseded`` folders are read no more.
+    ``network`` names the folders of each network table, ``loads`` the folder of each load, and ``history`` those of
+    the traffic history. ``added`` is the load that this commit brought, if any. A compaction has dropped rows that the
+    loads up to ``horizon`` replaced, so whoever has seen fewer loads cannot catch up by differences. ``superseded``
+    folders are read no more.
     """
 
     number: int = 0
+    network: Mapping[str, Sequence[str]] = field(default_factory=dict)
     loads: Mapping[int, str] = field(default_factory=dict)
     added: int | None = None
     highest_id: int = 0
@@ -55,5 +57,6 @@ def add_commit(spark: SparkSession, folder: str, base: Commit, change: Callable[
     """Record ``change(base)``. If others came first, it is applied to their record, which it may refuse by raising."""
     while True:
         with suppress(FileExistsError):
-            return write_record(spark, folder, base.number + 1, asdict(replace(change(base), number=base.number + 1)))
+            record = change(replace(base, number=base.number + 1, added=None))
+            return write_record(spark, folder, record.number, asdict(record))
         base = read_commit(spark, folder)

@@ -2,7 +2,7 @@
 
 ::
 
-    switches.parquet/  ports.parquet/  links.parquet/  end_hosts.parquet/  commits/<n>.json
+    commits/<n>.json  switches/write=<id>/  ports/write=<id>/  links/write=<id>/  end_hosts/write=<id>/
     rows/load=<n>/write=<id>/kind=inbound|outbound|unused/
     rejects/load=<n>/write=<id>/  ingest_log/load=<n>/write=<id>/  history/load=<n>/write=<id>/
 
@@ -42,7 +42,7 @@ LOAD_TABLES = {
 }
 HISTORY_KEY = schema_of(arrival_day=DateType(), port_id=LONG, capture_direction=TEXT, protocol=TEXT)
 HISTORY = StructType([*HISTORY_KEY, *schema_of(file_count=LONG, packet_count=LONG, total_bytes=LONG)])
-SCHEMAS = {**LOAD_TABLES, "history": HISTORY}
+SCHEMAS = {**NETWORK_TABLES, **LOAD_TABLES, "history": HISTORY}
 
 
 @dataclass(frozen=True)
@@ -97,17 +97,26 @@ class Store:
         """One of ``packets``, ``switches``, ``ports``, ``links`` and ``end_hosts``."""
         if name == "packets":
             return self.packets().drop("line_number")
-        if not self.has_table(name):
-            return empty_table(self.spark, NETWORK_TABLES[name])
-        return self.spark.read.schema(NETWORK_TABLES[name]).parquet(f"{self.root}/{name}.parquet")
+        return self._read(name, self.state().network.get(name, ())).drop("load")
 
     def has_table(self, name: str) -> bool:
         """Whether a network table has been written."""
-        return exists(self.spark, f"{self.root}/{name}.parquet")
+        return name in self.state().network
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a network table, creating it if need be. Columns that ``rows`` lacks stay null."""
-        conformed(rows, NETWORK_TABLES[name]).write.mode("append").parquet(f"{self.root}/{name}.parquet")
+        """Add rows to a network table, creating it if need be. Columns that ``rows`` lacks stay null.
+
+        If another job adds to that table first, the two may have chosen the same ids, and this one is refused.
+        """
+        base, folder = self.state(), self._new_folder()
+        self._write(name, folder, rows)
+
+        def with_rows(latest: Commit) -> Commit:
+            if latest.network.get(name) != base.network.get(name):
+                raise ConcurrentWrite(f"another job has meanwhile added {name} to {self.root}")
+            return replace(latest, network={**latest.network, name: [*base.network.get(name, ()), folder]})
+
+        self._publish(base, folder, with_rows)
 
     @property
     def commit_folder(self) -> str:
@@ -249,7 +258,6 @@ class Store:
             return replace(
                 latest,
                 loads={load: name for load, name in latest.loads.items() if load > up_to_load} | {up_to_load: folder},
-                added=None,
                 horizon=base.last_load,
                 superseded=[*filter(self._paths_of, latest.superseded), *merged.values()],
             )
@@ -266,8 +274,9 @@ class Store:
             self._discard(folder, LOAD_TABLES)
         return [path for folder in superseded for path in self._paths_of(folder)]
 
-    def _new_folder(self, load: int) -> str:
-        self._own_folders.add(folder := f"load={load}/write={uuid.uuid4().hex}")
+    def _new_folder(self, load: int | None = None) -> str:
+        folder = (f"load={load}/" if load else "") + f"write={uuid.uuid4().hex}"
+        self._own_folders.add(folder)
         return folder
 
     def _paths_of(self, folder: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopscope.schemas import TABLES
+from hopscope.schemas import NETWORK_TABLES, TABLES
 from hopscope.sources.storage import stored_bytes
 from hopscope.sources.store import Store
 
@@ -11,8 +11,8 @@ BYTES_PER_CORE = 4 * 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, or the table of that name if ``data_dir`` is a store."""
-    store = Store(spark, data_dir)
-    if name == "packets" and store.loads():
+    store = Store(spark, data_dir).snapshot()
+    if store.state().number and name in ("packets", *NETWORK_TABLES):
         return store.table(name)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 

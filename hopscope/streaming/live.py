@@ -74,15 +74,15 @@ class LiveReport:
 class Totals:
     """Running totals per ``keys``: ``of`` aggregates packets, and ``merges`` add up rows that it gave.
 
-    On a stream of packets, Spark keeps them as state under ``settings``. A store's loads are scanned within each
-    batch, out of that state's reach, so there they are kept in a table. A sink gets the totals that a batch changed,
-    or in ``mode`` "complete" all of them.
+    On a stream of packets, Spark keeps them as state. A store's loads are scanned within each batch, out of that
+    state's reach, so there they are kept in a table. Unless their number ``grows`` with the traffic, either is kept
+    in few pieces. A sink gets the totals that a batch changed, or in ``mode`` "complete" all of them.
     """
 
     of: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
     merges: Sequence[Column]
-    settings: Mapping[str, str]
+    grows: bool = False
     mode: str = "update"
 
 
@@ -101,10 +101,10 @@ def _from_rows(
 
 def _from_totals(packets: PacketStream, totals: Totals, sink: BatchSink, table: UpsertTable) -> LiveReport:
     if not isinstance(packets, StoreStream):
-        return LiveReport(totals.of(packets), totals.mode, sink, table, totals.settings)
+        return LiveReport(totals.of(packets), totals.mode, sink, table, GROWING_STATE if totals.grows else SMALL_STATE)
 
     def add_and_store(added: DataFrame, batch_id: int) -> None:
-        added, buckets = scratch_table(added), 1 if totals.settings is SMALL_STATE else BUCKETS
+        added, buckets = scratch_table(added), BUCKETS if totals.grows else 1
         kept = UpsertTable(table.spark, f"{table.path}/totals", added.schema, totals.keys, totals.keys, buckets)
         earlier = kept.read(batch_id, like=None if totals.mode == "complete" else added)
         merged = scratch_table(added.unionByName(earlier).groupBy(*totals.keys).agg(*totals.merges))
@@ -122,7 +122,7 @@ def live_packets_per_port(packets: PacketStream, ports: DataFrame, switches: Dat
         table.replace(port_shares(counts, ports, switches), batch_id)
 
     merges = [F.sum("packet_count").alias("packet_count")]
-    return _from_totals(packets, Totals(port_counts, ["port_id"], merges, SMALL_STATE, "complete"), store, table)
+    return _from_totals(packets, Totals(port_counts, ["port_id"], merges, mode="complete"), store, table)
 
 
 def live_link_throughput(
@@ -138,7 +138,7 @@ def live_link_throughput(
         table.upsert(throughput_report(changed, endpoints), batch_id)
 
     merges = [merge(name).alias(name) for merge, name in zip((F.sum, F.min, F.max), ACTIVITY)]
-    return _from_totals(packets, Totals(activity, ["link_id"], merges, SMALL_STATE), store, table)
+    return _from_totals(packets, Totals(activity, ["link_id"], merges), store, table)
 
 
 def live_top_talkers(
@@ -170,7 +170,7 @@ def live_top_talkers(
         ranking = busiest(contenders, "window_start", "src_ip", k)
         table.upsert(ranking.where(~F.col("rank").eqNullSafe(F.col("rank_if_unchanged"))), batch_id)
 
-    totals = Totals(counted, ["window_start", "src_ip"], summed_volume(), GROWING_STATE)
+    totals = Totals(counted, ["window_start", "src_ip"], summed_volume(), grows=True)
     return _from_totals(packets, totals, store, table)
 
 
@@ -274,4 +274,4 @@ def live_unanswered_syns(
         F.max("last_answer").alias("last_answer"),
         F.min("next_answer").alias("next_answer"),
     ]
-    return _from_totals(packets, Totals(sliced, [*connection, SLICE], merges, GROWING_STATE), store, table)
+    return _from_totals(packets, Totals(sliced, [*connection, SLICE], merges, grows=True), store, table)

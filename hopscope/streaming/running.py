@@ -58,7 +58,7 @@ PacketStream = DataFrame | StoreStream
 def packet_stream(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> PacketStream:
     """The Parquet packet files that appear in ``folder`` or below it; for a store, its :class:`StoreStream`."""
     store = Store(spark, folder.rstrip("/").removesuffix("/rows"))
-    if store.loads() or store.has_table("ports"):
+    if store.state().number:
         return StoreStream(store)
     reader = spark.readStream.schema(PACKETS).options(recursiveFileLookup=True, **NO_FILE_IS_LATE)
     if max_bytes_per_batch:
