@@ -7,6 +7,7 @@ through one of the :mod:`~hopscope.operators.legs` of a long one, holding a piec
 import re
 import sys
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
@@ -36,6 +37,8 @@ LIKELY_RESPONSE = r"HTTP/1\.[01] [1-5][0-9][0-9] "
 # The methods that change how their response is framed.
 FRAMING_METHODS = ("HEAD", "CONNECT")
 PIECE = ("position", "content", "frame_offsets", "frame_times")
+NO_PIECE = (inf, b"", [], [])
+PIECES_AHEAD = 64
 REQUEST = "method string, target string, host string, request_bytes long, asked_ns long"
 RESPONSE = "status int, response_bytes long, answered_ns long, guessed_head boolean"
 
@@ -78,14 +81,15 @@ class MessageReader:
 
     def __init__(self, pieces: Iterator[tuple], start: int, stop: int | None) -> None:
         self._pieces, self._next_position, self._stop, self.outcome = pieces, start, stop, None
-        self._content, self._at, self._offsets, self._times = b"", 0, [], []
+        self._content, self._at, self._offsets, self._times, self._ahead = b"", 0, [], [], deque()
 
     def _finish(self, outcome: str = ENDED) -> None:
         self.outcome = self.outcome or outcome
 
     def _has_more(self) -> bool:
         if not self.outcome and self._at >= len(self._content):
-            position, content, self._offsets, self._times = next(self._pieces, (inf, b"", [], []))
+            piece = self._ahead.popleft() if self._ahead else next(self._pieces, NO_PIECE)
+            position, content, self._offsets, self._times = piece
             if position > self._next_position:
                 self._finish(OVERRAN if self._next_position == self._stop else ENDED)
             else:
@@ -152,13 +156,22 @@ class MessageReader:
         self._finish()
         return total
 
+    def _response_begins(self, distance: float) -> bool:
+        """Whether the leg's stop or a status line seems to lie that far ahead. Only a few pieces are read for it."""
+        wanted = self._next_position - len(self._content) + self._at + distance
+        if wanted == self._stop:
+            return True
+        while len(self._ahead) < PIECES_AHEAD and (not self._ahead or self._ahead[-1][0] <= wanted):
+            self._ahead.append(next(self._pieces, NO_PIECE))
+        held = [(self._next_position - len(self._content), self._content), *self._ahead]
+        position, content, *_ = held[bisect_right(held, wanted, key=itemgetter(0)) - 1]
+        at = wanted - position
+        return at < len(content) and b"HTTP/1.".startswith(content[at : at + 7])
+
     def seems_to_answer_head(self, fields: Fields) -> bool:
         """Whether the next response seems to begin right after this header, rather than after the body it states."""
-        if self._is_at_stop() or not self._has_more():
-            return True
-        behind = self._at + min(_stated_length(fields) or inf, len(self._content))
-        here, there = (self._content[at : at + 7] for at in (self._at, behind))
-        return b"HTTP/1.".startswith(here) and there != b"HTTP/1."
+        length = _stated_length(fields)
+        return self._response_begins(0) and not (length and self._response_begins(length))
 
 
 def _requests(pieces: Iterable[tuple]) -> Iterator[tuple]:

@@ -122,7 +122,9 @@ def test_long_connections_are_shared_between_tasks_whatever_they_hold(spark, tmp
     plain = [(get, ok), (b"\r\n" + get, chunked), upload]
     decoys = message(b"POST / HTTP/1.1", b"-" * 900 + get), message(b"HTTP/1.1 200 OK", b"-" * 900 + ok)
     tunnel = b"CONNECT a:1 HTTP/1.1\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n"
-    middles = [head, decoys, (b"broken\r\n", ok), (get, message(b"HTTP/1.1 200 OK", ok * 3)), tunnel]
+    responses_as_body = message(b"HTTP/1.1 200 OK", ok * 3)
+    misleading = head[0] + get * 3, responses_as_body
+    middles = [(get, responses_as_body), decoys, (b"broken\r\n", ok), misleading, tunnel, head]
     frames = [list(long_conversation(port, [head, *plain * 4, own, *plain * 4])) for port, own in enumerate(middles)]
     gapped = list(long_conversation(9, plain * 8))
     data_dir = captured(tmp_path, {"a.pcap": [*sum(frames, []), *gapped[:9], *gapped[10:40], *gapped[41:]]})
