@@ -7,11 +7,13 @@ Pointers are updated at once, so the buckets that come later are split by all th
 
 import numpy as np
 
+Bytes = bytes | memoryview
+
 GRAM_BYTES = 8
 SUFFIXES_AT_ONCE = 2**14
 
 
-def grams(text: bytes) -> np.ndarray:
+def grams(text: Bytes) -> np.ndarray:
     """A view of ``text`` with the q-gram at each position as one number. Numbers are ordered as the bytes are."""
     return np.ndarray(max(len(text) - GRAM_BYTES + 1, 0), ">u8", text, strides=1)
 
@@ -21,7 +23,7 @@ def gram_offsets(length: int) -> list[int]:
     return [*range(0, length - GRAM_BYTES, GRAM_BYTES), length - GRAM_BYTES]
 
 
-def sorted_suffixes(text: bytes, depth: int, suffixes_at_once: int = SUFFIXES_AT_ONCE) -> np.ndarray:
+def sorted_suffixes(text: Bytes, depth: int, suffixes_at_once: int = SUFFIXES_AT_ONCE) -> np.ndarray:
     """The start of every suffix, in the order of their first ``depth`` bytes. Zero bytes follow the end."""
     size = len(text)
     suffixes, pointers = np.arange(size), np.full(size + depth, -1)
@@ -35,7 +37,7 @@ def sorted_suffixes(text: bytes, depth: int, suffixes_at_once: int = SUFFIXES_AT
         suffixes[rows], pointers[own] = own, np.maximum.accumulate(rows * opens[:-1])
         return rows[~(opens[:-1] & opens[1:])]
 
-    tied = split(np.arange(size), grams(text + bytes(GRAM_BYTES - 1)).astype(np.uint64))
+    tied = split(np.arange(size), grams(bytes(text) + bytes(GRAM_BYTES - 1)).astype(np.uint64))
     bucket_starts = pointers[suffixes[tied[::suffixes_at_once]]]
     for rows in np.split(tied, np.searchsorted(tied, bucket_starts)):
         offset = GRAM_BYTES
@@ -45,7 +47,7 @@ def sorted_suffixes(text: bytes, depth: int, suffixes_at_once: int = SUFFIXES_AT
     return suffixes
 
 
-def group_starts(text: bytes, suffixes: np.ndarray, length: int) -> np.ndarray:
+def group_starts(text: Bytes, suffixes: np.ndarray, length: int) -> np.ndarray:
     """The rows at which sorted suffixes, all of ``length`` bytes or more, begin with a new string of that length."""
     codes, equal = grams(text), np.arange(1, len(suffixes))
     for offset in gram_offsets(length):

@@ -12,31 +12,32 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyarrow import compute
 
 from hopscope.llm.batches import borders_of, ranges
-from hopscope.llm.bucket_refinement import GRAM_BYTES, gram_offsets, grams
+from hopscope.llm.bucket_refinement import GRAM_BYTES, Bytes, gram_offsets, grams
 from hopscope.llm.documents import ROW_KEY
 
 WINDOWS_AT_ONCE = 2**16
-TABLE_BYTES = 32 * 2**20
+TABLE_BYTES = 16 * 2**20
 # An odd number with well mixed bits: 2 to the 64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 
 
-def laid_end_to_end(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
-    """The bytes of texts that are not null, and the borders between them."""
-    texts = pa.chunked_array([texts] if isinstance(texts, pa.Array) else texts).combine_chunks().cast(pa.large_binary())
-    joined = compute.binary_join(pa.LargeListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"", texts.type))
-    return joined[0].as_py(), borders_of(compute.binary_length(texts).to_numpy())
+def laid_end_to_end(texts: pa.Array | pa.ChunkedArray) -> tuple[Bytes, np.ndarray]:
+    """A view of the bytes of texts that are not null, and the borders between them."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.chunk(0) if texts.num_chunks == 1 else texts.combine_chunks()
+    texts = texts.cast(pa.large_binary())
+    borders = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    return memoryview(texts.buffers()[2] or b"")[borders[0] : borders[-1]], borders - borders[0]
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> HALF) * MULTIPLIER
 
 
-def string_hashes(text: bytes, starts: np.ndarray | slice, length: int) -> np.ndarray:
+def string_hashes(text: Bytes, starts: np.ndarray | slice, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each start."""
     codes, hashes = grams(text), MULTIPLIER
     for offset in gram_offsets(length):
@@ -67,13 +68,15 @@ class Cutting(NamedTuple):
         the ``starts`` at which it occurs in that document.
         """
         text, borders = laid_end_to_end(chunk["text"])
-        held, room, windows = [], TABLE_BYTES, len(text) - self.length + 1
+        runs, contents, windows = [], [], len(text) - self.length + 1
         for first in range(0, windows, WINDOWS_AT_ONCE):
-            held.append(self._runs(text, borders, first, min(WINDOWS_AT_ONCE, windows - first)))
-            room -= held[-1].shape[1] * 2 * self.length
-            if room <= 0 or room < TABLE_BYTES and first + WINDOWS_AT_ONCE >= windows:
-                yield self._table(chunk, text, borders, np.concatenate(held, axis=1))
-                held, room = [], TABLE_BYTES
+            runs.append(self._runs(text, borders, first, min(WINDOWS_AT_ONCE, windows - first)))
+            contents.append(self._contents(text[first:], runs[-1][1] - first, runs[-1][2]))
+            is_full = sum(own.nbytes for own in contents) >= TABLE_BYTES
+            if is_full or first + WINDOWS_AT_ONCE >= windows and any(map(len, contents)):
+                table = _by_document(chunk, borders, np.concatenate(runs, axis=1), pa.chunked_array(contents))
+                runs, contents = [], []
+                yield table
 
     def anchor_hashes(self, fragments: pa.Table) -> np.ndarray:
         """The hash by which each fragment's anchor would be listed as crowded."""
@@ -97,7 +100,7 @@ class Cutting(NamedTuple):
             suspects[rows[order[twins]]] = suspects[rows[order[twins + 1]]] = True
         return suspects
 
-    def _anchors(self, text: bytes, first: int, count: int) -> np.ndarray:
+    def _anchors(self, text: Bytes, first: int, count: int) -> np.ndarray:
         """The position of the anchor of ``count`` consecutive windows; of equal hashes, the leftmost."""
         choices, reach = self.length - self.anchor_bytes + 1, 1
         hashes = string_hashes(text, slice(first, first + count + choices - 1), self.anchor_bytes)
@@ -106,7 +109,7 @@ class Cutting(NamedTuple):
             bids, reach = np.minimum(bids[:-step], bids[step:]), reach + step
         return bids.astype(np.uint32).astype(np.int64) + first
 
-    def _runs(self, text: bytes, borders: np.ndarray, first: int, count: int) -> np.ndarray:
+    def _runs(self, text: Bytes, borders: np.ndarray, first: int, count: int) -> np.ndarray:
         """The row, first window, number of windows, anchor and home of each run of windows that share an anchor."""
         anchors = self._anchors(text, first, count)
         edges = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
@@ -123,23 +126,29 @@ class Cutting(NamedTuple):
         homes = (_mixed(_mixed(hashes)) % np.uint64(self.homes)).astype(np.int64)
         return np.stack([rows[of], starts, np.where(alone, 1, counts[of]), anchors[of], homes])
 
-    def _table(self, chunk: pa.RecordBatch, text: bytes, borders: np.ndarray, runs: np.ndarray) -> pa.Table:
-        rows, starts, counts, anchors, homes = runs
+    def _contents(self, text: Bytes, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The bytes of runs that start near the beginning of ``text``."""
         sizes, widest = counts + self.length - 1, 2 * self.length - self.anchor_bytes
-        reached = np.frombuffer(text[starts[0] : starts[-1] + widest] + bytes(widest), np.uint8)
-        content = sliding_window_view(reached, widest)[starts - starts[0]][np.arange(widest) < sizes[:, None]]
+        reached = np.pad(np.frombuffer(text[: WINDOWS_AT_ONCE + widest], np.uint8), (0, widest))
+        content = sliding_window_view(reached, widest)[starts][np.arange(widest) < sizes[:, None]]
         buffers = [None, pa.py_buffer(borders_of(sizes)), pa.py_buffer(content)]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
-        pairs = rows * len(texts) + texts.dictionary_encode().indices.to_numpy()
-        order = np.argsort(pairs, kind="stable")
-        edges = np.flatnonzero(np.diff(pairs[order], prepend=-1, append=-1))
-        firsts, offsets = order[edges[:-1]], (starts - borders[rows])[order].astype(np.int32)
-        return pa.table(
-            {name: chunk[name].take(rows[firsts]) for name in ROW_KEY}
-            | {
-                "text": texts.take(firsts),
-                "anchor": (anchors - starts)[firsts].astype(np.int32),
-                "home": homes[firsts],
-                "starts": pa.ListArray.from_arrays(edges, offsets),
-            }
-        )
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
+def _by_document(chunk: pa.RecordBatch, borders: np.ndarray, runs: np.ndarray, contents: pa.ChunkedArray) -> pa.Table:
+    """One row for all runs that have the same bytes in the same document."""
+    (rows, starts, _, anchors, homes), coded = runs, contents.dictionary_encode()
+    codes = np.concatenate([own.indices.to_numpy() for own in coded.chunks])
+    pairs = rows * len(codes) + codes
+    order = np.argsort(pairs, kind="stable")
+    edges = np.flatnonzero(np.diff(pairs[order], prepend=-1, append=-1))
+    firsts, offsets = order[edges[:-1]], (starts - borders[rows])[order].astype(np.int32)
+    return pa.table(
+        {name: chunk[name].take(rows[firsts]) for name in ROW_KEY}
+        | {
+            "text": coded.chunks[-1].dictionary.take(codes[firsts]),
+            "anchor": (anchors - starts)[firsts].astype(np.int32),
+            "home": homes[firsts],
+            "starts": pa.ListArray.from_arrays(edges, offsets),
+        }
+    )

@@ -25,24 +25,21 @@ from hopscope.llm.batches import chunks, map_batches, ranges, utf8_texts
 from hopscope.llm.bucket_refinement import GRAM_BYTES, group_starts, sorted_suffixes
 from hopscope.llm.documents import ROW_KEY, keyed_texts
 from hopscope.llm.fragments import Cutting, laid_end_to_end
-from hopscope.llm.parcels import pack, positions_by_shard, unpack
+from hopscope.llm.parcels import MOST_TASKS, pack, positions_by_shard, unpack
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import scratch_table
-from hopscope.session import session_settings
+from hopscope.session import releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 6 * 2**20
 # A shard is searched home by home, so that a suffix array stays small even if every fragment is a suspect.
 HOMES_PER_SHARD = 16
 FAN_OUT = 512
-SHARDS_PER_TASK = 16
 SIGHTINGS_IN_SAMPLE = 50
 MOST_CROWDED_ANCHORS = 100_000
 GREATEST_ID = 2**63 - 1
 COMPRESSION_LEVEL = 5
-# Frees the executors' disks of the fragments as soon as the spans are stored, and so before the texts are shuffled.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-PARCELS = pa.schema({"shard": pa.int64(), "parcel": pa.binary()})
+PARCELS = pa.schema({"shard": pa.int32(), "parcel": pa.binary()})
 SPANS = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 SPAN = pa.struct([SPANS.field("start"), SPANS.field("end")])
 RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(SPAN), "kept": pa.binary()})
@@ -128,8 +125,8 @@ def _opened(received: pa.Table) -> Iterator[tuple[bool, pa.Table]]:
 
 
 def _at_shards(parcels: DataFrame, shards: int, step: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-    tasks = max(_shuffle_partitions(parcels), shards // SHARDS_PER_TASK)
-    return parcels.repartition(tasks, "shard").groupBy("shard").applyInArrow(step, from_arrow_schema(schema))
+    dealt = parcels.repartitionById(min(shards, MOST_TASKS), "shard")
+    return dealt.groupBy("shard").applyInArrow(step, from_arrow_schema(schema))
 
 
 def _passed_on(parcels: DataFrame, shards: int, width: int) -> DataFrame:
@@ -170,10 +167,6 @@ def _repeated_spans(texts: DataFrame, cutting: Cutting, fan_out: int) -> DataFra
     return _at_shards(parcels, shards, search, SPANS)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
     """The sorted hashes of the anchors that have about ``limit`` different fragments or more, judged by a sample."""
     cutting, fraction = Cutting(length), min(1.0, SIGHTINGS_IN_SAMPLE / limit)
@@ -229,10 +222,10 @@ def remove_repeated_substrings(
         raise ValueError(f"length must be {GRAM_BYTES} or more, and fan_out from 2 to 65,536")
     rows = _identified(docs)
     texts, text_bytes = rows.drop("given_id"), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(ceil(text_bytes / shard_bytes), _shuffle_partitions(docs))
+    shards = max(ceil(text_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     crowded = crowded_anchors(texts, length, limit=max(shard_bytes // (2 * length), 2))
     spans = _repeated_spans(texts, Cutting(length, shards * HOMES_PER_SHARD, crowded), fan_out)
     found = spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    with session_settings(docs.sparkSession, RELEASE_SHUFFLES):
+    with releasing_shuffles(docs.sparkSession):
         found = scratch_table(found)
     return map_batches(rows.join(found, list(ROW_KEY), "left").drop(*ROW_KEY), _cut_out, from_arrow_schema(RESULT))
