@@ -17,6 +17,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -93,26 +94,25 @@ def _repeats(fragments: pa.Table, length: int) -> pa.Table:
     return _spans(fragments.take(rows[edges[:-1]]), offsets[edges[:-1]], offsets[edges[1:] - 1] + length)
 
 
-def _addressed(table: pa.Table, first_shard: int, choices: int) -> dict:
-    """A parcel for any one of several consecutive shards."""
-    parcel = pack(table, COMPRESSION_LEVEL)
-    return {"shard": first_shard + crc32(parcel) % choices, "parcel": parcel}
+def _addressed(table: pa.Table, origin: str, first_shard: int, choices: int) -> dict:
+    """A parcel for any one of several consecutive shards. A task that is run again chooses the same one."""
+    return {"shard": first_shard + crc32(origin.encode()) % choices, "parcel": pack(table, COMPRESSION_LEVEL)}
 
 
-def _dealt(fragments: pa.Table, shards: int, width: int) -> Iterator[dict]:
+def _dealt(fragments: pa.Table, origin: str, shards: int, width: int) -> Iterator[dict]:
     """A parcel for each range of ``width`` shards. Of equal fragments, the later documents only send their spans."""
     _, codes, first_ids = _first_ids(fragments)
     is_copy = first_ids[codes] < fragments["doc_id"].to_numpy()
     if is_copy.any():
         copies = fragments.filter(is_copy)
         sizes = compute.binary_length(copies["text"]).to_numpy()
-        yield _addressed(_spans(copies, np.zeros_like(sizes), sizes), 0, shards)
+        yield _addressed(_spans(copies, np.zeros_like(sizes), sizes), origin, 0, shards)
     originals = np.flatnonzero(~is_copy)
     targets = fragments["home"].to_numpy()[originals] // (HOMES_PER_SHARD * width)
     lowest = int(targets.min())
     for target, own in positions_by_shard(targets - lowest):
         first_shard = (lowest + target) * width
-        yield _addressed(fragments.take(originals[own]), first_shard, min(width, shards - first_shard))
+        yield _addressed(fragments.take(originals[own]), origin, first_shard, min(width, shards - first_shard))
 
 
 def _opened(received: pa.Table) -> Iterator[tuple[bool, pa.Table]]:
@@ -133,9 +133,9 @@ def _passed_on(parcels: DataFrame, shards: int, width: int) -> DataFrame:
     """One hop, after which every fragment is within the range of ``width`` shards that has its home."""
 
     def deal_again(received: pa.Table) -> pa.Table:
-        sent = []
+        sent, origin = [], str(received["shard"][0])
         for are_fragments, table in _opened(received):
-            sent += _dealt(table, shards, width) if are_fragments else [_addressed(table, 0, shards)]
+            sent += _dealt(table, origin, shards, width) if are_fragments else [_addressed(table, origin, 0, shards)]
         return pa.Table.from_pylist(sent, PARCELS)
 
     return _at_shards(parcels, shards, deal_again, PARCELS)
@@ -147,8 +147,9 @@ def _repeated_spans(texts: DataFrame, cutting: Cutting, fan_out: int) -> DataFra
         widths.insert(0, widths[0] * fan_out)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fragments in (table for chunk in chunks(batches) for table in cutting.fragments(chunk)):
-            yield pa.RecordBatch.from_pylist([*_dealt(fragments, shards, widths[0])], PARCELS)
+        for number, fragments in enumerate(table for chunk in chunks(batches) for table in cutting.fragments(chunk)):
+            origin = f"{TaskContext.get().partitionId()} {number}"
+            yield pa.RecordBatch.from_pylist([*_dealt(fragments, origin, shards, widths[0])], PARCELS)
 
     def search(received: pa.Table) -> pa.Table:
         found = [SPANS.empty_table()]
@@ -161,7 +162,8 @@ def _repeated_spans(texts: DataFrame, cutting: Cutting, fan_out: int) -> DataFra
                 found.append(table)
         return pa.concat_tables(found)
 
-    parcels = map_batches(texts, cut, from_arrow_schema(PARCELS))
+    # Which copies are combined depends on the order of the rows, and a task that is run again must send the same.
+    parcels = map_batches(texts.sortWithinPartitions(*ROW_KEY), cut, from_arrow_schema(PARCELS))
     for width in widths[1:]:
         parcels = _passed_on(parcels, shards, width)
     return _at_shards(parcels, shards, search, SPANS)
@@ -181,13 +183,17 @@ def crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
     return np.sort(np.array([row.anchor for row in largest.take(MOST_CROWDED_ANCHORS)], np.int64).view(np.uint64))
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """The texts under a key without nulls. Every fragment carries it, so ``text_hash`` is 0 unless the id repeats."""
+def _identified(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows, and the distinct ones, under a key without nulls.
+
+    Every fragment carries that key, so ``text_hash`` is 0 unless the id repeats.
+    """
     rows = keyed_texts(docs).withColumns({"given_id": F.col("doc_id"), "doc_id": F.nvl("doc_id", F.lit(GREATEST_ID))})
-    repeated = scratch_table(rows.groupBy("doc_id").count().where("count > 1"))
-    text_hash = F.when(F.col("count").isNotNull(), F.xxhash64("text")).otherwise(0).alias("text_hash")
-    marked = lookup_join(rows, repeated, "doc_id", repeated.count(), "text_hash", "left")
-    return marked.select("doc_id", text_hash, "given_id", "text")
+    repeated, id_repeats = scratch_table(rows.groupBy("doc_id").count().where("count > 1")), F.isnotnull("count")
+    marked = lookup_join(rows, repeated, "doc_id", count := repeated.count(), "text_hash", "left")
+    marked = marked.withColumn("text_hash", F.when(id_repeats, F.xxhash64("text")).otherwise(0))
+    distinct = marked.where(~id_repeats).union(marked.where(id_repeats).distinct()) if count else marked
+    return marked.drop("count"), distinct.select(*ROW_KEY, "text")
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +226,7 @@ def remove_repeated_substrings(
     """
     if length < GRAM_BYTES or not 2 <= fan_out <= 2**16:
         raise ValueError(f"length must be {GRAM_BYTES} or more, and fan_out from 2 to 65,536")
-    rows = _identified(docs)
-    texts, text_bytes = rows.drop("given_id"), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    (rows, texts), text_bytes = _identified(docs), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(ceil(text_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     crowded = crowded_anchors(texts, length, limit=max(shard_bytes // (2 * length), 2))
     spans = _repeated_spans(texts, Cutting(length, shards * HOMES_PER_SHARD, crowded), fan_out)

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -7,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hopscope.llm import queries, substring_dedup
 from hopscope.llm.bucket_refinement import sorted_suffixes
 from hopscope.llm.documents import keyed_texts
 from hopscope.llm.fragments import Cutting
+from hopscope.llm.parcels import unpack
 from hopscope.llm.substring_dedup import crowded_anchors, remove_repeated_substrings
 from tests.llm.support import documents, odd_rows, prose, same_rows
 from tests.support.tables import stored_rows
@@ -96,5 +99,23 @@ def test_a_phrase_in_every_document_is_spread_over_the_shards(spark):
     assert_plain(spark, rows, shard_bytes=20_000)
 
 
-def test_sample_corpus(spark, sample_dir):
-    assert_plain(spark, [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")])
+def test_a_task_that_is_run_again_sends_the_same_parcels_whatever_the_order_of_its_rows(spark, monkeypatch):
+    hops, at_shards = [], substring_dedup._at_shards
+    monkeypatch.setattr(substring_dedup, "_at_shards", lambda sent, *rest: hops.append(sent) or at_shards(sent, *rest))
+    rows = [(seed, prose(seed % 7, 60)) for seed in range(30)]
+    for ordered in (rows, rows[::-1]):
+        substring_dedup._repeated_spans(keyed_texts(documents(spark, ordered).coalesce(1)), Cutting(50, 16 * 9), 3)
+    first, second, first_again, second_again = (
+        sorted((shard, repr(row)) for shard, parcel in sent.collect() for row in unpack(pa.scalar(parcel)).to_pylist())
+        for sent in hops
+    )
+    assert first == first_again and second == second_again != first
+
+
+def test_the_query_equals_the_plain_removal(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in plain_removal(rows, 50)
+    ]
+    assert same_rows(queries.repeated_passages(spark, sample_dir), expected)
