@@ -24,7 +24,8 @@ SCORES_AT_ONCE = 2**20
 NO_SCORE = -(2**63)
 # Below this, sums of whole numbers are exact in floating point, where matrices multiply much faster.
 EXACT_IN_DOUBLES = 2.0**52
-LARGEST_SQUARE = 2.0**62
+# Just below 2 ** 63, by more than the rounding error of a sum in floating point.
+FITS_IN_LONGS = 9.2e18
 FOUND = pa.schema(dict.fromkeys(["anchor", "slot", "vec_id", "score"], pa.int64()))
 
 # From some anchors, their scores and whether the labels agree, to the name of each slot and what may enter it.
@@ -53,6 +54,12 @@ def _best(scores: np.ndarray, admitted: np.ndarray, most: int) -> tuple[np.ndarr
     return np.nonzero(above | tied & (np.cumsum(tied, axis=1) <= most - above.sum(axis=1, keepdims=True)))
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray | bool]:
+    """The exact scores of all pairs of rows, and which of them are sure to fit 64 bits."""
+    fits = left.dtype == float or np.abs(left, dtype=float) @ np.abs(right.T, dtype=float) < FITS_IN_LONGS
+    return (left @ right.T).astype(np.int64), fits
+
+
 def _combined(anchors: pa.Table, rows: pa.Table, slots: Slots, most: int) -> Iterator[pa.Table]:
     """The best rows of one block for every slot of a block of anchors. An anchor never meets its own id."""
     rows, width = rows.sort_by("vec_id"), min(_longest(anchors["vector"]), _longest(rows["vector"]))
@@ -65,7 +72,8 @@ def _combined(anchors: pa.Table, rows: pa.Table, slots: Slots, most: int) -> Ite
     )
     step = max(SCORES_AT_ONCE // len(rows), 1)
     for own in (slice(start, start + step) for start in range(0, len(anchors), step)):
-        scores, is_other = (left[own] @ right.T).astype(np.int64), ids[0][own, None] != ids[1]
+        scores, fits = _inner_products(left[own], right)
+        is_other = fits & (ids[0][own, None] != ids[1])
         for names, admitted in slots(anchors[own], scores, labels[0][own, None] == labels[1]):
             asking, found = _best(scores, admitted & is_other, most)
             asked_by = anchors["anchor"][own].take(asking)
@@ -111,7 +119,7 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFr
     return scratch_table(
         embeddings.select(F.col("vec_id").cast("long"), "label", is_anchor.alias("is_anchor"), scaled.alias("vector"))
         .withColumn("square", square)
-        .where(F.col("label").isNotNull() & (F.col("square") < LARGEST_SQUARE))
+        .where(F.col("label").isNotNull() & F.forall("vector", lambda x: F.abs(x) < FITS_IN_LONGS))
         .withColumns({"vector": F.transform("vector", lambda x: F.floor(x)), "row": F.monotonically_increasing_id()})
     )
 
@@ -164,10 +172,11 @@ def mine_hard_negatives(
     own, ends included; a positive that scores below 0 has none. Returns ``anchor_id``, ``positive_id``, ``rank``
     from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    A row takes no part if its label or vector is null, if a component is null or not finite, or if it is so long
-    that its scores might not fit 64 bits. Vectors of different sizes are filled up with zeros. Repeated rows each
-    count, rows with the anchor's id are not "other", and a null id is an id after all others. ``block_components``
-    changes no result. Further columns are ignored, whatever their names, and no rows give no rows.
+    A row takes no part if its label or vector is null, or if a component is null, not finite or beyond 64 bits; nor
+    does a pair whose products add up beyond them. Vectors of different sizes are filled up with zeros. Repeated rows
+    each count, rows with the anchor's id are not "other", and a null id is an id after all others.
+    ``block_components`` changes no result.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     low, high = percent_range
     if min(positives, negatives) < 1 or not 0 <= low < high <= 100:

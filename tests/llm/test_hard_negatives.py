@@ -21,7 +21,8 @@ def plain_triples(rows, is_anchor, positives=5, negatives=10):
         if label is not None and vector is not None and all(x is not None and abs(x) < 1e30 for x in vector)
     ]
     for anchor_id, anchor, label in (row for row in usable if is_anchor(row[0])):
-        scored = [(sum(a * b for a, b in zip(anchor, vector)), vec_id, own) for vec_id, vector, own in usable]
+        products = [([a * b for a, b in zip(anchor, vector)], vec_id, own) for vec_id, vector, own in usable]
+        scored = [(sum(terms), vec_id, own) for terms, vec_id, own in products if sum(map(abs, terms)) < 2**63]
         scored = sorted(
             (row for row in scored if row[1] != anchor_id), key=lambda row: (-row[0], row[1] is None, row[1] or 0)
         )
@@ -47,6 +48,7 @@ def test_ties_and_odd_rows(spark, block_components):
     rows += [(300, None, 1), (305, [1.0], None), (310, [None, 1.0], 1), (315, [math.nan], 1), (320, [-math.inf], 1)]
     rows += [(325, [], 1), (330, [2**-7] * 9, 2), (335, [3e38], 0), (340, [1.0], 7), *[(None, [2**-7] * 3, 0)] * 2]
     rows += [rows[5], rows[6], (10, [2**-7], 1), *((345 + n, [2.0**22 - n * 2**19, 2**-8], n // 2) for n in range(4))]
+    rows += [(350, [2.0**40], 0)]
     triples = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 5 == 0, block_components=block_components)
     expected = list(plain_triples(rows, lambda vec_id: vec_id is not None and vec_id % 5 == 0))
     assert max(row[-1] for row in expected) > 2**53 and same_rows(triples, expected)

@@ -1,3 +1,5 @@
+"""All texts here are made up for the tests, or come from the sample tables."""
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
