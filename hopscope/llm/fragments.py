@@ -49,12 +49,15 @@ class Cutting(NamedTuple):
     """How texts become fragments, each with one of ``homes`` places.
 
     The windows of an anchor whose hash is ``crowded`` would swamp their home. Each of them is a fragment of its own
-    instead, and goes where the hash of the whole window says.
+    instead, and goes where the hash of the whole window says. The same hash puts it into one of ``waves``, and only
+    the fragments of one ``wave`` are cut at a time.
     """
 
     length: int
     homes: int = 1
     crowded: np.ndarray = np.empty(0, np.uint64)
+    waves: int = 1
+    wave: int = 0
 
     @property
     def anchor_bytes(self) -> int:
@@ -62,7 +65,7 @@ class Cutting(NamedTuple):
         return max(GRAM_BYTES, self.length // 3)
 
     def fragments(self, chunk: pa.RecordBatch) -> Iterator[pa.Table]:
-        """Tables of a bounded size that hold each window of the texts in ``chunk`` once.
+        """Tables of a bounded size that hold each of this wave's windows in ``chunk`` once.
 
         A row has the key of a document, the ``text`` of a fragment, the offset of its ``anchor``, its ``home``, and
         the ``starts`` at which it occurs in that document.
@@ -123,8 +126,9 @@ class Cutting(NamedTuple):
         starts, of = ranges(starts, copies), np.repeat(np.arange(len(copies)), copies)
         hashes, alone = hashes[of], is_crowded[of]
         hashes[alone] = string_hashes(text, starts[alone], self.length)
-        homes = (_mixed(_mixed(hashes)) % np.uint64(self.homes)).astype(np.int64)
-        return np.stack([rows[of], starts, np.where(alone, 1, counts[of]), anchors[of], homes])
+        waves, homes = np.divmod(_mixed(_mixed(hashes)) % np.uint64(self.waves * self.homes), self.homes)
+        runs = np.stack([rows[of], starts, np.where(alone, 1, counts[of]), anchors[of], homes.astype(np.int64)])
+        return runs.compress(waves == self.wave, axis=1)
 
     def _contents(self, text: Bytes, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The bytes of runs that start near the beginning of ``text``."""

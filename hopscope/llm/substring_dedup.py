@@ -6,11 +6,12 @@ so texts are cut into :mod:`~hopscope.llm.fragments` and each shard sorts the su
 
 Fragments travel in compressed parcels. A task fills at most ``fan_out`` of them at a time, so that they stay large;
 with more shards than that, they are dealt in several hops. Copies of a fragment are combined before every hop, and
-so a passage that is in a third of all documents burdens no shard.
+so a passage that is in a third of all documents burdens no shard. Every hop keeps its fragments on disk, so the
+corpus is worked off in as many waves as there are hops, each with its share of the fragments.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 from zlib import crc32
 
@@ -29,6 +30,7 @@ from hopscope.llm.fragments import Cutting, laid_end_to_end
 from hopscope.llm.parcels import MOST_TASKS, pack, positions_by_shard, unpack
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import scratch_table
+from hopscope.plans.shaping import union_all
 from hopscope.session import releasing_shuffles
 
 TEXT_BYTES_PER_SHARD = 6 * 2**20
@@ -169,6 +171,13 @@ def _repeated_spans(texts: DataFrame, cutting: Cutting, fan_out: int) -> DataFra
     return _at_shards(parcels, shards, search, SPANS)
 
 
+def _stored_by_document(spans: DataFrame) -> DataFrame:
+    """The spans ``found`` in each document. Once they are stored, the fragments leave the executors' disks."""
+    found = F.collect_list(F.struct("start", "end")).alias("found")
+    with releasing_shuffles(spans.sparkSession):
+        return scratch_table(spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(found))
+
+
 def crowded_anchors(texts: DataFrame, length: int, limit: int) -> np.ndarray:
     """The sorted hashes of the anchors that have about ``limit`` different fragments or more, judged by a sample."""
     cutting, fraction = Cutting(length), min(1.0, SIGHTINGS_IN_SAMPLE / limit)
@@ -190,9 +199,9 @@ def _identified(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = keyed_texts(docs).withColumns({"given_id": F.col("doc_id"), "doc_id": F.nvl("doc_id", F.lit(GREATEST_ID))})
     repeated, id_repeats = scratch_table(rows.groupBy("doc_id").count().where("count > 1")), F.isnotnull("count")
-    marked = lookup_join(rows, repeated, "doc_id", count := repeated.count(), "text_hash", "left")
+    marked = lookup_join(rows, repeated, "doc_id", repeats := repeated.count(), "text_hash", "left")
     marked = marked.withColumn("text_hash", F.when(id_repeats, F.xxhash64("text")).otherwise(0))
-    distinct = marked.where(~id_repeats).union(marked.where(id_repeats).distinct()) if count else marked
+    distinct = marked.where(~id_repeats).union(marked.where(id_repeats).distinct()) if repeats else marked
     return marked.drop("count"), distinct.select(*ROW_KEY, "text")
 
 
@@ -227,10 +236,10 @@ def remove_repeated_substrings(
     if length < GRAM_BYTES or not 2 <= fan_out <= 2**16:
         raise ValueError(f"length must be {GRAM_BYTES} or more, and fan_out from 2 to 65,536")
     (rows, texts), text_bytes = _identified(docs), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(ceil(text_bytes / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    waves = next(hops for hops in count(1) if hops * fan_out**hops * shard_bytes >= text_bytes)
+    shards = max(ceil(text_bytes / waves / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     crowded = crowded_anchors(texts, length, limit=max(shard_bytes // (2 * length), 2))
-    spans = _repeated_spans(texts, Cutting(length, shards * HOMES_PER_SHARD, crowded), fan_out)
-    found = spans.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    with releasing_shuffles(docs.sparkSession):
-        found = scratch_table(found)
+    cuttings = (Cutting(length, shards * HOMES_PER_SHARD, crowded, waves, wave) for wave in range(waves))
+    by_wave = union_all([_stored_by_document(_repeated_spans(texts, cutting, fan_out)) for cutting in cuttings])
+    found = by_wave.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("found")).alias("found"))
     return map_batches(rows.join(found, list(ROW_KEY), "left").drop(*ROW_KEY), _cut_out, from_arrow_schema(RESULT))
