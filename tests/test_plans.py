@@ -113,6 +113,14 @@ def test_both_levels_of_a_sliced_window_share_one_scan(spark, sample_dir, plan_o
     assert len(executed & of_packets) == 1
 
 
-@pytest.mark.parametrize("query", [captures.pcap_scan, captures.decode_frames, captures.dissect_applications])
+@pytest.mark.parametrize("query", [captures.decode_frames, captures.dissect_applications])
 def test_decoding_needs_no_unicode_case_tables(spark, sample_dir, plan_of, query):
     assert not re.search(r"\b(lower|upper|initcap)\(", plan_of(query(spark, sample_dir)))
+
+
+def test_whole_frames_are_lower_cased_by_the_fast_path_without_case_tables(spark, sample_dir, plan_of, capsys):
+    frames = captures.pcap_scan(spark, sample_dir)
+    assert "translate(" not in plan_of(frames)
+    frames.collect()
+    frames.explain("codegen")
+    assert re.findall(r"Lower\.exec\w+", capsys.readouterr().out) == ["Lower.execBinary"]
