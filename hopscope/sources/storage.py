@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for ``path``, and the path as Hadoop's object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # A dotted name would cost the JVM a failed class lookup for each of its parts, some milliseconds in all.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
