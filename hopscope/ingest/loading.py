@@ -1,7 +1,8 @@
 """Load captures and dumps into a store. Every job can be repeated, or rerun after a stop, without duplicates.
 
 All jobs take ``options``. The first load fixes them for the store; later ones may repeat them or leave them out.
-A job that another load overtakes stores nothing and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
+Jobs may run side by side. One that is overtaken by a load of the same files, or by the store's first load, stores
+nothing and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
 """
 
 from collections.abc import Mapping
@@ -86,8 +87,7 @@ def _store_screened(
     written = load.rows.withColumnRenamed("capture_file", "file_name")
     attempts = attempted_now(screening.statuses_of(written), job)
     attempts = attempts if arrivals is None else attempts.join(arrivals, "file_name", "left")
-    store.commit(load, attempts, screening.rejects_of(written.where(~F.col("is_packet"))), options)
-    return load.number
+    return store.commit(load, attempts, screening.rejects_of(written.where(~F.col("is_packet"))), options)
 
 
 def store_delivery(store: Store, delivery: Mapping[str, FileSet], options: LoadOptions | None, job: str) -> list[int]:

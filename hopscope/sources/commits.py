@@ -23,9 +23,9 @@ class Commit:
     """A store as of one record.
 
     ``network`` names the folders of each network table, ``loads`` the folder of each load, and ``history`` those of
-    the traffic history. ``added`` is the load that this commit brought, if any. A compaction has dropped rows that the
-    loads up to ``horizon`` replaced, so whoever has seen fewer loads cannot catch up by differences. ``superseded``
-    folders are read no more.
+    the traffic history. ``added`` is the load that this commit brought, if any. No id above ``highest_id`` is stored or
+    reserved. A compaction has dropped rows that the loads up to ``horizon`` replaced, so whoever has seen fewer loads
+    cannot catch up by differences. ``superseded`` folders are read no more.
     """
 
     number: int = 0
@@ -53,10 +53,18 @@ def read_commit(spark: SparkSession, folder: str, number: int | None = None) ->
     return Commit(**record | {"loads": {int(load): name for load, name in record["loads"].items()}})
 
 
-def add_commit(spark: SparkSession, folder: str, base: Commit, change: Callable[[Commit], Commit]) -> None:
+def add_commit(spark: SparkSession, folder: str, base: Commit, change: Callable[[Commit], Commit]) -> Commit:
     """Record ``change(base)``. If others came first, it is applied to their record, which it may refuse by raising."""
     while True:
+        record = change(replace(base, number=base.number + 1, added=None))
         with suppress(FileExistsError):
-            record = change(replace(base, number=base.number + 1, added=None))
-            return write_record(spark, folder, record.number, asdict(record))
+            write_record(spark, folder, record.number, asdict(record))
+            return record
         base = read_commit(spark, folder)
+
+
+def reserve_ids(spark: SparkSession, folder: str, count: int) -> range:
+    """Set aside ``count`` packet ids that no other load will be given. If they go unused, they are just a gap."""
+    base = read_commit(spark, folder)
+    record = add_commit(spark, folder, base, lambda latest: replace(latest, highest_id=latest.highest_id + count))
+    return range(record.highest_id - count + 1, record.highest_id + 1)

@@ -8,9 +8,11 @@
 
 A load writes folders of its own and counts once a :mod:`commit <hopscope.sources.commits>` names them, so after a
 stop its files are either all there or not at all. Loading a file anew hides its earlier rows from readers and leaves
-every other file's rows untouched. Of two loads that overlap in time, the one that finishes second is refused.
+every other file's rows untouched. Of two loads that overlap in time, the one that finishes second lines up behind the
+other, unless they chose the same files.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -20,13 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from hopscope.functions.names import DUMP_SUFFIX
 from hopscope.functions.packets import is_outbound
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
 from hopscope.plans.shaping import conformed, empty_table, run_together
 from hopscope.schemas import LONG, NETWORK_TABLES, PACKETS, TABLES, TEXT, TIME, schema_of
-from hopscope.sources.commits import Commit, ConcurrentWrite, add_commit, read_commit
-from hopscope.sources.storage import exists, remove
+from hopscope.sources.commits import Commit, ConcurrentWrite, add_commit, read_commit, reserve_ids
+from hopscope.sources.storage import exists, make_folder, remove, rename
 
 LOADED, EXPIRED = "loaded", "expired"
 # The kind of the lines and frames that gave no packet.
@@ -65,9 +68,9 @@ class StagedLoad:
     """A load whose ``rows`` are written, and which readers do not see until it is committed on top of ``base``."""
 
     base: Commit
-    number: int
     folder: str
     rows: DataFrame
+    brings_ids: bool
 
 
 def packet_kind() -> Column:
@@ -84,6 +87,11 @@ def _last_entries(log: DataFrame) -> DataFrame:
     return log.withColumn("age", F.row_number().over(last_first)).where("age = 1").drop("age")
 
 
+def _recordings(log: DataFrame) -> DataFrame:
+    """The files of a log, with one name for a capture and its dump, of which a job may want only one loaded."""
+    return log.select(F.regexp_replace("file_name", rf"{re.escape(DUMP_SUFFIX)}\z", "").alias("recording"))
+
+
 @dataclass(frozen=True)
 class Store:
     """The store under ``root``, as of its last commit or of a ``pinned`` one. Tables not yet written read as empty."""
@@ -201,14 +209,14 @@ class Store:
         Rows without an ``id`` get one above all stored ids; ids are not consecutive, as every task numbers its rows
         in a range of its own.
         """
-        base = self.state()
-        if "id" not in rows.columns:
+        base, brings_ids = self.state(), "id" in rows.columns
+        if not brings_ids:
             rows = rows.withColumn("id", F.monotonically_increasing_id() + base.highest_id + 1)
         is_packet = F.col("is_packet") if "is_packet" in rows.columns else F.lit(True)
         folder = self._new_folder(base.last_load + 1)
         self._write("rows", folder, rows.withColumn("kind", F.when(~is_packet, UNUSED).otherwise(packet_kind())))
         written = self._read("rows", [folder]).withColumn("is_packet", F.col("kind") != UNUSED)
-        return StagedLoad(base, base.last_load + 1, folder, written)
+        return StagedLoad(base, folder, written, brings_ids)
 
     def commit(
         self,
@@ -217,30 +225,32 @@ class Store:
         rejects: DataFrame | None = None,
         options: LoadOptions | None = None,
         history: DataFrame | None = None,
-    ) -> None:
-        """Complete a load. Each file that ``attempts`` calls loaded now has just the rows that were staged for it.
+    ) -> int:
+        """Complete a load and give its number. Each file that ``attempts`` calls loaded now has just its staged rows.
 
-        If another load was completed since this one began, the two may have chosen the same files and ids. This one
-        then removes what it wrote, and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
+        Loads that were completed since this one began come before it, and its input is not read again. But if one of
+        them tried the same recording or fixed the store's options, or if imported ids may clash, this one removes what
+        it wrote and raises :class:`~hopscope.sources.commits.ConcurrentWrite`.
         """
         rejects = empty_table(self.spark, LOAD_TABLES["rejects"]) if rejects is None else rejects
         tables = {"rejects": rejects, "ingest_log": attempts} | ({} if history is None else {"history": history})
         writes = (partial(self._write, name, load.folder, rows) for name, rows in tables.items())
         (own_highest,), *_ = run_together(self.spark, load.rows.agg(F.max("id")).first, *writes)
+        waiting = _WaitingLoad(self, load, ["rows", *tables], own_highest)
 
         def with_load(latest: Commit) -> Commit:
-            if latest.last_load != load.base.last_load:
-                raise ConcurrentWrite(f"another job has meanwhile stored load {load.number} in {self.root}")
+            waiting.line_up_behind(latest)
             return replace(
                 latest,
-                loads={**latest.loads, load.number: load.folder},
-                added=load.number,
+                loads={**latest.loads, waiting.number: waiting.folder},
+                added=waiting.number,
                 highest_id=max(own_highest or 0, latest.highest_id),
                 options=asdict(options) if options else latest.options,
-                history=latest.history if history is None else [*latest.history, load.folder],
+                history=latest.history if history is None else [*latest.history, waiting.folder],
             )
 
-        self._publish(load.base, load.folder, with_load)
+        add_commit(self.spark, self.commit_folder, load.base, with_load)
+        return waiting.number
 
     def merge_loads(self, up_to_load: int, tables: Mapping[str, DataFrame], **parquet_options: object) -> None:
         """Put one load in the place of all up to that one. ``tables`` hold what this snapshot still reads of them.
@@ -303,3 +313,56 @@ class Store:
             return empty_table(self.spark, schema).drop("write")
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
+
+
+class _WaitingLoad:
+    """A load that is written in full, and keeps its ``number`` and ``folder`` just behind the store's last load.
+
+    If others have taken its ids, it reserves new ones by a commit and copies its rows, once. Being overtaken after
+    that costs a look at the new loads and a few renames, so a long load gets through beside a busy watcher.
+    """
+
+    def __init__(self, store: Store, load: StagedLoad, tables: Sequence[str], highest_id: int | None) -> None:
+        self.number, self.folder = load.base.last_load + 1, load.folder
+        self._store, self._load, self._tables, self._highest_id = store, load, tables, highest_id
+        self._reserved: range | None = None
+
+    def line_up_behind(self, latest: Commit) -> None:
+        """Make the load fit on top of ``latest``, or remove it and raise."""
+        store, base, newer = self._store, self._load.base, [load for load in latest.loads if load >= self.number]
+        has_rows, ids_were_taken = self._highest_id is not None, latest.highest_id != base.highest_id
+        if latest.options != base.options:
+            self._give_up("fixed the options of")
+        if has_rows and self._load.brings_ids and (newer or ids_were_taken):
+            self._give_up("given out ids in")
+        if newer and self._clashes_with(replace(store, pinned=latest), newer):
+            self._give_up("stored some of the same files or ids in")
+        if has_rows and ids_were_taken and not self._reserved:
+            self._reserved = reserve_ids(store.spark, store.commit_folder, self._highest_id - base.highest_id)
+            self._move(latest.last_load + 1, id_shift=self._reserved[-1] - self._highest_id)
+        elif newer:
+            self._move(latest.last_load + 1)
+
+    def _clashes_with(self, now: Store, loads: Sequence[int]) -> bool:
+        # A compacted load also has entries that this one knew of when it chose its files.
+        theirs = _recordings(now.ingest_log(loads).where(F.col("first_load") >= self.number))
+        clashes = theirs.join(_recordings(now._read("ingest_log", [self.folder])), "recording", "left_semi")
+        if self._reserved:
+            is_reserved = F.col("id").between(self._reserved[0], self._reserved[-1])
+            clashes = clashes.union(now.packets_in(now.folders(loads)).where(is_reserved).select("capture_file"))
+        return not clashes.isEmpty()
+
+    def _move(self, number: int, id_shift: int = 0) -> None:
+        store, folder = self._store, self._store._new_folder(number)
+        for name in self._tables:
+            if name == "rows" and id_shift:
+                store._write(name, folder, store._read(name, [self.folder]).withColumn("id", F.col("id") + id_shift))
+            else:
+                make_folder(store.spark, f"{store.root}/{name}/load={number}")
+                rename(store.spark, f"{store.root}/{name}/{self.folder}", f"{store.root}/{name}/{folder}")
+        store._discard(self.folder, LOAD_TABLES)
+        self.number, self.folder = number, folder
+
+    def _give_up(self, deed: str) -> None:
+        self._store._discard(self.folder, SCHEMAS)
+        raise ConcurrentWrite(f"another job has meanwhile {deed} {self._store.root}")

@@ -91,7 +91,8 @@ class Loader:
         """Load the files of a micro-batch."""
         with self._turn:
             loads = self._load({kind: batch.where(F.col("kind") == kind) for kind in self._folders})
-            self._accounted_load = max(loads, default=self._accounted_load)
+            if loads == [self._accounted_load + 1]:
+                self._accounted_load += 1
             self._after_load()
 
     def sweep(self) -> None:
@@ -102,7 +103,7 @@ class Loader:
             self._after_load()
 
     def _load(self, listings: Mapping[str, DataFrame]) -> list[int]:
-        """Where another job's load comes first, the files are chosen anew, as it may have stored some of them."""
+        """Where another job has meanwhile stored some of the same files, they are chosen anew."""
         for _ in range(RETRIES_AFTER_CONFLICT):
             with suppress(ConcurrentWrite):
                 return self._attempt(self._store.snapshot(), listings)

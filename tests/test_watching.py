@@ -189,6 +189,22 @@ def test_a_watcher_that_another_job_overtakes_chooses_its_files_anew(store, tmp_
     assert store.packets().select("id").distinct().count() == 2
 
 
+def test_a_watcher_learns_the_files_of_a_load_that_it_lined_up_behind(store, tmp_path, monkeypatch):
+    dumps = dict.fromkeys(["s1-eth2_in.txt", "s1-eth3_in.txt"], GOOD_LINE)
+
+    def overtaken(now, delivery, *settings):
+        if store.loads() == [1]:
+            (still_to_come,) = dumps.keys() - {delivery["dumps"].listing.first().file_name}
+            loading.load_dumps(store, write_files(tmp_path / "by_hand", {still_to_come: GOOD_LINE}))
+        return loading.store_delivery(now, delivery, *settings)
+
+    loading.load_dumps(store, write_files(tmp_path / "first", {"s1-eth1_in.txt": GOOD_LINE}))
+    monkeypatch.setattr(watch, "store_delivery", overtaken)
+    watched(store, tmp_path, {"dumps": dumps}, files_per_batch=1).awaitTermination()
+    assert [row.loaded_by for row in store.ingest_log().orderBy("load").collect()] == ["load", "load", "watch"]
+    assert store.packets().select("id").distinct().count() == 3
+
+
 def test_the_dashboard_outlives_a_compaction_and_is_built_anew_after_an_expiry(spark, store, tmp_path):
     def deliver(name, lines):
         loading.load_dumps(store, write_files(tmp_path / name, {name: f"{GOOD_LINE}\n" * lines}), replace=True)
