@@ -14,7 +14,7 @@ from itertools import islice
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,11 @@ TASK_BYTES = 128 * 2**20
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _measures() -> list[Column]:
+    measures = {"files": F.count("*"), "total_bytes": F.sum("size_bytes"), "largest_bytes": F.max("size_bytes")}
+    return [F.coalesce(value, F.lit(0)).alias(name) for name, value in measures.items()]
+
+
 @dataclass(frozen=True)
 class Workload:
     """How much some files hold, and how to share that among ``cores``."""
@@ -44,8 +49,7 @@ class Workload:
     @classmethod
     def of(cls, files: DataFrame) -> "Workload":
         """Measure a table of files by its column ``size_bytes``."""
-        sizes = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-        return cls(files.sparkSession.sparkContext.defaultParallelism, *sizes)
+        return cls(files.sparkSession.sparkContext.defaultParallelism, *files.agg(*_measures()).first())
 
     @property
     def tasks(self) -> int:
@@ -67,9 +71,10 @@ class FileSet:
 
     @classmethod
     def chosen(cls, folder: str, listing: DataFrame) -> "FileSet":
-        """The files that a listing of a qualified ``folder`` has at this moment."""
-        listing = scratch_table(listing.select(*LISTING.names))
-        return cls(folder, listing, Workload.of(listing))
+        """The files that a listing of a qualified ``folder`` has at this moment, measured as they are noted down."""
+        measured, cores = Observation(), listing.sparkSession.sparkContext.defaultParallelism
+        listing = scratch_table(listing.select(*LISTING.names).observe(measured, *_measures()))
+        return cls(folder, listing, Workload(cores, **measured.get))
 
     def only(self, names: DataFrame) -> "FileSet":
         """The files whose ``file_name`` is in ``names``."""

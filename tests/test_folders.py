@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import BufferReader, fs
 
-from hopscope.sources.folders import _lines_starting_in, list_files, listing_batches
+from hopscope.sources.folders import Workload, _lines_starting_in, list_files, listing_batches
 from hopscope.sources.storage import publish, write_named_files
 from tests.support.tables import assert_same_rows, write_files
 
@@ -32,6 +32,19 @@ def test_a_folder_is_listed_a_page_at_a_time(tmp_path, monkeypatch):
     assert [batch["size_bytes"].to_pylist() for batch in batches] == [[2] * 10, [2] * 10, [2] * 5]
 
 
+def test_a_listing_is_measured_by_the_job_that_stores_it(spark, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        files = list_files(spark, write_files(tmp_path, FILES), [".txt"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("listing")) <= 1
+    assert files.workload == Workload.of(files.listing) == Workload(context.defaultParallelism, 5, 5, 2)
+    empty = files.without(files.listing), files.only(files.listing.limit(0)), list_files(spark, str(tmp_path), ["x"])
+    assert {chosen.workload for chosen in empty} == {Workload(context.defaultParallelism, 0, 0, 0)}
+
+
 def test_only_chosen_files_are_read(spark, tmp_path):
     files = list_files(spark, write_files(tmp_path, FILES), [".txt"])
     chosen = files.without(spark.createDataFrame([("a.txt",)], "file_name string")).contents()
