@@ -4,10 +4,11 @@ Every positive of an anchor asks for the best negatives in a window of scores, a
 limits cut the scores into disjoint slots, so that each negative is offered to one top-k list only. Tasks combine
 what they see into such lists, these are merged per slot, and a positive reads its answer from its own slot downwards.
 
-The search is exact. Anchors and rows are dealt into blocks, and a task scores one block of each at a time.
+The search is exact. Anchors and rows are dealt into blocks, and a task scores one block of each at a time. It
+sorts an anchor's scores once for all slots, and looks for positives only among the rows of the anchors' labels.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -17,20 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hopscope.llm.batches import ranges
 from hopscope.plans.lineage import scratch_table
 
 COMPONENTS_PER_BLOCK = 2**21
 SCORES_AT_ONCE = 2**20
-NO_SCORE = -(2**63)
+NO_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
 # Below this, sums of whole numbers are exact in floating point, where matrices multiply much faster.
 EXACT_IN_DOUBLES = 2.0**52
 # Just below 2 ** 63, by more than the rounding error of a sum in floating point.
 FITS_IN_LONGS = 9.2e18
 FOUND = pa.schema(dict.fromkeys(["anchor", "slot", "vec_id", "score"], pa.int64()))
 
-# From some anchors, their scores and whether the labels agree, to the name of each slot and what may enter it.
-Slots = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
-
 
 def _padded(lists: pa.ChunkedArray, width: int, filler: int) -> np.ndarray:
     """Lists of integers as a matrix, cut or filled up to ``width``."""
@@ -46,12 +45,30 @@ def _longest(lists: pa.ChunkedArray) -> int:
     return compute.max(compute.list_value_length(lists)).as_py()
 
 
-def _best(scores: np.ndarray, admitted: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the ``most`` highest admitted scores in each row of a matrix; of equal ones, the leftmost."""
-    scores, skipped = np.where(admitted, scores, NO_SCORE), max(scores.shape[1] - most, 0)
-    lowest = np.partition(scores, skipped, axis=1)[:, [skipped]]
-    above, tied = scores > lowest, admitted & (scores == lowest)
-    return np.nonzero(above | tied & (np.cumsum(tied, axis=1) <= most - above.sum(axis=1, keepdims=True)))
+def _worst_first(scores: np.ndarray, admitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of a matrix sorted by score and then by column, and those columns. What is not admitted comes first."""
+    bits = scores.shape[1].bit_length()
+    if max(-int(scores.min()), int(scores.max())) < 2 ** (62 - bits):
+        # Plain numbers sort several times faster than their places do, so the column goes into the lowest bits.
+        keys = np.where(admitted, scores << bits | np.arange(scores.shape[1]), NO_SCORE)
+        keys.sort(axis=1)
+        return keys >> bits, keys & (2**bits - 1)
+    scores = np.where(admitted, scores, NO_SCORE)
+    columns = np.argsort(scores, axis=1, kind="stable")
+    return np.take_along_axis(scores, columns, axis=1), columns
+
+
+def _best_per_slot(scores: np.ndarray, admitted: np.ndarray, limits: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The row, slot and column of the ``most`` highest admitted scores in each slot; of equal ones, the rightmost.
+
+    A row's ``limits`` ascend. A slot holds the scores above one of them up to the next, which is its name.
+    """
+    ordered, columns = _worst_first(scores, admitted)
+    cuts = np.array([row.searchsorted(own, side="right") for row, own in zip(ordered, limits)])
+    cuts = np.maximum(cuts, np.count_nonzero(~admitted, axis=1, keepdims=True))
+    counts = np.minimum(np.diff(cuts), most)
+    rows, slots = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), counts.shape[1])
+    return rows, limits[rows, slots + 1], columns[rows, ranges((cuts[:, 1:] - counts).ravel(), counts.ravel())]
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray | bool]:
@@ -60,41 +77,40 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return (left @ right.T).astype(np.int64), fits
 
 
-def _combined(anchors: pa.Table, rows: pa.Table, slots: Slots, most: int) -> Iterator[pa.Table]:
+def _combined(anchors: pa.Table, rows: pa.Table, same_label: bool, most: int) -> Iterator[pa.Table]:
     """The best rows of one block for every slot of a block of anchors. An anchor never meets its own id."""
-    rows, width = rows.sort_by("vec_id"), min(_longest(anchors["vector"]), _longest(rows["vector"]))
+    coded = (compute.index_in(side["label"], rows["label"].unique()).fill_null(-1) for side in (anchors, rows))
+    anchors, rows = [side.append_column("code", codes) for side, codes in zip((anchors, rows), coded)]
+    worst_first = [("code", "ascending")] * same_label + [("vec_id", "descending")]
+    anchors, rows = anchors.sort_by("code"), rows.sort_by(worst_first, null_placement="at_start")
+    width = min(_longest(anchors["vector"]), _longest(rows["vector"]))
     left, right = (_padded(side["vector"], width, 0) for side in (anchors, rows))
     if np.prod([compute.max(side["square"]).as_py() for side in (anchors, rows)]) < EXACT_IN_DOUBLES**2:
         left, right = left.astype(float), right.astype(float)
-    labels, ids = (
-        [compute.index_in(side[name], rows[name].unique()).fill_null(-1).to_numpy() for side in (anchors, rows)]
-        for name in ("label", "vec_id")
+    own_labels, labels = (side["code"].to_numpy() for side in (anchors, rows))
+    own_ids, ids = (
+        compute.index_in(side["vec_id"], rows["vec_id"].unique()).fill_null(-1).to_numpy() for side in (anchors, rows)
     )
+    limits = _padded(anchors["limits"], _longest(anchors["limits"]), HIGHEST_SCORE)
     step = max(SCORES_AT_ONCE // len(rows), 1)
     for own in (slice(start, start + step) for start in range(0, len(anchors), step)):
-        scores, fits = _inner_products(left[own], right)
-        is_other = fits & (ids[0][own, None] != ids[1])
-        for names, admitted in slots(anchors[own], scores, labels[0][own, None] == labels[1]):
-            asking, found = _best(scores, admitted & is_other, most)
-            asked_by = anchors["anchor"][own].take(asking)
-            yield pa.table([asked_by, names[asking], rows["vec_id"].take(found), scores[asking, found]], FOUND)
-
-
-def _same_label(anchors: pa.Table, _: np.ndarray, agree: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    yield np.zeros(len(anchors), np.int64), agree
-
-
-def _below_limits(anchors: pa.Table, scores: np.ndarray, agree: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A slot is named by its upper limit, and reaches down to the next one or to the lowest score that is wanted."""
-    unplaced = ~agree & (scores >= anchors["lowest"].to_numpy()[:, None])
-    for limits in _padded(anchors["limits"], _longest(anchors["limits"]), NO_SCORE).T:
-        admitted = unplaced & (scores <= limits[:, None])
-        unplaced ^= admitted
-        yield limits, admitted
-
+        first, stop = labels.searchsorted([own_labels[own][0], own_labels[own][-1] + 1]) if same_label else (0, None)
+        if first == stop:
+            continue
+        scores, fits = _inner_products(left[own], right[first:stop])
+        is_other, agree = own_ids[own, None] != ids[first:stop], own_labels[own, None] == labels[first:stop]
+        asking, slots, found = _best_per_slot(scores, fits & is_other & (agree == same_label), limits[own], most)
+        asked_by, found_ids = anchors["anchor"][own].take(asking), rows["vec_id"].take(first + found)
+        yield pa.table([asked_by, slots, found_ids, scores[asking, found]], FOUND)
+
+
+def _top_per_slot(
+    anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], most: int, *, same_label: bool
+) -> DataFrame:
+    """The ``most`` best rows for each ``anchor`` and ``slot``, over all pairs of so many ``blocks`` of each side.
 
-def _top_per_slot(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int], slots: Slots, most: int) -> DataFrame:
-    """The ``most`` best rows for each ``anchor`` and ``slot``, over all pairs of so many ``blocks`` of each side."""
+    An anchor's slots lie between its ``limits``. They take either the rows of its label or those of all others.
+    """
 
     def tiled(side: DataFrame, key: str, own_blocks: int, other_blocks: int) -> DataFrame:
         others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
@@ -102,7 +118,7 @@ def _top_per_slot(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int],
         return side.toDF(*side.columns).withColumns({"own": F.pmod(F.hash(key), F.lit(own_blocks)), "other": others})
 
     def search(some_anchors: pa.Table, some_rows: pa.Table) -> pa.Table:
-        found = _combined(some_anchors, some_rows, slots, most) if len(some_anchors) and len(some_rows) else []
+        found = _combined(some_anchors, some_rows, same_label, most) if len(some_anchors) and len(some_rows) else []
         return pa.concat_tables([FOUND.empty_table(), *found])
 
     tiles = tiled(anchors, "anchor", *blocks).groupBy("own", "other")
@@ -189,12 +205,13 @@ def mine_hard_negatives(
 
     anchors = rows.where("is_anchor").withColumnRenamed("row", "anchor")
     ends = {"slot": _percent_rounded_down(F.col("score"), high), "lower": -_percent_rounded_down(-F.col("score"), low)}
+    one_slot = F.array(F.lit(NO_SCORE), F.lit(HIGHEST_SCORE))
     windows = scratch_table(
-        _top_per_slot(anchors, rows, blocks, _same_label, positives)
+        _top_per_slot(anchors.withColumn("limits", one_slot), rows, blocks, positives, same_label=True)
         .withColumns(ends)
         .where("lower <= slot")
         .join(anchors.select("anchor", F.col("vec_id").alias("anchor_id")), "anchor")
     )
-    limits = F.sort_array(F.collect_set("slot")).alias("limits"), F.min("lower").alias("lowest")
-    asking = anchors.join(windows.groupBy("anchor").agg(*limits), "anchor")
-    return _answers(windows, _top_per_slot(asking, rows, blocks, _below_limits, negatives), negatives)
+    limits = F.array_prepend(F.sort_array(F.collect_set("slot")), F.min("lower") - 1)
+    asking = anchors.join(windows.groupBy("anchor").agg(limits.alias("limits")), "anchor")
+    return _answers(windows, _top_per_slot(asking, rows, blocks, negatives, same_label=False), negatives)

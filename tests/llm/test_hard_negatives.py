@@ -1,10 +1,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hopscope.llm.hard_negatives import mine_hard_negatives
+from hopscope.llm.hard_negatives import HIGHEST_SCORE, NO_SCORE, _best_per_slot, mine_hard_negatives
 from tests.llm.support import same_rows, table
 from tests.support.tables import stored_rows
 
@@ -32,6 +35,32 @@ def plain_triples(rows, is_anchor, positives=5, negatives=10):
                 yield anchor_id, positive_id, rank, negative_id, score, negative_score
 
 
+@given(
+    st.lists(st.tuples(st.integers(-3, 3), st.booleans()), min_size=1, max_size=20),
+    st.lists(st.integers(-4, 4), max_size=4),
+    st.sampled_from([1, 2**56, 2**57, 2**61]),
+    st.integers(1, 4),
+)
+def test_each_slot_keeps_its_best_however_large_the_scores(cells, inner_limits, unit, most):
+    scores, admitted = [score * unit for score, _ in cells], [is_admitted for _, is_admitted in cells]
+    limits = [NO_SCORE, *sorted(limit * unit for limit in inner_limits), HIGHEST_SCORE]
+    ranked = sorted((score, column) for column, score in enumerate(scores) if admitted[column])
+    expected = [
+        (0, upper, column)
+        for lower, upper in zip(limits, limits[1:])
+        for column in [column for score, column in ranked if lower < score <= upper][-most:]
+    ]
+    assert list(zip(*_best_per_slot(np.array([scores]), np.array([admitted]), np.array([limits]), most))) == expected
+
+
+def test_anchors_scored_a_few_at_a_time_among_rare_labels_and_a_crowded_one(spark):
+    draw = random.Random(1)
+    rows = [(n, [draw.randint(1, 400) / 256], draw.randrange(4_000) if n % 3 else -1) for n in range(12_000)]
+    triples = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 4 == 0)
+    expected = plain_triples(rows, lambda vec_id: vec_id % 400 == 0)
+    assert same_rows(triples.where("anchor_id % 400 = 0"), expected)
+
+
 def test_worked_example(spark):
     values = [(1, 0), (100, 0), (50, 0), (91, 1), (90, 1), (45, 2), (45, 1), (15, 1), (14, 1)]
     rows = [(vec_id, [float(value)], label) for vec_id, (value, label) in enumerate(values)]
