@@ -5,13 +5,14 @@ private and then adds the next number. If another has taken it, the writer learn
 record or gives up.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from hopscope.sources.storage import read_record, record_numbers, write_record
+from hopscope.sources.storage import exists, read_record, record_numbers, write_record
 
 
 class ConcurrentWrite(RuntimeError):
@@ -44,9 +45,26 @@ class Commit:
         return max(self.loads, default=0)
 
 
+def _last_number(spark: SparkSession, folder: str) -> int:
+    """Records are numbered without gaps, so doubling and halving find the last of a million in forty lookups.
+
+    A watcher adds one with every batch. Only if the oldest have been cleared away must they all be listed.
+    """
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}.json")
+
+    if is_free(1):
+        return max(record_numbers(spark, folder), default=0)
+    beyond = 2
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
 def read_commit(spark: SparkSession, folder: str, number: int | None = None) -> Commit:
     """The record of that ``number``, by default the last one."""
-    number = number or max(record_numbers(spark, folder), default=0)
+    number = number or _last_number(spark, folder)
     if not number:
         return Commit()
     record = read_record(spark, folder, number)
