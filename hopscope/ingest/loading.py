@@ -18,7 +18,7 @@ from hopscope.ingest.network import merge_topology
 from hopscope.operators.topology import latest_document
 from hopscope.plans.crowding import lookup_join
 from hopscope.plans.lineage import checkpointed_with_count
-from hopscope.plans.shaping import empty_table, union_all
+from hopscope.plans.shaping import empty_table, never_broadcast, union_all
 from hopscope.schemas import PACKETS, TABLES
 from hopscope.sources.folders import FileSet, list_files
 from hopscope.sources.store import EXPIRED, LOADED, LoadOptions, Store
@@ -86,7 +86,7 @@ def _store_screened(
     load = store.stage(screened.withColumnRenamed("file_name", "capture_file"))
     written = load.rows.withColumnRenamed("capture_file", "file_name")
     attempts = attempted_now(screening.statuses_of(written), job)
-    attempts = attempts if arrivals is None else attempts.join(arrivals, "file_name", "left")
+    attempts = attempts if arrivals is None else attempts.join(never_broadcast(arrivals), "file_name", "left")
     return store.commit(load, attempts, screening.rejects_of(written.where(~F.col("is_packet"))), options)
 
 
@@ -111,8 +111,8 @@ def store_delivery(store: Store, delivery: Mapping[str, FileSet], options: LoadO
 
 def _unchanged_files(store: Store, screened: DataFrame) -> DataFrame:
     """The ``file_name`` of each screened file that comes out exactly as at its last attempt."""
-    same = ["file_name", "status", "lines_read", "checksum"]
-    return screening.statuses_of(screened).join(store.statuses(), same, "left_semi").select("file_name")
+    same, last_attempts = ["file_name", "status", "lines_read", "checksum"], never_broadcast(store.statuses())
+    return screening.statuses_of(screened).join(last_attempts, same, "left_semi").select("file_name")
 
 
 def without_unchanged(store: Store, kind: str, files: FileSet, tried_names: DataFrame) -> FileSet:

@@ -7,7 +7,7 @@ lists the folder into a table, and tasks fetch the chosen files by name. Only na
 import io
 import os
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopscope.plans.lineage import scratch_table
+from hopscope.plans.shaping import never_broadcast
 from hopscope.schemas import BYTES, LONG, schema_of
 from hopscope.sources.storage import arrow_path, qualified
 
@@ -78,11 +79,11 @@ class FileSet:
 
     def only(self, names: DataFrame) -> "FileSet":
         """The files whose ``file_name`` is in ``names``."""
-        return self.chosen(self.folder, self.listing.join(names, "file_name", "left_semi"))
+        return self.chosen(self.folder, self.listing.join(never_broadcast(names), "file_name", "left_semi"))
 
     def without(self, names: DataFrame) -> "FileSet":
         """The files whose ``file_name`` is not in ``names``."""
-        return self.chosen(self.folder, self.listing.join(names, "file_name", "left_anti"))
+        return self.chosen(self.folder, self.listing.join(never_broadcast(names), "file_name", "left_anti"))
 
     def locations(self) -> DataFrame:
         """The listing with the ``folder``, dealt out to tasks that stream the files themselves."""
@@ -183,13 +184,29 @@ def _entries(folder: str, suffixes: tuple[str, ...]) -> Iterator[fs.FileInfo]:
             yield from filesystem.get_file_info(page)
 
 
-def listing_batches(folder: str, suffixes: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of :func:`folder_listing`, in batches of a bounded size."""
-    files = (entry for entry in _entries(folder, tuple(suffixes)) if entry.is_file)
+def _as_batches(entries: Iterable[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+    files = (entry for entry in entries if entry.is_file)
     while rows := [(file.base_name, file.size, file.mtime_ns // 1_000) for file in islice(files, NAMES_PER_BATCH)]:
         yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=LISTING)
 
 
+def listing_batches(folder: str, suffixes: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`folder_listing`, in batches of a bounded size."""
+    return _as_batches(_entries(folder, tuple(suffixes)))
+
+
+def listing_of(names: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`folder_listing` for each ``file_name`` that is still there, without listing the folder."""
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = arrow_path(folder)
+        for batch in batches:
+            yield from _as_batches(filesystem.get_file_info([f"{path}/{name}" for name in batch[0].to_pylist()]))
+
+    dealt = names.select("file_name").repartition(names.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(looked_up, from_arrow_schema(LISTING))
+
+
 def folder_listing(spark: SparkSession, folder: str, suffixes: Sequence[str]) -> DataFrame:
     """The files directly in a qualified ``folder`` whose name ends in one of ``suffixes``, as a task finds them."""
 

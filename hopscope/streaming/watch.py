@@ -1,28 +1,33 @@
 """Watch folders and load each new file exactly once, across restarts.
 
-The stream carries file names only; a batch is read and stored like any other load. Files must appear whole (be
-renamed into the folder). If a batch is replayed, the store's log keeps it from loading again. Spark's file source
-hides empty files and some names, and never shows a name twice, so a sweep apart from the batches looks for those.
+Tasks list the folders and note the new names in pages, and the stream follows those pages. Spark's driver therefore
+knows of one file per batch, however many arrive. A batch is read and stored like any other load. Files must appear
+whole (be renamed into the folder). If a batch is replayed, the store's log keeps it from loading again. No name is
+noted twice, so files that change are looked for by a sweep apart from the batches.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, wait
 from contextlib import suppress
 from functools import partial
+from math import ceil
 from threading import Lock, Thread
+from time import monotonic
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.ingest.loading import SUFFIXES, check_options, store_delivery, without_unchanged
 from hopscope.plans.lineage import scratch_table
-from hopscope.plans.shaping import run_together, union_all
+from hopscope.plans.shaping import never_broadcast, run_together, union_all
+from hopscope.schemas import TEXT, schema_of
 from hopscope.sources.commits import ConcurrentWrite
-from hopscope.sources.folders import LISTING, FileSet, folder_listing
-from hopscope.sources.storage import qualified
+from hopscope.sources.folders import LISTING, FileSet, folder_listing, listing_of
+from hopscope.sources.storage import make_folder, names_in, qualified, remove, rename
 from hopscope.sources.store import LoadOptions, Store
 from hopscope.streaming.running import NO_FILE_IS_LATE, start_stream
 from hopscope.streaming.upserts import UpsertTable
@@ -31,47 +36,42 @@ JOB = "watch"
 FILES_PER_BATCH = 100_000
 SWEEP_SECONDS = 60
 RETRIES_AFTER_CONFLICT = 10
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark's file sources hide names that start with _ or a dot, Hadoop cannot open those with a colon, and whether the
-# JVM finds names beyond ASCII depends on its locale.
-AWKWARD_NAME = r"^[_.]|:|[^ -~]"
-
-
-def _listing_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session that looks a batch's files up in one task per core rather than one per file."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    return session
-
-
-def _arrivals(reader: DataStreamReader, kind: str, folder: str) -> DataFrame:
-    """A stream of the files directly in a qualified ``folder``, but for empty and awkwardly named ones."""
-    files = (
-        reader.format("binaryFile")
-        .schema(BINARY_FILES)
-        .option("pathGlobFilter", "*{" + ",".join(SUFFIXES[kind]) + "}")
-        # Without this, a subfolder named like a partition would hide the folder's own files.
-        .option("recursiveFileLookup", True)
-        .load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder))
-    )
-    depth = folder.rstrip("/").count("/") + 1
-    return (
-        files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .where(~F.url_decode("_metadata.file_name").rlike(AWKWARD_NAME))
-        .select(
-            F.lit(kind).alias("kind"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
-
-
-def _is_hidden() -> Column:
-    return (F.col("size_bytes") == 0) | F.col("file_name").rlike(AWKWARD_NAME)
+# The stream asks for pages more often than they are written, so that a file waits little more than one interval.
+TRIGGERS_PER_INTERVAL = 10
+PAGE = schema_of(file_name=TEXT)
+
+
+class Arrivals:
+    """Every name that has appeared in some qualified ``folders``, once, in pages of a bounded size under ``path``."""
+
+    def __init__(self, spark: SparkSession, folders: Mapping[str, str], path: str, names_per_page: int) -> None:
+        self._spark, self._folders, self._path, self._names_per_page = spark, folders, path, names_per_page
+        for kind in folders:
+            make_folder(spark, f"{path}/{kind}")
+
+    def look(self) -> None:
+        """Note the names that are new. What a look that stopped has left out is noted by the next."""
+        run_together(self._spark, *(partial(self._note_new, kind) for kind in self._folders))
+
+    def stream(self) -> DataFrame:
+        """The ``kind`` and ``file_name`` of what has been noted, with up to one page of each kind in a batch."""
+        reader = self._spark.readStream.schema(PAGE).options(maxFilesPerTrigger=1, **NO_FILE_IS_LATE)
+        return union_all([reader.parquet(self._pages(kind)).withColumn("kind", F.lit(kind)) for kind in self._folders])
+
+    def _pages(self, kind: str) -> str:
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self._path}/{kind}")
+
+    def _note_new(self, kind: str) -> None:
+        spark, folder, draft = self._spark, self._folders[kind], f"{self._path}/draft-{uuid.uuid4().hex}"
+        noted = never_broadcast(spark.read.schema(PAGE).parquet(self._pages(kind)))
+        new = FileSet.chosen(folder, folder_listing(spark, folder, SUFFIXES[kind]).join(noted, "file_name", "anti"))
+        if not new.workload.files:
+            return
+        pages = new.listing.select(*PAGE.names).repartition(ceil(new.workload.files / self._names_per_page))
+        pages.write.option("maxRecordsPerFile", self._names_per_page).parquet(draft)
+        for page in names_in(spark, draft, ".parquet"):
+            rename(spark, f"{draft}/{page}", f"{self._path}/{kind}/{page}")
+        remove(spark, draft)
 
 
 class Loader:
@@ -88,20 +88,23 @@ class Loader:
         self._turn, self._accounted_load, self._tried = Lock(), None, None
 
     def load_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        """Load the files of a micro-batch."""
+        """Load the files that a micro-batch names, as they are now."""
+        folders = self._folders.items()
         with self._turn:
-            loads = self._load({kind: batch.where(F.col("kind") == kind) for kind in self._folders})
+            loads = self._load({kind: listing_of(batch.where(F.col("kind") == kind), own) for kind, own in folders})
             if loads == [self._accounted_load + 1]:
                 self._accounted_load += 1
             self._after_load()
 
     def sweep(self) -> None:
-        """Load the files that no micro-batch will ever show."""
-        spark, folders = self._store.spark, self._folders.items()
+        """Catch up with what no micro-batch will ever show."""
         with self._turn:
-            self._load({kind: self._missed(folder_listing(spark, folder, SUFFIXES[kind])) for kind, folder in folders})
+            self._load_changed()
             self._after_load()
 
+    def _load_changed(self) -> None:
+        """A file that has been tried is left alone, even if it changes."""
+
     def _load(self, listings: Mapping[str, DataFrame]) -> list[int]:
         """Where another job has meanwhile stored some of the same files, they are chosen anew."""
         for _ in range(RETRIES_AFTER_CONFLICT):
@@ -117,11 +120,8 @@ class Loader:
         chosen = dict(zip(listings, run_together(now.spark, *choices)))
         return self._store_news(now, chosen) if any(files.workload.files for files in chosen.values()) else []
 
-    def _missed(self, listing: DataFrame) -> DataFrame:
-        return listing.where(_is_hidden())
-
     def _unknown(self, listing: DataFrame) -> DataFrame:
-        return listing.join(self._tried, "file_name", "left_anti")
+        return listing.join(never_broadcast(self._tried), "file_name", "left_anti")
 
     def _store_news(self, now: Store, chosen: Mapping[str, FileSet]) -> list[int]:
         return store_delivery(now, chosen, self._options, JOB)
@@ -138,14 +138,15 @@ class ReplacingLoader(Loader):
         super().__init__(*settings)
         self._examined = UpsertTable(self._store.spark, memory, from_arrow_schema(LISTING), ["file_name"])
 
-    def _missed(self, listing: DataFrame) -> DataFrame:
-        names = self._examined.read().select("file_name", F.lit(True).alias("was_shown"))
-        return listing.join(names, "file_name", "left").where(F.col("was_shown") | _is_hidden())
+    def _load_changed(self) -> None:
+        spark, examined = self._store.spark, never_broadcast(self._examined.read())
+        listings = {kind: folder_listing(spark, folder, SUFFIXES[kind]) for kind, folder in self._folders.items()}
+        self._load({kind: listing.join(examined, "file_name", "left_semi") for kind, listing in listings.items()})
 
     def _unknown(self, listing: DataFrame) -> DataFrame:
-        # Spark's listing has milliseconds, and a sweep's has microseconds.
+        # An older checkpoint has its times in milliseconds, and a listing has microseconds.
         stamp = {"stamp": F.unix_millis("modified_at")}
-        examined = self._examined.read().withColumns(stamp)
+        examined = never_broadcast(self._examined.read().withColumns(stamp))
         return listing.withColumns(stamp).join(examined, ["file_name", "size_bytes", "stamp"], "left_anti")
 
     def _store_news(self, now: Store, chosen: Mapping[str, FileSet]) -> list[int]:
@@ -158,17 +159,20 @@ class ReplacingLoader(Loader):
 
 
 class Watch:
-    """A running ``query`` with a sweep every ``sweep_seconds`` and one at its end. It is awaited like a query."""
+    """A running ``query`` with ``chores`` that recur after their seconds, and one ``at_end``. Awaited like a query."""
 
-    def __init__(self, query: StreamingQuery, sweep: Callable[[], None], sweep_seconds: float) -> None:
+    def __init__(self, query: StreamingQuery, chores: Mapping[Callable, float], at_end: Callable[[], None]) -> None:
         self.query, self._outcome = query, Future()
-        Thread(target=self._sweep_until_stopped, args=(sweep, sweep_seconds), daemon=True).start()
+        Thread(target=self._attend_until_stopped, args=(chores, at_end), daemon=True).start()
 
-    def _sweep_until_stopped(self, sweep: Callable[[], None], sweep_seconds: float) -> None:
+    def _attend_until_stopped(self, chores: Mapping[Callable, float], at_end: Callable[[], None]) -> None:
+        due = {chore: monotonic() + seconds for chore, seconds in chores.items()}
         try:
-            while not self.query.awaitTermination(sweep_seconds):
-                sweep()
-            sweep()
+            while not self.query.awaitTermination(max(min(due.values()) - monotonic(), 0.01)):
+                chore = min(due, key=due.get)
+                chore()
+                due[chore] = monotonic() + chores[chore]
+            at_end()
         except Exception as error:
             self._outcome.set_exception(error)
             self.query.stop()
@@ -185,6 +189,10 @@ class Watch:
         self.awaitTermination()
 
 
+def _milliseconds_in(spark: SparkSession, interval: str) -> int:
+    return spark.sql("SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))", [interval]).first()[0]
+
+
 def watch_folders(
     store: Store,
     folders: Mapping[str, str],
@@ -204,8 +212,13 @@ def watch_folders(
     """
     check_options(store, options)
     folders = {kind: qualified(store.spark, folders[kind]) for kind in sorted(folders)}
-    session, settings = _listing_session(store.spark), {"maxFilesPerTrigger": files_per_batch, **NO_FILE_IS_LATE}
-    arrivals = union_all([_arrivals(session.readStream.options(**settings), *watched) for watched in folders.items()])
+    arrivals = Arrivals(store.spark, folders, f"{checkpoint}/arrivals", files_per_batch)
     kind_of_loader = partial(ReplacingLoader, memory=f"{checkpoint}/examined") if replace else Loader
     loader = kind_of_loader(store, folders, options, after_load)
-    return Watch(start_stream(arrivals, loader.load_batch, checkpoint, interval), loader.sweep, sweep_seconds)
+    chores, trigger = {loader.sweep: sweep_seconds}, None
+    if interval:
+        milliseconds = _milliseconds_in(store.spark, interval)
+        chores[arrivals.look], trigger = milliseconds / 1_000, f"{milliseconds // TRIGGERS_PER_INTERVAL} milliseconds"
+    arrivals.look()
+    query = start_stream(arrivals.stream(), loader.load_batch, f"{checkpoint}/stream", trigger)
+    return Watch(query, chores, loader.sweep)

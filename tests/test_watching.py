@@ -235,3 +235,32 @@ def test_a_retry_reads_back_only_its_own_load(store, tmp_path):
     write_files(tmp_path / "captures", {"s1-eth2_in.pcap": wire.pcap([FRAME])})
     files = loading.reprocess_failed(store, *folders).inputFiles()
     assert {Path(file).parents[2].name for file in files if "/rows/" in file} == {"load=2"}
+
+
+def test_the_stream_tracks_one_page_however_many_files_arrive(store, tmp_path):
+    dumps = {f"s1-eth1_in_{number}.txt": GOOD_LINE for number in range(50)}
+    for _ in range(2):
+        watched(store, tmp_path, {"dumps": dumps}).awaitTermination()
+    tracked = "".join(log.read_text() for log in tmp_path.glob("checkpoint/**/sources/0/[0-9]*"))
+    assert tracked.count('"path"') == 1
+    assert sorted(row.file_name for row in store.ingest_log().collect()) == sorted(dumps)
+
+
+def test_a_running_watcher_finds_a_file_that_arrives_later(store, tmp_path):
+    running = watched(store, tmp_path, {"dumps": {}}, interval="1 second")
+    write_files(tmp_path, {"draft": GOOD_LINE})
+    (tmp_path / "draft").rename(tmp_path / "dumps" / "s1-eth1_in.txt")
+    deadline = time.monotonic() + 120
+    while not store.loads() and time.monotonic() < deadline:
+        assert not running.awaitTermination(0.2)
+    running.stop()
+    assert store.packets().count() == 1
+
+
+def test_a_noted_file_is_loaded_as_it_is_when_its_batch_comes(spark, store, tmp_path):
+    captures = dict.fromkeys(["s1-eth1_in.pcap", "s1-eth2_in.pcap"], wire.pcap([FRAME]))
+    folder = "file:" + write_files(tmp_path / "captures", captures)
+    watch.Arrivals(spark, {"captures": folder}, f"{tmp_path}/checkpoint/arrivals", 10).look()
+    (tmp_path / "captures" / "s1-eth2_in.pcap").unlink()
+    watched(store, tmp_path, {"captures": {"s1-eth1_in.pcap": wire.pcap([FRAME] * 3)}}).awaitTermination()
+    assert store.ingest_log().select("file_name", "rows_loaded").collect() == [("s1-eth1_in.pcap", 3)]
