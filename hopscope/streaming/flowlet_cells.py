@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 from hopscope.functions.packets import in_flow, is_outbound
 from hopscope.operators.flowlets import GAP_SECONDS, flowlet_count
 from hopscope.plans.lineage import scratch_table
-from hopscope.plans.shaping import run_together
+from hopscope.plans.shaping import never_broadcast, run_together
 from hopscope.schemas import DOUBLE, FLOW, PACKETS, schema_of
 from hopscope.streaming.upserts import UpsertTable
 
 CELLS_PER_SECOND = 32
 # Cells that are further apart than this have more than the gap between them.
 REACH = floor(GAP_SECONDS * CELLS_PER_SECOND) + 1
+# The cells within reach of one lie in at most two blocks of this width.
+CELLS_PER_BLOCK = 4 * REACH
 MOST_PERIODS = 32
 KEY = ("cell", *FLOW, "capture_file")
 CELLS = StructType([*schema_of(cell=DOUBLE, first_ts=DOUBLE, last_ts=DOUBLE), *(PACKETS[name] for name in KEY[1:])])
@@ -44,6 +46,10 @@ def _count(cells: DataFrame) -> DataFrame:
     return flowlet_count(cells.selectExpr(*FLOW, *stand_ins))
 
 
+def _block(cells_on: int = 0) -> Column:
+    return F.rint((F.col("cell") + cells_on) / CELLS_PER_BLOCK)
+
+
 def _in_reach_of(changed: DataFrame) -> Column:
     """A few ranges of cells that cover the neighbourhood, so that one late file does not widen it to all time."""
     lowest, highest = changed.agg(F.min("cell"), F.max("cell")).fillna(0.0).first()
@@ -71,13 +77,13 @@ class FlowletCells:
         changed = scratch_table(_changed_cells(changes))
         steps = (partial(step, changed, batch_id) for step in (self._neighbours, self._table.upsert))
         before, _ = run_together(self._table.spark, *steps)
-        untouched = before.join(changed, list(KEY), "left_anti")
+        untouched = before.join(never_broadcast(changed), list(KEY), "left_anti")
         after = _count(untouched.unionByName(changed.where("NOT removed").drop("removed")))
         return after.union(_count(before).select(-F.col(after.columns[0])))
 
     def _neighbours(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The stored cells within reach of changed ones. Their periods bound the scan, and their flows the buckets."""
-        steps = F.array(*(F.col("cell") + step for step in range(-REACH, REACH + 1)))
-        wanted = changed.select(F.explode(steps).alias("cell"), *FLOW).distinct()
-        stored = self._table.read(batch_id, like=changed, where=_in_reach_of(changed))
-        return scratch_table(stored.join(wanted, ["cell", *FLOW], "left_semi"))
+        """The stored blocks within reach of changed cells. Their periods bound the scan, their flows the buckets."""
+        blocks = F.array_distinct(F.array(_block(-REACH), _block(REACH)))
+        wanted = never_broadcast(changed.select(F.explode(blocks).alias("block"), *FLOW))
+        stored = self._table.read(batch_id, like=changed, where=_in_reach_of(changed)).withColumn("block", _block())
+        return scratch_table(stored.join(wanted, ["block", *FLOW], "left_semi").drop("block"))

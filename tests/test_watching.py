@@ -264,3 +264,9 @@ def test_a_noted_file_is_loaded_as_it_is_when_its_batch_comes(spark, store, tmp_
     (tmp_path / "captures" / "s1-eth2_in.pcap").unlink()
     watched(store, tmp_path, {"captures": {"s1-eth1_in.pcap": wire.pcap([FRAME] * 3)}}).awaitTermination()
     assert store.ingest_log().select("file_name", "rows_loaded").collect() == [("s1-eth1_in.pcap", 3)]
+
+
+def test_empty_and_oddly_named_files_share_the_load_of_their_delivery(store, tmp_path):
+    dumps = {"s1-eth1_in.txt": GOOD_LINE, "s1-eth2_in.txt": "", "_s1-eth3_in.txt": GOOD_LINE}
+    watched(store, tmp_path, {"dumps": dumps}, replace=True).awaitTermination()
+    assert store.loads() == [1] and store.ingest_log().count() == 3
