@@ -95,3 +95,11 @@ def test_a_failed_write_leaves_nothing_behind(tmp_path):
     with pytest.raises(ValueError):
         publish(fs.LocalFileSystem(), str(tmp_path), "../elsewhere", [])
     assert os.listdir(tmp_path) == []
+
+
+def test_choosing_files_sends_no_names_through_the_driver(spark, tmp_path, monkeypatch):
+    files = list_files(spark, write_files(tmp_path, FILES), [".txt"])
+    monkeypatch.setattr(type(files), "chosen", lambda _self, _folder, listing: listing)
+    for chosen, count in ((files.only(files.listing), len(FILES)), (files.without(files.listing), 0)):
+        assert len(chosen.collect()) == count
+        assert "Broadcast" not in chosen._jdf.queryExecution().executedPlan().toString()
