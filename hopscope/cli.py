@@ -272,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     retry = command(_reprocess, "store", "captures", "dumps")
     command(_status, "store")
     command(_rejects, "store")
-    command(_compact, "store").add_argument("--max-files", type=int, help="by default one per 256 MiB")
+    command(_compact, "store").add_argument("--max-files", type=int, help="by default one per million rows")
     expiry = command(_expire, "store")
     expiry.add_argument("--days", type=float, required=True, help="how long packets are kept after their file arrived")
     expiry.add_argument("--present", type=datetime.fromisoformat, help="the time to count back from, by default now")

@@ -8,6 +8,7 @@ from math import ceil
 
 from pyspark.sql import functions as F
 
+from hopscope.plans.crowding import tasks_for
 from hopscope.sources.storage import stored_bytes
 from hopscope.sources.store import Store, packet_kind
 
@@ -18,8 +19,9 @@ ROW_GROUP_BYTES = 16 * 2**20
 def compact_store(
     store: Store, max_files: int | None = None, up_to_load: int | None = None, row_group_bytes: int = ROW_GROUP_BYTES
 ) -> list[str]:
-    """Merge all loads, or the oldest ``up_to_load``, into at most ``max_files``; by default one per 256 MiB.
+    """Merge all loads, or the oldest ``up_to_load``, into at most ``max_files``.
 
+    One task sorts each file, so by default there is one per million rows, or per 256 MiB if that makes more.
     Rows and ids stay as they are. The log keeps each file's last attempt and the one that stored its rows. Readers
     switch over in one step, so a stop changes nothing, and loads may go on meanwhile. Returns the superseded folders
     that remain, as :meth:`~hopscope.sources.store.Store.remove_superseded` does.
@@ -31,8 +33,9 @@ def compact_store(
     if not loads:
         return store.remove_superseded()
     sizes = (stored_bytes(store.spark, f"{store.root}/rows/{folder}") for folder in now.folders(loads))
+    written = now.packets_in(now.folders(loads))
     # The range in which the two directions meet gives two files.
-    ranges = max_files - 1 if max_files else max(ceil(sum(sizes) / FILE_BYTES), 1)
+    ranges = max_files - 1 if max_files else max(ceil(sum(sizes) / FILE_BYTES), tasks_for(written.count()))
     is_merged, order = F.col("load") <= loads[-1], ("kind", "timestamp_seconds", "id")
     rows = now.packets_of(now.loads()).where(is_merged).withColumn("kind", packet_kind())
     tables = {
