@@ -26,6 +26,32 @@ def spark():
     return session
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session in which the library has not run yet, and whose writers keep one file open, as Spark's do."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    return session
+
+
+@pytest.fixture
+def small_batches_only(spark, monkeypatch):
+    """Fail any job that passes an Arrow batch of over 4 MiB to a Python task or back."""
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def checked_map(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: checked(work(checked(batches))), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", checked_map)
+
+
 def sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)

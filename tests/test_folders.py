@@ -103,3 +103,10 @@ def test_choosing_files_sends_no_names_through_the_driver(spark, tmp_path, monke
     for chosen, count in ((files.only(files.listing), len(FILES)), (files.without(files.listing), 0)):
         assert len(chosen.collect()) == count
         assert "Broadcast" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_reach_their_writer_in_small_batches(plain_session, small_batches_only, tmp_path):
+    plain_session.conf.set("spark.sql.shuffle.partitions", "1")
+    values = "string(id) AS file_name", "0 AS position", "binary(repeat('x', 200000)) AS content"
+    write_named_files(plain_session.range(60).selectExpr(*values), str(tmp_path))
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"x" * 200_000] * 60
