@@ -10,7 +10,7 @@ from hopscope.functions.arithmetic import floor_div, sum_or_zero
 from hopscope.functions.packets import SECOND_US, in_flow, is_outbound, microseconds, summed_volume, volume
 from hopscope.operators.integrity import without_reloads
 from hopscope.operators.network import sent_by_switch
-from hopscope.plans.crowding import CROWDED_ROWS, crowded_keys
+from hopscope.plans.crowding import CROWDED_ROWS, crowded_keys, in_bounded_tasks
 from hopscope.plans.ordered import SLICE, with_previous
 from hopscope.plans.sessions import cell_of, extent, merge_spans, time_cells, with_session_number
 from hopscope.schemas import FLOW
@@ -136,9 +136,11 @@ def flowlet_gap_sweep(
     in_order = Window.partitionBy(*SWITCH_FLOW, SLICE).orderBy("start_us")
     per_gap = Window.partitionBy(*SWITCH_FLOW, SLICE, "gap_us").orderBy("end_us")
     sizes, is_last = ("packet_count", "total_bytes"), F.col("next_us").isNull()
+    cells = time_cells(forwarded_packets(packets, ports, switches), SWITCH_FLOW, min(gaps_us), *volume())
+    # Every packet can end a flowlet for each gap, which Spark cannot tell from the size of the shuffle.
+    most_flowlets = packets.where(is_outbound()).count() * len(set(gaps_us))
     flowlets = (
-        time_cells(forwarded_packets(packets, ports, switches), SWITCH_FLOW, min(gaps_us), *volume())
-        .withColumn(SLICE, time_slice)
+        in_bounded_tasks(cells.withColumn(SLICE, time_slice), most_flowlets, *SWITCH_FLOW, SLICE)
         .withColumns({"next_us": F.lead("start_us").over(in_order), "first_us": F.min("start_us").over(in_order)})
         .withColumns({name: F.sum(name).over(in_order) for name in sizes})
         .withColumn("gap_us", F.explode(gaps))

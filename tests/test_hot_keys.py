@@ -98,3 +98,14 @@ def test_flow_records_with_long_chains_of_cuts(spark, awkward_dir, idle_us, acti
     result = flow_records(packets, *read_tables(spark, awkward_dir, "ports", "links"), idle_us, active_us)
     expected = [(record[0], record[-1], len(record)) for record in records]
     assert sorted(result.select("start_us", "end_us", "packet_count").collect()) == expected
+
+
+@pytest.mark.parametrize("crowded_rows", [20, 10**6])
+def test_gap_sweep_takes_more_tasks_for_more_flowlets(spark, sample_dir, monkeypatch, crowded_rows):
+    tables = read_tables(spark, sample_dir, "packets", "ports", "switches")
+    most_flowlets = 7 * tables[0].where("capture_direction = 'out'").count()
+    tasks = spark.sparkContext.defaultParallelism + 11
+    monkeypatch.setattr("hopscope.plans.crowding.ROWS_PER_TASK", most_flowlets // tasks + 1)
+    result = flowlet_gap_sweep(*tables, crowded_rows=crowded_rows)
+    assert f", {tasks}), REPARTITION_BY_NUM" in result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(result, sql_rows(sample_dir, FLOWLET_GAP_SWEEP_SQL))
