@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from hopscope.plans.lineage import scratch_table
 from hopscope.plans.shaping import never_broadcast
 from hopscope.schemas import BYTES, LONG, schema_of
+from hopscope.session import ARROW_BATCH_BYTES
 from hopscope.sources.storage import arrow_path, qualified
 
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
@@ -139,7 +140,7 @@ class FileSet:
                     counts.append(_line_count(content))
                     contents.append(content if row["is_wanted"] and not only_count else b"")
                     held_bytes += len(contents[-1])
-                    if held_bytes >= PIECE_BYTES or done == len(batch):
+                    if held_bytes >= ARROW_BATCH_BYTES or done == len(batch):
                         counted = batch[done - len(counts) : done].append_column("lines", pa.array(counts))
                         yield counted.append_column("content", pa.array(contents))
                         counts, contents, held_bytes = [], [], 0

@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -110,3 +111,9 @@ def test_files_reach_their_writer_in_small_batches(plain_session, small_batches_
     values = "string(id) AS file_name", "0 AS position", "binary(repeat('x', 200000)) AS content"
     write_named_files(plain_session.range(60).selectExpr(*values), str(tmp_path))
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"x" * 200_000] * 60
+
+
+def test_a_task_passes_on_the_files_it_reads_in_small_batches(spark, small_batches_only, tmp_path):
+    files = list_files(spark, write_files(tmp_path, {f"{number}.txt": "x" * 200_000 for number in range(60)}))
+    in_one_task = replace(files, workload=replace(files.workload, cores=1))
+    assert in_one_task.lines().selectExpr("sum(length(line))").first()[0] == 60 * 200_000
