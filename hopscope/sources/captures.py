@@ -22,6 +22,7 @@ from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
 from hopscope.plans.lineage import checkpointed, scratch_table
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
+from hopscope.session import bound_arrow_batches
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, Frame, Place, period_of
 from hopscope.sources.folders import TASK_BYTES, Workload, piece_starts
 from hopscope.sources.storage import arrow_path
@@ -59,22 +60,29 @@ NO_FRAME = (None,) * 7
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _files_in(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch. Their ``content``, if they have one, stays in the batch's memory and is not copied."""
+    for row, file in enumerate(batch.select([name for name in batch.column_names if name != "content"]).to_pylist()):
+        yield file | {"content": batch["content"][row].as_buffer() or b""} if "content" in batch.column_names else file
+
+
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, CaptureFile]]:
     folders = {}
-    for file in (file for batch in batches for file in batch.to_pylist()):
+    for file in (file for batch in batches for file in _files_in(batch)):
         if "content" in file:
-            stream = io.BytesIO(file["content"])
+            source = pa.BufferReader(file["content"])
         else:
             if file["folder"] not in folders:
                 folders[file["folder"]] = arrow_path(file["folder"])
             filesystem, path = folders[file["folder"]]
-            stream = io.BufferedReader(filesystem.open_input_file(f"{path}/{file['file_name']}"), READ_BUFFER_BYTES)
-        with stream:
+            source = filesystem.open_input_file(f"{path}/{file['file_name']}")
+        with io.BufferedReader(source, READ_BUFFER_BYTES) as stream:
             yield file, CaptureFile(stream, file["size_bytes"])
 
 
 def _map_captures(files: DataFrame, rows_of: Callable[[dict, CaptureFile], Iterable], schema: StructType) -> DataFrame:
     """What a function gives for each row of ``files`` and its opened capture, in Arrow batches of bounded size."""
+    bound_arrow_batches(files.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopscope.operators.connections import decode_captures
 from hopscope.operators.dissection import dissect_applications, with_applications
 from hopscope.queries import captures
-from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, unpack_captures
+from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, read_frames, unpack_captures
 from hopscope.sources.folders import list_files
 from hopscope.sources.tables import archived_captures
 from tests.support import plain_captures, wire
@@ -131,3 +132,14 @@ def test_dissection_describes_every_decoded_frame(spark, data_dir):
         "capture_file", "packet_number", "coalesce(transport, protocol) AS protocol", "isnotnull(description) AS told"
     )
     assert_same_rows(result, [{**frame, "told": bool(frame["protocol"])} for frame in plain_captures.frames(data_dir)])
+
+
+def captures_in_one_task(session):
+    """Sixty captures of 200 kB, each with five frames."""
+    content = wire.pcap([ethernet(ipv4(udp(payload=bytes(40_000))))] * 5)
+    names = session.range(60, numPartitions=1).selectExpr("concat(id, '.pcap') AS file_name")
+    return names.withColumns({"size_bytes": F.lit(len(content)), "content": F.lit(content)})
+
+
+def test_a_table_of_captures_is_scanned_in_small_batches(plain_session, small_batches_only):
+    assert read_frames(captures_in_one_task(plain_session), "pcap", spread=False).count() == 300
