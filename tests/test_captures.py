@@ -143,3 +143,8 @@ def captures_in_one_task(session):
 
 def test_a_table_of_captures_is_scanned_in_small_batches(plain_session, small_batches_only):
     assert read_frames(captures_in_one_task(plain_session), "pcap", spread=False).count() == 300
+
+
+def test_applications_are_dissected_from_small_batches(plain_session, small_batches_only):
+    packets = decode_captures(captures_in_one_task(plain_session), with_applications)
+    assert len(dissect_applications(packets).collect()) == 300
