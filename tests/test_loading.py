@@ -207,3 +207,18 @@ def test_converted_dumps_load_like_their_captures(spark, site, store, tmp_path):
 
     failed = [row for row in report.values() if row.dump_file is None]
     assert failed and sorted(convert_captures(spark, site.capture_dir, dump_dir).collect()) == sorted(failed)
+
+
+def test_packets_are_written_without_a_sort_in_any_session(plain_session, tmp_path, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        if "/rows/" in path:
+            open_files.append(int(plain_session.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    store = Store(plain_session, str(tmp_path / "store"))
+    loading.import_packets(store, table_of(plain_session, "packets", [packet(1, "in"), packet(1, "out")] * 3))
+    assert min(open_files) > 3 and plain_session.conf.get(setting) == "0"
+    assert dict(store.packets().groupBy("capture_direction").count().collect()) == {"in": 3, "out": 3}
