@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopscope.operators.connections import decode_captures
+from hopscope.operators.decoding import decode_frames
 from hopscope.operators.dissection import dissect_applications, with_applications
 from hopscope.queries import captures
 from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, read_frames, unpack_captures
@@ -148,3 +149,8 @@ def test_a_table_of_captures_is_scanned_in_small_batches(plain_session, small_ba
 def test_applications_are_dissected_from_small_batches(plain_session, small_batches_only):
     packets = decode_captures(captures_in_one_task(plain_session), with_applications)
     assert len(dissect_applications(packets).collect()) == 300
+
+
+def test_frames_are_decoded_from_small_batches(plain_session, small_batches_only):
+    decoded = decode_frames(read_frames(captures_in_one_task(plain_session)))
+    assert decoded.groupBy("protocol", "payload_length").count().collect() == [("UDP", 40_000, 300)]
