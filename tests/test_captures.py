@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from hopscope.operators.connections import decode_captures
 from hopscope.operators.decoding import decode_frames
 from hopscope.operators.dissection import dissect_applications, with_applications
 from hopscope.queries import captures
-from hopscope.sources.captures import FRAMES_PER_RUN, capture_listing, read_frames, unpack_captures
+from hopscope.sources.captures import FRAMES_PER_RUN, _opened, capture_listing, read_frames, unpack_captures
 from hopscope.sources.folders import list_files
 from hopscope.sources.tables import archived_captures
 from tests.support import plain_captures, wire
@@ -154,3 +156,14 @@ def test_applications_are_dissected_from_small_batches(plain_session, small_batc
 def test_frames_are_decoded_from_small_batches(plain_session, small_batches_only):
     decoded = decode_frames(read_frames(captures_in_one_task(plain_session)))
     assert decoded.groupBy("protocol", "payload_length").count().collect() == [("UDP", 40_000, 300)]
+
+
+def test_a_long_capture_in_a_table_is_not_copied():
+    content = wire.pcap([ethernet(ipv4(tcp(payload=bytes(40_000))))] * 200)
+    batch = pa.record_batch({"size_bytes": [len(content)], "content": [content]})
+    tracemalloc.start()
+    try:
+        assert sum(1 for _, capture in _opened([batch]) for _ in capture) == 200
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 4
+    finally:
+        tracemalloc.stop()
