@@ -222,3 +222,13 @@ def test_packets_are_written_without_a_sort_in_any_session(plain_session, tmp_pa
     loading.import_packets(store, table_of(plain_session, "packets", [packet(1, "in"), packet(1, "out")] * 3))
     assert min(open_files) > 3 and plain_session.conf.get(setting) == "0"
     assert dict(store.packets().groupBy("capture_direction").count().collect()) == {"in": 3, "out": 3}
+
+
+def test_converted_dumps_are_written_and_read_back_in_small_batches(
+    plain_session, small_batches_only, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("hopscope.sources.folders.Workload.tasks", 1)
+    captures = {f"s1-eth1_in_{number}.pcap": wire.pcap([FRAME] * 2_500) for number in range(40)}
+    converted = convert_captures(plain_session, write_files(tmp_path / "captures", captures), str(tmp_path / "dumps"))
+    assert [row.lines_written for row in converted.collect()] == [2_500] * 40
+    assert sum(path.stat().st_size for path in (tmp_path / "dumps").iterdir()) > 4 * 2**20
