@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.wire import SEQUENCE_SPACE
 from hopscope.operators.decoding import decode_frames, with_tcp_headers
+from hopscope.plans.crowding import in_bounded_tasks
 from hopscope.plans.lineage import scratch_table
 from hopscope.schemas import ENDS
 from hopscope.sources.captures import FRAMES_PER_RUN, unpack_captures
 from hopscope.sources.folders import Workload
 
 ORIGINS = ("seq_start", "ack_start", "scale")
+# The least that a TCP segment takes up in a capture: its record, Ethernet, IP and TCP headers.
+LEAST_SEGMENT_BYTES = 16 + 14 + 20 + 20
 
 
-def _with_origins(segments: DataFrame, *within: str) -> DataFrame:
+def _with_origins(segments: DataFrame, *within: str, most_rows: int = 0) -> DataFrame:
     """Add what a segment's numbers count from, and the window ``scale`` of its direction's latest SYN.
 
     A direction starts at its SYN, or one before its first segment. Acknowledgements count from the start of the
     opposite direction; as most files hold only one direction, one before the first acknowledgement stands in.
-    Both directions share a window, so one sort serves both.
+    Both directions share a window, so one sort serves both. Its tasks are sized for ``most_rows`` in all, if given.
     """
     source = F.struct(F.col("src_l4_port").alias("port"), F.col("src_ip").alias("ip"))
     target = F.struct(F.col("dst_l4_port").alias("port"), F.col("dst_ip").alias("ip"))
@@ -44,10 +47,11 @@ def _with_origins(segments: DataFrame, *within: str) -> DataFrame:
         "ack_start": F.coalesce(opposite_start, F.first("raw_ack", True).over(anywhere) - 1),
         "scale": F.when(from_low, low_scale).otherwise(high_scale),
     }
-    return segments.withColumns({**ends, **sides}).withColumns(origins).drop(*ends, *sides)
+    dealt = in_bounded_tasks(segments.withColumns({**ends, **sides}), most_rows, *ends, *within)
+    return dealt.withColumns(origins).drop(*ends, *sides)
 
 
-def _with_origins_by_run(segments: DataFrame) -> DataFrame:
+def _with_origins_by_run(segments: DataFrame, most_rows: int) -> DataFrame:
     """The same for captures whose connections may be too large for a task.
 
     Only three segments of a direction in a run of frames can matter to other runs: its first, its first with an
@@ -66,7 +70,7 @@ def _with_origins_by_run(segments: DataFrame) -> DataFrame:
     at_start_of_run = F.min_by(F.struct(*ORIGINS), "packet_number").alias("carried")
     carried = _with_origins(landmarks, "capture_file").groupBy(*direction_in_run).agg(at_start_of_run)
     return (
-        _with_origins(segments, "capture_file", "run")
+        _with_origins(segments, "capture_file", "run", most_rows=most_rows)
         .join(carried, direction_in_run, "left")
         .withColumns({name: F.col("carried")[name] for name in ("seq_start", "ack_start")})
         .withColumn("scale", F.coalesce("scale", "carried.scale"))
@@ -88,10 +92,12 @@ def decode_captures(
         rows = with_tcp_headers(decode_frames(frames)).withColumn("is_outsized", F.lit(is_outsized))
         return (from_bytes(rows) if from_bytes else rows).drop("frame")
 
+    workload = workload or Workload.of(files)
+    most_rows = workload.total_bytes // LEAST_SEGMENT_BYTES
     ordinary, outsized = unpack_captures(files, workload=workload)
-    decoded = _with_origins(headers(ordinary, False), "capture_file")
+    decoded = _with_origins(headers(ordinary, False), "capture_file", most_rows=most_rows)
     if outsized is not None:
-        decoded = decoded.unionByName(_with_origins_by_run(headers(outsized, True)))
+        decoded = decoded.unionByName(_with_origins_by_run(headers(outsized, True), most_rows))
     scale = F.when(F.col("is_syn"), 1).otherwise(F.coalesce("scale", F.lit(1)))
     relative = {
         "seq": F.pmod(F.col("raw_seq") - F.col("seq_start"), F.lit(SEQUENCE_SPACE)),

@@ -1,5 +1,6 @@
 import random
 import tracemalloc
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -167,3 +168,12 @@ def test_a_long_capture_in_a_table_is_not_copied():
         assert tracemalloc.get_traced_memory()[1] < len(content) / 4
     finally:
         tracemalloc.stop()
+
+
+def test_connections_are_sorted_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopscope.plans.crowding.ROWS_PER_TASK", 200)
+    frames = [ethernet(ipv4(tcp(sport=1_024 + number // 4, seq=70 + number % 4))) for number in range(1_000)]
+    folder = write_files(tmp_path, {f"{number}.pcap": wire.pcap(frames) for number in range(4)})
+    decoded = decode_captures(list_files(spark, folder).locations()).select(F.spark_partition_id(), "seq").collect()
+    assert Counter(seq for _, seq in decoded) == dict.fromkeys([1, 2, 3, 4], 1_000)
+    assert max(Counter(task for task, _ in decoded).values()) < 300
