@@ -1,4 +1,4 @@
-"""Feed ordered groups to Python one row at a time, where ``applyInPandas`` would hold each group in memory."""
+"""Feed Python long values in slices, and ordered groups row by row, where ``applyInPandas`` would hold them whole."""
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -7,16 +7,35 @@ from itertools import islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Transform = Callable[[Iterable[tuple]], Iterator[tuple]]
 
 ROWS_PER_BATCH = 256
+SLICE_BYTES = 2**20
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def in_slices(rows: DataFrame) -> DataFrame:
+    """Cut each binary ``content`` into consecutive rows of up to 1 MiB. All but the last have ``is_continued`` set.
+
+    An Arrow batch holds at least one row, so no limit on batches keeps a long value from reaching Python whole.
+    """
+
+    def slices(whole: Column) -> Column:
+        def starting_at(start: Column) -> Column:
+            is_continued = F.length(whole) - start >= SLICE_BYTES
+            return F.struct(F.substring(whole, start, SLICE_BYTES).alias("content"), is_continued.alias("is_continued"))
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(SLICE_BYTES)), starting_at)
+
+    # A column would be copied out of its row once for every slice. The argument of a lambda is not.
+    return rows.select(*rows.drop("content").columns, F.inline(F.transform(F.array("content"), slices)[0]))
+
+
 def map_rows(rows: DataFrame, transform: Transform, schema: str) -> DataFrame:
     """What ``transform`` makes of each partition's rows, as tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,15 +1,19 @@
 """Binary captures as rows.
 
 The input has one row per file: ``file_name``, ``size_bytes``, and either its ``content`` or the ``folder`` it lies
-in. Files in a folder are streamed by the tasks, and so may be of any size. Where the input says whether a file
-``is_wanted``, the frames of unwanted and of damaged files are only counted.
+in. Files in a folder are streamed by the tasks, and so may be of any size. A long ``content`` is streamed too, through
+a temporary file on its executor. Where the input says whether a file ``is_wanted``, the frames of unwanted and of
+damaged files are only counted.
 """
 
 import io
 import sys
+import tempfile
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from contextlib import contextmanager
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
 from hopscope.plans.lineage import checkpointed, scratch_table
+from hopscope.plans.streamed import in_slices
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
 from hopscope.session import ARROW_BATCH_BYTES, bound_arrow_batches
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, Frame, Place, period_of
@@ -66,17 +71,31 @@ def _files_in(batch: pa.RecordBatch) -> Iterator[dict]:
         yield file | {"content": batch["content"][row].as_buffer() or b""} if "content" in batch.column_names else file
 
 
+@contextmanager
+def _spooled(slices: Iterator[dict]) -> Iterator[BinaryIO]:
+    """The next capture among ``slices`` as a temporary file, which can be read twice without being held in memory."""
+    with tempfile.TemporaryFile(buffering=READ_BUFFER_BYTES) as stream:
+        for row in slices:
+            stream.write(row["content"])
+            if not row["is_continued"]:
+                break
+        stream.seek(0)
+        yield stream
+
+
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, CaptureFile]]:
-    folders = {}
-    for file in (file for batch in batches for file in _files_in(batch)):
-        if "content" in file:
-            source = pa.BufferReader(file["content"])
+    folders, rows = {}, (row for batch in batches for row in _files_in(batch))
+    for file in rows:
+        if file.get("is_continued"):
+            source = _spooled(chain([file], rows))
+        elif "content" in file:
+            source = io.BufferedReader(pa.BufferReader(file["content"]), READ_BUFFER_BYTES)
         else:
             if file["folder"] not in folders:
                 folders[file["folder"]] = arrow_path(file["folder"])
             filesystem, path = folders[file["folder"]]
-            source = filesystem.open_input_file(f"{path}/{file['file_name']}")
-        with io.BufferedReader(source, READ_BUFFER_BYTES) as stream:
+            source = io.BufferedReader(filesystem.open_input_file(f"{path}/{file['file_name']}"), READ_BUFFER_BYTES)
+        with source as stream:
             yield file, CaptureFile(stream, file["size_bytes"])
 
 
@@ -103,7 +122,8 @@ def _map_captures(files: DataFrame, rows_of: Callable[[dict, CaptureFile], Itera
         for batch in _batched(rows, frame_at):
             yield pa.RecordBatch.from_arrays(list(zip(*batch)), schema=arrow_schema)
 
-    return files.where(has_suffix("file_name", CAPTURE_SUFFIXES)).drop("modified_at").mapInArrow(convert, schema)
+    captures = files.where(has_suffix("file_name", CAPTURE_SUFFIXES)).drop("modified_at")
+    return (in_slices(captures) if "content" in captures.columns else captures).mapInArrow(convert, schema)
 
 
 def capture_listing(files: DataFrame) -> DataFrame:

@@ -177,3 +177,16 @@ def test_connections_are_sorted_in_tasks_of_a_bounded_size(spark, tmp_path, monk
     decoded = decode_captures(list_files(spark, folder).locations()).select(F.spark_partition_id(), "seq").collect()
     assert Counter(seq for _, seq in decoded) == dict.fromkeys([1, 2, 3, 4], 1_000)
     assert max(Counter(task for task, _ in decoded).values()) < 300
+
+
+def test_long_captures_in_a_table_are_dissected_from_small_batches(plain_session, small_batches_only):
+    # The banners and the damage are made up for the test.
+    banners = [f"SSH-2.0-example{number}" for number in range(150)]
+    whole = wire.pcap([ethernet(ipv4(tcp(payload=f"{banner}\r\n".encode() + bytes(40_000)))) for banner in banners])
+    files = {"whole.pcap": whole, "cut.pcap": whole[: 2 * 2**20], "empty.pcap": b"", "short.pcap": whole[:90_000]}
+    rows = [(name, len(content), content) for name, content in [("whole.pcap", whole), *files.items()]]
+    table = plain_session.createDataFrame(rows, "file_name string, size_bytes long, content binary").coalesce(1)
+    found = dissect_applications(decode_captures(table, with_applications).dropna(subset="packet_number"))
+    counts = [("whole.pcap", 150), ("whole.pcap", 150), ("cut.pcap", 52), ("short.pcap", 2)]
+    expected = [(name, number + 1, banners[number]) for name, count in counts for number in range(count)]
+    assert sorted(found.select("capture_file", "packet_number", "description").collect()) == sorted(expected)
