@@ -34,8 +34,9 @@ from hopscope.sources.storage import arrow_path
 
 ROWS_PER_BATCH = 2_048
 READ_BUFFER_BYTES = 2**18
-# A file's state is known only at its end. Up to this size its frames are held until then, above it they are read twice.
+# A file's state is known only at its end. Within both limits its frames are held until then, else they are read twice.
 HELD_BYTES = 16 * 2**20
+HELD_FRAMES = 16_384
 MOST_BYTES_PER_TASK = 256 * 2**20
 FRAMES_PER_RUN = 4_096
 
@@ -173,11 +174,11 @@ def _frames_of_files(files: DataFrame, container: str | None) -> DataFrame:
     def frames_of(file: dict, capture: CaptureFile) -> Iterator[tuple]:
         if container not in (None, capture.container):
             return
-        is_held = capture.size <= HELD_BYTES
-        seen = deque(enumerate(capture, start=1), maxlen=None if is_held else 1)
+        seen = deque(enumerate(capture, start=1), maxlen=HELD_FRAMES if capture.size <= HELD_BYTES else 1)
         if not seen or _is_only_counted(file, capture.state):
             yield file["file_name"], capture.state, seen[-1][0] if seen else 0, *NO_FRAME
             return
+        is_held = seen[0][0] == 1
         for number, frame in seen if is_held else enumerate(capture, start=1):
             if number == 1:
                 of_file = file["file_name"], capture.state, 1, frame[0]

@@ -190,3 +190,29 @@ def test_long_captures_in_a_table_are_dissected_from_small_batches(plain_session
     counts = [("whole.pcap", 150), ("whole.pcap", 150), ("cut.pcap", 52), ("short.pcap", 2)]
     expected = [(name, number + 1, banners[number]) for name, count in counts for number in range(count)]
     assert sorted(found.select("capture_file", "packet_number", "description").collect()) == sorted(expected)
+
+
+def test_a_capture_of_many_short_frames_is_decoded_without_holding_them_all(spark, monkeypatch):
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def traced(batches):
+        # Arrow imports pandas when it builds its first array, which must not be counted.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            yield from batches
+            if (peak := tracemalloc.get_traced_memory()[1]) > 12 * 2**20:
+                raise MemoryError(f"{peak} bytes were held")
+        finally:
+            tracemalloc.stop()
+
+    def traced_map(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: traced(work(batches)), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", traced_map)
+    # The damage to the last frame is made up for the test.
+    capture = capture_of(spark, wire.pcap([ethernet(ipv4(udp()))] * 80_000)[:-1]).coalesce(1)
+    decoded = decode_frames(read_frames(capture, spread=False)).groupBy("state", "protocol")
+    totals = decoded.agg(F.count("*"), F.sum("packet_number"))
+    assert totals.collect() == [("damaged", "UDP", 79_999, sum(range(80_000)))]
