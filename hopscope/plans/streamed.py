@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hopscope.session import ARROW_BATCH_BYTES, bound_arrow_batches
+
 Transform = Callable[[Iterable[tuple]], Iterator[tuple]]
 
 ROWS_PER_BATCH = 256
@@ -36,13 +37,27 @@ def in_slices(rows: DataFrame) -> DataFrame:
     return rows.select(*rows.drop("content").columns, F.inline(F.transform(F.array("content"), slices)[0]))
 
 
+def bounded_batches(rows: Iterable[tuple], most_rows: int, bytes_of: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """Lists of rows that are bounded in their length and in their bytes."""
+    batch, held_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        held_bytes += bytes_of(row)
+        if len(batch) >= most_rows or held_bytes >= ARROW_BATCH_BYTES:
+            yield batch
+            batch, held_bytes = [], 0
+    if batch:
+        yield batch
+
+
 def map_rows(rows: DataFrame, transform: Transform, schema: str) -> DataFrame:
-    """What ``transform`` makes of each partition's rows, as tuples."""
+    """What ``transform`` makes of each partition's rows, as tuples. They come and go a few megabytes at a time."""
+    bound_arrow_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = transform(row for batch in batches for row in zip(*batch.to_pydict().values()))
-        while some := list(islice(results, ROWS_PER_BATCH)):
+        for some in bounded_batches(results, ROWS_PER_BATCH, lambda row: sum(map(sys.getsizeof, row))):
             yield pa.RecordBatch.from_arrays(list(zip(*some)), schema=arrow_schema)
 
     return rows.mapInArrow(convert, schema)

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from hopscope.functions.arithmetic import floor_div
 from hopscope.functions.names import CAPTURE_SUFFIXES, has_suffix
 from hopscope.plans.lineage import checkpointed, scratch_table
-from hopscope.plans.streamed import in_slices
+from hopscope.plans.streamed import bounded_batches, in_slices
 from hopscope.schemas import BOOLEAN, BYTES, INT, LONG, TEXT, schema_of
 from hopscope.session import ARROW_BATCH_BYTES, bound_arrow_batches
 from hopscope.sources.containers import NS_PER_SECOND, CaptureFile, Frame, Place, period_of
@@ -100,27 +100,17 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, CaptureFi
             yield file, CaptureFile(stream, file["size_bytes"])
 
 
-def _batched(rows: Iterable[tuple], frame_at: int | None) -> Iterator[list[tuple]]:
-    """Lists of rows that are bounded in their length, and in the bytes of the frames at that index."""
-    batch, held_bytes = [], 0
-    for row in rows:
-        batch.append(row)
-        held_bytes += 0 if frame_at is None else len(row[frame_at] or b"")
-        if len(batch) >= ROWS_PER_BATCH or held_bytes >= ARROW_BATCH_BYTES:
-            yield batch
-            batch, held_bytes = [], 0
-    if batch:
-        yield batch
-
-
 def _map_captures(files: DataFrame, rows_of: Callable[[dict, CaptureFile], Iterable], schema: StructType) -> DataFrame:
     """What a function gives for each row of ``files`` and its opened capture, in Arrow batches of bounded size."""
     bound_arrow_batches(files.sparkSession)
     arrow_schema, frame_at = to_arrow_schema(schema), schema.names.index("frame") if "frame" in schema.names else None
 
+    def frame_bytes(row: tuple) -> int:
+        return 0 if frame_at is None else len(row[frame_at] or b"")
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for file, capture in _opened(batches) for row in rows_of(file, capture))
-        for batch in _batched(rows, frame_at):
+        for batch in bounded_batches(rows, ROWS_PER_BATCH, frame_bytes):
             yield pa.RecordBatch.from_arrays(list(zip(*batch)), schema=arrow_schema)
 
     captures = files.where(has_suffix("file_name", CAPTURE_SUFFIXES)).drop("modified_at")

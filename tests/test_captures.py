@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hopscope.operators.connections import decode_captures
 from hopscope.operators.decoding import decode_frames
 from hopscope.operators.dissection import dissect_applications, with_applications
+from hopscope.operators.reassembly import payload_segments, stream_pieces
 from hopscope.queries import captures
 from hopscope.sources.captures import FRAMES_PER_RUN, _opened, capture_listing, read_frames, unpack_captures
 from hopscope.sources.folders import list_files
@@ -216,3 +217,12 @@ def test_a_capture_of_many_short_frames_is_decoded_without_holding_them_all(spar
     decoded = decode_frames(read_frames(capture, spread=False)).groupBy("state", "protocol")
     totals = decoded.agg(F.count("*"), F.sum("packet_number"))
     assert totals.collect() == [("damaged", "UDP", 79_999, sum(range(80_000)))]
+
+
+def test_a_long_stream_is_reassembled_in_small_batches(plain_session, small_batches_only):
+    plain_session.conf.set("spark.sql.shuffle.partitions", "1")
+    sent = random.Random(3).randbytes(6_000_000)
+    frames = [ethernet(ipv4(tcp(seq=at, payload=sent[at : at + 40_000]))) for at in range(0, len(sent), 40_000)]
+    segments = payload_segments(read_frames(capture_of(plain_session, wire.pcap(frames))))
+    pieces = sorted(stream_pieces(segments).select("position", "content").collect())
+    assert b"".join(content for _, content in pieces) == sent
