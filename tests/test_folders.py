@@ -1,4 +1,5 @@
 import os
+import random
 from dataclasses import replace
 
 import pytest
@@ -117,3 +118,13 @@ def test_a_task_passes_on_the_files_it_reads_in_small_batches(spark, small_batch
     files = list_files(spark, write_files(tmp_path, {f"{number}.txt": "x" * 200_000 for number in range(60)}))
     in_one_task = replace(files, workload=replace(files.workload, cores=1))
     assert in_one_task.lines().selectExpr("sum(length(line))").first()[0] == 60 * 200_000
+
+
+def test_long_pieces_reach_their_writer_in_small_batches(plain_session, small_batches_only, tmp_path):
+    noise = random.Random(5).randbytes(6 * 2**20 + 1)
+    files = {"long": [noise, b"", b"end"], "even": [noise[: 2**20], noise[: 2**21]], "empty": [b""]}
+    pieces = [(name, position, piece) for name, own in files.items() for position, piece in enumerate(own)]
+    table = plain_session.createDataFrame(pieces[::-1], "file_name string, position int, content binary")
+    write_named_files(table, str(tmp_path))
+    written = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
+    assert written == {name: b"".join(own) for name, own in files.items()}
