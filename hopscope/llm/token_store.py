@@ -13,7 +13,7 @@ A key's fingerprint is its XXH64, which no two 64-bit keys share, so a foreign k
 
 import io
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import compress, groupby
 from math import ceil
 from operator import itemgetter
 from pathlib import Path
@@ -31,6 +31,7 @@ from hopscope.llm.bit_vector import BitVector
 from hopscope.llm.documents import keyed_texts
 from hopscope.llm.perfect_hash import PerfectHash
 from hopscope.llm.piece_cache import ID_LISTS, PieceCache
+from hopscope.llm.word_pieces import cut_words, sure_cuts
 from hopscope.plans.crowding import broadcast_if_small
 from hopscope.plans.lineage import write_table
 from hopscope.sources.storage import arrow_path, exists, make_folder, publish, qualified
@@ -47,6 +48,7 @@ TextEncoder = Callable[[list[bytes]], pa.ListArray]
 
 
 def _text_encoder(definition: str, by_word: bool) -> TextEncoder:
+    cuts = sure_cuts(definition) if by_word else None
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -65,11 +67,22 @@ def _text_encoder(definition: str, by_word: bool) -> TextEncoder:
             lists.append(pa.ListArray.from_arrays(borders, pa.array(encoding.ids, pa.int32())))
         return pa.concat_arrays(lists)
 
+    def encode_pieces(pieces: list[bytes]) -> pa.ListArray:
+        # Normalising and splitting cost twice as much as the model, and do nothing to ASCII letters but lower them.
+        plain, tokenize = np.fromiter(map(bytes.isalpha, pieces), bool), tokenizer.model.tokenize
+        tokenized = (tokenize(piece.decode().lower()) for piece in compress(pieces, plain))
+        ids = pa.array(([token.id for token in tokens] for tokens in tokenized), ID_LISTS)
+        if plain.all():
+            return ids
+        places = np.where(plain, np.cumsum(plain), len(ids) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([ids, encode_words([*compress(pieces, ~plain)])]).take(places)
+
     def encode_by_word(texts: list[bytes]) -> pa.ListArray:
         words = split_words(texts, lower=False)
-        return cache.encode(words.values, words.borders)
+        pieces, borders = (words.values, words.borders) if cuts is None else cut_words(words, cuts)
+        return cache.encode(pieces, borders)
 
-    cache = PieceCache(encode_words)
+    cache = PieceCache(encode_words if cuts is None else encode_pieces)
     return encode_by_word if by_word else encode_whole
 
 
@@ -252,8 +265,9 @@ def write_token_store(
 
     The folder must be new, and reachable from every executor. No special tokens are added and nothing is truncated.
     ``by_word`` encodes each distinct word once, which is several times faster; it gives the same ids only for
-    tokenizers that drop white space. A special token that a text spells out, such as ``<|endoftext|>``, gets that
-    token's id, as the library gives it by default.
+    tokenizers that drop white space. If the tokenizer is known to cut at punctuation and digits, words are cut there
+    first. A special token that a text spells out, such as ``<|endoftext|>``, gets that token's id, as the library
+    gives it by default.
 
     A null or empty text is stored as the end id alone. Every row is stored: a null id comes last, and rows that
     share an id follow each other in the order of a hash of their texts. A task's file appears whole or not at all

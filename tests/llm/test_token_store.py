@@ -1,19 +1,30 @@
+import string
 import zlib
-from itertools import accumulate
+from functools import cache
+from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
-from hopscope.llm import queries
+from hopscope.llm import queries, token_store
 from hopscope.llm.perfect_hash import PerfectHash
 from hopscope.llm.tables import tokenizer_path
 from hopscope.llm.token_store import TokenStore, write_token_store
 from tests.llm.support import documents, odd_rows, same_rows, table
 from tests.support.tables import stored_rows
 
+# Made up for the tests: scraps that join or change beside one another, and two that are deliberately not UTF-8.
+SCRAPS = [
+    *map(str.encode, "a Z J I the ' 's 'LL re 1 23 . , < = | > _ <|endoftext|> <|ENDOFTEXT|> startoftext".split()),
+    *map(str.encode, " \n\0\x1c\x7f\x85\xa0\u3000\u0301\u0307\u030c\u0338\u212aéİΣ²…中😀"),
+    b"\xc3",
+    b"\xff",
+]
+
 
 def plain_ids(name, texts, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
@@ -21,6 +32,15 @@ def plain_ids(name, texts, end_id):
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
+def word_tokenizer():
+    return Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER_FILE))
+
+
+@cache
+def word_and_whole_encoders():
+    return [token_store._text_encoder(word_tokenizer().to_str(), by_word) for by_word in (True, False)]
+
+
 @settings(deadline=None)
 @given(st.sets(st.integers(-(2**63), 2**63 - 1), min_size=1))
 def test_the_hash_is_minimal_and_perfect(keys):
@@ -71,3 +91,49 @@ def test_the_query_equals_encoding_in_order(spark, sample_dir):
         for row, ids, start in zip(rows, encoded, accumulate(map(len, encoded), initial=0))
     ]
     assert same_rows(queries.stored_tokens(spark, sample_dir), expected)
+
+
+def test_punctuation_and_numbers_do_not_make_a_word_new_to_the_tokenizer(monkeypatch):
+    tokenizer = word_tokenizer()
+    watched = Mock(wraps=tokenizer)
+    monkeypatch.setattr(token_store, "Tokenizer", Mock(from_str=lambda _: watched))
+    texts = [f"(Packet{mark}{number} naïve{number}{mark}" for mark, number in product(".,;:!?", range(200))]
+
+    ids = token_store._text_encoder(tokenizer.to_str(), by_word=True)([text.encode() for text in texts])
+
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = [word for call in watched.encode.call_args_list for word in call.args[0].split()]
+    assert sorted(encoded) == sorted([*"(.,;:!?", *string.digits, "naïve"])
+    watched.model.tokenize.assert_called_once_with("packet")
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map(b"".join)))
+def test_pieces_give_the_ids_of_whole_texts(texts):
+    by_word, whole = word_and_whole_encoders()
+    assert by_word(texts).to_pylist() == whole(texts).to_pylist()
+
+
+def test_every_two_ascii_characters_get_the_ids_of_whole_texts():
+    by_word, whole = word_and_whole_encoders()
+    texts = [bytes(pair) + end.encode() for pair in product(range(128), repeat=2) for end in ("", "e", "\u030c")]
+    assert by_word(texts).to_pylist() == whole(texts).to_pylist()
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("ipv6", normalized=True)]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("ack", normalized=False)]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("h2", normalized=False, single_word=True)]),
+        lambda tokenizer: tokenizer.add_special_tokens(["[pad_10]"]),
+    ],
+    ids=["cased", "split at spaces", "normalised token", "token of letters", "single word", "special token"],
+)
+def test_other_tokenizers_keep_their_ids_by_word(change):
+    tokenizer, text = word_tokenizer(), "Packets, IPV6 and h2 but not 3h25: x[pad_10]y 2024."
+    change(tokenizer)
+    ids = token_store._text_encoder(tokenizer.to_str(), by_word=True)([text.encode()])
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
